@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from lanewise.functions.calendar import MINUTES_PER_STEP, MONTHS_PER_STEP
+from lanewise.operators.scaling import EPSILON
+
+SERIES_PER_BATCH = 512
+# The columns of a window that a batch is made from, beside its context.
+WINDOW_FIELDS = ("context_offset", "start_ts", "freq", "season", "horizon")
 
 
 class Batch(NamedTuple):
@@ -37,6 +44,11 @@ class Batch(NamedTuple):
     def target_dates(self) -> np.ndarray:
         return self._dates(self.steps)
 
+    def cut(self, series: np.ndarray | slice, length: int) -> Batch:
+        """Some of the series, each with only the last ``length`` columns of its history."""
+        history, start, last_position = self.history[series, -length:], self.start[series], self.last_position[series]
+        return self._replace(history=history, start=start, last_position=last_position)
+
     def _dates(self, offsets: np.ndarray) -> np.ndarray:
         """Dates are made only for models that ask, since they would double what Spark has to send."""
         start, positions = self.start[:, None], self.last_position[:, None].astype(np.int64) + offsets
@@ -50,3 +62,54 @@ class Batch(NamedTuple):
 
 # A model returns one row per series and one column per step.
 Model = Callable[[Batch], np.ndarray]
+
+
+def batches_of(windows: pa.StructArray) -> Iterator[tuple[np.ndarray, Batch]]:
+    """Sort windows into batches, and yield each with the rows that it came from.
+
+    A history is padded to a width that its own length decides, so that its forecast doesn't depend,
+    even in the last digit, on which other series share its task.
+    """
+    contexts = windows.field("context_values")
+    lengths = pc.list_value_length(contexts).to_numpy()
+    last_positions = windows.field("context_offset").to_numpy() + lengths - 1
+    starts = windows.field("start_ts").to_numpy()
+    shapes = pa.table({name: windows.field(name) for name in ("freq", "season", "horizon")})
+    shapes = shapes.append_column("width", [2 ** np.ceil(np.log2(lengths.clip(min=1))).astype(int)]).to_pandas()
+    for (freq, season, horizon, width), alike in shapes.groupby(list(shapes)).indices.items():
+        for rows in np.array_split(alike, -(-len(alike) // SERIES_PER_BATCH)):
+            history = np.full((len(rows), width), np.nan)
+            known = np.arange(width) >= width - lengths[rows, None]
+            history[known] = contexts.take(rows).flatten().to_numpy(zero_copy_only=False)
+            yield rows, Batch(history, np.arange(1, horizon + 1), freq, int(season), starts[rows], last_positions[rows])
+
+
+def scale_of(history: np.ndarray, scaler: str) -> tuple[np.ndarray | float, np.ndarray | float]:
+    """The center and spread of ``operators.scaling.with_scale``, for histories that change in a task."""
+    if scaler == "none":
+        return 0.0, 1.0
+    if scaler == "min_max":
+        low, high = (extreme.reduce(history, axis=1, keepdims=True) for extreme in (np.fmin, np.fmax))
+        return low - EPSILON, high - low + 2 * EPSILON
+    ordered = np.sort(history, axis=1)
+    ranks = ((~np.isnan(history)).sum(axis=1, keepdims=True) - 1) * np.array([0.25, 0.5, 0.75])
+    below, above = (np.take_along_axis(ordered, edge(ranks).astype(int), axis=1) for edge in (np.floor, np.ceil))
+    quartiles = below + (above - below) * (ranks % 1)
+    return below[:, 1:2], quartiles[:, 2:] - quartiles[:, :1] + EPSILON
+
+
+def matrix(windows: pa.StructArray, field: str, rows: np.ndarray) -> np.ndarray:
+    """The equally long arrays that some windows hold in a field, one per row."""
+    return windows.field(field).take(rows).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+
+
+def map_batches(windows: pa.StructArray, compute: Callable[[Batch, np.ndarray], np.ndarray]) -> pa.Array:
+    """Call ``compute(batch, rows)`` for every batch and return its rows in the order of the windows."""
+    order, values, widths = [], [], [[0]]
+    for rows, batch in batches_of(windows):
+        result = compute(batch, rows)
+        order.append(rows)
+        values.append(result.ravel())
+        widths.append(np.full(len(rows), result.shape[1]))
+    lists = pa.ListArray.from_arrays(np.concatenate(widths).cumsum(dtype=np.int32), np.concatenate(values))
+    return lists.take(np.concatenate(order).argsort())

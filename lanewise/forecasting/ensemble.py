@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from lanewise.forecasting import Forecaster
 from lanewise.forecasting.batch import Model
-from lanewise.forecasting.scoring import model_forecaster
-from lanewise.functions.arrays import mean, positions, quantile_of_sorted
+from lanewise.forecasting.scoring import forecast_of, model_forecaster, styled
+from lanewise.functions.arrays import mean, quantile_of_sorted
 from lanewise.functions.draws import DEFAULT_SEED, Draws
 from lanewise.runtime import with_computed
 
@@ -41,17 +41,13 @@ class DropoutEnsemble:
             raise ValueError("An ensemble needs a member, and each member must keep a value")
 
     def __call__(self, windows: DataFrame) -> DataFrame:
-        forecaster = model_forecaster(self.model, scaler=self.scaler)
-        dropped = F.array(*map(self._dropped_by, range(self.members)))
-        runs = with_computed(windows, dropped=dropped).withColumn("whole_context", F.col("context_values"))
-        names = [f"member_{member}" for member in range(self.members)]
-        for member, name in enumerate(names):
-            thinned = runs.withColumn("context_values", _without(f"dropped[{member}]", "whole_context"))
-            runs = forecaster(thinned).withColumnRenamed("forecast", name)
-        by_step = F.transform(positions(F.col("horizon")), lambda step: F.array(*(F.get(name, step) for name in names)))
+        predict = styled(self.model, scaler=self.scaler)
+        contexts = (_without(f"dropped[{member}]", "context_values") for member in range(self.members))
+        thinned = with_computed(windows, dropped=F.array(*map(self._dropped_by, range(self.members))))
+        runs = with_computed(thinned, runs=F.array(*(forecast_of(predict, context) for context in contexts)))
+        by_step = F.expr("transform(sequence(0, horizon - 1), step -> transform(runs, run -> run[step]))")
         combined = F.transform(by_step, mean if self.combine == "mean" else _median)
-        restored = runs.withColumn("context_values", F.col("whole_context"))
-        return with_computed(restored, forecast=combined).drop("whole_context", *names)
+        return with_computed(runs, forecast=combined).drop("runs")
 
     def _dropped_by(self, member: int) -> Column:
         # Whole-number arithmetic: in floating point, 0.4 * 15 / 3 falls just short of 2.

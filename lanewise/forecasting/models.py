@@ -70,3 +70,16 @@ def last_season(batch: Batch) -> np.ndarray:
     too_short = np.isnan(before_season).all(axis=1, keepdims=True)
     repeated = batch.history[:, (batch.steps - 1) % batch.season - batch.season]
     return np.where(too_short | np.isnan(repeated), latest, repeated)
+
+
+def known_mean(values: np.ndarray) -> np.ndarray:
+    """The mean of each row's known values as a column; 0 for a row without any."""
+    count = (~np.isnan(values)).sum(axis=1, keepdims=True)
+    return np.nansum(values, axis=1, keepdims=True) / count.clip(min=1)
+
+
+def season_profile(batch: Batch) -> np.ndarray:
+    """Each series' mean distance from its trend line by phase; column ``step % season`` fits a step."""
+    residuals = batch.history - trend_line(batch._replace(steps=batch.ages))
+    first_columns = (np.arange(batch.season) - batch.ages[0]) % batch.season
+    return np.hstack([known_mean(residuals[:, first :: batch.season]) for first in first_columns])

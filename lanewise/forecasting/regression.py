@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,109 +18,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from lanewise.forecasting.batch import WINDOW_FIELDS, Batch, Model, map_batches, matrix, scale_of
+from lanewise.forecasting.scoring import styled
+from lanewise.forecasting.signals import SIGNALS, level_and_signals
 from lanewise.functions.draws import Draws
-from lanewise.operators.scaling import with_scale
 from lanewise.operators.windows import complete_windows
 from lanewise.runtime import with_computed
 from lanewise.sources import files
 
-# What a forecast ``step`` may add to the recent level, in terms of the columns of ``_summarized``.
-SIGNALS = {
-    "last_move": "(last_1 - last_4) * inertia",
-    "recent_move": "(last_4 - last_16) * persistence",
-    "smooth_recent_move": "(last_4 - last_16) * inertia",
-    "fading_recent_move": "(last_4 - last_16) * persistence / (1 + step / 8)",
-    "excursion": "(last_16 - level) * (1 - linearity)",
-    "fading_excursion": "(last_16 - level) * (1 - linearity) / (1 + step / 8)",
-    "trend": "slope * linearity * step / (1 + step / context_len)",
-    "clear_trend": "slope * straightness * step / (1 + step / context_len)",
-    "season_effect": "profile[(step - 1) % period]",
-    "clear_season_effect": "profile[(step - 1) % period] * seasonality",
-}
 LOSSES = ("mse", "mae")
-SEASONS_IN_PROFILE = 8
 # The ridge penalty: a share of each signal's own sum of squares, plus a constant.
 RELATIVE_PENALTY = 1e-3
 ABSOLUTE_PENALTY = 1e-2
 # Under the absolute loss, errors smaller than this share of the range all weigh the same.
 _LEAST_ERROR = 0.05
-_TINY = "1e-12"
-
-
-def _mean(values: str, term: str = "x") -> str:
-    return f"(aggregate({values}, 0D, (so_far, x) -> so_far + {term}) / size({values}))"
-
-
-def _summarized(windows: DataFrame) -> DataFrame:
-    """Add each context's scale, its season ``profile`` and figures on what the season leaves of it."""
-
-    def season_total(back: str) -> str:
-        return f"aggregate(slice(context_values, -{back} * period, period), 0D, (so_far, x) -> so_far + x)"
-
-    stages = [
-        {
-            "center": "center",
-            "spread": "spread",
-            "period": "if(context_len >= 2 * season, season, 1)",
-            "n_seasons": f"int(least(context_len DIV period, {SEASONS_IN_PROFILE}))",
-        },
-        {
-            "phase_means": """transform(sequence(0, period - 1), phase -> aggregate(sequence(1, n_seasons), 0D,
-                (so_far, back) -> so_far + context_values[context_len - back * period + phase]) / n_seasons)""",
-            "climb": f"({season_total('1')} - {season_total('n_seasons')}) / greatest(n_seasons - 1, 1) / period / period",
-        },
-        {
-            "profile": f"""transform(phase_means,
-                (value, phase) -> (value - {_mean("phase_means")} - climb * (phase - (period - 1) / 2)) / spread)"""
-        },
-        {
-            "rest": """transform(context_values,
-                (value, place) -> (value - center) / spread - profile[pmod(place - context_len, period)])"""
-        },
-        {
-            "level": _mean("rest"),
-            "mean_square": _mean("rest", "x * x"),
-            "covariance": """aggregate(sequence(0, context_len - 1), 0D,
-                (so_far, place) -> so_far + place * rest[place]) / context_len""",
-            "noise": """aggregate(sequence(0, context_len - 1), 0D,
-                (so_far, place) -> so_far + pow(rest[place] - rest[greatest(place - 1, 0)], 2))
-                / greatest(context_len - 1, 1) / 2""",
-            "season_power": _mean("profile", "x * x"),
-            **{f"last_{n}": _mean(f"slice(rest, -least({n}, context_len), {n})") for n in (1, 4, 16)},
-        },
-        {
-            "variance": f"greatest(mean_square - level * level, 0) + {_TINY}",
-            "time_variance": "greatest(double(context_len) * context_len - 1, 1) / 12",
-            "slope": "(covariance - level * (context_len - 1) / 2) / time_variance",
-            "linearity": "least(slope * slope * time_variance / variance, 1)",
-            "straightness": "pow(linearity, 4)",
-            "persistence": "greatest(1 - noise / variance, 0)",
-            "inertia": "pow(persistence, 4)",
-            "seasonality": f"greatest(1 - noise / greatest(n_seasons - 1, 1) / (season_power + {_TINY}), 0)",
-        },
-    ]
-    summary = with_scale(windows, "min_max")
-    for stage in stages:
-        summary = with_computed(summary, **{name: F.expr(formula) for name, formula in stage.items()})
-    return summary
-
-
-def _weighted_signals() -> str:
-    return " + ".join(f"weights[{place}] * {signal}" for place, signal in enumerate(SIGNALS.values()))
-
-
-def forecast_with_weights(windows: DataFrame) -> DataFrame:
-    """Forecast complete windows by their ``weights`` column; where it is null, by their recent level."""
-    value = f"center + spread * (last_16 + coalesce({_weighted_signals()}, 0))"
-    forecast = F.expr(f"transform(sequence(1, horizon), step -> {value})")
-    return with_computed(_summarized(windows), forecast=forecast).select(*windows.columns, "forecast").drop("weights")
+# The moments are the upper triangle of the products among the signals and the target.
+_CELLS = np.triu_indices(len(SIGNALS) + 1)
 
 
 def practice_windows(histories: DataFrame, draws: Draws, count: int) -> DataFrame:
     """Cut ``count`` windows at random places of each record, whose ``target_values`` a model may see."""
     cuts = (
         histories.where("size(target_values) >= 3")
-        .withColumn("horizon", F.expr("int(least(horizon, size(target_values) DIV 3))"))
+        .withColumn("horizon", F.expr("int(greatest(least(horizon, size(target_values) DIV 3), 1))"))
         .selectExpr("*", f"explode(sequence(1, {count})) AS cut_no")
     )
     earliest = F.expr("greatest(2 * horizon, size(target_values) DIV 4)")
@@ -128,36 +48,48 @@ def practice_windows(histories: DataFrame, draws: Draws, count: int) -> DataFram
     return complete_windows(with_computed(cuts, target_values=F.slice("target_values", 1, end)))
 
 
-def sum_moments(windows: DataFrame, by: Sequence[str] = (), errors_of: LinearModel | None = None) -> DataFrame:
-    """The ``moments`` of each group: weighted sums of the products of all signals and the target.
+def _predict(weights: np.ndarray, batch: Batch) -> np.ndarray:
+    level, signals = level_and_signals(batch)
+    return level + (signals * weights[:, None]).sum(axis=2)
+
+
+def _moments(batch: Batch, actual: np.ndarray, earlier_weights: Sequence[float] | None) -> np.ndarray:
+    center, spread = scale_of(batch.history, "min_max")
+    level, signals = level_and_signals(batch._replace(history=(batch.history - center) / spread))
+    target = (actual - center) / spread - level
+    if earlier_weights is None:
+        importance = 1 / (target * target).clip(min=1)
+    else:
+        importance = 1 / np.abs(target - signals @ earlier_weights).clip(min=_LEAST_ERROR)
+    terms = np.dstack([signals, target]) * np.sqrt(importance)[..., None]
+    return np.nan_to_num(terms.mT @ terms, posinf=0, neginf=0)[:, _CELLS[0], _CELLS[1]]
+
+
+def sum_moments(windows: DataFrame, by: Sequence[str] = (), earlier_weights: Sequence[float] | None = None) -> DataFrame:
+    """Each group's ``moment`` in each ``cell``: a weighted sum of products of signals and the target.
 
     Targets far outside their context's range weigh less, or a few would decide the model. Given
-    ``errors_of``, steps weigh by the inverse of that model's error, which leads to the absolute loss.
+    ``earlier_weights``, steps weigh by the inverse of their error, which leads to the absolute loss.
     """
-    summary = _summarized(errors_of.attach(windows) if errors_of else windows)
-    importance = (
-        f"1 / greatest(abs(target - ({_weighted_signals()})), {_LEAST_ERROR}D)"
-        if errors_of
-        else "1 / greatest(target * target, 1)"
-    )
-    steps = (
-        summary.selectExpr("*", "posexplode_outer(holdout_values) AS (place, actual)")
-        .selectExpr("*", "place + 1 AS step", "(actual - center) / spread - last_16 AS target")
-        .selectExpr("*", f"sqrt({importance}) AS emphasis")
-    )
-    terms = {**SIGNALS, "target": "target"}
-    weighted = steps.selectExpr(*by, *(f"emphasis * {formula} AS {name}" for name, formula in terms.items()))
-    products = ", ".join(f"coalesce(sum({a} * {b}), 0)" for a, b in combinations_with_replacement(terms, 2))
-    return weighted.groupBy(*by).agg(F.expr(f"array({products}) AS moments"))
+
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def moments_of(table: pa.Array) -> pa.Array:
+        def compute(batch: Batch, rows: np.ndarray) -> np.ndarray:
+            return _moments(batch, matrix(table, "holdout_values", rows), earlier_weights)
+
+        return map_batches(table, compute)
+
+    cells = F.posexplode(moments_of(F.struct("context_values", "holdout_values", *WINDOW_FIELDS)))
+    return windows.select(*by, cells.alias("cell", "moment")).groupBy(*by, "cell").agg(F.expr("sum(moment) AS moment"))
 
 
 def _solve(moments: Sequence[float]) -> list[float]:
     products = np.zeros((len(SIGNALS) + 1,) * 2)
-    products[np.triu_indices_from(products)] = moments
-    gram = (products + np.triu(products, 1).T)[:-1, :-1]
-    weights = np.linalg.solve(gram + np.diag(RELATIVE_PENALTY * gram.diagonal() + ABSOLUTE_PENALTY), products[:-1, -1])
+    products[_CELLS] = products.T[_CELLS] = moments
+    gram = products[:-1, :-1]
+    penalty = np.diag(RELATIVE_PENALTY * gram.diagonal() + ABSOLUTE_PENALTY)
     # The last digits vary with the order in which tasks finish; without them, a refit repeats exactly.
-    return weights.round(6).tolist()
+    return np.linalg.solve(gram + penalty, products[:-1, -1]).round(6).tolist()
 
 
 @F.arrow_udf(ArrayType(DoubleType()))
@@ -167,44 +99,55 @@ def _solve_each(moments: pa.Array) -> pa.Array:
 
 def fit_per_group(windows: DataFrame, by: Sequence[str]) -> DataFrame:
     """One model per group, as its ``weights``, each fitted on that group's windows alone."""
-    return sum_moments(windows, by).select(*by, _solve_each("moments").alias("weights"))
+    moments = F.expr("sort_array(collect_list(struct(cell, moment))).moment AS moments")
+    return sum_moments(windows, by).groupBy(*by).agg(moments).select(*by, _solve_each("moments").alias("weights"))
+
+
+@F.arrow_udf(ArrayType(DoubleType()))
+def _forecast_each(table: pa.Array) -> pa.Array:
+    return map_batches(table, lambda batch, rows: styled(partial(_predict, matrix(table, "weights", rows)))(batch))
+
+
+def forecast_with_weights(windows: DataFrame) -> DataFrame:
+    """Forecast each window by its own ``weights``; where they are null, by its recent level."""
+    weights = F.expr(f"coalesce(weights, array_repeat(0D, {len(SIGNALS)})) AS weights")
+    forecast = _forecast_each(F.struct("context_values", weights, *WINDOW_FIELDS))
+    return with_computed(windows, forecast=forecast).drop("weights")
 
 
 @dataclass(frozen=True)
-class LinearModel:
-    """One fitted model, which is a forecaster. It keeps its moments so that training can go on."""
+class Regression:
+    """One fit over many series. It keeps its moments, so that training can go on from it."""
 
-    moments: tuple[float, ...]
+    moments: tuple[float, ...] = (0.0,) * len(_CELLS[0])
 
     @classmethod
-    def fit(cls, windows: DataFrame) -> LinearModel:
-        return cls(tuple(sum_moments(windows).first().moments))
+    def fit(cls, windows: DataFrame) -> Regression:
+        return cls().refined(windows)
 
-    def refined(self, windows: DataFrame, loss: str = "mse") -> LinearModel:
-        """The model fitted on ``windows`` as well as on all that it has seen."""
+    def refined(self, windows: DataFrame, loss: str = "mse") -> Regression:
+        """The fit on ``windows`` as well as on all that this one has seen."""
         if loss not in LOSSES:
             raise ValueError(f"Unknown loss {loss!r}; choose from {', '.join(LOSSES)}")
-        more = sum_moments(windows, errors_of=self if loss == "mae" else None).first().moments
-        return LinearModel(tuple(old + new for old, new in zip(self.moments, more)))
+        more = dict(sum_moments(windows, earlier_weights=_solve(self.moments) if loss == "mae" else None).collect())
+        return Regression(tuple(moment + more.get(cell, 0.0) for cell, moment in enumerate(self.moments)))
 
     @property
     def weights(self) -> dict[str, float]:
         return dict(zip(SIGNALS, _solve(self.moments)))
 
-    def attach(self, windows: DataFrame) -> DataFrame:
-        """Add the model's weights as a constant column."""
-        return windows.selectExpr("*", f"array({', '.join(f'{weight!r}D' for weight in self.weights.values())}) AS weights")
-
-    def __call__(self, windows: DataFrame) -> DataFrame:
-        return forecast_with_weights(self.attach(windows))
+    @property
+    def model(self) -> Model:
+        """The fitted model, which can run in any style and in the dropout ensemble."""
+        return partial(_predict, np.array([_solve(self.moments)]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         content = json.dumps({"weights": self.weights, "moments": self.moments}, indent=1)
         files.write_bytes(spark, files.make_way(spark, path), content.encode())
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LinearModel:
+    def load(cls, spark: SparkSession, path: str) -> Regression:
         saved = json.loads(files.read_bytes(spark, path))
-        if list(saved["weights"]) != list(SIGNALS):
+        if tuple(saved["weights"]) != SIGNALS:
             raise ValueError(f"{path} holds a model of other signals")
         return cls(tuple(saved["moments"]))

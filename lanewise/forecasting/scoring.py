@@ -6,87 +6,57 @@ its weights on first use does that once too.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from lanewise.forecasting import Forecaster
-from lanewise.forecasting.batch import Batch, Model
-from lanewise.operators.scaling import EPSILON, SCALERS
+from lanewise.forecasting.batch import WINDOW_FIELDS, Batch, Model, map_batches, scale_of
+from lanewise.operators.scaling import SCALERS
 from lanewise.runtime import with_computed
 
-SERIES_PER_BATCH = 512
-_INPUTS = ("context_values", "context_offset", "start_ts", "freq", "season", "horizon")
-
 
 def model_forecaster(model: Model, style: str = "multipoint", scaler: str = "min_max") -> Forecaster:
-    """Make a forecaster of ``model``, which sees scaled histories and is mapped back afterwards.
+    """Make a forecaster of ``model``, run as ``styled`` describes."""
+    predict = styled(model, style, scaler)
 
-    ``multipoint`` asks for the whole horizon at once and ``direct`` for one step at a time from the
-    same history. ``auto_regressive`` asks for the next step, appends the answer and scales afresh.
-    """
-    if style not in STYLES:
-        raise ValueError(f"Unknown style {style!r}; choose from {', '.join(STYLES)}")
-    if scaler not in SCALERS:
-        raise ValueError(f"Unknown scaler {scaler!r}; choose from {', '.join(SCALERS)}")
-    predict, scaled_model = STYLES[style], _scaled(model, scaler)
+    def forecaster(windows: DataFrame) -> DataFrame:
+        return with_computed(windows, forecast=forecast_of(predict))
+
+    return forecaster
+
+
+def forecast_of(predict: Model, context: Column | None = None) -> Column:
+    """The forecast that a ``styled`` model makes for a window, or for another ``context`` in its place."""
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def forecast(windows: pa.Array) -> pa.Array:
-        ends = np.concatenate([[0], np.cumsum(windows.field("horizon").to_numpy())])
-        values = np.empty(ends[-1])
-        for rows, batch in _batches(windows):
-            values[ends[rows, None] + batch.steps - 1] = predict(scaled_model, batch)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-
-    def forecaster(windows: DataFrame) -> DataFrame:
-        return with_computed(windows, forecast=forecast(F.struct(*_INPUTS)))
+        return map_batches(windows, lambda batch, rows: predict(batch))
 
-    return forecaster
+    values = F.col("context_values") if context is None else context
+    return forecast(F.struct(values.alias("context_values"), *WINDOW_FIELDS))
 
 
-def _batches(windows: pa.StructArray) -> Iterator[tuple[np.ndarray, Batch]]:
-    """Sort windows into batches, and yield each with the rows that it came from.
+def styled(model: Model, style: str = "multipoint", scaler: str = "min_max") -> Model:
+    """Wrap ``model`` so that it sees scaled histories and its answers are mapped back.
 
-    A history is padded to a width that its own length decides, so that its forecast doesn't depend,
-    even in the last digit, on which other series share its task.
+    ``multipoint`` asks for the whole horizon at once and ``direct`` for one step at a time from the
+    same history. ``auto_regressive`` asks for the next step, appends the answer and scales afresh.
     """
-    contexts = windows.field("context_values")
-    lengths = pc.list_value_length(contexts).to_numpy()
-    last_positions = windows.field("context_offset").to_numpy() + lengths - 1
-    starts = windows.field("start_ts").to_numpy()
-    shapes = pa.table({name: windows.field(name) for name in ("freq", "season", "horizon")})
-    shapes = shapes.append_column("width", [2 ** np.ceil(np.log2(lengths.clip(min=1))).astype(int)]).to_pandas()
-    for (freq, season, horizon, width), alike in shapes.groupby(list(shapes)).indices.items():
-        for rows in np.array_split(alike, -(-len(alike) // SERIES_PER_BATCH)):
-            history = np.full((len(rows), width), np.nan)
-            known = np.arange(width) >= width - lengths[rows, None]
-            history[known] = contexts.take(rows).flatten().to_numpy(zero_copy_only=False)
-            yield rows, Batch(history, np.arange(1, horizon + 1), freq, int(season), starts[rows], last_positions[rows])
-
-
-def _scale_of(history: np.ndarray, scaler: str) -> tuple[np.ndarray | float, np.ndarray | float]:
-    """The center and spread of ``operators.scaling.with_scale``, for histories that change in a task."""
-    if scaler == "none":
-        return 0.0, 1.0
-    if scaler == "min_max":
-        low, high = (extreme.reduce(history, axis=1, keepdims=True) for extreme in (np.fmin, np.fmax))
-        return low - EPSILON, high - low + 2 * EPSILON
-    ordered = np.sort(history, axis=1)
-    ranks = ((~np.isnan(history)).sum(axis=1, keepdims=True) - 1) * np.array([0.25, 0.5, 0.75])
-    below, above = (np.take_along_axis(ordered, edge(ranks).astype(int), axis=1) for edge in (np.floor, np.ceil))
-    quartiles = below + (above - below) * (ranks % 1)
-    return below[:, 1:2], quartiles[:, 2:] - quartiles[:, :1] + EPSILON
+    if style not in STYLES:
+        raise ValueError(f"Unknown style {style!r}; choose from {', '.join(STYLES)}")
+    if scaler not in SCALERS:
+        raise ValueError(f"Unknown scaler {scaler!r}; choose from {', '.join(SCALERS)}")
+    return partial(STYLES[style], _scaled(model, scaler))
 
 
 def _scaled(model: Model, scaler: str) -> Model:
     def on_original_scale(batch: Batch) -> np.ndarray:
-        center, spread = _scale_of(batch.history, scaler)
+        center, spread = scale_of(batch.history, scaler)
         scaled = np.asarray(model(batch._replace(history=(batch.history - center) / spread)), dtype=float)
         if scaled.shape != (wanted := (len(batch.history), len(batch.steps))):
             raise ValueError(f"The model returned {scaled.shape} values where {wanted} were asked for")

@@ -12,7 +12,7 @@ from itertools import product
 import numpy as np
 
 from lanewise.forecasting.batch import Batch
-from lanewise.forecasting.models import trend_line
+from lanewise.forecasting.models import season_profile, trend_line
 
 LEVEL_GAINS = (0.03, 0.1, 0.25, 0.5, 0.75, 0.98)
 TREND_GAIN = 0.03
@@ -27,10 +27,8 @@ def exponential_smoothing(batch: Batch) -> np.ndarray:
     count = known.sum(axis=1, keepdims=True)
     gain, trended, seasonal = np.array(list(product(LEVEL_GAINS, (0, 1), range(1 + (period > 1))))).T
 
-    line = trend_line(batch._replace(steps=np.append(batch.ages, 1)))
-    profile = _season_profile(np.where(known, history - line[:, :-1], 0.0), known, batch.ages % period, period)
-    season = profile[:, :, None] * seasonal
-    trend = (line[:, -1:] - line[:, -2:-1]) * trended
+    season = season_profile(batch).T[:, :, None] * seasonal
+    trend = np.diff(trend_line(batch._replace(steps=np.arange(2)))) * trended
     rows, first = np.arange(len(history)), known.argmax(axis=1)
     level = history[rows, first, None] - season[batch.ages[first] % period, rows]
 
@@ -50,9 +48,3 @@ def exponential_smoothing(batch: Batch) -> np.ndarray:
     best = criterion.argmin(axis=1)
     reach = DAMPING * (1 - DAMPING**batch.steps) / (1 - DAMPING)
     return level[rows, best, None] + trend[rows, best, None] * reach + season[:, rows, best][batch.steps % period].T
-
-
-def _season_profile(residuals: np.ndarray, known: np.ndarray, phases: np.ndarray, period: int) -> np.ndarray:
-    """Each series' mean residual in each phase of the season, phase by series."""
-    in_phase = [known & (phases == phase) for phase in range(period)]
-    return np.array([(residuals * mask).sum(axis=1) / mask.sum(axis=1).clip(min=1) for mask in in_phase])

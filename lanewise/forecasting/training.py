@@ -2,52 +2,51 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.forecasting.regression import LinearModel, forecast_with_weights, practice_windows
+from lanewise.forecasting.regression import Regression, practice_windows
+from lanewise.forecasting.scoring import forecast_of, model_forecaster, styled
 from lanewise.functions.draws import DEFAULT_SEED, Draws
 from lanewise.operators.accuracy import pooled_figures
 from lanewise.operators.panel import series_keys
 from lanewise.operators.scaling import with_scale
-from lanewise.operators.windows import forecast_steps
+from lanewise.operators.windows import contexts_as_records, forecast_steps
 from lanewise.runtime import task_count
 from lanewise.sources.stores import deliveries, new_delivery
 
 
-def fit_on_contexts(windows: DataFrame, cuts: int = 8, seed: int = DEFAULT_SEED) -> LinearModel:
-    """Fit one model on windows cut from the routes' contexts; their holdouts take no part."""
-    keys = series_keys(windows)
-    histories = windows.selectExpr(*keys, "freq", "season", "horizon", "context_values AS target_values")
-    return LinearModel.fit(practice_windows(histories.repartition(task_count(windows)), Draws(seed, *keys), cuts))
+def learned_forecast(windows: DataFrame, cuts: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Forecast routes with one model fitted on windows cut from their contexts; holdouts take no part."""
+    histories = contexts_as_records(windows).repartition(task_count(windows))
+    fitted = Regression.fit(practice_windows(histories, Draws(seed, *series_keys(windows)), cuts))
+    return model_forecaster(fitted.model)(windows)
 
 
 def train_in_epochs(
     histories: DataFrame, draws: Draws, progress: str, epochs: int, cuts: int, loss: str = "mse"
-) -> list[LinearModel]:
+) -> list[Regression]:
     """The model after each epoch, in which it learns from ``cuts`` new windows of every history.
 
     Each is saved in the folder ``progress``, and a later call goes on after the last saved one.
     """
     spark = histories.sparkSession
-    models = [LinearModel.load(spark, f"{saved.folder}/model.json") for saved in deliveries(spark, progress)[:epochs]]
+    models = [Regression.load(spark, f"{saved.folder}/model.json") for saved in deliveries(spark, progress)[:epochs]]
     for epoch in range(len(models) + 1, epochs + 1):
         windows = practice_windows(histories, draws.at(F.lit(epoch)), cuts)
-        models.append(models[-1].refined(windows, loss) if models else LinearModel.fit(windows))
+        models.append(models[-1].refined(windows, loss) if models else Regression.fit(windows))
         with new_delivery(spark, progress, "epoch") as delivery:
             models[-1].save(spark, f"{delivery.folder}/model.json")
     return models
 
 
-def validate(models: Sequence[LinearModel], windows: DataFrame) -> DataFrame:
+def validate(models: Sequence[Regression], windows: DataFrame) -> DataFrame:
     """Each epoch's errors on held-out windows, from one scan; ``scaled_mse`` is in units of their range."""
-    weights = F.from_json(F.lit(json.dumps([list(model.weights.values()) for model in models])), "array<array<double>>")
-    forecasts = forecast_with_weights(windows.select("*", F.posexplode(weights).alias("epoch", "weights")))
+    by_epoch = F.array(*(forecast_of(styled(fitted.model)) for fitted in models))
     return (
-        forecast_steps(with_scale(forecasts, "min_max"))
+        forecast_steps(with_scale(windows, "min_max").select("*", F.posexplode(by_epoch).alias("epoch", "forecast")))
         .groupBy(F.expr("epoch + 1 AS epoch"))
         .agg(F.expr("avg(pow((y_true - yhat) / spread, 2)) AS scaled_mse"), *pooled_figures())
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,8 +31,12 @@ def mean(values: Column) -> Column:
 
 
 def all_finite(values: Column) -> Column:
-    """True if no value is null, NaN or infinite; otherwise false or null."""
-    return F.forall(values, is_finite)
+    """True if no value is null, NaN or infinite; otherwise false or null.
+
+    A search answers null if it meets a null. Unlike a lambda, it is compiled, and so far faster.
+    """
+    odd = [F.array_contains(values, value) for value in (math.nan, math.inf, -math.inf)]
+    return F.greatest(*odd) == F.lit(False)
 
 
 def sorted_finite(values: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ WHITE_SPACE = (
 PREFIX_DIGITS = 5
 LARGEST_PREFIX = 999_999_999
 
+# Visible ASCII runs from code 33 to 127.
+_VISIBLE_MIDDLE, _VISIBLE_REACH = 80, 47
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 
@@ -28,20 +32,28 @@ def text(cell: Column) -> Column:
 
 
 def stripped(cell: Column) -> Column:
-    """The cell without outer white space of any kind, or null if it is missing."""
-    return F.btrim(text(cell), F.lit(WHITE_SPACE))
+    """The cell without outer white space of any kind, or null if it is missing.
+
+    Trimming by a character set is slow, so cells with visible ASCII at both ends skip it.
+    """
+    ends = (F.ascii(cell), F.ascii(F.substring(cell, -1, 1)))
+    is_bare = F.greatest(*(F.abs(code - _VISIBLE_MIDDLE) for code in ends)) <= _VISIBLE_REACH
+    return F.when(~cell.isin(*MISSING_TOKENS), F.when(is_bare, cell).otherwise(F.btrim(cell, F.lit(WHITE_SPACE))))
 
 
 def lower_name(cell: Column) -> Column:
     """An id or city: stripped and lower-cased, or null if only a placeholder remains."""
-    name = F.lower(stripped(cell))
-    return F.when(~name.isin(*PLACEHOLDERS), name)
+    return _unless_among(F.lower(stripped(cell)), PLACEHOLDERS)
 
 
 def upper_name(cell: Column) -> Column:
     """A state: stripped and upper-cased, or null if only a placeholder remains."""
-    name = F.upper(stripped(cell))
-    return F.when(~name.isin(*map(str.upper, PLACEHOLDERS)), name)
+    return _unless_among(F.upper(stripped(cell)), map(str.upper, PLACEHOLDERS))
+
+
+def _unless_among(name: Column, excluded: Iterable[str]) -> Column:
+    """``name``, or null if it is excluded. Spark would compute it twice in the branches of a ``when``."""
+    return F.get(F.array(name), name.isin(*excluded).cast("int"))
 
 
 def category(cell: Column, default: str = "unknown") -> Column:

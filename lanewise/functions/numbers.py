@@ -14,8 +14,11 @@ def is_finite(value: Column) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """``value``, or null if it is NaN or infinite."""
-    return F.when(is_finite(value), value)
+    """``value``, or null if it is NaN or infinite.
+
+    Infinity times 0 is NaN. Having no branches, this lets Spark compute a costly ``value`` once.
+    """
+    return F.nanvl(value + value * 0, F.lit(None))
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:

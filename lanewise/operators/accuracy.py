@@ -125,47 +125,21 @@ def stitch(backtest: DataFrame, windows: DataFrame) -> DataFrame:
     return history.unionByName(backtest.selectExpr(*keys, "ds", "y_true AS y", "yhat AS pred", "true AS is_forecast"))
 
 
-def _with_naive_scale(forecasts: DataFrame) -> DataFrame:
-    changes = with_computed(forecasts, changes=absolute_changes(F.col("context_values"), F.col("season")))
-    return with_computed(changes, naive_scale=mean(F.col("changes"))).drop("changes")
-
-
 def series_scores(forecasts: DataFrame) -> DataFrame:
     """Add each window's ``mase``, ``mae``, ``rmse`` and ``smape`` over its whole horizon."""
-    terms = with_computed(
-        _with_naive_scale(forecasts),
-        errors=F.expr("zip_with(holdout_values, forecast, (actual, guess) -> abs(actual - guess))"),
-        symmetric=F.zip_with("holdout_values", "forecast", symmetric_error),
-    )
-    scored = terms.withColumns(
-        {
-            "mae": mean(F.col("errors")),
-            "rmse": F.expr("sqrt(aggregate(errors, 0D, (so_far, error) -> so_far + error * error) / size(errors))"),
-            "smape": mean(F.col("symmetric")),
-        }
-    )
-    return scored.withColumn("mase", scaled_error(F.col("mae"), F.col("naive_scale"))).drop("errors", "symmetric")
-
-
-def scores_by_horizon(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The metrics of ``series_scores`` over the first ``horizon`` steps, for every horizon at once.
-
-    ``keys`` identify a window. Running means over one forecast replace a forecast per horizon.
-    """
-    steps = _with_naive_scale(forecasts).selectExpr(
-        *keys, "naive_scale", "posexplode(arrays_zip(holdout_values, forecast)) AS (place, pair)"
+    terms = {
+        "changes": absolute_changes(F.col("context_values"), F.col("season")),
+        "errors": F.expr("zip_with(holdout_values, forecast, (actual, guess) -> abs(actual - guess))"),
+        "symmetric": F.zip_with("holdout_values", "forecast", symmetric_error),
+    }
+    scored = with_computed(
+        with_computed(forecasts, **terms),
+        naive_scale=mean(F.col("changes")),
+        mae=mean(F.col("errors")),
+        rmse=F.expr("sqrt(aggregate(errors, 0D, (so_far, error) -> so_far + error * error) / size(errors))"),
+        smape=mean(F.col("symmetric")),
     )
-    actual, guess = F.col("pair.holdout_values"), F.col("pair.forecast")
-    terms = steps.withColumns({"error": F.abs(actual - guess), "symmetric": symmetric_error(actual, guess)})
-    so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY place ROWS UNBOUNDED PRECEDING) / (place + 1)"
-    return terms.selectExpr(
-        *keys,
-        "naive_scale",
-        "place + 1 AS horizon",
-        f"sum(error) {so_far} AS mae",
-        f"sqrt(sum(error * error) {so_far}) AS rmse",
-        f"sum(symmetric) {so_far} AS smape",
-    ).withColumn("mase", scaled_error(F.col("mae"), F.col("naive_scale")))
+    return scored.withColumn("mase", scaled_error(F.col("mae"), F.col("naive_scale"))).drop(*terms)
 
 
 def mean_scores(scores: DataFrame, groups: Sequence[str], *others: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions import cells
 from lanewise.operators.quantiles import medians
+from lanewise.runtime import with_computed
 from lanewise.sources.schemas import LINE_NUMBER, ORDER_TIMES, PRODUCT_MEASURES
 
 NUMBER_COLUMNS = (
@@ -48,7 +49,10 @@ def normalize_cells(table: DataFrame) -> DataFrame:
     rules = {name: rule_for(name) for name, kind in table.dtypes if kind == "string"}
     if CATEGORY in rules and "product_id" in rules:
         rules[CATEGORY] = cells.category
-    return table.withColumns({name: rule(F.col(f"`{name}`")) for name, rule in rules.items()})
+    if not rules:
+        return table
+    cleaned = with_computed(table, **{name: rule(F.col(f"`{name}`")) for name, rule in rules.items()})
+    return cleaned.select(*(f"`{name}`" for name in table.columns))
 
 
 def fill_with_medians(table: DataFrame, columns: Sequence[str]) -> DataFrame:

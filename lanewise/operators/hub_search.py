@@ -11,6 +11,7 @@ branch, so one large problem is shared by many tasks, and sets are never shuffle
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from lanewise.operators.hub_inputs import MAX_HUBS, PROBLEM_KEYS
 from lanewise.operators.transport import least_cost_flows, least_transport_cost
 from lanewise.runtime import task_count, with_computed
 
-_BRANCH_KEYS = [*PROBLEM_KEYS, "branch"]
+_BRANCH_KEYS = [*PROBLEM_KEYS, "site_1"]
 # Keeps rounding error from cutting off the very set that the ceiling came from.
 _CEILING_SLACK = 1e-12
 
@@ -43,47 +44,58 @@ class SearchBudget:
 
 
 def _branches(problems: DataFrame) -> DataFrame:
-    branches = problems.selectExpr("*", "explode(sequence(1, size(sites))) AS branch")
+    branches = problems.selectExpr("*", "explode(sequence(0, size(sites) - 1)) AS site_1")
     return branches.repartition(task_count(problems), *_BRANCH_KEYS)
 
 
-def hub_sets(problems: DataFrame, largest: int = MAX_HUBS, *carried: str) -> DataFrame:
-    """Every set of ``hubs`` that could hold a problem's demand, with its ``lower_bound``.
+def _site_columns(largest: int) -> list[str]:
+    return [f"site_{place}" for place in range(1, largest + 1)]
+
+
+def _bounded_sets(problems: DataFrame, largest: int) -> DataFrame:
+    """Every set that could hold a problem's demand, with its ``fixed_cost`` and ``lower_bound``.
 
-    ``largest`` is at least the greatest ``max_hubs``. Sets grow site by site in ascending order,
-    each handing the ``cheapest`` cost of every destination on to its extensions.
+    ``site_1`` to ``site_<largest>`` are ascending places in ``sites``; a smaller set repeats its last.
     """
-    kept = [*_BRANCH_KEYS, *carried, "total_demand", "capacity"]
-    sites_from_branch = F.expr(
-        """transform(slice(sites, branch, size(sites)), site -> struct(
-            site.site, site.fixed_cost, zip_with(site.unit_costs, demand, (cost, m3) -> cost * m3) AS costs))"""
-    )
-    sets = with_computed(_branches(problems), later=sites_from_branch).selectExpr(
-        *kept,
-        "array(later[0].site) AS hubs",
-        "later[0].fixed_cost AS fixed_cost",
-        "later[0].costs AS cheapest",
-        "slice(later, 2, size(later)) AS later",
-    )
-    enough = "size(hubs) * capacity >= total_demand"
-    for size in range(2, largest + 1):
-        as_it_is = "struct(hubs, fixed_cost, cheapest, slice(later, 1, 0) AS later)"
-        extended = f"""transform(later, (site, place) -> struct(
-            array_append(hubs, site.site) AS hubs,
-            fixed_cost + site.fixed_cost AS fixed_cost,
-            zip_with(cheapest, site.costs, (old, new) -> least(old, new)) AS cheapest,
-            slice(later, place + 2, if({size} < max_hubs, size(later), 0)) AS later))"""
-        choices = f"concat(if({enough}, array({as_it_is}), array()), if({size} <= max_hubs, {extended}, array()))"
-        sets = sets.selectExpr(*kept, f"inline({choices})")
-    return sets.where(enough).selectExpr(
-        *_BRANCH_KEYS,
-        *carried,
-        "hubs",
-        "fixed_cost",
-        "aggregate(cheapest, fixed_cost, (so_far, cost) -> so_far + cost) AS lower_bound",
+    columns = _site_columns(largest)
+    sets = _branches(problems).selectExpr("*", "1 AS n_hubs", "sites[site_1].fixed_cost AS fixed_cost")
+    for size, (last, added) in enumerate(pairwise(columns), start=1):
+        furthest = f"if(n_hubs = {size} AND n_hubs < max_hubs, size(sites) - 1, {last})"
+        sets = sets.selectExpr("*", f"explode(sequence({last}, {furthest})) AS {added}").selectExpr(
+            "* EXCEPT (n_hubs, fixed_cost)",
+            f"n_hubs + int({added} > {last}) AS n_hubs",
+            f"fixed_cost + if({added} > {last}, sites[{added}].fixed_cost, 0) AS fixed_cost",
+        )
+    offers = ", ".join(f"costs_of_{column}[place]" for column in columns)
+    return (
+        sets.where("n_hubs * capacity >= total_demand")
+        .selectExpr("*", *(f"sites[{column}].unit_costs AS costs_of_{column}" for column in columns))
+        .selectExpr("*", "posexplode(demand) AS (place, volume)")
+        .groupBy(*PROBLEM_KEYS, *columns)
+        .agg(
+            F.expr("max(fixed_cost) AS fixed_cost"),
+            F.expr(f"max(fixed_cost) + sum(volume * least(NULL, {offers})) AS lower_bound"),
+        )
     )
 
 
+def _with_problem(sets: DataFrame, problems: DataFrame, largest: int) -> DataFrame:
+    """Give each set the columns of its problem and the names of its ``hubs``."""
+    names = ", ".join(f"site_names[{column}]" for column in _site_columns(largest))
+    # The branches are many times larger than their files suggest, so they must not be broadcast.
+    matched = sets.join(_branches(problems).hint("merge"), _BRANCH_KEYS)
+    return matched.selectExpr("*", f"array_distinct(array({names})) AS hubs")
+
+
+def hub_sets(problems: DataFrame, largest: int = MAX_HUBS) -> DataFrame:
+    """Every set of ``hubs`` that could hold a problem's demand, with its ``lower_bound``.
+
+    Here and below, ``largest`` must be at least the greatest ``max_hubs`` among the problems.
+    """
+    named = _with_problem(_bounded_sets(problems, largest), problems, largest)
+    return named.select(*PROBLEM_KEYS, "hubs", "lower_bound")
+
+
 def _with_unit_costs(chosen: DataFrame, largest: int) -> DataFrame:
     """Narrow a row's ``sites`` to the ``unit_costs`` of its ``hubs``."""
     rows = (f"get(sites, int(array_position(site_names, get(hubs, {n}))) - 1).unit_costs" for n in range(largest))
@@ -92,33 +104,32 @@ def _with_unit_costs(chosen: DataFrame, largest: int) -> DataFrame:
     )
 
 
-def _priced(sets: DataFrame, problems: DataFrame, largest: int) -> DataFrame:
-    """Add each set's ``plan``, a struct that sorts by total cost; null if over the set's ``ceiling``."""
-    # The branches are many times larger than their files suggest, so they must not be broadcast.
-    matched = _with_unit_costs(sets.join(_branches(problems).hint("merge"), _BRANCH_KEYS), largest)
+def _priced(sets: DataFrame, largest: int) -> DataFrame:
+    """Add each set's ``plan``, a struct that sorts by total cost; null if that is over its ``ceiling``."""
     transport = least_transport_cost("demand", "unit_costs", "capacity", F.expr("ceiling - fixed_cost"))
-    return matched.withColumn("transport_cost", transport).selectExpr(
-        *sets.columns,
-        """if(transport_cost IS NULL, NULL,
-            struct(fixed_cost + transport_cost AS total_cost, hubs, transport_cost, fixed_cost)) AS plan""",
+    plan = "struct(fixed_cost + transport_cost AS total_cost, hubs, transport_cost, fixed_cost)"
+    narrow = with_computed(_with_unit_costs(sets, largest), hubs=F.col("hubs"), unit_costs=F.col("unit_costs"))
+    return narrow.withColumn("transport_cost", transport).selectExpr(
+        "*", f"if(transport_cost IS NULL, NULL, {plan}) AS plan"
     )
 
 
-def _contenders(problems: DataFrame, largest: int) -> DataFrame:
-    """The sets that could match ``first_hubs``, the best of the branches' best-bounded sets."""
-    favourites = (
-        hub_sets(problems, largest)
-        .groupBy(*_BRANCH_KEYS)
-        .agg(F.expr("min(struct(lower_bound, hubs, fixed_cost)) AS best"))
-        .selectExpr(*_BRANCH_KEYS, "best.*", "double('inf') AS ceiling")
+def _with_first_plans(problems: DataFrame, largest: int) -> DataFrame:
+    """Price the best-bounded set of each branch; the cheapest gives ``first_hubs`` and the ``ceiling``."""
+    chosen = (F.min_by(name, "lower_bound").alias(name) for name in (*_site_columns(largest)[1:], "fixed_cost"))
+    unlimited = F.expr("double('inf') AS ceiling")
+    favourites = _bounded_sets(problems, largest).groupBy(*_BRANCH_KEYS).agg(unlimited, *chosen)
+    priced = _priced(_with_problem(favourites, problems, largest), largest)
+    first_plans = priced.groupBy(*PROBLEM_KEYS).agg(
+        F.expr(f"min(plan).total_cost * (1 + {_CEILING_SLACK}) AS ceiling"), F.expr("min(plan).hubs AS first_hubs")
     )
-    first_plans = (
-        _priced(favourites, problems, largest)
-        .groupBy(*PROBLEM_KEYS)
-        .agg(F.expr(f"min(plan).total_cost * (1 + {_CEILING_SLACK}) AS ceiling"), F.expr("min(plan).hubs AS first_hubs"))
-    )
-    capped = problems.join(first_plans.hint("merge"), PROBLEM_KEYS)
-    return hub_sets(capped, largest, "ceiling", "first_hubs").where("lower_bound <= ceiling")
+    return problems.join(first_plans.hint("merge"), PROBLEM_KEYS)
+
+
+def _contenders(problems: DataFrame, largest: int) -> DataFrame:
+    """The sets whose bound leaves room to match the first plan, which is among them."""
+    sets = _with_problem(_bounded_sets(problems, largest), _with_first_plans(problems, largest), largest)
+    return sets.where("lower_bound <= ceiling")
 
 
 def _report(problems: DataFrame, found: DataFrame) -> DataFrame:
@@ -141,7 +152,7 @@ def _report(problems: DataFrame, found: DataFrame) -> DataFrame:
 
 def optimal_plans(problems: DataFrame, largest: int = MAX_HUBS) -> DataFrame:
     """The least-cost plan of every problem, or the status ``infeasible`` where none exists."""
-    priced = _priced(_contenders(problems, largest), problems, largest)
+    priced = _priced(_contenders(problems, largest), largest)
     best = priced.groupBy(*PROBLEM_KEYS).agg(F.min("plan").alias("plan"), F.lit("optimal").alias("status"))
     return _report(problems, best)
 
@@ -153,14 +164,17 @@ def budgeted_plans(problems: DataFrame, budget: SearchBudget = SearchBudget(), l
     of their bounds; the first bound left unpriced limits the optimum from below. A set's price
     doesn't depend on earlier sets, so all are priced at once and the trace is cut where it closes.
     """
-    in_order = Window.partitionBy(*PROBLEM_KEYS).orderBy(F.expr("hubs != first_hubs"), "lower_bound", "hubs")
-    queue = _contenders(problems, largest).withColumns(
-        {"turn": F.row_number().over(in_order), "next_bound": F.lead("lower_bound").over(in_order)}
+    sites = _site_columns(largest)
+    in_order = Window.partitionBy(*PROBLEM_KEYS).orderBy(F.desc("is_first"), "lower_bound", *sites)
+    queue = (
+        _contenders(problems, largest)
+        .selectExpr(*PROBLEM_KEYS, *sites, "fixed_cost", "lower_bound", "ceiling", "hubs = first_hubs AS is_first")
+        .withColumns({"turn": F.row_number().over(in_order), "next_bound": F.lead("lower_bound").over(in_order)})
     )
     due = f"int(1 + ceil((turn - 1) / {budget.sets_per_round}))"
     affordable = queue.where(f"{due} <= {budget.max_rounds} OR lower_bound * (1 + {budget.max_excess}D) < ceiling")
     rounds = (
-        _priced(affordable, problems, largest)
+        _priced(_with_problem(affordable, problems, largest), largest)
         .groupBy(*PROBLEM_KEYS, F.expr(f"least({due}, {budget.max_rounds}) AS round_no"))
         .agg(F.min("plan").alias("plan"), F.expr("max(coalesce(next_bound, double('inf'))) AS bound"))
     )

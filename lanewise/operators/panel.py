@@ -1,7 +1,7 @@
 """Weekly panels: long tables of ``unique_id``, ``ds`` and ``y``, optionally under a ``network_id``.
 
 ``weekly_totals`` leaves one row per series and date. From there on the calendar bounds the size of
-a series, however many input rows it had, and all windows share one shuffle by series.
+a series, however many input rows it had, so it is safe to select, fill and split it in one row.
 """
 
 from __future__ import annotations
@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.calendar import DAYS_PER_WEEK, WEEKS_PER_MONTH, add_weeks
+from lanewise.functions.calendar import DAYS_PER_WEEK, WEEKS_PER_MONTH
 from lanewise.functions.numbers import is_finite
-from lanewise.runtime import materialize
+from lanewise.runtime import materialize, with_computed
 
 SPLITS = ("train", "val", "test")
 ROW_ID = "_row_id"
@@ -58,95 +58,108 @@ def with_density(stats: DataFrame) -> DataFrame:
     return stats.selectExpr("*", f"{span} AS span_weeks", f"active_weeks / {span} AS density")
 
 
-def _activity(latest: date | None, rule: DensityRule) -> dict[str, Column]:
-    return {
-        "first_ds": F.min("ds"),
-        "last_ds": F.max("ds"),
-        "active_weeks": F.count("*"),
-        "total_volume_m3": F.sum("y"),
-        "recent_nonzero": F.count_if(F.col("ds") >= add_weeks(_day(latest), 1 - rule.recent_weeks)),
-    }
+def _day(day: date | None) -> str:
+    return f"DATE '{day}'" if day else "CAST(NULL AS date)"
 
 
-def _with_verdict(stats: DataFrame, rule: DensityRule) -> DataFrame:
+def route_activity(weekly: DataFrame, as_of: date | None, rule: DensityRule = DensityRule()) -> DataFrame:
+    """One row per series on how long, densely and recently it had shipped by ``as_of``, and all its ``weeks``."""
+    known = f"FILTER (WHERE ds <= {_day(as_of)})"
+    recent_from = f"{_day(as_of)} - {DAYS_PER_WEEK * (rule.recent_weeks - 1)}"
+    stats = weekly.groupBy(*series_keys(weekly)).agg(
+        F.expr(f"min(ds) {known} AS first_ds"),
+        F.expr(f"max(ds) {known} AS last_ds"),
+        F.expr(f"count(*) {known} AS active_weeks"),
+        F.expr(f"sum(y) {known} AS total_volume_m3"),
+        F.expr(f"count_if(ds BETWEEN {recent_from} AND {_day(as_of)}) AS recent_nonzero"),
+        F.expr("sort_array(collect_list(struct(ds, y))) AS weeks"),
+    )
     return with_density(stats).selectExpr(
-        "*",
-        f"active_weeks >= {rule.min_active_weeks} AND density >= {rule.min_density}D"
-        f" AND recent_nonzero >= {rule.min_recent_weeks} AS is_dense",
+        "* EXCEPT (recent_nonzero)",
+        "recent_nonzero",
+        f"""active_weeks >= {rule.min_active_weeks} AND density >= {rule.min_density}D
+            AND recent_nonzero >= {rule.min_recent_weeks} AS is_dense""",
     )
 
 
-def _day(day: date | None) -> Column:
-    return F.expr(f"DATE '{day}'" if day else "CAST(NULL AS date)")
-
-
-def route_activity(weekly: DataFrame, latest: date | None, rule: DensityRule = DensityRule()) -> DataFrame:
-    """One row per series on how long, how densely and how recently it has shipped."""
-    figures = (figure.alias(name) for name, figure in _activity(latest, rule).items())
-    return _with_verdict(weekly.groupBy(*series_keys(weekly)).agg(*figures), rule)
+def fill_gaps(routes: DataFrame, latest: date | None, fill: float = 0.0) -> DataFrame:
+    """Turn ``weeks`` into ``volumes``, one per week from ``first_ds`` through ``latest``.
 
-
-def dense_routes(weekly: DataFrame, latest: date | None, rule: DensityRule = DensityRule()) -> DataFrame:
-    """The rows of the series that ``route_activity`` calls dense, without a second scan or a join."""
-    series = Window.partitionBy(*series_keys(weekly))
-    figures = {name: figure.over(series) for name, figure in _activity(latest, rule).items()}
-    return _with_verdict(weekly.withColumns(figures), rule).where("is_dense").select(*weekly.columns)
+    Each reported week is followed by a filler for every week before the next; other dates vanish.
+    """
+    on_grid = f"filter(weeks, week -> datediff(week.ds, first_ds) % {DAYS_PER_WEEK} = 0)"
+    gap_end = f"coalesce(get(weeks, place + 1).ds - 1, {_day(latest)})"
+    fillers = f"array_repeat({fill}D, int(datediff({gap_end}, week.ds) DIV {DAYS_PER_WEEK}))"
+    volumes = F.expr(f"flatten(transform(weeks, (week, place) -> concat(array(week.y), {fillers})))")
+    return with_computed(with_computed(routes, weeks=F.expr(on_grid)), volumes=volumes).drop("weeks")
 
 
-def dense_routes_as_of(weekly: DataFrame, as_of: date, rule: DensityRule = DensityRule()) -> DataFrame:
-    """All rows of the series that were dense on ``as_of``, so that later weeks sway no selection."""
-    known = route_activity(weekly.where(F.col("ds") <= _day(as_of)), as_of, rule)
-    return weekly.join(known.where("is_dense"), series_keys(weekly), "left_semi")
+def split_by_date(routes: DataFrame, latest: date | None, val_weeks: int = 4, test_weeks: int = 4) -> DataFrame:
+    """Add ``n_train``, ``n_val`` and ``n_test``: the last weeks up to ``latest`` are test, those before val."""
 
+    def weeks_before_the_last(count: int) -> str:
+        start = f"{_day(latest)} - {DAYS_PER_WEEK * (count - 1)}"
+        return f"int(least(greatest(ceil(datediff({start}, first_ds) / {DAYS_PER_WEEK}), 0), size(volumes)))"
 
-def fill_gaps(weekly: DataFrame, latest: date | None, fill: float = 0.0) -> DataFrame:
-    """One row per week from each series' own first date through ``latest``; other dates vanish."""
-    keys = series_keys(weekly)
-    in_order = Window.partitionBy(*keys).orderBy("ds")
-    first_ds = F.first("ds").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    on_grid = weekly.withColumn("first_ds", first_ds).where(f"datediff(ds, first_ds) % {DAYS_PER_WEEK} = 0")
-    gap_end = F.coalesce(F.date_sub(F.lead("ds").over(in_order), 1), _day(latest))
-    return (
-        on_grid.withColumn("gap_days", F.datediff(gap_end, "ds"))
-        .where("gap_days >= 0")
-        .selectExpr(*keys, "ds", "y", f"explode(sequence(0, gap_days, {DAYS_PER_WEEK})) AS days")
-        .selectExpr(*keys, "date_add(ds, days) AS ds", f"if(days = 0, y, {fill}D) AS y")
+    return routes.selectExpr(
+        "*",
+        f"{weeks_before_the_last(val_weeks + test_weeks)} AS n_train",
+        f"{weeks_before_the_last(test_weeks)} - n_train AS n_val",
+        "size(volumes) - n_train - n_val AS n_test",
     )
 
 
-def split_by_date(panel: DataFrame, latest: date | None, val_weeks: int = 4, test_weeks: int = 4) -> DataFrame:
-    """Add ``split_name``: the last weeks up to ``latest`` are test, those before val, the rest train."""
-    test_start = add_weeks(_day(latest), 1 - test_weeks)
-    val_start = add_weeks(test_start, -val_weeks)
-    day = F.col("ds")
-    return panel.withColumn(
-        "split_name", F.when(day >= test_start, "test").when(day >= val_start, "val").otherwise("train")
+def dense_series(
+    panel: DataFrame,
+    rule: DensityRule = DensityRule(),
+    val_weeks: int = 4,
+    test_weeks: int = 4,
+    as_of: date | None = None,
+) -> DataFrame:
+    """One row per dense series that is in all three splits: its gap-free ``volumes`` and split sizes.
+
+    Density is judged on the whole panel. An earlier ``as_of`` keeps held-out weeks from swaying it.
+    """
+    keys, latest = series_keys(panel), latest_date(panel)
+    # Moving the rows as they are is cheaper than moving many one-week lists.
+    weekly = weekly_totals(panel).repartition(*keys)
+    dense = route_activity(weekly, as_of or latest, rule).where("is_dense").select(*keys, "first_ds", "weeks")
+    split = split_by_date(fill_gaps(dense, latest), latest, val_weeks, test_weeks)
+    return split.where("least(n_train, n_val, n_test) > 0")
+
+
+def _by_split(series: DataFrame) -> DataFrame:
+    return series.selectExpr(
+        *series_keys(series),
+        "first_ds",
+        """stack(3,
+            'train', 0, slice(volumes, 1, n_train),
+            'val', n_train, slice(volumes, n_train + 1, n_val),
+            'test', n_train + n_val, slice(volumes, n_train + n_val + 1, n_test)) AS (split_name, before, volumes)""",
     )
 
 
-def in_every_split(splits: DataFrame) -> DataFrame:
-    """The rows of the series that have train, val and test rows."""
-    series = f"OVER (PARTITION BY {', '.join(series_keys(splits))})"
-    everywhere = " AND ".join(f"max(split_name = '{name}') {series}" for name in SPLITS)
-    return splits.withColumn("everywhere", F.expr(everywhere)).where("everywhere").drop("everywhere")
+def split_rows(series: DataFrame) -> DataFrame:
+    """Unpack ``dense_series`` into a panel with a ``split_name``."""
+    weeks = _by_split(series).selectExpr("*", "posexplode(volumes) AS (place, y)")
+    day = f"first_ds + {DAYS_PER_WEEK} * (before + place)"
+    return weeks.selectExpr(*series_keys(series), f"{day} AS ds", "y", "split_name")
 
 
-def dense_splits(
-    panel: DataFrame, rule: DensityRule = DensityRule(), val_weeks: int = 4, test_weeks: int = 4
-) -> DataFrame:
-    """Turn a sparse panel into the gap-free train, val and test rows of its dense series."""
-    latest = latest_date(panel)
-    filled = fill_gaps(dense_routes(weekly_totals(panel), latest, rule), latest)
-    return in_every_split(split_by_date(filled, latest, val_weeks, test_weeks))
+def pack_splits(splits: DataFrame) -> DataFrame:
+    """Pack the panel of ``split_rows`` into one row per series again."""
+    return splits.groupBy(*series_keys(splits)).agg(
+        F.expr("min(ds) AS first_ds"),
+        F.expr("sort_array(collect_list(struct(ds, y))).y AS volumes"),
+        *(F.expr(f"int(count_if(split_name = '{name}')) AS n_{name}") for name in SPLITS),
+    )
 
 
-def split_sizes(splits: DataFrame) -> DataFrame:
-    """Each split's number of rows and series, and the share of its volumes that are 0."""
-    by_series = splits.groupBy(*series_keys(splits), "split_name").agg(
-        F.expr("count(*) AS weeks"), F.expr("count_if(y = 0) AS zeros")
-    )
-    return by_series.groupBy("split_name").agg(
-        F.expr("sum(weeks) AS n_rows"), F.expr("count(*) AS n_series"), F.expr("sum(zeros) / sum(weeks) AS zero_ratio")
+def split_sizes(series: DataFrame) -> DataFrame:
+    """Each split's number of rows and of ``dense_series``, and the share of its volumes that are 0."""
+    parts = _by_split(series).selectExpr("split_name", "size(volumes) AS n", "size(array_remove(volumes, 0D)) AS used")
+    return parts.groupBy("split_name").agg(
+        F.expr("sum(n) AS n_rows"), F.expr("count(*) AS n_series"), F.expr("sum(n - used) / sum(n) AS zero_ratio")
     )
 
 
@@ -178,26 +191,20 @@ def split_by_position(
     return rows.join(held_out, ROW_ID, "left").fillna({"split_name": "train"})
 
 
-def route_windows(splits: DataFrame, future_weeks: int | None = None) -> DataFrame:
-    """Pack each series of ``dense_splits`` into one window row, the form that forecasters take.
+def route_windows(series: DataFrame, future_weeks: int | None = None) -> DataFrame:
+    """Turn ``dense_series`` into windows, the form that forecasters take.
 
     For a backtest the test weeks are the holdout. With ``future_weeks``, all weeks are context and
     the horizon lies beyond the panel. A route's season is the four-week month.
     """
-    keys = series_keys(splits)
-    packed = splits.groupBy(*keys).agg(
-        F.expr("CAST(min(ds) AS timestamp_ntz) AS start_ts"),
-        F.expr("sort_array(collect_list(struct(ds, y))).y AS weeks"),
-        F.expr("int(count(*))" if future_weeks else "int(count_if(split_name != 'test'))").alias("context_len"),
-    )
-    return packed.where("context_len > 0").selectExpr(
-        *keys,
+    return series.selectExpr(
+        *series_keys(series),
         "'weekly' AS freq",
         f"{WEEKS_PER_MONTH} AS season",
-        f"{future_weeks or 'size(weeks) - context_len'} AS horizon",
-        "start_ts",
+        f"{future_weeks or 'n_test'} AS horizon",
+        "CAST(first_ds AS timestamp_ntz) AS start_ts",
         "0 AS context_offset",
-        "context_len",
-        "slice(weeks, 1, context_len) AS context_values",
-        "slice(weeks, context_len + 1, size(weeks)) AS holdout_values",
+        f"{'size(volumes)' if future_weeks else 'n_train + n_val'} AS context_len",
+        "slice(volumes, 1, context_len) AS context_values",
+        "slice(volumes, context_len + 1, size(volumes)) AS holdout_values",
     )

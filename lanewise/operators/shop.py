@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions import cells
 from lanewise.operators.cleaning import clean_table
+from lanewise.runtime import materialize
 
 PRODUCT_SIDES = ("product_length_cm", "product_width_cm", "product_height_cm")
 
@@ -40,4 +41,6 @@ class Shop(NamedTuple):
         return Shop(*map(read_as_written, self))
 
     def cleaned(self) -> Shop:
-        return Shop(*map(clean_table, self))
+        shop = Shop(*map(clean_table, self))
+        # The median volume takes further scans of the catalogue, which need not clean it again.
+        return shop._replace(products=materialize(shop.products.select("product_id", *PRODUCT_SIDES)))

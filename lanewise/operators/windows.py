@@ -74,16 +74,18 @@ def left_pad(records: DataFrame, context_limit: int = CONTEXT_LIMIT) -> DataFram
 def cut_windows(records: DataFrame, context_limit: int = CONTEXT_LIMIT) -> DataFrame:
     """Hold out each record's last ``horizon`` values; records with nothing before them are skipped.
 
-    Records without a ``season`` of their own take that of their frequency.
+    Records without a ``season`` of their own take that of their frequency. Those that hold only a
+    later part of their series say where it starts in ``first_pos``.
     """
+    start = "first_pos" if "first_pos" in records.columns else "0"
     seasonal = records if "season" in records.columns else records.withColumn("season", season_length(F.col("freq")))
     return (
         seasonal.where("size(target_values) > horizon")
         .selectExpr("*", f"least(greatest(size(target_values) - horizon, 0), {context_limit}) AS context_len")
-        .selectExpr("*", "greatest(size(target_values) - horizon - context_len, 0) AS context_offset")
+        .selectExpr("*", f"{start} + greatest(size(target_values) - horizon - context_len, 0) AS context_offset")
         .selectExpr(
             "* EXCEPT (target_values)",
-            "slice(target_values, context_offset + 1, context_len) AS context_values",
+            f"slice(target_values, context_offset - {start} + 1, context_len) AS context_values",
             "slice(target_values, -horizon, horizon) AS holdout_values",
         )
     )
@@ -99,17 +101,10 @@ def complete_windows(records: DataFrame, context_limit: int = CONTEXT_LIMIT) ->
     return cut_windows(complete_records(records, context_limit), context_limit)
 
 
-def shorten_contexts(windows: DataFrame, lengths: list[int]) -> DataFrame:
-    """One window for each of the ``lengths`` that its context can fill, all with the same holdout."""
-    options = ", ".join(map(str, sorted(set(lengths))))
-    cuts = windows.selectExpr("*", f"explode(array({options})) AS cut_len").where("cut_len <= context_len")
-    return cuts.withColumns(
-        {
-            "context_values": F.expr("slice(context_values, -cut_len, cut_len)"),
-            "context_offset": F.expr("context_offset + context_len - cut_len"),
-            "context_len": F.col("cut_len"),
-        }
-    ).drop("cut_len")
+def contexts_as_records(windows: DataFrame) -> DataFrame:
+    """Each window's context as a record of its own: what a model may learn from."""
+    renamed = windows.withColumnsRenamed({"context_values": "target_values", "context_offset": "first_pos"})
+    return renamed.drop("context_len", "holdout_values")
 
 
 def window_points(windows: DataFrame) -> DataFrame:

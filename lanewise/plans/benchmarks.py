@@ -18,17 +18,18 @@ from lanewise.forecasting.baselines import seasonal_naive
 from lanewise.forecasting.batch import Model
 from lanewise.forecasting.ensemble import DropoutEnsemble, in_style
 from lanewise.forecasting.regression import fit_per_group, forecast_with_weights, practice_windows
-from lanewise.forecasting.scoring import model_forecaster
+from lanewise.forecasting.scoring import model_forecaster, styled
 from lanewise.forecasting.smoothing import exponential_smoothing
+from lanewise.forecasting.sweep import sweep_scores
 from lanewise.functions.draws import DEFAULT_SEED, Draws
-from lanewise.operators.accuracy import mean_scores, scores_by_horizon, series_scores
+from lanewise.operators.accuracy import mean_scores, series_scores
 from lanewise.operators.windows import (
     CONTEXT_LIMIT,
     complete_records,
     complete_windows,
+    contexts_as_records,
     cut_windows,
     forecast_steps,
-    shorten_contexts,
 )
 from lanewise.plans.features import read_records
 from lanewise.runtime import materialize, output_folder, run_together, task_count
@@ -140,13 +141,13 @@ def context_horizon_sweep(
     waves: int = 1,
 ) -> DataFrame:
     """Score a model by context length and horizon on every dataset; a restart skips swept datasets."""
-    forecaster = in_style(model, style, scaler)
+    predict = styled(model, style, scaler)
 
     def write(records: DataFrame, folder: str) -> None:
-        # Partitioning whole series now spares the running means a shuffle of all their steps later.
-        windows = complete_windows(records).repartition(task_count(records), "series_id")
-        forecasts = forecaster(shorten_contexts(windows, list(lengths)))
-        scores = scores_by_horizon(forecasts, ["series_id", "context_len", "dataset"])
+        # Ranges keep a dataset's series together, so that its means shrink before they are shuffled,
+        # and still split a dominant dataset.
+        in_ranges = records.repartitionByRange(task_count(records), "dataset", "series_id")
+        scores = sweep_scores(complete_windows(in_ranges, max(CONTEXT_LIMIT, *lengths)), predict, lengths)
         means = mean_scores(scores, ["dataset", "context_len", "horizon"], F.expr("concat(context_len, '_', horizon) AS run_key"))
         folder_per_value(means, "dataset").parquet(f"{folder}/scores")
 
@@ -171,9 +172,7 @@ def benchmark_fitted_models(
     """Fit a model on each dataset's own history, forecast its holdouts and merge the scores into a table."""
     folder = output_folder(spark, output_dir)
     records = complete_records(read_records(spark, data_dir))
-    histories = cut_windows(records, FITTING_HISTORY).selectExpr(
-        "series_id", "dataset", "season", "horizon", "context_values AS target_values"
-    )
+    histories = contexts_as_records(cut_windows(records, FITTING_HISTORY))
     weights = materialize(fit_per_group(practice_windows(histories, Draws(seed, "series_id"), cuts), ["dataset"]))
     scored = series_scores(forecast_with_weights(cut_windows(records).join(weights, "dataset", "left")))
     forecasts = materialize(scored.drop("context_values"))

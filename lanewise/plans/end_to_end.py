@@ -19,7 +19,7 @@ from lanewise.operators.freight import line_rates, typical_rate
 from lanewise.operators.hub_inputs import monthly_demand, monthly_totals, planning_problems, shipping_costs, with_capacity
 from lanewise.operators.hub_search import optimal_plans
 from lanewise.operators.order_lines import CUTOFF, LineLookups, valid_orders
-from lanewise.operators.panel import SPLITS, DensityRule, route_windows
+from lanewise.operators.panel import SPLITS, DensityRule, pack_splits, route_windows
 from lanewise.operators.shop import read_as_written
 from lanewise.plans.orders import read_shop, write_mappings, write_panel, write_regions
 from lanewise.plans.panels import read_panel, read_splits, write_splits
@@ -95,7 +95,8 @@ def orders_to_hub_plan(
     forecast = forecaster or model_forecaster(trend_line)
 
     def forecast_demand() -> DataFrame:
-        windows = route_windows(orders_to_splits(spark, raw_dir, folder, resume, cutoff, rule), FUTURE_WEEKS)
+        splits = orders_to_splits(spark, raw_dir, folder, resume, cutoff, rule)
+        windows = route_windows(pack_splits(splits), FUTURE_WEEKS)
         # The shop is planned as a single network.
         future = materialize(future_rows(forecast(windows)).withColumn("network_id", F.lit(0)))
         write_csv(future.drop("network_id"), folder, "future_forecast")

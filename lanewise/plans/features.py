@@ -22,11 +22,12 @@ from lanewise.operators.windows import (
     window_points,
 )
 from lanewise.runtime import output_folder
+from lanewise.sources.schemas import TABLES
 from lanewise.sources.sinks import folder_per_value
 from lanewise.sources.stores import DatasetStore
 from lanewise.sources.tables import read_table
 
-STORED_SERIES = "series_id bigint, dataset string, pos int, ts timestamp_ntz, y double"
+STORED_RECORDS = f"{TABLES['series_records'].toDDL()}, first_pos int"
 _SCALED = ("series_id", "pos", "is_target", "center", "spread", "scaled")
 
 
@@ -102,12 +103,14 @@ def position_features(spark: SparkSession, data_dir: str, width: int = 36) -> Da
 def store_benchmark_series(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, context_limit: int = CONTEXT_LIMIT, waves: int = 1
 ) -> DataFrame:
-    """Store each series' recent values in a folder per dataset, skipping datasets that are there already."""
+    """Store each series' recent values in a folder per dataset, skipping datasets that are there already.
+
+    The series stay packed in the store, and are returned with one dated row per value.
+    """
 
     def write(records: DataFrame, folder: str) -> None:
-        points = recent_points(recent_records(records, context_limit))
-        folder_per_value(points.select("series_id", "dataset", "pos", "ts", "y"), "dataset").parquet(f"{folder}/series")
+        folder_per_value(recent_records(records, context_limit), "dataset").parquet(f"{folder}/series")
 
     store = DatasetStore(spark, output_folder(spark, store_dir))
-    store.fill(read_records(spark, data_dir), write, waves)
-    return store.read("series", STORED_SERIES)
+    store.fill(read_records(spark, data_dir, spread=False), write, waves)
+    return recent_points(store.read("series", STORED_RECORDS)).select("series_id", "dataset", "pos", "ts", "y")

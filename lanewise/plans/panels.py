@@ -12,12 +12,12 @@ from lanewise.operators.panel import (
     ROW_ID,
     SPLITS,
     DensityRule,
-    dense_routes,
-    dense_splits,
+    dense_series,
     latest_date,
     route_activity,
     series_keys,
     split_by_position,
+    split_rows,
     split_sizes,
     weekly_totals,
 )
@@ -37,23 +37,24 @@ def read_panel(spark: SparkSession, path: str, required: Sequence[str] = ("uniqu
     return panel
 
 
-def checked_splits(panel: DataFrame, rule: DensityRule = DensityRule()) -> DataFrame:
-    """The stored ``dense_splits`` of a panel; if there are none, an error that says why."""
-    splits = materialize(dense_splits(panel, rule))
-    if not splits.isEmpty():
-        return splits
+def checked_series(panel: DataFrame, rule: DensityRule = DensityRule()) -> DataFrame:
+    """The stored ``dense_series`` of a panel; if there are none, an error that says why."""
+    series = materialize(dense_series(panel, rule))
+    if not series.isEmpty():
+        return series
     latest = latest_date(panel)
     if latest is None:
         raise ValueError("The panel is empty")
-    if dense_routes(weekly_totals(panel), latest, rule).isEmpty():
+    if route_activity(weekly_totals(panel), latest, rule).where("is_dense").isEmpty():
         raise ValueError(f"No route is dense under {rule}")
     raise ValueError("No dense route has train, val and test weeks")
 
 
 def write_splits(panel: DataFrame, folder: str, rule: DensityRule = DensityRule()) -> DataFrame:
     """Write ``train.csv``, ``val.csv``, ``test.csv`` and ``split_stats.csv``, and return the splits."""
-    splits = checked_splits(panel, rule)
-    writes = [partial(write_csv, split_sizes(splits), folder, "split_stats")]
+    series = checked_series(panel, rule)
+    splits = split_rows(series)
+    writes = [partial(write_csv, split_sizes(series), folder, "split_stats")]
     for name in SPLITS:
         rows = splits.where(F.col("split_name") == name).drop("split_name")
         writes.append(partial(write_csv, rows, folder, name, order_by=[*series_keys(splits), "ds"]))
@@ -78,13 +79,12 @@ def load_panel(spark: SparkSession, root: str, file_name: str = "route_panel.csv
 def route_stats(spark: SparkSession, data_dir: str, rule: DensityRule = DensityRule()) -> DataFrame:
     """Measure how long, densely and recently each route has shipped, and flag those worth forecasting."""
     panel = read_table(spark, data_dir, "route_panel")
-    stats = route_activity(weekly_totals(panel), latest_date(panel), rule)
-    return stats.selectExpr("* EXCEPT (recent_nonzero, is_dense)", "recent_nonzero", "is_dense")
+    return route_activity(weekly_totals(panel), latest_date(panel), rule).drop("weeks")
 
 
 def split_stats(spark: SparkSession, data_dir: str, rule: DensityRule = DensityRule()) -> DataFrame:
     """Report the size and sparsity of the train, validation and test sets."""
-    return split_sizes(dense_splits(read_table(spark, data_dir, "route_panel"), rule))
+    return split_sizes(dense_series(read_table(spark, data_dir, "route_panel"), rule))
 
 
 def build_dense_splits(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.forecasting.baselines import SEASONAL_NAIVE, seasonal_naive
-from lanewise.forecasting.training import fit_on_contexts
+from lanewise.forecasting.training import learned_forecast
 from lanewise.operators.accuracy import (
     KPI_DECIMALS,
     busiest_origins,
@@ -19,7 +19,7 @@ from lanewise.operators.accuracy import (
     route_scores,
     stitch,
 )
-from lanewise.operators.panel import dense_splits, route_windows, series_keys
+from lanewise.operators.panel import dense_series, route_windows, series_keys
 from lanewise.operators.paths import pair_with_actuals, point_forecasts
 from lanewise.operators.windows import route_steps
 from lanewise.runtime import materialize, output_folder, run_together
@@ -31,7 +31,7 @@ FUTURE_WEEKS = 24
 
 def read_windows(spark: SparkSession, data_dir: str, future_weeks: int | None = None) -> DataFrame:
     """One window per dense route of a data folder: for a backtest, or for ``future_weeks`` ahead."""
-    return route_windows(dense_splits(read_table(spark, data_dir, "route_panel")), future_weeks)
+    return route_windows(dense_series(read_table(spark, data_dir, "route_panel")), future_weeks)
 
 
 def backtest_rows(forecasts: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def forecast_routes_backtest(spark: SparkSession, data_dir: str, output_dir: str
     """Learn from all routes' histories, forecast their test weeks, and write predictions and figures."""
     folder = output_folder(spark, output_dir)
     windows = materialize(read_windows(spark, data_dir))
-    backtest = materialize(backtest_rows(fit_on_contexts(windows)(windows)))
+    backtest = materialize(backtest_rows(learned_forecast(windows)))
     named = _named(backtest, "learned")
     run_together(
         spark,
@@ -108,7 +108,7 @@ def forecast_routes_future(
 ) -> DataFrame:
     """Learn from all routes' histories and write their forecast for the weeks that hub planning covers."""
     windows = materialize(read_windows(spark, data_dir, weeks))
-    future = materialize(future_rows(fit_on_contexts(windows)(windows), on_sundays))
+    future = materialize(future_rows(learned_forecast(windows), on_sundays))
     write_csv(future, output_folder(spark, output_dir), "learned_future")
     return future
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lanewise.forecasting.regression import LinearModel, practice_windows
+from lanewise.forecasting.regression import Regression, practice_windows
+from lanewise.forecasting.scoring import model_forecaster
 from lanewise.forecasting.training import train_in_epochs, validate
 from lanewise.functions.draws import DEFAULT_SEED, Draws
 from lanewise.operators.accuracy import mean_scores, series_scores
@@ -124,7 +124,7 @@ def assemble_training_batches(
     )
 
 
-def _train(spark: SparkSession, data_dir: str, settings: TrainingSettings, folder: str) -> tuple[LinearModel, DataFrame]:
+def _train(spark: SparkSession, data_dir: str, settings: TrainingSettings, folder: str) -> tuple[Regression, DataFrame]:
     """Train on recipe series and save; return the reloaded model and each epoch's held-out errors."""
     draws = Draws(settings.seed, "recipe_id", "first_pos")
     corpus = materialize(
@@ -140,7 +140,7 @@ def _train(spark: SparkSession, data_dir: str, settings: TrainingSettings, folde
     )
     epochs[-1].save(spark, f"{folder}/{MODEL_FILE}")
     held_out = practice_windows(corpus.where("held_out"), draws, settings.windows_per_epoch)
-    return LinearModel.load(spark, f"{folder}/{MODEL_FILE}"), validate(epochs, held_out)
+    return Regression.load(spark, f"{folder}/{MODEL_FILE}"), validate(epochs, held_out)
 
 
 def train_global_forecaster(spark: SparkSession, data_dir: str, settings_file: str | None = None) -> DataFrame:
@@ -150,10 +150,11 @@ def train_global_forecaster(spark: SparkSession, data_dir: str, settings_file: s
     """
     settings = load_settings(spark, settings_file)
     folder = _version_folder(spark, settings)
-    model, errors = _train(spark, data_dir, settings, folder)
+    fitted, errors = _train(spark, data_dir, settings, folder)
 
     def benchmark() -> DataFrame:
-        scored = materialize(series_scores(model(complete_windows(read_records(spark, data_dir)))).drop("context_values"))
+        forecasts = model_forecaster(fitted.model)(complete_windows(read_records(spark, data_dir)))
+        scored = materialize(series_scores(forecasts).drop("context_values"))
         write_csv(mean_scores(scored, ["dataset"]), folder, "benchmark_scores")
         return forecast_steps(scored).select("series_id", "step", "y_true", "yhat")
 
@@ -170,10 +171,10 @@ def zero_shot_route_forecast(
     settings = load_settings(spark, settings_file)
     folder = _version_folder(spark, settings)
 
-    def get_model() -> LinearModel:
-        return LinearModel.load(spark, model_file) if model_file else _train(spark, data_dir, settings, folder)[0]
+    def get_model() -> Regression:
+        return Regression.load(spark, model_file) if model_file else _train(spark, data_dir, settings, folder)[0]
 
-    model, windows = run_together(spark, get_model, lambda: materialize(read_windows(spark, data_dir)))
-    backtest = materialize(backtest_rows(model(windows)))
+    fitted, windows = run_together(spark, get_model, lambda: materialize(read_windows(spark, data_dir)))
+    backtest = materialize(backtest_rows(model_forecaster(fitted.model)(windows)))
     write_csv(backtest, folder, "zero_shot_predictions")
     return backtest

@@ -10,7 +10,6 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lanewise.sources import files
 
@@ -66,11 +65,12 @@ def task_count(frame: DataFrame) -> int:
     return max(frame.sparkSession.sparkContext.defaultParallelism, len(frame.inputFiles()))
 
 
-def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
+def with_computed(frame: DataFrame, /, **columns: Column) -> DataFrame:
     """Add or replace columns, evaluating each exactly once per row.
 
     Spark copies the expression behind an ordinary column into every filter and array lambda that
     uses it. That repeats a costly parse, or turns a pass over an array into one pass per element.
     """
-    kept = [name for name in frame.columns if name not in columns]
-    return frame.withColumns(columns).select(*kept, F.expr(f"inline(array(struct({', '.join(columns)})))"))
+    kept = (f"`{name}`" for name in frame.columns if name not in columns)
+    fields = ", ".join(f"`{name}`" for name in columns)
+    return frame.withColumns(columns).selectExpr(*kept, f"inline(array(struct({fields})))")

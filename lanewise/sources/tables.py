@@ -9,8 +9,8 @@ from lanewise.sources import files
 from lanewise.sources.csv_files import read_csv
 from lanewise.sources.schemas import LINE_NUMBER, TABLES
 
-# Below this many bytes per core, a table has too few row groups to give every core a task.
-_SMALL_BYTES_PER_CORE = 16 << 20
+# Below this many bytes per core, Spark scans a table with fewer than half of the cores.
+_SMALL_BYTES_PER_CORE = 2 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
