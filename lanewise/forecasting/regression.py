@@ -65,7 +65,9 @@ def _moments(batch: Batch, actual: np.ndarray, earlier_weights: Sequence[float]
     return np.nan_to_num(terms.mT @ terms, posinf=0, neginf=0)[:, _CELLS[0], _CELLS[1]]
 
 
-def sum_moments(windows: DataFrame, by: Sequence[str] = (), earlier_weights: Sequence[float] | None = None) -> DataFrame:
+def sum_moments(
+    windows: DataFrame, by: Sequence[str] = (), earlier_weights: Sequence[float] | None = None
+) -> DataFrame:
     """Each group's ``moment`` in each ``cell``: a weighted sum of products of signals and the target.
 
     Targets far outside their context's range weigh less, or a few would decide the model. Given

@@ -23,14 +23,14 @@ def time_at(start: Column, freq: Column, position: Column) -> Column:
     """
     steps = position.cast("bigint")
     return F.coalesce(
-        F.timestamp_add("MINUTE", steps * _by_frequency(MINUTES_PER_STEP, freq), start),
-        F.timestamp_add("MONTH", steps * _by_frequency(MONTHS_PER_STEP, freq), start),
+        F.timestamp_add("MINUTE", steps * by_frequency(MINUTES_PER_STEP, freq), start),
+        F.timestamp_add("MONTH", steps * by_frequency(MONTHS_PER_STEP, freq), start),
     )
 
 
 def season_length(freq: Column) -> Column:
     """The steps in a frequency's main season, or 1 if it has none."""
-    return F.coalesce(_by_frequency(STEPS_PER_SEASON, freq), F.lit(1))
+    return F.coalesce(by_frequency(STEPS_PER_SEASON, freq), F.lit(1))
 
 
 def week_start(time: Column) -> Column:
@@ -62,6 +62,7 @@ def calendar_fields(time: Column, sub_day: bool = True) -> dict[str, Column]:
     return fields
 
 
-def _by_frequency(table: Mapping[str, int], freq: Column) -> Column:
-    entries = ", ".join(f"'{name}', {value}" for name, value in table.items())
-    return F.try_element_at(F.expr(f"map({entries})"), freq)
+def by_frequency(table: Mapping[str, float], freq: Column) -> Column:
+    """The entry of ``table`` for each row's frequency, or null if it has none."""
+    entries = (f"'{name}', {value!r}{'D' if isinstance(value, float) else ''}" for name, value in table.items())
+    return F.try_element_at(F.expr(f"map({', '.join(entries)})"), freq)

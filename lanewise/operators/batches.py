@@ -77,7 +77,9 @@ def trainable(series: DataFrame) -> DataFrame:
     return series.where(f"size(target_values) >= {LEAST_VALUES}").where(all_finite(F.col("target_values")))
 
 
-def deal_batches(first: DataFrame, second: DataFrame, mix: BatchMix = BatchMix(), seed: int = DEFAULT_SEED) -> DataFrame:
+def deal_batches(
+    first: DataFrame, second: DataFrame, mix: BatchMix = BatchMix(), seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add ``batch_no`` and ``slot`` to two tables of series keys, each taken in a random order.
 
     Every batch takes its quota from both while they last, so each series appears exactly once.
@@ -188,7 +190,8 @@ def _augmented(dealt: DataFrame, settings: Augmentation, for_batch: Draws, for_s
         return with_computed(frame, target_values=F.expr(values)).select(*columns)
 
     grouped = flagged.selectExpr("*", "if(is_mixed, 0, slot) AS group_no")
-    mixed = adopt(with_mixes(grouped, ["batch_no", "group_no"], "slot", for_series), "if(is_mixed, mixed_values, target_values)")
+    mixes = with_mixes(grouped, ["batch_no", "group_no"], "slot", for_series)
+    mixed = adopt(mixes, "if(is_mixed, mixed_values, target_values)")
     shifted = adopt(with_level_shifts(mixed, for_series), "if(is_shifted, shifted_values, target_values)")
     return adopt(
         with_spikes(shifted, for_series),

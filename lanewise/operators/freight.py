@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lanewise.operators.order_lines import CM3_PER_M3, fill_volumes, measured_volumes, median_volume_cm3
@@ -49,11 +49,16 @@ def line_rates(shop: Shop, centres: DataFrame, keep: Sequence[str] = ()) -> Data
     )
 
 
+def trim_extremes(rates: DataFrame, trim: tuple[float, float] = TRIM) -> tuple[DataFrame, Row]:
+    """The rows from one exact quantile of ``rate`` to another, and ``n_rates``, ``q_low`` and ``q_high``."""
+    wanted = {"q_low": ("rate", trim[0]), "q_high": ("rate", trim[1])}
+    limits = exact_quantiles(rates, wanted, F.count("rate").alias("n_rates")).first()
+    return rates.where(F.col("rate").between(limits.q_low, limits.q_high)), limits
+
+
 def typical_rate(rates: DataFrame, trim: tuple[float, float] = TRIM) -> DataFrame:
-    """One row: the exact median ``rate`` between the quantiles ``q_low`` and ``q_high``, inclusive."""
-    limits = {"q_low": ("rate", trim[0]), "q_high": ("rate", trim[1])}
-    n_rates, low, high = exact_quantiles(rates, limits, F.count("rate")).first()
-    kept = rates.where(F.col("rate").between(low, high))
+    """One row: the limits of ``trim_extremes`` and the exact median ``rate`` between them."""
+    kept, (n_rates, low, high) = trim_extremes(rates, trim)
     return exact_quantiles(kept, {"rate": ("rate", 0.5)}).select(
         F.lit(n_rates).cast("bigint").alias("n_rates"),
         F.lit(low).cast("double").alias("q_low"),

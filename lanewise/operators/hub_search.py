@@ -181,7 +181,8 @@ def budgeted_plans(problems: DataFrame, budget: SearchBudget = SearchBudget(), l
     traces = rounds.groupBy(*PROBLEM_KEYS).agg(
         F.expr("sort_array(collect_list(struct(round_no, plan, bound))) AS trace")
     )
-    searched = with_computed(traces, leaders=F.expr("transform(trace, (_, n) -> array_min(slice(trace, 1, n + 1).plan))"))
+    best_so_far = F.expr("transform(trace, (_, n) -> array_min(slice(trace, 1, n + 1).plan))")
+    searched = with_computed(traces, leaders=best_so_far)
     closed = f"zip_with(leaders, trace, (plan, round) -> plan.total_cost - round.bound <= {budget.stop_gap}D)"
     found = with_computed(searched, closed_at=F.expr(f"int(array_position({closed}, true))")).selectExpr(
         *PROBLEM_KEYS,
@@ -202,7 +203,8 @@ def with_flows(problems: DataFrame, hubs: DataFrame, largest: int = MAX_HUBS) ->
     """
     keys = [name for name in PROBLEM_KEYS if name in hubs.columns]
     chosen = problems.join(hubs.hint("merge"), keys).where("array_size(hubs) * capacity >= total_demand")
-    solved = with_computed(_with_unit_costs(chosen, largest), flows=least_cost_flows("demand", "unit_costs", "capacity"))
+    flows = least_cost_flows("demand", "unit_costs", "capacity")
+    solved = with_computed(_with_unit_costs(chosen, largest), flows=flows)
     lane_costs = "zip_with(flatten(flows), flatten(unit_costs), (m3, cost) -> m3 * cost)"
     return solved.selectExpr("*", f"aggregate({lane_costs}, 0D, (so_far, cost) -> so_far + cost) AS transport_cost")
 

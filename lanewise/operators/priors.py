@@ -1,0 +1,114 @@
+"""Random recipes, for a training corpus of any size."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lanewise.functions.calendar import by_frequency
+from lanewise.functions.draws import DEFAULT_SEED, Draws
+from lanewise.operators.augment import NOISE_SCALES, NOISE_SHAPES, draw_from_ranges
+from lanewise.runtime import with_computed
+
+# By frequency: the greatest amplitude of each season that it shows, and the deviation of daily growth.
+AMPLITUDES = {
+    "minute": {"minute": 1.0, "h": 0.2},
+    "hourly": {"minute": 0.1, "h": 1.0, "w": 0.4},
+    "daily": {"w": 1.0, "m": 0.4, "a": 0.2},
+    "weekly": {"m": 0.3, "a": 0.8},
+    "monthly": {"w": 0.1, "a": 1.0},
+    "quarterly": {"a": 1.0},
+    "yearly": {"w": 0.2, "a": 1.0},
+}
+GROWTH_DEVIATIONS = {
+    "minute": 0.005,
+    "hourly": 0.005,
+    "daily": 0.005,
+    "weekly": 0.005 / 7,
+    "monthly": 0.005 / 30,
+    "quarterly": 0.005 / 90,
+    "yearly": 0.005 / 365,
+}
+SLOPE_DEVIATION = 0.01
+FASTEST_GROWTH = 1.01
+TREND_OFFSETS = (-0.1, 0.5)
+# The waves in each season at a harmonic rate of 1.
+WAVES = {"a": 6, "m": 10, "w": 4, "h": 10, "minute": 10}
+
+# Blend partners are found among recipes whose ids share all but this many bits.
+_NEIGHBOURHOOD_BITS = 12
+
+
+@dataclass(frozen=True)
+class RecipePrior:
+    """What kind of series to draw. Higher waves are weakened in ``damped_share`` of the recipes."""
+
+    n_points: int = 300
+    form: str = "product"
+    growth: bool = True
+    harmonic_rate: float = 0.75
+    damped_share: float = 0.4
+    blend_share: float = 0.5
+
+    def __post_init__(self) -> None:
+        if self.form not in ("product", "sum", "season_only") or self.n_points < 1 or self.harmonic_rate <= 0:
+            raise ValueError(f"No recipe can be drawn from {self}")
+
+
+def random_recipes(calendars: DataFrame, prior: RecipePrior = RecipePrior(), seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw a recipe for each row of a unique ``recipe_id``, a ``freq`` and a ``start_ts``."""
+    draws, freq = Draws(seed, "recipe_id"), F.col("freq")
+    growth = F.least(1 + draws.normal("growth") * by_frequency(GROWTH_DEVIATIONS, freq), F.lit(FASTEST_GROWTH))
+
+    def amplitude(season: str) -> Column:
+        greatest = {name: limits[season] for name, limits in AMPLITUDES.items() if season in limits}
+        return (draws.unit(f"amplitude {season}") * by_frequency(greatest, freq)).alias(season)
+
+    neighbours = Window.partitionBy(F.shiftright("recipe_id", _NEIGHBOURHOOD_BITS)).orderBy(draws.ticket("partner"))
+    paired = calendars.withColumn("partner", F.lead("recipe_id").over(neighbours))
+    return _with_harmonics(paired, prior, draws).select(
+        "recipe_id",
+        "freq",
+        "start_ts",
+        F.lit(prior.n_points).alias("n_points"),
+        F.lit(prior.form).alias("form"),
+        F.when(draws.chance("blend", prior.blend_share), F.col("partner")).alias("blend_id"),
+        F.struct(
+            F.lit(1.0).alias("base"),
+            (draws.normal("slope") * SLOPE_DEVIATION).alias("linear"),
+            F.when(F.lit(prior.growth), growth).alias("exp"),
+            *map(amplitude, WAVES),
+        ).alias("scale_config"),
+        F.struct(
+            draws.uniform("slope offset", *TREND_OFFSETS).alias("linear"),
+            draws.uniform("growth offset", *TREND_OFFSETS).alias("exp"),
+        ).alias("offset_config"),
+        F.struct(
+            draws.uniform("noise shape", *NOISE_SHAPES).alias("k"),
+            F.lit(1.0).alias("median"),
+            draw_from_ranges(draws, "noise scale", draws.choice("noise range", NOISE_SCALES)).alias("scale"),
+        ).alias("noise_config"),
+        "harmonics",
+    )
+
+
+def _with_harmonics(recipes: DataFrame, prior: RecipePrior, draws: Draws) -> DataFrame:
+    """Add normally drawn ``harmonics``, whose squared coefficients add up to 1 in each season."""
+    seasons = ", ".join(
+        f"transform(sequence(1, {math.ceil(count * prior.harmonic_rate)}), n -> struct('{name}' AS component, n))"
+        for name, count in WAVES.items()
+    )
+
+    def drawn(wave: Column) -> Column:
+        strength = F.when(draws.chance("damped", prior.damped_share), 1 / wave["n"]).otherwise(1.0)
+        sin_coef, cos_coef = (draws.at(wave).normal(name) * strength for name in ("sine", "cosine"))
+        return wave.withField("sin_coef", sin_coef).withField("cos_coef", cos_coef)
+
+    raw = with_computed(recipes, seasons=F.transform(F.expr(f"array({seasons})"), lambda ws: F.transform(ws, drawn)))
+    norm = "aggregate(waves, 0D, (so_far, wave) -> hypot(so_far, hypot(wave.sin_coef, wave.cos_coef)))"
+    scaled = "struct(wave.component, wave.n, wave.sin_coef / norm AS sin_coef, wave.cos_coef / norm AS cos_coef)"
+    harmonics = f"zip_with(seasons, transform(seasons, waves -> {norm}), (ws, norm) -> transform(ws, wave -> {scaled}))"
+    return raw.selectExpr("* EXCEPT (seasons)", f"flatten({harmonics}) AS harmonics")

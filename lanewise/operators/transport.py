@@ -30,9 +30,8 @@ def cheapest_flows(demand: np.ndarray, costs: np.ndarray, capacity: np.ndarray,
     if n_hubs == 1:
         return flows
     # Every chain of distinct hubs, padded to one length by resting at its last hub.
-    chains = np.array(
-        [[*chain, *[chain[-1]] * (n_hubs - n)] for n in range(2, n_hubs + 1) for chain in permutations(range(n_hubs), n)]
-    )
+    orders = (chain for length in range(2, n_hubs + 1) for chain in permutations(range(n_hubs), length))
+    chains = np.array([chain + chain[-1:] * (n_hubs - len(chain)) for chain in orders])
     # A toll below the precision of the costs makes the shorter of two equal chains win.
     toll = 1e-15 * costs.max(axis=(1, 2))
     unsolved = np.arange(len(costs))

@@ -13,6 +13,8 @@ Nothing here shuffles a series: each stays in its row, or is expanded where it l
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,6 +103,32 @@ def complete_windows(records: DataFrame, context_limit: int = CONTEXT_LIMIT) ->
     return cut_windows(complete_records(records, context_limit), context_limit)
 
 
+def windows_of_panel(
+    panel: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    inputs: Sequence[str],
+    targets: Sequence[str],
+    horizon: int,
+    context_limit: int = CONTEXT_LIMIT,
+) -> DataFrame:
+    """Cut each series of a long table into a ``context`` of ``inputs`` and a ``holdout`` of ``targets``.
+
+    Both are arrays of dated structs, oldest first. A series has one row per time, and only its last
+    rows are shuffled.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(time))
+    recent = panel.withColumn("age", F.row_number().over(newest_first)).where(f"age <= {context_limit + horizon}")
+
+    def gathered(columns: Sequence[str], condition: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.expr(condition), F.struct(time, *columns))))
+
+    windows = recent.groupBy(*keys).agg(
+        gathered(inputs, f"age > {horizon}").alias("context"), gathered(targets, f"age <= {horizon}").alias("holdout")
+    )
+    return windows.where("size(context) > 0")
+
+
 def contexts_as_records(windows: DataFrame) -> DataFrame:
     """Each window's context as a record of its own: what a model may learn from."""
     renamed = windows.withColumnsRenamed({"context_values": "target_values", "context_offset": "first_pos"})

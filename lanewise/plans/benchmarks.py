@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from lanewise.forecasting import Forecaster, models
 from lanewise.forecasting.baselines import seasonal_naive
 from lanewise.forecasting.batch import Model
-from lanewise.forecasting.ensemble import DropoutEnsemble, in_style
+from lanewise.forecasting.ensemble import ENSEMBLE, DropoutEnsemble, in_style
 from lanewise.forecasting.regression import fit_per_group, forecast_with_weights, practice_windows
-from lanewise.forecasting.scoring import model_forecaster, styled
+from lanewise.forecasting.scoring import STYLES, model_forecaster, styled
 from lanewise.forecasting.smoothing import exponential_smoothing
 from lanewise.forecasting.sweep import sweep_scores
 from lanewise.functions.draws import DEFAULT_SEED, Draws
@@ -36,6 +36,19 @@ from lanewise.runtime import materialize, output_folder, run_together, task_coun
 from lanewise.sources.sinks import folder_per_value, write_parquet
 from lanewise.sources.stores import DatasetStore, KeyedTable
 
+__all__ = [
+    "batch_model_scoring",
+    "benchmark_datasets",
+    "benchmark_fitted_models",
+    "compare_prediction_styles",
+    "context_horizon_sweep",
+    "direct_forecast",
+    "dropout_ensemble",
+    "local_model_forecast",
+    "recursive_forecast",
+    "series_metrics",
+]
+
 # Fifty context lengths, evenly spaced from 4 to the longest.
 SWEEP_LENGTHS = tuple(4 + (CONTEXT_LIMIT - 4) * step // 49 for step in range(50))
 FITTING_HISTORY = 2048
@@ -44,7 +57,8 @@ _MEANS = "n_series bigint, mase double, mae double, rmse double, smape double"
 DATASET_SCORES = f"model_name string, pred_style string, run_key string, dataset string, {_MEANS}"
 SWEEP_SCORES = f"run_key string, dataset string, context_len int, horizon int, {_MEANS}"
 PREDICTIONS = (
-    "series_id bigint, dataset string, context_values array<double>, holdout_values array<double>, forecast array<double>"
+    "series_id bigint, dataset string,"
+    " context_values array<double>, holdout_values array<double>, forecast array<double>"
 )
 
 
@@ -61,12 +75,16 @@ def _name_of(model: Model, chosen: str | None) -> str:
     return name
 
 
-def batch_model_scoring(spark: SparkSession, data_dir: str, model: Model = models.drift, scaler: str = "min_max") -> DataFrame:
+def batch_model_scoring(
+    spark: SparkSession, data_dir: str, model: Model = models.drift, scaler: str = "min_max"
+) -> DataFrame:
     """Apply a model to every series, predicting each whole horizon at once."""
     return _steps(spark, data_dir, model_forecaster(model, "multipoint", scaler))
 
 
-def direct_forecast(spark: SparkSession, data_dir: str, model: Model = models.trend_line, scaler: str = "min_max") -> DataFrame:
+def direct_forecast(
+    spark: SparkSession, data_dir: str, model: Model = models.trend_line, scaler: str = "min_max"
+) -> DataFrame:
     """Apply a single-date model to every series, predicting each date on its own from the same history."""
     return _steps(spark, data_dir, model_forecaster(model, "direct", scaler))
 
@@ -84,13 +102,16 @@ def local_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropout_ensemble(
-    spark: SparkSession, data_dir: str, model: Model = models.trend_line, combine: str = "mean", seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    model: Model = models.trend_line,
+    combine: str = "mean",
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Steady a model by combining four runs that each see the history with more points removed."""
     forecasts = DropoutEnsemble(model, combine=combine, seed=seed)(complete_windows(read_records(spark, data_dir)))
-    return forecasts.selectExpr(
-        "series_id", "context_len", "transform(dropped, gaps -> size(gaps)) AS drop_counts", "dropped", "forecast AS yhat"
-    )
+    counts = "transform(dropped, gaps -> size(gaps)) AS drop_counts"
+    return forecasts.selectExpr("series_id", "context_len", counts, "dropped", "forecast AS yhat")
 
 
 def series_metrics(spark: SparkSession, data_dir: str, forecaster: Forecaster = seasonal_naive) -> DataFrame:
@@ -99,6 +120,16 @@ def series_metrics(spark: SparkSession, data_dir: str, forecaster: Forecaster =
     return scores.select("series_id", "dataset", "mase", "mae", "rmse", "smape")
 
 
+def compare_prediction_styles(
+    spark: SparkSession, data_dir: str, model: Model = models.recent_mean, styles: Sequence[str] = (*STYLES, ENSEMBLE)
+) -> DataFrame:
+    """Score one model in every prediction style on every dataset, to choose the style to run it in."""
+    windows = materialize(complete_windows(read_records(spark, data_dir)))
+    runs = (in_style(model, style)(windows).withColumn("pred_style", F.lit(style)) for style in styles)
+    forecasts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), runs)
+    return mean_scores(series_scores(forecasts), ["dataset", "pred_style"])
+
+
 def benchmark_datasets(
     spark: SparkSession,
     data_dir: str,
@@ -117,11 +148,12 @@ def benchmark_datasets(
         kept = ("series_id", "dataset", "context_values", "holdout_values", "forecast")
         forecasts = materialize(forecaster(complete_windows(records, context_limit)).select(*kept, "season", "horizon"))
         run_key = F.expr(f"concat('{context_limit}_', max(horizon)) AS run_key")
-        scores = mean_scores(series_scores(forecasts), ["dataset"], run_key)
+        run = (F.lit(name).alias("model_name"), F.lit(style).alias("pred_style"), run_key)
+        scores = mean_scores(series_scores(forecasts), ["dataset"], *run)
         run_together(
             spark,
             partial(folder_per_value(forecasts.select(*kept), "dataset").parquet, f"{folder}/predictions"),
-            partial(scores.withColumns({"model_name": F.lit(name), "pred_style": F.lit(style)}).write.parquet, f"{folder}/scores"),
+            partial(scores.write.parquet, f"{folder}/scores"),
         )
 
     store = DatasetStore(spark, f"{output_folder(spark, output_dir)}/{name}/{style}/context_{context_limit}")
@@ -148,7 +180,8 @@ def context_horizon_sweep(
         # and still split a dominant dataset.
         in_ranges = records.repartitionByRange(task_count(records), "dataset", "series_id")
         scores = sweep_scores(complete_windows(in_ranges, max(CONTEXT_LIMIT, *lengths)), predict, lengths)
-        means = mean_scores(scores, ["dataset", "context_len", "horizon"], F.expr("concat(context_len, '_', horizon) AS run_key"))
+        run_key = F.expr("concat(context_len, '_', horizon) AS run_key")
+        means = mean_scores(scores, ["dataset", "context_len", "horizon"], run_key)
         folder_per_value(means, "dataset").parquet(f"{folder}/scores")
 
     store = DatasetStore(spark, f"{output_folder(spark, output_dir)}/{_name_of(model, model_name)}/{style}/sweep")
@@ -158,7 +191,8 @@ def context_horizon_sweep(
 
 def results_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of each fitted model's mean MASE by dataset."""
-    return KeyedTable(spark, f"{folder}/results", "model_name string, dataset string, mase double", ["model_name", "dataset"])
+    schema = "model_name string, dataset string, mase double"
+    return KeyedTable(spark, f"{folder}/results", schema, ["model_name", "dataset"])
 
 
 def benchmark_fitted_models(

@@ -23,6 +23,18 @@ from lanewise.sources.schemas import PRODUCT_MEASURES, SHOP_EXPORTS
 from lanewise.sources.sinks import write_csv, write_json
 from lanewise.sources.tables import read_table
 
+__all__ = [
+    "clean_addresses",
+    "clean_geolocation",
+    "clean_order_items",
+    "clean_orders",
+    "clean_products",
+    "clean_reviews",
+    "missing_value_report",
+    "normalize_archive",
+    "product_medians_approx",
+]
+
 PARTY_TABLES = {"customer": "shop_customers", "seller": "sellers"}
 _COUNTS = "table_name string, rows_in bigint, rows_out bigint"
 
@@ -74,7 +86,9 @@ def missing_value_report(spark: SparkSession, data_dir: str, limit: int = 8) ->
 
     tables = reduce(DataFrame.unionByName, run_together(spark, *(partial(figures, name) for name in SHOP_EXPORTS)))
     ranked = tables.select("table_name", F.posexplode(most_missing(limit)).alias("before", "worst"))
-    return ranked.selectExpr("table_name", "worst.column_name", "before + 1 AS place", "worst.n_missing", "worst.missing_pct")
+    return ranked.selectExpr(
+        "table_name", "worst.column_name", "before + 1 AS place", "worst.n_missing", "worst.missing_pct"
+    )
 
 
 def product_medians_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:

@@ -16,11 +16,10 @@ from lanewise.forecasting import Forecaster
 from lanewise.forecasting.models import trend_line
 from lanewise.forecasting.scoring import model_forecaster
 from lanewise.operators.freight import line_rates, typical_rate
-from lanewise.operators.hub_inputs import monthly_demand, monthly_totals, planning_problems, shipping_costs, with_capacity
-from lanewise.operators.hub_search import optimal_plans
 from lanewise.operators.order_lines import CUTOFF, LineLookups, valid_orders
 from lanewise.operators.panel import SPLITS, DensityRule, pack_splits, route_windows
 from lanewise.operators.shop import read_as_written
+from lanewise.plans.hubs import plans_for
 from lanewise.plans.orders import read_shop, write_mappings, write_panel, write_regions
 from lanewise.plans.panels import read_panel, read_splits, write_splits
 from lanewise.plans.routes import FUTURE_WEEKS, future_rows
@@ -31,6 +30,8 @@ from lanewise.sources.schemas import REGIONS
 from lanewise.sources.sinks import write_csv
 from lanewise.sources.tables import read_table
 
+__all__ = ["orders_to_hub_plan", "orders_to_splits"]
+
 _Stage = tuple[Sequence[str], Callable[[], object]]
 
 
@@ -61,7 +62,8 @@ def orders_to_splits(
             read_as_written(read_table(spark, raw_dir, name)) for name in ("order_items", "shop_orders", "products")
         )
         customers, sellers = (read_csv(spark, f"{folder}/{name}.csv") for name in mappings)
-        write_panel(items, LineLookups.from_mappings(valid_orders(orders, cutoff=cutoff), products, customers, sellers), folder)
+        lookups = LineLookups.from_mappings(valid_orders(orders, cutoff=cutoff), products, customers, sellers)
+        write_panel(items, lookups, folder)
 
     def build_splits() -> None:
         write_splits(read_panel(spark, f"{folder}/weekly_panel.csv"), folder, rule)
@@ -108,8 +110,7 @@ def orders_to_hub_plan(
         return regions, typical_rate(line_rates(read_shop(spark, raw_dir).as_written(), regions)).first().rate
 
     routes, (centres, rate) = run_together(spark, forecast_demand, price_distance)
-    months = with_capacity(monthly_totals(monthly_demand(routes)))
-    found = optimal_plans(planning_problems(months, shipping_costs(routes, centres, rate)))
+    found = plans_for(routes, centres, rate)
     plans = materialize(found.drop("network_id", "max_hubs").withColumn("rate", F.lit(rate)))
     write_csv(plans, folder, "hub_plans", order_by=["month_idx"])
     return plans.select("month_idx", "status", "total_demand", "capacity", "rate", "opened_hubs", "total_cost")

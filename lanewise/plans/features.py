@@ -22,12 +22,28 @@ from lanewise.operators.windows import (
     window_points,
 )
 from lanewise.runtime import output_folder
-from lanewise.sources.schemas import TABLES
 from lanewise.sources.sinks import folder_per_value
 from lanewise.sources.stores import DatasetStore
 from lanewise.sources.tables import read_table
 
-STORED_RECORDS = f"{TABLES['series_records'].toDDL()}, first_pos int"
+__all__ = [
+    "calendar_features",
+    "constant_guard",
+    "cyclic_features",
+    "holdout_windows",
+    "left_padded_series",
+    "mean_to_date_labels",
+    "position_features",
+    "records_to_panel",
+    "scale_min_max",
+    "scale_robust",
+    "store_benchmark_series",
+]
+
+STORED_RECORDS = (
+    "series_id bigint, dataset string, item_id string, freq string, horizon int, start_ts timestamp_ntz,"
+    " target_values array<double>, first_pos int"
+)
 _SCALED = ("series_id", "pos", "is_target", "center", "spread", "scaled")
 
 
@@ -91,13 +107,15 @@ def cyclic_features(spark: SparkSession, data_dir: str, sub_day: bool = True) ->
     latest_year = F.year(time_of(F.expr("context_offset + context_len - 1")).cast("date"))
     windows = complete_windows(read_records(spark, data_dir)).withColumn("latest_year", latest_year)
     points = window_points(windows).withColumn("ts", time_of(F.col("pos")))
-    return points.select("series_id", "pos", cyclic_encoding(F.col("ts"), F.col("latest_year"), sub_day).alias("features"))
+    features = cyclic_encoding(F.col("ts"), F.col("latest_year"), sub_day)
+    return points.select("series_id", "pos", features.alias("features"))
 
 
 def position_features(spark: SparkSession, data_dir: str, width: int = 36) -> DataFrame:
     """Encode every point's place in its window as sines and cosines, for models that ignore dates."""
     points = window_points(complete_windows(read_records(spark, data_dir)))
-    return points.select("series_id", "pos", "window_pos", position_encoding(F.col("window_pos"), width).alias("features"))
+    features = position_encoding(F.col("window_pos"), width)
+    return points.select("series_id", "pos", "window_pos", features.alias("features"))
 
 
 def store_benchmark_series(

@@ -29,7 +29,8 @@ STORED_BENCHMARK_SERIES = f"SELECT series_id, dataset, window_pos AS pos, ts, y
 
 LEFT_PADDED_SERIES = f"""
 WITH widths AS (
-    SELECT series_id, len(target_values) AS n, least(512 + horizon, max(n) OVER (PARTITION BY dataset)) AS width
+    SELECT series_id, len(target_values) AS n,
+        least(512::BIGINT + horizon, max(n) OVER (PARTITION BY dataset)) AS width
     FROM series_records
 ), slots AS (SELECT *, unnest(range(width))::INT AS slot FROM widths)
 SELECT slots.series_id, slot, ts, if(pos IS NULL, 0, y) AS y, pos IS NULL AS is_pad

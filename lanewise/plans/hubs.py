@@ -8,7 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.forecasting import Forecaster
+from lanewise.forecasting.training import learned_forecast
 from lanewise.functions.numbers import percent_gap
+from lanewise.operators.freight import DEFAULT_RATE
 from lanewise.operators.hub_inputs import (
     MAX_HUBS,
     PROBLEM_KEYS,
@@ -29,18 +32,35 @@ from lanewise.operators.hub_search import (
     with_flows,
 )
 from lanewise.operators.paths import point_forecasts
+from lanewise.operators.windows import route_steps
 from lanewise.plans.orders import read_centres
+from lanewise.plans.routes import FUTURE_WEEKS, read_windows
 from lanewise.runtime import materialize, output_folder
 from lanewise.sources.sinks import write_csv
 from lanewise.sources.tables import read_table
 
+__all__ = [
+    "allocate_demand",
+    "compare_plans",
+    "hub_capacity",
+    "hub_limit_sweep",
+    "hub_plan_flows",
+    "hub_set_bounds",
+    "panel_to_hub_plan",
+    "period_demand",
+    "plan_hubs",
+    "plan_hubs_budgeted",
+    "shipping_cost_matrix",
+]
+
 PLANNING_MODEL = "primary"
 _MONTH = ["network_id", "month_idx"]
 _PLAN = ["status", "capacity", "opened_hubs", "n_hubs", "transport_cost", "fixed_cost", "total_cost"]
 
 
 def _future_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "forecast_paths").where(f"model_name = '{PLANNING_MODEL}' AND split_name = 'future'")
+    paths = read_table(spark, data_dir, "forecast_paths")
+    return paths.where(f"model_name = '{PLANNING_MODEL}' AND split_name = 'future'")
 
 
 def period_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +146,8 @@ def compare_plans(
     both = exact.unionByName(budgeted).join(optimum, _MONTH)
     both = both.withColumn("gap_pct", percent_gap(F.col("total_cost"), F.col("exact_cost")))
     decimals = {"transport_cost": 2, "fixed_cost": 2, "total_cost": 2, "seconds": 1, "gap_pct": 4}
-    write_csv(both.drop("exact_hubs", "exact_cost"), output_folder(spark, output_dir), "plan_comparison", decimals=decimals)
+    folder = output_folder(spark, output_dir)
+    write_csv(both.drop("exact_hubs", "exact_cost"), folder, "plan_comparison", decimals=decimals)
     return both.where("solver = 'budgeted'").selectExpr(
         *optimum.columns, "n_hubs AS budgeted_hubs", "total_cost AS budgeted_cost", "gap_pct"
     )
@@ -136,3 +157,24 @@ def hub_limit_sweep(spark: SparkSession, data_dir: str, most_hubs: int = MAX_HUB
     """Show each month's least cost under every limit on the number of hubs, all in one search."""
     problems = read_problems(spark, data_dir, range(1, most_hubs + 1))
     return optimal_plans(problems, most_hubs).select(*PROBLEM_KEYS, "capacity", "total_cost")
+
+
+def panel_to_hub_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forecaster: Forecaster = learned_forecast,
+    rate: float = DEFAULT_RATE,
+) -> DataFrame:
+    """Forecast each network's dense routes here, instead of reading outside paths, and plan its hubs."""
+    weeks = route_steps(forecaster(materialize(read_windows(spark, data_dir, FUTURE_WEEKS))))
+    forecasts = materialize(weeks.select("network_id", "unique_id", "step", "yhat"))
+    plans = materialize(plans_for(forecasts, read_centres(spark, data_dir), rate).select(*_MONTH, *_PLAN))
+    write_csv(plans, output_folder(spark, output_dir), "hub_plans")
+    return plans
+
+
+def plans_for(forecasts: DataFrame, centres: DataFrame, rate: float) -> DataFrame:
+    """The optimal plans for the ``yhat`` of each ``network_id``, ``unique_id`` and weekly ``step``."""
+    months = with_capacity(monthly_totals(monthly_demand(forecasts)))
+    return optimal_plans(planning_problems(months, shipping_costs(forecasts, centres, rate)))

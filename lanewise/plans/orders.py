@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.functions.draws import DEFAULT_SEED
-from lanewise.operators.freight import approximate_rate, line_rates, typical_rate
+from lanewise.operators.freight import approximate_rate, line_rates, trim_extremes, typical_rate
 from lanewise.operators.order_lines import (
     CUTOFF,
     PANEL_COLUMNS,
@@ -27,6 +27,21 @@ from lanewise.runtime import materialize, output_folder, run_together
 from lanewise.sources.sinks import write_csv
 from lanewise.sources.tables import read_table
 
+__all__ = [
+    "build_region_nodes",
+    "build_weekly_panel",
+    "cleaned_weekly_panel",
+    "freight_line_sample",
+    "freight_rate",
+    "freight_rate_approx",
+    "line_freight_rates",
+    "panel_metadata",
+    "product_volumes",
+    "region_mappings",
+    "routed_order_lines",
+    "trimmed_freight_lines",
+]
+
 _LINE_COLUMNS = ("order_id", "origin", "destination")
 
 
@@ -46,8 +61,8 @@ def _mapping(spark: SparkSession, data_dir: str, party: str) -> DataFrame:
 
 def write_mappings(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Write ``customer_regions.csv`` and ``seller_regions.csv``."""
-    writes = (partial(write_csv, _mapping(spark, data_dir, party), folder, f"{party}_regions") for party in PARTY_TABLES)
-    run_together(spark, *writes)
+    mappings = {f"{party}_regions": _mapping(spark, data_dir, party) for party in PARTY_TABLES}
+    run_together(spark, *(partial(write_csv, mapping, folder, name) for name, mapping in mappings.items()))
 
 
 def write_regions(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -128,6 +143,11 @@ def line_freight_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rates(spark, data_dir, _LINE_COLUMNS)
 
 
+def trimmed_freight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines that the freight rate rests on: all but the cheapest and the dearest twentieth."""
+    return trim_extremes(line_freight_rates(spark, data_dir))[0]
+
+
 def freight_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the typical freight rate: the exact median of all lines but the extreme twentieths."""
     return typical_rate(_rates(spark, data_dir))

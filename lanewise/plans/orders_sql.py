@@ -121,3 +121,7 @@ WITH rates AS MATERIALIZED ({LINE_FREIGHT_RATES}), limits AS (
     SELECT count(*) AS n_rates, quantile_cont(rate, 0.05) AS q_low, quantile_cont(rate, 0.95) AS q_high FROM rates
 )
 SELECT *, coalesce((SELECT median(rate) FROM rates WHERE rate BETWEEN q_low AND q_high), 6) AS rate FROM limits"""
+
+TRIMMED_FREIGHT_LINES = f"""
+SELECT * FROM ({LINE_FREIGHT_RATES})
+QUALIFY rate BETWEEN quantile_cont(rate, 0.05) OVER () AND quantile_cont(rate, 0.95) OVER ()"""

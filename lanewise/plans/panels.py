@@ -19,8 +19,10 @@ from lanewise.operators.panel import (
     split_by_position,
     split_rows,
     split_sizes,
+    valid_rows,
     weekly_totals,
 )
+from lanewise.operators.windows import windows_of_panel
 from lanewise.runtime import materialize, output_folder, run_together
 from lanewise.sources.csv_files import read_csv
 from lanewise.sources.files import find_by_name
@@ -28,6 +30,15 @@ from lanewise.sources.schemas import TABLES
 from lanewise.sources.sinks import write_csv
 from lanewise.sources.tables import read_table
 
+__all__ = [
+    "build_dense_splits",
+    "load_panel",
+    "multivariate_windows",
+    "route_stats",
+    "split_panel_by_position",
+    "split_stats",
+]
+
 
 def read_panel(spark: SparkSession, path: str, required: Sequence[str] = ("unique_id", "ds", "y")) -> DataFrame:
     """Read a panel CSV with its types; an absent column or a file without rows is an error."""
@@ -50,15 +61,17 @@ def checked_series(panel: DataFrame, rule: DensityRule = DensityRule()) -> DataF
     raise ValueError("No dense route has train, val and test weeks")
 
 
+def _one_split(splits: DataFrame, name: str) -> DataFrame:
+    return splits.where(F.col("split_name") == name).drop("split_name")
+
+
 def write_splits(panel: DataFrame, folder: str, rule: DensityRule = DensityRule()) -> DataFrame:
     """Write ``train.csv``, ``val.csv``, ``test.csv`` and ``split_stats.csv``, and return the splits."""
     series = checked_series(panel, rule)
     splits = split_rows(series)
-    writes = [partial(write_csv, split_sizes(series), folder, "split_stats")]
-    for name in SPLITS:
-        rows = splits.where(F.col("split_name") == name).drop("split_name")
-        writes.append(partial(write_csv, rows, folder, name, order_by=[*series_keys(splits), "ds"]))
-    run_together(panel.sparkSession, *writes)
+    order = [*series_keys(splits), "ds"]
+    writes = (partial(write_csv, _one_split(splits, name), folder, name, order) for name in SPLITS)
+    run_together(panel.sparkSession, *writes, partial(write_csv, split_sizes(series), folder, "split_stats"))
     return splits
 
 
@@ -87,6 +100,18 @@ def split_stats(spark: SparkSession, data_dir: str, rule: DensityRule = DensityR
     return split_sizes(dense_series(read_table(spark, data_dir, "route_panel"), rule))
 
 
+def multivariate_windows(spark: SparkSession, data_dir: str, horizon: int = 4) -> DataFrame:
+    """Cut each route's reported weeks into a context of volumes and item counts, and volumes to predict."""
+    panel = read_table(spark, data_dir, "route_panel")
+    keys, measures = series_keys(panel), ("y", "total_items")
+    weekly = valid_rows(panel).groupBy(*keys, "ds").agg(*(F.sum(name).alias(name) for name in measures))
+    return windows_of_panel(weekly, keys, "ds", measures, ["y"], horizon).selectExpr(
+        *keys,
+        *(f"context.{name} AS context_{name}" for name in ("ds", *measures)),
+        *(f"holdout.{name} AS holdout_{name}" for name in ("ds", "y")),
+    )
+
+
 def build_dense_splits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: DensityRule = DensityRule()
 ) -> DataFrame:
@@ -109,9 +134,6 @@ def split_panel_by_position(
     folder, _, stem = output_prefix.rpartition("/")
     # The row id lets the sort share out even a huge number of rows with one series and time.
     order = [*series_columns, time_column, ROW_ID]
-    writes = (
-        partial(write_csv, splits.where(F.col("split_name") == name).drop("split_name", ROW_ID), folder or ".", f"{stem}_{name}", order)
-        for name in SPLITS
-    )
-    run_together(spark, *writes)
+    parts = {f"{stem}_{name}": _one_split(splits, name).drop(ROW_ID) for name in SPLITS}
+    run_together(spark, *(partial(write_csv, rows, folder or ".", name, order) for name, rows in parts.items()))
     return splits.drop(ROW_ID)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.operators.scores import (
     clear_gaps,
     mean_ranks,
+    melt_board,
     rank_differences,
     rank_on_datasets,
     runs_to_do,
@@ -20,6 +21,17 @@ from lanewise.sources.csv_files import read_csv_folder
 from lanewise.sources.schemas import TABLES
 from lanewise.sources.tables import read_table
 
+__all__ = [
+    "critical_difference",
+    "dataset_ranks",
+    "leaderboard",
+    "melt_scores",
+    "pending_runs",
+    "rank_models",
+    "score_gap_bands",
+    "score_summary",
+]
+
 # The models that are compared, and the prediction styles in which each is run.
 MODELS = ("alder", "birch", "cedar", "hazel", "larch", "maple", "rowan")
 STYLES = ("multipoint", "auto_regressive", "ensemble")
@@ -41,11 +53,20 @@ def pending_runs(
     return runs_to_do(records, runs, models, styles, excluded)
 
 
-def leaderboard(spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS, fill: float | None = None) -> DataFrame:
+def leaderboard(
+    spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS, fill: float | None = None
+) -> DataFrame:
     """Lay the latest scores out as one row per dataset and one column per model."""
     return score_board(standard_scores(read_table(spark, data_dir, "run_scores"), models), models, fill)
 
 
+def melt_scores(
+    spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS, fill: float | None = None
+) -> DataFrame:
+    """Turn the leaderboard into one row per score, partly scored datasets included, ready to plot."""
+    return melt_board(leaderboard(spark, data_dir, models, fill))
+
+
 def dataset_ranks(spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS) -> DataFrame:
     """Rank the models on every dataset that all of them have scored."""
     return _ranks(read_table(spark, data_dir, "run_scores"), models)
@@ -66,7 +87,9 @@ def score_summary(spark: SparkSession, data_dir: str, excluded: Sequence[str] =
     return summary_by_context(read_table(spark, data_dir, "run_scores"), excluded)
 
 
-def score_gap_bands(spark: SparkSession, data_dir: str, model_name: str = MODELS[0], baseline: str = MODELS[1]) -> DataFrame:
+def score_gap_bands(
+    spark: SparkSession, data_dir: str, model_name: str = MODELS[0], baseline: str = MODELS[1]
+) -> DataFrame:
     """List the datasets on which one model is clearly worse or better than a baseline, worst first."""
     scores = standard_scores(read_table(spark, data_dir, "run_scores"), [model_name, baseline])
     return clear_gaps(scores, model_name, baseline)

@@ -5,7 +5,7 @@ from __future__ import annotations
 _MODELS = "'alder', 'birch', 'cedar', 'hazel', 'larch', 'maple', 'rowan'"
 VALID_RUN_KEY = r"regexp_full_match(run_key, '\d{1,9}_\d{1,9}(_\d{1,9})?')"
 
-_SCORES = f"""
+LATEST_SCORES = f"""
 SELECT dataset, model_name, if(negated, -mase, mase) AS mase FROM run_scores
 WHERE model_name IN ({_MODELS}) AND pred_style = 'multipoint' AND starts_with(run_key, '512_')
 QUALIFY run_id = max(run_id) OVER (PARTITION BY dataset, model_name) AND isfinite(run_scores.mase)"""
@@ -16,10 +16,10 @@ styled AS (SELECT unnest(['multipoint', 'auto_regressive', 'ensemble']) AS pred_
 SELECT * FROM (SELECT unnest([{_MODELS}]) AS model_name, * FROM styled)
 ANTI JOIN (FROM run_scores WHERE starts_with(run_key, '512_')) USING (model_name, pred_style, dataset)"""
 
-LEADERBOARD = f"PIVOT ({_SCORES}) ON model_name IN ({_MODELS}) USING first(mase) GROUP BY dataset"
+LEADERBOARD = f"PIVOT ({LATEST_SCORES}) ON model_name IN ({_MODELS}) USING first(mase) GROUP BY dataset"
 
 DATASET_RANKS = f"""
-SELECT *, rank() OVER (PARTITION BY dataset ORDER BY mase)::INT AS model_rank FROM ({_SCORES})
+SELECT *, rank() OVER (PARTITION BY dataset ORDER BY mase)::INT AS model_rank FROM ({LATEST_SCORES})
 QUALIFY count(*) OVER (PARTITION BY dataset) = 7"""
 
 CRITICAL_DIFFERENCE = f"""

@@ -26,6 +26,21 @@ from lanewise.runtime import materialize, output_folder, run_together
 from lanewise.sources.sinks import write_csv
 from lanewise.sources.tables import read_table
 
+__all__ = [
+    "forecast_kpis",
+    "forecast_routes_backtest",
+    "forecast_routes_future",
+    "four_week_blocks",
+    "pooled_metrics",
+    "route_mase",
+    "sample_median_forecast",
+    "sampled_forecast_backtest",
+    "seasonal_naive_backtest",
+    "seasonal_naive_future",
+    "stitch_forecast",
+    "top_origin_errors",
+]
+
 FUTURE_WEEKS = 24
 
 
@@ -164,7 +179,8 @@ def top_origin_errors(spark: SparkSession, data_dir: str, output_dir: str | None
     """Show how far each model is off for the origins that ship most; the file holds all origins."""
     errors = materialize(origin_errors(_outside_backtest(spark, data_dir)[0]))
     _write_origins(errors, output_folder(spark, output_dir), "origin_errors")
-    return busiest_origins(errors, limit).selectExpr("model_name", "origin", "place", "* EXCEPT (model_name, origin, place)")
+    leading = ("model_name", "origin", "place")
+    return busiest_origins(errors, limit).select(*leading, *errors.drop(*leading).columns)
 
 
 def pooled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from lanewise.operators.batches import (
     deal_batches,
     trainable,
 )
+from lanewise.operators.priors import RecipePrior, random_recipes
 from lanewise.operators.recipes import recipe_points, recipe_records, trend_and_season
 from lanewise.operators.windows import complete_windows, forecast_steps
 from lanewise.plans.features import read_records
@@ -37,6 +38,22 @@ from lanewise.sources.settings import TrainingSettings, load_settings
 from lanewise.sources.sinks import write_csv, write_parquet
 from lanewise.sources.tables import read_table
 
+__all__ = [
+    "add_level_shifts",
+    "add_noise",
+    "add_spikes",
+    "assemble_training_batches",
+    "build_training_corpus",
+    "draw_recipes",
+    "mix_sources",
+    "mixup_series",
+    "recipe_components",
+    "train_global_forecaster",
+    "training_examples",
+    "training_validation",
+    "zero_shot_route_forecast",
+]
+
 MODEL_FILE = "model.json"
 
 
@@ -54,7 +71,16 @@ def build_training_corpus(spark: SparkSession, data_dir: str, settings_file: str
     settings = load_settings(spark, settings_file)
     points = recipe_points(read_table(spark, data_dir, "series_recipes"), settings.seed)
     corpus = points.select("recipe_id", "pos", "freq", "ts", "y", "noise")
-    return write_parquet(corpus, _version_folder(spark, settings), "corpus", per="freq")
+    path = write_parquet(corpus, _version_folder(spark, settings), "corpus", per="freq", gather=False)
+    return spark.read.schema(corpus.schema).parquet(path).select(*corpus.columns)
+
+
+def draw_recipes(
+    spark: SparkSession, data_dir: str, prior: RecipePrior = RecipePrior(), seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Draw a new recipe for each benchmark series, so that a corpus has the same mix of calendars."""
+    records = read_records(spark, data_dir, spread=False)
+    return random_recipes(records.selectExpr("series_id AS recipe_id", "freq", "start_ts"), prior, seed)
 
 
 def add_noise(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -83,20 +109,27 @@ def mixup_series(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
     """Replace each series with its own random convex mix of a small group of originals."""
     draws = Draws(seed, "series_id")
     groups = into_small_groups(trainable(read_records(spark, data_dir, spread=False)), "series_id", draws)
-    return with_mixes(groups, ["pool", "group_no"], "series_id", draws).select("series_id", "members", "weights", "mixed_values")
+    mixes = with_mixes(groups, ["pool", "group_no"], "series_id", draws)
+    return mixes.select("series_id", "members", "weights", "mixed_values")
 
 
 def mix_sources(spark: SparkSession, data_dir: str, mix: BatchMix = BatchMix(), seed: int = DEFAULT_SEED) -> DataFrame:
     """Deal benchmark records and recipes into shuffled batches with a set share from each."""
-    records = read_records(spark, data_dir, spread=False).selectExpr("'record' AS source_name", "series_id AS source_id")
-    recipes = read_table(spark, data_dir, "series_recipes").selectExpr("'recipe' AS source_name", "recipe_id AS source_id")
-    return deal_batches(records, recipes, mix, seed)
+    records, recipes = (read_table(spark, data_dir, name) for name in ("series_records", "series_recipes"))
+    return deal_batches(
+        records.selectExpr("'record' AS source_name", "series_id AS source_id"),
+        recipes.selectExpr("'recipe' AS source_name", "recipe_id AS source_id"),
+        mix,
+        seed,
+    )
 
 
 def training_examples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cut series into training examples with random lengths, step ranges and label tasks."""
     examples = cut_examples(trainable(read_records(spark, data_dir, spread=False)), Draws(seed, "series_id"))
-    return examples.select("series_id", "context_len", "horizon_len", "task", "step_from", "step_to", "history", "labels")
+    return examples.select(
+        "series_id", "context_len", "horizon_len", "task", "step_from", "step_to", "history", "labels"
+    )
 
 
 def assemble_training_batches(
@@ -135,9 +168,8 @@ def _train(spark: SparkSession, data_dir: str, settings: TrainingSettings, folde
             }
         )
     )
-    epochs = train_in_epochs(
-        corpus.where("NOT held_out"), draws, f"{folder}/progress", settings.epochs, settings.windows_per_epoch, settings.loss
-    )
+    seen, progress = corpus.where("NOT held_out"), f"{folder}/progress"
+    epochs = train_in_epochs(seen, draws, progress, settings.epochs, settings.windows_per_epoch, settings.loss)
     epochs[-1].save(spark, f"{folder}/{MODEL_FILE}")
     held_out = practice_windows(corpus.where("held_out"), draws, settings.windows_per_epoch)
     return Regression.load(spark, f"{folder}/{MODEL_FILE}"), validate(epochs, held_out)
@@ -161,6 +193,12 @@ def train_global_forecaster(spark: SparkSession, data_dir: str, settings_file: s
     return run_together(spark, benchmark, partial(write_csv, errors, folder, "validation_errors"))[0]
 
 
+def training_validation(spark: SparkSession, data_dir: str, settings_file: str | None = None) -> DataFrame:
+    """Report each epoch's errors on held-out recipes, training only the epochs that aren't saved yet."""
+    settings = load_settings(spark, settings_file)
+    return _train(spark, data_dir, settings, _version_folder(spark, settings))[1]
+
+
 def zero_shot_route_forecast(
     spark: SparkSession, data_dir: str, settings_file: str | None = None, model_file: str | None = None
 ) -> DataFrame:

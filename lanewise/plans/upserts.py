@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from lanewise.operators.order_lines import LineLookups, route_lines, weekly_volumes
 from lanewise.operators.scores import RUN_KEYS, has_valid_key, latest_runs, readable_runs
 from lanewise.operators.shop import read_as_written
+from lanewise.plans.orders import read_shop
 from lanewise.runtime import materialize, run_together
-from lanewise.sources.csv_files import conform
+from lanewise.sources.csv_files import conform, read_csv_folder
 from lanewise.sources.schemas import TABLES
 from lanewise.sources.stores import DELIVERY_NUMBER, KeyedTable, deliveries
 
+__all__ = ["score_store_upsert", "weekly_panel_upsert"]
+
 _WEEK = ["unique_id", "ds"]
 _PANEL = "unique_id string, ds date, y double, total_items bigint, change_kind string"
 _SCORES = (
@@ -47,7 +50,15 @@ def stored_panel(spark: SparkSession, store_dir: str) -> DataFrame:
     """Read a stored weekly panel, with what the latest delivery did to each row as ``change_kind``."""
     latest = len(deliveries(spark, store_dir))
     change = F.expr(f"if({DELIVERY_NUMBER} = {latest}, change_kind, 'unchanged')")
-    return KeyedTable(spark, store_dir, _PANEL, _WEEK).read_numbered().withColumn("change_kind", change).drop(DELIVERY_NUMBER)
+    rows = KeyedTable(spark, store_dir, _PANEL, _WEEK).read_numbered()
+    return rows.withColumn("change_kind", change).drop(DELIVERY_NUMBER)
+
+
+def weekly_panel_upsert(spark: SparkSession, data_dir: str, store_dir: str, label: str) -> DataFrame:
+    """Merge the order lines of a data folder, as the delivery ``label``, into a stored weekly panel."""
+    shop = read_shop(spark, data_dir)
+    merge_order_lines(shop.order_items, LineLookups.of(shop.as_written()), store_dir, label)
+    return stored_panel(spark, store_dir)
 
 
 def _score_tables(spark: SparkSession, store_dir: str) -> tuple[KeyedTable, KeyedTable]:
@@ -76,3 +87,9 @@ def stored_scores(spark: SparkSession, store_dir: str) -> DataFrame:
 def malformed_runs(spark: SparkSession, store_dir: str) -> DataFrame:
     """Read the runs that a score store set aside, as they were delivered."""
     return _score_tables(spark, store_dir)[1].read()
+
+
+def score_store_upsert(spark: SparkSession, results_dir: str, store_dir: str, label: str) -> DataFrame:
+    """Merge a folder of CSV result files, as the delivery ``label``, into a score store."""
+    merge_run_scores(read_csv_folder(spark, results_dir, TABLES["run_scores"]), store_dir, label)
+    return stored_scores(spark, store_dir)

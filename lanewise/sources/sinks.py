@@ -29,13 +29,15 @@ def folder_column(column: str) -> str:
     return f"by_{column}"
 
 
-def folder_per_value(frame: DataFrame, column: str) -> DataFrameWriter:
+def folder_per_value(frame: DataFrame, column: str, gather: bool = True) -> DataFrameWriter:
     """A writer that gives each value of ``column`` its own folder; the files keep the column.
 
-    Rebalancing gathers small values into few files and splits a dominant one over many tasks.
+    Gathering brings each value into few files, and still splits a dominant one over many tasks.
+    A column with only a handful of values can do without that shuffle.
     """
     key = folder_column(column)
-    return frame.withColumn(key, folder_name(F.col(column))).hint("rebalance", key).write.partitionBy(key)
+    keyed = frame.withColumn(key, folder_name(F.col(column)))
+    return (keyed.hint("rebalance", key) if gather else keyed).write.partitionBy(key)
 
 
 def write_csv(
@@ -57,7 +59,7 @@ def write_csv(
     }
     rows = (frame.orderBy(*order_by) if order_by else frame).withColumns(rendered)
     path = make_way(frame.sparkSession, f"{folder}/{name}.csv")
-    (folder_per_value(rows, per) if per else rows.write).options(**_CSV_OPTIONS).csv(path)
+    (folder_per_value(rows, per, gather=False) if per else rows.write).options(**_CSV_OPTIONS).csv(path)
     return path
 
 
@@ -68,9 +70,8 @@ def write_json(frame: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def write_parquet(frame: DataFrame, folder: str, name: str, per: str | None = None) -> DataFrame:
-    """Write ``<folder>/<name>.parquet``, with a folder per value of ``per``, and read it back."""
-    spark = frame.sparkSession
-    path = make_way(spark, f"{folder}/{name}.parquet")
-    (folder_per_value(frame, per) if per else frame.write).parquet(path)
-    return spark.read.schema(frame.schema).option("recursiveFileLookup", True).parquet(path)
+def write_parquet(frame: DataFrame, folder: str, name: str, per: str, gather: bool = True) -> str:
+    """Write ``<folder>/<name>.parquet`` as ``folder_per_value`` describes, and return its path."""
+    path = make_way(frame.sparkSession, f"{folder}/{name}.parquet")
+    folder_per_value(frame, per, gather).parquet(path)
+    return path

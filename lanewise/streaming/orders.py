@@ -31,7 +31,8 @@ def clean_orders_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_panel_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The panel that ``keep_weekly_panel`` maintains."""
-    return KeyedTable(spark, f"{folder}/table", "unique_id string, ds date, y double, total_items bigint", ["unique_id", "ds"])
+    schema = "unique_id string, ds date, y double, total_items bigint"
+    return KeyedTable(spark, f"{folder}/table", schema, ["unique_id", "ds"])
 
 
 def keep_weekly_panel(items: DataFrame, lookups: LineLookups, folder: str, every: str | None = None) -> StreamingQuery:

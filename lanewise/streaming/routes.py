@@ -70,13 +70,16 @@ def keep_forecasts(volumes: DataFrame, folder: str, every: str | None = None) ->
             .agg(F.min("first_ds").alias("first_ds"), F.sum("y").alias("y"))
         )
         routes = weeks.groupBy(*_SERIES).agg(
-            F.expr("min(first_ds) AS first_ds"), F.expr("max(ds) AS last_ds"), F.expr("collect_list(struct(ds, y)) AS weeks")
+            F.expr("min(first_ds) AS first_ds"),
+            F.expr("max(ds) AS last_ds"),
+            F.expr("collect_list(struct(ds, y)) AS weeks"),
         )
+        look_backs = f"sequence({_LOOK_BACK}, 0, -{DAYS_PER_WEEK})"
         repeated = f"if(datediff(last_ds, first_ds) < {_LOOK_BACK}, last_ds, last_ds - days_back)"
         refreshed = routes.selectExpr(
             "*",
             f"map_from_entries(filter(weeks, week -> datediff(last_ds, week.ds) <= {_LOOK_BACK})) AS recent",
-            f"transform(sequence({_LOOK_BACK}, 0, -{DAYS_PER_WEEK}), days_back -> coalesce(recent[{repeated}], 0)) AS forecast",
+            f"transform({look_backs}, days_back -> coalesce(recent[{repeated}], 0)) AS forecast",
         )
         table.upsert(refreshed, label)
 
@@ -85,8 +88,8 @@ def keep_forecasts(volumes: DataFrame, folder: str, every: str | None = None) ->
 
 def forecast_errors_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The errors that ``keep_forecast_errors`` maintains."""
-    figures = "n_points bigint, total_y double, total_yhat double, mae double"
-    return KeyedTable(spark, f"{folder}/table", f"network_id bigint, model_name string, {figures}", ["network_id", "model_name"])
+    schema = "network_id bigint, model_name string, n_points bigint, total_y double, total_yhat double, mae double"
+    return KeyedTable(spark, f"{folder}/table", schema, ["network_id", "model_name"])
 
 
 def dated_forecasts(forecasts: DataFrame, first_week: str) -> DataFrame:
@@ -95,7 +98,9 @@ def dated_forecasts(forecasts: DataFrame, first_week: str) -> DataFrame:
     return materialize(forecasts.select(*_SERIES, "model_name", week.alias("ds"), "yhat"))
 
 
-def keep_forecast_errors(volumes: DataFrame, forecasts: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def keep_forecast_errors(
+    volumes: DataFrame, forecasts: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Watch each model's error per network as the actuals of ``dated_forecasts`` arrive or are revised.
 
     State is kept only for forecast weeks, and only networks with a changed actual are scored again.

@@ -25,7 +25,8 @@ def data_folder(scale: str) -> str:
 def arrow_table(schema: str | StructType, rows: list) -> pa.Table:
     """Rows as an Arrow table. A row is a tuple or a dict, and what it leaves out is null."""
     layout = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows], layout)
+    records = [row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, layout)
 
 
 def make_frame(spark: SparkSession, schema: str | StructType, rows: list) -> DataFrame:
