@@ -45,10 +45,10 @@ class BatchMix:
 
     def first_quota(self, batch_no: int) -> int:
         """The places of one batch that go to the first source."""
-        if batch_no >= self.ramp_batches - 1:
-            return int(self.size * self.first_share)
-        progress = batch_no / (self.ramp_batches - 1)
-        return int(self.size * (self.ramp_from + (self.first_share - self.ramp_from) * progress))
+        progress = 1 if batch_no >= self.ramp_batches - 1 else batch_no / (self.ramp_batches - 1)
+        share = self.ramp_from + (self.first_share - self.ramp_from) * progress
+        # Rounding first keeps a share that is a hair under a half from losing a place.
+        return int(round(self.size * share, 9))
 
     def batch_of(self, turn: str, first: bool) -> Column:
         """The batch that takes a source's ``turn``-th row, both counted from 0."""

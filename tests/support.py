@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import os
 from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -51,6 +53,17 @@ def reordered_copy(source: str, folder: Path, *names: str) -> str:
     return str(folder)
 
 
+def run_side_by_side(request, run: Callable) -> Iterator[dict[Callable, Future]]:
+    """Start ``run(job)`` for each selected test of a module that has a ``job`` parameter.
+
+    On small tables a job mostly waits for planning, so a few at a time finish much sooner.
+    """
+    tests = (test for test in request.session.items if test.module is request.module and "job" in test.fixturenames)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {job: pool.submit(run, job) for job in dict.fromkeys(test.callspec.params["job"] for test in tests)}
+        pool.shutdown(cancel_futures=True)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted by the columns from left to right with nulls first."""
     chosen = columns or frame.columns

@@ -22,7 +22,7 @@ from lanewise.plans import (
     training,
     training_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_close, assert_matches_sql, run_side_by_side, run_sql
 
 STATED = {
     cleaning.clean_orders: cleaning_sql.CLEAN_ORDERS,
@@ -87,9 +87,14 @@ STATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    yield from run_side_by_side(request, lambda job: job(spark, data_dir).toArrow())
+
+
 @pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), STATED[job], data_dir)
+def test_job_matches_sql(results, data_dir, job):
+    assert_close(results[job].result(), run_sql(STATED[job], data_dir))
 
 
 def test_corpus_matches_sql_apart_from_its_noise(spark, data_dir):
