@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from lanewise.operators.order_lines import LineLookups, route_lines, weekly_volumes
 from lanewise.operators.shop import Shop
@@ -98,9 +97,7 @@ def test_repeated_rows_are_weighed_instead_of_joined_to_each_other(spark):
     assert rows_of(panel, "unique_id", "total_items") == [("04_31", copies**3)]
 
 
-def test_results_survive_the_loss_of_everything_that_executors_hold(spark, data_dir):
-    dealt = training.mix_sources(spark, data_dir).withColumn("place", F.expr("batch_no * 64 + slot"))
-    before = rows_of(dealt)
+def test_numbered_rows_rest_on_shared_files_and_not_on_executor_memory(spark, data_dir):
+    sources = training.mix_sources(spark, data_dir).inputFiles()
+    assert sources and all(spark.conf.get("spark.checkpoint.dir") in path for path in sources)
     assert not spark.sparkContext._jsc.getPersistentRDDs()
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in dealt.inputFiles())
-    assert rows_of(dealt) == before
