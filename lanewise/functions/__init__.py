@@ -1 +1 @@
-"""Column expressions: each takes columns and returns a column that runs in the JVM."""
+"""Column expressions: each builds a column that runs in the JVM."""

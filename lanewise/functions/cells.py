@@ -1,4 +1,7 @@
-"""How a raw text cell reads. A missing or unreadable cell is null, never an error."""
+"""How a raw text cell reads. A missing or unreadable cell is null, never an error.
+
+Each function takes the name of a text column.
+"""
 
 from __future__ import annotations
 
@@ -20,68 +23,77 @@ WHITE_SPACE = (
 PREFIX_DIGITS = 5
 LARGEST_PREFIX = 999_999_999
 
-# Visible ASCII runs from code 33 to 127.
-_VISIBLE_MIDDLE, _VISIBLE_REACH = 80, 47
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 
 
-def text(cell: Column) -> Column:
+def text(name: str) -> Column:
     """The cell exactly as written, or null if it is missing."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
-
+    return F.expr(f"if({_among(f'`{name}`', MISSING_TOKENS)}, NULL, `{name}`)")
 
-def stripped(cell: Column) -> Column:
-    """The cell without outer white space of any kind, or null if it is missing.
 
-    Trimming by a character set is slow, so cells with visible ASCII at both ends skip it.
-    """
-    ends = (F.ascii(cell), F.ascii(F.substring(cell, -1, 1)))
-    is_bare = F.greatest(*(F.abs(code - _VISIBLE_MIDDLE) for code in ends)) <= _VISIBLE_REACH
-    return F.when(~cell.isin(*MISSING_TOKENS), F.when(is_bare, cell).otherwise(F.btrim(cell, F.lit(WHITE_SPACE))))
+def stripped(name: str) -> Column:
+    """The cell without outer white space of any kind, or null if it is missing."""
+    return F.expr(_stripped(name))
 
 
-def lower_name(cell: Column) -> Column:
+def lower_name(name: str) -> Column:
     """An id or city: stripped and lower-cased, or null if only a placeholder remains."""
-    return _unless_among(F.lower(stripped(cell)), PLACEHOLDERS)
+    return F.expr(_unless_among(f"lower({_stripped(name)})", PLACEHOLDERS))
 
 
-def upper_name(cell: Column) -> Column:
+def upper_name(name: str) -> Column:
     """A state: stripped and upper-cased, or null if only a placeholder remains."""
-    return _unless_among(F.upper(stripped(cell)), map(str.upper, PLACEHOLDERS))
-
+    return F.expr(_unless_among(f"upper({_stripped(name)})", map(str.upper, PLACEHOLDERS)))
 
-def _unless_among(name: Column, excluded: Iterable[str]) -> Column:
-    """``name``, or null if it is excluded. Spark would compute it twice in the branches of a ``when``."""
-    return F.get(F.array(name), name.isin(*excluded).cast("int"))
 
-
-def category(cell: Column, default: str = "unknown") -> Column:
+def category(name: str, default: str = "unknown") -> Column:
     """A category: stripped and lower-cased, or ``default`` if it is missing."""
-    return F.coalesce(F.lower(stripped(cell)), F.lit(default))
+    return F.coalesce(F.lower(stripped(name)), F.lit(default))
 
 
-def number(cell: Column) -> Column:
+def number(name: str) -> Column:
     """A finite decimal with optional sign, point and exponent; ``12,50`` and ``inf`` are unreadable."""
-    return finite(_matching(cell, _NUMBER).try_cast("double"))
+    return finite(F.expr(f"try_cast({_matching(name, _NUMBER)} AS double)"))
 
 
-def timestamp(cell: Column) -> Column:
+def timestamp(name: str) -> Column:
     """A zone-free ``yyyy-MM-dd``, optionally followed by a space or ``T`` and ``HH:mm:ss``."""
-    return _matching(cell, _TIME).try_cast("timestamp_ntz")
+    return F.expr(f"try_cast({_matching(name, _TIME)} AS timestamp_ntz)")
 
 
-def postal_prefix(cell: Column) -> Column:
+def postal_prefix(name: str) -> Column:
     """A whole number as at least five digits, restoring lost zeros: ``1234.0`` is ``01234``."""
-    value = _matching(cell, _NUMBER).try_cast("double")
-    digits = value.cast("bigint").cast("string")
-    padded = F.when(value < 10**PREFIX_DIGITS, F.lpad(digits, PREFIX_DIGITS, "0")).otherwise(digits)
-    return F.when(value.between(0, LARGEST_PREFIX) & (value == F.rint(value)), padded)
+    value = f"try_cast({_matching(name, _NUMBER)} AS double)"
+    digits = f"string(try_cast({value} AS bigint))"
+    padded = f"if({value} < {10**PREFIX_DIGITS}, lpad({digits}, {PREFIX_DIGITS}, '0'), {digits})"
+    return F.expr(f"if({value} = least(greatest(rint({value}), 0), {LARGEST_PREFIX}), {padded}, NULL)")
+
+
+def _among(value: str, words: Iterable[str]) -> str:
+    return f"{value} IN ({', '.join(map(repr, words))})"
+
+
+def _unless_among(value: str, words: Iterable[str]) -> str:
+    """``value``, or null if it is one of ``words``. In the branches of an ``if``, it would be computed twice."""
+    return f"get(array({value}), int({_among(value, words)}))"
+
+
+def _stripped(name: str) -> str:
+    """Trimming by a set of characters is slow, so a cell with visible ASCII at both ends skips it."""
+    cell = f"`{name}`"
+    is_bare = f"ascii({cell}) BETWEEN 33 AND 126 AND ascii(right({cell}, 1)) BETWEEN 33 AND 126"
+    trimmed = f"btrim({cell}, '{''.join(_escaped(space) for space in WHITE_SPACE)}')"
+    return f"CASE WHEN {_among(cell, MISSING_TOKENS)} THEN NULL WHEN {is_bare} THEN {cell} ELSE {trimmed} END"
+
+
+def _escaped(character: str) -> str:
+    return rf"\u{ord(character):04x}"
 
 
-def _matching(cell: Column, pattern: str) -> Column:
+def _matching(name: str, pattern: str) -> str:
     """The cell less outer white space if that is all ``pattern``, otherwise the empty string.
 
     Spark's casts alone accept too much, such as ``1d`` as a number and ``2018`` as a time.
     """
-    return F.regexp_extract(cell, rf"^\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z", 1)
+    return rf"regexp_extract(`{name}`, r'^\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z', 1)"

@@ -7,6 +7,7 @@ the keys gives the same rows on every run and on any cluster.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Mapping
 from itertools import accumulate
 
@@ -32,7 +33,7 @@ class Draws:
 
     def ticket(self, name: str) -> Column:
         """A random 64-bit integer; sorting by it shuffles rows."""
-        return F.xxhash64(F.lit(f"{self._seed}:{name}"), *self._keys)
+        return F.xxhash64(F.lit(zlib.crc32(f"{self._seed}:{name}".encode())), *self._keys)
 
     def unit(self, name: str) -> Column:
         """Uniform strictly between 0 and 1."""
@@ -65,11 +66,12 @@ class Draws:
         return F.pow(-F.log2(self.unit(name)), 1 / shape)
 
     def subset(self, name: str, count: Column, population: Column) -> Column:
-        """``count`` distinct positions below ``population``, uniformly chosen and ascending."""
-        shuffled = F.sort_array(
-            F.transform(
-                positions(population),
-                lambda place: F.struct(self.at(place).ticket(name).alias("ticket"), place.alias("place")),
-            )
+        """``count`` distinct positions below ``population``, uniformly chosen and ascending.
+
+        Each position rides in the low bits of its ticket, since plain integers sort fastest.
+        """
+        tickets = F.transform(positions(population), lambda place: F.shiftleft(self.at(place).ticket(name), 32) + place)
+        winners = F.transform(
+            F.slice(F.sort_array(tickets), 1, count), lambda ticket: F.pmod(ticket, 1 << 32).cast("int")
         )
-        return F.when(count > 0, F.sort_array(F.slice(shuffled, 1, count)["place"])).otherwise(F.array())
+        return F.when(count > 0, F.sort_array(winners)).otherwise(F.array())

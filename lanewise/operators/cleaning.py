@@ -29,7 +29,7 @@ CATEGORY = "product_category_name"
 COPIES = "copies"
 
 
-def rule_for(name: str) -> Callable[[Column], Column]:
+def rule_for(name: str) -> Callable[[str], Column]:
     """The function that cleans the cells of the column called ``name``."""
     if name in NUMBER_COLUMNS:
         return cells.number
@@ -51,7 +51,7 @@ def normalize_cells(table: DataFrame) -> DataFrame:
         rules[CATEGORY] = cells.category
     if not rules:
         return table
-    cleaned = with_computed(table, **{name: rule(F.col(f"`{name}`")) for name, rule in rules.items()})
+    cleaned = with_computed(table, **{name: rule(name) for name, rule in rules.items()})
     return cleaned.select(*(f"`{name}`" for name in table.columns))
 
 

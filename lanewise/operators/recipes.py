@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.calendar import time_at
@@ -27,63 +28,87 @@ SEASONS = {
     "m": Season("dayofmonth", 31, 30.5),
     "w": Season("weekday", 6, 7),
 }
-_SETTINGS = "struct(freq, start_ts, form, scale_config, offset_config, harmonics)"
+# What shapes a recipe's values, each with what stands in for a null.
+_SETTINGS = {
+    "freq": "freq",
+    "start": "start_ts",
+    "form": "form",
+    "base": "coalesce(scale_config.base, 0)",
+    "slope": "coalesce(scale_config.linear, 0)",
+    "growth": "coalesce(scale_config.exp, 1)",
+    "slope_shift": "coalesce(offset_config.linear, 0)",
+    "growth_shift": "coalesce(offset_config.exp, 0)",
+    "amplitudes": f"array({', '.join(f'scale_config.{name}' for name in SEASONS)})",
+    "harmonics": "harmonics",
+}
+
+
+def _settings_of(role: str) -> list[str]:
+    """The settings as columns named ``<role>_<setting>``, so that two recipes can share a row."""
+    return [f"{source} AS {role}_{name}" for name, source in _SETTINGS.items()]
 
 
-def _season_tables(recipe: str) -> str:
+def _season_tables(role: str) -> str:
     """Each component's factor for every value of its field, or null if it has no effect.
 
-    A recipe's waves are summed once per calendar value here, rather than once per point.
+    A recipe's waves are summed once per calendar value here, rather than once per point, and each
+    pair of a sine and a cosine is first folded into one shifted sine.
     """
     components = ", ".join(
-        f"""struct({recipe}.scale_config.{name} AS amplitude, {season.greatest} AS greatest,
-            {season.period}D AS period, filter({recipe}.harmonics, wave -> wave.component = '{name}') AS waves)"""
-        for name, season in SEASONS.items()
+        f"""struct({role}_amplitudes[{place}] AS amplitude, {season.greatest} AS greatest,
+            transform(filter({role}_harmonics, wave -> wave.component = '{name}'), wave -> struct(
+                hypot(wave.sin_coef, wave.cos_coef) AS height,
+                2 * pi() * wave.n / {season.period}D AS pace,
+                atan2(wave.cos_coef, wave.sin_coef) AS shift)) AS waves)"""
+        for place, (name, season) in enumerate(SEASONS.items())
     )
-    angle = "2 * pi() * wave.n * x / part.period"
     return f"""transform(array({components}), part -> if(part.amplitude != 0 AND size(part.waves) > 0,
         transform(sequence(0, part.greatest), x -> 1 + part.amplitude * aggregate(part.waves, 0D,
-            (so_far, wave) -> so_far + wave.sin_coef * sin({angle}) + wave.cos_coef * cos({angle}))), NULL))"""
-
-
-def _expand(recipes: DataFrame, *names: str) -> DataFrame:
-    """One row per ``pos``, with ``<name>_ts``, ``_trend`` and ``_season`` for each named settings struct."""
-    chunks = into_chunks(recipes, "n_points", spread_by=["recipe_id"])
-    for name in names:
-        start, freq = F.col(f"{name}.start_ts"), F.col(f"{name}.freq")
-        chunks = chunks.withColumn(f"{name}_end", time_at(start, freq, F.expr("n_points - 1"))).selectExpr(
-            "*",
-            f"extract(DAY FROM {name}_end - {name}.start_ts) AS {name}_span",
-            f"{_season_tables(name)} AS {name}_tables",
-        )
-    points = expand_chunks(chunks, "n_points", "pos")
-    for name in names:
-        scale, offset = f"{name}.scale_config", f"{name}.offset_config"
-        day = f"extract(DAY FROM {name}_ts - {name}.start_ts)"
-        line = f"coalesce({scale}.linear, 0) * ({day} - coalesce({offset}.linear, 0) * {name}_span)"
-        growth = f"pow(coalesce({scale}.exp, 1), {day} - coalesce({offset}.exp, 0) * {name}_span)"
-        factors = (
-            f"coalesce({name}_tables[{place}][{season.field}({name}_ts)], 1)"
-            for place, season in enumerate(SEASONS.values())
-        )
-        time = time_at(F.col(f"{name}.start_ts"), F.col(f"{name}.freq"), F.col("pos"))
-        points = points.withColumn(f"{name}_ts", time).selectExpr(
-            "*",
-            f"(coalesce({scale}.base, 0) + {line}) * {growth} AS {name}_trend",
-            f"{' * '.join(factors)} AS {name}_season",
+            (so_far, wave) -> so_far + wave.height * sin(wave.pace * x + wave.shift))), NULL))"""
+
+
+def _time_of(role: str, position: str) -> Column:
+    return time_at(F.col(f"{role}_start"), F.col(f"{role}_freq"), F.expr(position))
+
+
+def _with_constants(recipes: DataFrame, role: str) -> DataFrame:
+    """Add what all points of a recipe share: the whole days that it spans, and its season tables."""
+    return recipes.withColumn(f"{role}_end", _time_of(role, "n_points - 1")).selectExpr(
+        "*", f"extract(DAY FROM {role}_end - {role}_start) AS {role}_span", f"{_season_tables(role)} AS {role}_tables"
+    )
+
+
+def _with_components(points: DataFrame, role: str) -> DataFrame:
+    line = f"{role}_base + {role}_slope * ({role}_day - {role}_slope_shift * {role}_span)"
+    growth = f"pow({role}_growth, {role}_day - {role}_growth_shift * {role}_span)"
+    factors = (
+        f"coalesce({role}_tables[{place}][{season.field}({role}_ts)], 1)" for place, season in enumerate(
+            SEASONS.values()
         )
-    return points
+    )
+    return points.withColumn(f"{role}_ts", _time_of(role, "pos")).selectExpr(
+        "*",
+        f"extract(DAY FROM {role}_ts - {role}_start) AS {role}_day",
+        f"({line}) * {growth} AS {role}_trend",
+        f"{' * '.join(factors)} AS {role}_season",
+    )
+
+
+def _expand(recipes: DataFrame, *roles: str) -> DataFrame:
+    """One row per ``pos``, with the ``<role>_ts``, ``<role>_trend`` and ``<role>_season`` of each role."""
+    chunks = reduce(_with_constants, roles, into_chunks(recipes, "n_points", spread_by=["recipe_id"]))
+    return reduce(_with_components, roles, expand_chunks(chunks, "n_points", "pos"))
 
 
 def trend_and_season(recipes: DataFrame) -> DataFrame:
     """The ``trend`` and the seasonal factor of every recipe at every point of its date grid."""
-    points = _expand(recipes.selectExpr("recipe_id", "n_points", f"{_SETTINGS} AS own"), "own")
+    points = _expand(recipes.selectExpr("recipe_id", "n_points", *_settings_of("own")), "own")
     return points.selectExpr("recipe_id", "pos", "own_ts AS ts", "own_trend AS trend", "own_season AS season")
 
 
-def _value(name: str) -> str:
-    return f"""CASE {name}.form WHEN 'product' THEN {name}_trend * {name}_season
-        WHEN 'sum' THEN {name}_trend + {name}_season WHEN 'season_only' THEN {name}_season END"""
+def _value(role: str) -> str:
+    return f"""CASE {role}_form WHEN 'product' THEN {role}_trend * {role}_season
+        WHEN 'sum' THEN {role}_trend + {role}_season WHEN 'season_only' THEN {role}_season END"""
 
 
 def recipe_points(recipes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -93,24 +118,30 @@ def recipe_points(recipes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     logistic curve, 10% of the way at a fifth of its length and 90% at four fifths. Partners are
     joined as recipes, so that points are never shuffled.
     """
-    partners = recipes.selectExpr("recipe_id AS partner_id", "n_points", f"{_SETTINGS} AS other")
-    # A recipe without a partner looks up itself: a null key would send all of them to one task.
-    paired = recipes.selectExpr("*", f"{_SETTINGS} AS own", "coalesce(blend_id, recipe_id) AS partner_id").join(
-        partners, ["partner_id", "n_points"], "left"
+    # A recipe without a partner asks for itself at length 0 and finds nothing. A null key would do
+    # the same, but would send all such recipes to one task.
+    seeking = recipes.selectExpr(
+        "recipe_id",
+        "n_points",
+        "noise_config.*",
+        *_settings_of("own"),
+        "coalesce(blend_id, recipe_id) AS partner_id",
+        "if(blend_id IS NULL, 0, n_points) AS partner_len",
     )
-    points = _expand(paired.withColumn("other", F.expr("if(partner_id = recipe_id, NULL, other)")), "own", "other")
-    draw = Draws(seed, "recipe_id", "pos").weibull("noise", F.col("noise_config.k"))
+    partners = recipes.selectExpr("recipe_id AS partner_id", "n_points AS partner_len", *_settings_of("other"))
+    points = _expand(seeking.join(partners, ["partner_id", "partner_len"], "left"), "own", "other")
+    draw = Draws(seed, "recipe_id", "pos").weibull("noise", F.col("k"))
     return points.withColumn("draw", draw).selectExpr(
         "recipe_id",
         "chunk_start",
         "pos",
-        "freq",
-        "start_ts",
+        "own_freq AS freq",
+        "own_start AS start_ts",
         "own_ts AS ts",
         f"{_value('own')} AS own_value",
         "1 / (1 + pow(9, -(pos + 1 - n_points / 2) / (0.3D * n_points))) AS own_share",
-        f"if(other IS NULL, own_value, own_share * own_value + (1 - own_share) * {_value('other')}) AS y",
-        "if(form = 'season_only', 1D, 1 + noise_config.scale * noise_config.median * (draw - 1)) AS noise",
+        f"if(other_form IS NULL, own_value, own_share * own_value + (1 - own_share) * {_value('other')}) AS y",
+        "if(own_form = 'season_only', 1D, 1 + scale * median * (draw - 1)) AS noise",
     )
 
 

@@ -15,13 +15,13 @@ def prefix_points(geolocation: DataFrame) -> DataFrame:
     """The first readable address point of every postal prefix, so that each prefix weighs once."""
     points = with_computed(
         geolocation,
-        prefix=cells.postal_prefix(F.col("geolocation_zip_code_prefix")),
-        lat=cells.number(F.col("geolocation_lat")),
-        lng=cells.number(F.col("geolocation_lng")),
+        prefix=cells.postal_prefix("geolocation_zip_code_prefix"),
+        lat=cells.number("geolocation_lat"),
+        lng=cells.number("geolocation_lng"),
     )
     return (
         points.where("prefix IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL")
-        .withColumn("state", cells.text(F.col("geolocation_state")))
+        .withColumn("state", cells.text("geolocation_state"))
         .groupBy("prefix")
         .agg(*(F.min_by(name, LINE_NUMBER).alias(name) for name in ("lat", "lng", "state")))
         .withColumn("region_id", region_of(F.col("prefix")))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lanewise.functions import cells
 from lanewise.operators.cleaning import clean_table
@@ -25,7 +24,7 @@ _AS_WRITTEN = {
 def read_as_written(table: DataFrame) -> DataFrame:
     """Type the cells of a raw export while ids keep their case and padding and repeats stay."""
     present = [name for name in table.columns if name in _AS_WRITTEN]
-    return table.withColumns({name: _AS_WRITTEN[name](F.col(name)) for name in present})
+    return table.withColumns({name: _AS_WRITTEN[name](name) for name in present})
 
 
 class Shop(NamedTuple):

@@ -9,7 +9,6 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lanewise.sources import files
@@ -95,11 +94,10 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> Dat
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast the columns of ``schema``, with nulls for those that ``frame`` lacks."""
     present = set(frame.columns)
-    return frame.select(
+    sources = (f"`{name}`" if name in present else "NULL" for name in schema.names)
+    return frame.selectExpr(
         *(
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
+            f"CAST({source} AS {field.dataType.simpleString()}) AS `{field.name}`"
+            for source, field in zip(sources, schema)
         )
     )

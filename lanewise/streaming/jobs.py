@@ -45,7 +45,7 @@ def stream_weekly_panel(
     lookups = LineLookups.of(read_shop(spark, data_dir).as_written(), cutoff=cutoff).materialized()
     items = read_arrivals(spark, inbox, "order_items", file_format)
     orders.keep_weekly_panel(items, lookups, state_dir, every).awaitTermination()
-    return orders.weekly_panel_table(spark, state_dir).read()
+    return orders.current_panel(spark, state_dir)
 
 
 def stream_route_stats(

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.operators.cleaning import normalize_cells
-from lanewise.operators.order_lines import PANEL_COLUMNS, LineLookups, route_lines, weekly_volumes
-from lanewise.operators.shop import read_as_written
-from lanewise.sources.stores import KeyedTable
-from lanewise.streaming.arrivals import start, start_merging, upsert_changes
+from lanewise.operators.order_lines import PANEL_COLUMNS, LineLookups
+from lanewise.plans.upserts import merge_order_lines, stored_panel
+from lanewise.streaming.arrivals import start, start_merging
 
 
 def keep_clean_orders(orders: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -29,16 +26,17 @@ def clean_orders_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/table")
 
 
-def weekly_panel_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The panel that ``keep_weekly_panel`` maintains."""
-    schema = "unique_id string, ds date, y double, total_items bigint"
-    return KeyedTable(spark, f"{folder}/table", schema, ["unique_id", "ds"])
-
-
 def keep_weekly_panel(items: DataFrame, lookups: LineLookups, folder: str, every: str | None = None) -> StreamingQuery:
-    """Add arriving order lines to their route's week, however old; state is one row per route and week.
+    """Add arriving order lines to their route's week, however old; ``lookups`` are best ``materialized``.
 
-    Every delivery is joined with ``lookups``, so they are best passed ``materialized``.
+    Each delivery is merged as a batch, with the panel as the only state. Joins inside a stateful
+    stream would run without adaptive execution, and a dominant seller would fall on one task.
     """
-    panel = weekly_volumes(route_lines(read_as_written(items), lookups)).select(*PANEL_COLUMNS)
-    return start_merging(panel, partial(upsert_changes, weekly_panel_table(items.sparkSession, folder)), folder, every)
+    return start_merging(
+        items, lambda rows, label: merge_order_lines(rows, lookups, f"{folder}/table", label), folder, every
+    )
+
+
+def current_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel that ``keep_weekly_panel`` maintains."""
+    return stored_panel(spark, f"{folder}/table").select(*PANEL_COLUMNS)

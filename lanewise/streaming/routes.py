@@ -125,4 +125,5 @@ def keep_forecast_errors(
         )
         errors.upsert(figures, label)
 
-    return start_merging(weekly_totals(volumes.join(forecasts, week, "left_semi")), merge, folder, every)
+    first, last = forecasts.agg(F.min("ds"), F.max("ds")).first()
+    return start_merging(weekly_totals(volumes.where(F.col("ds").between(first, last))), merge, folder, every)

@@ -43,7 +43,9 @@ def series(data_dir):
 def rows_for(frame, series, least, complete=False):
     """A result's rows, once it is certain that they cover exactly the series that qualify."""
     rows = frame.collect()
-    wanted = [key for key, values in series.items() if len(values) >= least and not (complete and np.isnan(values).any())]
+    wanted = [
+        key for key, values in series.items() if len(values) >= least and not (complete and np.isnan(values).any())
+    ]
     assert sorted(row.series_id for row in rows) == sorted(wanted)
     return rows
 
@@ -171,7 +173,9 @@ def test_training_examples(spark, data_dir, series):
         values = series[row.series_id]
         assert 10 <= row.horizon_len <= min(60, len(values) - 30)
         assert 30 <= row.context_len <= min(323, len(values) - row.horizon_len)
-        assert (row.step_from, row.step_to) == (1, row.horizon_len) or 5 <= row.step_from <= row.step_to <= row.horizon_len
+        assert (
+            row.step_from, row.step_to
+        ) == (1, row.horizon_len) or 5 <= row.step_from <= row.step_to <= row.horizon_len
         assert row.history[0] == values[-row.horizon_len - row.context_len]
         assert_example(row, values)
     assert_odds([row.step_from == 1 for row in rows], {True: 0.5, False: 0.5})

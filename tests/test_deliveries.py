@@ -98,7 +98,9 @@ def test_forecasts_follow_new_and_late_weeks(deliver, stop_once):
 def test_late_actuals_revise_the_error(deliver, stop_once, tmp_path):
     paths = [(network, "a", "primary", "test", 0, [5.0, 1.0]) for network in (1, 2, 3)]
     at_rest = (write_tables(tmp_path / "rest", forecast_paths=paths), str(WEEK[0]))
-    errors = deliver(jobs.stream_forecast_error, volumes((1, "a", 0, 2.0), (2, "a", 1, 1.0), (3, "a", 2, 8.0)), *at_rest)
+    errors = deliver(
+        jobs.stream_forecast_error, volumes((1, "a", 0, 2.0), (2, "a", 1, 1.0), (3, "a", 2, 8.0)), *at_rest
+    )
     assert rows_of(errors) == [(1, "primary", 1, 2, 5, 3), (2, "primary", 1, 1, 1, 0)]
     stop_once(marked=True)
     with pytest.raises(StreamingQueryException):

@@ -29,7 +29,9 @@ def shop(tmp_path_factory):
     for day, origin, end in product(weeks_back(40), LONGITUDES, ("01", "03", "06")):
         order = f"{day}{origin}{end}"
         placed.append((order, end, "delivered", str(day)))
-        items += [(order, str(n), "box", origin, None, "1", str(random.uniform(5, 90))) for n in range(random.poisson(4))]
+        items += [
+            (order, str(n), "box", origin, None, "1", str(random.uniform(5, 90))) for n in range(random.poisson(4))
+        ]
     return write_tables(
         tmp_path_factory.mktemp("shop"),
         shop_orders=placed,
@@ -42,7 +44,9 @@ def shop(tmp_path_factory):
 
 
 def least_cost(demand, rate):
-    costs = rate * KM_PER_DEGREE * np.abs(np.subtract.outer([*LONGITUDES.values()], [LONGITUDES[end] for end in demand]))
+    costs = rate * KM_PER_DEGREE * np.abs(
+        np.subtract.outer([*LONGITUDES.values()], [LONGITUDES[end] for end in demand])
+    )
     wanted = np.array([*demand.values()])
     return brute_force.least_total_cost(wanted, costs, np.full(6, 500.0), brute_force.hub_capacity(wanted.sum()), 4)
 
@@ -70,7 +74,9 @@ def test_an_archive_is_cleaned_and_reported(spark, tmp_path):
     assert cleaned("payments") == [("o1", "10.0", "x"), ("o2", "", "")]
     assert cleaned("category_names") == [(" Toys", "Toys")]
     [report] = out.glob("quality_report.json/part-*")
-    missing = {row["table_name"]: row["top_missing_percent"] for row in map(json.loads, report.read_text().splitlines())}
+    missing = {
+        row["table_name"]: row["top_missing_percent"] for row in map(json.loads, report.read_text().splitlines())
+    }
     assert missing["payments"] == {"odd.name": 50, "payment_value": 50} and missing["nothing_yet"] == {}
     with pytest.raises(ValueError, match="another output folder"):
         cleaning.normalize_archive(spark, str(raw), f"{raw}/")
@@ -126,7 +132,9 @@ def test_a_panel_is_forecast_and_planned(spark, tmp_path):
     folder = write_tables(tmp_path, route_panel=panel, geolocation=POINTS)
     expected = [(7, month, pytest.approx(least_cost({"01": 36, "06": 36}, 6.0), 1e-4)) for month in range(1, 7)]
     for choice in ({}, {"forecaster": seasonal_naive}):
-        assert rows_of(hubs.panel_to_hub_plan(spark, folder, **choice), "network_id", "month_idx", "total_cost") == expected
+        assert rows_of(
+            hubs.panel_to_hub_plan(spark, folder, **choice), "network_id", "month_idx", "total_cost"
+        ) == expected
 
 
 def test_the_command_line_offers_every_job(capsys):

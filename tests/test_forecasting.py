@@ -166,11 +166,15 @@ def test_a_restart_scores_only_new_datasets(spark, tmp_path, job):
 
 
 def test_benchmark_results_are_stored_by_model_style_and_dataset(spark, tmp_path):
-    folder = write_tables(tmp_path / "in", series_records=[record(1, [1, 2, 4, 4], 2), record(2, [0, 0], 1, dataset="b")])
+    folder = write_tables(
+        tmp_path / "in", series_records=[record(1, [1, 2, 4, 4], 2), record(2, [0, 0], 1, dataset="b")]
+    )
     with pytest.raises(ValueError, match="model_name"):
         benchmarks.benchmark_datasets(spark, folder, str(tmp_path), lambda batch: batch.history)
     benchmarks.benchmark_datasets(spark, folder, str(tmp_path), models.drift, "direct")
     store = DatasetStore(spark, str(tmp_path / "drift/direct/context_512"))
-    assert rows_of(store.read_dataset("predictions", benchmarks.PREDICTIONS, "set")) == [(1, "set", [1, 2], [4, 4], [3, 4])]
+    assert rows_of(
+        store.read_dataset("predictions", benchmarks.PREDICTIONS, "set")
+    ) == [(1, "set", [1, 2], [4, 4], [3, 4])]
     runs = rows_of(store.read("scores", benchmarks.DATASET_SCORES), "model_name", "pred_style", "dataset", "run_key")
     assert runs == [("drift", "direct", "b", "512_1"), ("drift", "direct", "set", "512_2")]

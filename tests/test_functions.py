@@ -21,7 +21,8 @@ from tests.support import make_frame
 def apply(spark):
     def run(function, values, kind="string"):
         frame = make_frame(spark, f"value {kind}", [(value,) for value in values])
-        return [row[0] for row in frame.select(function(F.col("value"))).collect()]
+        column = "value" if function.__module__ == cells.__name__ else F.col("value")
+        return [row[0] for row in frame.select(function(column)).collect()]
 
     return run
 

@@ -100,10 +100,14 @@ def test_a_worked_plan_splits_one_destination(spark):
     demand = [(1, 1, "x", 6.0), (1, 1, "y", 2.0)]
     prices = {"a": (1.0, 4.0), "b": (3.0, 1.0), "c": (10.0, 10.0)}
     lanes = [(1, site, end, cost, 5.0) for site, pair in prices.items() for end, cost in zip("xy", pair)]
-    months = monthly_totals(make_frame(spark, "network_id int, month_idx int, destination string, demand double", demand))
+    months = monthly_totals(
+        make_frame(spark, "network_id int, month_idx int, destination string, demand double", demand)
+    )
     problem = planning_problems(
         months.selectExpr("*", "2 AS max_hubs", "5D AS capacity"),
-        make_frame(spark, "network_id int, site string, destination string, unit_cost double, fixed_cost double", lanes),
+        make_frame(
+            spark, "network_id int, site string, destination string, unit_cost double, fixed_cost double", lanes
+        ),
     )
     assert rows_of(hub_sets(problem, 2), "lower_bound", "hubs")[0] == (18, ["a", "b"])
     plan = optimal_plans(problem, 2).selectExpr("network_id", "opened_hubs AS hubs", "total_cost")
@@ -173,7 +177,9 @@ def test_plan_flows_meet_demand_within_capacity(spark, networks, problems, optim
                 loads[hub] += volume
                 spent += volume * problem.costs.at[hub, row.destination]
         assert len(loads) <= 4 and max(loads.values()) <= problem.capacity() + 1e-9
-        assert [spent + 500 * len(loads), *{row.total_cost for row in rows}] == pytest.approx([optima[month]] * 2, 1e-11)
+        assert [
+            spent + 500 * len(loads), *{row.total_cost for row in rows}
+        ] == pytest.approx([optima[month]] * 2, 1e-11)
 
 
 def test_demand_is_allocated_to_the_busiest_origins(spark, networks, problems):

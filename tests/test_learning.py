@@ -91,7 +91,9 @@ def test_the_future_forecast_continues_at_the_recent_level(spark, data_dir):
     found, repeated = routes.forecast_routes_future(spark, data_dir).toArrow(), run_sql(SEASONAL_NAIVE_FUTURE, data_dir)
     assert_close(found.drop_columns("yhat"), repeated.drop_columns("yhat"))
     assert np.isfinite(found["yhat"]).all() and np.min(found["yhat"]) >= 0
-    ahead, recent = (table.to_pandas().query("month_idx == 1").groupby(SERIES).yhat.sum() for table in (found, repeated))
+    ahead, recent = (
+        table.to_pandas().query("month_idx == 1").groupby(SERIES).yhat.sum() for table in (found, repeated)
+    )
     assert 0.85 < (ahead / recent)[recent > 0].median() < 1.15
 
 

@@ -57,7 +57,9 @@ def test_reports_are_written_rounded_and_whole(spark, tmp_path):
     errors = [row["demand_error_pct"] for row in read_written_csv(out / "origin_errors.csv")]
     assert errors == ["-80.0", "-75.0", "-66.7"] * 2
     routes.sampled_forecast_backtest(spark, folder, str(out))
-    models = [{row["model_name"] for row in read_written_csv(part)} for part in out.glob("outside_predictions.csv/by_*")]
+    models = [
+        {row["model_name"] for row in read_written_csv(part)} for part in out.glob("outside_predictions.csv/by_*")
+    ]
     assert sorted(map(sorted, models)) == [["B"], ["a"]]
 
 
@@ -92,7 +94,9 @@ def test_short_series_lose_test_rows_first(spark, tmp_path):
 
 def test_unusable_panel_files_are_rejected(spark, tmp_path):
     (tmp_path / "deep").mkdir()
-    contents = {"good": "unique_id,ds,y\na,2018-01-01,1\na,2018-01-01,2\na,x,4\n", "no_y": "unique_id,ds\na,2018-01-01\n"}
+    contents = {
+        "good": "unique_id,ds,y\na,2018-01-01,1\na,2018-01-01,2\na,x,4\n", "no_y": "unique_id,ds\na,2018-01-01\n"
+    }
     for name, content in {**contents, "no_rows": "unique_id,ds,y\n"}.items():
         (tmp_path / "deep" / f"{name}.csv").write_text(content)
     assert rows_of(panels.load_panel(spark, str(tmp_path), "good.csv")) == [("a", date(2018, 1, 1), 3.0, 2)]

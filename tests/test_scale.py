@@ -74,7 +74,9 @@ def test_a_dominant_order_seller_and_product_are_split_over_tasks(spark, configu
         shop_orders=(2000, "id AS order_id", "id AS customer_id", *bought),
         shop_customers=(2000, "id AS customer_id", "id * 40 AS customer_zip_code_prefix"),
         sellers=(2000, "id AS seller_id", "id * 40 AS seller_zip_code_prefix"),
-        products=(2000, "id AS product_id", "id AS product_length_cm", "1 AS product_width_cm", "1 AS product_height_cm"),
+        products=(
+            2000, "id AS product_id", "id AS product_length_cm", "1 AS product_width_cm", "1 AS product_height_cm"
+        ),
     )
     lines = route_lines(shop.order_items, LineLookups.of(shop))
     assert len(lines.collect()) == 60_000
@@ -87,7 +89,9 @@ def test_repeated_rows_are_weighed_instead_of_joined_to_each_other(spark):
     bought = ("'shipped' AS order_status", "'2018-01-01' AS order_purchase_timestamp")
     shop = shop_of(
         spark,
-        order_items=(copies, "id AS order_item_id", *(f"id DIV {copies} AS {n}_id" for n in ("order", "seller", "product"))),
+        order_items=(
+            copies, "id AS order_item_id", *(f"id DIV {copies} AS {n}_id" for n in ("order", "seller", "product"))
+        ),
         shop_orders=(copies, "0 AS order_id", "0 AS customer_id", *bought),
         shop_customers=(copies, "0 AS customer_id", "31000 AS customer_zip_code_prefix"),
         sellers=(copies, "0 AS seller_id", "4000 AS seller_zip_code_prefix"),
