@@ -98,16 +98,21 @@ def deal_batches(
     return head.unionByName(rest).withColumn("slot", F.row_number().over(shuffled) - 1)
 
 
-def _with_history_and_labels(sized: DataFrame, draws: Draws) -> DataFrame:
+def _with_history_and_labels(sized: DataFrame, draws: Draws, single_step: bool = False) -> DataFrame:
     """Cut ``history`` and ``labels`` by a row's ``context_len``, ``horizon_len`` and ``task``."""
     horizon = F.col("horizon_len")
-    ends = [draws.integer(name, FIRST_PARTIAL_STEP, horizon) for name in ("one end", "other end")]
-    whole = draws.chance("whole target", 0.5)
+    if single_step:
+        step_from = step_to = draws.integer("step", 1, horizon)
+    else:
+        ends = [draws.integer(name, FIRST_PARTIAL_STEP, horizon) for name in ("one end", "other end")]
+        whole = draws.chance("whole target", 0.5)
+        step_from = F.when(whole, 1).otherwise(F.least(*ends))
+        step_to = F.when(whole, horizon).otherwise(F.greatest(*ends))
     cut = with_computed(
         sized,
         task=F.col("task"),
-        step_from=F.when(whole, 1).otherwise(F.least(*ends)),
-        step_to=F.when(whole, horizon).otherwise(F.greatest(*ends)),
+        step_from=step_from,
+        step_to=step_to,
         history=F.expr("slice(target_values, -horizon_len - context_len, context_len)"),
         target=F.expr("slice(target_values, -horizon_len, horizon_len)"),
     )
@@ -116,8 +121,11 @@ def _with_history_and_labels(sized: DataFrame, draws: Draws) -> DataFrame:
     return cut.selectExpr("* EXCEPT (target, target_values)", f"{labels} AS labels")
 
 
-def cut_examples(series: DataFrame, draws: Draws) -> DataFrame:
-    """Cut the end of each ``trainable`` series into one example of random lengths, steps and task."""
+def cut_examples(series: DataFrame, draws: Draws, single_step: bool = False) -> DataFrame:
+    """Cut the end of each ``trainable`` series into one example of random lengths, steps and task.
+
+    With ``single_step``, each labels one random step, for models that predict a date at a time.
+    """
     room = F.size("target_values")
     longest_horizon = F.least(F.lit(HORIZON_LENGTHS[1]), room - CONTEXT_LENGTHS[0])
     longest_context = F.least(F.lit(CONTEXT_LENGTHS[1]), room - F.col("horizon_len"))
@@ -126,7 +134,7 @@ def cut_examples(series: DataFrame, draws: Draws) -> DataFrame:
         .withColumn("context_len", draws.integer("context", CONTEXT_LENGTHS[0], longest_context))
         .withColumn("task", draws.chance("task", sum(MEAN_TASK_SHARES) / 2).cast("int"))
     )
-    return _with_history_and_labels(sized, draws)
+    return _with_history_and_labels(sized, draws, single_step)
 
 
 def assemble_batches(

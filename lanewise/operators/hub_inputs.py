@@ -40,19 +40,19 @@ def monthly_demand(forecasts: DataFrame) -> DataFrame:
     return between_regions(forecasts).groupBy("network_id", month, destination).agg(F.sum("yhat").alias("demand"))
 
 
+def network_nodes(routes: DataFrame) -> DataFrame:
+    """Each network's candidate ``sites``, which are the origins of its routes, and its ``destinations``."""
+    route = F.col("unique_id")
+    nodes = (F.collect_set(origin_of(route)).alias("sites"), F.collect_set(destination_of(route)).alias("destinations"))
+    return between_regions(routes).groupBy("network_id").agg(*nodes)
+
+
 def shipping_costs(
     routes: DataFrame, centres: DataFrame, rate: float = DEFAULT_RATE, opening_cost: float = OPENING_COST
 ) -> DataFrame:
-    """The ``unit_cost`` per cubic metre from each of a network's origins to each of its destinations."""
-    route = F.col("unique_id")
-    nodes = (
-        between_regions(routes)
-        .groupBy("network_id")
-        .agg(F.collect_set(origin_of(route)).alias("sites"), F.collect_set(destination_of(route)).alias("ends"))
-    )
-    lanes = nodes.selectExpr("network_id", "explode(sites) AS site", "ends").selectExpr(
-        "network_id", "site", "explode(ends) AS destination"
-    )
+    """The ``unit_cost`` per cubic metre from each of a network's sites to each of its destinations."""
+    sites = network_nodes(routes).selectExpr("network_id", "explode(sites) AS site", "destinations")
+    lanes = sites.selectExpr("network_id", "site", "explode(destinations) AS destination")
     return (
         with_distance(lanes, centres, "site", "destination")
         .fillna({"distance_km": UNKNOWN_DISTANCE_KM})

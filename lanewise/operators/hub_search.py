@@ -21,8 +21,8 @@ from lanewise.operators.transport import least_cost_flows, least_transport_cost
 from lanewise.runtime import task_count, with_computed
 
 _BRANCH_KEYS = [*PROBLEM_KEYS, "site_1"]
-# Keeps rounding error from cutting off the very set that the ceiling came from.
-_CEILING_SLACK = 1e-12
+# Adding up several destinations in one row saves most of the look-ups of their set's total.
+_DESTINATIONS_PER_ROW = 4
 
 
 @dataclass(frozen=True)
@@ -66,16 +66,18 @@ def _bounded_sets(problems: DataFrame, largest: int) -> DataFrame:
             f"n_hubs + int({added} > {last}) AS n_hubs",
             f"fixed_cost + if({added} > {last}, sites[{added}].fixed_cost, 0) AS fixed_cost",
         )
-    offers = ", ".join(f"costs_of_{column}[place]" for column in columns)
+
+    def cheapest_service(place: str) -> str:
+        offers = ", ".join(f"costs_of_{column}[{place}]" for column in columns)
+        return f"if({place} < size(demand), demand[{place}] * least(NULL, {offers}), 0)"
+
+    service = " + ".join(cheapest_service(f"start + {offset}") for offset in range(_DESTINATIONS_PER_ROW))
     return (
         sets.where("n_hubs * capacity >= total_demand")
         .selectExpr("*", *(f"sites[{column}].unit_costs AS costs_of_{column}" for column in columns))
-        .selectExpr("*", "posexplode(demand) AS (place, volume)")
+        .selectExpr("*", f"explode(sequence(0, size(demand) - 1, {_DESTINATIONS_PER_ROW})) AS start")
         .groupBy(*PROBLEM_KEYS, *columns)
-        .agg(
-            F.expr("max(fixed_cost) AS fixed_cost"),
-            F.expr(f"max(fixed_cost) + sum(volume * least(NULL, {offers})) AS lower_bound"),
-        )
+        .agg(F.expr("max(fixed_cost) AS fixed_cost"), F.expr(f"max(fixed_cost) + sum({service}) AS lower_bound"))
     )
 
 
@@ -104,9 +106,9 @@ def _with_unit_costs(chosen: DataFrame, largest: int) -> DataFrame:
     )
 
 
-def _priced(sets: DataFrame, largest: int) -> DataFrame:
-    """Add each set's ``plan``, a struct that sorts by total cost; null if that is over its ``ceiling``."""
-    transport = least_transport_cost("demand", "unit_costs", "capacity", F.expr("ceiling - fixed_cost"))
+def _priced(sets: DataFrame, largest: int, limit: str = "if(is_first, double('inf'), ceiling)") -> DataFrame:
+    """Add each set's ``plan``, a struct that sorts by total cost; null once that is sure to pass ``limit``."""
+    transport = least_transport_cost("demand", "unit_costs", "capacity", F.expr(f"{limit} - fixed_cost"))
     plan = "struct(fixed_cost + transport_cost AS total_cost, hubs, transport_cost, fixed_cost)"
     narrow = with_computed(_with_unit_costs(sets, largest), hubs=F.col("hubs"), unit_costs=F.col("unit_costs"))
     return narrow.withColumn("transport_cost", transport).selectExpr(
@@ -117,19 +119,18 @@ def _priced(sets: DataFrame, largest: int) -> DataFrame:
 def _with_first_plans(problems: DataFrame, largest: int) -> DataFrame:
     """Price the best-bounded set of each branch; the cheapest gives ``first_hubs`` and the ``ceiling``."""
     chosen = (F.min_by(name, "lower_bound").alias(name) for name in (*_site_columns(largest)[1:], "fixed_cost"))
-    unlimited = F.expr("double('inf') AS ceiling")
-    favourites = _bounded_sets(problems, largest).groupBy(*_BRANCH_KEYS).agg(unlimited, *chosen)
-    priced = _priced(_with_problem(favourites, problems, largest), largest)
+    favourites = _bounded_sets(problems, largest).groupBy(*_BRANCH_KEYS).agg(*chosen)
+    priced = _priced(_with_problem(favourites, problems, largest), largest, limit="double('inf')")
     first_plans = priced.groupBy(*PROBLEM_KEYS).agg(
-        F.expr(f"min(plan).total_cost * (1 + {_CEILING_SLACK}) AS ceiling"), F.expr("min(plan).hubs AS first_hubs")
+        F.expr("min(plan).total_cost AS ceiling"), F.expr("min(plan).hubs AS first_hubs")
     )
     return problems.join(first_plans.hint("merge"), PROBLEM_KEYS)
 
 
 def _contenders(problems: DataFrame, largest: int) -> DataFrame:
-    """The sets whose bound leaves room to match the first plan, which is among them."""
+    """The set of the first plan, marked ``is_first``, and all sets whose bound leaves room to beat it."""
     sets = _with_problem(_bounded_sets(problems, largest), _with_first_plans(problems, largest), largest)
-    return sets.where("lower_bound <= ceiling")
+    return sets.selectExpr("*", "hubs = first_hubs AS is_first").where("lower_bound < ceiling OR is_first")
 
 
 def _report(problems: DataFrame, found: DataFrame) -> DataFrame:
@@ -168,7 +169,7 @@ def budgeted_plans(problems: DataFrame, budget: SearchBudget = SearchBudget(), l
     in_order = Window.partitionBy(*PROBLEM_KEYS).orderBy(F.desc("is_first"), "lower_bound", *sites)
     queue = (
         _contenders(problems, largest)
-        .selectExpr(*PROBLEM_KEYS, *sites, "fixed_cost", "lower_bound", "ceiling", "hubs = first_hubs AS is_first")
+        .select(*PROBLEM_KEYS, *sites, "fixed_cost", "lower_bound", "ceiling", "is_first")
         .withColumns({"turn": F.row_number().over(in_order), "next_bound": F.lead("lower_bound").over(in_order)})
     )
     due = f"int(1 + ceil((turn - 1) / {budget.sets_per_round}))"

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.calendar import by_frequency
@@ -35,6 +39,7 @@ GROWTH_DEVIATIONS = {
 SLOPE_DEVIATION = 0.01
 FASTEST_GROWTH = 1.01
 TREND_OFFSETS = (-0.1, 0.5)
+START_DAYS = (date(1900, 1, 1), date(2023, 12, 31))
 # The waves in each season at a harmonic rate of 1.
 WAVES = {"a": 6, "m": 10, "w": 4, "h": 10, "minute": 10}
 
@@ -58,6 +63,20 @@ class RecipePrior:
             raise ValueError(f"No recipe can be drawn from {self}")
 
 
+def random_calendars(spark: SparkSession, counts: Mapping[str, int], seed: int = DEFAULT_SEED) -> DataFrame:
+    """Number as many calendars of each frequency as ``counts`` says, each starting on a random day."""
+    if unknown := sorted(set(counts) - set(AMPLITUDES)):
+        raise ValueError(f"Unknown frequencies: {', '.join(unknown)}")
+    earliest, latest = START_DAYS
+    day = F.date_add(F.lit(earliest), Draws(seed, "id").integer("start", 0, (latest - earliest).days))
+    parts = (
+        spark.range(end - count, end).withColumn("freq", F.lit(freq))
+        for (freq, count), end in zip(counts.items(), accumulate(counts.values()))
+    )
+    dated = reduce(DataFrame.unionByName, parts).withColumn("start_ts", day.cast("timestamp_ntz"))
+    return dated.withColumnRenamed("id", "recipe_id")
+
+
 def random_recipes(calendars: DataFrame, prior: RecipePrior = RecipePrior(), seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a recipe for each row of a unique ``recipe_id``, a ``freq`` and a ``start_ts``."""
     draws, freq = Draws(seed, "recipe_id"), F.col("freq")

@@ -56,18 +56,18 @@ def latest_runs(runs: DataFrame) -> DataFrame:
     return latest.select(*runs.columns)
 
 
+def of_datasets(frame: DataFrame, only: Sequence[str] = (), excluded: Sequence[str] = ()) -> DataFrame:
+    """The rows of the datasets in ``only``, or of all if it is empty, less those ``excluded``."""
+    chosen = frame.where(F.col("dataset").isin(*only)) if only else frame
+    return chosen.where(~F.col("dataset").isin(*excluded)) if excluded else chosen
+
+
 def runs_to_do(
-    records: DataFrame,
-    runs: DataFrame,
-    models: Sequence[str],
-    styles: Sequence[str],
-    excluded: Sequence[str] = (),
-    context_len: int = CONTEXT_LIMIT,
+    records: DataFrame, runs: DataFrame, models: Sequence[str], styles: Sequence[str], context_len: int = CONTEXT_LIMIT
 ) -> DataFrame:
     """Every model, style and dataset that has no run at ``context_len`` yet, with the dataset's size."""
-    datasets = records.where(~F.col("dataset").isin(*excluded)) if excluded else records
     wanted = (
-        datasets.groupBy("dataset")
+        records.groupBy("dataset")
         .agg(F.count("*").alias("n_records"))
         .withColumn("model_name", F.explode(F.lit(list(models))))
         .withColumn("pred_style", F.explode(F.lit(list(styles))))
@@ -143,11 +143,11 @@ def rank_differences(ranks: DataFrame, models: Sequence[str]) -> DataFrame:
     )
 
 
-def summary_by_context(runs: DataFrame, excluded: Sequence[str] = ()) -> DataFrame:
+def summary_by_context(runs: DataFrame) -> DataFrame:
     """Mean and deviation of ``mase`` over datasets by model, style and context; repeats count once."""
     groups = ["model_name", "pred_style", "context_len"]
-    scored = readable_runs(runs.where(~F.col("dataset").isin(*excluded)) if excluded else runs)
-    by_dataset = scored.where("mase IS NOT NULL").groupBy(*groups, "dataset").agg(F.avg("mase").alias("mase"))
+    scored = readable_runs(runs).where("mase IS NOT NULL")
+    by_dataset = scored.groupBy(*groups, "dataset").agg(F.avg("mase").alias("mase"))
     return by_dataset.groupBy(*groups).agg(
         F.expr("count(*) AS n_datasets"), F.expr("avg(mase) AS mean_mase"), F.expr("stddev_samp(mase) AS std_mase")
     )

@@ -7,6 +7,7 @@ series' history, history dates and target dates becomes a model through ``models
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -156,7 +157,7 @@ def benchmark_datasets(
             partial(scores.write.parquet, f"{folder}/scores"),
         )
 
-    store = DatasetStore(spark, f"{output_folder(spark, output_dir)}/{name}/{style}/context_{context_limit}")
+    store = DatasetStore(spark, f"{output_folder(spark, output_dir)}/{name}/{style}/{scaler}/context_{context_limit}")
     store.fill(read_records(spark, data_dir), write, waves)
     return store.read("scores", DATASET_SCORES).drop("model_name", "pred_style", "run_key")
 
@@ -184,7 +185,8 @@ def context_horizon_sweep(
         means = mean_scores(scores, ["dataset", "context_len", "horizon"], run_key)
         folder_per_value(means, "dataset").parquet(f"{folder}/scores")
 
-    store = DatasetStore(spark, f"{output_folder(spark, output_dir)}/{_name_of(model, model_name)}/{style}/sweep")
+    run = f"{_name_of(model, model_name)}/{style}/{scaler}/sweep_{zlib.crc32(str(sorted(lengths)).encode()):08x}"
+    store = DatasetStore(spark, f"{output_folder(spark, output_dir)}/{run}")
     store.fill(read_records(spark, data_dir, spread=False), write, waves)
     return store.read("scores", SWEEP_SCORES).drop("run_key")
 

@@ -10,6 +10,7 @@ from lanewise.operators.scores import (
     clear_gaps,
     mean_ranks,
     melt_board,
+    of_datasets,
     rank_differences,
     rank_on_datasets,
     runs_to_do,
@@ -50,7 +51,7 @@ def pending_runs(
 ) -> DataFrame:
     """List the benchmark runs that have no result yet, so that a restarted evaluation does only those."""
     records, runs = (read_table(spark, data_dir, name) for name in ("series_records", "run_scores"))
-    return runs_to_do(records, runs, models, styles, excluded)
+    return runs_to_do(of_datasets(records, excluded=excluded), runs, models, styles)
 
 
 def leaderboard(
@@ -82,9 +83,11 @@ def critical_difference(spark: SparkSession, data_dir: str, models: Sequence[str
     return rank_differences(mean_ranks(dataset_ranks(spark, data_dir, models)), models)
 
 
-def score_summary(spark: SparkSession, data_dir: str, excluded: Sequence[str] = ()) -> DataFrame:
+def score_summary(
+    spark: SparkSession, data_dir: str, only: Sequence[str] = (), excluded: Sequence[str] = ()
+) -> DataFrame:
     """Summarise each model's score by context length, averaging repeated runs first."""
-    return summary_by_context(read_table(spark, data_dir, "run_scores"), excluded)
+    return summary_by_context(of_datasets(read_table(spark, data_dir, "run_scores"), only, excluded))
 
 
 def score_gap_bands(

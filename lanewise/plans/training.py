@@ -28,7 +28,7 @@ from lanewise.operators.batches import (
     deal_batches,
     trainable,
 )
-from lanewise.operators.priors import RecipePrior, random_recipes
+from lanewise.operators.priors import RecipePrior, random_calendars, random_recipes
 from lanewise.operators.recipes import recipe_points, recipe_records, trend_and_season
 from lanewise.operators.windows import complete_windows, forecast_steps
 from lanewise.plans.features import read_records
@@ -66,10 +66,18 @@ def _version_folder(spark: SparkSession, settings: TrainingSettings) -> str:
     return f"{output_folder(spark, settings.output_dir)}/{settings.version}"
 
 
+def _recipes(spark: SparkSession, data_dir: str, settings: TrainingSettings) -> DataFrame:
+    """The data folder's recipes, unless the settings ask for newly drawn ones."""
+    if not settings.drawn_per_frequency:
+        return read_table(spark, data_dir, "series_recipes")
+    calendars = random_calendars(spark, settings.drawn_per_frequency, settings.seed)
+    return materialize(random_recipes(calendars, RecipePrior(**settings.prior), settings.seed))
+
+
 def build_training_corpus(spark: SparkSession, data_dir: str, settings_file: str | None = None) -> DataFrame:
     """Expand recipes into dated training series and write them in a folder per frequency."""
     settings = load_settings(spark, settings_file)
-    points = recipe_points(read_table(spark, data_dir, "series_recipes"), settings.seed)
+    points = recipe_points(_recipes(spark, data_dir, settings), settings.seed)
     corpus = points.select("recipe_id", "pos", "freq", "ts", "y", "noise")
     path = write_parquet(corpus, _version_folder(spark, settings), "corpus", per="freq", gather=False)
     return spark.read.schema(corpus.schema).parquet(path).select(*corpus.columns)
@@ -124,9 +132,12 @@ def mix_sources(spark: SparkSession, data_dir: str, mix: BatchMix = BatchMix(),
     )
 
 
-def training_examples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def training_examples(
+    spark: SparkSession, data_dir: str, single_step: bool = False, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Cut series into training examples with random lengths, step ranges and label tasks."""
-    examples = cut_examples(trainable(read_records(spark, data_dir, spread=False)), Draws(seed, "series_id"))
+    series = trainable(read_records(spark, data_dir, spread=False))
+    examples = cut_examples(series, Draws(seed, "series_id"), single_step)
     return examples.select(
         "series_id", "context_len", "horizon_len", "task", "step_from", "step_to", "history", "labels"
     )
@@ -161,7 +172,7 @@ def _train(spark: SparkSession, data_dir: str, settings: TrainingSettings, folde
     """Train on recipe series and save; return the reloaded model and each epoch's held-out errors."""
     draws = Draws(settings.seed, "recipe_id", "first_pos")
     corpus = materialize(
-        recipe_records(read_table(spark, data_dir, "series_recipes"), settings.seed).withColumns(
+        recipe_records(_recipes(spark, data_dir, settings), settings.seed).withColumns(
             {
                 "horizon": draws.integer("horizon", *HORIZON_LENGTHS),
                 "held_out": Draws(settings.seed, "recipe_id").chance("held out", settings.validation_share),

@@ -15,7 +15,7 @@ from lanewise.operators.order_lines import LineLookups, route_lines, weekly_volu
 from lanewise.operators.scores import RUN_KEYS, has_valid_key, latest_runs, readable_runs
 from lanewise.operators.shop import read_as_written
 from lanewise.plans.orders import read_shop
-from lanewise.runtime import materialize, run_together
+from lanewise.runtime import materialized, run_together
 from lanewise.sources.csv_files import conform, read_csv_folder
 from lanewise.sources.schemas import TABLES
 from lanewise.sources.stores import DELIVERY_NUMBER, KeyedTable, deliveries
@@ -35,15 +35,15 @@ def merge_order_lines(items: DataFrame, lookups: LineLookups, store_dir: str, la
     table = KeyedTable(items.sparkSession, store_dir, _PANEL, _WEEK)
     if table.has(label):
         return
-    added = materialize(weekly_volumes(route_lines(read_as_written(items), lookups)))
-    stored = table.look_up(added.select(*_WEEK)).selectExpr(*_WEEK, "y AS stored_y", "total_items AS stored_items")
-    merged = added.join(stored, _WEEK, "left").selectExpr(
-        *_WEEK,
-        "y + coalesce(stored_y, 0) AS y",
-        "total_items + coalesce(stored_items, 0) AS total_items",
-        "if(stored_items IS NULL, 'inserted', 'updated') AS change_kind",
-    )
-    table.upsert(merged, label)
+    with materialized(weekly_volumes(route_lines(read_as_written(items), lookups))) as added:
+        stored = table.look_up(added.select(*_WEEK)).selectExpr(*_WEEK, "y AS stored_y", "total_items AS stored_items")
+        merged = added.join(stored, _WEEK, "left").selectExpr(
+            *_WEEK,
+            "y + coalesce(stored_y, 0) AS y",
+            "total_items + coalesce(stored_items, 0) AS total_items",
+            "if(stored_items IS NULL, 'inserted', 'updated') AS change_kind",
+        )
+        table.upsert(merged, label)
 
 
 def stored_panel(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -42,12 +43,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives lost executors, so everything downstream sees the same rows.
     It is removed when the application ends.
     """
-    spark = frame.sparkSession
-    folder = shared_folder(spark, "intermediate")
-    frame.write.parquet(folder)
-    system, path = files.locate(spark, folder)
+    return _store(frame, shared_folder(frame.sparkSession, "intermediate"))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, for a job that runs too long to wait for its own end."""
+    folder = shared_folder(frame.sparkSession, "intermediate")
+    try:
+        yield _store(frame, folder)
+    finally:
+        system, path = files.locate(frame.sparkSession, folder)
+        system.cancelDeleteOnExit(path)
+        system.delete(path, True)
+
+
+def _store(frame: DataFrame, new_folder: str) -> DataFrame:
+    system, path = files.locate(frame.sparkSession, new_folder)
+    frame.write.parquet(new_folder)
     system.deleteOnExit(path)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(new_folder)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

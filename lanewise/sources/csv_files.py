@@ -16,6 +16,8 @@ from lanewise.sources import files
 SUFFIX = ".csv"
 # A quote inside a cell is doubled, and a backslash is an ordinary character.
 DIALECT = {"header": True, "escape": '"'}
+# Empty cells are always null. Naming a noncharacter as the null text keeps a quoted "" from being null too.
+READ_OPTIONS = {**DIALECT, "nullValue": "\uffff"}
 _HEADER_BYTES = 1 << 16
 
 
@@ -63,7 +65,7 @@ def _scan(
 ) -> DataFrame:
     declared = {field.name: field.dataType for field in types or ()}
     schema = StructType([StructField(name, declared.get(name, StringType())) for name in header.columns])
-    reader = spark.read.schema(schema).options(**DIALECT)
+    reader = spark.read.schema(schema).options(**READ_OPTIONS)
     if multi_line:
         # Naming the line ending stops the parser from rewriting line breaks inside quotes.
         reader = reader.options(multiLine=True, lineSep=header.line_end)

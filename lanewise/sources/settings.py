@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,11 @@ except ImportError:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Where a corpus and its model go, as ``<output_dir>/<version>``, and how the model is trained."""
+    """Where a corpus and its model go, as ``<output_dir>/<version>``, and how the model is trained.
+
+    ``drawn_per_frequency``, such as ``{"daily": 1000000}``, has recipes drawn instead of read. They
+    follow ``prior``, whose entries are those of ``lanewise.operators.priors.RecipePrior``.
+    """
 
     output_dir: str | None = None
     version: str = "v1"
@@ -27,6 +32,8 @@ class TrainingSettings:
     windows_per_epoch: int = 2
     loss: str = "mse"
     validation_share: float = 0.1
+    drawn_per_frequency: dict[str, int] = field(default_factory=dict)
+    prior: dict[str, Any] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.epochs < 1 or self.windows_per_epoch < 1 or not 0 <= self.validation_share < 1:
@@ -44,7 +51,7 @@ def load_settings(spark: SparkSession, path: str | None) -> TrainingSettings:
         raise RuntimeError(f"Reading {path} needs PyYAML; a JSON file does not")
     else:
         values = yaml.safe_load(content) or {}
-    unknown = sorted(set(values) - {field.name for field in fields(TrainingSettings)})
+    unknown = sorted(set(values) - {known.name for known in fields(TrainingSettings)})
     if unknown:
         raise ValueError(f"{path} has unknown settings: {', '.join(unknown)}")
     return TrainingSettings(**values)

@@ -32,12 +32,10 @@ class Delivery(NamedTuple):
 
 def deliveries(spark: SparkSession, store: str) -> list[Delivery]:
     """A store's complete deliveries, oldest first."""
-    if not files.exists(spark, f"{store}/complete"):
-        return []
     found = []
-    for marker in files.children(spark, f"{store}/complete"):
-        number, _, label = marker.name.split("-", 2)
-        found.append(Delivery(int(number), label, f"{store}/{marker.name}"))
+    for name in files.names_in(spark, f"{store}/complete"):
+        number, _, label = name.split("-", 2)
+        found.append(Delivery(int(number), label, f"{store}/{name}"))
     return found
 
 
@@ -63,7 +61,8 @@ class KeyedTable:
     """A table with one current row per key, where an upsert writes only the changed rows.
 
     The row with the greatest ``precedence`` is current: by default, the one delivered last. Every
-    ``snapshot_every``-th delivery holds the whole table, so a read never looks further back.
+    ``snapshot_every``-th delivery holds the whole table, so a read never looks further back,
+    and the folders of older deliveries may be cleared away.
     """
 
     spark: SparkSession

@@ -11,14 +11,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lanewise.sources.csv_files import DIALECT
+from lanewise.sources.csv_files import READ_OPTIONS
 from lanewise.sources.schemas import TABLES
 from lanewise.sources.stores import KeyedTable
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, file_format: str = "parquet") -> DataFrame:
     """A stream of the Parquet or CSV files that appear anywhere below ``inbox``, typed as ``table``."""
-    options = {**DIALECT, "multiLine": True, "enforceSchema": False} if file_format == "csv" else {}
+    options = {**READ_OPTIONS, "multiLine": True, "enforceSchema": False} if file_format == "csv" else {}
     reader = spark.readStream.format(file_format).schema(TABLES[table])
     return reader.options(recursiveFileLookup=True, **options).load(inbox)
 

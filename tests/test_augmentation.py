@@ -182,6 +182,14 @@ def test_training_examples(spark, data_dir, series):
     assert_odds([row.task for row in rows], {0: 0.7, 1: 0.3})
 
 
+def test_examples_for_single_date_models_label_one_step(spark, data_dir, series):
+    rows = training.training_examples(spark, data_dir, single_step=True).collect()
+    assert min(row.step_from for row in rows) == 1
+    for row in rows:
+        assert row.step_from == row.step_to <= row.horizon_len
+        assert_example(row, series[row.series_id])
+
+
 @pytest.mark.parametrize(
     ("mix", "quotas"),
     [(BatchMix(), [44]), (BatchMix(size=10, ramp_batches=6), [2, 3, 4, 5, 6, 7]), (BatchMix(4, 0.5, 4), [0, 1, 1, 2])],
@@ -266,3 +274,13 @@ def test_drawn_recipes_follow_the_prior_and_can_be_expanded(spark, tmp_path):
     assert_odds([row.blend_id is None for row in rows], {True: 0.5, False: 0.5})
     values = recipe_points(drawn).toArrow()["y"].to_numpy()
     assert len(values) == 300 * len(calendars) and np.isfinite(values).all()
+
+
+def test_a_corpus_can_be_drawn_without_a_recipe_table(spark, tmp_path):
+    (tmp_path / "drawn.json").write_text(
+        '{"drawn_per_frequency": {"daily": 3, "yearly": 2}, "prior": {"n_points": 50}}'
+    )
+    corpus = training.build_training_corpus(spark, str(tmp_path), str(tmp_path / "drawn.json"))
+    sizes = rows_of(corpus.groupBy("recipe_id", "freq").count())
+    assert sizes == [(n, "daily" if n < 3 else "yearly", 50) for n in range(5)]
+    assert corpus.where("pos = 0").select("ts").distinct().count() == 5

@@ -172,7 +172,7 @@ def test_benchmark_results_are_stored_by_model_style_and_dataset(spark, tmp_path
     with pytest.raises(ValueError, match="model_name"):
         benchmarks.benchmark_datasets(spark, folder, str(tmp_path), lambda batch: batch.history)
     benchmarks.benchmark_datasets(spark, folder, str(tmp_path), models.drift, "direct")
-    store = DatasetStore(spark, str(tmp_path / "drift/direct/context_512"))
+    store = DatasetStore(spark, str(tmp_path / "drift/direct/none/context_512"))
     assert rows_of(
         store.read_dataset("predictions", benchmarks.PREDICTIONS, "set")
     ) == [(1, "set", [1, 2], [4, 4], [3, 4])]

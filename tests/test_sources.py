@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lanewise.operators.regions import region_centres
-from lanewise.runtime import materialize, shared_folder
+from lanewise.runtime import materialize, materialized, shared_folder
 from lanewise.sources.csv_files import list_csv, read_csv, read_csv_folder
 from lanewise.sources.files import find_by_name
 from lanewise.sources.schemas import TABLES
@@ -22,7 +22,7 @@ from tests.support import make_frame, read_written_csv, rows_of
 
 def test_text_survives_a_csv_round_trip(spark, tmp_path):
     # Made-up cells that each trip some CSV dialect.
-    texts = ["a\r\nb", "a\nb", "a\r", " x ", '"', '""', 'a"', "\\", '\\"', "#x", "x,y", "é😀" * 15_000, None]
+    texts = ["a\r\nb", "a\nb", "a\r", " x ", '"', '""', 'a"', "\\", '\\"', "#x", "x,y", "é😀" * 15_000, "", None]
     frame = make_frame(spark, "first string, n string, last string", [(t, str(n), t) for n, t in enumerate(texts)])
     assert rows_of(read_csv(spark, write_csv(frame, str(tmp_path), "texts"))) == rows_of(frame)
 
@@ -98,6 +98,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_table_for_one_block_is_gone_afterwards(spark):
+    with materialized(spark.range(3)) as stored:
+        folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
+        assert stored.count() == 3 and folder.exists()
+    assert not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
