@@ -105,7 +105,6 @@ def planning_problems(months: DataFrame, costs: DataFrame) -> DataFrame:
         "destinations",
         "transform(destinations, destination -> coalesce(by_destination[destination], 0D)) AS demand",
         "sites",
-        "sites.site AS site_names",
     )
     return materialize(problems)
 

@@ -10,14 +10,16 @@ branch, so one large problem is shared by many tasks, and sets are never shuffle
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.operators.hub_inputs import MAX_HUBS, PROBLEM_KEYS
-from lanewise.operators.transport import least_cost_flows, least_transport_cost
+from lanewise.operators.hub_inputs import PROBLEM_KEYS
+from lanewise.operators.transport import least_transport_cost
 from lanewise.runtime import task_count, with_computed
 
 _BRANCH_KEYS = [*PROBLEM_KEYS, "site_1"]
@@ -43,149 +45,139 @@ class SearchBudget:
             raise ValueError(f"Not a usable budget: {self}")
 
 
-def _branches(problems: DataFrame) -> DataFrame:
-    branches = problems.selectExpr("*", "explode(sequence(0, size(sites) - 1)) AS site_1")
-    return branches.repartition(task_count(problems), *_BRANCH_KEYS)
-
-
-def _site_columns(largest: int) -> list[str]:
-    return [f"site_{place}" for place in range(1, largest + 1)]
-
-
-def _bounded_sets(problems: DataFrame, largest: int) -> DataFrame:
-    """Every set that could hold a problem's demand, with its ``fixed_cost`` and ``lower_bound``.
+class HubSearch:
+    """Searches over the rows of ``hub_inputs.planning_problems``.
 
-    ``site_1`` to ``site_<largest>`` are ascending places in ``sites``; a smaller set repeats its last.
+    A set is the columns ``site_1``, ``site_2`` and so on, which are ascending places in its
+    problem's ``sites``. A set with fewer hubs than there are columns repeats its last.
     """
-    columns = _site_columns(largest)
-    sets = _branches(problems).selectExpr("*", "1 AS n_hubs", "sites[site_1].fixed_cost AS fixed_cost")
-    for size, (last, added) in enumerate(pairwise(columns), start=1):
-        furthest = f"if(n_hubs = {size} AND n_hubs < max_hubs, size(sites) - 1, {last})"
-        sets = sets.selectExpr("*", f"explode(sequence({last}, {furthest})) AS {added}").selectExpr(
-            "* EXCEPT (n_hubs, fixed_cost)",
-            f"n_hubs + int({added} > {last}) AS n_hubs",
-            f"fixed_cost + if({added} > {last}, sites[{added}].fixed_cost, 0) AS fixed_cost",
-        )
-
-    def cheapest_service(place: str) -> str:
-        offers = ", ".join(f"costs_of_{column}[{place}]" for column in columns)
-        return f"if({place} < size(demand), demand[{place}] * least(NULL, {offers}), 0)"
-
-    service = " + ".join(cheapest_service(f"start + {offset}") for offset in range(_DESTINATIONS_PER_ROW))
-    return (
-        sets.where("n_hubs * capacity >= total_demand")
-        .selectExpr("*", *(f"sites[{column}].unit_costs AS costs_of_{column}" for column in columns))
-        .selectExpr("*", f"explode(sequence(0, size(demand) - 1, {_DESTINATIONS_PER_ROW})) AS start")
-        .groupBy(*PROBLEM_KEYS, *columns)
-        .agg(F.expr("max(fixed_cost) AS fixed_cost"), F.expr(f"max(fixed_cost) + sum({service}) AS lower_bound"))
-    )
-
-
-def _with_problem(sets: DataFrame, problems: DataFrame, largest: int) -> DataFrame:
-    """Give each set the columns of its problem and the names of its ``hubs``."""
-    names = ", ".join(f"site_names[{column}]" for column in _site_columns(largest))
-    # The branches are many times larger than their files suggest, so they must not be broadcast.
-    matched = sets.join(_branches(problems).hint("merge"), _BRANCH_KEYS)
-    return matched.selectExpr("*", f"array_distinct(array({names})) AS hubs")
-
-
-def hub_sets(problems: DataFrame, largest: int = MAX_HUBS) -> DataFrame:
-    """Every set of ``hubs`` that could hold a problem's demand, with its ``lower_bound``.
-
-    Here and below, ``largest`` must be at least the greatest ``max_hubs`` among the problems.
-    """
-    named = _with_problem(_bounded_sets(problems, largest), problems, largest)
-    return named.select(*PROBLEM_KEYS, "hubs", "lower_bound")
-
-
-def _with_unit_costs(chosen: DataFrame, largest: int) -> DataFrame:
-    """Narrow a row's ``sites`` to the ``unit_costs`` of its ``hubs``."""
-    rows = (f"get(sites, int(array_position(site_names, get(hubs, {n}))) - 1).unit_costs" for n in range(largest))
-    return chosen.selectExpr(
-        "* EXCEPT (sites, site_names)", f"slice(array({', '.join(rows)}), 1, size(hubs)) AS unit_costs"
-    )
-
-
-def _priced(sets: DataFrame, largest: int, limit: str = "if(is_first, double('inf'), ceiling)") -> DataFrame:
-    """Add each set's ``plan``, a struct that sorts by total cost; null once that is sure to pass ``limit``."""
-    transport = least_transport_cost("demand", "unit_costs", "capacity", F.expr(f"{limit} - fixed_cost"))
-    plan = "struct(fixed_cost + transport_cost AS total_cost, hubs, transport_cost, fixed_cost)"
-    narrow = with_computed(_with_unit_costs(sets, largest), hubs=F.col("hubs"), unit_costs=F.col("unit_costs"))
-    return narrow.withColumn("transport_cost", transport).selectExpr(
-        "*", f"if(transport_cost IS NULL, NULL, {plan}) AS plan"
-    )
-
-
-def _with_first_plans(problems: DataFrame, largest: int) -> DataFrame:
-    """Price the best-bounded set of each branch; the cheapest gives ``first_hubs`` and the ``ceiling``."""
-    chosen = (F.min_by(name, "lower_bound").alias(name) for name in (*_site_columns(largest)[1:], "fixed_cost"))
-    favourites = _bounded_sets(problems, largest).groupBy(*_BRANCH_KEYS).agg(*chosen)
-    priced = _priced(_with_problem(favourites, problems, largest), largest, limit="double('inf')")
-    first_plans = priced.groupBy(*PROBLEM_KEYS).agg(
-        F.expr("min(plan).total_cost AS ceiling"), F.expr("min(plan).hubs AS first_hubs")
-    )
-    return problems.join(first_plans.hint("merge"), PROBLEM_KEYS)
-
-
-def _contenders(problems: DataFrame, largest: int) -> DataFrame:
-    """The set of the first plan, marked ``is_first``, and all sets whose bound leaves room to beat it."""
-    sets = _with_problem(_bounded_sets(problems, largest), _with_first_plans(problems, largest), largest)
-    return sets.selectExpr("*", "hubs = first_hubs AS is_first").where("lower_bound < ceiling OR is_first")
 
+    def __init__(self, problems: DataFrame) -> None:
+        most_hubs = problems.agg(F.max("max_hubs")).first()[0] or 1
+        self._problems = problems
+        self._sites = [f"site_{place}" for place in range(1, most_hubs + 1)]
+
+    def hub_sets(self) -> DataFrame:
+        """Every set of ``hubs`` that could hold its problem's demand, with its ``lower_bound``."""
+        return self._with_problem(self._bounded_sets, self._problems).select(*PROBLEM_KEYS, "hubs", "lower_bound")
+
+    def optimal_plans(self) -> DataFrame:
+        """The least-cost plan of every problem, or the status ``infeasible`` where none exists."""
+        best = self._priced(self._contenders).groupBy(*PROBLEM_KEYS).agg(F.min("plan").alias("plan"))
+        return self._report(best.withColumn("status", F.lit("optimal")))
+
+    def budgeted_plans(self, budget: SearchBudget = SearchBudget()) -> DataFrame:
+        """The best plan within a budget, with proven ``lower_bounds`` and ``upper_bounds`` per round.
+
+        The search starts from the first plan, and each further round prices the next sets in the
+        order of their bounds; the first bound left unpriced limits the optimum from below. No price
+        depends on another, so all that the budget allows are worked out at once.
+        """
+        in_order = Window.partitionBy(*PROBLEM_KEYS).orderBy(F.desc("is_first"), "lower_bound", *self._sites)
+        queue = self._contenders.select(
+            *(*PROBLEM_KEYS, *self._sites, "fixed_cost", "lower_bound", "ceiling"),
+            F.row_number().over(in_order).alias("turn"),
+            F.lead("lower_bound").over(in_order).alias("next_bound"),
+        )
+        due = f"int(1 + ceil((turn - 1) / {budget.sets_per_round}))"
+        affordable = queue.where(f"{due} <= {budget.max_rounds} OR lower_bound * (1 + {budget.max_excess}D) < ceiling")
+        rounds = (
+            self._priced(self._with_problem(affordable, self._problems))
+            .groupBy(*PROBLEM_KEYS, F.expr(f"least({due}, {budget.max_rounds}) AS round_no"))
+            .agg(F.min("plan").alias("plan"), F.expr("max(coalesce(next_bound, double('inf'))) AS bound"))
+        )
+        return self._report(_until_closed(rounds, budget.stop_gap), "n_rounds", "lower_bounds", "upper_bounds")
+
+    @cached_property
+    def _bounded_sets(self) -> DataFrame:
+        """The sets with enough capacity, grown site by site, with ``fixed_cost`` and ``lower_bound``."""
+        sets = _branches(self._problems).selectExpr("*", "1 AS n_hubs", "sites[site_1].fixed_cost AS fixed_cost")
+        for size, (last, added) in enumerate(pairwise(self._sites), start=1):
+            furthest = f"if(n_hubs = {size} AND n_hubs < max_hubs, size(sites) - 1, {last})"
+            sets = sets.selectExpr("*", f"explode(sequence({last}, {furthest})) AS {added}").selectExpr(
+                "* EXCEPT (n_hubs, fixed_cost)",
+                f"n_hubs + int({added} > {last}) AS n_hubs",
+                f"fixed_cost + if({added} > {last}, sites[{added}].fixed_cost, 0) AS fixed_cost",
+            )
+
+        def cheapest_service(place: str) -> str:
+            offers = ", ".join(f"costs_of_{site}[{place}]" for site in self._sites)
+            return f"if({place} < size(demand), demand[{place}] * least(NULL, {offers}), 0)"
+
+        service = " + ".join(cheapest_service(f"start + {offset}") for offset in range(_DESTINATIONS_PER_ROW))
+        return (
+            sets.where("n_hubs * capacity >= total_demand")
+            .selectExpr("*", *(f"sites[{site}].unit_costs AS costs_of_{site}" for site in self._sites))
+            .selectExpr("*", f"explode(sequence(0, size(demand) - 1, {_DESTINATIONS_PER_ROW})) AS start")
+            .groupBy(*PROBLEM_KEYS, *self._sites)
+            .agg(F.expr("max(fixed_cost) AS fixed_cost"), F.expr(f"max(fixed_cost) + sum({service}) AS lower_bound"))
+        )
 
-def _report(problems: DataFrame, found: DataFrame) -> DataFrame:
-    """One row per problem, whether or not a ``plan`` with a ``status`` was found for it."""
-    extras = [name for name in found.columns if name not in (*PROBLEM_KEYS, "plan", "status")]
-    every = problems.select(*PROBLEM_KEYS, "total_demand", "capacity").join(found, PROBLEM_KEYS, "left")
-    return every.selectExpr(
-        *PROBLEM_KEYS,
-        "coalesce(status, 'infeasible') AS status",
-        "total_demand",
-        "capacity",
-        "plan.hubs AS opened_hubs",
-        "array_size(plan.hubs) AS n_hubs",
-        "plan.transport_cost",
-        "plan.fixed_cost",
-        "plan.total_cost",
-        *extras,
-    )
+    @cached_property
+    def _contenders(self) -> DataFrame:
+        """The sets that could beat the first plan, under its cost as their ``ceiling``, and its own set.
+
+        The first plan is the cheapest of the best-bounded sets of each branch.
+        """
+        chosen = (F.min_by(name, "lower_bound").alias(name) for name in (*self._sites[1:], "fixed_cost"))
+        favourites = self._bounded_sets.groupBy(*_BRANCH_KEYS).agg(F.lit(math.inf).alias("ceiling"), *chosen)
+        first_plans = (
+            self._priced(self._with_problem(favourites, self._problems))
+            .groupBy(*PROBLEM_KEYS)
+            .agg(F.expr("min(plan).total_cost AS first_cost"), F.expr("min(plan).hubs AS first_hubs"))
+        )
+        return (
+            self._with_problem(self._bounded_sets, self._problems.join(first_plans, PROBLEM_KEYS))
+            .selectExpr("*", "hubs = first_hubs AS is_first", "if(is_first, double('inf'), first_cost) AS ceiling")
+            .where("lower_bound < ceiling")
+        )
 
+    def _with_problem(self, sets: DataFrame, problems: DataFrame) -> DataFrame:
+        """Give each set the columns of its problem and the names of its ``hubs``."""
+        names = ", ".join(f"sites[{site}].site" for site in self._sites)
+        # The branches are many times larger than their files suggest, so they must not be broadcast.
+        matched = sets.join(_branches(problems).hint("merge"), _BRANCH_KEYS)
+        return matched.selectExpr("*", f"array_distinct(array({names})) AS hubs")
+
+    def _priced(self, sets: DataFrame) -> DataFrame:
+        """Add each set's ``plan``, a struct that sorts by total cost; null if sure to pass its ``ceiling``."""
+        lanes = ", ".join(f"sites[{site}].unit_costs" for site in self._sites)
+        narrow = with_computed(sets, hubs=F.col("hubs"), unit_costs=F.expr(f"slice(array({lanes}), 1, size(hubs))"))
+        transport = least_transport_cost("demand", "unit_costs", "capacity", F.expr("ceiling - fixed_cost"))
+        plan = "struct(fixed_cost + transport_cost AS total_cost, hubs, transport_cost, fixed_cost)"
+        priced = narrow.withColumn("transport_cost", transport)
+        return priced.selectExpr("*", f"if(transport_cost IS NULL, NULL, {plan}) AS plan")
+
+    def _report(self, found: DataFrame, *details: str) -> DataFrame:
+        """One row per problem, whether or not a ``plan`` with a ``status`` was found for it."""
+        return self._problems.join(found, PROBLEM_KEYS, "left").selectExpr(
+            *PROBLEM_KEYS,
+            "coalesce(status, 'infeasible') AS status",
+            "total_demand",
+            "capacity",
+            "plan.hubs AS opened_hubs",
+            "array_size(plan.hubs) AS n_hubs",
+            "plan.transport_cost",
+            "plan.fixed_cost",
+            "plan.total_cost",
+            *details,
+        )
 
-def optimal_plans(problems: DataFrame, largest: int = MAX_HUBS) -> DataFrame:
-    """The least-cost plan of every problem, or the status ``infeasible`` where none exists."""
-    priced = _priced(_contenders(problems, largest), largest)
-    best = priced.groupBy(*PROBLEM_KEYS).agg(F.min("plan").alias("plan"), F.lit("optimal").alias("status"))
-    return _report(problems, best)
 
+def _branches(problems: DataFrame) -> DataFrame:
+    branches = problems.selectExpr("*", "explode(sequence(0, size(sites) - 1)) AS site_1")
+    return branches.repartition(task_count(problems), *_BRANCH_KEYS)
 
-def budgeted_plans(problems: DataFrame, budget: SearchBudget = SearchBudget(), largest: int = MAX_HUBS) -> DataFrame:
-    """The best plan within a budget, with proven ``lower_bounds`` and ``upper_bounds`` per round.
 
-    The search starts from the first plan, and each further round prices the next sets in the order
-    of their bounds; the first bound left unpriced limits the optimum from below. A set's price
-    doesn't depend on earlier sets, so all are priced at once and the trace is cut where it closes.
-    """
-    sites = _site_columns(largest)
-    in_order = Window.partitionBy(*PROBLEM_KEYS).orderBy(F.desc("is_first"), "lower_bound", *sites)
-    queue = (
-        _contenders(problems, largest)
-        .select(*PROBLEM_KEYS, *sites, "fixed_cost", "lower_bound", "ceiling", "is_first")
-        .withColumns({"turn": F.row_number().over(in_order), "next_bound": F.lead("lower_bound").over(in_order)})
-    )
-    due = f"int(1 + ceil((turn - 1) / {budget.sets_per_round}))"
-    affordable = queue.where(f"{due} <= {budget.max_rounds} OR lower_bound * (1 + {budget.max_excess}D) < ceiling")
-    rounds = (
-        _priced(_with_problem(affordable, problems, largest), largest)
-        .groupBy(*PROBLEM_KEYS, F.expr(f"least({due}, {budget.max_rounds}) AS round_no"))
-        .agg(F.min("plan").alias("plan"), F.expr("max(coalesce(next_bound, double('inf'))) AS bound"))
-    )
+def _until_closed(rounds: DataFrame, stop_gap: float) -> DataFrame:
+    """Follow each problem's rounds up to the first whose best plan is within ``stop_gap`` of its bound."""
     traces = rounds.groupBy(*PROBLEM_KEYS).agg(
         F.expr("sort_array(collect_list(struct(round_no, plan, bound))) AS trace")
     )
     best_so_far = F.expr("transform(trace, (_, n) -> array_min(slice(trace, 1, n + 1).plan))")
     searched = with_computed(traces, leaders=best_so_far)
-    closed = f"zip_with(leaders, trace, (plan, round) -> plan.total_cost - round.bound <= {budget.stop_gap}D)"
-    found = with_computed(searched, closed_at=F.expr(f"int(array_position({closed}, true))")).selectExpr(
+    closed = f"zip_with(leaders, trace, (plan, round) -> plan.total_cost - round.bound <= {stop_gap}D)"
+    return with_computed(searched, closed_at=F.expr(f"int(array_position({closed}, true))")).selectExpr(
         *PROBLEM_KEYS,
         "if(closed_at > 0, 'optimal', 'feasible') AS status",
         "if(closed_at > 0, closed_at, size(trace)) AS n_rounds",
@@ -193,44 +185,3 @@ def budgeted_plans(problems: DataFrame, budget: SearchBudget = SearchBudget(), l
         "transform(slice(trace, 1, n_rounds), round -> least(round.bound, plan.total_cost)) AS lower_bounds",
         "slice(leaders, 1, n_rounds).total_cost AS upper_bounds",
     )
-    return _report(problems, found)
-
-
-def with_flows(problems: DataFrame, hubs: DataFrame, largest: int = MAX_HUBS) -> DataFrame:
-    """Add the cheapest ``flows`` by hub and destination, and their ``transport_cost``.
-
-    ``hubs`` gives the open ``hubs`` per network or per problem. A problem whose demand they cannot
-    hold is left out.
-    """
-    keys = [name for name in PROBLEM_KEYS if name in hubs.columns]
-    chosen = problems.join(hubs.hint("merge"), keys).where("array_size(hubs) * capacity >= total_demand")
-    flows = least_cost_flows("demand", "unit_costs", "capacity")
-    solved = with_computed(_with_unit_costs(chosen, largest), flows=flows)
-    lane_costs = "zip_with(flatten(flows), flatten(unit_costs), (m3, cost) -> m3 * cost)"
-    return solved.selectExpr("*", f"aggregate({lane_costs}, 0D, (so_far, cost) -> so_far + cost) AS transport_cost")
-
-
-def flows_by_lane(solved: DataFrame) -> DataFrame:
-    """One row per open hub and destination with demand, with its ``volume``, which may be 0."""
-    by_hub = solved.selectExpr("*", "posexplode(hubs) AS (hub_no, hub)")
-    lanes = by_hub.selectExpr("*", "posexplode(destinations) AS (place, destination)").where("demand[place] > 0")
-    return lanes.selectExpr(
-        *PROBLEM_KEYS,
-        "hub",
-        "destination",
-        "unit_costs[hub_no][place] AS unit_cost",
-        "flows[hub_no][place] AS volume",
-        "transport_cost",
-    )
-
-
-def flows_by_destination(solved: DataFrame) -> DataFrame:
-    """One row per destination with ``demand``, with the ``hubs`` that serve it and their ``volumes``."""
-    wanting = solved.selectExpr("*", "posexplode(destinations) AS (place, destination)").where("demand[place] > 0")
-    shares = "filter(zip_with(hubs, flows, (hub, flow) -> struct(hub, flow[place] AS m3)), share -> share.m3 > 0)"
-    return wanting.selectExpr("*", f"{shares} AS shares").selectExpr(
-        "* EXCEPT (hubs, demand, destinations, flows, unit_costs, shares, place)",
-        "demand[place] AS demand",
-        "shares.hub AS hubs",
-        "shares.m3 AS volumes",
-    )

@@ -12,6 +12,7 @@ from lanewise.forecasting import Forecaster
 from lanewise.forecasting.training import learned_forecast
 from lanewise.functions.numbers import percent_gap
 from lanewise.operators.freight import DEFAULT_RATE
+from lanewise.operators.hub_flows import flows_by_destination, flows_by_lane, with_flows
 from lanewise.operators.hub_inputs import (
     MAX_HUBS,
     PROBLEM_KEYS,
@@ -22,15 +23,7 @@ from lanewise.operators.hub_inputs import (
     shipping_costs,
     with_capacity,
 )
-from lanewise.operators.hub_search import (
-    SearchBudget,
-    budgeted_plans,
-    flows_by_destination,
-    flows_by_lane,
-    hub_sets,
-    optimal_plans,
-    with_flows,
-)
+from lanewise.operators.hub_search import HubSearch, SearchBudget
 from lanewise.operators.paths import point_forecasts
 from lanewise.operators.windows import route_steps
 from lanewise.plans.orders import read_centres
@@ -87,19 +80,19 @@ def read_problems(spark: SparkSession, data_dir: str, hub_limits: Sequence[int]
 
 def hub_set_bounds(spark: SparkSession, data_dir: str, max_hubs: int = MAX_HUBS) -> DataFrame:
     """List every hub set that could hold a month's demand, with a lower bound on its cost."""
-    sets = hub_sets(read_problems(spark, data_dir, [max_hubs]), max_hubs)
+    sets = HubSearch(read_problems(spark, data_dir, [max_hubs])).hub_sets()
     return sets.selectExpr(*_MONTH, "array_join(hubs, ',') AS hub_set", "size(hubs) AS n_hubs", "lower_bound")
 
 
 def allocate_demand(spark: SparkSession, data_dir: str, max_hubs: int = MAX_HUBS) -> DataFrame:
     """Split each month's demand over a network's busiest origins at the least cost within capacity."""
     hubs = busiest_sites(_future_paths(spark, data_dir), max_hubs)
-    return flows_by_lane(with_flows(read_problems(spark, data_dir, [max_hubs]), hubs, max_hubs)).drop("max_hubs")
+    return flows_by_lane(with_flows(read_problems(spark, data_dir, [max_hubs]), hubs)).drop("max_hubs")
 
 
 def plan_hubs(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_hubs: int = MAX_HUBS) -> DataFrame:
     """Choose the provably cheapest hubs for every network and month, and write the plans."""
-    plans = materialize(optimal_plans(read_problems(spark, data_dir, [max_hubs]), max_hubs).select(*_MONTH, *_PLAN))
+    plans = materialize(HubSearch(read_problems(spark, data_dir, [max_hubs])).optimal_plans().select(*_MONTH, *_PLAN))
     write_csv(plans, output_folder(spark, output_dir), "hub_plans")
     return plans
 
@@ -112,7 +105,7 @@ def plan_hubs_budgeted(
     budget: SearchBudget = SearchBudget(),
 ) -> DataFrame:
     """Search for hub plans within a budget, with proven cost bounds along the way, and write them."""
-    found = budgeted_plans(read_problems(spark, data_dir, [max_hubs]), budget, max_hubs)
+    found = HubSearch(read_problems(spark, data_dir, [max_hubs])).budgeted_plans(budget)
     columns = ["capacity", "status", "opened_hubs", "total_cost", "n_rounds", "lower_bounds", "upper_bounds"]
     plans = materialize(found.selectExpr(*_MONTH, "total_cost IS NOT NULL AS solvable", *columns))
     write_csv(plans, output_folder(spark, output_dir), "budgeted_hub_plans")
@@ -122,8 +115,8 @@ def plan_hubs_budgeted(
 def hub_plan_flows(spark: SparkSession, data_dir: str, max_hubs: int = MAX_HUBS) -> DataFrame:
     """Say which hubs serve each destination, and with how much, in every least-cost plan."""
     problems = read_problems(spark, data_dir, [max_hubs])
-    plans = optimal_plans(problems, max_hubs).selectExpr(*PROBLEM_KEYS, "opened_hubs AS hubs", "total_cost")
-    served = flows_by_destination(with_flows(problems, plans, max_hubs))
+    plans = HubSearch(problems).optimal_plans().selectExpr(*PROBLEM_KEYS, "opened_hubs AS hubs", "total_cost")
+    served = flows_by_destination(with_flows(problems, plans))
     return served.select(*_MONTH, "destination", "demand", "hubs", "volumes", "total_cost")
 
 
@@ -134,14 +127,14 @@ def compare_plans(
 
     The solvers run one after the other; ``seconds`` is what each took for all problems together.
     """
-    problems = read_problems(spark, data_dir)
+    search = HubSearch(read_problems(spark, data_dir))
 
-    def timed(solver: str, search: DataFrame) -> DataFrame:
+    def timed(solver: str, found: DataFrame) -> DataFrame:
         started = time.perf_counter()
-        plans = materialize(search.select(*_MONTH, F.lit(solver).alias("solver"), *_PLAN))
+        plans = materialize(found.select(*_MONTH, F.lit(solver).alias("solver"), *_PLAN))
         return plans.withColumn("seconds", F.lit(time.perf_counter() - started))
 
-    exact, budgeted = timed("exact", optimal_plans(problems)), timed("budgeted", budgeted_plans(problems, budget))
+    exact, budgeted = timed("exact", search.optimal_plans()), timed("budgeted", search.budgeted_plans(budget))
     optimum = exact.selectExpr(*_MONTH, "n_hubs AS exact_hubs", "total_cost AS exact_cost")
     both = exact.unionByName(budgeted).join(optimum, _MONTH)
     both = both.withColumn("gap_pct", percent_gap(F.col("total_cost"), F.col("exact_cost")))
@@ -156,7 +149,7 @@ def compare_plans(
 def hub_limit_sweep(spark: SparkSession, data_dir: str, most_hubs: int = MAX_HUBS) -> DataFrame:
     """Show each month's least cost under every limit on the number of hubs, all in one search."""
     problems = read_problems(spark, data_dir, range(1, most_hubs + 1))
-    return optimal_plans(problems, most_hubs).select(*PROBLEM_KEYS, "capacity", "total_cost")
+    return HubSearch(problems).optimal_plans().select(*PROBLEM_KEYS, "capacity", "total_cost")
 
 
 def panel_to_hub_plan(
@@ -177,4 +170,4 @@ def panel_to_hub_plan(
 def plans_for(forecasts: DataFrame, centres: DataFrame, rate: float) -> DataFrame:
     """The optimal plans for the ``yhat`` of each ``network_id``, ``unique_id`` and weekly ``step``."""
     months = with_capacity(monthly_totals(monthly_demand(forecasts)))
-    return optimal_plans(planning_problems(months, shipping_costs(forecasts, centres, rate)))
+    return HubSearch(planning_problems(months, shipping_costs(forecasts, centres, rate))).optimal_plans()

@@ -61,16 +61,6 @@ def children(spark: SparkSession, folder: str) -> list[Entry]:
     )
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, or none if it is absent. Unlike ``children``, it is quick for thousands."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
-    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
-
-
 def walk(spark: SparkSession, folder: str) -> Iterator[Entry]:
     """Every entry below ``folder``, in sorted path order."""
     for entry in children(spark, folder):

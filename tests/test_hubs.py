@@ -8,8 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from lanewise.operators.hub_flows import flows_by_lane, with_flows
 from lanewise.operators.hub_inputs import monthly_totals, planning_problems
-from lanewise.operators.hub_search import SearchBudget, flows_by_lane, hub_sets, optimal_plans, with_flows
+from lanewise.operators.hub_search import HubSearch, SearchBudget
 from lanewise.operators.transport import cheapest_flows
 from lanewise.plans import hubs
 from lanewise.plans.hubs_sql import PERIOD_DEMAND, SHIPPING_COST_MATRIX
@@ -109,10 +110,10 @@ def test_a_worked_plan_splits_one_destination(spark):
             spark, "network_id int, site string, destination string, unit_cost double, fixed_cost double", lanes
         ),
     )
-    assert rows_of(hub_sets(problem, 2), "lower_bound", "hubs")[0] == (18, ["a", "b"])
-    plan = optimal_plans(problem, 2).selectExpr("network_id", "opened_hubs AS hubs", "total_cost")
+    assert rows_of(HubSearch(problem).hub_sets(), "lower_bound", "hubs")[0] == (18, ["a", "b"])
+    plan = HubSearch(problem).optimal_plans().selectExpr("network_id", "opened_hubs AS hubs", "total_cost")
     assert rows_of(plan) == [(1, ["a", "b"], 20)]
-    flows = rows_of(flows_by_lane(with_flows(problem, plan, 2)), "hub", "destination", "volume")
+    flows = rows_of(flows_by_lane(with_flows(problem, plan)), "hub", "destination", "volume")
     assert flows == [("a", "x", 5), ("a", "y", 0), ("b", "x", 1), ("b", "y", 2)]
 
 
