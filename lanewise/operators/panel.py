@@ -22,13 +22,15 @@ ROW_ID = "_row_id"
 
 
 @dataclass(frozen=True)
-class DensityRule:
-    """How much a route must have shipped to be worth forecasting."""
+class SplitRule:
+    """How much a route must have shipped to be worth forecasting, and how many weeks are held out."""
 
     min_active_weeks: int = 32
     min_density: float = 0.5
     recent_weeks: int = 12
     min_recent_weeks: int = 4
+    val_weeks: int = 4
+    test_weeks: int = 4
 
 
 def series_keys(frame: DataFrame) -> list[str]:
@@ -62,7 +64,7 @@ def _day(day: date | None) -> str:
     return f"DATE '{day}'" if day else "CAST(NULL AS date)"
 
 
-def route_activity(weekly: DataFrame, as_of: date | None, rule: DensityRule = DensityRule()) -> DataFrame:
+def route_activity(weekly: DataFrame, as_of: date | None, rule: SplitRule = SplitRule()) -> DataFrame:
     """One row per series on how long, densely and recently it had shipped by ``as_of``, and all its ``weeks``."""
     known = f"FILTER (WHERE ds <= {_day(as_of)})"
     recent_from = f"{_day(as_of)} - {DAYS_PER_WEEK * (rule.recent_weeks - 1)}"
@@ -94,7 +96,7 @@ def fill_gaps(routes: DataFrame, latest: date | None, fill: float = 0.0) -> Data
     return with_computed(with_computed(routes, weeks=F.expr(on_grid)), volumes=volumes).drop("weeks")
 
 
-def split_by_date(routes: DataFrame, latest: date | None, val_weeks: int = 4, test_weeks: int = 4) -> DataFrame:
+def split_by_date(routes: DataFrame, latest: date | None, rule: SplitRule = SplitRule()) -> DataFrame:
     """Add ``n_train``, ``n_val`` and ``n_test``: the last weeks up to ``latest`` are test, those before val."""
 
     def weeks_before_the_last(count: int) -> str:
@@ -103,19 +105,13 @@ def split_by_date(routes: DataFrame, latest: date | None, val_weeks: int = 4, te
 
     return routes.selectExpr(
         "*",
-        f"{weeks_before_the_last(val_weeks + test_weeks)} AS n_train",
-        f"{weeks_before_the_last(test_weeks)} - n_train AS n_val",
+        f"{weeks_before_the_last(rule.val_weeks + rule.test_weeks)} AS n_train",
+        f"{weeks_before_the_last(rule.test_weeks)} - n_train AS n_val",
         "size(volumes) - n_train - n_val AS n_test",
     )
 
 
-def dense_series(
-    panel: DataFrame,
-    rule: DensityRule = DensityRule(),
-    val_weeks: int = 4,
-    test_weeks: int = 4,
-    as_of: date | None = None,
-) -> DataFrame:
+def dense_series(panel: DataFrame, rule: SplitRule = SplitRule(), as_of: date | None = None) -> DataFrame:
     """One row per dense series that is in all three splits: its gap-free ``volumes`` and split sizes.
 
     Density is judged on the whole panel. An earlier ``as_of`` keeps held-out weeks from swaying it.
@@ -124,7 +120,7 @@ def dense_series(
     # Moving the rows as they are is cheaper than moving many one-week lists.
     weekly = weekly_totals(panel).repartition(*keys)
     dense = route_activity(weekly, as_of or latest, rule).where("is_dense").select(*keys, "first_ds", "weeks")
-    split = split_by_date(fill_gaps(dense, latest), latest, val_weeks, test_weeks)
+    split = split_by_date(fill_gaps(dense, latest), latest, rule)
     return split.where("least(n_train, n_val, n_test) > 0")
 
 

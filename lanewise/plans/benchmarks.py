@@ -140,7 +140,6 @@ def benchmark_datasets(
     model_name: str | None = None,
     scaler: str = "none",
     context_limit: int = CONTEXT_LIMIT,
-    waves: int = 1,
 ) -> DataFrame:
     """Backtest a model on every dataset, storing predictions and scores; a restart skips scored datasets."""
     forecaster, name = in_style(model, style, scaler), _name_of(model, model_name)
@@ -158,7 +157,7 @@ def benchmark_datasets(
         )
 
     store = DatasetStore(spark, f"{output_folder(spark, output_dir)}/{name}/{style}/{scaler}/context_{context_limit}")
-    store.fill(read_records(spark, data_dir), write, waves)
+    store.fill(read_records(spark, data_dir), write)
     return store.read("scores", DATASET_SCORES).drop("model_name", "pred_style", "run_key")
 
 
@@ -171,7 +170,6 @@ def context_horizon_sweep(
     model_name: str | None = None,
     scaler: str = "none",
     lengths: Sequence[int] = SWEEP_LENGTHS,
-    waves: int = 1,
 ) -> DataFrame:
     """Score a model by context length and horizon on every dataset; a restart skips swept datasets."""
     predict = styled(model, style, scaler)
@@ -187,7 +185,7 @@ def context_horizon_sweep(
 
     run = f"{_name_of(model, model_name)}/{style}/{scaler}/sweep_{zlib.crc32(str(sorted(lengths)).encode()):08x}"
     store = DatasetStore(spark, f"{output_folder(spark, output_dir)}/{run}")
-    store.fill(read_records(spark, data_dir, spread=False), write, waves)
+    store.fill(read_records(spark, data_dir, spread=False), write)
     return store.read("scores", SWEEP_SCORES).drop("run_key")
 
 

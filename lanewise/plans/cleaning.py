@@ -36,7 +36,15 @@ __all__ = [
 ]
 
 PARTY_TABLES = {"customer": "shop_customers", "seller": "sellers"}
-_COUNTS = "table_name string, rows_in bigint, rows_out bigint"
+_FIGURES = pa.schema(
+    {
+        "table_name": pa.string(),
+        "rows_in": pa.int64(),
+        "rows_out": pa.int64(),
+        "missing": pa.map_(pa.string(), pa.int64()),
+        "output": pa.string(),
+    }
+)
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,14 +122,13 @@ def normalize_archive(spark: SparkSession, input_dir: str, output_dir: str, mult
         written = Observation()
         cleaned = clean_counting_copies(table).observe(written, *quality_figures(table.columns))
         output = write_csv(cleaned.drop(COPIES), output_dir, name)
-        return {"table_name": name, **written.get, "missing": list(written.get["missing"].items()), "output": output}
+        return {"table_name": name, **written.get, "output": output}
 
     if input_dir.rstrip("/") == output_dir.rstrip("/"):
         raise ValueError("The cleaned files would take the place of the raw ones; choose another output folder")
     figures = run_together(spark, *(partial(clean_file, *found) for found in list_csv(spark, input_dir).items()))
-    kinds = [pa.string(), pa.int64(), pa.int64(), pa.map_(pa.string(), pa.int64()), pa.string()]
     report = (
-        spark.createDataFrame(pa.Table.from_pylist(figures, pa.schema(zip(figures[0], kinds))))
+        spark.createDataFrame(pa.Table.from_pylist(figures, _FIGURES))
         .withColumn("worst", most_missing())
         .selectExpr(
             "table_name",
@@ -132,5 +139,5 @@ def normalize_archive(spark: SparkSession, input_dir: str, output_dir: str, mult
             "output",
         )
     )
-    path = write_json(report.coalesce(1), output_dir, "quality_report")
-    return spark.read.schema(f"{_COUNTS}, duplicates_removed bigint").json(path)
+    path = write_json(report.orderBy("table_name"), output_dir, "quality_report")
+    return spark.read.schema(report.schema).json(path).drop("top_missing_percent", "output")

@@ -17,7 +17,7 @@ from lanewise.forecasting.models import trend_line
 from lanewise.forecasting.scoring import model_forecaster
 from lanewise.operators.freight import line_rates, typical_rate
 from lanewise.operators.order_lines import CUTOFF, LineLookups, valid_orders
-from lanewise.operators.panel import SPLITS, DensityRule, pack_splits, route_windows
+from lanewise.operators.panel import SPLITS, SplitRule, pack_splits, route_windows
 from lanewise.operators.shop import read_as_written
 from lanewise.plans.hubs import plans_for
 from lanewise.plans.orders import read_shop, write_mappings, write_panel, write_regions
@@ -25,7 +25,7 @@ from lanewise.plans.panels import read_panel, read_splits, write_splits
 from lanewise.plans.routes import FUTURE_WEEKS, future_rows
 from lanewise.runtime import materialize, output_folder, run_together
 from lanewise.sources.csv_files import read_csv
-from lanewise.sources.files import is_complete
+from lanewise.sources.files import is_complete, make_way
 from lanewise.sources.schemas import REGIONS
 from lanewise.sources.sinks import write_csv
 from lanewise.sources.tables import read_table
@@ -41,6 +41,9 @@ def _run_stages(spark: SparkSession, folder: str, resume: bool, *stages: _Stage)
     for number, (outputs, _) in enumerate(stages, start=1):
         if resume and all(is_complete(spark, f"{folder}/{name}.csv") for name in outputs):
             done = number
+    # An older run's files go first, or a later resume would take them for this run's.
+    for name in (name for outputs, _ in stages[done:] for name in outputs):
+        make_way(spark, f"{folder}/{name}.csv")
     for _, run in stages[done:]:
         run()
 
@@ -51,7 +54,7 @@ def orders_to_splits(
     processed_dir: str | None = None,
     resume: bool = False,
     cutoff: str = CUTOFF,
-    rule: DensityRule = DensityRule(),
+    rule: SplitRule = SplitRule(),
 ) -> DataFrame:
     """Go from raw exports to region mappings, a weekly panel, and train, validation and test files."""
     folder = output_folder(spark, processed_dir)
@@ -86,7 +89,7 @@ def orders_to_hub_plan(
     forecaster: Forecaster | None = None,
     resume: bool = False,
     cutoff: str = CUTOFF,
-    rule: DensityRule = DensityRule(),
+    rule: SplitRule = SplitRule(),
 ) -> DataFrame:
     """Go from raw exports to six monthly hub plans, at the freight rate that the shop's own orders paid.
 

@@ -119,7 +119,7 @@ def position_features(spark: SparkSession, data_dir: str, width: int = 36) -> Da
 
 
 def store_benchmark_series(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, context_limit: int = CONTEXT_LIMIT, waves: int = 1
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, context_limit: int = CONTEXT_LIMIT
 ) -> DataFrame:
     """Store each series' recent values in a folder per dataset, skipping datasets that are there already.
 
@@ -130,5 +130,5 @@ def store_benchmark_series(
         folder_per_value(recent_records(records, context_limit), "dataset").parquet(f"{folder}/series")
 
     store = DatasetStore(spark, output_folder(spark, store_dir))
-    store.fill(read_records(spark, data_dir, spread=False), write, waves)
+    store.fill(read_records(spark, data_dir, spread=False), write)
     return recent_points(store.read("series", STORED_RECORDS)).select("series_id", "dataset", "pos", "ts", "y")

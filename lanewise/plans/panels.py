@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lanewise.operators.panel import (
     ROW_ID,
     SPLITS,
-    DensityRule,
+    SplitRule,
     dense_series,
     latest_date,
     route_activity,
@@ -48,7 +48,7 @@ def read_panel(spark: SparkSession, path: str, required: Sequence[str] = ("uniqu
     return panel
 
 
-def checked_series(panel: DataFrame, rule: DensityRule = DensityRule()) -> DataFrame:
+def checked_series(panel: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
     """The stored ``dense_series`` of a panel; if there are none, an error that says why."""
     series = materialize(dense_series(panel, rule))
     if not series.isEmpty():
@@ -65,7 +65,7 @@ def _one_split(splits: DataFrame, name: str) -> DataFrame:
     return splits.where(F.col("split_name") == name).drop("split_name")
 
 
-def write_splits(panel: DataFrame, folder: str, rule: DensityRule = DensityRule()) -> DataFrame:
+def write_splits(panel: DataFrame, folder: str, rule: SplitRule = SplitRule()) -> DataFrame:
     """Write ``train.csv``, ``val.csv``, ``test.csv`` and ``split_stats.csv``, and return the splits."""
     series = checked_series(panel, rule)
     splits = split_rows(series)
@@ -89,13 +89,13 @@ def load_panel(spark: SparkSession, root: str, file_name: str = "route_panel.csv
     return weekly_totals(read_panel(spark, find_by_name(spark, root, file_name)))
 
 
-def route_stats(spark: SparkSession, data_dir: str, rule: DensityRule = DensityRule()) -> DataFrame:
+def route_stats(spark: SparkSession, data_dir: str, rule: SplitRule = SplitRule()) -> DataFrame:
     """Measure how long, densely and recently each route has shipped, and flag those worth forecasting."""
     panel = read_table(spark, data_dir, "route_panel")
     return route_activity(weekly_totals(panel), latest_date(panel), rule).drop("weeks")
 
 
-def split_stats(spark: SparkSession, data_dir: str, rule: DensityRule = DensityRule()) -> DataFrame:
+def split_stats(spark: SparkSession, data_dir: str, rule: SplitRule = SplitRule()) -> DataFrame:
     """Report the size and sparsity of the train, validation and test sets."""
     return split_sizes(dense_series(read_table(spark, data_dir, "route_panel"), rule))
 
@@ -113,7 +113,7 @@ def multivariate_windows(spark: SparkSession, data_dir: str, horizon: int = 4) -
 
 
 def build_dense_splits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: DensityRule = DensityRule()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: SplitRule = SplitRule()
 ) -> DataFrame:
     """Keep a sparse panel's dense routes, fill their gaps and write train, validation and test sets."""
     return write_splits(read_table(spark, data_dir, "route_panel"), output_folder(spark, output_dir), rule)

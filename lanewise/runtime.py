@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -37,13 +37,13 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or shared_folder(spark, "output")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once into a shared Parquet table and read it back.
 
     Unlike a cache, the table outlives lost executors, so everything downstream sees the same rows.
     It is removed when the application ends.
     """
-    return _store(frame, shared_folder(frame.sparkSession, "intermediate"))
+    return _store(frame, shared_folder(frame.sparkSession, "intermediate"), partition_by)
 
 
 @contextmanager
@@ -58,9 +58,9 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
         system.delete(path, True)
 
 
-def _store(frame: DataFrame, new_folder: str) -> DataFrame:
+def _store(frame: DataFrame, new_folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     system, path = files.locate(frame.sparkSession, new_folder)
-    frame.write.parquet(new_folder)
+    frame.write.parquet(new_folder, partitionBy=list(partition_by))
     system.deleteOnExit(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(new_folder)
 

@@ -6,17 +6,20 @@ folders, so an interrupted write is invisible and a retry is safe. Each store ha
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lanewise.runtime import materialize, run_together
 from lanewise.sources import files
 from lanewise.sources.csv_files import conform
 from lanewise.sources.sinks import folder_column, folder_name
@@ -128,26 +131,28 @@ class DatasetStore:
     spark: SparkSession
     path: str
 
+    datasets_per_wave = 2_000
+    most_waves = 32
+
     def datasets(self) -> DataFrame:
         """The names of the datasets that are stored in full."""
         return self.read("datasets", "dataset string")
 
-    def fill(self, records: DataFrame, write: Callable[[DataFrame, str], None], waves: int = 1) -> None:
+    def fill(self, records: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
         """Have ``write(records, folder)`` store its tables for all datasets that are still absent.
 
-        The datasets are dealt into ``waves`` that complete one after another. More waves lose
-        less work to a stop, at the price of a scan of ``records`` each.
+        Many datasets are dealt into waves that complete one after another, so a stop loses only one.
         """
-        if waves < 1:
-            raise ValueError("waves must be at least 1")
         pending = records.join(self.datasets(), "dataset", "left_anti")
-        for wave in range(waves):
-            share = pending.where(F.pmod(F.xxhash64("dataset"), waves) == wave) if waves > 1 else pending
-            if share.isEmpty():
-                continue
+        n_waves = min(math.ceil(pending.select("dataset").distinct().count() / self.datasets_per_wave), self.most_waves)
+        waves = [pending] * n_waves
+        if n_waves > 1:
+            dealt = materialize(pending.withColumn("wave", F.pmod(F.xxhash64("dataset"), n_waves)), ["wave"])
+            waves = [dealt.where(F.col("wave") == number).drop("wave") for number in range(n_waves)]
+        for wave in waves:
             with new_delivery(self.spark, self.path, "datasets") as delivery:
-                write(share, delivery.folder)
-                share.select("dataset").distinct().write.parquet(f"{delivery.folder}/datasets")
+                names = partial(wave.select("dataset").distinct().write.parquet, f"{delivery.folder}/datasets")
+                run_together(self.spark, partial(write, wave, delivery.folder), names)
 
     def read(self, table: str, schema: str) -> DataFrame:
         """One of the stored tables, over all datasets."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise.cli import JOBS, build_parser, main
 from lanewise.forecasting.baselines import seasonal_naive
+from lanewise.operators.panel import SplitRule
 from lanewise.plans import cleaning, end_to_end, hubs, orders
 from lanewise.plans.orders_sql import FREIGHT_RATE, WEEKLY_PANEL
 from lanewise.sources.csv_files import read_csv
@@ -119,9 +120,10 @@ def test_orders_lead_to_optimal_hub_plans_and_a_rerun_can_resume(spark, shop, tm
     assert rewritten == ["future_forecast", "hub_plans"]
 
 
-def test_splitting_resumes_from_the_written_panel(spark, shop, tmp_path):
+def test_splitting_resumes_from_the_written_panel_and_not_from_an_older_run(spark, shop, tmp_path):
+    end_to_end.orders_to_splits(spark, shop, str(tmp_path), cutoff="2018-08-06")
     with pytest.raises(ValueError, match="No route is dense"):
-        end_to_end.orders_to_splits(spark, shop, str(tmp_path), rule=end_to_end.DensityRule(min_active_weeks=99))
+        end_to_end.orders_to_splits(spark, shop, str(tmp_path), rule=SplitRule(min_active_weeks=99))
     splits = end_to_end.orders_to_splits(spark, str(tmp_path / "no raw tables"), str(tmp_path), resume=True)
     totals = run_sql(WEEKLY_PANEL, shop).to_pandas().groupby("unique_id").y.sum()
     assert dict(rows_of(splits.groupBy("unique_id").sum("y"))) == pytest.approx(totals.to_dict())
@@ -138,9 +140,10 @@ def test_a_panel_is_forecast_and_planned(spark, tmp_path):
 
 
 def test_the_command_line_offers_every_job(capsys):
+    parser = build_parser()
     for name in JOBS:
         with pytest.raises(SystemExit):
-            build_parser().parse_args([name, "--help"])
+            parser.parse_args([name, "--help"])
         assert "--save" in capsys.readouterr().out
 
 

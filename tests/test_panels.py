@@ -1,18 +1,19 @@
 """Panels, their splits and their accuracy figures, on cases small enough to work by hand."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
 
 from lanewise.forecasting.baselines import seasonal_naive
 from lanewise.operators.accuracy import key_figures, route_scores
-from lanewise.operators.panel import DensityRule, dense_series, pack_splits, route_windows, split_rows
+from lanewise.operators.panel import SplitRule, dense_series, pack_splits, route_windows, split_rows
 from lanewise.plans import panels, routes
 from lanewise.sources.schemas import TABLES
 from tests.odd_rows import LAST_WEEK, weeks_back
 from tests.support import make_frame, read_written_csv, rows_of, write_tables
 
-ANY_ROUTE = DensityRule(min_active_weeks=1, min_density=0, min_recent_weeks=0)
+ANY_ROUTE = SplitRule(min_active_weeks=1, min_density=0, min_recent_weeks=0)
 
 
 def route(name, volumes, last=LAST_WEEK):
@@ -25,7 +26,7 @@ def panel_of(spark, rows):
 
 def test_gaps_are_filled_up_to_the_last_week_of_any_route(spark):
     rows = [*route("a", [2, None, 3, None]), (1, "a", LAST_WEEK - timedelta(days=2), 9.0), *route("too young", [1, 1])]
-    series = dense_series(panel_of(spark, rows), ANY_ROUTE, val_weeks=1, test_weeks=1)
+    series = dense_series(panel_of(spark, rows), replace(ANY_ROUTE, val_weeks=1, test_weeks=1))
     expected = zip(["a"] * 4, weeks_back(4), [2, 0, 3, 0], ["train", "train", "val", "test"])
     assert rows_of(split_rows(series).drop("network_id")) == list(expected)
     assert rows_of(pack_splits(split_rows(series))) == rows_of(series)
@@ -74,7 +75,7 @@ def test_splits_are_written_sorted_with_their_sizes(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("volumes", "rule", "message"),
-    [([-1], ANY_ROUTE, "empty"), ([1] * 31, DensityRule(), "No route is dense"), ([1] * 8, ANY_ROUTE, "train, val")],
+    [([-1], ANY_ROUTE, "empty"), ([1] * 31, SplitRule(), "No route is dense"), ([1] * 8, ANY_ROUTE, "train, val")],
 )
 def test_a_panel_without_splits_is_an_error(spark, volumes, rule, message):
     with pytest.raises(ValueError, match=message):

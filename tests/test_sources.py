@@ -146,7 +146,8 @@ def test_a_failed_upsert_leaves_no_trace(spark, tmp_path):
     assert table.read().count() == 8
 
 
-def test_a_stopped_store_keeps_finished_waves_and_redoes_the_rest(spark, tmp_path):
+def test_a_stopped_store_keeps_finished_waves_and_redoes_the_rest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DatasetStore, "datasets_per_wave", 7)
     names = ["a", "b", "c", "d", "e", "", "007", "Odd/Set=é"]
     records = make_frame(spark, "dataset string, n int", [(name, n) for name in names for n in range(2)])
     store, written = DatasetStore(spark, str(tmp_path)), []
@@ -158,7 +159,7 @@ def test_a_stopped_store_keeps_finished_waves_and_redoes_the_rest(spark, tmp_pat
             raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        store.fill(records, write, waves=2)
+        store.fill(records, write)
     assert {row.dataset for row in store.read("rows", "dataset string").collect()} == written[0]
     store.fill(records, write)
     store.fill(records, write)
