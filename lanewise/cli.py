@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass
@@ -80,6 +81,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or show its first rows."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("lanewise").setLevel(logging.INFO)
     job = JOBS[options["job"]]
     values = {name: _value_of(name, kind, options) for name, kind, _ in _parameters(job)}
     result = job(get_session(options["master"]), **values)

@@ -61,10 +61,11 @@ def _median(values: Column) -> Column:
 
 
 def _without(gaps: str, values: str) -> Column:
-    """``values`` with a null at each of the ascending positions ``gaps``, built run by run."""
+    """``values`` with a null at each of the ascending positions ``gaps``, by a mask that is built run by run."""
     runs = f"""zip_with(array_prepend({gaps}, -1), array_append({gaps}, size({values})),
-        (gap, next_gap) -> concat(array(NULL), slice({values}, gap + 2, next_gap - gap - 1)))"""
-    return F.expr(f"slice(flatten({runs}), 2, size({values}))")
+        (gap, next_gap) -> array_append(array_repeat(true, next_gap - gap - 1), false))"""
+    mask = f"slice(flatten({runs}), 1, size({values}))"
+    return F.expr(f"zip_with({values}, {mask}, (value, kept) -> if(kept, value, NULL))")
 
 
 def in_style(model: Model, style: str, scaler: str = "min_max") -> Forecaster:

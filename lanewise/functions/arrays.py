@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,11 +57,12 @@ def quantile_of_sorted(ordered: Column, probability: float) -> Column:
 
 def block_sums(values: Column, size: int) -> Column:
     """Totals of ``size`` consecutive values, counted from the end; a short oldest block is dropped."""
-    skipped = F.size(values) % size
-    return F.transform(
-        positions(F.floor(F.size(values) / size)),
-        lambda block: total(F.slice(values, skipped + block * size + 1, size)),
-    )
+
+    def block_total(block: Column) -> Column:
+        first = (F.size(values) % size + block * size).cast("int")
+        return reduce(add, (F.get(values, first + offset) for offset in range(size)))
+
+    return F.transform(positions(F.floor(F.size(values) / size)), block_total)
 
 
 def absolute_changes(values: Column, lag: Column | int) -> Column:

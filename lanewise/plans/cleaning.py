@@ -17,7 +17,7 @@ from lanewise.operators.cleaning import (
     quality_figures,
 )
 from lanewise.operators.order_lines import DEFAULT_VOLUME_CM3, measured_volumes
-from lanewise.runtime import run_together
+from lanewise.runtime import output_folder, run_together
 from lanewise.sources.csv_files import list_csv, read_csv
 from lanewise.sources.schemas import PRODUCT_MEASURES, SHOP_EXPORTS
 from lanewise.sources.sinks import write_csv, write_json
@@ -124,7 +124,8 @@ def normalize_archive(spark: SparkSession, input_dir: str, output_dir: str, mult
         output = write_csv(cleaned.drop(COPIES), output_dir, name)
         return {"table_name": name, **written.get, "output": output}
 
-    if input_dir.rstrip("/") == output_dir.rstrip("/"):
+    output_dir = output_folder(spark, output_dir)
+    if input_dir.rstrip("/") == output_dir:
         raise ValueError("The cleaned files would take the place of the raw ones; choose another output folder")
     figures = run_together(spark, *(partial(clean_file, *found) for found in list_csv(spark, input_dir).items()))
     report = (

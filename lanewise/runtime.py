@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -16,6 +17,8 @@ from lanewise.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -34,7 +37,9 @@ def shared_folder(spark: SparkSession, label: str) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose for a job's files, or else a new shared one."""
-    return chosen or shared_folder(spark, "output")
+    folder = chosen.rstrip("/") if chosen else shared_folder(spark, "output")
+    _log.info("Files go to %s", folder)
+    return folder
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 SUPERSEDED_FOLDER = "_superseded"
 
+_log = logging.getLogger(__name__)
+
 
 class Entry(NamedTuple):
     """One child of a folder."""
@@ -103,4 +106,5 @@ def make_way(spark: SparkSession, path: str) -> str:
         _, kept = locate(spark, f"{parent}/{SUPERSEDED_FOLDER}/{location.getName()}-{stamp}")
         if not (system.mkdirs(kept.getParent()) and system.rename(location, kept)):
             raise OSError(f"Could not move the earlier output at {path} aside")
+        _log.info("Moved the earlier %s to %s", path, SUPERSEDED_FOLDER)
     return path

@@ -6,6 +6,7 @@ folders, so an interrupted write is invisible and a retry is safe. Each store ha
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 import uuid
@@ -26,6 +27,8 @@ from lanewise.sources.sinks import folder_column, folder_name
 
 DELIVERY_NUMBER = "delivery_no"
 
+_log = logging.getLogger(__name__)
+
 
 class Delivery(NamedTuple):
     number: int
@@ -53,6 +56,7 @@ def new_delivery(spark: SparkSession, store: str, label: str) -> Iterator[Delive
     name = f"{number:08d}-{uuid.uuid4().hex[:8]}-{label}"
     yield Delivery(number, label, f"{store}/{name}")
     files.write_bytes(spark, f"{store}/complete/{name}", b"")
+    _log.info("Delivery %d (%s) of %s is complete", number, label, store)
 
 
 def _read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:

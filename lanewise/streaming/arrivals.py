@@ -15,12 +15,15 @@ from lanewise.sources.csv_files import READ_OPTIONS
 from lanewise.sources.schemas import TABLES
 from lanewise.sources.stores import KeyedTable
 
+# A large backlog is taken in several batches, so that a stop loses only one of them.
+BYTES_PER_BATCH = 1 << 40
+
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, file_format: str = "parquet") -> DataFrame:
     """A stream of the Parquet or CSV files that appear anywhere below ``inbox``, typed as ``table``."""
     options = {**READ_OPTIONS, "multiLine": True, "enforceSchema": False} if file_format == "csv" else {}
     reader = spark.readStream.format(file_format).schema(TABLES[table])
-    return reader.options(recursiveFileLookup=True, **options).load(inbox)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH, **options).load(inbox)
 
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:

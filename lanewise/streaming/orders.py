@@ -14,8 +14,8 @@ from lanewise.streaming.arrivals import start, start_merging
 def keep_clean_orders(orders: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Clean arriving orders and add those to a table that it does not hold yet.
 
-    Copies may come any time apart, so the state holds every distinct row; on a large history, run
-    it with Spark's RocksDB state store.
+    Copies may come any time apart, so the state holds every distinct row. A large history needs
+    the RocksDB state store, which ``lanewise.session`` chooses.
     """
     distinct = normalize_cells(orders).dropDuplicates()
     return start(distinct.writeStream.format("parquet").option("path", f"{folder}/table"), folder, every)

@@ -1,13 +1,16 @@
 """Panels, their splits and their accuracy figures, on cases small enough to work by hand."""
 
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lanewise.forecasting.baselines import seasonal_naive
 from lanewise.operators.accuracy import key_figures, route_scores
-from lanewise.operators.panel import SplitRule, dense_series, pack_splits, route_windows, split_rows
+from lanewise.operators.panel import SplitRule, dense_series, pack_splits, route_windows, split_by_position, split_rows
 from lanewise.plans import panels, routes
 from lanewise.sources.schemas import TABLES
 from tests.odd_rows import LAST_WEEK, weeks_back
@@ -32,6 +35,48 @@ def test_gaps_are_filled_up_to_the_last_week_of_any_route(spark):
     assert rows_of(pack_splits(split_rows(series))) == rows_of(series)
 
 
+ROWS = st.lists(
+    st.tuples(
+        st.just(1),
+        st.sampled_from(["a", "b", "c", "d", None]),
+        st.sampled_from([*weeks_back(14), *weeks_back(5, date(2018, 6, 1)), LAST_WEEK + timedelta(days=2)]),
+        st.sampled_from([0.0, 0.5, 3.0, -1.0]),
+    ),
+    min_size=25,
+    max_size=60,
+)
+
+
+@settings(max_examples=8, deadline=None, derandomize=True)
+@given(ROWS, st.integers(1, 3), st.integers(1, 3))
+def test_dense_splits_agree_with_a_loop_over_routes(spark, rows, val_weeks, test_weeks):
+    totals, expected = defaultdict(Counter), []
+    for _, name, day, y in rows:
+        if name and y >= 0:
+            totals[name][day] += y
+    latest = max((day for weeks in totals.values() for day in weeks), default=None)
+    for name, weeks in sorted(totals.items()):
+        grid = [min(weeks) + timedelta(weeks=n) for n in range((latest - min(weeks)).days // 7 + 1)]
+        ages = [(latest - day).days / 7 + 1 for day in grid]
+        splits = ["test" if age <= test_weeks else "val" if age <= test_weeks + val_weeks else "train" for age in ages]
+        if len(weeks) >= max(3, 0.4 * ((max(weeks) - min(weeks)).days // 7 + 1)) and len(set(splits)) == 3:
+            expected += [(1, name, day, weeks[day], split) for day, split in zip(grid, splits)]
+    rule = SplitRule(3, 0.4, min_recent_weeks=0, val_weeks=val_weeks, test_weeks=test_weeks)
+    assert rows_of(split_rows(dense_series(panel_of(spark, rows), rule))) == expected
+
+
+@settings(max_examples=5, deadline=None, derandomize=True)
+@given(ROWS, st.integers(0, 6), st.integers(0, 6))
+def test_splits_by_position_agree_with_slicing(spark, rows, val_len, test_len):
+    expected = Counter()
+    for name in {row[1] for row in rows}:
+        series = sorted(row for row in rows if row[1] == name)
+        splits = ["train"] * max(1, len(series) - val_len - test_len) + ["val"] * val_len + ["test"] * test_len
+        expected.update((*row[1:], split) for row, split in zip(series, splits))
+    found = split_by_position(panel_of(spark, rows), ["unique_id"], "ds", val_len, test_len)
+    assert Counter(rows_of(found, "unique_id", "ds", "y", "split_name")) == expected
+
+
 def test_density_can_be_judged_before_the_held_out_weeks(spark):
     panel = panel_of(spark, [*route("closing", [1] * 40 + [None] * 9), *route("opening", [1] * 33)])
     assert rows_of(dense_series(panel), "unique_id") == [("opening",)]
