@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lanewise.operators.joins import Lookup, join_lookups
 from lanewise.operators.order_lines import CM3_PER_M3, fill_volumes, measured_volumes, median_volume_cm3
 from lanewise.operators.quantiles import exact_quantiles
 from lanewise.operators.regions import party_regions, with_distance
@@ -24,11 +25,13 @@ TRIM = (0.05, 0.95)
 def priced_lines(shop: Shop) -> DataFrame:
     """Every combination of an item that paid freight with its order, parties and product."""
     items = with_computed(shop.order_items, freight_value=F.col("freight_value")).where("freight_value > 0")
-    orders = shop.shop_orders.join(party_regions(shop.shop_customers, "customer", "destination"), "customer_id")
-    return (
-        items.join(orders, "order_id")
-        .join(party_regions(shop.sellers, "seller", "origin"), "seller_id")
-        .join(measured_volumes(shop.products), "product_id", "left")
+    destinations = Lookup(party_regions(shop.shop_customers, "customer", "destination"), ["customer_id"])
+    orders = join_lookups(shop.shop_orders.select("order_id", "customer_id"), destinations).drop("customer_id")
+    return join_lookups(
+        items.select("order_id", "seller_id", "product_id", "freight_value"),
+        Lookup(orders, ["order_id"]),
+        Lookup(party_regions(shop.sellers, "seller", "origin"), ["seller_id"]),
+        Lookup(measured_volumes(shop.products).select("product_id", "volume_cm3"), ["product_id"], "left"),
     )
 
 

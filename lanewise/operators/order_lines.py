@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.calendar import week_start
 from lanewise.functions.geo import route_key
 from lanewise.operators.cleaning import count_copies
+from lanewise.operators.joins import Lookup, join_lookups
 from lanewise.operators.quantiles import medians
 from lanewise.operators.regions import region_mapping
 from lanewise.operators.shop import PRODUCT_SIDES, Shop
@@ -70,23 +71,27 @@ class LineLookups:
     fallback_cm3: float
 
     @classmethod
-    def of(cls, shop: Shop, statuses: Sequence[str] = VALID_STATUSES, cutoff: str = CUTOFF) -> LineLookups:
-        customers = region_mapping(shop.shop_customers, "customer")
-        sellers = region_mapping(shop.sellers, "seller")
-        return cls.from_mappings(valid_orders(shop.shop_orders, statuses, cutoff), shop.products, customers, sellers)
+    def of(cls, shop: Shop, cutoff: str = CUTOFF) -> LineLookups:
+        customers, sellers = region_mapping(shop.shop_customers, "customer"), region_mapping(shop.sellers, "seller")
+        return cls.from_mappings(shop.shop_orders, shop.products, customers, sellers, cutoff)
 
     @classmethod
     def from_mappings(
-        cls, orders: DataFrame, products: DataFrame, customers: DataFrame, sellers: DataFrame
+        cls, orders: DataFrame, products: DataFrame, customers: DataFrame, sellers: DataFrame, cutoff: str = CUTOFF
     ) -> LineLookups:
-        """Build the lookups from valid orders, typed products and the two region mappings."""
+        """Build the lookups from typed orders and products and the two region mappings."""
         measured = measured_volumes(products).select("product_id", "volume_cm3")
-        destinations = customers.withColumnRenamed("region_id", "destination")
+        destinations = Lookup(customers.withColumnRenamed("region_id", "destination"), ["customer_id"])
+        addressed, fallback_cm3 = run_together(
+            orders.sparkSession,
+            partial(join_lookups, valid_orders(orders, cutoff=cutoff), destinations, keys_like=orders),
+            partial(median_volume_cm3, measured),
+        )
         return cls(
-            orders=count_copies(orders, "order_copies").join(destinations, "customer_id").drop("customer_id"),
+            orders=count_copies(addressed.drop("customer_id"), "order_copies"),
             sellers=sellers.withColumnRenamed("region_id", "origin"),
             products=count_copies(measured, "product_copies"),
-            fallback_cm3=median_volume_cm3(measured),
+            fallback_cm3=fallback_cm3,
         )
 
     def materialized(self) -> LineLookups:
@@ -99,15 +104,12 @@ class LineLookups:
 
 
 def route_lines(items: DataFrame, lookups: LineLookups) -> DataFrame:
-    """Give each typed item its week, origin, destination and volume; ``copies`` is its weight.
-
-    Both sides of each join come straight from a shuffle, which lets adaptive execution split the
-    partition of a dominant order, seller or product. ``items`` may be a stream.
-    """
-    joined = (
-        items.join(lookups.orders, "order_id")
-        .join(lookups.sellers, "seller_id")
-        .join(lookups.products, "product_id", "left")
+    """Give each typed item its week, origin, destination and volume; ``copies`` is its weight."""
+    joined = join_lookups(
+        items.select("order_id", "order_item_id", "seller_id", "product_id"),
+        Lookup(lookups.orders, ["order_id"]),
+        Lookup(lookups.sellers, ["seller_id"]),
+        Lookup(lookups.products, ["product_id"], "left"),
     )
     return fill_volumes(joined, lookups.fallback_cm3).selectExpr(
         "order_id",

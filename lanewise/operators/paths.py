@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.arrays import positions, quantile_of_sorted, sorted_finite
 from lanewise.functions.numbers import is_finite, non_negative
+from lanewise.operators.joins import Lookup, join_lookups
 from lanewise.operators.panel import series_keys
 from lanewise.operators.quantiles import grouped_quantile
 from lanewise.runtime import materialize
@@ -26,12 +27,8 @@ def point_forecasts(paths: DataFrame, quantile: float = 0.5, most_in_a_row: int
         steps = _reduce_in_rows(paths, quantile)
     else:
         crowded = materialize(crowded)
-        values = paths.join(crowded, PATH_KEYS, "left_semi").selectExpr(
-            *PATH_KEYS, "path_no", "posexplode(path_values) AS (place, value)"
-        )
-        steps = _reduce_in_rows(paths.join(crowded, PATH_KEYS, "left_anti"), quantile).unionByName(
-            grouped_quantile(values.where(is_finite(F.col("value"))), [*PATH_KEYS, "place"], "value", quantile)
-        )
+        few, many = (join_lookups(paths, Lookup(crowded, PATH_KEYS, how)) for how in ("left_anti", "left_semi"))
+        steps = _reduce_in_rows(few, quantile).unionByName(_reduce_across_tasks(many, quantile))
     return steps.select(
         *PATH_KEYS,
         F.expr("place + 1 AS step"),
@@ -40,6 +37,11 @@ def point_forecasts(paths: DataFrame, quantile: float = 0.5, most_in_a_row: int
     )
 
 
+def _reduce_across_tasks(paths: DataFrame, quantile: float) -> DataFrame:
+    values = paths.selectExpr(*PATH_KEYS, "path_no", "posexplode(path_values) AS (place, value)")
+    return grouped_quantile(values.where(is_finite(F.col("value"))), [*PATH_KEYS, "place"], "value", quantile)
+
+
 def _reduce_in_rows(paths: DataFrame, quantile: float) -> DataFrame:
     bundles = paths.groupBy(*PATH_KEYS).agg(
         F.expr("collect_list(path_values) AS bundle"), F.expr("max(size(path_values)) AS n_steps")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from lanewise.functions import cells
 from lanewise.operators.cleaning import clean_table
-from lanewise.runtime import materialize
+from lanewise.runtime import materialize, run_together
 
 PRODUCT_SIDES = ("product_length_cm", "product_width_cm", "product_height_cm")
 
@@ -40,6 +41,10 @@ class Shop(NamedTuple):
         return Shop(*map(read_as_written, self))
 
     def cleaned(self) -> Shop:
-        shop = Shop(*map(clean_table, self))
-        # The median volume takes further scans of the catalogue, which need not clean it again.
-        return shop._replace(products=materialize(shop.products.select("product_id", *PRODUCT_SIDES)))
+        """Cleaning is costly and the joins scan their tables more than once, so the result is stored."""
+        return Shop(*run_together(self.products.sparkSession, *(partial(_store_cleaned, table) for table in self)))
+
+
+def _store_cleaned(table: DataFrame) -> DataFrame:
+    used = [name for name in table.columns if name in _AS_WRITTEN or name == "order_status"]
+    return materialize(clean_table(table).select(*used))

@@ -16,7 +16,7 @@ from lanewise.forecasting import Forecaster
 from lanewise.forecasting.models import trend_line
 from lanewise.forecasting.scoring import model_forecaster
 from lanewise.operators.freight import line_rates, typical_rate
-from lanewise.operators.order_lines import CUTOFF, LineLookups, valid_orders
+from lanewise.operators.order_lines import CUTOFF, LineLookups
 from lanewise.operators.panel import SPLITS, SplitRule, pack_splits, route_windows
 from lanewise.operators.shop import read_as_written
 from lanewise.plans.hubs import plans_for
@@ -65,8 +65,7 @@ def orders_to_splits(
             read_as_written(read_table(spark, raw_dir, name)) for name in ("order_items", "shop_orders", "products")
         )
         customers, sellers = (read_csv(spark, f"{folder}/{name}.csv") for name in mappings)
-        lookups = LineLookups.from_mappings(valid_orders(orders, cutoff=cutoff), products, customers, sellers)
-        write_panel(items, lookups, folder)
+        write_panel(items, LineLookups.from_mappings(orders, products, customers, sellers, cutoff), folder)
 
     def build_splits() -> None:
         write_splits(read_panel(spark, f"{folder}/weekly_panel.csv"), folder, rule)

@@ -29,8 +29,8 @@ def clean_orders_table(spark: SparkSession, folder: str) -> DataFrame:
 def keep_weekly_panel(items: DataFrame, lookups: LineLookups, folder: str, every: str | None = None) -> StreamingQuery:
     """Add arriving order lines to their route's week, however old; ``lookups`` are best ``materialized``.
 
-    Each delivery is merged as a batch, with the panel as the only state. Joins inside a stateful
-    stream would run without adaptive execution, and a dominant seller would fall on one task.
+    Each delivery is merged as a batch, with the panel as the only state. That lets its joins find
+    and spread a dominant seller, which joins inside a stateful stream could not.
     """
     return start_merging(
         items, lambda rows, label: merge_order_lines(rows, lookups, f"{folder}/table", label), folder, every

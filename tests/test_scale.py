@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from lanewise.operators.freight import priced_lines
+from lanewise.operators.joins import Lookup, join_lookups
 from lanewise.operators.order_lines import LineLookups, route_lines, weekly_volumes
 from lanewise.operators.shop import Shop
 from lanewise.plans import benchmarks, cleaning, features, hubs, orders, panels, rankings, routes, training
 from lanewise.sources.csv_files import conform
 from lanewise.sources.schemas import TABLES
-from tests.support import rows_of, run_side_by_side
+from tests.support import assert_close, rows_of, run_side_by_side
 
 WITHOUT_PYTHON = (
     cleaning.clean_orders,
@@ -25,6 +28,17 @@ WITHOUT_PYTHON = (
     training.mixup_series,
 )
 WITH_ONE_PASS_THROUGH_PYTHON = (benchmarks.recursive_forecast, benchmarks.dropout_ensemble, hubs.allocate_demand)
+NO_HELP_FROM_SPARK = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+}
+BOUGHT = ("'shipped' AS order_status", "'2018-01-01' AS order_purchase_timestamp")
+
+
+def rows_and_largest_task_share(frame):
+    table = frame.withColumn("task", F.spark_partition_id()).toArrow()
+    return table.drop_columns("task"), table["task"].to_pandas().value_counts(normalize=True).max()
 
 
 def plan_of(frame):
@@ -56,43 +70,41 @@ def shop_of(spark, **tables):
     return Shop(**{name: conform(table, TABLES[name]) for name, table in made.items()}).as_written()
 
 
-def test_a_dominant_order_seller_and_product_are_split_over_tasks(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        }
-    )
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_dominant_keys_are_spread_without_changing_a_join(spark, configure, how):
+    configure(NO_HELP_FROM_SPARK)
+    rows = spark.range(0, 90_000, 1, 16).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 3001 END AS key")
+    lookup = spark.range(3000).selectExpr("id % 2000 AS key", "id AS value")
+    salted, salted_share = rows_and_largest_task_share(join_lookups(rows, Lookup(lookup, ["key"], how)))
+    plain, plain_share = rows_and_largest_task_share(rows.join(lookup, "key", how))
+    assert salted_share < 0.2 < plain_share
+    assert_close(salted, plain)
+
+
+def test_order_lines_of_a_dominant_order_seller_and_product_are_spread(spark, configure):
+    configure(NO_HELP_FROM_SPARK)
     keys = (f"if(id % 3 = 0, 0, id % 2000) AS {name}_id" for name in ("order", "seller", "product"))
-    bought = ("'shipped' AS order_status", "'2018-01-01' AS order_purchase_timestamp")
     shop = shop_of(
         spark,
-        order_items=(60_000, "md5(string(id)) AS order_item_id", *keys),
-        shop_orders=(2000, "id AS order_id", "id AS customer_id", *bought),
+        order_items=(60_000, "1 AS order_item_id", "5 AS freight_value", *keys),
+        shop_orders=(2000, "id AS order_id", "id AS customer_id", *BOUGHT),
         shop_customers=(2000, "id AS customer_id", "id * 40 AS customer_zip_code_prefix"),
         sellers=(2000, "id AS seller_id", "id * 40 AS seller_zip_code_prefix"),
-        products=(
-            2000, "id AS product_id", "id AS product_length_cm", "1 AS product_width_cm", "1 AS product_height_cm"
-        ),
+        products=(2000, "id AS product_id"),
     )
-    lines = route_lines(shop.order_items, LineLookups.of(shop))
-    assert len(lines.collect()) == 60_000
-    split = re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)#", plan_of(lines))
-    assert sorted(split) == ["order_id", "product_id", "seller_id"]
+    for lines in (route_lines(shop.order_items, LineLookups.of(shop)), priced_lines(shop)):
+        table, share = rows_and_largest_task_share(lines)
+        assert len(table) == 60_000 and share < 0.2
 
 
 def test_repeated_rows_are_weighed_instead_of_joined_to_each_other(spark):
     copies = 100_000
-    bought = ("'shipped' AS order_status", "'2018-01-01' AS order_purchase_timestamp")
     shop = shop_of(
         spark,
         order_items=(
             copies, "id AS order_item_id", *(f"id DIV {copies} AS {n}_id" for n in ("order", "seller", "product"))
         ),
-        shop_orders=(copies, "0 AS order_id", "0 AS customer_id", *bought),
+        shop_orders=(copies, "0 AS order_id", "0 AS customer_id", *BOUGHT),
         shop_customers=(copies, "0 AS customer_id", "31000 AS customer_zip_code_prefix"),
         sellers=(copies, "0 AS seller_id", "4000 AS seller_zip_code_prefix"),
         products=(copies, "0 AS product_id"),
