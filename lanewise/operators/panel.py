@@ -114,7 +114,7 @@ def split_by_date(routes: DataFrame, latest: date | None, rule: SplitRule = Spli
 def dense_series(panel: DataFrame, rule: SplitRule = SplitRule(), as_of: date | None = None) -> DataFrame:
     """One row per dense series that is in all three splits: its gap-free ``volumes`` and split sizes.
 
-    Density is judged on the whole panel. An earlier ``as_of`` keeps held-out weeks from swaying it.
+    Density is measured on the whole panel. An earlier ``as_of`` keeps held-out weeks from swaying it.
     """
     keys, latest = series_keys(panel), latest_date(panel)
     # Moving the rows as they are is cheaper than moving many one-week lists.

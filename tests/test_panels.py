@@ -77,7 +77,7 @@ def test_splits_by_position_agree_with_slicing(spark, rows, val_len, test_len):
     assert Counter(rows_of(found, "unique_id", "ds", "y", "split_name")) == expected
 
 
-def test_density_can_be_judged_before_the_held_out_weeks(spark):
+def test_density_can_be_measured_before_the_held_out_weeks(spark):
     panel = panel_of(spark, [*route("closing", [1] * 40 + [None] * 9), *route("opening", [1] * 33)])
     assert rows_of(dense_series(panel), "unique_id") == [("opening",)]
     assert rows_of(dense_series(panel, as_of=date(2018, 6, 25)), "unique_id", "n_train") == [("closing", 41)]

@@ -111,6 +111,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}), "output")
 
 
+def test_a_single_machine_gets_a_folder_of_its_own(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf={}), "output")
+    assert [str(Path(folder).parent)] == chosen and Path(folder).parents[1] == tmp_path
+
+
 def test_settings_files(spark, tmp_path):
     (tmp_path / "good.json").write_text('{"version": "v7", "epochs": 5}')
     (tmp_path / "typo.json").write_text('{"epocs": 5}')
