@@ -76,7 +76,7 @@ def batches_of(windows: pa.StructArray) -> Iterator[tuple[np.ndarray, Batch]]:
     starts = windows.field("start_ts").to_numpy()
     shapes = pa.table({name: windows.field(name) for name in ("freq", "season", "horizon")})
     shapes = shapes.append_column("width", [2 ** np.ceil(np.log2(lengths.clip(min=1))).astype(int)]).to_pandas()
-    for (freq, season, horizon, width), alike in shapes.groupby(list(shapes)).indices.items():
+    for (freq, season, horizon, width), alike in shapes.groupby(list(shapes), dropna=False).indices.items():
         for rows in np.array_split(alike, -(-len(alike) // SERIES_PER_BATCH)):
             history = np.full((len(rows), width), np.nan)
             known = np.arange(width) >= width - lengths[rows, None]

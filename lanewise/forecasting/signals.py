@@ -49,11 +49,16 @@ def level_and_signals(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
     excursion = (last_16 - overall) * (1 - linearity)
     trend = slope * linearity * batch.steps / (1 + batch.steps / count)
     season = profile.take(batch.steps % batch.season, axis=1)
-    signals = np.broadcast_arrays(
-        (last_1 - last_4) * persistence**4,
-        *(recent_move, recent_move * persistence**3, recent_move * fading),
-        *(excursion, excursion * fading),
-        *(trend, trend * linearity**3),
-        *(season, season * seasonality),
-    )
-    return last_16, np.stack(signals, axis=2)
+    signals = {
+        "last_move": (last_1 - last_4) * persistence**4,
+        "recent_move": recent_move,
+        "smooth_recent_move": recent_move * persistence**3,
+        "fading_recent_move": recent_move * fading,
+        "excursion": excursion,
+        "fading_excursion": excursion * fading,
+        "trend": trend,
+        "clear_trend": trend * linearity**3,
+        "season": season,
+        "clear_season": season * seasonality,
+    }
+    return last_16, np.stack(np.broadcast_arrays(*(signals[name] for name in SIGNALS)), axis=2)

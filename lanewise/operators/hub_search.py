@@ -75,7 +75,11 @@ class HubSearch:
         """
         in_order = Window.partitionBy(*PROBLEM_KEYS).orderBy(F.desc("is_first"), "lower_bound", *self._sites)
         queue = self._contenders.select(
-            *(*PROBLEM_KEYS, *self._sites, "fixed_cost", "lower_bound", "ceiling"),
+            *PROBLEM_KEYS,
+            *self._sites,
+            "fixed_cost",
+            "lower_bound",
+            "ceiling",
             F.row_number().over(in_order).alias("turn"),
             F.lead("lower_bound").over(in_order).alias("next_bound"),
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.calendar import time_at
 from lanewise.functions.draws import DEFAULT_SEED, Draws
+from lanewise.operators.joins import Lookup, join_lookups
 from lanewise.operators.ordering import expand_chunks, into_chunks
 
 
@@ -129,7 +130,7 @@ def recipe_points(recipes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         "if(blend_id IS NULL, 0, n_points) AS partner_len",
     )
     partners = recipes.selectExpr("recipe_id AS partner_id", "n_points AS partner_len", *_settings_of("other"))
-    points = _expand(seeking.join(partners, ["partner_id", "partner_len"], "left"), "own", "other")
+    points = _expand(join_lookups(seeking, Lookup(partners, ["partner_id", "partner_len"], "left")), "own", "other")
     draw = Draws(seed, "recipe_id", "pos").weibull("noise", F.col("k"))
     return points.withColumn("draw", draw).selectExpr(
         "recipe_id",

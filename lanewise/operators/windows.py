@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.arrays import all_finite, tail
 from lanewise.functions.calendar import DAYS_PER_WEEK, month_index, season_length, time_at
 from lanewise.functions.numbers import finite, non_negative
+from lanewise.operators.joins import Lookup, join_lookups
 from lanewise.runtime import materialize
 
 CONTEXT_LIMIT = 512
@@ -59,8 +60,7 @@ def left_pad(records: DataFrame, context_limit: int = CONTEXT_LIMIT) -> DataFram
     # Stored first, so that Spark knows its real size and broadcasts it only while that is small.
     longest = materialize(records.groupBy("dataset").agg(F.expr("max(size(target_values)) AS longest")))
     slots = (
-        recent_records(records, context_limit)
-        .join(longest, "dataset")
+        join_lookups(recent_records(records, context_limit), Lookup(longest, ["dataset"]))
         .withColumn("n_pads", F.expr(f"int(least(longest, {context_limit}L + horizon)) - size(target_values)"))
         .selectExpr("*", "posexplode(concat(array_repeat(0D, n_pads), target_values)) AS (slot, y)")
     )

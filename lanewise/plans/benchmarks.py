@@ -24,6 +24,7 @@ from lanewise.forecasting.smoothing import exponential_smoothing
 from lanewise.forecasting.sweep import sweep_scores
 from lanewise.functions.draws import DEFAULT_SEED, Draws
 from lanewise.operators.accuracy import mean_scores, series_scores
+from lanewise.operators.joins import Lookup, join_lookups
 from lanewise.operators.windows import (
     CONTEXT_LIMIT,
     complete_records,
@@ -208,8 +209,9 @@ def benchmark_fitted_models(
     records = complete_records(read_records(spark, data_dir))
     histories = contexts_as_records(cut_windows(records, FITTING_HISTORY))
     weights = materialize(fit_per_group(practice_windows(histories, Draws(seed, "series_id"), cuts), ["dataset"]))
-    scored = series_scores(forecast_with_weights(cut_windows(records).join(weights, "dataset", "left")))
-    forecasts = materialize(scored.drop("context_values"))
+    names = read_records(spark, data_dir, spread=False)
+    windows = join_lookups(cut_windows(records), Lookup(weights, ["dataset"], "left"), keys_like=names)
+    forecasts = materialize(series_scores(forecast_with_weights(windows)).drop("context_values"))
     predictions = forecast_steps(forecasts).select("series_id", "step", "dataset", "y_true", "yhat")
     scores = forecasts.groupBy("dataset").agg(F.avg("mase").alias("mase"), F.lit(model_name).alias("model_name"))
     run_together(

@@ -160,12 +160,10 @@ def assemble_training_batches(
     )
     sources = run_together(spark, *(partial(materialize, trainable(source)) for source in (records, recipes)))
     batches = assemble_batches(*sources, ["source_name", "source_id", "first_pos"], mix, augmentation, seed)
-    return batches.select(
-        *("batch_no", "slot", "source_name", "source_id", "freq"),
-        *("is_mixed", "is_shifted", "is_spiked", "is_spikes_only"),
-        *("context_len", "horizon_len", "task", "step_from", "step_to"),
-        *("history_start", "target_start", "history", "labels"),
-    )
+    place = ("batch_no", "slot", "source_name", "source_id", "freq")
+    changes = ("is_mixed", "is_shifted", "is_spiked", "is_spikes_only")
+    cut = ("context_len", "horizon_len", "task", "step_from", "step_to", "history_start", "target_start")
+    return batches.select(*place, *changes, *cut, "history", "labels")
 
 
 def _train(spark: SparkSession, data_dir: str, settings: TrainingSettings, folder: str) -> tuple[Regression, DataFrame]:
