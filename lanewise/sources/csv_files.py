@@ -18,7 +18,6 @@ SUFFIX = ".csv"
 DIALECT = {"header": True, "escape": '"'}
 # Empty cells are always null. Naming a noncharacter as the null text keeps a quoted "" from being null too.
 READ_OPTIONS = {**DIALECT, "nullValue": "\uffff"}
-_HEADER_BYTES = 1 << 16
 
 
 class Header(NamedTuple):
@@ -35,7 +34,7 @@ def read_header(spark: SparkSession, path: str) -> Header:
     else:
         parts = [path]
     for part in parts:
-        line = files.read_bytes(spark, part, _HEADER_BYTES).partition(b"\n")[0].decode("utf-8-sig")
+        line = next(files.read_lines(spark, part), b"").removesuffix(b"\n").decode("utf-8-sig")
         if line.strip():
             return Header(tuple(next(csv.reader([line]))), "\r\n" if line.endswith("\r") else "\n")
     raise ValueError(f"{path} is empty")

@@ -13,6 +13,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUPERSEDED_FOLDER = "_superseded"
+_READ_BYTES = 1 << 12
 
 _log = logging.getLogger(__name__)
 
@@ -72,6 +73,18 @@ def walk(spark: SparkSession, folder: str) -> Iterator[Entry]:
             yield from walk(spark, entry.path)
 
 
+def first_file(spark: SparkSession, path: str) -> str | None:
+    """``path`` if it is a file, or else one of the files below it, without fetching the names of all."""
+    system, location = locate(spark, path)
+    if not system.isDirectory(location):
+        return path
+    for status in system.listStatus(location):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")) and (found := first_file(spark, f"{path.rstrip('/')}/{name}")):
+            return found
+    return None
+
+
 def find_by_name(spark: SparkSession, root: str, name: str) -> str:
     """The first path below ``root``, in sorted order, whose last part is ``name``."""
     for entry in walk(spark, root):
@@ -80,11 +93,23 @@ def find_by_name(spark: SparkSession, root: str, name: str) -> str:
     raise FileNotFoundError(f"No {name} below {root}")
 
 
-def read_bytes(spark: SparkSession, path: str, limit: int = 1 << 20) -> bytes:
-    """Up to ``limit`` bytes from the start of a file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole of a small file, such as settings or a model."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def read_lines(spark: SparkSession, path: str) -> Iterator[bytes]:
+    """A file's lines with their endings, however long, read only as far as they are asked for."""
     system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
-        return bytes(stream.readNBytes(limit))
+        rest = b""
+        while more := bytes(stream.readNBytes(_READ_BYTES)):
+            *lines, rest = (rest + more).split(b"\n")
+            yield from (line + b"\n" for line in lines)
+        if rest:
+            yield rest
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanewise.sources import files
 from lanewise.sources.csv_files import read_csv
@@ -22,15 +25,41 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     schema = TABLES[name]
     path = f"{data_dir}/{name}.parquet"
     if files.exists(spark, path):
-        table = spark.read.schema(schema).parquet(path)
+        table = read_parquet(spark, path, schema)
     else:
         path = f"{data_dir}/{name}.csv"
         table = read_csv(spark, path, schema)
         if LINE_NUMBER in schema.names and LINE_NUMBER not in table.columns:
             file_order = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("row"))
             table = table.select(file_order.alias(LINE_NUMBER), "*")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if files.size_in_bytes(spark, path) < cores * _SMALL_BYTES_PER_CORE:
-            return table.repartition(cores)
+    return spread_if_small(table, path) if spread else table
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read the declared columns. One that the files lack is an error, where Spark would read it as null."""
+    table = spark.read.schema(schema).parquet(path)
+    present = {name.lower() for name in _stored_columns(spark, path)}
+    if absent := [name for name in table.columns if name.lower() not in present]:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
     return table
+
+
+def _stored_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of a table's first file and of the partition folders above it, without a Spark job."""
+    first = files.first_file(spark, path)
+    if first is None:
+        raise FileNotFoundError(f"No Parquet file in {path}")
+    _, location = files.locate(spark, first)
+    source = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
+        location, spark._jsc.hadoopConfiguration()
+    )
+    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
+        names = [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+    return names + [folder.partition("=")[0] for folder in first.split("/")[:-1] if "=" in folder]
+
+
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal the table read from ``path`` out over all cores, unless it is large enough to scan on them."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_small = files.size_in_bytes(table.sparkSession, path) < cores * _SMALL_BYTES_PER_CORE
+    return table.repartition(cores) if is_small else table
