@@ -1,21 +1,25 @@
-"""Joins of a large table to lookups, for keys of which one may hold much of the table.
+"""Joins of a large table to lookups, for keys of which some may hold much of the table.
 
 Adaptive execution finds skew by compressed bytes, so it overlooks a key whose rows are alike. Here
-dominant keys are found by their number of rows and salted; lesser ones are left to Spark.
+hot keys are found by their number of rows, and each gets as many salts as its rows call for.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Keys are counted in this share of the rows. A key is dominant with at least this many rows and
-# this share of all, so there are never more than a hundred.
+# Keys are counted in this share of the rows, and none with fewer rows than this is worth salting.
 SAMPLE_SHARE = 0.02
-LEAST_DOMINANT_ROWS = 5_000
-LEAST_DOMINANT_SHARE = 0.01
+LEAST_HOT_ROWS = 5_000
+# A salted part of a key holds at most this share of the table, and at most this share of one task's rows.
+_PART_OF_TABLE, _PART_OF_TASK = 1e-3, 0.25
+_SKETCH_ITEMS_LIMIT = 1_000_000
 
 
 class Lookup(NamedTuple):
@@ -31,35 +35,49 @@ class Lookup(NamedTuple):
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None) -> DataFrame:
-    """Join ``rows`` to each lookup in turn, spreading the rows of dominant keys over all tasks.
+    """Join ``rows`` to each lookup in turn, spreading the rows of hot keys over many tasks.
 
     One extra scan of the key columns finds those keys, in ``keys_like`` if that is cheaper to read.
     It decides only where rows meet, never which.
     """
     joined = rows
-    for lookup, dominant in zip(lookups, _dominant_keys(rows if keys_like is None else keys_like, lookups)):
-        if dominant:
-            joined = _salted_join(joined, lookup, dominant)
+    for lookup, salts in zip(lookups, _salts(rows if keys_like is None else keys_like, lookups)):
+        if salts:
+            joined = _salted_join(joined, lookup, salts)
         else:
             joined = joined.join(lookup.table, list(lookup.keys), lookup.how)
     return joined
 
 
-def _dominant_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
-    """The fingerprints of each lookup's dominant keys."""
-    commonest = (f"approx_top_k({lookup.fingerprint}, {round(1 / LEAST_DOMINANT_SHARE)})" for lookup in lookups)
+def _salts(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
+    """Per lookup, the number of salts by the fingerprint of each key that exceeds one part."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = min(round(max(1 / _PART_OF_TABLE, n_tasks / _PART_OF_TASK)), _SKETCH_ITEMS_LIMIT // 4)
+    commonest = (
+        f"filter(approx_top_k({lookup.fingerprint}, {n_parts}, {4 * n_parts}), "
+        f"key -> key.count >= {LEAST_HOT_ROWS * SAMPLE_SHARE})"
+        for lookup in lookups
+    )
     n_sampled, *rankings = rows.sample(SAMPLE_SHARE, seed=0).selectExpr("count(*)", *commonest).first()
-    least = max(LEAST_DOMINANT_ROWS * SAMPLE_SHARE, LEAST_DOMINANT_SHARE * n_sampled)
-    return [[key for key, count in ranking if count >= least] for ranking in rankings]
+    return [
+        {key: math.ceil(count * n_parts / n_sampled) for key, count in ranking if count * n_parts > n_sampled}
+        for ranking in rankings
+    ]
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, dominant: Sequence[int]) -> DataFrame:
-    """Give each row of a dominant key one of many salts, and the lookup's rows for it every salt.
+def _salted_join(rows: DataFrame, lookup: Lookup, salts: dict[int, int]) -> DataFrame:
+    """Give each row of a hot key one of its salts, and the lookup's rows for it all of them.
 
     A salt comes from a row's content and partition. That parts equal rows, and a retry repeats it.
+    The broadcast table of hot keys has fewer rows than there are parts.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    is_dominant = f"{lookup.fingerprint} IN ({', '.join(f'{key}L' for key in dominant)})"
-    salted = rows.selectExpr("*", f"if({is_dominant}, pmod(hash(spark_partition_id(), *), {n_salts}), 0) AS salt")
-    copied = lookup.table.selectExpr("*", f"explode(sequence(0, if({is_dominant}, {n_salts - 1}, 0))) AS salt")
+    listed = pa.table({"hot_key": pa.array(salts, pa.int64()), "n_salts": pa.array(salts.values(), pa.int32())})
+    hot = F.broadcast(rows.sparkSession.createDataFrame(listed))
+
+    def with_salt(table: DataFrame, salt: str) -> DataFrame:
+        counted = table.join(hot, F.expr(f"{lookup.fingerprint} = hot_key"), "left")
+        return counted.selectExpr("*", f"{salt} AS salt").drop(*hot.columns)
+
+    salted = with_salt(rows, "nvl2(n_salts, pmod(hash(spark_partition_id(), *), n_salts), 0)")
+    copied = with_salt(lookup.table, "explode(sequence(0, coalesce(n_salts, 1) - 1))")
     return salted.join(copied, [*lookup.keys, "salt"], lookup.how).drop("salt")
