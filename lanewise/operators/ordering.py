@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.draws import DEFAULT_SEED, Draws
@@ -22,16 +22,30 @@ def number_rows(frame: DataFrame, order_by: Sequence[str | Column], name: str) -
 
     Each task sorts and numbers one range of the order; the sizes of the earlier ranges are added.
     """
-    ranges = materialize(
-        frame.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn(name, F.monotonically_increasing_id())
-    )
-    range_no = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(ranges.groupBy(range_no).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    start = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), range_no)
-    return ranges.withColumn(name, start + F.col(name) % (1 << _PLACE_BITS))
+    ranges, range_no = _sorted_ranges(frame, order_by, name)
+    return ranges.withColumn(name, _earlier_ranges(ranges, range_no, F.count("*")) + F.col(name) % (1 << _PLACE_BITS))
+
+
+def running_total(frame: DataFrame, order_by: Sequence[str | Column], amount: str, name: str) -> DataFrame:
+    """Add the sum of the whole numbers ``amount`` over all earlier rows, range by range as ``number_rows`` does."""
+    ranges, range_no = _sorted_ranges(frame, order_by, name)
+    so_far = Window.partitionBy(range_no).orderBy(name).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = F.sum(amount).over(so_far) - F.col(amount)
+    return ranges.withColumn(name, _earlier_ranges(ranges, range_no, F.sum(amount)) + within)
+
+
+def _sorted_ranges(frame: DataFrame, order_by: Sequence[str | Column], name: str) -> tuple[DataFrame, Column]:
+    """The rows, stored with ascending ids in ``name``, and the number of the range that an id lies in."""
+    ordered = frame.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    ranges = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
+    return ranges, F.shiftright(name, _PLACE_BITS).cast("int")
+
+
+def _earlier_ranges(ranges: DataFrame, range_no: Column, total: Column) -> Column:
+    """The sum of ``total`` over the ranges before a row's own. One number per range is collected."""
+    totals = dict(ranges.groupBy(range_no).agg(total).collect())
+    starts = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    return F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), range_no)
 
 
 def into_chunks(frame: DataFrame, count: str, spread_by: Sequence[str] = ()) -> DataFrame:
