@@ -15,132 +15,151 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 
 from lanewise.llm.counting import count_over
-from lanewise.llm.texts import Texts, bounds_of, over_texts, ranges, scramble, struct_of
-
-# Besides these numbers of preceding bytes, the word so far is a context.
-_ORDERS = (1, 2, 3, 4)
-# A byte that UTF-8 never uses. It ends a text and is the context of its first bytes.
+from lanewise.llm.texts import Texts, bounds_of, group_sums, over_texts, ranges, scramble, struct_of
+
+# The contexts are these numbers of preceding bytes, and the word so far, up to eight bytes of it.
+_ORDERS = (2, 4)
+_WINDOW = 8
+_LAST_BYTES = np.array([(1 << 64) - (1 << 64 - 8 * count) for count in range(_WINDOW + 1)], np.uint64)
+_HASH_FACTORS = scramble(np.arange(len(_ORDERS) + 1)) | 1
+# A byte that UTF-8 never uses. It ends a text and is the context of its first byte.
 _END = 0xFF
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _PRIOR_COUNT = 0.3
-# The gate is how often the word context was seen, in powers of four.
-_N_GATES = 6
-_MAP_CELLS = 24
-_LOGIT_LIMIT = 12.0
-# Mixer and map take one AdaGrad step after each block of this many bytes.
-_BLOCK_BYTES = 256
-_STEP_SIZE, _INERTIA = 0.08, 100.0
-_COUNT_SLICE_BYTES = 1 << 21
-
-
-def _starting_weights() -> np.ndarray:
-    """Per context and gate: the better the word context is known, the more it counts against the others."""
-    trust = np.linspace(0.3, 0.7, _N_GATES)
-    shares = np.array(_ORDERS) ** 2 / sum(order**2 for order in _ORDERS)
-    return np.vstack([np.outer(shares, 1 - trust), trust]).astype(np.float32)
+_LOGIT_UNIT = 1 / 12
+
+# The gate is how many of these counts the word context has reached. The better known, the more it weighs at first.
+_GATE_COUNTS = (8, 64)
+_STARTING_WEIGHTS = ((0.15, 0.65, 0.25), (0.05, 0.45, 0.55), (0.0, 0.2, 0.8))
+_MAP_CELLS = 12
+# Mixer and map take one AdaGrad step after each block of this many decisions.
+_BLOCK = 512
+_STEP_SIZE, _INERTIA = 0.08, 200.0
+
+# Contexts are looked up in runs of this many bytes, whose working arrays fit a processor's cache.
+_RUN_BYTES = 1 << 13
+_SCORE_SLICE_BYTES = 1 << 19
+
+
+def _huffman_paths(counts: tuple[int, ...]) -> list[list[int]]:
+    """Per byte, the branches from the root of a Huffman tree to it, each as ``2 * node + bit``."""
+    floor = 1 + sum(counts) // (1 << 16)
+    trees = sorted((count + floor, [byte]) for byte, count in enumerate(counts))
+    paths = [[] for _ in trees]
+    while len(trees) > 1:
+        pair = heapq.heappop(trees), heapq.heappop(trees)
+        for bit, (_, members) in enumerate(pair):
+            for byte in members:
+                paths[byte].insert(0, 2 * len(trees) + bit)
+        heapq.heappush(trees, (pair[0][0] + pair[1][0], pair[0][1] + pair[1][1]))
+    return paths
 
 
 class _Code(NamedTuple):
-    """A Huffman code of the bytes. It needs about half as many decisions as their plain eight bits.
+    """How bytes become decisions: by a Huffman code for each preceding byte, which takes about three instead of eight.
 
-    Byte b is the ``lengths[b]`` decisions from ``starts[b]``, each a node of the code's tree and the bit taken there.
+    The ``pair`` of a byte and the one before it is the ``lengths[pair]`` branches from ``starts[pair]``.
     """
 
     starts: np.ndarray
     lengths: np.ndarray
-    nodes: np.ndarray
-    bits: np.ndarray
+    branches: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray) -> _Code:
-        floor = 1 + int(counts.sum()) // (1 << 16)
-        trees = sorted((int(count) + floor, [byte]) for byte, count in enumerate(counts))
-        paths = [[] for _ in trees]
-        while len(trees) > 1:
-            pair = heapq.heappop(trees), heapq.heappop(trees)
-            for bit, (_, members) in enumerate(pair):
-                for byte in members:
-                    paths[byte].insert(0, (len(trees), bit))
-            heapq.heappush(trees, (pair[0][0] + pair[1][0], pair[0][1] + pair[1][1]))
+    def from_counts(cls, pair_counts: np.ndarray) -> _Code:
+        rows = list(map(tuple, pair_counts.reshape(256, 256).tolist()))
+        trees = {row: _huffman_paths(row) for row in set(rows)}
+        paths = [path for row in rows for path in trees[row]]
         lengths = np.array([len(path) for path in paths])
-        return cls(bounds_of(lengths)[:-1], lengths, *np.concatenate(paths).T.copy())
-
-    def decisions(self, events: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """The event and the bit of each decision, and per context the slots that predict them."""
-        symbols = events.astype(np.uint8)
-        lengths = self.lengths.take(symbols)
-        event, steps = np.repeat(np.arange(len(events)), lengths), ranges(self.starts.take(symbols), lengths)
-        nodes = self.nodes.take(steps)
-        contexts = [events & (((1 << 8 * order) - 1) << 8) | order for order in _ORDERS] + [events >> 40 << 8]
-        buckets = ((scramble(context) >> 64 - table_bits).view(np.int64) for context in contexts)
-        return event, self.bits.take(steps), [bucket.take(event) ^ nodes for bucket in buckets]
-
-
-def _events(texts: Texts) -> np.ndarray:
-    """Every byte and end mark as one integer: a hash of the word so far, the four bytes before, and itself.
-
-    Right after white space, the word so far is the previous word.
-    """
-    pad = max(_ORDERS)
-    stream = np.insert(_LOWER_CASE.take(texts.data), np.repeat(texts.offsets, pad), _END)
-    word_starts = np.flatnonzero(np.roll((stream <= ord(" ")) | (stream == _END), 1))
-    word_lengths = np.diff(word_starts, append=len(stream))
-    marks = scramble(ranges(0, word_lengths) << 8 | stream)
-    sums = marks.cumsum()
-    word_so_far = sums - np.repeat(sums[word_starts] - marks[word_starts], word_lengths)
-    windows = np.ndarray(len(stream) - pad, ">u8", np.append(stream, np.zeros(8, np.uint8)), strides=(1,)) >> 24
-    events = word_so_far[pad - 1 : -1] << 40 | windows
-    return events[ranges(texts.offsets[:-1] + pad * np.arange(len(texts)), np.diff(texts.offsets) + 1)]
+        return cls(bounds_of(lengths)[:-1], lengths, np.concatenate(paths).astype(np.int16))
+
+    def decisions(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each decision: the place of its byte among ``pairs``, and the branch that it takes."""
+        lengths = self.lengths.take(pairs)
+        place = np.repeat(np.arange(len(pairs)), lengths)
+        shift = self.starts.take(pairs) + lengths - lengths.cumsum()
+        return place, self.branches.take(shift.take(place) + np.arange(len(place))).astype(np.intp)
+
+
+class _Stream:
+    """Texts end to end, with A to Z in lower case and an end mark after each. No context reaches past a mark."""
+
+    def __init__(self, texts: Texts) -> None:
+        marked = np.insert(_LOWER_CASE.take(texts.data), texts.offsets[1:], _END)
+        padded = np.concatenate([np.full(_WINDOW, _END, np.uint8), marked])
+        self.bounds = texts.offsets + np.arange(len(texts.offsets))
+        self.pairs = padded[_WINDOW - 1 : -1].astype(np.uint16) << 8 | marked
+        self._windows = np.ndarray(len(marked), "<u8", padded, strides=(1,))
+        self._in_text = self._reach(padded != _END)
+        self._in_word = self._reach((padded != _END) & (padded > ord(" ")))
+
+    @staticmethod
+    def _reach(passable: np.ndarray) -> np.ndarray:
+        """How many bytes lie before each one up to the nearest impassable byte, that one included."""
+        reach = np.ones(len(passable) - _WINDOW, np.uint8)
+        still_open = np.ones(len(reach), bool)
+        for back in range(1, _WINDOW):
+            still_open &= passable[_WINDOW - back : -back]
+            reach += still_open
+        return reach
+
+    def buckets(self, part: slice, table_bits: int) -> list[np.ndarray]:
+        """Per context, the slot of each byte's first branch."""
+        windows = self._windows[part] & _LAST_BYTES.take(self._in_text[part])
+        masks = [*_LAST_BYTES[list(_ORDERS)], _LAST_BYTES.take(self._in_word[part])]
+        contexts = ((windows & mask).byteswap() for mask in masks)
+        return [(own * factor >> 65 - table_bits << 1).view(np.int64) for own, factor in zip(contexts, _HASH_FACTORS)]
 
 
 class _Learner:
-    """One row of parameters per text, which AdaGrad moves along the gradient of the log-likelihood."""
+    """Parameters for each text, which AdaGrad moves up the gradient of that text's log-likelihood."""
 
-    def __init__(self, start: np.ndarray, n_texts: int) -> None:
-        self.values = np.tile(start.astype(np.float32), n_texts)
-        self._squares = np.full(self.values.shape, _INERTIA)
+    def __init__(self, start: tuple | np.ndarray, n_texts: int) -> None:
+        self.values = np.repeat(np.array(start, np.float32)[None], n_texts, axis=0)
+        self._squares = np.full_like(self.values, _INERTIA)
 
-    def learn(self, cells: np.ndarray, slopes: np.ndarray) -> None:
-        gradient = np.bincount(cells, slopes)
-        used = slice(len(gradient))
-        self._squares[used] += gradient**2
-        self.values[used] += _STEP_SIZE * gradient / np.sqrt(self._squares[used])
+    def learn(self, gradients: np.ndarray) -> None:
+        """Take a step for the first texts, as many as there are gradients."""
+        squares = self._squares[: len(gradients)]
+        squares += gradients * gradients
+        self.values[: len(gradients)] += _STEP_SIZE * gradients / np.sqrt(squares)
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """Per slot of the hashed contexts, the ``logits`` of a 1 and the ``gates`` that say how well they are known."""
+    """Per slot, a branch under a hashed context: its ``logits``, and the ``gates`` for how well it is known."""
 
     code: _Code
     logits: np.ndarray
     gates: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, text: str = "text", table_bits: int = 22) -> ContextMixer:
-        """Count every decision of all whole texts, with A to Z in lower case, in ``2 ** table_bits`` slots.
+    def fit(cls, docs: DataFrame, text: str = "text", table_bits: int = 23) -> ContextMixer:
+        """Count every decision of all whole texts in ``2 ** table_bits`` slots.
 
         Without any text, all bytes start out equally likely.
         """
 
-        def count_bytes(texts: Texts, table: np.ndarray) -> None:
-            np.add.at(table, _LOWER_CASE, np.bincount(texts.data, minlength=256))
-            table[_END] += len(texts)
+        def count_pairs(texts: Texts, table: np.ndarray) -> None:
+            table += np.bincount(_Stream(texts).pairs, minlength=len(table))
 
-        def count_decisions(texts: Texts, table: np.ndarray) -> None:
-            events, counts = np.unique(_events(texts), return_counts=True)
-            event, bits, slots = code.decisions(events, table_bits)
-            counts = counts.take(event)
-            for slot in slots:
-                np.add.at(table, 2 * slot + bits, counts)
+        def count_branches(texts: Texts, table: np.ndarray) -> None:
+            stream = _Stream(texts)
+            for buckets in stream.buckets(slice(None), table_bits):
+                events, counts = np.unique_counts(buckets << 16 | stream.pairs)
+                place, branches = code.decisions(events & 0xFFFF)
+                np.add.at(table, (events >> 16).take(place) ^ branches, counts.take(place))
 
-        code = _Code.from_counts(count_over(docs.select(text), count_bytes, 256))
-        counts = count_over(docs.select(text), count_decisions, 2 << table_bits, _COUNT_SLICE_BYTES)
-        zeros, ones = counts.astype(np.float32).reshape(-1, 2).T
-        gates = np.minimum(np.log2(zeros + ones + 1) / 2, _N_GATES - 1).astype(np.uint8)
-        return cls(code, np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), gates)
+        code = _Code.from_counts(count_over(docs.select(text), count_pairs, 1 << 16))
+        counts = count_over(docs.select(text), count_branches, 1 << table_bits).astype(np.float32).reshape(-1, 2)
+        gates = np.digitize(counts.sum(axis=1), _GATE_COUNTS).astype(np.int8)
+        logits = np.log((counts[:, 1] + _PRIOR_COUNT) / (counts[:, 0] + _PRIOR_COUNT)) / _LOGIT_UNIT
+        logits = logits.round().clip(-127, 127).astype(np.int8)
+        return cls(code, np.column_stack([-logits, logits]).ravel(), gates.repeat(2))
 
     def cost(self, text: str | Column) -> Column:
         """A struct of the ``bits`` that each whole text and its end mark take, and the ``bits_per_byte``.
@@ -149,36 +168,53 @@ class ContextMixer:
         """
 
         def measure(texts: Texts) -> pa.Array:
-            bits = self._bits(texts)
+            bits = _mix(*self._predictions(_Stream(texts)))
             return struct_of(bits=bits, bits_per_byte=bits / (np.diff(texts.offsets) + 1))
 
-        return over_texts(measure, text, "struct<bits: double, bits_per_byte: double>")
-
-    def _bits(self, texts: Texts) -> np.ndarray:
-        """Read all texts side by side, longest first, predicting a block of each before learning from it."""
-        events, sizes = _events(texts), np.diff(texts.offsets) + 1
-        order = np.argsort(-sizes)
-        starts, sizes = bounds_of(sizes)[order], sizes[order]
-        mixer = [_Learner(weights, len(texts)) for weights in _starting_weights()]
-        refiner = _Learner(np.zeros(_MAP_CELLS), len(texts))
-        table_bits, nats = len(self.logits).bit_length() - 1, np.zeros(len(texts))
-        for done in range(0, sizes[0], _BLOCK_BYTES):
-            block = np.minimum(sizes[sizes > done] - done, _BLOCK_BYTES)
-            event, bits, slots = self.code.decisions(events[ranges(starts[: len(block)] + done, block)], table_bits)
-            firsts = np.searchsorted(event, bounds_of(block))
-            row = np.repeat(np.arange(len(block)), np.diff(firsts))
-
-            inputs = [self.logits.take(slot) for slot in slots]
-            gate = row * _N_GATES + self.gates.take(slots[-1])
-            mixed = sum(weights.values.take(gate) * logits for weights, logits in zip(mixer, inputs))
-            mixed = mixed.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT - 1e-3)
-            cell = row * _MAP_CELLS + ((mixed + _LOGIT_LIMIT) * (_MAP_CELLS / 2 / _LOGIT_LIMIT)).astype(np.intp)
-            sign = (2 * bits - 1).astype(np.float32)
-            inverse_odds = 1 + np.exp(-sign * (mixed + refiner.values.take(cell)))
-            nats[order[: len(block)]] += np.add.reduceat(np.log(inverse_odds), firsts[:-1])
-
-            error = sign - sign / inverse_odds
-            refiner.learn(cell, error)
-            for weights, logits in zip(mixer, inputs):
-                weights.learn(gate, error * logits)
-        return nats / np.log(2)
+        return over_texts(measure, text, "struct<bits: double, bits_per_byte: double>", _SCORE_SLICE_BYTES)
+
+    def _predictions(self, stream: _Stream) -> tuple[np.ndarray, np.ndarray]:
+        """Per decision, each context's logit for the branch taken and then the gate; and the bounds of the texts."""
+        bounds = bounds_of(group_sums(self.code.lengths.astype(np.uint8)[stream.pairs], stream.bounds))
+        tables = [self.logits] * len(_HASH_FACTORS) + [self.gates]
+        predictions, done = np.zeros((len(tables), bounds[-1] + _BLOCK), np.int8), 0
+        for first in range(0, len(stream.pairs), _RUN_BYTES):
+            part = slice(first, first + _RUN_BYTES)
+            place, branches = self.code.decisions(stream.pairs[part])
+            slots = [buckets.take(place) ^ branches for buckets in stream.buckets(part, len(self.logits).bit_length() - 1)]
+            for row, table, own in zip(predictions, tables, [*slots, slots[-1]]):
+                table.take(own, out=row[done : done + len(place)], mode="wrap")
+            done += len(place)
+        return predictions, bounds
+
+
+def _mix(predictions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bits of each text. All are read side by side, longest first, and predict a block before learning from it.
+
+    Mixer and map treat both branches alike, so they can work on the logit of the branch that was taken.
+    """
+    order = np.argsort(-np.diff(bounds))
+    starts, sizes = bounds[order], np.diff(bounds)[order]
+    blocks = sliding_window_view(predictions, _BLOCK, axis=1).transpose(1, 0, 2)
+    all_gates = np.arange(len(_STARTING_WEIGHTS), dtype=np.int8)[:, None]
+    first_cells = _MAP_CELLS * np.arange(len(order))[:, None]
+    mixer, refiner = _Learner(_STARTING_WEIGHTS, len(order)), _Learner(np.zeros(_MAP_CELLS), len(order))
+    bits = np.zeros(len(order))
+    for done in range(0, sizes[0], _BLOCK):
+        n_open, n_full = np.count_nonzero(sizes > done), np.count_nonzero(sizes >= done + _BLOCK)
+        block = blocks[starts[:n_open] + done]
+        for row in range(n_full, n_open):
+            block[row, :, sizes[row] - done :] = 0
+        inputs = block[:, :-1] * np.float32(_LOGIT_UNIT)
+        gated = (block[:, -1:] == all_gates).astype(np.float32)
+
+        mixed = np.einsum("tgd,tgd->td", mixer.values[:n_open] @ inputs, gated)
+        side, cells = np.sign(mixed), np.minimum(np.abs(mixed), _MAP_CELLS - 1).astype(np.intp) + first_cells[:n_open]
+        odds_against = np.exp(np.minimum(-mixed - side * refiner.values.take(cells), 30))
+        bits[:n_open] += np.log(1 + odds_against).sum(axis=1) / np.log(2)
+
+        error = odds_against / (1 + odds_against)
+        mixer.learn((gated * error[:, None]) @ inputs.transpose(0, 2, 1))
+        refiner.learn(np.bincount(cells.ravel(), (side * error).ravel(), n_open * _MAP_CELLS).reshape(n_open, -1))
+    # Each blank decision that filled up a text's last block has cost exactly one bit.
+    return (bits - -sizes % _BLOCK)[np.argsort(order)]
