@@ -1,52 +1,116 @@
-"""Token ids from a ``tokenizers`` vocabulary file, at a fraction of the cost of encoding text by text."""
+"""The token ids of a ``tokenizers`` vocabulary file, at a fraction of the cost of encoding text by text."""
 
 from __future__ import annotations
 
 import json
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lanewise.llm.texts import Texts, bounds_of, ranges
+from lanewise.llm.texts import Texts, bounds_of, group_sums, ranges, slices
 from lanewise.sources import files
 
+# How byte-level BPE splits a text before merging, and the bytes that its vocabularies spell as themselves.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE_BYTES = {*range(33, 127), *range(161, 173), *range(174, 256)}
 # The bytes with which a white space character can begin in UTF-8.
 _SPACE_LEADS = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
-_PIECES_AT_ONCE = 2_000
+_PLAIN_WORD_BYTES = 64
+_GENERAL_SLICE_BYTES = 1 << 17
+
+
+def _merge_ranks(parts: dict) -> dict[bytes, int]:
+    """The ids by their bytes if the file is a plain byte-level BPE whose ids follow its merges, or else nothing."""
+    model, splitter = parts["model"], parts.get("pre_tokenizer") or {}
+    extras = parts.get("normalizer"), splitter.get("add_prefix_space"), model.get("dropout")
+    affixes = model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")
+    spaced = (" " in token["content"] or token["lstrip"] or token["rstrip"] for token in parts["added_tokens"])
+    is_byte_level = "merges" in model and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    if not is_byte_level or any(chain(extras, affixes, spaced)):
+        return {}
+    spare = count(256)
+    byte_of = {byte if byte in _PRINTABLE_BYTES else next(spare): byte for byte in range(256)}
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    tokens, ids = [*map(chr, byte_of), *merged], model["vocab"]
+    if not ids.keys() >= set(tokens) or merged != sorted(merged, key=ids.get):
+        return {}
+    return {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The content of a tokenizer file. It travels with the tasks, so executors need no copy of the file.
 
-    ``word_leads`` marks the bytes before which, after a space, a text can be cut without changing
-    its ids. A byte-level tokenizer has many, and each distinct piece then needs encoding only once.
+    Byte-level BPE never merges across the space before a word, so texts are cut there and each
+    distinct piece is encoded once. Plain words take ``tiktoken`` with the file's merge ``ranks``,
+    which is several times faster; every other piece, and any other kind of vocabulary, ``tokenizers``.
     """
 
     definition: str
     id_type: np.dtype
-    word_leads: np.ndarray
+    ranks: dict[bytes, int]
+    added_token_leads: bytes
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Vocabulary:
         definition = files.read_bytes(spark, path).decode()
         parts = json.loads(definition)
-        splitter, added = parts.get("pre_tokenizer") or {}, parts.get("added_tokens") or []
-        by_words = (
-            not parts.get("normalizer")
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-        )
-        unsafe = [*_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]
         largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
-        id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
-        return cls(definition, id_type, by_words & ~np.isin(np.arange(256), unsafe))
+        leads = bytes(token["content"].encode()[0] for token in parts["added_tokens"])
+        return cls(definition, np.dtype("<u2" if largest_id < 1 << 16 else "<u4"), _merge_ranks(parts), leads)
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, without added special tokens, and the bounds of each text's share of them."""
+        is_cut = np.zeros(len(texts.data) + 1, bool)
+        if self.ranks:
+            spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
+            is_cut[spaces] = ~_byte_table(_SPACE_LEADS + self.added_token_leads)[texts.data[spaces + 1]]
+        is_cut[texts.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = texts.between(cuts).dictionary_encode()
+        is_plain = self._are_plain_words(Texts(pieces.dictionary))
+        plain, other = pieces.dictionary.filter(is_plain), pieces.dictionary.filter(~is_plain)
+        parts = [*map(self._encode_words, slices(plain)), *map(self._encode_any, slices(other, _GENERAL_SLICE_BYTES))]
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        encoded = pa.chunked_array(parts, self._list_type).combine_chunks().take(places).take(pieces.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
+
+    def _are_plain_words(self, pieces: Texts) -> np.ndarray:
+        """Which pieces are a space and a short word in a long-established script, on which both libraries agree."""
+        lengths, starts = np.diff(pieces.offsets), pieces.offsets[:-1]
+        is_unusual = _byte_table(bytes(range(0xE0, 0x100)) + self.added_token_leads)[pieces.data]
+        is_word = (pieces.data[starts] == ord(" ")) & ~_byte_table(_SPACE_LEADS)[pieces.data[starts + (lengths > 1)]]
+        return bool(self.ranks) & is_word & (lengths <= _PLAIN_WORD_BYTES) & (group_sums(is_unusual, pieces.offsets) == 0)
+
+    def _encode_words(self, words: Texts) -> pa.Array:
+        """Encode the words in one call, and part their ids again by the bytes that those stand for."""
+        encoding, token_bytes = self._word_encoding
+        try:
+            ids = encoding.encode_to_numpy(words.data.tobytes().decode())
+        except UnicodeDecodeError:
+            return self._encode_any(words)
+        bounds = np.searchsorted(bounds_of(token_bytes[ids]), words.offsets)
+        return pa.LargeListArray.from_arrays(bounds, ids.astype(self.id_type))
+
+    def _encode_any(self, pieces: Texts) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(pieces.strings(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], self._list_type)
+
+    @property
+    def _list_type(self) -> pa.DataType:
+        return pa.large_list(pa.from_numpy_dtype(self.id_type))
+
+    @cached_property
+    def _word_encoding(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+        token_bytes = np.zeros(max(self.ranks.values()) + 1, np.int32)
+        token_bytes[list(self.ranks.values())] = list(map(len, self.ranks))
+        return tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}), token_bytes
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -55,19 +119,6 @@ class Vocabulary:
         tokenizer.no_truncation()
         return tokenizer
 
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, without added special tokens, and the bounds of each text's share of them."""
-        is_cut = np.append((texts.data[:-1] == ord(" ")) & self.word_leads[texts.data[1:]], [False, False])
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = texts.between(cuts).dictionary_encode()
-        ids, lengths = [np.empty(0, self.id_type)], []
-        for first in range(0, len(pieces.dictionary), _PIECES_AT_ONCE):
-            strings = Texts(pieces.dictionary[first : first + _PIECES_AT_ONCE]).strings()
-            encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), self.id_type))
-            lengths += map(len, encoded)
-        lengths, places = np.array(lengths, np.int32), pieces.indices.to_numpy()
-        counts = lengths[places]
-        all_ids = np.concatenate(ids)[ranges(bounds_of(lengths)[places], counts)]
-        return all_ids, bounds_of(counts)[np.searchsorted(cuts, texts.offsets)]
+
+def _byte_table(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
