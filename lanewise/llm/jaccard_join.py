@@ -39,12 +39,8 @@ def _digest(text: str) -> Column:
 
 
 def _signatures(texts: DataFrame, banding: Banding) -> DataFrame:
-    def sign(part: Texts) -> pa.Array:
-        bands = banding.band_hashes(*part.ngrams(banding.ngram_words))
-        return pa.FixedSizeListArray.from_arrays(bands.ravel(), bands.shape[1]).cast(pa.list_(pa.int64()))
-
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0))
-    return texts.select("id", "digest", n_bytes.alias("n_bytes"), over_texts(sign, "text", "array<bigint>").alias("bands"))
+    bands = over_texts(banding.band_hashes, "text", "array<bigint>").alias("bands")
+    return texts.select("id", "digest", F.expr("coalesce(octet_length(text), 0) AS n_bytes"), bands)
 
 
 def _memberships(nodes: DataFrame, block_texts: int) -> DataFrame:

@@ -47,13 +47,14 @@ class Banding:
             n_rows += 1
         return self._bands_needed(n_rows), n_rows
 
-    def band_hashes(self, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """A row of band hashes for each text of ``Texts.ngrams``. Different bands never share a hash."""
-        n_bands, n_rows = self.shape
+    def band_hashes(self, texts: Texts) -> pa.ListArray:
+        """The list of band hashes of each text. Different bands never share a hash."""
+        (n_bands, n_rows), (grams, bounds) = self.shape, texts.ngrams(self.ngram_words)
         low, high = scramble(grams).view(np.uint32).reshape(-1, 2).T.copy()
-        factors = scramble(np.arange(n_bands * n_rows, dtype=np.uint64) ^ scramble(np.array([self.seed])))
-        least = np.array([np.minimum.reduceat(low * factor + high, bounds[:-1]) for factor in factors.astype(np.uint32) | 1])
-        return scramble(least + factors[:, None]).reshape(n_bands, n_rows, -1).sum(axis=1).T.view(np.int64)
+        salts = scramble(np.arange(n_bands * n_rows, dtype=np.uint64) ^ scramble(np.array([self.seed])))
+        least = [np.minimum.reduceat(low * factor + high, bounds[:-1]) for factor in salts.astype(np.uint32) | 1]
+        bands = scramble(np.transpose(least) + salts).reshape(-1, n_rows).sum(axis=1)
+        return pa.ListArray.from_arrays(np.arange(0, len(bands) + 1, n_bands), bands.view(np.int64))
 
     def similar(self, texts: pa.Array) -> np.ndarray:
         """The square matrix of which texts reach the threshold on their full n-gram sets."""

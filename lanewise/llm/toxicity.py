@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.draws import DEFAULT_SEED, Draws
 from lanewise.llm.deobfuscation import Restorer
+from lanewise.llm.minhash import Banding
 from lanewise.llm.texts import Texts, bounds_of, over_texts, scramble, slices, struct_of
 from lanewise.runtime import materialized, task_count
 
@@ -24,18 +25,22 @@ TOXIC_FROM = 0.5
 
 _STEM_BYTES = range(4, 9)
 _MAX_CANDIDATES = 20_000
-# A term enters the lexicon only if it raises the log-likelihood of the labels by this much.
-_LEAST_GAIN = 5.0
+# A term enters the lexicon if it raises the log-likelihood of the labels by this much beyond what
+# the others explain, or if it is in so many toxic examples, and so rarely in clean ones, that it is no accident.
+_LEAST_GAIN = 4.0
+_SURE_EXAMPLES, _SURE_RATIO = 8, 30
+# Near copies of a toxic text would make all its rare words look toxic.
+_NEAR_COPIES = Banding(threshold=0.7, recall=0.9, max_hashes=64)
 _STRENGTHS = np.array([0.05, 0.1, 0.2, 0.3, 0.45, 0.6, 0.8, 0.9, 0.97, 0.995])
 _LEAK_LIMITS = (1e-3, 0.25)
 
 
 def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every occurrence of a word, and of the stems that it begins with."""
+    """The row and the hash of every occurrence of a word, and of the shorter stems that it begins with."""
     words = texts.words()
     rows, terms = [words.rows], [texts.hashes(words.starts, words.ends)]
     for length in _STEM_BYTES:
-        long_enough = np.flatnonzero(words.ends - words.starts >= length)
+        long_enough = np.flatnonzero(words.ends - words.starts > length)
         starts = words.starts[long_enough]
         rows.append(rows[0][long_enough])
         terms.append(~texts.hashes(starts, starts + length))
@@ -69,16 +74,22 @@ def _candidates(examples: DataFrame) -> np.ndarray:
 
 
 def _occurrence_table(examples: DataFrame, candidates: np.ndarray) -> pa.Table:
-    """Per example: its label, and which candidates it holds how often."""
+    """Per example that is no near copy of an earlier one: its label, and which candidates it holds how often."""
 
-    def find(texts: Texts) -> pa.Array:
+    def describe(texts: Texts) -> pa.Array:
         rows, places = _hits(texts, candidates)
-        pairs, counts = np.unique(rows << 32 | places, return_counts=True)
+        pairs, counts = np.unique_counts(rows << 32 | places)
         bounds = bounds_of(np.bincount(pairs >> 32, minlength=len(texts)))
-        return pa.ListArray.from_arrays(bounds, struct_of(term=pairs.astype(np.int32), count=counts.astype(np.int32)))
+        found = pa.ListArray.from_arrays(bounds, struct_of(term=pairs.astype(np.int32), count=counts.astype(np.int32)))
+        return struct_of(found=found, bands=_NEAR_COPIES.band_hashes(texts))
 
-    found = over_texts(find, "words", "array<struct<term: int, count: int>>")
-    return examples.select("ticket", "toxic", found.alias("found")).toArrow().sort_by("ticket")
+    fields = "struct<found: array<struct<term: int, count: int>>, bands: array<bigint>>"
+    described = examples.select("ticket", "toxic", over_texts(describe, "words", fields).alias("about"))
+    table = described.select("ticket", "toxic", "about.*").toArrow().sort_by("ticket")
+    bands = table["bands"].combine_chunks()
+    rows = bands.value_parent_indices().to_numpy()
+    _, first, same = np.unique(bands.flatten().to_numpy() ^ table["toxic"].to_numpy()[rows], True, True)
+    return table.filter(np.bincount(rows, rows[first][same] < rows, len(table)) == 0)
 
 
 def _fit_noisy_or(table: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
@@ -122,6 +133,9 @@ def _fit_noisy_or(table: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
             gains[term] = 0
     for term in np.flatnonzero(hazards):
         assign(term, best_option(term, leak())[1])
+    in_toxic = np.bincount(terms, minlength=n_terms)
+    for term in np.flatnonzero(in_toxic >= np.maximum(_SURE_EXAMPLES, _SURE_RATIO * np.floor(in_clean))):
+        assign(term, np.log1p(in_toxic[term] / in_clean[term]))
     return hazards, leak()
 
 
