@@ -7,7 +7,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,20 +20,25 @@ from lanewise.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _log = logging.getLogger(__name__)
+_cleanup: ContextVar[ExitStack] = ContextVar("cleanup")
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="lanewise-")
 
 
 def shared_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a session that runs in a single process may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="lanewise-")
-        context.setCheckpointDir(root)
+        root = _single_machine_folder()
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
@@ -46,34 +53,44 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """Compute ``frame`` once into a shared Parquet table and read it back.
 
     Unlike a cache, the table outlives lost executors, so everything downstream sees the same rows.
-    It is removed when the application ends.
+    It is removed when the enclosing ``intermediates`` block ends, or else with the application.
     """
-    return _store(frame, shared_folder(frame.sparkSession, "intermediate"), partition_by)
+    spark = frame.sparkSession
+    folder = shared_folder(spark, "intermediate")
+    system, path = files.locate(spark, folder)
+    if cleanup := _cleanup.get(None):
+        cleanup.callback(system.delete, path, True)
+    frame.write.parquet(folder, partitionBy=list(partition_by))
+    if not cleanup:
+        system.deleteOnExit(path)
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, for a job that runs too long to wait for its own end."""
-    folder = shared_folder(frame.sparkSession, "intermediate")
-    try:
-        yield _store(frame, folder)
-    finally:
-        system, path = files.locate(frame.sparkSession, folder)
-        system.cancelDeleteOnExit(path)
-        system.delete(path, True)
+def intermediates() -> Iterator[ExitStack]:
+    """A block whose result is no DataFrame, so that all it materializes can be removed at its end."""
+    with ExitStack() as cleanup:
+        token = _cleanup.set(cleanup)
+        try:
+            yield cleanup
+        finally:
+            _cleanup.reset(token)
 
 
-def _store(frame: DataFrame, new_folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    system, path = files.locate(frame.sparkSession, new_folder)
-    frame.write.parquet(new_folder, partitionBy=list(partition_by))
-    system.deleteOnExit(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(new_folder)
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` one table for the length of a block, which may make others that outlast it."""
+    with intermediates() as cleanup:
+        stored = materialize(frame)
+        own_cleanup = cleanup.pop_all()
+    with own_cleanup:
+        yield stored
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
@@ -82,7 +99,7 @@ def task_count(frame: DataFrame) -> int:
 
     Adaptive execution sizes tasks by bytes, which would squeeze such work into too few.
     """
-    return max(frame.sparkSession.sparkContext.defaultParallelism, len(frame.inputFiles()))
+    return max(frame.sparkSession.sparkContext.defaultParallelism, len(frame._jdf.inputFiles()))
 
 
 def with_computed(frame: DataFrame, /, **columns: Column) -> DataFrame:
