@@ -111,14 +111,14 @@ def product_medians_approx(spark: SparkSession, data_dir: str, rank_error: float
     return products.agg(F.expr(f"array({estimates}) AS estimates")).select(F.inline("estimates"))
 
 
-def normalize_archive(spark: SparkSession, input_dir: str, output_dir: str, multi_line: bool = True) -> DataFrame:
+def normalize_archive(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Clean every CSV export of a folder, and write the cleaned files and a JSON quality report.
 
     The files are cleaned side by side, and the report's figures are counted while each is written.
     """
 
     def clean_file(name: str, path: str) -> dict:
-        table = read_csv(spark, path, SHOP_EXPORTS.get(name), multi_line=multi_line)
+        table = read_csv(spark, path, SHOP_EXPORTS.get(name))
         written = Observation()
         cleaned = clean_counting_copies(table).observe(written, *quality_figures(table.columns))
         output = write_csv(cleaned.drop(COPIES), output_dir, name)

@@ -9,6 +9,7 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lanewise.sources import files
@@ -40,32 +41,38 @@ def read_header(spark: SparkSession, path: str) -> Header:
     raise ValueError(f"{path} is empty")
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    types: StructType | None = None,
-    required: Sequence[str] = (),
-    multi_line: bool = True,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, types: StructType | None = None, required: Sequence[str] = ()) -> DataFrame:
     """Read a CSV file with its columns in file order, typed by ``types`` and otherwise as text.
 
-    Quoted cells may hold line breaks, which makes each part file one task. For a single huge file
-    whose records never span lines, pass ``multi_line=False`` so that Spark can split it.
+    A large file is read by many tasks, unless its quoted cells hold line breaks.
     """
     header = read_header(spark, path)
     absent = [name for name in required if name not in header.columns]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    return _scan(spark, [path], header, types, multi_line)
+    return _scan(spark, [path], header, _can_split(spark, path), types)
 
 
-def _scan(
-    spark: SparkSession, paths: list[str], header: Header, types: StructType | None, multi_line: bool
-) -> DataFrame:
+def _can_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is large enough to be split, and gives the same rows if it is.
+
+    It does unless some line leaves a quote open, which one distributed scan of its text shows.
+    """
+    settings = spark._jsparkSession.sessionState().conf()
+    least_split = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+    if files.size_in_bytes(spark, path) <= least_split:
+        return False
+    if files.is_folder(spark, path) and all(entry.n_bytes <= least_split for entry in files.walk(spark, path)):
+        return False
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+
+
+def _scan(spark: SparkSession, paths: list[str], header: Header, split: bool, types: StructType | None) -> DataFrame:
     declared = {field.name: field.dataType for field in types or ()}
     schema = StructType([StructField(name, declared.get(name, StringType())) for name in header.columns])
     reader = spark.read.schema(schema).options(**READ_OPTIONS)
-    if multi_line:
+    if not split:
         # Naming the line ending stops the parser from rewriting line breaks inside quotes.
         reader = reader.options(multiLine=True, lineSep=header.line_end)
     return reader.csv(paths)
@@ -87,8 +94,8 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> Dat
     """Read all of a folder's CSV files as one table; a column that a file lacks is null there."""
     layouts = defaultdict(list)
     for path in list_csv(spark, folder).values():
-        layouts[read_header(spark, path)].append(path)
-    scans = (_scan(spark, paths, header, schema, multi_line=True) for header, paths in layouts.items())
+        layouts[read_header(spark, path), _can_split(spark, path)].append(path)
+    scans = (_scan(spark, paths, *layout, schema) for layout, paths in layouts.items())
     return reduce(DataFrame.unionByName, (conform(scan, schema) for scan in scans))
 
 

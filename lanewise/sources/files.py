@@ -24,6 +24,7 @@ class Entry(NamedTuple):
     name: str
     path: str
     is_folder: bool
+    n_bytes: int
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -42,11 +43,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the Spark write that made ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
@@ -57,10 +53,10 @@ def children(spark: SparkSession, folder: str) -> list[Entry]:
     system, location = locate(spark, folder)
     if not system.isDirectory(location):
         raise FileNotFoundError(f"No such folder: {folder}")
-    listed = ((status.getPath().getName(), status.isDirectory()) for status in system.listStatus(location))
+    listed = ((status.getPath().getName(), status) for status in system.listStatus(location))
     return sorted(
-        Entry(name, f"{folder.rstrip('/')}/{name}", nested)
-        for name, nested in listed
+        Entry(name, f"{folder.rstrip('/')}/{name}", status.isDirectory(), status.getLen())
+        for name, status in listed
         if not name.startswith(("_", "."))
     )
 

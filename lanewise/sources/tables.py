@@ -30,7 +30,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
         path = f"{data_dir}/{name}.csv"
         table = read_csv(spark, path, schema)
         if LINE_NUMBER in schema.names and LINE_NUMBER not in table.columns:
-            file_order = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("row"))
+            row = F.monotonically_increasing_id().alias("row")
+            file_order = F.struct("_metadata.file_path", "_metadata.file_block_start", row)
             table = table.select(file_order.alias(LINE_NUMBER), "*")
     return spread_if_small(table, path) if spread else table
 

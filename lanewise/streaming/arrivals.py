@@ -17,12 +17,20 @@ from lanewise.sources.stores import KeyedTable
 
 # A large backlog is taken in several batches, so that a stop loses only one of them.
 BYTES_PER_BATCH = 1 << 40
+_CSV = {**READ_OPTIONS, "enforceSchema": False}
+FORMATS = {"parquet": ("parquet", {}), "csv": ("csv", _CSV), "multi_line_csv": ("csv", {**_CSV, "multiLine": True})}
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, file_format: str = "parquet") -> DataFrame:
-    """A stream of the Parquet or CSV files that appear anywhere below ``inbox``, typed as ``table``."""
-    options = {**READ_OPTIONS, "multiLine": True, "enforceSchema": False} if file_format == "csv" else {}
-    reader = spark.readStream.format(file_format).schema(TABLES[table])
+    """A stream of the files that appear anywhere below ``inbox``, typed as ``table``.
+
+    A stream cannot look into files that have yet to come. Large ``csv`` files are split over many
+    tasks, so files whose quoted cells hold line breaks must be declared as ``multi_line_csv``.
+    """
+    if file_format not in FORMATS:
+        raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
+    source, options = FORMATS[file_format]
+    reader = spark.readStream.format(source).schema(TABLES[table])
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH, **options).load(inbox)
 
 

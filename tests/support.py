@@ -13,14 +13,19 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lanewise.sources.schemas import TABLES
 
+TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}
+
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {scale}/", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -70,6 +75,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in frame.select(*chosen).orderBy(*chosen).collect()]
 
 
+def task_count_of(frame: DataFrame) -> int:
+    """The number of tasks that hold any of the rows."""
+    return frame.selectExpr("spark_partition_id()").distinct().count()
+
+
 def same_rows(one: DataFrame, other: DataFrame) -> bool:
     return Counter(map(repr, one.collect())) == Counter(map(repr, other.collect()))
 

@@ -9,15 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lanewise.operators.regions import region_centres
-from lanewise.runtime import materialize, materialized, shared_folder
-from lanewise.sources.csv_files import list_csv, read_csv, read_csv_folder
+from lanewise.runtime import intermediates, materialize, materialized, run_together, shared_folder
+from lanewise.sources.csv_files import list_csv, read_csv, read_csv_folder, read_header
 from lanewise.sources.files import find_by_name
 from lanewise.sources.schemas import TABLES
 from lanewise.sources.settings import TrainingSettings, load_settings
 from lanewise.sources.sinks import folder_per_value, write_csv
 from lanewise.sources.stores import DatasetStore, KeyedTable
 from lanewise.sources.tables import read_table
-from tests.support import make_frame, read_written_csv, rows_of
+from tests.support import TINY_SPLITS, make_frame, read_written_csv, rows_of, task_count_of
 
 
 def test_text_survives_a_csv_round_trip(spark, tmp_path):
@@ -35,12 +35,32 @@ def test_byte_order_mark_and_windows_line_ends(spark, tmp_path):
     assert rows_of(panel) == [("04_31", "one\r\ntwo", 1.5), ("05_31", None, None)]
 
 
-def test_a_file_without_line_breaks_can_be_split(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
-    (tmp_path / "long.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(2000)))
-    table = read_csv(spark, str(tmp_path / "long.csv"), multi_line=False)
-    assert table.count() == 2000
-    assert table.select(F.spark_partition_id()).distinct().count() > 1
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_is_split_unless_its_cells_hold_line_breaks(spark, tmp_path, configure, line_end):
+    configure(TINY_SPLITS)
+    for name, last_cell in (("plain", '"x, ""y"""'), ("broken", '"x\ny"')):
+        lines = ["\N{BYTE ORDER MARK}n,note", *(f'{n},"a,b"' for n in range(999)), f"999,{last_cell}"]
+        (tmp_path / f"{name}.csv").write_bytes(line_end.join(lines).encode())
+    plain, broken = (read_csv(spark, str(tmp_path / f"{name}.csv")) for name in ("plain", "broken"))
+    assert rows_of(plain.groupBy("note").count()) == [("a,b", 999), ('x, "y"', 1)] and task_count_of(plain) > 1
+    assert rows_of(broken.groupBy("note").count()) == [("a,b", 999), ("x\ny", 1)]
+
+
+def test_a_very_wide_header_and_a_large_settings_file_are_read_whole(spark, tmp_path):
+    names = tuple(f"a_rather_long_column_name_{n:06}" for n in range(3000))
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n")
+    assert read_header(spark, str(tmp_path / "wide.csv")).columns == names
+    (tmp_path / "roomy.json").write_text("{" + " " * 2_000_000 + '"epochs": 5}')
+    assert load_settings(spark, str(tmp_path / "roomy.json")).epochs == 5
+
+
+def test_a_column_that_parquet_files_lack_is_an_error(spark, tmp_path):
+    panel = make_frame(spark, TABLES["route_panel"], [(1, "04_31")])
+    panel.withColumnRenamed("y", "volume").write.parquet(f"{tmp_path}/misnamed/route_panel.parquet")
+    with pytest.raises(ValueError, match="lacks the columns y"):
+        read_table(spark, f"{tmp_path}/misnamed", "route_panel")
+    panel.write.parquet(f"{tmp_path}/by_network/route_panel.parquet", partitionBy="network_id")
+    assert rows_of(read_table(spark, f"{tmp_path}/by_network", "route_panel"), "network_id") == [(1,)]
 
 
 def test_absent_input_is_an_error(spark, tmp_path):
@@ -71,9 +91,10 @@ def test_files_with_different_columns_are_read_by_name(spark, tmp_path):
     assert rows_of(runs, "run_id", "mase", "mae") == [(1, 0.5, None), (2, None, 3.0)]
 
 
-def test_file_order_stands_in_for_absent_line_numbers(spark, tmp_path):
+def test_file_order_stands_in_for_absent_line_numbers(spark, tmp_path, configure):
+    configure(TINY_SPLITS)
     header = "geolocation_zip_code_prefix,geolocation_lat,geolocation_lng,geolocation_state\n"
-    (tmp_path / "geolocation.csv").write_text(header + "1001,5,6,A\n01001,1,1,A\n1002,7,8,A\n1001,9,9,A\n")
+    (tmp_path / "geolocation.csv").write_text(header + "1001,5,6,A\n01001,1,1,A\n1002,7,8,A\n" + "1001,9,9,A\n" * 999)
     assert rows_of(region_centres(read_table(spark, str(tmp_path), "geolocation"))) == [("01", 6.0, 7.0)]
 
 
@@ -105,18 +126,26 @@ def test_a_table_for_one_block_is_gone_afterwards(spark):
     assert not folder.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_block_removes_what_it_and_its_threads_stored(spark):
+    with materialized(spark.range(3)) as stored:
+        outlasting = materialize(stored)
+    with intermediates():
+        tables = [materialize(outlasting), *run_together(spark, lambda: materialize(outlasting))]
+        paths = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+    assert outlasting.count() == 3 and not any(path.exists() for path in paths)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}), "output")
 
 
-def test_a_single_machine_gets_a_folder_of_its_own(monkeypatch, tmp_path):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    chosen = []
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
-    folder = shared_folder(SimpleNamespace(sparkContext=context, conf={}), "output")
-    assert [str(Path(folder).parent)] == chosen and Path(folder).parents[1] == tmp_path
+def test_a_single_process_gets_one_folder_of_its_own():
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None), conf={})
+    one, other = (Path(shared_folder(session, "output")) for _ in range(2))
+    assert one != other and one.parent == other.parent and one.parent.is_dir()
 
 
 def test_settings_files(spark, tmp_path):
