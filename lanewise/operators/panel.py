@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.calendar import DAYS_PER_WEEK, WEEKS_PER_MONTH
+from lanewise.functions.cells import natural_order
 from lanewise.functions.numbers import is_finite
 from lanewise.runtime import materialize, with_computed
 
@@ -146,7 +147,7 @@ def pack_splits(splits: DataFrame) -> DataFrame:
     """Pack the panel of ``split_rows`` into one row per series again."""
     return splits.groupBy(*series_keys(splits)).agg(
         F.expr("min(ds) AS first_ds"),
-        F.expr("sort_array(collect_list(struct(ds, y))).y AS volumes"),
+        F.expr("sort_array(collect_list(struct(split_name = 'test', ds, y))).y AS volumes"),
         *(F.expr(f"int(count_if(split_name = '{name}')) AS n_{name}") for name in SPLITS),
     )
 
@@ -159,24 +160,31 @@ def split_sizes(series: DataFrame) -> DataFrame:
     )
 
 
+def sort_keys(frame: DataFrame, *columns: str) -> list[Column]:
+    """Keys that sort text columns by the numbers or times that they spell, and others by their own type."""
+    cells = [(F.col(f"`{name}`"), dict(frame.dtypes)[name] == "string") for name in columns]
+    spellings = [cell for cell, is_text in cells if is_text]
+    return [*(natural_order(cell) if is_text else cell for cell, is_text in cells), *spellings]
+
+
 def split_by_position(
     panel: DataFrame, keys: Sequence[str], time: str, val_len: int = 1, test_len: int = 1
 ) -> DataFrame:
     """Add a unique ``_row_id`` and a ``split_name`` by each series' own order; every row stays.
 
     A series keeps at least one train row, and a short one loses test rows before val rows. Ties in
-    time go by the other columns. Each task forwards only its last few rows of a series, so a
-    series of any size is split without being gathered.
+    time go by the other columns, all as ``sort_keys`` orders them. Each task forwards only its last
+    few rows of a series, so a series of any size is split without being gathered.
     """
     if val_len < 0 or test_len < 0:
         raise ValueError("val_len and test_len must not be negative")
     absent = [name for name in (*keys, time) if name not in panel.columns]
     if absent:
         raise ValueError(f"The panel lacks the columns {', '.join(absent)}")
-    order = [time, *(name for name in panel.columns if name not in (*keys, time)), ROW_ID]
+    order = [*sort_keys(panel, time, *(name for name in panel.columns if name not in (*keys, time))), F.col(ROW_ID)]
     rows = materialize(panel.withColumn(ROW_ID, F.monotonically_increasing_id()))
     series = Window.partitionBy(*keys)
-    from_end = F.row_number().over(series.orderBy(*(F.desc_nulls_last(f"`{name}`") for name in order)))
+    from_end = F.row_number().over(series.orderBy(*(key.desc_nulls_last() for key in order)))
     held_out = (
         rows.withColumn("_from_end", from_end)
         .where(f"_from_end <= {val_len + test_len + 1}")
@@ -204,3 +212,15 @@ def route_windows(series: DataFrame, future_weeks: int | None = None) -> DataFra
         "slice(volumes, 1, context_len) AS context_values",
         "slice(volumes, context_len + 1, size(volumes)) AS holdout_values",
     )
+
+
+def rolling_windows(series: DataFrame, weeks: int) -> DataFrame:
+    """Windows of ``dense_series`` that end one month, two months and so on before the series does.
+
+    The context is all weeks up to there, a month at least, and the holdout what is known of the next ``weeks``.
+    """
+    month = WEEKS_PER_MONTH
+    long_enough = series.where(f"size(volumes) >= {2 * month}").drop("n_train", "n_val", "n_test")
+    cut = long_enough.selectExpr("*", f"explode(sequence(size(volumes) - {month}, {month}, -{month})) AS n_train")
+    windows = route_windows(cut.selectExpr("*", "0 AS n_val", f"{weeks} AS n_test"))
+    return windows.withColumn("holdout_values", F.slice("holdout_values", 1, weeks))

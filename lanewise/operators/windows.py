@@ -73,16 +73,20 @@ def left_pad(records: DataFrame, context_limit: int = CONTEXT_LIMIT) -> DataFram
     )
 
 
+def with_season(records: DataFrame) -> DataFrame:
+    """Records without a ``season`` of their own take that of their frequency."""
+    return records if "season" in records.columns else records.withColumn("season", season_length(F.col("freq")))
+
+
 def cut_windows(records: DataFrame, context_limit: int = CONTEXT_LIMIT) -> DataFrame:
     """Hold out each record's last ``horizon`` values; records with nothing before them are skipped.
 
-    Records without a ``season`` of their own take that of their frequency. Those that hold only a
-    later part of their series say where it starts in ``first_pos``.
+    Records that hold only a later part of their series say where it starts in ``first_pos``.
     """
     start = "first_pos" if "first_pos" in records.columns else "0"
-    seasonal = records if "season" in records.columns else records.withColumn("season", season_length(F.col("freq")))
     return (
-        seasonal.where("size(target_values) > horizon")
+        with_season(records)
+        .where("size(target_values) > horizon")
         .selectExpr("*", f"least(greatest(size(target_values) - horizon, 0), {context_limit}) AS context_len")
         .selectExpr("*", f"{start} + greatest(size(target_values) - horizon - context_len, 0) AS context_offset")
         .selectExpr(
@@ -104,29 +108,23 @@ def complete_windows(records: DataFrame, context_limit: int = CONTEXT_LIMIT) ->
 
 
 def windows_of_panel(
-    panel: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    inputs: Sequence[str],
-    targets: Sequence[str],
-    horizon: int,
-    context_limit: int = CONTEXT_LIMIT,
+    panel: DataFrame, keys: Sequence[str], time: str, inputs: Sequence[str], targets: Sequence[str], horizon: int
 ) -> DataFrame:
-    """Cut each series of a long table into a ``context`` of ``inputs`` and a ``holdout`` of ``targets``.
+    """Cut each series of a long table into a ``holdout`` of ``targets`` and a ``context`` of all earlier ``inputs``.
 
-    Both are arrays of dated structs, oldest first. A series has one row per time, and only its last
-    rows are shuffled.
+    Both are arrays of dated structs, oldest first. A series has one row per time.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(time))
-    recent = panel.withColumn("age", F.row_number().over(newest_first)).where(f"age <= {context_limit + horizon}")
 
-    def gathered(columns: Sequence[str], condition: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.expr(condition), F.struct(time, *columns))))
+    def part(columns: Sequence[str], rows: str) -> Column:
+        return F.transform(F.expr(rows), lambda row: F.struct(*(row[name].alias(name) for name in (time, *columns))))
 
-    windows = recent.groupBy(*keys).agg(
-        gathered(inputs, f"age > {horizon}").alias("context"), gathered(targets, f"age <= {horizon}").alias("holdout")
+    gathered = F.sort_array(F.collect_list(F.struct(*dict.fromkeys([time, *inputs, *targets])))).alias("rows")
+    series = panel.groupBy(*keys).agg(gathered).where(f"size(rows) > {horizon}")
+    return series.select(
+        *keys,
+        part(inputs, f"slice(rows, 1, size(rows) - {horizon})").alias("context"),
+        part(targets, f"slice(rows, -{horizon}, {horizon})").alias("holdout"),
     )
-    return windows.where("size(context) > 0")
 
 
 def contexts_as_records(windows: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from lanewise.operators.panel import (
     latest_date,
     route_activity,
     series_keys,
+    sort_keys,
     split_by_position,
     split_rows,
     split_sizes,
@@ -39,10 +40,12 @@ __all__ = [
     "split_stats",
 ]
 
+_PANEL_COLUMNS = ("unique_id", "ds", "y")
 
-def read_panel(spark: SparkSession, path: str, required: Sequence[str] = ("unique_id", "ds", "y")) -> DataFrame:
-    """Read a panel CSV with its types; an absent column or a file without rows is an error."""
-    panel = read_csv(spark, path, TABLES["route_panel"], required)
+
+def read_panel(spark: SparkSession, path: str, required: Sequence[str] = _PANEL_COLUMNS, typed: bool = True) -> DataFrame:
+    """Read a panel CSV with its types, or as text; an absent column or a file without rows is an error."""
+    panel = read_csv(spark, path, TABLES["route_panel"] if typed else None, required)
     if panel.isEmpty():
         raise ValueError(f"{path} has no rows")
     return panel
@@ -75,18 +78,20 @@ def write_splits(panel: DataFrame, folder: str, rule: SplitRule = SplitRule()) -
     return splits
 
 
-def read_splits(spark: SparkSession, folder: str) -> DataFrame:
-    """The three files of ``write_splits`` as one table again."""
-    parts = (
-        read_csv(spark, f"{folder}/{name}.csv", TABLES["route_panel"]).withColumn("split_name", F.lit(name))
-        for name in SPLITS
-    )
-    return reduce(DataFrame.unionByName, parts)
+def read_splits(spark: SparkSession, folder: str, search: bool = False) -> DataFrame:
+    """The three files of ``write_splits`` as one table again. With ``search`` they may lie anywhere below."""
+
+    def read_split(name: str) -> DataFrame:
+        path = find_by_name(spark, folder, f"{name}.csv") if search else f"{folder}/{name}.csv"
+        rows = read_csv(spark, path, TABLES["route_panel"], _PANEL_COLUMNS)
+        return rows.select(*series_keys(rows), "ds", "y", F.lit(name).alias("split_name"))
+
+    return reduce(DataFrame.unionByName, map(read_split, SPLITS))
 
 
 def load_panel(spark: SparkSession, root: str, file_name: str = "route_panel.csv") -> DataFrame:
     """Find a panel file by name below a folder, check it, and keep one total per series and week."""
-    return weekly_totals(read_panel(spark, find_by_name(spark, root, file_name)))
+    return weekly_totals(read_panel(spark, find_by_name(spark, root, file_name), ("network_id", *_PANEL_COLUMNS)))
 
 
 def route_stats(spark: SparkSession, data_dir: str, rule: SplitRule = SplitRule()) -> DataFrame:
@@ -127,13 +132,19 @@ def split_panel_by_position(
     time_column: str = "ds",
     val_len: int = 1,
     test_len: int = 1,
+    typed_as: str | None = None,
 ) -> DataFrame:
-    """Split any panel file by each series' own time order into ``<output_prefix>_<split>.csv``."""
-    panel = read_panel(spark, input_file, required=[*series_columns, time_column])
+    """Split any panel file by each series' own time order into ``<output_prefix>_<split>.csv``.
+
+    Cells are written exactly as they were read. They come back as text, or with the types of the
+    known table ``typed_as``.
+    """
+    panel = read_panel(spark, input_file, [*series_columns, time_column], typed=False)
     splits = materialize(split_by_position(panel, series_columns, time_column, val_len, test_len))
     folder, _, stem = output_prefix.rpartition("/")
     # The row id lets the sort share out even a huge number of rows with one series and time.
-    order = [*series_columns, time_column, ROW_ID]
+    order = [*(key for name in (*series_columns, time_column) for key in sort_keys(panel, name)), ROW_ID]
     parts = {f"{stem}_{name}": _one_split(splits, name).drop(ROW_ID) for name in SPLITS}
     run_together(spark, *(partial(write_csv, rows, folder or ".", name, order) for name, rows in parts.items()))
-    return splits.drop(ROW_ID)
+    types = {field.name: field.dataType for field in TABLES[typed_as]} if typed_as else {}
+    return splits.drop(ROW_ID).withColumns({name: F.col(name).try_cast(types[name]) for name in types.keys() & panel.columns})

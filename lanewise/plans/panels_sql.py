@@ -40,8 +40,8 @@ SELECT split_name, count(*) AS n_rows, count(DISTINCT (network_id, unique_id)) A
 FROM ({DENSE_SPLITS}) GROUP BY split_name"""
 
 MULTIVARIATE_WINDOWS = """
-SELECT network_id, unique_id, list(ds ORDER BY ds)[-516:-5] AS context_ds, list(y ORDER BY ds)[-516:-5] AS context_y,
-    list(items ORDER BY ds)[-516:-5] AS context_total_items,
+SELECT network_id, unique_id, list(ds ORDER BY ds)[:-5] AS context_ds, list(y ORDER BY ds)[:-5] AS context_y,
+    list(items ORDER BY ds)[:-5] AS context_total_items,
     list(ds ORDER BY ds)[-4:] AS holdout_ds, list(y ORDER BY ds)[-4:] AS holdout_y
 FROM (
     SELECT network_id, unique_id, ds, sum(y) AS y, sum(total_items)::BIGINT AS items FROM route_panel
