@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lanewise.operators.cleaning import count_copies
 from lanewise.operators.joins import Lookup, join_lookups
 from lanewise.operators.order_lines import CM3_PER_M3, fill_volumes, measured_volumes, median_volume_cm3
+from lanewise.operators.ordering import store_repeated
 from lanewise.operators.quantiles import exact_quantiles
 from lanewise.operators.regions import party_regions, with_distance
 from lanewise.operators.shop import Shop
-from lanewise.runtime import materialize, with_computed
+from lanewise.runtime import with_computed
 
 # What is assumed without any freight history, and without any measured line.
 DEFAULT_RATE = 6.0
@@ -23,15 +25,26 @@ TRIM = (0.05, 0.95)
 
 
 def priced_lines(shop: Shop) -> DataFrame:
-    """Every combination of an item that paid freight with its order, parties and product."""
+    """Every combination of an item that paid freight with its order, parties and product.
+
+    Repeated rows of those tables are joined once, and ``copies`` counts the combinations that they make.
+    """
+
+    def counted(table: DataFrame, party: str, how: str = "inner") -> Lookup:
+        return Lookup(count_copies(table, f"{party}_copies"), [f"{party}_id"], how)
+
     items = with_computed(shop.order_items, freight_value=F.col("freight_value")).where("freight_value > 0")
-    destinations = Lookup(party_regions(shop.shop_customers, "customer", "destination"), ["customer_id"])
-    orders = join_lookups(shop.shop_orders.select("order_id", "customer_id"), destinations).drop("customer_id")
+    destinations = counted(party_regions(shop.shop_customers, "customer", "destination"), "customer")
+    addressed = join_lookups(shop.shop_orders.select("order_id", "customer_id"), destinations)
+    orders = addressed.groupBy("order_id", "destination").agg(F.sum("customer_copies").alias("order_copies"))
     return join_lookups(
         items.select("order_id", "seller_id", "product_id", "freight_value"),
         Lookup(orders, ["order_id"]),
-        Lookup(party_regions(shop.sellers, "seller", "origin"), ["seller_id"]),
-        Lookup(measured_volumes(shop.products).select("product_id", "volume_cm3"), ["product_id"], "left"),
+        counted(party_regions(shop.sellers, "seller", "origin"), "seller"),
+        counted(measured_volumes(shop.products).select("product_id", "volume_cm3"), "product", "left"),
+    ).selectExpr(
+        "* EXCEPT (order_copies, seller_copies, product_copies)",
+        "order_copies * seller_copies * coalesce(product_copies, 1) AS copies",
     )
 
 
@@ -41,7 +54,7 @@ def line_rates(shop: Shop, centres: DataFrame, keep: Sequence[str] = ()) -> Data
     The joined lines are stored once, since the median volume and the rate's quantiles each scan them.
     """
     located = with_distance(priced_lines(shop), centres, "origin", "destination")
-    lines = materialize(located.select(*keep, "freight_value", "volume_cm3", "distance_km"))
+    lines = store_repeated(located.select(*keep, "freight_value", "volume_cm3", "distance_km", "copies"), "copies")
     fallback_cm3 = median_volume_cm3(lines, DEFAULT_LINE_VOLUME_M3 * CM3_PER_M3)
     return fill_volumes(lines.where(F.col("distance_km") > LEAST_DISTANCE_KM), fallback_cm3).selectExpr(
         *keep,

@@ -6,13 +6,14 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.draws import DEFAULT_SEED, Draws
 from lanewise.runtime import materialize, task_count
 
 CHUNK_ROWS = 100_000
+_FEW_REPEATS = 100
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
@@ -69,6 +70,14 @@ def repeat_rows(frame: DataFrame, count: str, name: str, spread_by: Sequence[str
     return expand_chunks(into_chunks(frame, count, spread_by), count, name).drop("chunk_start")
 
 
+def store_repeated(frame: DataFrame, count: str) -> DataFrame:
+    """Store each row once, and return it ``count`` times. Rows with many repeats are dealt out over all tasks."""
+    seen = Observation()
+    stored = materialize(frame.observe(seen, F.max(count).alias("most")))
+    spread_by = stored.columns if (seen.get["most"] or 0) > _FEW_REPEATS else ()
+    return repeat_rows(stored, count, "copy_no", spread_by).drop(count, "copy_no")
+
+
 def sample_rows(
     frame: DataFrame, size: int, identity: Sequence[str] | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lanewise.operators.joins import Lookup, join_lookups
 from lanewise.runtime import materialize, run_together
 from lanewise.sources import files
 from lanewise.sources.csv_files import conform
@@ -96,8 +97,12 @@ class KeyedTable:
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, whose columns are some or all of the keys."""
-        versions = self._versions(self._live_folders()).join(wanted, wanted.columns, "left_semi")
-        return self._current(versions).drop(DELIVERY_NUMBER)
+        return self._current(self.versions_of(wanted)).drop(DELIVERY_NUMBER)
+
+    def versions_of(self, wanted: DataFrame) -> DataFrame:
+        """All live versions of the rows of ``look_up``. A whole key has only a few, but a part of one may be hot."""
+        versions, lookup = self._versions(self._live_folders()), Lookup(wanted, wanted.columns, "left_semi")
+        return versions.join(*lookup) if set(wanted.columns) == set(self.keys) else join_lookups(versions, lookup)
 
     def delivered(self, label: str) -> DataFrame:
         """The rows that the stored delivery ``label`` changed."""
@@ -142,12 +147,18 @@ class DatasetStore:
         """The names of the datasets that are stored in full."""
         return self.read("datasets", "dataset string")
 
+    def pending(self, records: DataFrame) -> DataFrame:
+        """The records of the datasets that are still absent."""
+        if not deliveries(self.spark, self.path):
+            return records
+        return join_lookups(records, Lookup(self.datasets(), ["dataset"], "left_anti"))
+
     def fill(self, records: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
         """Have ``write(records, folder)`` store its tables for all datasets that are still absent.
 
         Many datasets are dealt into waves that complete one after another, so a stop loses only one.
         """
-        pending = records.join(self.datasets(), "dataset", "left_anti")
+        pending = self.pending(records)
         n_waves = min(math.ceil(pending.select("dataset").distinct().count() / self.datasets_per_wave), self.most_waves)
         waves = [pending] * n_waves
         if n_waves > 1:

@@ -121,3 +121,9 @@ def test_the_line_sample_is_repeatable_in_any_row_order(spark, data_dir, tmp_pat
         return Counter(zip(*(table[name].to_pylist() for name in ("order_id", "origin", "freight_value"))))
 
     assert lines(sample) <= lines(run_sql(LINE_FREIGHT_RATES, data_dir))
+
+
+def test_running_totals_go_on_across_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    totals = ordering.running_total(spark.range(1000).repartition(3), ["id"], "id", "before")
+    assert rows_of(totals) == [(n, n * (n - 1) // 2) for n in range(1000)]

@@ -5,14 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.operators.freight import priced_lines
+from lanewise.operators import ordering
+from lanewise.operators.freight import line_rates, priced_lines
 from lanewise.operators.joins import Lookup, join_lookups
 from lanewise.operators.order_lines import LineLookups, route_lines, weekly_volumes
 from lanewise.operators.shop import Shop
 from lanewise.plans import benchmarks, cleaning, features, hubs, orders, panels, rankings, routes, training
 from lanewise.sources.csv_files import conform
 from lanewise.sources.schemas import TABLES
-from tests.support import assert_close, rows_of, run_side_by_side
+from lanewise.sources.stores import DatasetStore, KeyedTable
+from tests.support import assert_close, make_frame, rows_of, run_side_by_side
 
 WITHOUT_PYTHON = (
     cleaning.clean_orders,
@@ -81,6 +83,42 @@ def test_dominant_keys_are_spread_without_changing_a_join(spark, configure, how)
     assert_close(salted, plain)
 
 
+def test_a_key_with_under_a_hundredth_of_the_rows_is_spread_too(spark, configure):
+    configure(NO_HELP_FROM_SPARK)
+    rows = spark.range(0, 2_000_000, 1, 16).selectExpr("if(id % 125 = 0, 0, id) AS key", "id")
+    joined = join_lookups(rows, Lookup(spark.range(3000).selectExpr("id AS key"), ["key"]))
+    hot_rows, share = rows_and_largest_task_share(joined.where("key = 0"))
+    assert len(hot_rows) == 16_000 and share < 0.4
+
+
+def test_a_hot_dataset_and_a_hot_network_are_spread_in_stores(spark, configure, tmp_path):
+    configure(NO_HELP_FROM_SPARK)
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "string(if(id % 2 = 0, 0, id % 100)) AS dataset")
+    store = DatasetStore(spark, str(tmp_path / "datasets"))
+    store.fill(rows.where("dataset = '1'"), lambda records, folder: None)
+    table = KeyedTable(spark, str(tmp_path / "keyed"), "id bigint, dataset string", ["dataset", "id"])
+    table.upsert(rows, "all")
+    for found in (store.pending(rows), table.versions_of(rows.select("dataset").where("dataset != '1'").distinct())):
+        kept, share = rows_and_largest_task_share(found)
+        assert len(kept) == 59_400 and share < 0.2
+
+
+def test_the_lines_of_an_id_that_a_lookup_repeats_are_spread(spark, configure, monkeypatch):
+    configure(NO_HELP_FROM_SPARK)
+    monkeypatch.setattr(ordering, "CHUNK_ROWS", 500)
+    shop = shop_of(
+        spark,
+        order_items=(2, "5 AS freight_value", "0 AS order_id", "0 AS seller_id", "0 AS product_id"),
+        shop_orders=(3, "0 AS order_id", "0 AS customer_id"),
+        shop_customers=(1, "0 AS customer_id", "31000 AS customer_zip_code_prefix"),
+        sellers=(20_000, "0 AS seller_id", "4000 AS seller_zip_code_prefix"),
+        products=(1, "0 AS product_id"),
+    )
+    centres = make_frame(spark, "region_id string, lat double, lng double", [("04", 0.0, 0.0), ("31", 0.0, 1.0)])
+    lines, share = rows_and_largest_task_share(line_rates(shop, centres))
+    assert len(lines) == 120_000 and share < 0.15 + 1 / spark.sparkContext.defaultParallelism
+
+
 def test_order_lines_of_a_dominant_order_seller_and_product_are_spread(spark, configure):
     configure(NO_HELP_FROM_SPARK)
     keys = (f"if(id % 3 = 0, 0, id % 2000) AS {name}_id" for name in ("order", "seller", "product"))
