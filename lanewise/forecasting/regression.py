@@ -1,15 +1,15 @@
 """A learned forecaster: ridge regression on scale-free signals of level, trend and season.
 
-Each context is scaled by its own range, so one model serves series of any size, seen or unseen.
-Fitting needs only sums of products, which Spark adds up before it shuffles. Any amount of history,
-even a third of it in one dataset, thus reaches the solver as 66 numbers per model.
+Each context is scaled by itself, so one model serves series of any size, seen or unseen. Fitting
+needs only sums of products, which tasks add up before they shuffle. Any amount of history, even a
+third of it in one dataset, thus reaches the solver as 66 numbers per model.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from lanewise.forecasting.batch import WINDOW_FIELDS, Batch, Model, map_batches, matrix, scale_of
-from lanewise.forecasting.scoring import styled
+from lanewise.forecasting.batch import WINDOW_FIELDS, Batch, Model, batches_of, map_batches, matrix, scale_of
+from lanewise.forecasting.scoring import model_forecaster, styled
 from lanewise.forecasting.signals import SIGNALS, level_and_signals
-from lanewise.functions.draws import Draws
-from lanewise.operators.windows import complete_windows
+from lanewise.forecasting.tiling import tile, tileable
+from lanewise.operators.scaling import SCALERS
 from lanewise.runtime import with_computed
 from lanewise.sources import files
 
@@ -36,53 +36,58 @@ _LEAST_ERROR = 0.05
 _CELLS = np.triu_indices(len(SIGNALS) + 1)
 
 
-def practice_windows(histories: DataFrame, draws: Draws, count: int) -> DataFrame:
-    """Cut ``count`` windows at random places of each record, whose ``target_values`` a model may see."""
-    cuts = (
-        histories.where("size(target_values) >= 3")
-        .withColumn("horizon", F.expr("int(greatest(least(horizon, size(target_values) DIV 3), 1))"))
-        .selectExpr("*", f"explode(sequence(1, {count})) AS cut_no")
-    )
-    earliest = F.expr("greatest(2 * horizon, size(target_values) DIV 4)")
-    end = draws.at("cut_no").integer("end", earliest, F.size("target_values"))
-    return complete_windows(with_computed(cuts, target_values=F.slice("target_values", 1, end)))
-
-
 def _predict(weights: np.ndarray, batch: Batch) -> np.ndarray:
     level, signals = level_and_signals(batch)
     return level + (signals * weights[:, None]).sum(axis=2)
 
 
-def _moments(batch: Batch, actual: np.ndarray, earlier_weights: Sequence[float] | None) -> np.ndarray:
-    center, spread = scale_of(batch.history, "min_max")
-    level, signals = level_and_signals(batch._replace(history=(batch.history - center) / spread))
-    target = (actual - center) / spread - level
-    if earlier_weights is None:
-        importance = 1 / (target * target).clip(min=1)
-    else:
-        importance = 1 / np.abs(target - signals @ earlier_weights).clip(min=_LEAST_ERROR)
-    terms = np.dstack([signals, target]) * np.sqrt(importance)[..., None]
-    return np.nan_to_num(terms.mT @ terms, posinf=0, neginf=0)[:, _CELLS[0], _CELLS[1]]
-
+def _moments(batch: Batch, actual: np.ndarray, as_means: np.ndarray, fit: Regression, loss: str) -> np.ndarray:
+    """Per window, the weighted sums of products of signals and target over its known steps.
 
-def sum_moments(
-    windows: DataFrame, by: Sequence[str] = (), earlier_weights: Sequence[float] | None = None
-) -> DataFrame:
-    """Each group's ``moment`` in each ``cell``: a weighted sum of products of signals and the target.
-
-    Targets far outside their context's range weigh less, or a few would decide the model. Given
-    ``earlier_weights``, steps weigh by the inverse of their error, which leads to the absolute loss.
+    Targets far outside their context's range weigh less, or a few would decide the model. Under the
+    absolute loss, steps weigh by the inverse of their error in the ``fit`` so far.
     """
-
-    @F.arrow_udf(ArrayType(DoubleType()))
-    def moments_of(table: pa.Array) -> pa.Array:
-        def compute(batch: Batch, rows: np.ndarray) -> np.ndarray:
-            return _moments(batch, matrix(table, "holdout_values", rows), earlier_weights)
-
-        return map_batches(table, compute)
-
-    cells = F.posexplode(moments_of(F.struct("context_values", "holdout_values", *WINDOW_FIELDS)))
-    return windows.select(*by, cells.alias("cell", "moment")).groupBy(*by, "cell").agg(F.expr("sum(moment) AS moment"))
+    with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
+        center, spread = scale_of(batch.history, fit.scaler)
+        level, signals = level_and_signals(batch._replace(history=(batch.history - center) / spread))
+        terms = np.dstack([signals, (actual - center) / spread - level])
+        terms[as_means] = terms[as_means].cumsum(axis=1) / batch.steps[:, None]
+        if loss == "mse":
+            importance = 1 / (terms[..., -1] ** 2).clip(min=1)
+        else:
+            importance = 1 / np.abs(terms @ [*_solve(fit.moments), -1]).clip(min=_LEAST_ERROR)
+        terms *= np.sqrt(importance)[..., None]
+        terms[~np.isfinite(terms).all(axis=2)] = 0
+        return np.nan_to_num(terms.mT @ terms, posinf=0, neginf=0)[:, _CELLS[0], _CELLS[1]]
+
+
+def sum_moments(examples: DataFrame, fit: Regression, loss: str = "mse", by: str | None = None) -> DataFrame:
+    """The ``moment`` in each ``cell`` for each ``group`` of the text column ``by``.
+
+    Examples are records, which are tiled inside the task so that each crosses to Python once, or
+    windows with a ``task``, of which 1 asks for the holdout's running means.
+    """
+    are_records = "target_values" in examples.columns
+    fields = ("first_pos", "target_values") if are_records else ("task", "context_offset", "context_values", "holdout_values")
+
+    def add_up(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables:
+            windows = (tile(table) if are_records else table).to_struct_array()
+            groups = windows.field("group").dictionary_encode(null_encoding="encode")
+            as_means = np.zeros(len(windows), bool) if are_records else windows.field("task").to_numpy() == 1
+            sums = np.zeros((len(groups.dictionary), len(_CELLS[0])))
+            for rows, batch in batches_of(windows):
+                if (known := np.isfinite(batch.history).any(axis=1)).any():
+                    rows, batch = rows[known], batch.cut(known, batch.history.shape[1])
+                    moments = _moments(batch, matrix(windows, "holdout_values", rows), as_means[rows], fit, loss)
+                    np.add.at(sums, groups.indices.to_numpy()[rows], moments)
+            group, cell = np.indices(sums.shape, np.int32).reshape(2, -1)
+            yield pa.record_batch({"group": groups.dictionary.take(group), "cell": cell, "moment": sums.ravel()})
+
+    group = (F.col(by) if by else F.lit("")).alias("group")
+    inputs = (tileable(examples) if are_records else examples).select(group, *dict.fromkeys([*fields, *WINDOW_FIELDS[1:]]))
+    partial_sums = inputs.mapInArrow(add_up, "group string, cell int, moment double")
+    return partial_sums.groupBy("group", "cell").agg(F.sum("moment").alias("moment"))
 
 
 def _solve(moments: Sequence[float]) -> list[float]:
@@ -99,10 +104,11 @@ def _solve_each(moments: pa.Array) -> pa.Array:
     return pa.array(map(_solve, moments.to_pylist()), pa.list_(pa.float64()))
 
 
-def fit_per_group(windows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One model per group, as its ``weights``, each fitted on that group's windows alone."""
+def fit_per_group(histories: DataFrame, by: str) -> DataFrame:
+    """One model per value of ``by``, as its ``weights``, each fitted on that group's whole histories alone."""
     moments = F.expr("sort_array(collect_list(struct(cell, moment))).moment AS moments")
-    return sum_moments(windows, by).groupBy(*by).agg(moments).select(*by, _solve_each("moments").alias("weights"))
+    groups = sum_moments(histories, Regression(), by=by).groupBy(F.col("group").alias(by)).agg(moments)
+    return groups.select(by, _solve_each("moments").alias("weights"))
 
 
 @F.arrow_udf(ArrayType(DoubleType()))
@@ -122,17 +128,25 @@ class Regression:
     """One fit over many series. It keeps its moments, so that training can go on from it."""
 
     moments: tuple[float, ...] = (0.0,) * len(_CELLS[0])
+    scaler: str = "min_max"
 
-    @classmethod
-    def fit(cls, windows: DataFrame) -> Regression:
-        return cls().refined(windows)
+    def __post_init__(self) -> None:
+        if self.scaler not in SCALERS:
+            raise ValueError(f"Unknown scaler {self.scaler!r}; choose from {', '.join(SCALERS)}")
 
-    def refined(self, windows: DataFrame, loss: str = "mse") -> Regression:
-        """The fit on ``windows`` as well as on all that this one has seen."""
+    def refined(self, examples: DataFrame, loss: str = "mse") -> Regression:
+        """The fit on the ``examples`` of ``sum_moments`` as well as on all that this one has seen.
+
+        The absolute loss needs earlier weights, so a first fit always takes the squared one.
+        """
         if loss not in LOSSES:
             raise ValueError(f"Unknown loss {loss!r}; choose from {', '.join(LOSSES)}")
-        more = dict(sum_moments(windows, earlier_weights=_solve(self.moments) if loss == "mae" else None).collect())
-        return Regression(tuple(moment + more.get(cell, 0.0) for cell, moment in enumerate(self.moments)))
+        more = dict(sum_moments(examples, self, loss if any(self.moments) else "mse").drop("group").collect())
+        return replace(self, moments=tuple(moment + more.get(cell, 0.0) for cell, moment in enumerate(self.moments)))
+
+    def forecast(self, windows: DataFrame) -> DataFrame:
+        """The fitted model as a forecaster, under the scaler that it was fitted with."""
+        return model_forecaster(self.model, scaler=self.scaler)(windows)
 
     @property
     def weights(self) -> dict[str, float]:
@@ -144,7 +158,7 @@ class Regression:
         return partial(_predict, np.array([_solve(self.moments)]))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        content = json.dumps({"weights": self.weights, "moments": self.moments}, indent=1)
+        content = json.dumps({"scaler": self.scaler, "weights": self.weights, "moments": self.moments}, indent=1)
         files.write_bytes(spark, files.make_way(spark, path), content.encode())
 
     @classmethod
@@ -152,4 +166,4 @@ class Regression:
         saved = json.loads(files.read_bytes(spark, path))
         if tuple(saved["weights"]) != SIGNALS:
             raise ValueError(f"{path} holds a model of other signals")
-        return cls(tuple(saved["moments"]))
+        return cls(tuple(saved["moments"]), saved.get("scaler", cls.scaler))

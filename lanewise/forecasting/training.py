@@ -2,49 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.forecasting.regression import Regression, practice_windows
-from lanewise.forecasting.scoring import forecast_of, model_forecaster, styled
-from lanewise.functions.draws import DEFAULT_SEED, Draws
+from lanewise.forecasting.regression import Regression
+from lanewise.forecasting.scoring import forecast_of, styled
 from lanewise.operators.accuracy import pooled_figures
-from lanewise.operators.panel import series_keys
 from lanewise.operators.scaling import with_scale
 from lanewise.operators.windows import contexts_as_records, forecast_steps
-from lanewise.runtime import task_count
+from lanewise.runtime import intermediates, task_count
+from lanewise.sources.settings import TrainingSettings, keep_settings
 from lanewise.sources.stores import deliveries, new_delivery
 
 
-def learned_forecast(windows: DataFrame, cuts: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Forecast routes with one model fitted on windows cut from their contexts; holdouts take no part."""
-    histories = contexts_as_records(windows).repartition(task_count(windows))
-    fitted = Regression.fit(practice_windows(histories, Draws(seed, *series_keys(windows)), cuts))
-    return model_forecaster(fitted.model)(windows)
+def learned_forecast(windows: DataFrame) -> DataFrame:
+    """Forecast routes with one model fitted on their whole contexts; holdouts take no part."""
+    return Regression().refined(contexts_as_records(windows).repartition(task_count(windows))).forecast(windows)
 
 
 def train_in_epochs(
-    histories: DataFrame, draws: Draws, progress: str, epochs: int, cuts: int, loss: str = "mse"
-) -> list[Regression]:
-    """The model after each epoch, in which it learns from ``cuts`` new windows of every history.
+    spark: SparkSession, examples_of: Callable[[int], DataFrame], progress: str, settings: TrainingSettings
+) -> Iterator[Regression]:
+    """The model after each epoch, from 1, in which it goes on to learn from ``examples_of(epoch)``.
 
-    Each is saved in the folder ``progress``, and a later call goes on after the last saved one.
+    Each is saved in the folder ``progress``. A later call goes on after the last saved one, provided
+    that of its settings only the number of epochs has changed.
     """
-    spark = histories.sparkSession
-    models = [Regression.load(spark, f"{saved.folder}/model.json") for saved in deliveries(spark, progress)[:epochs]]
-    for epoch in range(len(models) + 1, epochs + 1):
-        windows = practice_windows(histories, draws.at(F.lit(epoch)), cuts)
-        models.append(models[-1].refined(windows, loss) if models else Regression.fit(windows))
-        with new_delivery(spark, progress, "epoch") as delivery:
-            models[-1].save(spark, f"{delivery.folder}/model.json")
-    return models
+    keep_settings(spark, progress, settings.shaping_the_model())
+    saved, fitted = deliveries(spark, progress), Regression(scaler=settings.scaler)
+    for epoch in range(1, settings.epochs + 1):
+        if epoch <= len(saved):
+            fitted = Regression.load(spark, f"{saved[epoch - 1].folder}/model.json")
+        else:
+            with intermediates():
+                fitted = fitted.refined(examples_of(epoch), settings.loss)
+            with new_delivery(spark, progress, "epoch") as delivery:
+                fitted.save(spark, f"{delivery.folder}/model.json")
+        yield fitted
 
 
 def validate(models: Sequence[Regression], windows: DataFrame) -> DataFrame:
     """Each epoch's errors on held-out windows, from one scan; ``scaled_mse`` is in units of their range."""
-    by_epoch = F.array(*(forecast_of(styled(fitted.model)) for fitted in models))
+    by_epoch = F.array(*(forecast_of(styled(fitted.model, scaler=fitted.scaler)) for fitted in models))
     return (
         forecast_steps(with_scale(windows, "min_max").select("*", F.posexplode(by_epoch).alias("epoch", "forecast")))
         .groupBy(F.expr("epoch + 1 AS epoch"))

@@ -6,7 +6,6 @@ the keys gives the same rows on every run and on any cluster.
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections.abc import Mapping
 from itertools import accumulate
@@ -56,11 +55,6 @@ class Draws:
         earlier = [F.when(draw < edge, option) for option, edge in zip(options[:-1], accumulate(odds.values()))]
         return F.coalesce(*earlier, options[-1])
 
-    def normal(self, name: str) -> Column:
-        """Standard normal, by the Box-Muller transform."""
-        radius = F.sqrt(-2 * F.log(self.unit(f"{name} radius")))
-        return radius * F.cos(math.tau * self.unit(f"{name} angle"))
-
     def weibull(self, name: str, shape: Column) -> Column:
         """Weibull with the given shape and a median of 1."""
         return F.pow(-F.log2(self.unit(name)), 1 / shape)

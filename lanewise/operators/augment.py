@@ -5,7 +5,7 @@ All draws are keyed, so a seed fixes the result whatever the partitioning. Missi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,10 +24,12 @@ NOISE_SCALES = {(0.0, 0.1): 0.6, (0.2, 0.5): 0.3, (0.7, 0.9): 0.1}
 SHIFT_SPACINGS = {"equal": 0.4, "regular": 0.5, "random": 0.1}
 SHIFT_FACTORS = {"low": (0.4, 0.8), "high": (1.0, 2.0), "random": (0.1, 2.0)}
 SPIKE_KINDS = {"regular": 0.4, "patchy": 0.5, "random": 0.1}
+PEAK_SPIKE_KINDS = {"regular": 0.3, "patchy": 0.7}
 SPIKE_HEIGHTS = {(0.5, 2.0): 0.7, (2.5, 5.0): 0.3}
 SPIKE_RAMPS_FROM_120_VALUES = {1: 0.7, 2: 0.3}
 SPIKE_RAMPS_FROM_250_VALUES = {1: 0.4, 2: 0.45, 3: 0.15}
 INVERTED_ODDS = 0.3
+SPIKE_MODES = ("add", "multiply")
 
 # Series are grouped for mixing within random pools of about this many.
 _POOL_SIZE = 512
@@ -93,49 +95,52 @@ def with_level_shifts(series: DataFrame, draws: Draws) -> DataFrame:
     return levelled.withColumn("shifted_values", shifted)
 
 
-def with_spikes(series: DataFrame, draws: Draws) -> DataFrame:
+def with_spikes(series: DataFrame, draws: Draws, upright: str = "add") -> DataFrame:
     """Add a ``spike_mask`` of triangles on a baseline of 1, and the ``spiked_values`` that it gives.
 
-    An ``inverted`` mask is negated and multiplies the values; any other is added to them, plus 1.
+    ``upright`` says whether a mask is added to the values, plus 1, or multiplies them. An
+    ``inverted`` mask is negated and does the other.
     """
-    placed = _with_spike_centres(_counted(series), draws)
+    # Periodic spikes cover 5% to 15% of a series.
+    gap = draws.integer("gap", F.expr("ceil(40 * ramp / 3)"), F.expr("40 * ramp - 1"))
+    placed = _with_spike_centres(_counted(series), draws, SPIKE_KINDS, gap)
 
     def height(centre: Column) -> Column:
         # Periodic spikes are all low or all high; random ones decide one by one.
         decider = draws.at(F.when(F.col("kind") == "random", centre))
         return draw_from_ranges(draws.at(centre), "height", decider.choice("height range", SPIKE_HEIGHTS))
 
-    feet = F.expr("transform(centres, centre -> centre - ramp + 1)")
-    raised = with_computed(
-        placed, heights=F.transform("centres", height), spikes_begun=segment_numbers(feet, F.col("n_values"))
-    )
-    mask = F.expr(
-        """transform(spikes_begun, (n, pos) ->
-            if(n = 0, 1D, 1 + heights[n - 1] * greatest(ramp - abs(pos - centres[n - 1]), 0)))"""
-    )
-    spiked = F.zip_with(
-        F.transform("target_values", finite),
-        "spike_mask",
-        lambda value, spike: F.when(F.col("inverted"), -spike * value).otherwise(value + spike + 1),
+    return _spiked(_with_mask(with_computed(placed, heights=F.transform("centres", height))), upright)
+
+
+def with_peak_spikes(series: DataFrame, draws: Draws, upright: str = "multiply") -> DataFrame:
+    """``with_spikes`` of one ``height`` at each series' ``period``, shifted by the ``peak`` of its first period."""
+    first_period = F.transform(F.slice("target_values", 1, F.col("period")), finite)
+    peaked = with_computed(
+        _counted(series).where("period < n_values"),
+        peak=F.coalesce(F.array_position(first_period, F.array_max(first_period)) - 1, F.lit(0)).cast("int"),
+        height=draw_from_ranges(draws, "height", draws.choice("height range", SPIKE_HEIGHTS)),
     )
-    return with_computed(raised, spike_mask=mask).drop("spikes_begun").withColumn("spiked_values", spiked)
+    placed = _with_spike_centres(peaked, draws, PEAK_SPIKE_KINDS, F.col("period"))
+    masked = _with_mask(with_computed(placed, heights=F.expr("array_repeat(height, size(centres))")))
+    rotated = "concat(slice(spike_mask, period - peak + 1, n_values), slice(spike_mask, 1, period - peak))"
+    return _spiked(masked.withColumn("spike_mask", F.expr(rotated)), upright)
 
 
-def _with_spike_centres(series: DataFrame, draws: Draws) -> DataFrame:
+def _with_spike_centres(series: DataFrame, draws: Draws, kinds: Mapping[str, float], gap: Column) -> DataFrame:
     n_values = F.col("n_values")
     shaped = with_computed(
         series,
         ramp=F.when(n_values >= 250, draws.choice("ramp", SPIKE_RAMPS_FROM_250_VALUES))
         .when(n_values >= 120, draws.choice("ramp", SPIKE_RAMPS_FROM_120_VALUES))
         .otherwise(1),
-        kind=draws.choice("kind", SPIKE_KINDS),
+        kind=draws.choice("kind", kinds),
         inverted=draws.chance("inverted", INVERTED_ODDS),
     )
-    # Spikes cover 5% to 15% of a series. A patchy one keeps only the first few of every patch.
-    spaced = shaped.withColumn("gap", draws.integer("gap", F.expr("ceil(40 * ramp / 3)"), F.expr("40 * ramp - 1")))
+    # A patchy series keeps only the first few spikes of every patch.
     longest_patch = F.expr("greatest(floor(0.7 * ceil(n_values / gap)), 3) - 1")
     patched = with_computed(
-        spaced.withColumn("patch", draws.integer("patch", 2, longest_patch)),
+        shaped.withColumn("gap", gap).withColumn("patch", draws.integer("patch", 2, longest_patch)),
         gap=F.col("gap"),
         patch=F.col("patch"),
         n_kept=draws.integer("kept", F.expr("ceil(0.4 * patch)"), F.expr("patch - 1")),
@@ -149,6 +154,27 @@ def _with_spike_centres(series: DataFrame, draws: Draws) -> DataFrame:
     return with_computed(patched, centres=centres).drop("gap", "patch", "n_kept")
 
 
+def _with_mask(spikes: DataFrame) -> DataFrame:
+    feet = F.expr("transform(centres, centre -> centre - ramp + 1)")
+    mask = F.expr(
+        """transform(spikes_begun, (n, pos) ->
+            if(n = 0, 1D, 1 + heights[n - 1] * greatest(ramp - abs(pos - centres[n - 1]), 0)))"""
+    )
+    begun = with_computed(spikes, spikes_begun=segment_numbers(feet, F.col("n_values")))
+    return with_computed(begun, spike_mask=mask).drop("spikes_begun")
+
+
+def _spiked(masked: DataFrame, upright: str) -> DataFrame:
+    if upright not in SPIKE_MODES:
+        raise ValueError(f"Unknown spike mode {upright!r}; choose from {', '.join(SPIKE_MODES)}")
+
+    def apply(value: Column, spike: Column) -> Column:
+        signed = F.when(F.col("inverted"), -spike).otherwise(spike)
+        return F.when(F.col("inverted") == (upright == "add"), value * signed).otherwise(value + signed + 1)
+
+    return masked.withColumn("spiked_values", F.zip_with(F.transform("target_values", finite), "spike_mask", apply))
+
+
 def into_small_groups(series: DataFrame, key: str, draws: Draws) -> DataFrame:
     """Add ``pool`` and ``group_no``, which put the series at random into groups of 2 to 4.
 

@@ -14,12 +14,13 @@ from lanewise.functions.draws import DEFAULT_SEED, Draws
 from lanewise.operators.augment import LEAST_VALUES, with_level_shifts, with_mixes, with_spikes
 from lanewise.operators.ordering import number_rows
 from lanewise.operators.scaling import guard_constants
-from lanewise.operators.windows import time_of
+from lanewise.operators.windows import cut_windows, time_of
 from lanewise.runtime import run_together, task_count, with_computed
 
 # The shortest and longest history and target of an example.
 CONTEXT_LENGTHS = (30, 323)
 HORIZON_LENGTHS = (10, 60)
+_LONGEST_EXAMPLE = CONTEXT_LENGTHS[1] + HORIZON_LENGTHS[1]
 # Half of all examples keep only a range of their target, which starts at this step or later.
 FIRST_PARTIAL_STEP = 5
 # The least and greatest share of examples that are labelled with running means (task 1).
@@ -84,18 +85,21 @@ def deal_batches(
 
     Every batch takes its quota from both while they last, so each series appears exactly once.
     """
-    keys = first.columns
-    draws = Draws(seed, *keys)
-    queues = run_together(
-        first.sparkSession,
-        *(partial(number_rows, source, [draws.ticket("turn"), *keys], "turn") for source in (first, second)),
-    )
+    draws = Draws(seed, *first.columns)
+    queues = run_together(first.sparkSession, *(partial(_in_random_turns, source, draws) for source in (first, second)))
     head, rest = (
-        queue.select(*keys, mix.batch_of("turn", is_first).alias("batch_no"))
-        for queue, is_first in zip(queues, (True, False))
+        queue.withColumn("batch_no", mix.batch_of("turn", is_first)) for queue, is_first in zip(queues, (True, False))
     )
-    shuffled = Window.partitionBy("batch_no").orderBy(draws.ticket("slot"), *keys)
-    return head.unionByName(rest).withColumn("slot", F.row_number().over(shuffled) - 1)
+    return _with_slots(head.unionByName(rest).drop("turn"), draws)
+
+
+def _in_random_turns(keys: DataFrame, draws: Draws) -> DataFrame:
+    return number_rows(keys, [draws.ticket("turn"), *keys.columns], "turn")
+
+
+def _with_slots(keys: DataFrame, draws: Draws) -> DataFrame:
+    shuffled = Window.partitionBy("batch_no").orderBy(draws.ticket("slot"), *keys.columns)
+    return keys.withColumn("slot", F.row_number().over(shuffled) - 1)
 
 
 def _with_history_and_labels(sized: DataFrame, draws: Draws, single_step: bool = False) -> DataFrame:
@@ -147,27 +151,17 @@ def assemble_batches(
 ) -> DataFrame:
     """Deal two sources of ``trainable`` series into augmented batches, one example per series.
 
-    Both have ``keys``, ``freq``, ``start_ts``, ``first_pos`` and ``target_values``. The examples of
-    a batch share their lengths, except where a series is too short for them.
+    Both have ``keys``, ``freq``, ``start_ts`` and ``target_values``. An example is cut from the end
+    of its series. Those of a batch share their lengths, except where a series is too short for them.
     """
-    usable = CONTEXT_LENGTHS[1] + HORIZON_LENGTHS[1]
     recent = first.unionByName(second).withColumns(
-        {"end_pos": F.expr("first_pos + size(target_values)"), "target_values": tail(F.col("target_values"), usable)}
+        {"end_pos": F.size("target_values"), "target_values": tail(F.col("target_values"), _LONGEST_EXAMPLE)}
     )
     places = deal_batches(first.select(*keys), second.select(*keys), mix, seed)
-    dealt = recent.join(places, list(keys)).repartition(task_count(recent), "batch_no")
     for_batch = Draws(seed, "batch_no")
-    for_series = for_batch.at("slot")
-
-    room = F.size("target_values")
-    horizon = F.least(for_batch.integer("horizon", *HORIZON_LENGTHS), room - CONTEXT_LENGTHS[0])
-    sized = (
-        _augmented(dealt, augmentation, for_batch, for_series)
-        .withColumn("horizon_len", horizon)
-        .withColumn("context_len", F.least(for_batch.integer("context", *CONTEXT_LENGTHS), room - F.col("horizon_len")))
-        .withColumn("task", for_series.chance("task", for_batch.uniform("task share", *MEAN_TASK_SHARES)).cast("int"))
-    )
-    examples = guard_constants(_with_history_and_labels(sized, for_batch), for_series, "history")
+    context_len = F.least(for_batch.integer("context", *CONTEXT_LENGTHS), F.expr("size(target_values) - horizon_len"))
+    sized = _batched(recent, places, augmentation, for_batch).withColumn("context_len", context_len)
+    examples = guard_constants(_with_history_and_labels(sized, for_batch), for_batch.at("slot"), "history")
     return examples.withColumns(
         {
             "history": F.col("guarded_values"),
@@ -177,6 +171,37 @@ def assemble_batches(
     ).drop("guarded_values", "bump", "is_constant", "end_pos")
 
 
+def augmented_windows(
+    series: DataFrame, key: str, augmentation: Augmentation, seed: int, batch_size: int = BatchMix.size
+) -> DataFrame:
+    """Cover all values of ``trainable`` series with windows, augment those in batches, and give each a ``task``.
+
+    A series is cut from its end into stretches of one random length; the oldest may overlap the next.
+    """
+    length = F.least(Draws(seed, key).integer("length", LEAST_VALUES, _LONGEST_EXAMPLE), F.size("target_values"))
+    starts = "transform(sequence(size(target_values) - length, 1 - length, -length), start -> greatest(start, 0))"
+    stretches = with_computed(series, length=length).selectExpr("*", f"explode({starts}) AS first_pos")
+    stretches = stretches.withColumn("target_values", F.expr("slice(target_values, first_pos + 1, length)"))
+    draws = Draws(seed, key, "first_pos")
+    turns = _in_random_turns(stretches.select(key, "first_pos"), draws)
+    places = _with_slots(turns.selectExpr(key, "first_pos", f"turn DIV {batch_size} AS batch_no"), draws)
+    batched = _batched(stretches, places, augmentation, Draws(seed, "batch_no"))
+    return cut_windows(batched.withColumnRenamed("horizon_len", "horizon"))
+
+
+def _batched(series: DataFrame, places: DataFrame, augmentation: Augmentation, for_batch: Draws) -> DataFrame:
+    """Bring series to their ``places``, augment them, and draw their ``horizon_len`` and ``task``."""
+    keys, for_series = places.drop("batch_no", "slot").columns, for_batch.at("slot")
+    dealt = series.join(places, keys).repartition(task_count(series), "batch_no")
+    room = F.size("target_values") - CONTEXT_LENGTHS[0]
+    return _augmented(dealt, augmentation, for_batch, for_series).withColumns(
+        {
+            "horizon_len": F.least(for_batch.integer("horizon", *HORIZON_LENGTHS), room),
+            "task": for_series.chance("task", for_batch.uniform("task share", *MEAN_TASK_SHARES)).cast("int"),
+        }
+    )
+
+
 def _augmented(dealt: DataFrame, settings: Augmentation, for_batch: Draws, for_series: Draws) -> DataFrame:
     """Alter ``target_values`` in place, and flag what was done to each series."""
 

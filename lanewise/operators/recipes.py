@@ -12,6 +12,7 @@ from lanewise.functions.calendar import time_at
 from lanewise.functions.draws import DEFAULT_SEED, Draws
 from lanewise.operators.joins import Lookup, join_lookups
 from lanewise.operators.ordering import expand_chunks, into_chunks
+from lanewise.runtime import task_count
 
 
 class Season(NamedTuple):
@@ -95,10 +96,16 @@ def _with_components(points: DataFrame, role: str) -> DataFrame:
     )
 
 
-def _expand(recipes: DataFrame, *roles: str) -> DataFrame:
-    """One row per ``pos``, with the ``<role>_ts``, ``<role>_trend`` and ``<role>_season`` of each role."""
-    chunks = reduce(_with_constants, roles, into_chunks(recipes, "n_points", spread_by=["recipe_id"]))
-    return reduce(_with_components, roles, expand_chunks(chunks, "n_points", "pos"))
+def _expand(recipes: DataFrame, *roles: str, whole: bool = False) -> DataFrame:
+    """One row per ``pos``, with the ``<role>_ts``, ``<role>_trend`` and ``<role>_season`` of each role.
+
+    A very long recipe is shared by several tasks, unless its points are wanted ``whole`` in one.
+    """
+    if whole:
+        chunks = into_chunks(recipes.repartition(task_count(recipes), "recipe_id"), "n_points")
+    else:
+        chunks = into_chunks(recipes, "n_points", spread_by=["recipe_id"])
+    return reduce(_with_components, roles, expand_chunks(reduce(_with_constants, roles, chunks), "n_points", "pos"))
 
 
 def trend_and_season(recipes: DataFrame) -> DataFrame:
@@ -112,7 +119,7 @@ def _value(role: str) -> str:
         WHEN 'sum' THEN {role}_trend + {role}_season WHEN 'season_only' THEN {role}_season END"""
 
 
-def recipe_points(recipes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def recipe_points(recipes: DataFrame, seed: int = DEFAULT_SEED, whole: bool = False) -> DataFrame:
     """Every recipe's value ``y`` and separate ``noise`` factor at each ``pos`` and time ``ts``.
 
     A recipe with a blend partner of its length starts as the partner and turns into itself along a
@@ -130,11 +137,11 @@ def recipe_points(recipes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         "if(blend_id IS NULL, 0, n_points) AS partner_len",
     )
     partners = recipes.selectExpr("recipe_id AS partner_id", "n_points AS partner_len", *_settings_of("other"))
-    points = _expand(join_lookups(seeking, Lookup(partners, ["partner_id", "partner_len"], "left")), "own", "other")
+    paired = join_lookups(seeking, Lookup(partners, ["partner_id", "partner_len"], "left"))
+    points = _expand(paired, "own", "other", whole=whole)
     draw = Draws(seed, "recipe_id", "pos").weibull("noise", F.col("k"))
     return points.withColumn("draw", draw).selectExpr(
         "recipe_id",
-        "chunk_start",
         "pos",
         "own_freq AS freq",
         "own_start AS start_ts",
@@ -147,10 +154,6 @@ def recipe_points(recipes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def recipe_records(recipes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each recipe's noisy series packed into ``target_values``; a very long one comes in pieces.
-
-    ``first_pos`` is where a piece starts. Its points already lie in one task, so nothing moves.
-    """
-    pieces = recipe_points(recipes, seed).groupBy("recipe_id", "chunk_start", "freq", "start_ts")
-    packed = pieces.agg(F.expr("sort_array(collect_list(struct(pos, y * noise AS value))).value AS target_values"))
-    return packed.withColumnRenamed("chunk_start", "first_pos")
+    """Each recipe's whole noisy series packed into ``target_values``, in the task that made its points."""
+    series = recipe_points(recipes, seed, whole=True).groupBy("recipe_id", "freq", "start_ts")
+    return series.agg(F.expr("sort_array(collect_list(struct(pos, y * noise AS value))).value AS target_values"))

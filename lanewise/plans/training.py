@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping
+from functools import partial, reduce
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lanewise.forecasting.regression import Regression, practice_windows
-from lanewise.forecasting.scoring import model_forecaster
+from lanewise.forecasting.regression import Regression
+from lanewise.forecasting.tiling import tiled_windows
 from lanewise.forecasting.training import train_in_epochs, validate
+from lanewise.functions.calendar import by_frequency
 from lanewise.functions.draws import DEFAULT_SEED, Draws
 from lanewise.operators.accuracy import mean_scores, series_scores
 from lanewise.operators.augment import (
@@ -17,6 +21,7 @@ from lanewise.operators.augment import (
     with_level_shifts,
     with_mixes,
     with_noise,
+    with_peak_spikes,
     with_spikes,
 )
 from lanewise.operators.batches import (
@@ -24,16 +29,17 @@ from lanewise.operators.batches import (
     Augmentation,
     BatchMix,
     assemble_batches,
+    augmented_windows,
     cut_examples,
     deal_batches,
     trainable,
 )
-from lanewise.operators.priors import RecipePrior, random_calendars, random_recipes
 from lanewise.operators.recipes import recipe_points, recipe_records, trend_and_season
 from lanewise.operators.windows import complete_windows, forecast_steps
 from lanewise.plans.features import read_records
 from lanewise.plans.routes import backtest_rows, read_windows
 from lanewise.runtime import materialize, output_folder, run_together
+from lanewise.sources.schemas import METRICS
 from lanewise.sources.settings import TrainingSettings, load_settings
 from lanewise.sources.sinks import write_csv, write_parquet
 from lanewise.sources.tables import read_table
@@ -41,13 +47,14 @@ from lanewise.sources.tables import read_table
 __all__ = [
     "add_level_shifts",
     "add_noise",
+    "add_peak_spikes",
     "add_spikes",
     "assemble_training_batches",
     "build_training_corpus",
-    "draw_recipes",
     "mix_sources",
     "mixup_series",
     "recipe_components",
+    "train_augmented_forecaster",
     "train_global_forecaster",
     "training_examples",
     "training_validation",
@@ -55,6 +62,8 @@ __all__ = [
 ]
 
 MODEL_FILE = "model.json"
+# The steps after which a peak recurs.
+PEAK_PERIODS = MappingProxyType({"minute": 60, "hourly": 24, "daily": 7, "weekly": 52, "monthly": 12, "quarterly": 4})
 
 
 def recipe_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,31 +75,15 @@ def _version_folder(spark: SparkSession, settings: TrainingSettings) -> str:
     return f"{output_folder(spark, settings.output_dir)}/{settings.version}"
 
 
-def _recipes(spark: SparkSession, data_dir: str, settings: TrainingSettings) -> DataFrame:
-    """The data folder's recipes, unless the settings ask for newly drawn ones."""
-    if not settings.drawn_per_frequency:
-        return read_table(spark, data_dir, "series_recipes")
-    calendars = random_calendars(spark, settings.drawn_per_frequency, settings.seed)
-    return materialize(random_recipes(calendars, RecipePrior(**settings.prior), settings.seed))
-
-
 def build_training_corpus(spark: SparkSession, data_dir: str, settings_file: str | None = None) -> DataFrame:
     """Expand recipes into dated training series and write them in a folder per frequency."""
     settings = load_settings(spark, settings_file)
-    points = recipe_points(_recipes(spark, data_dir, settings), settings.seed)
+    points = recipe_points(read_table(spark, data_dir, "series_recipes"), settings.seed)
     corpus = points.select("recipe_id", "pos", "freq", "ts", "y", "noise")
     path = write_parquet(corpus, _version_folder(spark, settings), "corpus", per="freq", gather=False)
     return spark.read.schema(corpus.schema).parquet(path).select(*corpus.columns)
 
 
-def draw_recipes(
-    spark: SparkSession, data_dir: str, prior: RecipePrior = RecipePrior(), seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Draw a new recipe for each benchmark series, so that a corpus has the same mix of calendars."""
-    records = read_records(spark, data_dir, spread=False)
-    return random_recipes(records.selectExpr("series_id AS recipe_id", "freq", "start_ts"), prior, seed)
-
-
 def add_noise(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Vary every series with multiplicative noise of a randomly chosen strength."""
     noisy = with_noise(read_records(spark, data_dir).where("size(target_values) > 0"), Draws(seed, "series_id"))
@@ -107,12 +100,27 @@ def add_level_shifts(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     return shifted.select("series_id", "n_values", "spacing", "breaks", "factors", "shifted_values")
 
 
-def add_spikes(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def add_spikes(spark: SparkSession, data_dir: str, upright: str = "add", seed: int = DEFAULT_SEED) -> DataFrame:
     """Vary series with regular, patchy or random triangular spikes."""
-    spiked = with_spikes(_long_records(spark, data_dir), Draws(seed, "series_id"))
+    spiked = with_spikes(_long_records(spark, data_dir), Draws(seed, "series_id"), upright)
     return spiked.select("series_id", "n_values", "ramp", "kind", "centres", "heights", "inverted", "spiked_values")
 
 
+def add_peak_spikes(
+    spark: SparkSession,
+    data_dir: str,
+    periods: Mapping[str, int] = PEAK_PERIODS,
+    upright: str = "multiply",
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Vary series with spikes that recur at their frequency's period, timed by their own seasonal peak."""
+    if min(periods.values(), default=0) < 1:
+        raise ValueError("Spikes need a period of at least one step")
+    periodic = read_records(spark, data_dir).withColumn("period", by_frequency(periods, F.col("freq")))
+    spikes = ("kind", "ramp", "centres", "height", "inverted", "spiked_values")
+    return with_peak_spikes(periodic, Draws(seed, "series_id"), upright).select("series_id", "n_values", "period", "peak", *spikes)
+
+
 def mixup_series(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Replace each series with its own random convex mix of a small group of originals."""
     draws = Draws(seed, "series_id")
@@ -153,13 +161,13 @@ def assemble_training_batches(
     """Deal records and recipe series into batches of augmented, labelled training examples."""
     series = ("freq", "start_ts", "target_values")
     records = read_records(spark, data_dir, spread=False).selectExpr(
-        "'record' AS source_name", "series_id AS source_id", "0 AS first_pos", *series
+        "'record' AS source_name", "series_id AS source_id", *series
     )
     recipes = recipe_records(read_table(spark, data_dir, "series_recipes"), seed).selectExpr(
-        "'recipe' AS source_name", "recipe_id AS source_id", "first_pos", *series
+        "'recipe' AS source_name", "recipe_id AS source_id", *series
     )
     sources = run_together(spark, *(partial(materialize, trainable(source)) for source in (records, recipes)))
-    batches = assemble_batches(*sources, ["source_name", "source_id", "first_pos"], mix, augmentation, seed)
+    batches = assemble_batches(*sources, ["source_name", "source_id"], mix, augmentation, seed)
     place = ("batch_no", "slot", "source_name", "source_id", "freq")
     changes = ("is_mixed", "is_shifted", "is_spiked", "is_spikes_only")
     cut = ("context_len", "horizon_len", "task", "step_from", "step_to", "history_start", "target_start")
@@ -168,20 +176,18 @@ def assemble_training_batches(
 
 def _train(spark: SparkSession, data_dir: str, settings: TrainingSettings, folder: str) -> tuple[Regression, DataFrame]:
     """Train on recipe series and save; return the reloaded model and each epoch's held-out errors."""
-    draws = Draws(settings.seed, "recipe_id", "first_pos")
-    corpus = materialize(
-        recipe_records(_recipes(spark, data_dir, settings), settings.seed).withColumns(
-            {
-                "horizon": draws.integer("horizon", *HORIZON_LENGTHS),
-                "held_out": Draws(settings.seed, "recipe_id").chance("held out", settings.validation_share),
-            }
-        )
-    )
-    seen, progress = corpus.where("NOT held_out"), f"{folder}/progress"
-    epochs = train_in_epochs(seen, draws, progress, settings.epochs, settings.windows_per_epoch, settings.loss)
+    draws = Draws(settings.seed, "recipe_id")
+    series = recipe_records(read_table(spark, data_dir, "series_recipes"), settings.seed)
+    corpus = materialize(series.withColumn("held_out", draws.chance("held out", settings.validation_share)))
+
+    def histories(epoch: int, held_out: bool = False) -> DataFrame:
+        """Each epoch tiles every series by a new horizon."""
+        horizon = draws.at(F.lit(epoch)).integer("horizon", *HORIZON_LENGTHS)
+        return corpus.where(corpus.held_out == held_out).withColumn("horizon", horizon)
+
+    epochs = list(train_in_epochs(spark, histories, f"{folder}/progress", settings))
     epochs[-1].save(spark, f"{folder}/{MODEL_FILE}")
-    held_out = practice_windows(corpus.where("held_out"), draws, settings.windows_per_epoch)
-    return Regression.load(spark, f"{folder}/{MODEL_FILE}"), validate(epochs, held_out)
+    return Regression.load(spark, f"{folder}/{MODEL_FILE}"), validate(epochs, tiled_windows(histories(0, held_out=True)))
 
 
 def train_global_forecaster(spark: SparkSession, data_dir: str, settings_file: str | None = None) -> DataFrame:
@@ -194,7 +200,7 @@ def train_global_forecaster(spark: SparkSession, data_dir: str, settings_file: s
     fitted, errors = _train(spark, data_dir, settings, folder)
 
     def benchmark() -> DataFrame:
-        forecasts = model_forecaster(fitted.model)(complete_windows(read_records(spark, data_dir)))
+        forecasts = fitted.forecast(complete_windows(read_records(spark, data_dir)))
         scored = materialize(series_scores(forecasts).drop("context_values"))
         write_csv(mean_scores(scored, ["dataset"]), folder, "benchmark_scores")
         return forecast_steps(scored).select("series_id", "step", "y_true", "yhat")
@@ -202,6 +208,31 @@ def train_global_forecaster(spark: SparkSession, data_dir: str, settings_file: s
     return run_together(spark, benchmark, partial(write_csv, errors, folder, "validation_errors"))[0]
 
 
+def train_augmented_forecaster(spark: SparkSession, data_dir: str, settings_file: str | None = None) -> DataFrame:
+    """Train epoch by epoch on freshly augmented recipe series, scoring every benchmark series after each.
+
+    Each epoch's mean scores by dataset are written as soon as it ends, and a stopped run resumes.
+    """
+    settings = load_settings(spark, settings_file, TrainingSettings(epochs=3, augmentation={}))
+    folder, augmentation = _version_folder(spark, settings), Augmentation(**settings.augmentation or {})
+    corpus, benchmark = run_together(
+        spark,
+        lambda: materialize(trainable(recipe_records(read_table(spark, data_dir, "series_recipes"), settings.seed))),
+        lambda: materialize(complete_windows(read_records(spark, data_dir))),
+    )
+
+    def examples(epoch: int) -> DataFrame:
+        return augmented_windows(corpus, "recipe_id", augmentation, seed=settings.seed << 32 | epoch)
+
+    scored = []
+    for epoch, fitted in enumerate(train_in_epochs(spark, examples, f"{folder}/progress", settings), start=1):
+        scores = series_scores(fitted.forecast(benchmark))
+        scored.append(materialize(scores.selectExpr(f"{epoch} AS epoch", "series_id", "dataset", "forecast AS yhat", *METRICS)))
+        write_csv(mean_scores(scored[-1], ["epoch", "dataset"]), folder, f"benchmark_scores_epoch_{epoch}")
+    fitted.save(spark, f"{folder}/{MODEL_FILE}")
+    return reduce(DataFrame.union, scored)
+
+
 def training_validation(spark: SparkSession, data_dir: str, settings_file: str | None = None) -> DataFrame:
     """Report each epoch's errors on held-out recipes, training only the epochs that aren't saved yet."""
     settings = load_settings(spark, settings_file)
@@ -222,6 +253,6 @@ def zero_shot_route_forecast(
         return Regression.load(spark, model_file) if model_file else _train(spark, data_dir, settings, folder)[0]
 
     fitted, windows = run_together(spark, get_model, lambda: materialize(read_windows(spark, data_dir)))
-    backtest = materialize(backtest_rows(model_forecaster(fitted.model)(windows)))
+    backtest = materialize(backtest_rows(fitted.forecast(windows)))
     write_csv(backtest, folder, "zero_shot_predictions")
     return backtest

@@ -1,9 +1,10 @@
-"""Settings files of the training jobs, in JSON or, where PyYAML is installed, YAML."""
+"""Settings files of the training jobs, in JSON or YAML, and the notes that tie saved work to its settings."""
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field, fields
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, fields, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,34 +17,39 @@ try:
 except ImportError:
     yaml = None
 
+_NOTE = "_settings.json"
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """Where a corpus and its model go, as ``<output_dir>/<version>``, and how the model is trained.
 
-    ``drawn_per_frequency``, such as ``{"daily": 1000000}``, has recipes drawn instead of read. They
-    follow ``prior``, whose entries are those of ``lanewise.operators.priors.RecipePrior``.
+    ``augmentation`` holds entries of ``lanewise.operators.batches.Augmentation``, for the job that
+    trains on augmented series.
     """
 
     output_dir: str | None = None
     version: str = "v1"
     seed: int = DEFAULT_SEED
     epochs: int = 2
-    windows_per_epoch: int = 2
     loss: str = "mse"
+    scaler: str = "min_max"
     validation_share: float = 0.1
-    drawn_per_frequency: dict[str, int] = field(default_factory=dict)
-    prior: dict[str, Any] = field(default_factory=dict)
+    augmentation: dict[str, float] | None = None
 
     def __post_init__(self) -> None:
-        if self.epochs < 1 or self.windows_per_epoch < 1 or not 0 <= self.validation_share < 1:
+        if self.epochs < 1 or not 0 <= self.validation_share < 1:
             raise ValueError(f"Nothing would be trained with {self}")
 
+    def shaping_the_model(self) -> dict[str, Any]:
+        """The settings that saved epochs depend on."""
+        return {name: value for name, value in asdict(self).items() if name not in ("output_dir", "version", "epochs")}
+
 
-def load_settings(spark: SparkSession, path: str | None) -> TrainingSettings:
-    """Read a settings file, in which an unknown name is an error; without a path, the defaults."""
+def load_settings(spark: SparkSession, path: str | None, defaults: TrainingSettings = TrainingSettings()) -> TrainingSettings:
+    """Read a settings file, in which an unknown name is an error; what it leaves out comes from ``defaults``."""
     if path is None:
-        return TrainingSettings()
+        return defaults
     content = files.read_bytes(spark, path)
     if not path.endswith((".yaml", ".yml")):
         values = json.loads(content)
@@ -54,4 +60,19 @@ def load_settings(spark: SparkSession, path: str | None) -> TrainingSettings:
     unknown = sorted(set(values) - {known.name for known in fields(TrainingSettings)})
     if unknown:
         raise ValueError(f"{path} has unknown settings: {', '.join(unknown)}")
-    return TrainingSettings(**values)
+    return replace(defaults, **values)
+
+
+def has_settings(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, f"{folder}/{_NOTE}")
+
+
+def keep_settings(spark: SparkSession, folder: str, settings: Mapping[str, Any]) -> None:
+    """Note the settings under which a folder's content is made, and refuse to go on with it under others."""
+    path, wanted = f"{folder}/{_NOTE}", json.loads(json.dumps(settings))
+    if not files.exists(spark, path):
+        files.write_bytes(spark, path, json.dumps(wanted, indent=1).encode())
+        return
+    noted = json.loads(files.read_bytes(spark, path))
+    if changed := sorted(name for name in noted.keys() | wanted.keys() if noted.get(name) != wanted.get(name)):
+        raise ValueError(f"{folder} was made under other settings ({', '.join(changed)}), so it cannot be resumed")

@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import datetime
 from itertools import accumulate, cycle, islice
 
 import numpy as np
@@ -11,12 +10,13 @@ import pytest
 
 from lanewise.functions.draws import Draws
 from lanewise.operators import augment, ordering
-from lanewise.operators.batches import Augmentation, BatchMix, deal_batches
-from lanewise.operators.priors import AMPLITUDES
-from lanewise.operators.recipes import recipe_points, recipe_records
+from lanewise.operators.batches import Augmentation, BatchMix, augmented_windows, deal_batches
+from lanewise.operators.recipes import recipe_records
 from lanewise.plans import features, training
 from lanewise.plans.features_sql import HOLDOUT_WINDOWS
+from lanewise.runtime import materialize
 from lanewise.sources.schemas import TABLES
+from lanewise.sources.tables import read_table
 from tests.odd_rows import recipe
 from tests.support import make_frame, reordered_copy, rows_of, run_sql, same_rows, write_tables
 
@@ -27,7 +27,7 @@ SEEDED = (
     training.mixup_series,
     training.mix_sources,
     training.training_examples,
-    training.draw_recipes,
+    training.add_peak_spikes,
     features.constant_guard,
 )
 
@@ -251,36 +251,46 @@ def test_corpus_noise_is_centred_and_stored_by_frequency(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("v2/corpus.parquet/by_*")) == ["by_freq=daily", "by_freq=monthly"]
 
 
-def test_a_long_recipe_is_expanded_in_pieces_that_fit_together(spark, monkeypatch):
-    recipes = make_frame(spark, TABLES["series_recipes"], [recipe(1, "daily", 250, "product", linear=0.01, w=0.3)])
-    [whole] = recipe_records(recipes).collect()
+def test_a_long_recipe_is_one_series_however_it_is_chunked(spark, monkeypatch, tmp_path):
+    folder = write_tables(tmp_path, series_recipes=[recipe(1, "daily", 220, "product", linear=0.01, w=0.3)])
+    recipes = read_table(spark, folder, "series_recipes")
+    whole = recipe_records(recipes).collect(), training.assemble_training_batches(spark, folder).collect()
     monkeypatch.setattr(ordering, "CHUNK_ROWS", 100)
-    pieces = rows_of(recipe_records(recipes), "first_pos", "target_values")
-    assert pieces == [(start, whole.target_values[start : start + 100]) for start in (0, 100, 200)]
-
-
-def test_drawn_recipes_follow_the_prior_and_can_be_expanded(spark, tmp_path):
-    calendars = [(n, "set", None, freq, 1, datetime(2000, 1, 1), []) for n, freq in enumerate(list(AMPLITUDES) * 40)]
-    drawn = training.draw_recipes(spark, write_tables(tmp_path, series_records=calendars))
-    assert drawn.schema.simpleString() == TABLES["series_recipes"].simpleString()
-    rows = drawn.collect()
+    assert (recipe_records(recipes).collect(), training.assemble_training_batches(spark, folder).collect()) == whole
+    assert [len(rows) for rows in whole] == [1, 1] and len(whole[0][0].target_values) == 220
+
+
+def test_augmented_windows_cover_every_value_in_full_batches(spark):
+    lengths = {n: 40 + 37 * n for n in range(60)}
+    recipes = make_frame(spark, TABLES["series_recipes"], [recipe(n, "daily", size, "sum") for n, size in lengths.items()])
+    records = materialize(recipe_records(recipes))
+    originals, covered = dict(rows_of(records, "recipe_id", "target_values")), defaultdict(set)
+    windows = augmented_windows(records, "recipe_id", Augmentation(0, 0, 0, 0, 0), seed=1).collect()
+    for row in windows:
+        values = row.context_values + row.holdout_values
+        assert values == originals[row.recipe_id][row.context_offset :][: len(values)]
+        covered[row.recipe_id] |= set(range(row.context_offset, row.context_offset + len(values)))
+    assert {key: len(places) for key, places in covered.items()} == lengths
+    assert sorted(Counter(row.batch_no for row in windows).values())[1:] == [64] * ((len(windows) - 1) // 64)
+    assert {row.task for row in windows} == {0, 1}
+
+
+@pytest.mark.parametrize("upright", ["multiply", "add"])
+def test_peak_spikes(spark, data_dir, series, upright):
+    rows = training.add_peak_spikes(spark, data_dir, upright=upright).collect()
+    frequencies = dict(zip(*pq.read_table(f"{data_dir}/series_records.parquet").select(["series_id", "freq"]).to_pydict().values()))
+    periods = {key: training.PEAK_PERIODS.get(freq, math.inf) for key, freq in frequencies.items()}
+    assert sorted(row.series_id for row in rows) == sorted(key for key in periods if periods[key] < len(series[key]))
     for row in rows:
-        amplitudes = {name: row.scale_config[name] for name in ("a", "m", "w", "h", "minute") if row.scale_config[name]}
-        assert amplitudes.keys() == AMPLITUDES[row.freq].keys()
-        assert all(0 < value < AMPLITUDES[row.freq][name] for name, value in amplitudes.items())
-        for name in amplitudes:
-            assert sum(w.sin_coef**2 + w.cos_coef**2 for w in row.harmonics if w.component == name) == pytest.approx(1)
-        assert row.scale_config.exp <= 1.01 and row.blend_id in {None, *range(len(rows))} - {row.recipe_id}
-    assert_odds([row.blend_id is None for row in rows], {True: 0.5, False: 0.5})
-    values = recipe_points(drawn).toArrow()["y"].to_numpy()
-    assert len(values) == 300 * len(calendars) and np.isfinite(values).all()
-
-
-def test_a_corpus_can_be_drawn_without_a_recipe_table(spark, tmp_path):
-    (tmp_path / "drawn.json").write_text(
-        '{"drawn_per_frequency": {"daily": 3, "yearly": 2}, "prior": {"n_points": 50}}'
-    )
-    corpus = training.build_training_corpus(spark, str(tmp_path), str(tmp_path / "drawn.json"))
-    sizes = rows_of(corpus.groupBy("recipe_id", "freq").count())
-    assert sizes == [(n, "daily" if n < 3 else "yearly", 50) for n in range(5)]
-    assert corpus.where("pos = 0").select("ts").distinct().count() == 5
+        values, period = series[row.series_id], periods[row.series_id]
+        assert (row.period, row.peak) == (period, np.nan_to_num(values[:period], nan=-np.inf).argmax())
+        every = list(range(period - 1, len(values) - 1, period))
+        assert row.centres == every if row.kind == "regular" or len(values) < 64 else set(row.centres) <= set(every)
+        mask = np.ones(len(values))
+        for centre in row.centres:
+            for place in range(max(centre - row.ramp + 1, 0), min(centre + row.ramp, len(values))):
+                mask[place] = 1 + row.height * (row.ramp - abs(place - centre))
+        mask = np.roll(mask, row.peak - period) * (-1 if row.inverted else 1)
+        assert_values(row.spiked_values, values + mask + 1 if row.inverted == (upright == "multiply") else values * mask)
+    assert_odds([row.kind for row in rows], augment.PEAK_SPIKE_KINDS)
+    assert_odds([range_of(row.height, augment.SPIKE_HEIGHTS) for row in rows], augment.SPIKE_HEIGHTS)

@@ -122,7 +122,6 @@ def test_draws_follow_their_distributions(spark):
         "other_name": draws.unit("b"),
         "other_seed": Draws(2, "id").unit("a"),
         "integer": draws.integer("c", 3, 6),
-        "normal": draws.normal("d"),
         "weibull": draws.weibull("e", F.lit(2.0)),
         "choice": draws.choice("f", {"x": 0.2, "y": 0.7, "z": 0.1}),
         "subset": draws.subset("g", F.lit(2), F.lit(5)),
@@ -131,7 +130,6 @@ def test_draws_follow_their_distributions(spark):
     assert np.histogram(drawn.unit, 4, (0, 1))[0] / 20_000 == pytest.approx(0.25, abs=0.015)
     assert drawn[["other_name", "other_seed"]].corrwith(drawn.unit).abs().max() < 0.03
     assert drawn.integer.value_counts(normalize=True).to_dict() == pytest.approx(dict.fromkeys(range(3, 7), 0.25), 0.05)
-    assert (drawn.normal.mean(), drawn.normal.std()) == pytest.approx((0, 1), abs=0.03)
     assert drawn.weibull.quantile([0.5, 0.75]).tolist() == pytest.approx([1, math.sqrt(2)], abs=0.02)
     assert drawn.choice.value_counts(normalize=True).to_dict() == pytest.approx({"x": 0.2, "y": 0.7, "z": 0.1}, 0.08)
     assert all(first < second for first, second in drawn.subset)

@@ -7,17 +7,19 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from lanewise.forecasting.regression import Regression, practice_windows
-from lanewise.forecasting.scoring import model_forecaster
+from lanewise.forecasting.regression import Regression, fit_per_group
+from lanewise.forecasting.tiling import tile, tileable, tiled_windows
 from lanewise.forecasting.training import train_in_epochs
-from lanewise.functions.draws import Draws
+from lanewise.operators import ordering
 from lanewise.operators.windows import complete_windows, forecast_steps
 from lanewise.plans import benchmarks, routes, training
 from lanewise.plans.features_sql import HOLDOUT_WINDOWS
 from lanewise.plans.panels_sql import DENSE_SPLITS
 from lanewise.plans.routes_sql import SEASONAL_NAIVE_BACKTEST, SEASONAL_NAIVE_FUTURE
 from lanewise.sources.schemas import TABLES
-from tests.odd_rows import weeks_back
+from lanewise.sources.settings import TrainingSettings
+from lanewise.sources.tables import read_table
+from tests.odd_rows import recipe, weeks_back
 from tests.support import assert_close, make_frame, read_written_csv, rows_of, run_sql, same_rows, write_tables
 
 SERIES = ["network_id", "unique_id"]
@@ -146,17 +148,72 @@ def test_a_model_of_recipes_alone_forecasts_routes(spark, data_dir, trained, tmp
 
 
 def test_the_regression_recovers_a_pure_season(spark, seasonal_records):
-    fitted = Regression.fit(practice_windows(seasonal_records, Draws(1, "series_id"), 8))
-    steps = forecast_steps(model_forecaster(fitted.model)(complete_windows(seasonal_records))).toArrow().to_pandas()
+    fitted = Regression().refined(seasonal_records)
+    steps = forecast_steps(fitted.forecast(complete_windows(seasonal_records))).toArrow().to_pandas()
     assert ((steps.yhat - steps.y_true).abs() / steps.groupby("series_id").y_true.transform("std")).max() < 0.15
 
 
 @pytest.mark.parametrize("loss", ["mse", "mae"])
-def test_resumed_training_ends_where_unbroken_training_does(seasonal_records, tmp_path, loss):
-    def train(folder, epochs):
-        return train_in_epochs(seasonal_records, Draws(1, "series_id"), str(tmp_path / folder), epochs, 2, loss)
+def test_resumed_training_ends_where_unbroken_training_does(spark, seasonal_records, tmp_path, loss):
+    def train(folder, **settings):
+        chosen = TrainingSettings(**{"loss": loss, **settings})
+        return list(train_in_epochs(spark, lambda epoch: seasonal_records, str(tmp_path / folder), chosen))
 
-    [first] = train("stopped", 1)
-    resumed, unbroken = train("stopped", 2), train("unbroken", 2)
+    [first] = train("stopped", epochs=1)
+    resumed, unbroken = train("stopped", epochs=2), train("unbroken", epochs=2)
     assert resumed[0] == first != resumed[1]
     assert resumed[1].weights == unbroken[1].weights
+    with pytest.raises(ValueError, match=r"other settings \(scaler, seed\)"):
+        train("stopped", seed=7, scaler="robust")
+
+
+@pytest.mark.parametrize(("length", "horizon"), [(2, 5), (7, 1), (100, 7), (2048, 24), (3000, 900)])
+def test_tiles_hold_every_value_of_a_history(spark, length, horizon):
+    row = (1, "set", None, "daily", horizon, datetime(2020, 1, 1), [float(n) for n in range(length)])
+    history = make_frame(spark, TABLES["series_records"], [row])
+    [table] = tileable(history).toArrow().to_batches()
+    columns = ["context_offset", "context_values", "holdout_values"]
+    windows = sorted(zip(*tile(table).select(columns).to_pydict().values()))
+    assert windows == rows_of(tiled_windows(history), *columns)
+    assert windows[0][1] + [value for _, _, holdout in windows for value in holdout] == row[-1]
+    assert all(context[0] == offset and context[-1] + 1 == holdout[0] for offset, context, holdout in windows)
+
+
+def test_a_change_anywhere_in_a_history_reaches_the_fit(spark):
+    values = np.random.default_rng(0).normal(size=2048).cumsum()
+    values[[300, 301]] = np.nan, np.inf
+    changed = {str(place): np.where(np.arange(2048) == place, 40, values) for place in (-1, 0, 302, 700, 1400, 2047)}
+    rows = [(0, name, None, "daily", 24, datetime(2020, 1, 1), series.tolist()) for name, series in changed.items()]
+    weights = fit_per_group(make_frame(spark, TABLES["series_records"], rows), "dataset").collect()
+    assert len({tuple(row.weights) for row in weights}) == len(changed) and np.isfinite([row.weights for row in weights]).all()
+
+
+def test_fitted_weights_do_not_depend_on_chunking(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, series_recipes=[recipe(n, "daily", 250, "product", linear=0.01, w=0.3) for n in range(4)])
+    for version in ("whole", "chunked"):
+        (tmp_path / "run.json").write_text(json.dumps({"output_dir": str(tmp_path), "version": version, "epochs": 1}))
+        training.training_validation(spark, folder, str(tmp_path / "run.json"))
+        monkeypatch.setattr(ordering, "CHUNK_ROWS", 60)
+    whole, chunked = (Regression.load(spark, f"{tmp_path}/{version}/model.json") for version in ("whole", "chunked"))
+    assert whole.weights == chunked.weights and any(whole.weights.values())
+
+
+def test_augmented_training_scores_each_epoch_and_resumes(spark, data_dir, tmp_path):
+    def train(version, **settings):
+        (tmp_path / "run.json").write_text(json.dumps({"output_dir": str(tmp_path), "version": version, **settings}))
+        return training.train_augmented_forecaster(spark, data_dir, str(tmp_path / "run.json"))
+
+    def error_ratio(scores):
+        holdouts = complete_windows(read_table(spark, data_dir, "series_records"))
+        forecasts = holdouts.join(scores.selectExpr("series_id", "yhat AS forecast"), "series_id")
+        return median_error_ratio(forecast_steps(forecasts), data_dir, np.mean)
+
+    first, resumed = train("full", epochs=1), train("full", epochs=2)
+    assert same_rows(first, resumed.where("epoch = 1")) and error_ratio(resumed.where("epoch = 2")) < 0.7
+    means = {row["dataset"]: float(row["mae"]) for row in read_written_csv(tmp_path / "full/benchmark_scores_epoch_2.csv")}
+    assert means == pytest.approx(dict(rows_of(resumed.where("epoch = 2").groupBy("dataset").avg("mae"))))
+    assert len(list(tmp_path.glob("full/progress/*/model.json"))) == 2 and (tmp_path / "full/model.json").exists()
+
+    shares = dict.fromkeys(("mixup_odds", "level_shift_share", "spike_share", "spikes_only_odds"), 0)
+    assert not same_rows(first, train("plain", epochs=1, augmentation=shares))
+    assert error_ratio(train("robust", epochs=1, scaler="robust")) < 0.7
