@@ -7,45 +7,55 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lanewise.forecasting.batch import WINDOW_FIELDS, Batch, Model, batches_of, matrix
 from lanewise.forecasting.models import known_mean
 from lanewise.operators.accuracy import LEAST_SCALE, LEAST_SMAPE_SUM
+from lanewise.sources.schemas import METRICS
 
-_SCORES = "dataset string, context_len int, horizon int, mase double, mae double, rmse double, smape double"
+_SUMS = ("n_series", "n_scaled", *METRICS)
+_PARTIAL_SUMS = f"dataset string, context_len int, horizon int, {', '.join(f'{name} double' for name in _SUMS)}"
 
 
 def sweep_scores(windows: DataFrame, predict: Model, lengths: Sequence[int]) -> DataFrame:
-    """The metrics of ``accuracy.series_scores`` for each window, context length it can fill and horizon.
+    """The ``accuracy.mean_scores`` per dataset, context length and horizon, over the windows that fill that length.
 
-    A window crosses to Python once and is cut there, which spares a copy of it for every length.
+    A window crosses to Python once and is cut there, and only sums by dataset come back.
     """
 
-    def score(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in map(pa.RecordBatch.to_struct_array, tables):
-            available = table.field("context_len").to_numpy()
+            available, datasets = table.field("context_len").to_numpy(), table.field("dataset").dictionary_encode("encode")
             for rows, batch in batches_of(table):
-                actual, horizons = matrix(table, "holdout_values", rows), batch.steps.astype(np.int32)
+                actual, parts = matrix(table, "holdout_values", rows), []
                 for length in {length for length in lengths if length <= available[rows].max()}:
                     able = available[rows] >= length
                     cut = batch.cut(able, length)
-                    keys = {
-                        "dataset": table.field("dataset").take(rows[able].repeat(len(horizons))),
-                        "context_len": np.full(able.sum() * len(horizons), length, np.int32),
-                        "horizon": np.tile(horizons, able.sum()),
-                    }
-                    yield pa.record_batch(keys | _running_metrics(cut, actual[able], predict(cut)))
+                    present, places = np.unique_inverse(datasets.indices.to_numpy()[rows[able]])
+                    sums = np.zeros((len(present), len(batch.steps), len(_SUMS)))
+                    np.add.at(sums, places, _running_metrics(cut, actual[able], predict(cut)))
+                    keys = np.meshgrid(present, length, batch.steps, indexing="ij")
+                    parts.append(np.column_stack([*(key.ravel() for key in keys), sums.reshape(-1, len(_SUMS))]))
+                if parts:
+                    columns = np.concatenate(parts).T
+                    dataset, *sizes = columns[:3].astype(np.int32)
+                    names = ["dataset", "context_len", "horizon", *_SUMS]
+                    yield pa.record_batch([datasets.dictionary.take(dataset), *sizes, *columns[3:]], names=names)
 
     inputs = windows.select("dataset", "context_len", "context_values", "holdout_values", *WINDOW_FIELDS)
-    return inputs.mapInArrow(score, _SCORES)
+    counts = {name: "n_scaled" if name == "mase" else "n_series" for name in METRICS}
+    means = (F.expr(f"try_divide(sum({name}), sum({count})) AS {name}") for name, count in counts.items())
+    grouped = inputs.mapInArrow(add_up, _PARTIAL_SUMS).groupBy("dataset", "context_len", "horizon")
+    return grouped.agg(F.expr("bigint(sum(n_series)) AS n_series"), *means)
 
 
-def _running_metrics(batch: Batch, actual: np.ndarray, forecast: np.ndarray) -> dict[str, pa.Array]:
-    """Each metric over the first steps of one forecast, for every number of steps."""
+def _running_metrics(batch: Batch, actual: np.ndarray, forecast: np.ndarray) -> np.ndarray:
+    """Each series' share in the ``_SUMS`` over the first steps of its forecast, for every number of steps."""
     error, size = np.abs(actual - forecast), np.abs(actual) + np.abs(forecast)
     symmetric = error / np.where(size < LEAST_SMAPE_SUM, np.inf, size)
     mae, mse, smape = (terms.cumsum(axis=1) / batch.steps for terms in (error, error * error, symmetric))
     scale = known_mean(np.abs(batch.history[:, batch.season :] - batch.history[:, : -batch.season]))
-    mase = mae / np.where(scale < LEAST_SCALE, np.nan, scale)
-    metrics = {"mase": mase, "mae": mae, "rmse": np.sqrt(mse), "smape": smape}
-    return {name: pa.array(values.ravel(), from_pandas=True) for name, values in metrics.items()}
+    is_scaled = scale >= LEAST_SCALE
+    mase = mae / np.where(is_scaled, scale, np.inf)
+    return np.dstack(np.broadcast_arrays(1.0, is_scaled, mase, mae, np.sqrt(mse), smape))

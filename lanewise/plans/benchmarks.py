@@ -18,11 +18,11 @@ from lanewise.forecasting import Forecaster, models
 from lanewise.forecasting.baselines import seasonal_naive
 from lanewise.forecasting.batch import Model
 from lanewise.forecasting.ensemble import ENSEMBLE, DropoutEnsemble, in_style
-from lanewise.forecasting.regression import fit_per_group, forecast_with_weights, practice_windows
+from lanewise.forecasting.regression import fit_per_group, forecast_with_weights
 from lanewise.forecasting.scoring import STYLES, model_forecaster, styled
 from lanewise.forecasting.smoothing import exponential_smoothing
 from lanewise.forecasting.sweep import sweep_scores
-from lanewise.functions.draws import DEFAULT_SEED, Draws
+from lanewise.functions.draws import DEFAULT_SEED
 from lanewise.operators.accuracy import mean_scores, series_scores
 from lanewise.operators.joins import Lookup, join_lookups
 from lanewise.operators.windows import (
@@ -71,10 +71,11 @@ def _steps(spark: SparkSession, data_dir: str, forecaster: Forecaster) -> DataFr
 
 def _name_of(model: Model, chosen: str | None) -> str:
     """The name that a model's results are stored under, which must not be shared with another model."""
-    name = chosen or getattr(model, "__qualname__", "")
-    if not chosen and not name.isidentifier():
+    if chosen:
+        return chosen
+    if not getattr(model, "__qualname__", "").isidentifier():
         raise ValueError("This model has no name of its own; pass model_name")
-    return name
+    return f"{model.__module__}.{model.__qualname__}"
 
 
 def batch_model_scoring(
@@ -176,13 +177,12 @@ def context_horizon_sweep(
     predict = styled(model, style, scaler)
 
     def write(records: DataFrame, folder: str) -> None:
-        # Ranges keep a dataset's series together, so that its means shrink before they are shuffled,
+        # Ranges keep a dataset's series together, so that its sums shrink before they are shuffled,
         # and still split a dominant dataset.
-        in_ranges = records.repartitionByRange(task_count(records), "dataset", "series_id")
-        scores = sweep_scores(complete_windows(in_ranges, max(CONTEXT_LIMIT, *lengths)), predict, lengths)
-        run_key = F.expr("concat(context_len, '_', horizon) AS run_key")
-        means = mean_scores(scores, ["dataset", "context_len", "horizon"], run_key)
-        folder_per_value(means, "dataset").parquet(f"{folder}/scores")
+        windows = complete_windows(records, max(CONTEXT_LIMIT, *lengths))
+        means = sweep_scores(windows.repartitionByRange(task_count(records), "dataset", "series_id"), predict, lengths)
+        keyed = means.selectExpr("*", "concat(context_len, '_', horizon) AS run_key")
+        folder_per_value(keyed, "dataset").parquet(f"{folder}/scores")
 
     run = f"{_name_of(model, model_name)}/{style}/{scaler}/sweep_{zlib.crc32(str(sorted(lengths)).encode()):08x}"
     store = DatasetStore(spark, f"{output_folder(spark, output_dir)}/{run}")
@@ -197,18 +197,13 @@ def results_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def benchmark_fitted_models(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_name: str = "dataset_regression",
-    cuts: int = 3,
-    seed: int = DEFAULT_SEED,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "dataset_regression"
 ) -> DataFrame:
     """Fit a model on each dataset's own history, forecast its holdouts and merge the scores into a table."""
     folder = output_folder(spark, output_dir)
     records = complete_records(read_records(spark, data_dir))
     histories = contexts_as_records(cut_windows(records, FITTING_HISTORY))
-    weights = materialize(fit_per_group(practice_windows(histories, Draws(seed, "series_id"), cuts), ["dataset"]))
+    weights = materialize(fit_per_group(histories, "dataset"))
     names = read_records(spark, data_dir, spread=False)
     windows = join_lookups(cut_windows(records), Lookup(weights, ["dataset"], "left"), keys_like=names)
     forecasts = materialize(series_scores(forecast_with_weights(windows)).drop("context_values"))

@@ -150,8 +150,24 @@ def test_route_forecasts_are_not_negative_and_can_be_dated_on_sundays(spark):
 def test_styles_are_compared_on_each_dataset(spark, tmp_path):
     folder = write_tables(tmp_path, series_records=[record(1, [0, 0, 0, 8, 2, 2], 2)])
     errors = dict(rows_of(benchmarks.compare_prediction_styles(spark, folder), "pred_style", "mae"))
-    assert errors.pop("ensemble") >= 0
-    assert errors == pytest.approx({"multipoint": 0, "direct": 0, "auto_regressive": 0.25})
+    # Only the last of four members loses a point. It then predicts 0 without the 8, or else 8 / 3.
+    [[lost]] = benchmarks.dropout_ensemble(spark, folder).first().dropped[3:]
+    ensemble = (2 if lost == 3 else 2 / 3) / 4
+    assert errors == pytest.approx({"multipoint": 0, "direct": 0, "auto_regressive": 0.25, "ensemble": ensemble})
+
+
+@pytest.mark.parametrize("job", [benchmarks.benchmark_datasets, benchmarks.context_horizon_sweep])
+def test_models_of_one_name_from_two_modules_keep_their_own_scores(spark, tmp_path, job):
+    folder = write_tables(tmp_path / "in", series_records=[record(1, [1, 2, 3, 4, 5], 1)])
+
+    def error_of(module, answer):
+        def predict(batch):
+            return np.full((len(batch.history), len(batch.steps)), answer)
+
+        predict.__module__, predict.__qualname__ = module, "predict"
+        return job(spark, folder, str(tmp_path / "scores"), predict).first().mae
+
+    assert (error_of("team_a", 5.5), error_of("team_b", 1000.0)) == (0.5, 995)
 
 
 @pytest.mark.parametrize("job", [benchmarks.benchmark_datasets, benchmarks.context_horizon_sweep])
@@ -172,9 +188,10 @@ def test_benchmark_results_are_stored_by_model_style_and_dataset(spark, tmp_path
     with pytest.raises(ValueError, match="model_name"):
         benchmarks.benchmark_datasets(spark, folder, str(tmp_path), lambda batch: batch.history)
     benchmarks.benchmark_datasets(spark, folder, str(tmp_path), models.drift, "direct")
-    store = DatasetStore(spark, str(tmp_path / "drift/direct/none/context_512"))
+    name = "lanewise.forecasting.models.drift"
+    store = DatasetStore(spark, str(tmp_path / name / "direct/none/context_512"))
     assert rows_of(
         store.read_dataset("predictions", benchmarks.PREDICTIONS, "set")
     ) == [(1, "set", [1, 2], [4, 4], [3, 4])]
     runs = rows_of(store.read("scores", benchmarks.DATASET_SCORES), "model_name", "pred_style", "dataset", "run_key")
-    assert runs == [("drift", "direct", "b", "512_1"), ("drift", "direct", "set", "512_2")]
+    assert runs == [(name, "direct", "b", "512_1"), (name, "direct", "set", "512_2")]
