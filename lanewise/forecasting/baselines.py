@@ -1,9 +1,12 @@
-"""The baseline that every other forecaster is measured against."""
+"""The baselines that every other forecaster is measured against."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from lanewise.forecasting.models import trend_line
+from lanewise.forecasting.scoring import model_forecaster
+
 SEASONAL_NAIVE = "seasonal_naive"
 
 
@@ -12,3 +15,8 @@ def seasonal_naive(windows: DataFrame) -> DataFrame:
     cycle = "if(context_len < season, 1, season)"
     repeated = f"step -> context_values[context_len - {cycle} + step % {cycle}]"
     return windows.selectExpr("*", f"transform(sequence(0, horizon - 1), {repeated}) AS forecast")
+
+
+def line(windows: DataFrame) -> DataFrame:
+    """Continue the least-squares line through each context."""
+    return model_forecaster(trend_line, scaler="none")(windows)

@@ -65,9 +65,21 @@ def route_scores(backtest: DataFrame, windows: DataFrame, lag: int = 1) -> DataF
     return totals.join(scales, keys, "left").withColumn("mase", mase)
 
 
-def key_figures(scores: DataFrame) -> DataFrame:
-    """Summarise ``route_scores`` by model and network; MAE and RMSE are percent of the mean actual."""
-    groups = [name for name in ("network_id", "model_name") if name in scores.columns]
+def month_totals(forecasts: DataFrame) -> DataFrame:
+    """Like ``route_scores`` without a MASE, for each ``month_idx`` of a forecast whose weeks are all known."""
+    volumes = with_computed(forecasts, forecast=F.transform("forecast", non_negative))
+    months = with_computed(volumes, forecast=block_sums(F.col("forecast"), WEEKS_PER_MONTH))
+    actual = F.posexplode(block_sums(F.col("holdout_values"), WEEKS_PER_MONTH)).alias("place", "y_total")
+    return months.select("*", actual).selectExpr(
+        "*", "place + 1 AS month_idx", "forecast[place] AS yhat_total", "double(NULL) AS mase"
+    )
+
+
+def key_figures(scores: DataFrame, groups: Sequence[str] = (), totals: bool = False) -> DataFrame:
+    """Summarise ``route_scores``, by default per model and network; MAE and RMSE are percent of the mean actual."""
+    groups = groups or [name for name in ("network_id", "model_name") if name in scores.columns]
+    actual, forecast = F.sum("y_total"), F.sum("yhat_total")
+    sums = {"total_y_true": actual, "total_yhat": forecast, "demand_error_pct": percent_gap(forecast, actual)}
     terms = scores.selectExpr(
         "*",
         "abs(y_total - yhat_total) AS error",
@@ -75,6 +87,7 @@ def key_figures(scores: DataFrame) -> DataFrame:
     )
     typical = f"coalesce(nullif(avg(y_total), 0), {ZERO_MEAN_STAND_IN})"
     return terms.groupBy(*groups).agg(
+        *(column.alias(name) for name, column in sums.items() if totals),
         F.expr("count(*) AS n"),
         F.expr("count_if(y_total > 0) AS n_nonzero"),
         F.expr("100 * (1 - count_if(y_total > 0) / count(*)) AS zero_pct"),

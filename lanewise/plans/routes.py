@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping
+from functools import partial, reduce
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.forecasting.baselines import SEASONAL_NAIVE, seasonal_naive
+from lanewise.forecasting import Forecaster
+from lanewise.forecasting.baselines import SEASONAL_NAIVE, line, seasonal_naive
+from lanewise.forecasting.batch import Model
+from lanewise.forecasting.models import trend_line
+from lanewise.forecasting.scoring import model_forecaster
 from lanewise.forecasting.training import learned_forecast
+from lanewise.functions.geo import origin_of
 from lanewise.operators.accuracy import (
     KPI_DECIMALS,
     busiest_origins,
     history_blocks,
     key_figures,
+    month_totals,
     origin_errors,
     pooled_figures,
     route_scores,
     stitch,
 )
-from lanewise.operators.panel import dense_series, route_windows, series_keys
+from lanewise.operators.panel import dense_series, pack_splits, rolling_windows, route_windows, series_keys
 from lanewise.operators.paths import pair_with_actuals, point_forecasts
 from lanewise.operators.windows import route_steps
+from lanewise.plans.panels import read_splits
 from lanewise.runtime import materialize, output_folder, run_together
 from lanewise.sources.sinks import write_csv
 from lanewise.sources.tables import read_table
@@ -32,16 +41,21 @@ __all__ = [
     "forecast_routes_future",
     "four_week_blocks",
     "pooled_metrics",
+    "rolling_route_backtest",
     "route_mase",
+    "route_model_scoring",
     "sample_median_forecast",
     "sampled_forecast_backtest",
     "seasonal_naive_backtest",
     "seasonal_naive_future",
+    "splits_to_accuracy_report",
     "stitch_forecast",
     "top_origin_errors",
 ]
 
 FUTURE_WEEKS = 24
+BASELINES = MappingProxyType({SEASONAL_NAIVE: seasonal_naive, "line": line})
+ALL_ORIGINS = "all"
 
 
 def read_windows(spark: SparkSession, data_dir: str, future_weeks: int | None = None) -> DataFrame:
@@ -99,19 +113,37 @@ def seasonal_naive_future(
     return future
 
 
-def forecast_routes_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn from all routes' histories, forecast their test weeks, and write predictions and figures."""
-    folder = output_folder(spark, output_dir)
-    windows = materialize(read_windows(spark, data_dir))
-    backtest = materialize(backtest_rows(learned_forecast(windows)))
-    named = _named(backtest, "learned")
+def _write_backtest(windows: DataFrame, forecaster: Forecaster, folder: str, model_name: str) -> DataFrame:
+    """Forecast the test weeks, write the predictions, figures and totals by origin, and return the steps."""
+    steps = materialize(route_steps(forecaster(windows)))
+    backtest = steps.select(*series_keys(windows), "ds", "y_true", "yhat")
+    named = _named(backtest, model_name)
     run_together(
-        spark,
-        partial(write_csv, backtest, folder, "learned_predictions"),
-        partial(_write_figures, route_scores(named, windows), folder, "learned_kpis"),
-        partial(_write_origins, origin_errors(named), folder, "learned_origin_errors"),
+        windows.sparkSession,
+        partial(write_csv, backtest, folder, f"{model_name}_predictions"),
+        partial(_write_figures, route_scores(named, windows), folder, f"{model_name}_kpis"),
+        partial(_write_origins, origin_errors(named), folder, f"{model_name}_origin_errors"),
     )
-    return backtest
+    return steps
+
+
+def _write_future(windows: DataFrame, forecaster: Forecaster, folder: str, model_name: str, on_sundays: bool = False) -> DataFrame:
+    future = materialize(future_rows(forecaster(windows), on_sundays))
+    write_csv(future, folder, f"{model_name}_future")
+    return future
+
+
+def forecast_routes_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forecaster: Forecaster = learned_forecast,
+    model_name: str = "learned",
+) -> DataFrame:
+    """Forecast all routes' test weeks, by default learning from their histories, and write predictions and figures."""
+    windows = materialize(read_windows(spark, data_dir))
+    steps = _write_backtest(windows, forecaster, output_folder(spark, output_dir), model_name)
+    return steps.select(*series_keys(windows), "ds", "y_true", "yhat")
 
 
 def forecast_routes_future(
@@ -120,12 +152,77 @@ def forecast_routes_future(
     output_dir: str | None = None,
     weeks: int = FUTURE_WEEKS,
     on_sundays: bool = False,
+    forecaster: Forecaster = learned_forecast,
+    model_name: str = "learned",
 ) -> DataFrame:
-    """Learn from all routes' histories and write their forecast for the weeks that hub planning covers."""
+    """Write all routes' forecast for the weeks that hub planning covers, by default learning from their histories."""
     windows = materialize(read_windows(spark, data_dir, weeks))
-    future = materialize(future_rows(learned_forecast(windows), on_sundays))
-    write_csv(future, output_folder(spark, output_dir), "learned_future")
-    return future
+    return _write_future(windows, forecaster, output_folder(spark, output_dir), model_name, on_sundays)
+
+
+def route_model_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Model = trend_line,
+    model_name: str = "line",
+    scaler: str = "none",
+    weeks: int = FUTURE_WEEKS,
+) -> DataFrame:
+    """Run your own model on every dense route's whole history: backtest it, forecast ahead, and write both."""
+    series = materialize(dense_series(read_table(spark, data_dir, "route_panel")))
+    run = model_forecaster(model, scaler=scaler), output_folder(spark, output_dir), model_name
+    test, future = run_together(
+        spark,
+        partial(_write_backtest, route_windows(series), *run),
+        partial(_write_future, route_windows(series, weeks), *run),
+    )
+    keys, week = series_keys(series), ("week_idx", "ds", "month_idx")
+    return test.selectExpr(*keys, "'test' AS split_name", *week, "y_true", "yhat").union(
+        future.selectExpr(*keys, "'future'", *week, "NULL", "yhat")
+    )
+
+
+def _by_model(forecasters: Mapping[str, Forecaster], windows: DataFrame) -> DataFrame:
+    """The windows once for each forecaster, with its ``forecast`` and its ``model_name``."""
+    runs = (_named(forecaster(windows).select(*windows.columns, "forecast"), name) for name, forecaster in forecasters.items())
+    return reduce(DataFrame.unionByName, runs)
+
+
+def splits_to_accuracy_report(
+    spark: SparkSession, splits_dir: str, output_dir: str | None = None, forecasters: Mapping[str, Forecaster] = BASELINES
+) -> DataFrame:
+    """Backtest forecasters on written train, val and test files, and report their accuracy overall and by origin."""
+    series = pack_splits(read_splits(spark, splits_dir, search=True)).where("n_train + n_val > 0 AND n_test > 0")
+    windows, folder = materialize(route_windows(series)), output_folder(spark, output_dir)
+    if windows.isEmpty():
+        raise ValueError(f"No route in {splits_dir} has both a history and test weeks")
+    steps = route_steps(_by_model(forecasters, windows))
+    backtest = materialize(steps.select(*series_keys(windows), "model_name", "ds", "y_true", "yhat"))
+    origins = F.explode(F.array(origin_of(F.col("unique_id")), F.lit(ALL_ORIGINS)))
+    scores = route_scores(backtest, windows).withColumn("origin", origins)
+    report = materialize(key_figures(scores, ["model_name", "origin"], totals=True))
+    decimals = {"demand_error_pct": 1, **KPI_DECIMALS}
+    run_together(
+        spark,
+        partial(write_csv, backtest, folder, "predictions", per="model_name"),
+        partial(write_csv, report.where(report.origin == ALL_ORIGINS), folder, "kpis", decimals=decimals),
+        partial(_write_origins, origin_errors(backtest), folder, "origin_errors"),
+    )
+    return report
+
+
+def rolling_route_backtest(
+    spark: SparkSession, data_dir: str, forecasters: Mapping[str, Forecaster] = BASELINES, weeks: int = FUTURE_WEEKS
+) -> DataFrame:
+    """Replay the route forecast from every past month, to show how far each planning month can be trusted.
+
+    All cut-offs are forecast at once, so a forecaster must not learn from one window for another.
+    """
+    series = materialize(dense_series(read_table(spark, data_dir, "route_panel")))
+    groups = ["network_id", "model_name", "month_idx"]
+    figures = key_figures(month_totals(_by_model(forecasters, rolling_windows(series, weeks))), groups, totals=True)
+    return figures.select(*groups, "n", "total_y_true", "total_yhat", "mae_pct", "rmse_pct")
 
 
 def sample_median_forecast(spark: SparkSession, data_dir: str, quantile: float = 0.5) -> DataFrame:
@@ -138,7 +235,7 @@ def read_test_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_forecasts(read_table(spark, data_dir, "forecast_paths").where("split_name = 'test'"))
 
 
-def _outside_backtest(spark: SparkSession, data_dir: str, keep_windows: bool = False) -> tuple[DataFrame, DataFrame]:
+def outside_backtest(spark: SparkSession, data_dir: str, keep_windows: bool = False) -> tuple[DataFrame, DataFrame]:
     """The outside models' backtest and the routes' windows, which ``keep_windows`` stores for reuse."""
 
     def windows() -> DataFrame:
@@ -151,7 +248,7 @@ def _outside_backtest(spark: SparkSession, data_dir: str, keep_windows: bool = F
 
 def sampled_forecast_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair outside models' point forecasts with the held-out weeks, and write them model by model."""
-    backtest = materialize(_outside_backtest(spark, data_dir)[0])
+    backtest = materialize(outside_backtest(spark, data_dir)[0])
     write_csv(backtest, output_folder(spark, output_dir), "outside_predictions", per="model_name")
     return backtest
 
@@ -163,7 +260,7 @@ def four_week_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_mase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each model's month on each route against the route's usual month-to-month change."""
-    outside, windows = _outside_backtest(spark, data_dir, keep_windows=True)
+    outside, windows = outside_backtest(spark, data_dir, keep_windows=True)
     baseline = _named(backtest_rows(seasonal_naive(windows)), SEASONAL_NAIVE)
     return route_scores(outside.drop("step").unionByName(baseline), windows)
 
@@ -177,7 +274,7 @@ def forecast_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def top_origin_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 20) -> DataFrame:
     """Show how far each model is off for the origins that ship most; the file holds all origins."""
-    errors = materialize(origin_errors(_outside_backtest(spark, data_dir)[0]))
+    errors = materialize(origin_errors(outside_backtest(spark, data_dir)[0]))
     _write_origins(errors, output_folder(spark, output_dir), "origin_errors")
     leading = ("model_name", "origin", "place")
     return busiest_origins(errors, limit).select(*leading, *errors.drop(*leading).columns)
@@ -185,10 +282,10 @@ def top_origin_errors(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def pooled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each outside model over all its weekly predictions, every point weighing the same."""
-    return _outside_backtest(spark, data_dir)[0].groupBy("model_name").agg(*pooled_figures())
+    return outside_backtest(spark, data_dir)[0].groupBy("model_name").agg(*pooled_figures())
 
 
 def stitch_forecast(spark: SparkSession, data_dir: str, model_name: str = "primary") -> DataFrame:
     """Join each route's history and one model's backtest into a continuous series, ready to plot."""
-    backtest, windows = _outside_backtest(spark, data_dir, keep_windows=True)
+    backtest, windows = outside_backtest(spark, data_dir, keep_windows=True)
     return stitch(backtest.where(F.col("model_name") == model_name), windows)

@@ -91,3 +91,42 @@ WITH backtest AS (SELECT * FROM ({SAMPLED_FORECAST_BACKTEST}) WHERE model_name =
 SELECT network_id, unique_id, ds, y, y AS pred, false AS is_forecast
 FROM ({_HISTORY}) SEMI JOIN backtest USING (network_id, unique_id)
 UNION ALL SELECT network_id, unique_id, ds, y_true, yhat, true FROM backtest"""
+
+
+
+def lines_through(history: str, *more_keys: str) -> str:
+    """The least-squares line through each history, as its ``level`` on the last date and its weekly ``slope``."""
+    week = "epoch(ds) / 604800"
+    return f"""SELECT {", ".join(["network_id", "unique_id", *more_keys])}, max(ds) AS last_ds,
+        if(count(*) > 1, regr_slope(y, {week}), 0) AS slope, avg(y) + slope * (max({week}) - avg({week})) AS level,
+        list(y ORDER BY ds)[-4:] AS last_weeks FROM ({history}) GROUP BY ALL"""
+
+
+TREND_LINE_ROUTES = f"""
+SELECT network_id, unique_id, split_name, week_idx, last_ds + 7 * week_idx AS ds, (week_idx - 1) // 4 + 1 AS month_idx,
+    y_true, greatest(level + slope * week_idx, 0) AS yhat
+FROM (
+    SELECT *, step AS week_idx, y AS y_true FROM ({_ACTUALS}) JOIN ({lines_through(_HISTORY)}) USING (network_id, unique_id)
+    UNION ALL BY NAME
+    SELECT *, 'future' AS split_name, unnest(range(1, 25))::INT AS week_idx FROM ({lines_through(DENSE_SPLITS)})
+)"""
+
+ROLLING_BACKTEST = f"""
+WITH weeks AS MATERIALIZED ({DENSE_SPLITS}), cut_offs AS (
+    SELECT network_id, unique_id, ds AS cut_off FROM weeks WINDOW series AS (PARTITION BY network_id, unique_id)
+    QUALIFY (max(ds) OVER series - ds) % 28 = 0 AND ds BETWEEN min(ds) OVER series + 21 AND max(ds) OVER series - 28
+), paired AS (
+    FROM weeks JOIN cut_offs USING (network_id, unique_id)
+), steps AS (
+    SELECT *, (ds - cut_off) // 7 AS step, unnest(['line', 'seasonal_naive']) AS model_name
+    FROM paired JOIN ({lines_through("FROM paired WHERE ds <= cut_off", "cut_off")}) USING (network_id, unique_id, cut_off)
+    WHERE ds - cut_off BETWEEN 7 AND 168
+), blocks AS (
+    SELECT network_id, model_name, ((step - 1) // 4 + 1)::INT AS month_idx, sum(y) AS a,
+        sum(if(model_name = 'line', greatest(level + slope * step, 0), last_weeks[(step - 1) % 4 + 1])) AS f
+    FROM steps GROUP BY network_id, unique_id, cut_off, model_name, month_idx
+)
+SELECT network_id, model_name, month_idx, count(*) AS n, sum(a) AS total_y_true, sum(f) AS total_yhat,
+    100 * avg(abs(a - f)) / if(avg(a) = 0, 1e-5, avg(a)) AS mae_pct,
+    100 * sqrt(avg((a - f) ** 2)) / if(avg(a) = 0, 1e-5, avg(a)) AS rmse_pct
+FROM blocks GROUP BY network_id, model_name, month_idx"""

@@ -4,11 +4,14 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lanewise.forecasting.baselines import seasonal_naive
+from lanewise.forecasting.models import per_series
+from lanewise.forecasting.scoring import model_forecaster
 from lanewise.operators.accuracy import key_figures, route_scores
 from lanewise.operators.panel import SplitRule, dense_series, pack_splits, route_windows, split_by_position, split_rows
 from lanewise.plans import panels, routes
@@ -141,14 +144,74 @@ def test_short_series_lose_test_rows_first(spark, tmp_path):
 def test_unusable_panel_files_are_rejected(spark, tmp_path):
     (tmp_path / "deep").mkdir()
     contents = {
-        "good": "unique_id,ds,y\na,2018-01-01,1\na,2018-01-01,2\na,x,4\n", "no_y": "unique_id,ds\na,2018-01-01\n"
+        "good": "network_id,unique_id,ds,y\n1,a,2018-01-01,1\n1,a,2018-01-01,2\n1,a,x,4\n",
+        "no_y": "network_id,unique_id,ds\n1,a,2018-01-01\n",
+        "misspelled": "netwrok_id,unique_id,ds,y\n1,a,2018-01-01,1\n",
+        "no_rows": "network_id,unique_id,ds,y\n",
     }
-    for name, content in {**contents, "no_rows": "unique_id,ds,y\n"}.items():
+    for name, content in contents.items():
         (tmp_path / "deep" / f"{name}.csv").write_text(content)
-    assert rows_of(panels.load_panel(spark, str(tmp_path), "good.csv")) == [("a", date(2018, 1, 1), 3.0, 2)]
-    for name, message in (("no_y", "lacks the columns y"), ("no_rows", "has no rows")):
+    assert rows_of(panels.load_panel(spark, str(tmp_path), "good.csv")) == [(1, "a", date(2018, 1, 1), 3.0, 2)]
+    for name, message in (("no_y", "columns y"), ("misspelled", "columns network_id"), ("no_rows", "has no rows")):
         with pytest.raises(ValueError, match=message):
             panels.load_panel(spark, str(tmp_path), f"{name}.csv")
     for mistake, message in (({"val_len": -1}, "negative"), ({"time_column": "day"}, "lacks the columns day")):
         with pytest.raises(ValueError, match=message):
             panels.split_panel_by_position(spark, str(tmp_path / "deep/good.csv"), f"{tmp_path}/out", **mistake)
+
+
+@pytest.mark.parametrize(
+    "times",
+    [
+        [f"2018-01-01 {hour}:30:00" for hour in range(3, 15)],
+        [str(step) for step in range(1, 13)],
+        [f"{step / 2:+}" for step in range(-6, 6)],
+        [str(1_700_000_000_000_000_000 + nanosecond) for nanosecond in range(12)],
+        [f"2018-W{week:02}" for week in range(1, 13)],
+    ],
+    ids=["hours", "integers", "signed decimals", "nanoseconds", "labels"],
+)
+def test_any_panel_splits_in_time_order_with_its_cells_unchanged(spark, tmp_path, times):
+    rows = [{"unique_id": "a", "ds": time, "y": f"{-place}e0", "total_items": "1.0"} for place, time in enumerate(times)]
+    (tmp_path / "in.csv").write_text("\n".join([",".join(rows[0]), *(",".join(row.values()) for row in reversed(rows))]))
+    panels.split_panel_by_position(spark, str(tmp_path / "in.csv"), f"{tmp_path}/out")
+    written = [read_written_csv(tmp_path / f"out_{name}.csv") for name in ("train", "val", "test")]
+    assert written == [rows[:10], rows[10:11], rows[11:]]
+
+
+def test_route_jobs_take_a_forecaster_of_your_own(spark, tmp_path):
+    def weeks_seen(history, history_dates, target_dates):
+        return len(history) + (target_dates - history_dates[-1]) / np.timedelta64(7, "D")
+
+    folder, out = write_tables(tmp_path / "in", route_panel=route("04_31", [1] * 600)), tmp_path / "out"
+    own = {"forecaster": model_forecaster(per_series(weeks_seen), scaler="none"), "model_name": "mine"}
+    assert rows_of(routes.forecast_routes_backtest(spark, folder, **own), "yhat") == [(597,), (598,), (599,), (600,)]
+    assert rows_of(routes.forecast_routes_future(spark, folder, weeks=2, **own), "yhat") == [(601,), (602,)]
+    scored = routes.route_model_scoring(spark, folder, str(out), per_series(weeks_seen), "mine")
+    assert rows_of(scored, "yhat", "y_true") == [(week, 1 if week <= 600 else None) for week in range(597, 625)]
+    sizes = {path.name: len(read_written_csv(path)) for path in out.iterdir()}
+    assert sizes == {"mine_predictions.csv": 4, "mine_future.csv": 24, "mine_kpis.csv": 1, "mine_origin_errors.csv": 1}
+
+
+def test_written_splits_are_backtested_and_reported(spark, tmp_path):
+    def write(name, *rows):
+        lines = (f"{day},{y},{unique_id}" for _, unique_id, day, y in rows)
+        (tmp_path / "in/deep" / f"{name}.csv").write_text("\n".join(["ds,y,unique_id", *lines]))
+
+    def report():
+        return routes.splits_to_accuracy_report(spark, f"{tmp_path}/in", f"{tmp_path}/out", {"naive": seasonal_naive})
+
+    (tmp_path / "in/deep").mkdir(parents=True)
+    rows = route("04_31", [1, 1, 1, 1, 2, 2, 2, 2, 5, 5, 5, 5])
+    write("train", *rows[:4], *route("05_31", [1]))
+    write("val", *rows[4:8])
+    with pytest.raises(FileNotFoundError, match="test.csv"):
+        report()
+    write("test", *route("06_31", [1]))
+    with pytest.raises(ValueError, match="No route"):
+        report()
+    write("test", *rows[:7:-1], *route("06_31", [1]))
+    figures = rows_of(report(), "origin", "total_y_true", "total_yhat", "demand_error_pct", "n", "mae_pct", "mase")
+    assert figures == [(origin, 20, 8, -60, 1, 60, 3) for origin in ("04", "all")]
+    sizes = {path.name: len(read_written_csv(path)) for path in (tmp_path / "out").iterdir()}
+    assert sizes == {"predictions.csv": 4, "kpis.csv": 1, "origin_errors.csv": 1}
