@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass
+from functools import partial
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -39,6 +41,14 @@ def _parameters(job: Callable[..., DataFrame]) -> list[tuple[str, Any, Any]]:
     return [(name, kinds[name], spec.default) for name, spec in inspect.signature(job).parameters.items()][1:]
 
 
+def _named_value(kind: Any, text: str) -> tuple[str, Any]:
+    """Read ``name=value``, where the value is a number, settings as JSON, or a function as ``module:function``."""
+    name, _, value = text.partition("=")
+    if get_origin(kind) is Callable:
+        return name, pkgutil.resolve_name(value)
+    return name, kind(**json.loads(value)) if is_dataclass(kind) else kind(value)
+
+
 def _add_parameter(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
@@ -50,6 +60,8 @@ def _add_parameter(parser: argparse.ArgumentParser, name: str, kind: Any, defaul
         reading = {"action": argparse.BooleanOptionalAction}
     elif get_origin(kind) is Sequence:
         reading = {"type": get_args(kind)[0], "nargs": "*"}
+    elif get_origin(kind) is Mapping:
+        reading = {"type": partial(_named_value, get_args(kind)[1]), "nargs": "+", "metavar": "NAME=VALUE"}
     elif get_origin(kind) is Callable:
         reading = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
     else:
@@ -57,12 +69,14 @@ def _add_parameter(parser: argparse.ArgumentParser, name: str, kind: Any, defaul
     if default is inspect.Parameter.empty:
         parser.add_argument(name, **reading)
     else:
-        shown = getattr(default, "__name__", default)
+        shown = ", ".join(default) if isinstance(default, Mapping) else getattr(default, "__name__", default)
         parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {shown}", **reading)
 
 
 def _value_of(name: str, kind: Any, options: dict[str, Any]) -> Any:
-    return kind(**{field.name: options[field.name] for field in fields(kind)}) if is_dataclass(kind) else options[name]
+    if is_dataclass(kind):
+        return kind(**{field.name: options[field.name] for field in fields(kind)})
+    return dict(options[name]) if get_origin(kind) is Mapping else options[name]
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lanewise.operators.hub_inputs import PROBLEM_KEYS
+from lanewise.operators.hub_inputs import problem_keys
 from lanewise.operators.transport import least_cost_flows
 from lanewise.runtime import with_computed
 
@@ -15,8 +15,7 @@ def with_flows(problems: DataFrame, hubs: DataFrame) -> DataFrame:
     ``hubs`` gives the open ``hubs``, ascending, per network or per problem. A problem whose demand
     they cannot hold is left out.
     """
-    keys = [name for name in PROBLEM_KEYS if name in hubs.columns]
-    chosen = problems.join(hubs, keys).where("array_size(hubs) * capacity >= total_demand")
+    chosen = problems.join(hubs, problem_keys(hubs)).where("array_size(hubs) * capacity >= total_demand")
     lanes = chosen.selectExpr(
         "* EXCEPT (sites)", "filter(sites, site -> array_contains(hubs, site.site)).unit_costs AS unit_costs"
     )
@@ -30,7 +29,7 @@ def flows_by_lane(solved: DataFrame) -> DataFrame:
     by_hub = solved.selectExpr("*", "posexplode(hubs) AS (hub_no, hub)")
     lanes = by_hub.selectExpr("*", "posexplode(destinations) AS (place, destination)").where("demand[place] > 0")
     return lanes.selectExpr(
-        *PROBLEM_KEYS,
+        *problem_keys(solved),
         "hub",
         "destination",
         "unit_costs[hub_no][place] AS unit_cost",

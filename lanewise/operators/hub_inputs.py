@@ -6,9 +6,10 @@ bounds every list and cost matrix here, however many routes, paths or orders lie
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.calendar import month_index
@@ -17,15 +18,54 @@ from lanewise.operators.freight import DEFAULT_RATE
 from lanewise.operators.regions import with_distance
 from lanewise.runtime import materialize
 
-MAX_HUBS = 4
-OPENING_COST = 500.0
-# Together the hubs hold demand times this slack, and none is smaller than the least capacity.
-CAPACITY_SLACK = 1.1
-LEAST_CAPACITY = 5.0
 # The distance to a region without a centre: so far that a plan goes there only if it must.
 UNKNOWN_DISTANCE_KM = 1e9
 
-PROBLEM_KEYS = ["network_id", "month_idx", "max_hubs"]
+
+@dataclass(frozen=True)
+class Planning:
+    """What hubs and freight cost, and how many hubs of what size a plan may open.
+
+    Together ``max_hubs`` hubs hold the demand times ``slack``, and none holds less than
+    ``least_capacity``. ``rate`` is per kilometre and cubic metre; without one, a job that reads
+    orders takes the rate that they paid, and any other the default.
+    """
+
+    rate: float | None = None
+    opening_cost: float = 500.0
+    max_hubs: int = 4
+    least_capacity: float = 5.0
+    slack: float = 1.1
+
+    def __post_init__(self) -> None:
+        if self.max_hubs < 1 or min(self.rate or 0, self.opening_cost, self.least_capacity, self.slack) < 0:
+            raise ValueError(f"A plan needs at least one hub, and no setting may be negative: {self}")
+
+    def columns(self) -> list[Column]:
+        values = asdict(self) | {"rate": DEFAULT_RATE if self.rate is None else self.rate}
+        return [F.lit(value if name == "max_hubs" else float(value)).alias(name) for name, value in values.items()]
+
+
+# One set of settings, or several under the names of their scenarios.
+Scenarios = Planning | Mapping[str, Planning]
+
+
+def network_keys(frame: DataFrame) -> list[str]:
+    """The columns that identify a network, which may be planned once per model's forecast and per scenario."""
+    return [name for name in ("scenario", "network_id", "forecast_by") if name in frame.columns]
+
+
+def problem_keys(frame: DataFrame) -> list[str]:
+    return [*network_keys(frame), *(name for name in ("month_idx", "max_hubs") if name in frame.columns)]
+
+
+def _with_settings(frame: DataFrame, planning: Scenarios) -> DataFrame:
+    if isinstance(planning, Planning):
+        return frame.select("*", *planning.columns())
+    if not planning:
+        raise ValueError("There is no scenario to plan")
+    rows = (F.struct(F.lit(name).alias("scenario"), *own.columns()) for name, own in planning.items())
+    return frame.select("*", F.inline(F.array(*rows)))
 
 
 def between_regions(routes: DataFrame) -> DataFrame:
@@ -37,27 +77,26 @@ def monthly_demand(forecasts: DataFrame) -> DataFrame:
     """Sum route forecasts over origins and steps into each destination's ``demand`` per month."""
     month = month_index(F.col("step")).alias("month_idx")
     destination = destination_of(F.col("unique_id")).alias("destination")
-    return between_regions(forecasts).groupBy("network_id", month, destination).agg(F.sum("yhat").alias("demand"))
+    months = between_regions(forecasts).groupBy(*network_keys(forecasts), month, destination)
+    return months.agg(F.sum("yhat").alias("demand"))
 
 
 def network_nodes(routes: DataFrame) -> DataFrame:
     """Each network's candidate ``sites``, which are the origins of its routes, and its ``destinations``."""
     route = F.col("unique_id")
     nodes = (F.collect_set(origin_of(route)).alias("sites"), F.collect_set(destination_of(route)).alias("destinations"))
-    return between_regions(routes).groupBy("network_id").agg(*nodes)
+    return between_regions(routes).groupBy(*network_keys(routes)).agg(*nodes)
 
 
-def shipping_costs(
-    routes: DataFrame, centres: DataFrame, rate: float = DEFAULT_RATE, opening_cost: float = OPENING_COST
-) -> DataFrame:
+def shipping_costs(routes: DataFrame, centres: DataFrame, planning: Scenarios = Planning()) -> DataFrame:
     """The ``unit_cost`` per cubic metre from each of a network's sites to each of its destinations."""
-    sites = network_nodes(routes).selectExpr("network_id", "explode(sites) AS site", "destinations")
-    lanes = sites.selectExpr("network_id", "site", "explode(destinations) AS destination")
-    return (
-        with_distance(lanes, centres, "site", "destination")
-        .fillna({"distance_km": UNKNOWN_DISTANCE_KM})
-        .withColumns({"unit_cost": rate * F.col("distance_km"), "fixed_cost": F.lit(float(opening_cost))})
-    )
+    keys = network_keys(routes)
+    sites = network_nodes(routes).selectExpr(*keys, "explode(sites) AS site", "destinations")
+    lanes = sites.selectExpr(*keys, "site", "explode(destinations) AS destination")
+    located = with_distance(lanes, centres, "site", "destination").fillna({"distance_km": UNKNOWN_DISTANCE_KM})
+    priced = _with_settings(located, planning)
+    costs = ("rate * distance_km AS unit_cost", "opening_cost AS fixed_cost")
+    return priced.selectExpr(*network_keys(priced), "site", "destination", "distance_km", *costs)
 
 
 def monthly_totals(demand: DataFrame) -> DataFrame:
@@ -65,7 +104,7 @@ def monthly_totals(demand: DataFrame) -> DataFrame:
 
     The total is added in destination order, because rounding the capacity up magnifies its last digit.
     """
-    months = demand.groupBy("network_id", "month_idx").agg(
+    months = demand.groupBy(*problem_keys(demand)).agg(
         F.expr("map_from_entries(sort_array(collect_list(struct(destination, demand)))) AS by_destination"),
         F.expr("max(demand) AS largest"),
     )
@@ -75,13 +114,14 @@ def monthly_totals(demand: DataFrame) -> DataFrame:
     )
 
 
-def with_capacity(totals: DataFrame, hub_limits: Sequence[int] = (MAX_HUBS,)) -> DataFrame:
-    """One row per month and limit ``max_hubs``, with the ``capacity`` of a hub rounded up to litres."""
-    if not hub_limits or min(hub_limits) < 1:
-        raise ValueError("A plan needs at least one hub")
-    limits = totals.selectExpr("*", f"explode(array({', '.join(map(str, hub_limits))})) AS max_hubs")
-    share = f"ceil(total_demand / max_hubs * {CAPACITY_SLACK}D * 1000) / 1000"
-    return limits.selectExpr("*", f"greatest({LEAST_CAPACITY}D, {share}) AS capacity")
+def with_capacity(totals: DataFrame, planning: Scenarios = Planning(), decimals: int | None = None) -> DataFrame:
+    """Give each month its limit ``max_hubs`` and the ``capacity`` of a hub, rounded up to litres.
+
+    Rounding the litres to some ``decimals`` first keeps a float's last digit from adding a whole one.
+    """
+    litres = "total_demand / max_hubs * slack * 1000"
+    needed = litres if decimals is None else f"round({litres}, {decimals})"
+    return _with_settings(totals, planning).selectExpr("*", f"greatest(least_capacity, ceil({needed}) / 1000) AS capacity")
 
 
 def planning_problems(months: DataFrame, costs: DataFrame) -> DataFrame:
@@ -90,16 +130,17 @@ def planning_problems(months: DataFrame, costs: DataFrame) -> DataFrame:
     ``demand`` runs parallel to ``destinations``, as do the ``unit_costs`` of each of the ``sites``.
     ``costs`` must hold every site of a network with every one of its destinations.
     """
-    sites = costs.groupBy("network_id", "site").agg(
+    keys = network_keys(costs)
+    sites = costs.groupBy(*keys, "site").agg(
         F.expr("max(fixed_cost) AS fixed_cost"),
         F.expr("sort_array(collect_list(struct(destination, unit_cost))) AS lanes"),
     )
-    networks = sites.groupBy("network_id").agg(
+    networks = sites.groupBy(*keys).agg(
         F.expr("first(lanes.destination) AS destinations"),
         F.expr("sort_array(collect_list(struct(site, fixed_cost, lanes.unit_cost AS unit_costs))) AS sites"),
     )
-    problems = months.join(networks, "network_id").selectExpr(
-        *PROBLEM_KEYS,
+    problems = months.join(networks, keys).selectExpr(
+        *problem_keys(months),
         "total_demand",
         "capacity",
         "destinations",
@@ -109,7 +150,7 @@ def planning_problems(months: DataFrame, costs: DataFrame) -> DataFrame:
     return materialize(problems)
 
 
-def busiest_sites(routes: DataFrame, count: int = MAX_HUBS) -> DataFrame:
+def busiest_sites(routes: DataFrame, count: int) -> DataFrame:
     """Each network's ``hubs`` if it opened the sites from which the most distinct routes start."""
     starts = (
         between_regions(routes)

@@ -1,47 +1,54 @@
 """Choice of at most ``max_hubs`` capacity-limited hubs at the least total cost.
 
-Candidate hub sets are the rows of a table. Each has a lower bound: its cost if every destination
-could use its cheapest hub. A few promising sets are priced exactly, the best of them becomes a
-ceiling, and only sets whose bound stays under it are priced too, which proves the optimum.
+Candidate hub sets are the rows of a table. ``hub_prices`` gives each problem a first plan, and a
+bound that adds up site by site, so sets are grown only while they could still beat that plan. Those
+that remain are priced exactly, which proves the optimum.
 
-A *branch* holds the sets of one problem that share their first site. Work is partitioned by
-branch, so one large problem is shared by many tasks, and sets are never shuffled to be priced.
+A problem is dealt out in as many *shards* as its sets call for, by their first two sites. One large
+problem is thus shared by many tasks, and its sets are listed once and priced where they arise.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.hub_inputs import PROBLEM_KEYS
+from lanewise.operators.hub_inputs import problem_keys
+from lanewise.operators.hub_prices import relaxation
 from lanewise.operators.transport import least_transport_cost
-from lanewise.runtime import task_count, with_computed
+from lanewise.runtime import materialize, materialized, task_count, with_computed
 
-_BRANCH_KEYS = [*PROBLEM_KEYS, "site_1"]
+SETS_PER_SHARD = 5_000
+SETS_PER_TASK = 2_000_000
 # Adding up several destinations in one row saves most of the look-ups of their set's total.
 _DESTINATIONS_PER_ROW = 4
+# Bounds and costs are sums in different orders, so they may cross by this share.
+_ROUNDING = 1e-12
+# The shares of a problem's queue, each half the one before, at which a round can end.
+_QUEUE_SHARES = [2.0**-halvings for halvings in range(1, 25)]
 
 
 @dataclass(frozen=True)
 class SearchBudget:
     """When a budgeted search stops.
 
-    The last round also takes every set that could still beat the first plan by more than
-    ``max_excess``, so even an unfinished search ends within that share of the optimum.
+    The first round makes the first plan. The second prices about ``sets_per_round`` sets, and every
+    later one ``growth`` times as many. A last round that ends with a gap of over ``max_excess`` also
+    takes the sets that could close it that far; infinity makes the budget a hard one.
     """
 
     max_rounds: int = 100
     stop_gap: float = 1.0
     sets_per_round: int = 32
+    growth: float = 8.0
     max_excess: float = 0.08
 
     def __post_init__(self) -> None:
-        if self.max_rounds < 1 or self.sets_per_round < 1 or self.stop_gap < 0 or self.max_excess < 0:
+        if min(self.max_rounds, self.sets_per_round, self.growth) < 1 or min(self.stop_gap, self.max_excess) < 0:
             raise ValueError(f"Not a usable budget: {self}")
 
 
@@ -53,109 +60,167 @@ class HubSearch:
     """
 
     def __init__(self, problems: DataFrame) -> None:
-        most_hubs = problems.agg(F.max("max_hubs")).first()[0] or 1
-        self._problems = problems
-        self._sites = [f"site_{place}" for place in range(1, most_hubs + 1)]
+        shapes = problems.groupBy(F.size("sites"), "max_hubs").count().collect()
+        n_sets = sum(count * math.comb(n_sites, min(limit, n_sites // 2)) for n_sites, limit, count in shapes)
+        self._problems, self._keys = problems, problem_keys(problems)
+        self._sites = [f"site_{place + 1}" for place in range(max([2, *(limit for _, limit, _ in shapes)]))]
+        self._n_tasks = max(task_count(problems), n_sets // SETS_PER_TASK)
+        needed = "int(array_position(transform(sequence(1, max_hubs), n -> n * capacity >= total_demand), true))"
+        self._solvable = with_computed(problems, min_hubs=F.expr(needed)).where("min_hubs BETWEEN 1 AND size(sites)")
 
     def hub_sets(self) -> DataFrame:
-        """Every set of ``hubs`` that could hold its problem's demand, with its ``lower_bound``."""
-        return self._with_problem(self._bounded_sets, self._problems).select(*PROBLEM_KEYS, "hubs", "lower_bound")
+        """Every set of ``hubs`` that could hold its problem's demand, and its ``lower_bound`` without capacities."""
+
+        def cheapest_service(place: str) -> str:
+            return f"if({place} < size(demand), demand[{place}] * {self._cheapest_lane(place)}, 0)"
+
+        service = " + ".join(cheapest_service(f"start + {offset}") for offset in range(_DESTINATIONS_PER_ROW))
+        names = [F.expr(f"sites[{site}].site AS {site}") for site in self._sites]
+        return (
+            self._grow_sets(self._shards(self._solvable))
+            .selectExpr("*", f"explode(sequence(0, size(demand) - 1, {_DESTINATIONS_PER_ROW})) AS start")
+            .groupBy(*self._keys, "shard", *names)
+            .agg(F.expr(f"max(fixed_cost) + sum({service}) AS lower_bound"))
+            .selectExpr(*self._keys, f"array_distinct(array({', '.join(self._sites)})) AS hubs", "lower_bound")
+        )
 
     def optimal_plans(self) -> DataFrame:
-        """The least-cost plan of every problem, or the status ``infeasible`` where none exists."""
-        best = self._priced(self._contenders).groupBy(*PROBLEM_KEYS).agg(F.min("plan").alias("plan"))
-        return self._report(best.withColumn("status", F.lit("optimal")))
+        """The least-cost plan of every problem, or the status ``infeasible``, and the ``n_priced`` sets it took."""
+        priced = self._priced(self._contenders(self._shards(self._opened())))
+        best = priced.groupBy(*self._keys).agg(F.min("plan").alias("plan"), F.count("*").alias("n_priced"))
+        return self._report(best.withColumn("status", F.lit("optimal")), "n_priced")
 
     def budgeted_plans(self, budget: SearchBudget = SearchBudget()) -> DataFrame:
         """The best plan within a budget, with proven ``lower_bounds`` and ``upper_bounds`` per round.
 
-        The search starts from the first plan, and each further round prices the next sets in the
-        order of their bounds; the first bound left unpriced limits the optimum from below. No price
-        depends on another, so all that the budget allows are worked out at once.
+        Each round prices a problem's sets up to a higher ``level`` of their bounds, which then limits
+        the optimum from below. A problem whose gap is closed takes no part in later rounds.
         """
-        in_order = Window.partitionBy(*PROBLEM_KEYS).orderBy(F.desc("is_first"), "lower_bound", *self._sites)
-        queue = self._contenders.select(
-            *PROBLEM_KEYS,
-            *self._sites,
-            "fixed_cost",
-            "lower_bound",
-            "ceiling",
-            F.row_number().over(in_order).alias("turn"),
-            F.lead("lower_bound").over(in_order).alias("next_bound"),
+        is_open = f"plan.total_cost - element_at(lower_bounds, -1) > {budget.stop_gap}D"
+        opened = materialize(self._opened())
+        state = opened.selectExpr(
+            *self._keys,
+            "plan",
+            "double('-inf') AS level",
+            "0L AS n_priced",
+            "array(least(least_bound, plan.total_cost)) AS lower_bounds",
+            "array(plan.total_cost) AS upper_bounds",
         )
-        due = f"int(1 + ceil((turn - 1) / {budget.sets_per_round}))"
-        affordable = queue.where(f"{due} <= {budget.max_rounds} OR lower_bound * (1 + {budget.max_excess}D) < ceiling")
-        rounds = (
-            self._priced(self._with_problem(affordable, self._problems))
-            .groupBy(*PROBLEM_KEYS, F.expr(f"least({due}, {budget.max_rounds}) AS round_no"))
-            .agg(F.min("plan").alias("plan"), F.expr("max(coalesce(next_bound, double('inf'))) AS bound"))
+        shards = self._shards(opened.where(f"plan.total_cost - least_bound > {budget.stop_gap}D"))
+        contenders = self._contenders(shards).select(*self._keys, "shard", *self._sites, "fixed_cost", "lower_bound")
+        with materialized(contenders) as queue:
+            ladder = F.percentile_approx("lower_bound", _QUEUE_SHARES).alias("ladder")
+            state = state.join(queue.groupBy(*self._keys).agg(F.count("*").alias("n_sets"), ladder), self._keys, "left")
+            allowance, step = 0.0, float(budget.sets_per_round)
+            for round_no in range(min(2, budget.max_rounds), budget.max_rounds + 1):
+                if round_no > 1:
+                    allowance, step = allowance + step, step * budget.growth
+                level = _level_of(allowance)
+                if round_no == budget.max_rounds:
+                    level = f"greatest({level}, plan.total_cost / (1 + double('{budget.max_excess}')))"
+                due = state.selectExpr("*", f"if({is_open}, {level}, NULL) AS next_level")
+                state = materialize(self._next_round(due, queue, shards.drop("plan"), round_no))
+                if state.where(is_open).isEmpty():
+                    break
+        status = f"if({is_open}, 'feasible', 'optimal') AS status"
+        found = state.selectExpr("*", status, "size(lower_bounds) AS n_rounds")
+        return self._report(found, "n_priced", "n_rounds", "lower_bounds", "upper_bounds")
+
+    def _next_round(self, state: DataFrame, queue: DataFrame, shards: DataFrame, round_no: int) -> DataFrame:
+        """Price the queued sets of each problem that has a ``next_level``, and record its new bounds."""
+        active = shards.join(state.where("next_level IS NOT NULL"), self._keys)
+        # The shards are many times larger than their files suggest, so they must not be broadcast.
+        waiting = queue.join(active.hint("merge"), [*self._keys, "shard"])
+        due = waiting.where("lower_bound > level AND lower_bound <= least(next_level, plan.total_cost)")
+        found = self._priced(due).groupBy(*self._keys).agg(F.min("plan").alias("found"), F.count("*").alias("n_found"))
+        earlier = f"1, {round_no - 1}"
+        return state.join(found, self._keys, "left").withColumn("plan", F.least("plan", "found")).selectExpr(
+            *self._keys,
+            "plan",
+            "n_sets",
+            "ladder",
+            "coalesce(next_level, level) AS level",
+            "n_priced + coalesce(n_found, 0) AS n_priced",
+            f"""if(next_level IS NULL, lower_bounds, array_append(slice(lower_bounds, {earlier}),
+                least(greatest(element_at(lower_bounds, -1), next_level), plan.total_cost))) AS lower_bounds""",
+            f"""if(next_level IS NULL, upper_bounds, array_append(slice(upper_bounds, {earlier}), plan.total_cost))
+                AS upper_bounds""",
         )
-        return self._report(_until_closed(rounds, budget.stop_gap), "n_rounds", "lower_bounds", "upper_bounds")
 
-    @cached_property
-    def _bounded_sets(self) -> DataFrame:
-        """The sets with enough capacity, grown site by site, with ``fixed_cost`` and ``lower_bound``."""
-        sets = _branches(self._problems).selectExpr("*", "1 AS n_hubs", "sites[site_1].fixed_cost AS fixed_cost")
+    def _opened(self) -> DataFrame:
+        """The solvable problems with a first ``plan``, their bounds, and ``sites`` by ascending net cost."""
+        inputs = F.struct("demand", "sites", "capacity", "min_hubs", "max_hubs")
+        spread = self._solvable.repartition(task_count(self._problems), *self._keys)
+        return with_computed(
+            with_computed(spread, relaxed=relaxation(inputs)).select("*", "relaxed.*"),
+            least_bound=F.expr(f"least_bound - {_ROUNDING} * abs(revenue)"),
+            revenue=F.expr(f"revenue - {_ROUNDING} * abs(revenue)"),
+            plan=F.expr(
+                """struct(first_fixed + first_transport AS total_cost, transform(first_sites, n -> sites[n].site) AS hubs,
+                    first_transport AS transport_cost, first_fixed AS fixed_cost)"""
+            ),
+            sites=F.expr(
+                """sort_array(zip_with(net_costs, sites,
+                    (net_cost, own) -> struct(net_cost, own.site, own.fixed_cost, own.unit_costs)))"""
+            ),
+        ).select(*self._keys, "demand", "sites", "capacity", "min_hubs", "revenue", "least_bound", "plan")
+
+    def _shards(self, problems: DataFrame) -> DataFrame:
+        n_sets = "pow(size(sites), max_hubs) / factorial(least(max_hubs, 20))"
+        counted = problems.selectExpr("*", f"int(ceil(least({n_sets} / {SETS_PER_SHARD}, pow(size(sites), 2)))) AS n_shards")
+        shards = counted.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
+        return shards.repartition(self._n_tasks, *self._keys, "shard")
+
+    def _grow_sets(self, shards: DataFrame, promising: str = "true") -> DataFrame:
+        """Each shard's sets with enough capacity, grown site by site for as long as they are ``promising``.
+
+        Every cost that the ``sites`` carry is added up over the set under its own name.
+        """
+        costs = [name for name in shards.schema["sites"].dataType.elementType.names if name.endswith("_cost")]
+        firsts = shards.selectExpr("*", "explode(sequence(0, size(sites) - 1)) AS site_1")
+        sets = firsts.selectExpr("*", "1 AS n_hubs", *(f"sites[site_1].{cost} AS {cost}" for cost in costs))
         for size, (last, added) in enumerate(pairwise(self._sites), start=1):
             furthest = f"if(n_hubs = {size} AND n_hubs < max_hubs, size(sites) - 1, {last})"
-            sets = sets.selectExpr("*", f"explode(sequence({last}, {furthest})) AS {added}").selectExpr(
-                "* EXCEPT (n_hubs, fixed_cost)",
+            grown = sets.where(promising.format(last=last)).selectExpr("*", f"explode(sequence({last}, {furthest})) AS {added}")
+            sets = grown.where("pmod(hash(site_1, site_2), n_shards) = shard" if size == 1 else "true").selectExpr(
+                f"* EXCEPT (n_hubs, {', '.join(costs)})",
                 f"n_hubs + int({added} > {last}) AS n_hubs",
-                f"fixed_cost + if({added} > {last}, sites[{added}].fixed_cost, 0) AS fixed_cost",
+                *(f"{cost} + if({added} > {last}, sites[{added}].{cost}, 0) AS {cost}" for cost in costs),
             )
+        lanes = (f"sites[{site}].unit_costs AS costs_of_{site}" for site in self._sites)
+        return sets.where("n_hubs >= min_hubs").selectExpr("*", *lanes)
 
-        def cheapest_service(place: str) -> str:
-            offers = ", ".join(f"costs_of_{site}[{place}]" for site in self._sites)
-            return f"if({place} < size(demand), demand[{place}] * least(NULL, {offers}), 0)"
+    def _cheapest_lane(self, place: str) -> str:
+        return f"least({', '.join(f'costs_of_{site}[{place}]' for site in self._sites)})"
 
-        service = " + ".join(cheapest_service(f"start + {offset}") for offset in range(_DESTINATIONS_PER_ROW))
-        return (
-            sets.where("n_hubs * capacity >= total_demand")
-            .selectExpr("*", *(f"sites[{site}].unit_costs AS costs_of_{site}" for site in self._sites))
-            .selectExpr("*", f"explode(sequence(0, size(demand) - 1, {_DESTINATIONS_PER_ROW})) AS start")
-            .groupBy(*PROBLEM_KEYS, *self._sites)
-            .agg(F.expr("max(fixed_cost) AS fixed_cost"), F.expr(f"max(fixed_cost) + sum({service}) AS lower_bound"))
-        )
+    def _contenders(self, shards: DataFrame) -> DataFrame:
+        """The sets whose ``lower_bound`` does not pass the cost of the first plan, which is one of them.
 
-    @cached_property
-    def _contenders(self) -> DataFrame:
-        """The sets that could beat the first plan, under its cost as their ``ceiling``, and its own set.
-
-        The first plan is the cheapest of the best-bounded sets of each branch.
+        Sites ascend by net cost, so none that could still join a set has less than its last one.
         """
-        chosen = (F.min_by(name, "lower_bound").alias(name) for name in (*self._sites[1:], "fixed_cost"))
-        favourites = self._bounded_sets.groupBy(*_BRANCH_KEYS).agg(F.lit(math.inf).alias("ceiling"), *chosen)
-        first_plans = (
-            self._priced(self._with_problem(favourites, self._problems))
-            .groupBy(*PROBLEM_KEYS)
-            .agg(F.expr("min(plan).total_cost AS first_cost"), F.expr("min(plan).hubs AS first_hubs"))
-        )
-        return (
-            self._with_problem(self._bounded_sets, self._problems.join(first_plans, PROBLEM_KEYS))
-            .selectExpr("*", "hubs = first_hubs AS is_first", "if(is_first, double('inf'), first_cost) AS ceiling")
-            .where("lower_bound < ceiling")
+        ceiling = f"plan.total_cost * (1 + {_ROUNDING})"
+        n_more = "if(sites[{last}].net_cost < 0, max_hubs, greatest(min_hubs, n_hubs)) - n_hubs"
+        sets = self._grow_sets(shards, f"revenue + net_cost + ({n_more}) * sites[{{last}}].net_cost <= {ceiling}")
+        service = f"transform(demand, (volume, n) -> volume * {self._cheapest_lane('n')})"
+        bound = F.expr(f"greatest(revenue + net_cost, aggregate({service}, fixed_cost, (so_far, cost) -> so_far + cost))")
+        return with_computed(sets.where(f"revenue + net_cost <= {ceiling}"), lower_bound=bound).where(
+            f"lower_bound <= {ceiling}"
         )
 
-    def _with_problem(self, sets: DataFrame, problems: DataFrame) -> DataFrame:
-        """Give each set the columns of its problem and the names of its ``hubs``."""
-        names = ", ".join(f"sites[{site}].site" for site in self._sites)
-        # The branches are many times larger than their files suggest, so they must not be broadcast.
-        matched = sets.join(_branches(problems).hint("merge"), _BRANCH_KEYS)
-        return matched.selectExpr("*", f"array_distinct(array({names})) AS hubs")
-
     def _priced(self, sets: DataFrame) -> DataFrame:
-        """Add each set's ``plan``, a struct that sorts by total cost; null if sure to pass its ``ceiling``."""
-        lanes = ", ".join(f"sites[{site}].unit_costs" for site in self._sites)
-        narrow = with_computed(sets, hubs=F.col("hubs"), unit_costs=F.expr(f"slice(array({lanes}), 1, size(hubs))"))
-        transport = least_transport_cost("demand", "unit_costs", "capacity", F.expr("ceiling - fixed_cost"))
-        plan = "struct(fixed_cost + transport_cost AS total_cost, hubs, transport_cost, fixed_cost)"
+        """Replace each set's ``plan``, a struct that sorts by total cost, by the set's own if that is better."""
+        names, lanes = (", ".join(f"sites[{site}].{field}" for site in self._sites) for field in ("site", "unit_costs"))
+        hubs = F.expr(f"sort_array(array_distinct(array({names})))")
+        narrow = with_computed(sets, hubs=hubs, unit_costs=F.slice(F.expr(f"array({lanes})"), 1, F.size(hubs)))
+        transport = least_transport_cost("demand", "unit_costs", "capacity", F.expr("plan.total_cost - fixed_cost"))
+        own = "struct(fixed_cost + transport_cost AS total_cost, hubs, transport_cost, fixed_cost)"
         priced = narrow.withColumn("transport_cost", transport)
-        return priced.selectExpr("*", f"if(transport_cost IS NULL, NULL, {plan}) AS plan")
+        return priced.withColumn("plan", F.expr(f"if(transport_cost IS NULL, plan, least(plan, {own}))"))
 
     def _report(self, found: DataFrame, *details: str) -> DataFrame:
         """One row per problem, whether or not a ``plan`` with a ``status`` was found for it."""
-        return self._problems.join(found, PROBLEM_KEYS, "left").selectExpr(
-            *PROBLEM_KEYS,
+        return self._problems.join(found, self._keys, "left").selectExpr(
+            *self._keys,
             "coalesce(status, 'infeasible') AS status",
             "total_demand",
             "capacity",
@@ -168,24 +233,9 @@ class HubSearch:
         )
 
 
-def _branches(problems: DataFrame) -> DataFrame:
-    branches = problems.selectExpr("*", "explode(sequence(0, size(sites) - 1)) AS site_1")
-    return branches.repartition(task_count(problems), *_BRANCH_KEYS)
-
-
-def _until_closed(rounds: DataFrame, stop_gap: float) -> DataFrame:
-    """Follow each problem's rounds up to the first whose best plan is within ``stop_gap`` of its bound."""
-    traces = rounds.groupBy(*PROBLEM_KEYS).agg(
-        F.expr("sort_array(collect_list(struct(round_no, plan, bound))) AS trace")
-    )
-    best_so_far = F.expr("transform(trace, (_, n) -> array_min(slice(trace, 1, n + 1).plan))")
-    searched = with_computed(traces, leaders=best_so_far)
-    closed = f"zip_with(leaders, trace, (plan, round) -> plan.total_cost - round.bound <= {stop_gap}D)"
-    return with_computed(searched, closed_at=F.expr(f"int(array_position({closed}, true))")).selectExpr(
-        *PROBLEM_KEYS,
-        "if(closed_at > 0, 'optimal', 'feasible') AS status",
-        "if(closed_at > 0, closed_at, size(trace)) AS n_rounds",
-        "leaders[n_rounds - 1] AS plan",
-        "transform(slice(trace, 1, n_rounds), round -> least(round.bound, plan.total_cost)) AS lower_bounds",
-        "slice(leaders, 1, n_rounds).total_cost AS upper_bounds",
-    )
+def _level_of(allowance: float) -> str:
+    """The bound up to which a problem's queue holds about ``allowance`` sets; infinite if that is all of them."""
+    if not allowance:
+        return "level"
+    halvings = f"int(least(ceil(log2(n_sets / {allowance}D)), size(ladder)))"
+    return f"if(n_sets > {allowance}D, element_at(ladder, {halvings}), double('inf'))"

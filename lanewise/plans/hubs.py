@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping
+from dataclasses import replace
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.forecasting import Forecaster
 from lanewise.forecasting.training import learned_forecast
+from lanewise.functions.calendar import WEEKS_PER_MONTH
 from lanewise.functions.numbers import percent_gap
-from lanewise.operators.freight import DEFAULT_RATE
 from lanewise.operators.hub_flows import flows_by_destination, flows_by_lane, with_flows
 from lanewise.operators.hub_inputs import (
-    MAX_HUBS,
-    PROBLEM_KEYS,
+    Planning,
+    Scenarios,
     busiest_sites,
     monthly_demand,
     monthly_totals,
+    network_keys,
     planning_problems,
+    problem_keys,
     shipping_costs,
     with_capacity,
 )
@@ -27,13 +31,14 @@ from lanewise.operators.hub_search import HubSearch, SearchBudget
 from lanewise.operators.paths import point_forecasts
 from lanewise.operators.windows import route_steps
 from lanewise.plans.orders import read_centres
-from lanewise.plans.routes import FUTURE_WEEKS, read_windows
+from lanewise.plans.routes import FUTURE_WEEKS, outside_backtest, read_windows
 from lanewise.runtime import materialize, output_folder
 from lanewise.sources.sinks import write_csv
 from lanewise.sources.tables import read_table
 
 __all__ = [
     "allocate_demand",
+    "backtest_hub_plans",
     "compare_plans",
     "hub_capacity",
     "hub_limit_sweep",
@@ -41,93 +46,164 @@ __all__ = [
     "hub_set_bounds",
     "panel_to_hub_plan",
     "period_demand",
+    "plan_hub_scenarios",
     "plan_hubs",
     "plan_hubs_budgeted",
     "shipping_cost_matrix",
 ]
 
 PLANNING_MODEL = "primary"
+SCENARIOS = MappingProxyType(
+    {
+        "base": Planning(),
+        "cheap_freight": Planning(rate=2),
+        "large_hubs": Planning(opening_cost=5000, least_capacity=50),
+        "three_hubs": Planning(max_hubs=3, slack=1.6),
+    }
+)
 _MONTH = ["network_id", "month_idx"]
 _PLAN = ["status", "capacity", "opened_hubs", "n_hubs", "transport_cost", "fixed_cost", "total_cost"]
 
 
-def _future_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = read_table(spark, data_dir, "forecast_paths")
-    return paths.where(f"model_name = '{PLANNING_MODEL}' AND split_name = 'future'")
+def _future_paths(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
+    return read_table(spark, data_dir, "forecast_paths").where(F.col("model_name") == model_name).where("split_name = 'future'")
 
 
-def period_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the route forecasts into each destination's demand per four-week month."""
-    return monthly_demand(point_forecasts(_future_paths(spark, data_dir)))
+def period_demand(spark: SparkSession, data_dir: str, model_name: str = PLANNING_MODEL) -> DataFrame:
+    """Sum a model's route forecasts into each destination's demand per four-week month."""
+    return monthly_demand(point_forecasts(_future_paths(spark, data_dir, model_name)))
 
 
-def shipping_cost_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_cost_matrix(
+    spark: SparkSession, data_dir: str, planning: Planning = Planning(), model_name: str = PLANNING_MODEL
+) -> DataFrame:
     """List each network's candidate sites and the cost of shipping from each to each destination."""
-    return shipping_costs(_future_paths(spark, data_dir), read_centres(spark, data_dir))
+    return shipping_costs(_future_paths(spark, data_dir, model_name), read_centres(spark, data_dir), planning)
 
 
-def hub_capacity(spark: SparkSession, data_dir: str, max_hubs: int = MAX_HUBS) -> DataFrame:
-    """Size each month's hubs so that together they hold its demand with a tenth to spare."""
-    months = with_capacity(monthly_totals(period_demand(spark, data_dir)), [max_hubs])
+def hub_capacity(
+    spark: SparkSession, data_dir: str, planning: Planning = Planning(), model_name: str = PLANNING_MODEL
+) -> DataFrame:
+    """Size each month's hubs so that together they hold its demand with some to spare."""
+    months = with_capacity(monthly_totals(period_demand(spark, data_dir, model_name)), planning)
     return months.select(*_MONTH, "total_demand", "capacity")
 
 
-def read_problems(spark: SparkSession, data_dir: str, hub_limits: Sequence[int] = (MAX_HUBS,)) -> DataFrame:
-    """The planning problem of every network and month of a data folder, under each hub limit."""
-    months = with_capacity(monthly_totals(period_demand(spark, data_dir)), hub_limits)
-    return planning_problems(months, shipping_cost_matrix(spark, data_dir))
+def read_problems(
+    spark: SparkSession, data_dir: str, planning: Scenarios = Planning(), model_name: str = PLANNING_MODEL
+) -> DataFrame:
+    """The planning problem of every network and month of a data folder, in each scenario."""
+    costs = shipping_costs(_future_paths(spark, data_dir, model_name), read_centres(spark, data_dir), planning)
+    return planning_problems(with_capacity(monthly_totals(period_demand(spark, data_dir, model_name)), planning), costs)
 
 
-def hub_set_bounds(spark: SparkSession, data_dir: str, max_hubs: int = MAX_HUBS) -> DataFrame:
+def hub_set_bounds(
+    spark: SparkSession, data_dir: str, planning: Planning = Planning(), model_name: str = PLANNING_MODEL
+) -> DataFrame:
     """List every hub set that could hold a month's demand, with a lower bound on its cost."""
-    sets = HubSearch(read_problems(spark, data_dir, [max_hubs])).hub_sets()
+    sets = HubSearch(read_problems(spark, data_dir, planning, model_name)).hub_sets()
     return sets.selectExpr(*_MONTH, "array_join(hubs, ',') AS hub_set", "size(hubs) AS n_hubs", "lower_bound")
 
 
-def allocate_demand(spark: SparkSession, data_dir: str, max_hubs: int = MAX_HUBS) -> DataFrame:
+def allocate_demand(
+    spark: SparkSession, data_dir: str, planning: Planning = Planning(), model_name: str = PLANNING_MODEL
+) -> DataFrame:
     """Split each month's demand over a network's busiest origins at the least cost within capacity."""
-    hubs = busiest_sites(_future_paths(spark, data_dir), max_hubs)
-    return flows_by_lane(with_flows(read_problems(spark, data_dir, [max_hubs]), hubs)).drop("max_hubs")
+    hubs = busiest_sites(_future_paths(spark, data_dir, model_name), planning.max_hubs)
+    return flows_by_lane(with_flows(read_problems(spark, data_dir, planning, model_name), hubs)).drop("max_hubs")
 
 
-def plan_hubs(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_hubs: int = MAX_HUBS) -> DataFrame:
+def plan_hubs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    planning: Planning = Planning(),
+    model_name: str = PLANNING_MODEL,
+) -> DataFrame:
     """Choose the provably cheapest hubs for every network and month, and write the plans."""
-    plans = materialize(HubSearch(read_problems(spark, data_dir, [max_hubs])).optimal_plans().select(*_MONTH, *_PLAN))
+    found = HubSearch(read_problems(spark, data_dir, planning, model_name)).optimal_plans()
+    plans = materialize(found.select(*_MONTH, *_PLAN))
     write_csv(plans, output_folder(spark, output_dir), "hub_plans")
     return plans
 
 
+def plan_hub_scenarios(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scenarios: Mapping[str, Planning] = SCENARIOS,
+    model_name: str = PLANNING_MODEL,
+) -> DataFrame:
+    """Plan every network and month under several named settings in one search, and write the plans with them."""
+    found = HubSearch(read_problems(spark, data_dir, scenarios, model_name)).optimal_plans()
+    plans = materialize(found.select("scenario", *_MONTH, *_PLAN))
+    settings = F.coalesce(*(F.when(plans.scenario == name, F.struct(*own.columns())) for name, own in scenarios.items()))
+    write_csv(plans.select("*", F.inline(F.array(settings))), output_folder(spark, output_dir), "scenario_plans")
+    return plans
+
+
 def plan_hubs_budgeted(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_hubs: int = MAX_HUBS,
+    planning: Planning = Planning(),
+    model_name: str = PLANNING_MODEL,
     budget: SearchBudget = SearchBudget(),
 ) -> DataFrame:
     """Search for hub plans within a budget, with proven cost bounds along the way, and write them."""
-    found = HubSearch(read_problems(spark, data_dir, [max_hubs])).budgeted_plans(budget)
+    found = HubSearch(read_problems(spark, data_dir, planning, model_name)).budgeted_plans(budget)
     columns = ["capacity", "status", "opened_hubs", "total_cost", "n_rounds", "lower_bounds", "upper_bounds"]
-    plans = materialize(found.selectExpr(*_MONTH, "total_cost IS NOT NULL AS solvable", *columns))
+    plans = found.selectExpr(*_MONTH, "total_cost IS NOT NULL AS solvable", *columns)
     write_csv(plans, output_folder(spark, output_dir), "budgeted_hub_plans")
     return plans
 
 
-def hub_plan_flows(spark: SparkSession, data_dir: str, max_hubs: int = MAX_HUBS) -> DataFrame:
+def hub_plan_flows(
+    spark: SparkSession, data_dir: str, planning: Planning = Planning(), model_name: str = PLANNING_MODEL
+) -> DataFrame:
     """Say which hubs serve each destination, and with how much, in every least-cost plan."""
-    problems = read_problems(spark, data_dir, [max_hubs])
-    plans = HubSearch(problems).optimal_plans().selectExpr(*PROBLEM_KEYS, "opened_hubs AS hubs", "total_cost")
+    problems = read_problems(spark, data_dir, planning, model_name)
+    plans = HubSearch(problems).optimal_plans().selectExpr(*problem_keys(problems), "opened_hubs AS hubs", "total_cost")
     served = flows_by_destination(with_flows(problems, plans))
     return served.select(*_MONTH, "destination", "demand", "hubs", "volumes", "total_cost")
 
 
+def backtest_hub_plans(spark: SparkSession, data_dir: str, planning: Planning = Planning()) -> DataFrame:
+    """Price each model's errors: what its test weeks cost from the hubs that it led to, against the best in hindsight.
+
+    The forecast and the actual demand are posed as a problem's first and second month, and solved in one search.
+    """
+    backtest = materialize(outside_backtest(spark, data_dir)[0].withColumnRenamed("model_name", "forecast_by"))
+    keys = network_keys(backtest)
+    both = backtest.selectExpr(*keys, "unique_id", f"stack(2, 1, yhat, {WEEKS_PER_MONTH + 1}, y_true) AS (step, yhat)")
+    months = with_capacity(monthly_totals(monthly_demand(both)), planning, decimals=6)
+    problems = planning_problems(months, shipping_costs(backtest, read_centres(spark, data_dir), planning))
+    plans = materialize(HubSearch(problems).optimal_plans())
+    planned = plans.where("month_idx = 1").selectExpr(
+        *keys, "total_demand AS forecast_total", "opened_hubs AS hubs", "total_cost AS planned_cost", "fixed_cost"
+    )
+    hindsight = plans.where("month_idx = 2").selectExpr(*keys, "total_demand AS actual_total", "total_cost AS hindsight_cost")
+    realised = with_flows(problems.where("month_idx = 2"), planned).selectExpr(*keys, "fixed_cost + transport_cost AS realised_cost")
+    costs = ("planned_cost", "hindsight_cost", "realised_cost", "realised_cost - hindsight_cost AS regret")
+    compared = planned.join(hindsight, keys).join(realised, keys, "left")
+    return compared.selectExpr(
+        "network_id", "forecast_by AS model_name", "forecast_total", "actual_total", "hubs AS opened_hubs", *costs
+    )
+
+
 def compare_plans(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: SearchBudget = SearchBudget()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    planning: Planning = Planning(),
+    model_name: str = PLANNING_MODEL,
+    budget: SearchBudget = SearchBudget(),
 ) -> DataFrame:
     """Put the exact and the budgeted plans side by side, and write both with their cost gap.
 
     The solvers run one after the other; ``seconds`` is what each took for all problems together.
     """
-    search = HubSearch(read_problems(spark, data_dir))
+    search = HubSearch(read_problems(spark, data_dir, planning, model_name))
 
     def timed(solver: str, found: DataFrame) -> DataFrame:
         started = time.perf_counter()
@@ -146,10 +222,13 @@ def compare_plans(
     )
 
 
-def hub_limit_sweep(spark: SparkSession, data_dir: str, most_hubs: int = MAX_HUBS) -> DataFrame:
+def hub_limit_sweep(
+    spark: SparkSession, data_dir: str, planning: Planning = Planning(), model_name: str = PLANNING_MODEL
+) -> DataFrame:
     """Show each month's least cost under every limit on the number of hubs, all in one search."""
-    problems = read_problems(spark, data_dir, range(1, most_hubs + 1))
-    return HubSearch(problems).optimal_plans().select(*PROBLEM_KEYS, "capacity", "total_cost")
+    limits = {str(limit): replace(planning, max_hubs=limit) for limit in range(1, planning.max_hubs + 1)}
+    plans = HubSearch(read_problems(spark, data_dir, limits, model_name)).optimal_plans()
+    return plans.select(*_MONTH, "max_hubs", "capacity", "total_cost")
 
 
 def panel_to_hub_plan(
@@ -157,17 +236,17 @@ def panel_to_hub_plan(
     data_dir: str,
     output_dir: str | None = None,
     forecaster: Forecaster = learned_forecast,
-    rate: float = DEFAULT_RATE,
+    planning: Planning = Planning(),
 ) -> DataFrame:
     """Forecast each network's dense routes here, instead of reading outside paths, and plan its hubs."""
     weeks = route_steps(forecaster(materialize(read_windows(spark, data_dir, FUTURE_WEEKS))))
     forecasts = materialize(weeks.select("network_id", "unique_id", "step", "yhat"))
-    plans = materialize(plans_for(forecasts, read_centres(spark, data_dir), rate).select(*_MONTH, *_PLAN))
+    plans = materialize(plans_for(forecasts, read_centres(spark, data_dir), planning).select(*_MONTH, *_PLAN))
     write_csv(plans, output_folder(spark, output_dir), "hub_plans")
     return plans
 
 
-def plans_for(forecasts: DataFrame, centres: DataFrame, rate: float) -> DataFrame:
+def plans_for(forecasts: DataFrame, centres: DataFrame, planning: Planning = Planning()) -> DataFrame:
     """The optimal plans for the ``yhat`` of each ``network_id``, ``unique_id`` and weekly ``step``."""
-    months = with_capacity(monthly_totals(monthly_demand(forecasts)))
-    return HubSearch(planning_problems(months, shipping_costs(forecasts, centres, rate))).optimal_plans()
+    months = with_capacity(monthly_totals(monthly_demand(forecasts)), planning)
+    return HubSearch(planning_problems(months, shipping_costs(forecasts, centres, planning))).optimal_plans()

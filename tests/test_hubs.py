@@ -1,21 +1,28 @@
 """Hub planning against an exhaustive search with a different solver."""
 
+import math
 from collections import defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from lanewise.operators import hub_search
 from lanewise.operators.hub_flows import flows_by_lane, with_flows
-from lanewise.operators.hub_inputs import monthly_totals, planning_problems
+from lanewise.operators.hub_inputs import Planning, monthly_totals, planning_problems, with_capacity
 from lanewise.operators.hub_search import HubSearch, SearchBudget
 from lanewise.operators.transport import cheapest_flows
 from lanewise.plans import hubs
 from lanewise.plans.hubs_sql import PERIOD_DEMAND, SHIPPING_COST_MATRIX
 from tests import brute_force
-from tests.support import make_frame, read_written_csv, rows_of, run_sql, write_tables
+from tests.odd_rows import weeks_back
+from tests.support import make_frame, read_written_csv, rows_of, run_sql, task_count_of, write_tables
+
+DEMAND = "network_id int, month_idx int, destination string, demand double"
+LANES = "network_id int, site string, destination string, unit_cost double, fixed_cost double"
+SCENARIO_COSTS = ("scenario", "network_id", "month_idx", "capacity", "total_cost")
 
 
 class Problem(NamedTuple):
@@ -101,15 +108,8 @@ def test_a_worked_plan_splits_one_destination(spark):
     demand = [(1, 1, "x", 6.0), (1, 1, "y", 2.0)]
     prices = {"a": (1.0, 4.0), "b": (3.0, 1.0), "c": (10.0, 10.0)}
     lanes = [(1, site, end, cost, 5.0) for site, pair in prices.items() for end, cost in zip("xy", pair)]
-    months = monthly_totals(
-        make_frame(spark, "network_id int, month_idx int, destination string, demand double", demand)
-    )
-    problem = planning_problems(
-        months.selectExpr("*", "2 AS max_hubs", "5D AS capacity"),
-        make_frame(
-            spark, "network_id int, site string, destination string, unit_cost double, fixed_cost double", lanes
-        ),
-    )
+    months = monthly_totals(make_frame(spark, DEMAND, demand)).selectExpr("*", "2 AS max_hubs", "5D AS capacity")
+    problem = planning_problems(months, make_frame(spark, LANES, lanes))
     assert rows_of(HubSearch(problem).hub_sets(), "lower_bound", "hubs")[0] == (18, ["a", "b"])
     plan = HubSearch(problem).optimal_plans().selectExpr("network_id", "opened_hubs AS hubs", "total_cost")
     assert rows_of(plan) == [(1, ["a", "b"], 20)]
@@ -207,3 +207,79 @@ def test_both_solvers_are_compared_in_one_file(spark, networks, optima, tmp_path
     written = read_written_csv(tmp_path / "plan_comparison.csv")
     assert sorted(record["solver"] for record in written) == ["budgeted"] * len(optima) + ["exact"] * len(optima)
     assert {"status", "opened_hubs", "total_cost", "capacity", "seconds", "gap_pct"} <= written[0].keys()
+
+
+def test_each_scenario_is_solved_under_its_own_settings(spark, networks, problems, tmp_path):
+    found = {row[:3]: row[3:] for row in rows_of(hubs.plan_hub_scenarios(spark, networks, str(tmp_path)), *SCENARIO_COSTS)}
+    expected = {}
+    for (name, own), (month, problem) in product(hubs.SCENARIOS.items(), problems.items()):
+        capacity = max(own.least_capacity, math.ceil(problem.demand.sum() / own.max_hubs * own.slack * 1000) / 1000)
+        costs, fixed = problem.costs.values / 6 * (own.rate or 6), np.full(len(problem.costs), own.opening_cost)
+        least = brute_force.least_total_cost(problem.demand.values, costs, fixed, capacity, own.max_hubs)
+        expected[name, *month] = (capacity, about(least))
+    assert found == expected
+    written = {(row["scenario"], row["rate"], row["max_hubs"]) for row in read_written_csv(tmp_path / "scenario_plans.csv")}
+    assert written > {("cheap_freight", "2.0", "4"), ("three_hubs", "6.0", "3")} and len(written) == 4
+
+    alone = hubs.plan_hubs(spark, networks, planning=Planning(opening_cost=5000, least_capacity=50))
+    assert all(row[2:] == expected["large_hubs", *row[:2]] for row in rows_of(alone, *SCENARIO_COSTS[1:]))
+    assert hubs.plan_hubs(spark, networks, model_name="a model without forecasts").isEmpty()
+
+
+def test_a_wrong_forecast_is_priced_against_hindsight(spark, tmp_path):
+    # Each region ships only to itself, and they lie 100 km apart. Hubs hold 5 cubic metres.
+    weekly = {"actual": (0.05, 1.0), "mistaken": (1.0, 0.05), "right": (0.1, 0.9), "silent": (0.0, 0.0)}
+    lanes = {name: list(zip(("11_11", "12_12"), pair)) for name, pair in weekly.items()}
+    actual = lanes.pop("actual")
+    folder = write_tables(
+        tmp_path,
+        geolocation=[(1, "11000", "0", "0"), (2, "12000", "0", str(math.degrees(100 / 6371)))],
+        route_panel=[(size, route, day, size * y) for size in (1, 2) for route, y in actual for day in weeks_back(32)],
+        forecast_paths=[
+            (size, route, name, "test", 0, [y] * 4) for size in (1, 2) for name, own in lanes.items() for route, y in own
+        ],
+    )
+    found = {row[:2]: (row[4], row[2:4] + row[5:]) for row in rows_of(hubs.backtest_hub_plans(spark, folder))}
+    assert found == {
+        (1, "mistaken"): (["11"], pytest.approx((4.2, 4.2, 620, 620, 2900, 2280))),
+        (1, "right"): (["12"], pytest.approx((4.0, 4.2, 740, 620, 620, 0))),
+        (2, "mistaken"): (["11"], pytest.approx((4.2, 8.4, 620, 2800, None, None))),
+        (2, "right"): (["12"], pytest.approx((4.0, 8.4, 740, 2800, None, None))),
+    }
+
+
+@pytest.fixture(scope="module")
+def lopsided(spark):
+    """A network of 24 sites in which one destination takes 60% of the demand, and the cost of each set of four."""
+    random = np.random.default_rng(4)
+    places, demand = random.random((30, 2)) * 2000, random.random(30) + 0.5
+    demand[0] = 1.5 * demand[1:].sum()
+    costs = 6 * np.linalg.norm(places[:24, None] - places, axis=2)
+    wanted = [(1, 1, f"{end:02}", volume) for end, volume in enumerate(demand.tolist())]
+    lanes = [(1, f"{site:02}", f"{end:02}", float(cost), 500.0) for (site, end), cost in np.ndenumerate(costs)]
+    problem = planning_problems(with_capacity(monthly_totals(make_frame(spark, DEMAND, wanted))), make_frame(spark, LANES, lanes))
+    sets = costs[list(combinations(range(24), 4))]
+    limits = np.full(len(sets), problem.first().capacity), np.full(len(sets), np.inf)
+    return problem, 2000 + (cheapest_flows(np.tile(demand, (len(sets), 1)), sets, *limits) * sets).sum(axis=(1, 2))
+
+
+def test_a_dominant_destination_leaves_few_sets_to_price(lopsided, monkeypatch):
+    monkeypatch.setattr(hub_search, "SETS_PER_SHARD", 100)
+    monkeypatch.setattr(hub_search, "SETS_PER_TASK", 250)
+    search, totals = HubSearch(lopsided[0]), lopsided[1]
+    plan, sets = search.optimal_plans().first(), search.hub_sets()
+    assert plan.total_cost == about(totals.min()) and sets.count() == len(totals) and task_count_of(sets) > 32
+    assert plan.n_priced < sets.where(sets.lower_bound < plan.total_cost).count() / 10
+
+
+def test_a_tighter_budget_prices_fewer_sets(lopsided):
+    budgets = (
+        SearchBudget(sets_per_round=4),
+        SearchBudget(max_rounds=2, sets_per_round=4, max_excess=math.inf),
+        SearchBudget(stop_gap=1e9),
+    )
+    ample, tight, content = (HubSearch(lopsided[0]).budgeted_plans(budget).first() for budget in budgets)
+    assert ample.n_priced > 4 >= tight.n_priced > content.n_priced == 0
+    assert (ample.status, ample.total_cost) == ("optimal", about(lopsided[1].min())) and ample.n_rounds > 2
+    assert (tight.status, tight.n_rounds, content.n_rounds) == ("feasible", 2, 1)
+    assert tight.lower_bounds[-1] <= ample.total_cost <= tight.total_cost
