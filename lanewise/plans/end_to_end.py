@@ -1,21 +1,24 @@
 """Jobs that run from the shop's raw exports to model-ready files and to hub plans.
 
 Each stage hands its result to the next as files. With ``resume``, a stage whose files are complete
-is skipped, so a job that was stopped goes on where it left off.
+is skipped, so a job that was stopped goes on where it left off, even without the raw exports. Files
+that were made under other settings are refused.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.forecasting import Forecaster
-from lanewise.forecasting.models import trend_line
-from lanewise.forecasting.scoring import model_forecaster
+from lanewise.forecasting.baselines import line
 from lanewise.operators.freight import line_rates, typical_rate
+from lanewise.operators.hub_inputs import Planning
 from lanewise.operators.order_lines import CUTOFF, LineLookups
 from lanewise.operators.panel import SPLITS, SplitRule, pack_splits, route_windows
 from lanewise.operators.shop import read_as_written
@@ -23,29 +26,42 @@ from lanewise.plans.hubs import plans_for
 from lanewise.plans.orders import read_shop, write_mappings, write_panel, write_regions
 from lanewise.plans.panels import read_panel, read_splits, write_splits
 from lanewise.plans.routes import FUTURE_WEEKS, future_rows
-from lanewise.runtime import materialize, output_folder, run_together
+from lanewise.runtime import intermediates, materialize, output_folder, run_together
 from lanewise.sources.csv_files import read_csv
-from lanewise.sources.files import is_complete, make_way
+from lanewise.sources.files import make_way
 from lanewise.sources.schemas import REGIONS
+from lanewise.sources.settings import has_settings, keep_settings
 from lanewise.sources.sinks import write_csv
 from lanewise.sources.tables import read_table
 
 __all__ = ["orders_to_hub_plan", "orders_to_splits"]
 
-_Stage = tuple[Sequence[str], Callable[[], object]]
+
+class _Stage(NamedTuple):
+    """A step, the CSV files that it writes, and all settings that shape them."""
+
+    outputs: Sequence[str]
+    run: Callable[[], object]
+    settings: dict[str, Any]
 
 
 def _run_stages(spark: SparkSession, folder: str, resume: bool, *stages: _Stage) -> None:
-    """Run stages in order; with ``resume``, only those after the last one whose CSV files are complete."""
-    done = 0
-    for number, (outputs, _) in enumerate(stages, start=1):
-        if resume and all(is_complete(spark, f"{folder}/{name}.csv") for name in outputs):
-            done = number
+    """Run stages in order; with ``resume``, only those after the last complete one.
+
+    A stage notes its settings with its files once all of them are written, which marks it complete.
+    """
+    paths = [[f"{folder}/{name}.csv" for name in stage.outputs] for stage in stages]
+    complete = (n + 1 for n, own in enumerate(paths) if resume and all(has_settings(spark, path) for path in own))
+    if done := max(complete, default=0):
+        keep_settings(spark, paths[done - 1][0], stages[done - 1].settings)
     # An older run's files go first, or a later resume would take them for this run's.
-    for name in (name for outputs, _ in stages[done:] for name in outputs):
-        make_way(spark, f"{folder}/{name}.csv")
-    for _, run in stages[done:]:
-        run()
+    for path in (path for own in paths[done:] for path in own):
+        make_way(spark, path)
+    for stage, own in zip(stages[done:], paths[done:]):
+        with intermediates():
+            stage.run()
+        for path in own:
+            keep_settings(spark, path, stage.settings)
 
 
 def orders_to_splits(
@@ -74,9 +90,9 @@ def orders_to_splits(
         spark,
         folder,
         resume,
-        (mappings, partial(write_mappings, spark, raw_dir, folder)),
-        (("weekly_panel", "panel_metadata"), build_panel),
-        ((*SPLITS, "split_stats"), build_splits),
+        _Stage(mappings, partial(write_mappings, spark, raw_dir, folder), {}),
+        _Stage(("weekly_panel", "panel_metadata"), build_panel, {"cutoff": cutoff}),
+        _Stage((*SPLITS, "split_stats"), build_splits, {"cutoff": cutoff, **asdict(rule)}),
     )
     return read_splits(spark, folder)
 
@@ -85,10 +101,11 @@ def orders_to_hub_plan(
     spark: SparkSession,
     raw_dir: str,
     processed_dir: str | None = None,
-    forecaster: Forecaster | None = None,
+    forecaster: Forecaster = line,
     resume: bool = False,
     cutoff: str = CUTOFF,
     rule: SplitRule = SplitRule(),
+    planning: Planning = Planning(),
 ) -> DataFrame:
     """Go from raw exports to six monthly hub plans, at the freight rate that the shop's own orders paid.
 
@@ -96,23 +113,29 @@ def orders_to_hub_plan(
     rate don't depend on each other, so they are worked out side by side.
     """
     folder = output_folder(spark, processed_dir)
-    forecast = forecaster or model_forecaster(trend_line)
 
     def forecast_demand() -> DataFrame:
         splits = orders_to_splits(spark, raw_dir, folder, resume, cutoff, rule)
         windows = route_windows(pack_splits(splits), FUTURE_WEEKS)
         # The shop is planned as a single network.
-        future = materialize(future_rows(forecast(windows)).withColumn("network_id", F.lit(0)))
+        future = materialize(future_rows(forecaster(windows)).withColumn("network_id", F.lit(0)))
         write_csv(future.drop("network_id"), folder, "future_forecast")
         return future.withColumnRenamed("week_idx", "step")
 
-    def price_distance() -> tuple[DataFrame, float]:
-        _run_stages(spark, folder, resume, (["regions"], partial(write_regions, spark, raw_dir, folder)))
-        regions = read_csv(spark, f"{folder}/regions.csv", REGIONS)
-        return regions, typical_rate(line_rates(read_shop(spark, raw_dir).as_written(), regions)).first().rate
-
-    routes, (centres, rate) = run_together(spark, forecast_demand, price_distance)
-    found = plans_for(routes, centres, rate)
-    plans = materialize(found.drop("network_id", "max_hubs").withColumn("rate", F.lit(rate)))
+    def write_rate() -> None:
+        rates = line_rates(read_shop(spark, raw_dir).as_written(), read_csv(spark, f"{folder}/regions.csv", REGIONS))
+        write_csv(typical_rate(rates), folder, "freight_rate")
+
+    def price_distance() -> float:
+        regions = _Stage(["regions"], partial(write_regions, spark, raw_dir, folder), {})
+        if planning.rate is not None:
+            _run_stages(spark, folder, resume, regions)
+            return float(planning.rate)
+        _run_stages(spark, folder, resume, regions, _Stage(["freight_rate"], write_rate, {}))
+        return float(read_csv(spark, f"{folder}/freight_rate.csv").first().rate)
+
+    routes, rate = run_together(spark, forecast_demand, price_distance)
+    found = plans_for(routes, read_csv(spark, f"{folder}/regions.csv", REGIONS), replace(planning, rate=rate))
+    plans = materialize(found.drop("network_id", "max_hubs", "n_priced").withColumn("rate", F.lit(rate)))
     write_csv(plans, folder, "hub_plans", order_by=["month_idx"])
     return plans.select("month_idx", "status", "total_demand", "capacity", "rate", "opened_hubs", "total_cost")

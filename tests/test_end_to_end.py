@@ -1,21 +1,27 @@
 """Jobs that go from folders of raw exports to folders of results."""
 
 import json
+from functools import partial
 from itertools import product
 
 import numpy as np
+import pyarrow.csv
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from lanewise.cli import JOBS, build_parser, main
 from lanewise.forecasting.baselines import seasonal_naive
+from lanewise.operators.hub_inputs import Planning
 from lanewise.operators.panel import SplitRule
-from lanewise.plans import cleaning, end_to_end, hubs, orders
+from lanewise.operators.shop import Shop
+from lanewise.plans import cleaning, end_to_end, hubs, orders, panels
 from lanewise.plans.orders_sql import FREIGHT_RATE, WEEKLY_PANEL
 from lanewise.sources.csv_files import read_csv
 from tests import brute_force
 from tests.odd_rows import weeks_back
-from tests.support import read_written_csv, rows_of, run_sql, write_tables
+from tests.support import TINY_SPLITS, read_written_csv, rows_of, run_sql, task_count_of, write_tables
 
 KM_PER_DEGREE = np.pi * 6371 / 180
 # Regions on the equator, by longitude.
@@ -83,6 +89,29 @@ def test_an_archive_is_cleaned_and_reported(spark, tmp_path):
         cleaning.normalize_archive(spark, str(raw), f"{raw}/")
 
 
+def test_single_csv_files_are_read_by_several_tasks(spark, shop, tmp_path, configure, monkeypatch):
+    configure({**TINY_SPLITS, "spark.sql.files.maxPartitionBytes": "10000"})
+    (raw := tmp_path / "raw").mkdir()
+    for name in Shop._fields:
+        pyarrow.csv.write_csv(pq.read_table(f"{shop}/{name}.parquet"), raw / f"{name}.csv")
+    (raw / "order_reviews.csv").write_text("review_id,review_comment_message\n" + 'r1,"two\nlines"\n' * 2000)
+    panel = (f"{network},04_31,{day},1" for network, day in product(range(20), weeks_back(50)))
+    (raw / "route_panel.csv").write_text("\n".join(["network_id,unique_id,ds,y", *panel]))
+    scans, scan = [], DataFrameReader.csv
+    monkeypatch.setattr(DataFrameReader, "csv", lambda *arguments: scans.append(frame := scan(*arguments)) or frame)
+
+    for table, job, arguments in (
+        ("route_panel", panels.load_panel, [raw]),
+        ("route_panel", panels.split_panel_by_position, [raw / "route_panel.csv", tmp_path / "panel"]),
+        ("order_items", end_to_end.orders_to_splits, [raw]),
+        ("order_items", cleaning.normalize_archive, [raw, tmp_path / "clean"]),
+    ):
+        scans.clear()
+        job(spark, *map(str, arguments))
+        assert min(task_count_of(frame) for frame in scans if frame.inputFiles()[0].endswith(f"{table}.csv")) > 1
+    assert read_written_csv(tmp_path / "clean/order_reviews.csv") == [{"review_id": "r1", "review_comment_message": "two\nlines"}]
+
+
 def test_regions_and_the_panel_are_written_in_order(spark, shop, tmp_path):
     orders.build_region_nodes(spark, shop, str(tmp_path))
     assert [row["region_id"] for row in read_written_csv(tmp_path / "regions.csv")] == list(LONGITUDES)
@@ -114,8 +143,12 @@ def test_orders_lead_to_optimal_hub_plans_and_a_rerun_can_resume(spark, shop, tm
     def one_a_week(windows):
         return windows.withColumn("forecast", F.array_repeat(F.lit(1.0), "horizon"))
 
-    again = end_to_end.orders_to_hub_plan(spark, shop, str(tmp_path), forecaster=one_a_week, resume=True)
-    assert {plan.total_demand for plan in again.collect()} == {18 * 4}
+    resume = partial(end_to_end.orders_to_hub_plan, spark, f"{tmp_path}/no raw tables", str(tmp_path), resume=True)
+    again = resume(forecaster=one_a_week, planning=Planning(max_hubs=2)).collect()
+    assert {(plan.total_demand, len(plan.opened_hubs), plan.rate) for plan in again} == {(18 * 4, 2, plans[0].rate)}
+    for changed in ({"cutoff": "2018-01-01"}, {"rule": SplitRule(val_weeks=2)}):
+        with pytest.raises(ValueError, match="other settings"):
+            resume(**changed)
     rewritten = sorted(path.name.partition(".")[0] for path in (tmp_path / "_superseded").iterdir())
     assert rewritten == ["future_forecast", "hub_plans"]
 
@@ -152,3 +185,7 @@ def test_the_command_line_passes_rules_and_models(spark, data_dir, tmp_path, cap
     assert rows_of(spark.read.parquet(str(tmp_path / "stats")).select("is_dense").distinct()) == [(False,)]
     main(["batch_model_scoring", data_dir, "--model", "lanewise.forecasting.models:recent_mean", "--scaler", "robust"])
     assert "yhat" in capsys.readouterr().out
+    main(["rolling_route_backtest", data_dir, "--forecasters", "mine=lanewise.forecasting.baselines:seasonal_naive"])
+    assert "mine" in capsys.readouterr().out
+    options = build_parser().parse_args(["plan_hub_scenarios", data_dir, "--scenarios", 'dear={"opening_cost": 9000}'])
+    assert options.scenarios == [("dear", Planning(opening_cost=9000))]
