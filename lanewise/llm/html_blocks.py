@@ -37,7 +37,7 @@ _FURNITURE_WORDS = set(
     "pagination popup promo recommended related replies reply respond share sharing side sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_ARTICLE_WORDS = set("article entry main post story".split())
+_ARTICLE_WORDS = set("article entry post story".split())
 # A class such as "has-sidebar" or "tag-social" describes the element rather than naming it.
 _DESCRIBING_WORDS = set("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -51,15 +51,14 @@ class TagPath:
         self.parent, self.tag = parent, tag
         self.depth = parent.depth + 1 if parent else 0
         self.is_layout = tag not in _TEXT_BLOCKS
-        inside_article = bool(parent and parent.in_article)
-        self.in_article = inside_article or not _ARTICLE_WORDS.isdisjoint(names | {tag})
+        self.in_article = bool(parent and parent.in_article) or not _ARTICLE_WORDS.isdisjoint(names | {tag})
+        self.in_main = bool(parent and parent.in_main) or self.in_article or "main" in names | {tag}
         marks = (names & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-        # An article's own header holds its title, which belongs to it, among bylines and dates, which do not.
-        heads_article = inside_article and marks == {"header"}
-        self.in_article_header = heads_article or bool(parent and parent.in_article_header)
         self.furniture = (parent.furniture if parent else 0) + bool(marks)
-        if self.in_article_header and tag in _HEADINGS:
-            self.furniture, self.in_article_header = self.furniture - 1, False
+        # An article's own header holds its title, which belongs to it, among bylines and dates, which do not.
+        self.in_main_header = bool(parent and (parent.in_main_header or ((parent.in_main or self.in_article) and marks == {"header"})))
+        if self.in_main_header and tag in _HEADINGS:
+            self.furniture, self.in_main_header = self.furniture - 1, False
         self._children: dict[tuple, TagPath] = {}
 
     def child(self, tag: str, names: frozenset[str]) -> TagPath:

@@ -18,9 +18,9 @@ _PUNCTUATION = ".,;:!?。，、；：！？؟،।"
 # The Gaussian weights of the blocks one, two and three places away.
 _KERNEL = np.exp(-0.5 * (np.arange(1, 4) / 2.0) ** 2).tolist()
 # What is left of a neighbour's evidence for each layout element left or entered on the way from it.
-_LEAVING, _ENTERING = 0.25, 0.65
-# What is left of a path's own evidence outside the page's marked article, and within each marked piece of furniture.
-_OUTSIDE_ARTICLE, _IN_FURNITURE = 0.2, 1e-3
+_LEAVING, _ENTERING, _WITHIN_ARTICLE = 0.25, 0.65, 0.85
+# What is left of a path's own evidence outside the page's marked main part, and within each marked piece of furniture.
+_OUTSIDE_MAIN, _IN_FURNITURE = 0.2, 1e-3
 _MOSTLY_LINKS = 0.75
 _FARTHEST_STEPS = 16
 
@@ -46,10 +46,12 @@ def _closeness(source: TagPath, target: TagPath) -> float:
             # A title usually stands above the wrapper of the paragraphs rather than within it.
             return closeness**0.25 if heading else closeness
         if source.depth >= target.depth:
-            closeness *= _LEAVING if source.is_layout else 1.0
+            if source.is_layout or source.tag == "td":
+                closeness *= _WITHIN_ARTICLE if source.parent.in_article else _LEAVING
             source = source.parent
         else:
-            closeness *= _ENTERING if target.is_layout else 1.0
+            if target.is_layout:
+                closeness *= _WITHIN_ARTICLE if target.parent.in_article else _ENTERING
             target = target.parent
     return 0.0
 
@@ -76,12 +78,12 @@ def _main_text(html: str, threshold: float) -> str:
         return ""
     place = {path: index for index, path in enumerate(dict.fromkeys(block.path for block in blocks))}
     features, link_share = _path_features(blocks, place)
-    furniture, in_article, is_title = np.array([(path.furniture, path.in_article, path.tag == "h1") for path in place]).T
-    is_text = (link_share < _MOSTLY_LINKS) | (is_title & in_article).astype(bool)
-    trust = is_text * _IN_FURNITURE**furniture * np.where(in_article, 1.0, _OUTSIDE_ARTICLE)
+    furniture, in_main, is_title = np.array([(path.furniture, path.in_main, path.tag == "h1") for path in place]).T
+    is_text = (link_share < _MOSTLY_LINKS) | (is_title & in_main).astype(bool)
+    trust = is_text * _IN_FURNITURE**furniture * np.where(in_main, 1.0, _OUTSIDE_MAIN)
     # Furniture counts only if it wraps the article as well, as a form around a whole page does.
     best = (features[:, 0] * trust).argmax()
-    wrapped = in_article[best] or is_title[furniture == furniture[best]].any()
+    wrapped = in_main[best] or is_title[furniture == furniture[best]].any()
     eligible = is_text & (furniture <= (furniture[best] if wrapped else 0))
     blocks = [block for block in blocks if eligible[place[block.path]]]
     fused = _smoothed(features * (trust * eligible)[:, None], blocks, place).prod(axis=1) ** 0.25
