@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.draws import DEFAULT_SEED, Draws
+from lanewise.functions.draws import DEFAULT_SEED
 from lanewise.llm.isolation_forest import IsolationForest
 from lanewise.llm.texts import Spans, Texts, group_sums, over_texts, scramble, struct_of
+from lanewise.operators.ordering import sample_rows
 from lanewise.runtime import materialize
 
 MIN_WORDS = 50
@@ -166,9 +167,9 @@ class QualityModel:
         """
         verdicts = labels.groupBy(key).agg((F.min(label) > 0).alias("good")).dropna()
         labelled = statistics.where("NOT base_failed").join(verdicts, key)
-        tickets = labelled.where("good").select(Draws(seed, key).ticket("forest"), _shares())
-        chosen = tickets.toDF("ticket", "shares").orderBy("ticket", "shares").limit(n_trees * tree_rows).collect()
-        rows = np.array([row.shares for row in chosen]).reshape(-1, len(_SHARES))
+        good = labelled.where("good").select(F.col(key).alias("key"), _shares().alias("shares"))
+        chosen = sample_rows(good, n_trees * tree_rows, seed=seed).collect()
+        rows = np.array(sorted(row.shares for row in chosen)).reshape(-1, len(_SHARES))
         forest = IsolationForest.grow(rows, n_trees, tree_rows, _RESOLUTION, seed)
         return cls(forest, _calibrate(labelled, forest))
 
