@@ -168,11 +168,14 @@ class ContextMixer:
         """
 
         def measure(texts: Texts) -> pa.Array:
-            bits = _mix(*self._predictions(_Stream(texts)))
+            bits = self.bits(texts)
             return struct_of(bits=bits, bits_per_byte=bits / (np.diff(texts.offsets) + 1))
 
         return over_texts(measure, text, "struct<bits: double, bits_per_byte: double>", _SCORE_SLICE_BYTES)
 
+    def bits(self, texts: Texts) -> np.ndarray:
+        return _mix(*self._predictions(_Stream(texts)))
+
     def _predictions(self, stream: _Stream) -> tuple[np.ndarray, np.ndarray]:
         """Per decision, each context's logit for the branch taken and then the gate; and the bounds of the texts."""
         bounds = bounds_of(group_sums(self.code.lengths.astype(np.uint8)[stream.pairs], stream.bounds))

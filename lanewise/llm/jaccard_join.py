@@ -9,7 +9,7 @@ large bucket is cut into blocks, and each pair of blocks is a tile that any task
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.components import connect
 from lanewise.llm.minhash import Banding
-from lanewise.llm.texts import Texts, over_texts
+from lanewise.llm.texts import over_texts
 from lanewise.operators.joins import Lookup, join_lookups
 from lanewise.runtime import materialize, materialized, task_count
 
 BLOCK_TEXTS = 400
 BLOCK_BYTES = 1 << 22
+_TILES_PER_BATCH = 500
 
 
 class _Classes(NamedTuple):
@@ -49,20 +50,17 @@ def _memberships(nodes: DataFrame, block_texts: int) -> DataFrame:
     Close texts share most bands. Of the buckets with the very same members only the first is kept.
     """
     placed = nodes.select("node", "n_bytes", F.posexplode("bands").alias("band", "bucket"))
-    buckets = placed.groupBy("bucket").agg(
-        F.min("band").alias("band"),
-        F.count("*").alias("n_nodes"),
-        F.sum("n_bytes").alias("n_bytes"),
-        F.min("node").alias("least"),
-        F.bit_xor(F.xxhash64("node")).alias("members"),
+    crowded = placed.groupBy("bucket").count().where("count > 1").drop("count")
+    shared = materialize(join_lookups(placed, Lookup(crowded, ["bucket"], "left_semi")))
+    n_blocks = f"int(least(count(*), ceil(greatest(count(*) / {block_texts}, sum(n_bytes) / {BLOCK_BYTES}))))"
+    buckets = shared.groupBy("bucket").agg(
+        F.expr("min(band) AS band"),
+        F.expr("min(node) AS least"),
+        F.expr("bit_xor(xxhash64(node)) AS members"),
+        F.expr(f"{n_blocks} AS n_blocks"),
     )
-    n_blocks = F.ceil(F.greatest(F.col("n_nodes") / block_texts, F.col("n_bytes") / BLOCK_BYTES))
-    distinct = (
-        buckets.where("n_nodes > 1")
-        .groupBy("least", "members", F.least(n_blocks, "n_nodes").cast("int").alias("n_blocks"))
-        .agg(F.min_by("bucket", "band").alias("bucket"))
-    )
-    joined = join_lookups(placed.drop("n_bytes"), Lookup(distinct.select("bucket", "n_blocks"), ["bucket"]))
+    distinct = buckets.groupBy("least", "members", "n_blocks").agg(F.min_by("bucket", "band").alias("bucket"))
+    joined = join_lookups(shared.drop("n_bytes"), Lookup(distinct.select("bucket", "n_blocks"), ["bucket"]))
     return joined.groupBy("node").agg(F.collect_list(F.struct("bucket", "band", "n_blocks")).alias("buckets"))
 
 
@@ -120,9 +118,9 @@ def _verify(tile: pa.RecordBatch, banding: Banding) -> np.ndarray:
 
 def _classify(docs: DataFrame, key: str, text: str, banding: Banding, block_texts: int) -> _Classes:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _runs(batches, "tile"):
-            if len(found := _verify(tile, banding)):
-                yield pa.record_batch(list(found.T), names=["node", "n_links", "root"])
+        found = (_verify(tile, banding) for tile in _runs(batches, "tile"))
+        while some := list(islice(found, _TILES_PER_BATCH)):
+            yield pa.record_batch(list(np.concatenate(some).T), names=["node", "n_links", "root"])
 
     texts = docs.select(F.col(key).alias("id"), _digest(text).alias("digest"), F.col(text).alias("text"))
     rows = materialize(_signatures(texts, banding))

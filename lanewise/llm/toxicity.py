@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.draws import DEFAULT_SEED, Draws
+from lanewise.functions.draws import DEFAULT_SEED
 from lanewise.llm.deobfuscation import Restorer
 from lanewise.llm.minhash import Banding
 from lanewise.llm.texts import Texts, bounds_of, over_texts, scramble, slices, struct_of
+from lanewise.operators.ordering import sample_rows
 from lanewise.runtime import materialized, task_count
 
 TOXIC_FROM = 0.5
@@ -167,11 +168,10 @@ class ToxicityModel:
         restorer = Restorer.fit(docs, text)
         texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
         verdicts = labels.groupBy(F.col(key).alias("key")).agg((F.max(label) > 0).alias("toxic")).dropna()
-        ticket = Draws(seed, "key").ticket("toxicity")
-        chosen = verdicts.join(texts, "key", "left_semi").orderBy(ticket).limit(max_examples)
-        distinct = texts.join(F.broadcast(chosen), "key").repartition(task_count(docs), "text").groupBy("text")
+        chosen = sample_rows(verdicts.join(texts, "key", "left_semi"), max_examples, seed=seed)
+        distinct = texts.join(F.broadcast(chosen), "key").groupBy("text").agg(F.max("toxic").alias("toxic"))
         words = over_texts(lambda part: restorer.restored_words(part).array, "text", "binary")
-        restored = distinct.agg(F.max("toxic").alias("toxic")).select(F.xxhash64("text"), "toxic", words)
+        restored = distinct.repartition(task_count(chosen)).select(F.xxhash64("text"), "toxic", words)
         with materialized(restored.toDF("ticket", "toxic", "words")) as examples:
             candidates = _candidates(examples)
             hazards, leak = _fit_noisy_or(_occurrence_table(examples, candidates), len(candidates))
