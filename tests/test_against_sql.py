@@ -56,6 +56,8 @@ STATED = {
     routes.top_origin_errors: routes_sql.TOP_ORIGIN_ERRORS,
     routes.pooled_metrics: routes_sql.POOLED_METRICS,
     routes.stitch_forecast: routes_sql.STITCHED_FORECAST,
+    routes.route_model_scoring: routes_sql.TREND_LINE_ROUTES,
+    routes.rolling_route_backtest: routes_sql.ROLLING_BACKTEST,
     hubs.period_demand: hubs_sql.PERIOD_DEMAND,
     hubs.shipping_cost_matrix: hubs_sql.SHIPPING_COST_MATRIX,
     hubs.hub_capacity: hubs_sql.HUB_CAPACITY,
