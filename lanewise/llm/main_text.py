@@ -16,11 +16,12 @@ from lanewise.llm.texts import Texts, over_texts
 
 _PUNCTUATION = ".,;:!?。，、；：！？؟،।"
 # The Gaussian weights of the blocks one, two and three places away.
-_KERNEL = np.exp(-0.5 * (np.arange(1, 4) / 2.0) ** 2).tolist()
+_KERNEL = np.exp(-0.5 * (np.arange(1, 4) / 3.0) ** 2).tolist()
 # What is left of a neighbour's evidence for each layout element left or entered on the way from it.
 _LEAVING, _ENTERING, _WITHIN_ARTICLE = 0.25, 0.65, 0.85
 # What is left of a path's own evidence outside the page's marked main part, and within each marked piece of furniture.
 _OUTSIDE_MAIN, _IN_FURNITURE = 0.2, 1e-3
+_SMOOTHING_PASSES = 6
 _MOSTLY_LINKS = 0.75
 _FARTHEST_STEPS = 16
 
@@ -67,26 +68,34 @@ def _smoothed(features: np.ndarray, blocks: list[Block], place: dict[TagPath, in
     sources, targets = ([place[pair[end]] for pair in nearest] for end in (0, 1))
     weights = np.array([weight * _closeness(*pair) for pair, weight in nearest.items()])[:, None]
     smoothed = features.copy()
-    for _ in _KERNEL if nearest else ():
+    for _ in range(min(len(nearest), _SMOOTHING_PASSES)):
         np.maximum.at(smoothed, targets, weights * smoothed[sources])
     return smoothed
 
 
+def _trust(paths: list[TagPath], chars: np.ndarray, link_share: np.ndarray) -> np.ndarray:
+    """How far the markup lets each path's own evidence count; 0 for lists of links and for furniture.
+
+    Furniture is excused where it wraps the article too, as a form or a layout around a whole page does.
+    """
+    furniture = np.array([path.furniture for path in paths])
+    in_main, is_title = np.array([(path.in_main, path.tag == "h1") for path in paths]).T
+    trust = ((link_share < _MOSTLY_LINKS) | (is_title & in_main)) * np.where(in_main, 1.0, _OUTSIDE_MAIN)
+    around_title = min(furniture[is_title & in_main], default=0)
+    best = (chars * trust * _IN_FURNITURE ** np.maximum(furniture - around_title, 0)).argmax()
+    is_wrapped = in_main[best] or is_title[furniture == furniture[best]].any()
+    return trust * (furniture <= (furniture[best] if is_wrapped else 0))
+
+
 def _main_text(html: str, threshold: float) -> str:
     blocks = read_blocks(html)
     if not blocks:
         return ""
     place = {path: index for index, path in enumerate(dict.fromkeys(block.path for block in blocks))}
     features, link_share = _path_features(blocks, place)
-    furniture, in_main, is_title = np.array([(path.furniture, path.in_main, path.tag == "h1") for path in place]).T
-    is_text = (link_share < _MOSTLY_LINKS) | (is_title & in_main).astype(bool)
-    trust = is_text * _IN_FURNITURE**furniture * np.where(in_main, 1.0, _OUTSIDE_MAIN)
-    # Furniture counts only if it wraps the article as well, as a form around a whole page does.
-    best = (features[:, 0] * trust).argmax()
-    wrapped = in_main[best] or is_title[furniture == furniture[best]].any()
-    eligible = is_text & (furniture <= (furniture[best] if wrapped else 0))
-    blocks = [block for block in blocks if eligible[place[block.path]]]
-    fused = _smoothed(features * (trust * eligible)[:, None], blocks, place).prod(axis=1) ** 0.25
+    trust = _trust(list(place), features[:, 0], link_share)
+    blocks = [block for block in blocks if trust[place[block.path]]]
+    fused = _smoothed(features * trust[:, None], blocks, place).prod(axis=1) ** 0.25
     selected = fused >= threshold * fused.max()
     return "\n".join(block.text for block in blocks if selected[place[block.path]])
 

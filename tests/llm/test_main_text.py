@@ -47,6 +47,10 @@ PAGES = {
         <p>{A}<p>{B}</div><div class=cookieNotice><p>{C}</div></form>""",
         ["Title", A, B],
     ),
+    "a layout named after its sidebar": (
+        f"<p>{OTHER}<div class=sidebar-left><main><h1>Title</h1><p>{A}</main><aside><p>{B}</aside></div>",
+        ["Title", A],
+    ),
     "a short article among long furniture": (
         f"<div class=ad>{LONGER}</div><article><h1>Hi</h1><p>Hi</article><footer>{LONGER}</footer>",
         ["Hi", "Hi"],
