@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -140,6 +141,11 @@ def _fit_noisy_or(table: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
     return hazards, leak()
 
 
+def _scores(restorer: Restorer, terms: np.ndarray, hazards: np.ndarray, leak: float, texts: Texts) -> pa.Array:
+    rows, places = _hits(restorer.restored_words(texts), terms)
+    return pa.array(-np.expm1(-leak - np.bincount(rows, hazards[places], len(texts))))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A restorer, the hashed ``terms`` of the lexicon with their ``hazards``, and the ``leak`` of any text."""
@@ -179,11 +185,7 @@ class ToxicityModel:
 
     def score(self, text: str | Column) -> Column:
         """The probability that each whole text is toxic. Null and empty texts get the leak's, at most 0.25."""
-        return over_texts(self._scores, text, "double")
-
-    def _scores(self, texts: Texts) -> pa.Array:
-        rows, places = _hits(self.restorer.restored_words(texts), self.terms)
-        return pa.array(-np.expm1(-self.leak - np.bincount(rows, self.hazards[places], len(texts))))
+        return over_texts(partial(_scores, self.restorer, self.terms, self.hazards, self.leak), text, "double")
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

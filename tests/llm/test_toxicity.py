@@ -47,7 +47,7 @@ def test_disguises_are_undone_and_ordinary_text_is_left_alone(spark, model):
     assert column_of(spark, model.restorer.restored("text"), [*ordinary, None]) == [*ordinary, ""]
 
 
-@pytest.mark.parametrize("text", ["1d10t", "b4 4 4n", "l.0.s.3.r", "aa1ll*e", "m0r0n b@$$a"])
+@pytest.mark.parametrize("text", ["1d10t", "b4 4 4n 3l", "l.0.s.3.r", "aa1ll*e", "m0r0n b@$$a"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, text):
     restorer, points = model.restorer, deobfuscation._code_points(Texts(pa.array([text])))
     lattice = restorer._lattice(points, restorer.symbols[points])
