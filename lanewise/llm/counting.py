@@ -8,10 +8,12 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lanewise.llm.texts import SLICE_BYTES, Texts, slices
 
 _BLOCK_CELLS = 1 << 14
+_TASKS_PER_SUM = 1024
 _BLOCKS = "block bigint, counts binary"
 
 
@@ -20,8 +22,8 @@ def count_over(
 ) -> np.ndarray:
     """The sum of what ``count(texts, table)`` adds to a table, over a one-column frame of texts.
 
-    Every task fills a table of its own. Their blocks are added up across the cluster as they stream
-    by, so that only ``n_cells`` numbers are collected, however large the corpus.
+    Every task fills a table of its own. Their blocks are added up in two levels as they stream by,
+    so no task sums many of them and only ``n_cells`` numbers are collected, however large the corpus.
     """
     n_blocks = -(-n_cells // _BLOCK_CELLS)
 
@@ -38,7 +40,9 @@ def count_over(
             totals[block] += counts
         return _packed(totals.items())
 
-    blocks = texts.mapInArrow(count_partition, _BLOCKS).repartition("block").mapInArrow(add_blocks, _BLOCKS)
+    blocks = texts.mapInArrow(count_partition, _BLOCKS)
+    for keys in (["block", F.expr(f"spark_partition_id() DIV {_TASKS_PER_SUM}")], ["block"]):
+        blocks = blocks.repartition(*keys).mapInArrow(add_blocks, _BLOCKS)
     total = np.zeros((n_blocks, _BLOCK_CELLS), np.int64)
     for block, counts in _unpacked(blocks.toArrow().to_batches()):
         total[block] = counts
