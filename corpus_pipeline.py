@@ -7,13 +7,17 @@ and an empty table passes through every stage as an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm import jaccard_join, packing, pii, queries, toxicity
 from lanewise.llm.mixing import Mix
 from lanewise.llm.tables import read_corpus_table
-from lanewise.runtime import materialize
+from lanewise.runtime import intermediates, output_folder
+from lanewise.session import get_session
+from lanewise.sources.files import make_way
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -54,9 +58,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared folder for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each writes ``<name>.parquet``, which the next one reads."""
+    docs, folder = read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
+    for name, stage in STAGES:
+        path = make_way(spark, f"{folder}/{name}.parquet")
+        with intermediates():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("sf_dir", metavar="corpus_dir")
+    parser.add_argument("output_dir")
+    folders = vars(parser.parse_args())
+    run(get_session(), **folders)
