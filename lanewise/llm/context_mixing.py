@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 
 from lanewise.llm.counting import count_over
-from lanewise.llm.texts import Texts, bounds_of, group_sums, over_texts, ranges, scramble, struct_of
+from lanewise.llm.texts import Texts, bounds_of, group_sums, over_texts, scramble, struct_of
 
 # The contexts are these numbers of preceding bytes, and the word so far, up to eight bytes of it.
 _ORDERS = (2, 4)
@@ -184,7 +184,8 @@ class ContextMixer:
         for first in range(0, len(stream.pairs), _RUN_BYTES):
             part = slice(first, first + _RUN_BYTES)
             place, branches = self.code.decisions(stream.pairs[part])
-            slots = [buckets.take(place) ^ branches for buckets in stream.buckets(part, len(self.logits).bit_length() - 1)]
+            buckets = stream.buckets(part, table_bits=len(self.logits).bit_length() - 1)
+            slots = [own.take(place) ^ branches for own in buckets]
             for row, table, own in zip(predictions, tables, [*slots, slots[-1]]):
                 table.take(own, out=row[done : done + len(place)], mode="wrap")
             done += len(place)

@@ -43,7 +43,8 @@ def project(texts: Texts) -> np.ndarray:
     entries, counts = np.unique_counts(words.rows << _FEATURE_BITS | features.view(np.int64))
     bounds = np.searchsorted(entries >> _FEATURE_BITS, np.arange(len(texts) + 1))
     signs, weights = scramble(entries % (1 << _FEATURE_BITS)), np.sqrt(counts)
-    sums = [group_sums(np.where(signs >> axis & 1, weights, -weights), bounds, np.float64) for axis in range(DIMENSIONS)]
+    signed = (np.where(signs >> axis & 1, weights, -weights) for axis in range(DIMENSIONS))
+    sums = [group_sums(terms, bounds, np.float64) for terms in signed]
     return np.column_stack(sums) / np.sqrt(np.maximum(words.counts, 1))[:, None]
 
 

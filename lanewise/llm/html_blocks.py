@@ -56,7 +56,8 @@ class TagPath:
         marks = (names & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
         self.furniture = (parent.furniture if parent else 0) + bool(marks)
         # An article's own header holds its title, which belongs to it, among bylines and dates, which do not.
-        self.in_main_header = bool(parent and (parent.in_main_header or ((parent.in_main or self.in_article) and marks == {"header"})))
+        heads_main = marks == {"header"} and (parent.in_main or self.in_article)
+        self.in_main_header = heads_main or bool(parent and parent.in_main_header)
         if self.in_main_header and tag in _HEADINGS:
             self.furniture, self.in_main_header = self.furniture - 1, False
         self._children: dict[tuple, TagPath] = {}

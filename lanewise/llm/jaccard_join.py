@@ -67,7 +67,8 @@ def _memberships(nodes: DataFrame, block_texts: int) -> DataFrame:
 def _tiles(texts: DataFrame, nodes: DataFrame, block_texts: int) -> DataFrame:
     """Each node's text once for every tile of its buckets that its block takes part in, sorted by tile."""
     row_key = F.xxhash64("id", "digest").alias("row_key")
-    wanted = nodes.join(_memberships(nodes, block_texts), "node").select(row_key, "digest", "node", "copies", "bands", "buckets")
+    members = nodes.join(_memberships(nodes, block_texts), "node")
+    wanted = members.select(row_key, "digest", "node", "copies", "bands", "buckets")
     fetched = texts.select(row_key, "digest", "text").join(wanted.hint("shuffle_hash"), ["row_key", "digest"])
     fetched = fetched.dropDuplicates(["row_key", "digest"])
     blocks = fetched.selectExpr("node", "copies", "bands", "text", "inline(buckets)").selectExpr(
@@ -137,7 +138,11 @@ def _classify(docs: DataFrame, key: str, text: str, banding: Banding, block_text
 
 
 def near_duplicate_classes(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", banding: Banding = Banding(), block_texts: int = BLOCK_TEXTS
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    banding: Banding = Banding(),
+    block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
     """Per row: ``key``, ``class_id`` (the least key that links lead to) and ``n_links`` (other rows similar to it).
 
@@ -153,7 +158,11 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", banding: Banding = Banding(), block_texts: int = BLOCK_TEXTS
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    banding: Banding = Banding(),
+    block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
     """Keep one row of each class of ``near_duplicate_classes``, unchanged: the one with the least key."""
     texts = _classify(docs, key, text, banding, block_texts).texts

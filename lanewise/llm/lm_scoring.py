@@ -41,7 +41,8 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def _split_by_frequency(text: str, frequent: pa.Table) -> Column:
     """A text's number of words, the summed log counts of its frequent ones, and the list of the others."""
-    lexicon, log_counts = frequent["word"].cast(pa.large_binary()), np.log10(frequent["count"].to_numpy() + _PSEUDO_COUNT)
+    lexicon = frequent["word"].cast(pa.large_binary())
+    log_counts = np.log10(frequent["count"].to_numpy() + _PSEUDO_COUNT)
 
     def split(texts: Texts) -> pa.Array:
         words, bounds = _lower_words(texts)
@@ -69,9 +70,10 @@ def score_language(
     no word is then common. That bound changes the plan but not the result. A null or empty text is
     its end token, and repeated rows each count and each come back.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), training.eqNullSafe(True).alias("trained_on"))
+    rows = docs.select(key, text, training.eqNullSafe(True)).toDF("key", "text", "trained_on")
     learned_from = rows.where("trained_on")
-    mixer, vocabulary, n_ends = ContextMixer.fit(learned_from), materialize(word_counts(learned_from)), learned_from.count()
+    mixer, n_ends = ContextMixer.fit(learned_from), learned_from.count()
+    vocabulary = materialize(word_counts(learned_from))
     n_words, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     log_total = math.log10(n_words + n_ends + _PSEUDO_COUNT * (n_distinct + bool(n_ends) + 1))
     frequent = vocabulary.where(F.col("count") >= _least_frequent_count(vocabulary, n_frequent)).toArrow()

@@ -59,7 +59,8 @@ def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens, and list the pieces with a checksum of their ids."""
     pieces = packing.pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_path(tokenizer_dir))
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lanewise.llm.texts import Texts, bounds_of, group_sums, ranges, slices
+from lanewise.llm.texts import Texts, bounds_of, group_sums, slices
 from lanewise.sources import files
 
 # How byte-level BPE splits a text before merging, and the bytes that its vocabularies spell as themselves.
@@ -86,7 +86,8 @@ class Vocabulary:
         lengths, starts = np.diff(pieces.offsets), pieces.offsets[:-1]
         is_unusual = _byte_table(bytes(range(0xE0, 0x100)) + self.added_token_leads)[pieces.data]
         is_word = (pieces.data[starts] == ord(" ")) & ~_byte_table(_SPACE_LEADS)[pieces.data[starts + (lengths > 1)]]
-        return bool(self.ranks) & is_word & (lengths <= _PLAIN_WORD_BYTES) & (group_sums(is_unusual, pieces.offsets) == 0)
+        is_usual = (lengths <= _PLAIN_WORD_BYTES) & (group_sums(is_unusual, pieces.offsets) == 0)
+        return bool(self.ranks) & is_word & is_usual
 
     def _encode_words(self, words: Texts) -> pa.Array:
         """Encode the words in one call, and part their ids again by the bytes that those stand for."""
@@ -110,7 +111,8 @@ class Vocabulary:
     def _word_encoding(self) -> tuple[tiktoken.Encoding, np.ndarray]:
         token_bytes = np.zeros(max(self.ranks.values()) + 1, np.int32)
         token_bytes[list(self.ranks.values())] = list(map(len, self.ranks))
-        return tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}), token_bytes
+        encoding = tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        return encoding, token_bytes
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -28,7 +28,8 @@ def planted_rows():
     borderline = [" ".join(distinct[start:end]) for start, end in ((600, 614), (600, 612), (700, 804), (700, 783))]
     passages = [f"{prose(2, 70)} {prose(seed, 30)}" for seed in range(10, 60)]
     texts = [*crowd, *chain, *borderline, *passages, "a b", "a\n b", "b a", "A b"]
-    return [*numbered(random.Random(0).sample(texts, len(texts))), *ODD_DOCS, (9004, "another text under a used id", None)]
+    shuffled = random.Random(0).sample(texts, len(texts))
+    return [*numbered(shuffled), *ODD_DOCS, (9004, "another text under a used id", None)]
 
 
 @pytest.fixture(scope="module")

@@ -25,7 +25,8 @@ PAGES = {
     ),
     "unnamed wrappers": (
         f"""<div class=k1><ul>{LINKS}</ul></div><div class=qq><div class=zx><h1>Title</h1><div class=yy>
-        <p>{A}</p><p>Yes.</p><p>{B} <a href=/x>more</a></p></div></div><div class=ww><h3>About</h3><p>{OTHER}</div></div>
+        <p>{A}</p><p>Yes.</p><p>{B} <a href=/x>more</a></p></div></div>
+        <div class=ww><h3>About</h3><p>{OTHER}</div></div>
         <div class=vv>{OTHER}</div>""",
         ["Title", A, "Yes.", f"{B} more"],
     ),
@@ -93,7 +94,9 @@ def test_markup_is_read_as_a_browser_shows_it(markup, blocks):
 def test_every_sample_page_gives_its_article(spark):
     def article(page):
         blocks = re.split("</?p>|</?h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (html.unescape(re.sub("<.*?>", "", block)) for block in blocks)
+        return "\n".join(" ".join(text.split()) for text in texts if text.strip())
 
-    expected = [(page.Index, page.url, text := article(page.html), len(text)) for page in sample_table("pages").itertuples()]
+    pages = sample_table("pages").itertuples()
+    expected = [(page.Index, page.url, text := article(page.html), len(text)) for page in pages]
     assert rows_of(queries.page_texts(spark, data_folder("sf0.01"))) == sorted(expected)

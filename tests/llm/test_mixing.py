@@ -33,7 +33,11 @@ def test_a_source_in_many_blocks_meets_its_words_and_documents(spark):
 
 def test_targets_stop_at_three_times_a_source_and_the_rest_is_shared_again(spark, tmp_path):
     sources = {"a": 800, "b": 70, "c": 10, "d": 0, None: 120}
-    rows = [(1000 * n + k, "w " * min(size, 10), None, name) for n, (name, size) in enumerate(sources.items()) for k in range(size // 10 or 1)]
+    rows = [
+        (1000 * n + k, "w " * min(size, 10), None, name)
+        for n, (name, size) in enumerate(sources.items())
+        for k in range(size // 10 or 1)
+    ]
     mixed = queries.source_mix(spark, write_corpus(tmp_path, documents=rows))
     totals = rows_of(mixed.groupBy("source_size", "target").sum("taken"))
     assert totals == [(0, 0, 0), (10, 30, 30), (70, 210, 210), (120, 360, 360), (800, 400, 400)]

@@ -81,6 +81,7 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
 
 def test_texts_on_one_topic_become_neighbours():
     topics = np.arange(400) % 10
-    texts = [" ".join(f"{topic}_{random.Random(n * 1000 + k).randrange(30)}" for k in range(300)) for n, topic in enumerate(topics)]
+    draws = np.random.default_rng(0).integers(30, size=(400, 300))
+    texts = [" ".join(f"{topic}_{word}" for word in words) for topic, words in zip(topics, draws)]
     along_the_curve = topics[curve_keys(Texts(pa.array(texts))).argsort()]
     assert (np.diff(along_the_curve) == 0).mean() > 0.75

@@ -13,8 +13,10 @@ from tests.support import rows_of
 
 CASES = {
     "mail jo.e+x@mail.example.com, or 10.0.0.255": "mail [EMAIL], or [IP]",
-    "😀 4111 1111 1111 1111 but not 4111 1111 1111 1112 or 1.2.3.256": "😀 [CARD] but not 4111 1111 1111 1112 or 1.2.3.256",
-    "GB82 WEST 1234 5698 7654 32 AND DE89370400440532013000; DE89370400440532013001": "[IBAN] AND [IBAN]; DE89370400440532013001",
+    "😀 4111 1111 1111 1111": "😀 [CARD]",
+    "4111 1111 1111 1112 or 1.2.3.256": "4111 1111 1111 1112 or 1.2.3.256",
+    "GB82 WEST 1234 5698 7654 32 AND": "[IBAN] AND",
+    "DE89370400440532013000; DE89370400440532013001": "[IBAN]; DE89370400440532013001",
     "+1 (555) 555-0100 4111111111111111": "[BRACKETED_PHONE] [DELIMITED_CARD]",
     "at 2001:db8::8a2e:370:7334 since 12:30:45, std::vector": "at [IPV6] since 12:30:45, std::vector",
     "078-05-1120, 000-05-1120, 12345678Z, 12345678A": "[US_SSN], 000-05-1120, [ES_DNI], 12345678A",
@@ -30,7 +32,8 @@ CASES = {
 
 def plain_spans(text):
     def luhn(digits):
-        return sum(int(d) if n % 2 == 0 else sum(map(int, str(2 * int(d)))) for n, d in enumerate(digits[::-1])) % 10 == 0
+        doubled = "".join(str(2 * int(digit)) for digit in digits[-2::-2])
+        return sum(map(int, doubled + digits[::-2])) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, digits: True),
@@ -51,13 +54,15 @@ def test_core_spans_are_those_of_the_plain_patterns(spark, tmp_path):
     texts = [None, "a@b.c_d@e.f", *("".join(random.Random(seed).choices(parts, k=150)) for seed in range(1500))]
     found = rows_of(queries.pii_spans(spark, write_corpus(tmp_path, documents=numbered(texts))))
     for (_, *counts, digest, spans, _), expected in zip(found, map(plain_spans, texts), strict=True):
-        assert digest == hashlib.sha256(",".join(expected).encode()).hexdigest() and spans.startswith(",".join(expected))
+        listed = ",".join(expected)
+        assert digest == hashlib.sha256(listed.encode()).hexdigest() and spans.startswith(listed)
         assert counts == [sum(span.startswith(kind) for span in expected) for kind in ("email", "ip", "card", "phone")]
     assert all(any(row[column] for row in found) for column in range(1, 5))
 
 
 def test_checksums_and_context_decide_what_is_redacted(spark):
-    assert rows_of(pii.redact_pii(documents(spark, numbered(CASES))), "doc_id", "text") == list(enumerate(CASES.values()))
+    redacted = pii.redact_pii(documents(spark, numbered(CASES)))
+    assert rows_of(redacted, "doc_id", "text") == list(enumerate(CASES.values()))
 
 
 def test_context_words_move_a_score_both_ways(spark):
@@ -70,9 +75,10 @@ def test_context_words_move_a_score_both_ways(spark):
     assert rows_of(pii.with_pii_spans(docs, threshold=0.6).where("size(pii) > 0"), "doc_id") == [(0,), (1,)]
 
 
-@pytest.mark.parametrize(("holds", "valid"), [(checksums.is_card, "79927398713000"), (checksums.is_iban, "DE89370400440532013000")])
+@pytest.mark.parametrize(
+    ("holds", "valid"), [(checksums.is_card, "4111111111111111"), (checksums.is_iban, "DE89370400440532013000")]
+)
 def test_any_one_wrong_digit_fails_a_checksum(holds, valid):
-    valid = next(whole for last in "0123456789" if holds(whole := valid[:-1] + last))
     wrong = (valid[:n] + digit + valid[n + 1 :] for n in range(2, len(valid)) for digit in "0123456789")
     assert {number for number in wrong if holds(number)} == {valid}
 

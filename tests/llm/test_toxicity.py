@@ -60,7 +60,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, text):
 
     paths = list(map(list, product(*map(range, lattice.bounds, lattice.bounds[1:]))))
     assert len(paths) > 4
-    assert restorer._viterbi(lattice, restorer.symbols[points]).tolist() == lattice.readings[min(paths, key=cost)].tolist()
+    cheapest = lattice.readings[min(paths, key=cost)]
+    assert restorer._viterbi(lattice, restorer.symbols[points]).tolist() == cheapest.tolist()
 
 
 def test_one_disguised_insult_is_found_anywhere_and_bystanders_are_not_blamed(spark, model):
