@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from lanewise.forecasting.batch import WINDOW_FIELDS, Batch, Model, batches_of, map_batches, matrix, scale_of
 from lanewise.forecasting.scoring import model_forecaster, styled
 from lanewise.forecasting.signals import SIGNALS, level_and_signals
-from lanewise.forecasting.tiling import tile, tileable
+from lanewise.forecasting.tiling import RECORD_FIELDS, tile, tileable
 from lanewise.operators.scaling import SCALERS
 from lanewise.runtime import with_computed
 from lanewise.sources import files
@@ -68,7 +68,10 @@ def sum_moments(examples: DataFrame, fit: Regression, loss: str = "mse", by: str
     windows with a ``task``, of which 1 asks for the holdout's running means.
     """
     are_records = "target_values" in examples.columns
-    fields = ("first_pos", "target_values") if are_records else ("task", "context_offset", "context_values", "holdout_values")
+    if are_records:
+        examples, fields = tileable(examples), RECORD_FIELDS
+    else:
+        fields = ("task", "context_values", "holdout_values", *WINDOW_FIELDS)
 
     def add_up(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
@@ -85,7 +88,7 @@ def sum_moments(examples: DataFrame, fit: Regression, loss: str = "mse", by: str
             yield pa.record_batch({"group": groups.dictionary.take(group), "cell": cell, "moment": sums.ravel()})
 
     group = (F.col(by) if by else F.lit("")).alias("group")
-    inputs = (tileable(examples) if are_records else examples).select(group, *dict.fromkeys([*fields, *WINDOW_FIELDS[1:]]))
+    inputs = examples.select(group, *fields)
     partial_sums = inputs.mapInArrow(add_up, "group string, cell int, moment double")
     return partial_sums.groupBy("group", "cell").agg(F.sum("moment").alias("moment"))
 

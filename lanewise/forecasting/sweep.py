@@ -26,7 +26,8 @@ def sweep_scores(windows: DataFrame, predict: Model, lengths: Sequence[int]) ->
 
     def add_up(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in map(pa.RecordBatch.to_struct_array, tables):
-            available, datasets = table.field("context_len").to_numpy(), table.field("dataset").dictionary_encode("encode")
+            available = table.field("context_len").to_numpy()
+            datasets = table.field("dataset").dictionary_encode(null_encoding="encode")
             for rows, batch in batches_of(table):
                 actual, parts = matrix(table, "holdout_values", rows), []
                 for length in {length for length in lengths if length <= available[rows].max()}:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from lanewise.operators.windows import CONTEXT_LIMIT, complete_windows, with_season
 from lanewise.runtime import with_computed
 
+# The columns of a record that its tiles are made from.
+RECORD_FIELDS = ("target_values", "first_pos", "start_ts", "freq", "season", "horizon")
 _TILE_HORIZON = f"int(greatest(least(horizon, size(target_values) DIV 3, {CONTEXT_LIMIT // 2}), 1))"
 
 
@@ -26,7 +28,8 @@ def tileable(histories: DataFrame) -> DataFrame:
 
 def tiled_windows(histories: DataFrame) -> DataFrame:
     """The tiles without a missing value as a table of windows, on which a model can be scored."""
-    ends = tileable(histories).selectExpr("*", "explode(sequence(size(target_values), 2 * horizon, -horizon)) AS tile_end")
+    tile_ends = "explode(sequence(size(target_values), 2 * horizon, -horizon)) AS tile_end"
+    ends = tileable(histories).selectExpr("*", tile_ends)
     skipped = f"greatest(tile_end - horizon - {CONTEXT_LIMIT}, 0)"
     values = F.expr(f"slice(target_values, {skipped} + 1, tile_end - {skipped})")
     return complete_windows(with_computed(ends, target_values=values, first_pos=F.expr(f"first_pos + {skipped}")))

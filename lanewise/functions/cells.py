@@ -101,7 +101,8 @@ def _matching(name: str, pattern: str) -> str:
 
 def natural_order(cell: Column) -> Column:
     """A sort key for text: null first, then other text, then times, then numbers with NaN last."""
-    number = F.when(cell.rlike(r"(?i)^\s*[+-]?(\d+\.?\d*|\.\d+|nan|inf|infinity)(e[+-]?\d+)?\s*$"), cell).try_cast("double")
+    is_number = cell.rlike(r"(?i)^\s*[+-]?(\d+\.?\d*|\.\d+|nan|inf|infinity)(e[+-]?\d+)?\s*$")
+    number = F.when(is_number, cell).try_cast("double")
     time = F.when(cell.rlike(r"^\s*\d{4}-\d"), cell).try_cast("timestamp_ntz")
     # Whole numbers too large for a double to tell apart, such as nanosecond clocks, go on by their digits.
     is_exact = (F.abs(number) < 2.0**53) | time.isNotNull()

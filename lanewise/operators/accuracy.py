@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.arrays import absolute_changes, block_sums, mean
 from lanewise.functions.calendar import DAYS_PER_WEEK, WEEKS_PER_MONTH
 from lanewise.functions.geo import origin_of
-from lanewise.functions.numbers import percent_gap
+from lanewise.functions.numbers import non_negative, percent_gap
 from lanewise.operators.panel import series_keys
 from lanewise.runtime import with_computed
 from lanewise.sources.schemas import METRICS

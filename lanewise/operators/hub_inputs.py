@@ -121,7 +121,8 @@ def with_capacity(totals: DataFrame, planning: Scenarios = Planning(), decimals:
     """
     litres = "total_demand / max_hubs * slack * 1000"
     needed = litres if decimals is None else f"round({litres}, {decimals})"
-    return _with_settings(totals, planning).selectExpr("*", f"greatest(least_capacity, ceil({needed}) / 1000) AS capacity")
+    capacity = f"greatest(least_capacity, ceil({needed}) / 1000) AS capacity"
+    return _with_settings(totals, planning).selectExpr("*", capacity)
 
 
 def planning_problems(months: DataFrame, costs: DataFrame) -> DataFrame:

@@ -156,7 +156,8 @@ class HubSearch:
             least_bound=F.expr(f"least_bound - {_ROUNDING} * abs(revenue)"),
             revenue=F.expr(f"revenue - {_ROUNDING} * abs(revenue)"),
             plan=F.expr(
-                """struct(first_fixed + first_transport AS total_cost, transform(first_sites, n -> sites[n].site) AS hubs,
+                """struct(first_fixed + first_transport AS total_cost,
+                    transform(first_sites, n -> sites[n].site) AS hubs,
                     first_transport AS transport_cost, first_fixed AS fixed_cost)"""
             ),
             sites=F.expr(
@@ -167,7 +168,8 @@ class HubSearch:
 
     def _shards(self, problems: DataFrame) -> DataFrame:
         n_sets = "pow(size(sites), max_hubs) / factorial(least(max_hubs, 20))"
-        counted = problems.selectExpr("*", f"int(ceil(least({n_sets} / {SETS_PER_SHARD}, pow(size(sites), 2)))) AS n_shards")
+        n_shards = f"int(ceil(least({n_sets} / {SETS_PER_SHARD}, pow(size(sites), 2))))"
+        counted = problems.selectExpr("*", f"{n_shards} AS n_shards")
         shards = counted.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
         return shards.repartition(self._n_tasks, *self._keys, "shard")
 
@@ -181,7 +183,8 @@ class HubSearch:
         sets = firsts.selectExpr("*", "1 AS n_hubs", *(f"sites[site_1].{cost} AS {cost}" for cost in costs))
         for size, (last, added) in enumerate(pairwise(self._sites), start=1):
             furthest = f"if(n_hubs = {size} AND n_hubs < max_hubs, size(sites) - 1, {last})"
-            grown = sets.where(promising.format(last=last)).selectExpr("*", f"explode(sequence({last}, {furthest})) AS {added}")
+            hopeful = sets.where(promising.format(last=last))
+            grown = hopeful.selectExpr("*", f"explode(sequence({last}, {furthest})) AS {added}")
             sets = grown.where("pmod(hash(site_1, site_2), n_shards) = shard" if size == 1 else "true").selectExpr(
                 f"* EXCEPT (n_hubs, {', '.join(costs)})",
                 f"n_hubs + int({added} > {last}) AS n_hubs",
@@ -202,10 +205,10 @@ class HubSearch:
         n_more = "if(sites[{last}].net_cost < 0, max_hubs, greatest(min_hubs, n_hubs)) - n_hubs"
         sets = self._grow_sets(shards, f"revenue + net_cost + ({n_more}) * sites[{{last}}].net_cost <= {ceiling}")
         service = f"transform(demand, (volume, n) -> volume * {self._cheapest_lane('n')})"
-        bound = F.expr(f"greatest(revenue + net_cost, aggregate({service}, fixed_cost, (so_far, cost) -> so_far + cost))")
-        return with_computed(sets.where(f"revenue + net_cost <= {ceiling}"), lower_bound=bound).where(
-            f"lower_bound <= {ceiling}"
-        )
+        uncapacitated = f"aggregate({service}, fixed_cost, (so_far, cost) -> so_far + cost)"
+        bound = F.expr(f"greatest(revenue + net_cost, {uncapacitated})")
+        bounded = with_computed(sets.where(f"revenue + net_cost <= {ceiling}"), lower_bound=bound)
+        return bounded.where(f"lower_bound <= {ceiling}")
 
     def _priced(self, sets: DataFrame) -> DataFrame:
         """Replace each set's ``plan``, a struct that sorts by total cost, by the set's own if that is better."""

@@ -66,7 +66,8 @@ _PLAN = ["status", "capacity", "opened_hubs", "n_hubs", "transport_cost", "fixed
 
 
 def _future_paths(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    return read_table(spark, data_dir, "forecast_paths").where(F.col("model_name") == model_name).where("split_name = 'future'")
+    paths = read_table(spark, data_dir, "forecast_paths")
+    return paths.where((paths.model_name == model_name) & (paths.split_name == "future"))
 
 
 def period_demand(spark: SparkSession, data_dir: str, model_name: str = PLANNING_MODEL) -> DataFrame:
@@ -137,7 +138,8 @@ def plan_hub_scenarios(
     """Plan every network and month under several named settings in one search, and write the plans with them."""
     found = HubSearch(read_problems(spark, data_dir, scenarios, model_name)).optimal_plans()
     plans = materialize(found.select("scenario", *_MONTH, *_PLAN))
-    settings = F.coalesce(*(F.when(plans.scenario == name, F.struct(*own.columns())) for name, own in scenarios.items()))
+    by_name = (F.when(plans.scenario == name, F.struct(*own.columns())) for name, own in scenarios.items())
+    settings = F.coalesce(*by_name)
     write_csv(plans.select("*", F.inline(F.array(settings))), output_folder(spark, output_dir), "scenario_plans")
     return plans
 
@@ -182,8 +184,11 @@ def backtest_hub_plans(spark: SparkSession, data_dir: str, planning: Planning =
     planned = plans.where("month_idx = 1").selectExpr(
         *keys, "total_demand AS forecast_total", "opened_hubs AS hubs", "total_cost AS planned_cost", "fixed_cost"
     )
-    hindsight = plans.where("month_idx = 2").selectExpr(*keys, "total_demand AS actual_total", "total_cost AS hindsight_cost")
-    realised = with_flows(problems.where("month_idx = 2"), planned).selectExpr(*keys, "fixed_cost + transport_cost AS realised_cost")
+    hindsight = plans.where("month_idx = 2").selectExpr(
+        *keys, "total_demand AS actual_total", "total_cost AS hindsight_cost"
+    )
+    served = with_flows(problems.where("month_idx = 2"), planned)
+    realised = served.selectExpr(*keys, "fixed_cost + transport_cost AS realised_cost")
     costs = ("planned_cost", "hindsight_cost", "realised_cost", "realised_cost - hindsight_cost AS regret")
     compared = planned.join(hindsight, keys).join(realised, keys, "left")
     return compared.selectExpr(

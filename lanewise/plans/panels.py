@@ -43,7 +43,9 @@ __all__ = [
 _PANEL_COLUMNS = ("unique_id", "ds", "y")
 
 
-def read_panel(spark: SparkSession, path: str, required: Sequence[str] = _PANEL_COLUMNS, typed: bool = True) -> DataFrame:
+def read_panel(
+    spark: SparkSession, path: str, required: Sequence[str] = _PANEL_COLUMNS, typed: bool = True
+) -> DataFrame:
     """Read a panel CSV with its types, or as text; an absent column or a file without rows is an error."""
     panel = read_csv(spark, path, TABLES["route_panel"] if typed else None, required)
     if panel.isEmpty():
@@ -147,4 +149,5 @@ def split_panel_by_position(
     parts = {f"{stem}_{name}": _one_split(splits, name).drop(ROW_ID) for name in SPLITS}
     run_together(spark, *(partial(write_csv, rows, folder or ".", name, order) for name, rows in parts.items()))
     types = {field.name: field.dataType for field in TABLES[typed_as]} if typed_as else {}
-    return splits.drop(ROW_ID).withColumns({name: F.col(name).try_cast(types[name]) for name in types.keys() & panel.columns})
+    casts = {name: F.col(name).try_cast(types[name]) for name in panel.columns if name in types}
+    return splits.drop(ROW_ID).withColumns(casts)

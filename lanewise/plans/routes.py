@@ -127,7 +127,9 @@ def _write_backtest(windows: DataFrame, forecaster: Forecaster, folder: str, mod
     return steps
 
 
-def _write_future(windows: DataFrame, forecaster: Forecaster, folder: str, model_name: str, on_sundays: bool = False) -> DataFrame:
+def _write_future(
+    windows: DataFrame, forecaster: Forecaster, folder: str, model_name: str, on_sundays: bool = False
+) -> DataFrame:
     future = materialize(future_rows(forecaster(windows), on_sundays))
     write_csv(future, folder, f"{model_name}_future")
     return future
@@ -185,12 +187,16 @@ def route_model_scoring(
 
 def _by_model(forecasters: Mapping[str, Forecaster], windows: DataFrame) -> DataFrame:
     """The windows once for each forecaster, with its ``forecast`` and its ``model_name``."""
-    runs = (_named(forecaster(windows).select(*windows.columns, "forecast"), name) for name, forecaster in forecasters.items())
+    kept = (*windows.columns, "forecast")
+    runs = (_named(forecaster(windows).select(*kept), name) for name, forecaster in forecasters.items())
     return reduce(DataFrame.unionByName, runs)
 
 
 def splits_to_accuracy_report(
-    spark: SparkSession, splits_dir: str, output_dir: str | None = None, forecasters: Mapping[str, Forecaster] = BASELINES
+    spark: SparkSession,
+    splits_dir: str,
+    output_dir: str | None = None,
+    forecasters: Mapping[str, Forecaster] = BASELINES,
 ) -> DataFrame:
     """Backtest forecasters on written train, val and test files, and report their accuracy overall and by origin."""
     series = pack_splits(read_splits(spark, splits_dir, search=True)).where("n_train + n_val > 0 AND n_test > 0")

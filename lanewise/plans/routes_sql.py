@@ -106,7 +106,8 @@ TREND_LINE_ROUTES = f"""
 SELECT network_id, unique_id, split_name, week_idx, last_ds + 7 * week_idx AS ds, (week_idx - 1) // 4 + 1 AS month_idx,
     y_true, greatest(level + slope * week_idx, 0) AS yhat
 FROM (
-    SELECT *, step AS week_idx, y AS y_true FROM ({_ACTUALS}) JOIN ({lines_through(_HISTORY)}) USING (network_id, unique_id)
+    SELECT *, step AS week_idx, y AS y_true
+    FROM ({_ACTUALS}) JOIN ({lines_through(_HISTORY)}) USING (network_id, unique_id)
     UNION ALL BY NAME
     SELECT *, 'future' AS split_name, unnest(range(1, 25))::INT AS week_idx FROM ({lines_through(DENSE_SPLITS)})
 )"""
@@ -119,7 +120,8 @@ WITH weeks AS MATERIALIZED ({DENSE_SPLITS}), cut_offs AS (
     FROM weeks JOIN cut_offs USING (network_id, unique_id)
 ), steps AS (
     SELECT *, (ds - cut_off) // 7 AS step, unnest(['line', 'seasonal_naive']) AS model_name
-    FROM paired JOIN ({lines_through("FROM paired WHERE ds <= cut_off", "cut_off")}) USING (network_id, unique_id, cut_off)
+    FROM paired JOIN ({lines_through("FROM paired WHERE ds <= cut_off", "cut_off")})
+        USING (network_id, unique_id, cut_off)
     WHERE ds - cut_off BETWEEN 7 AND 168
 ), blocks AS (
     SELECT network_id, model_name, ((step - 1) // 4 + 1)::INT AS month_idx, sum(y) AS a,

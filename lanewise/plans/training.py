@@ -118,7 +118,8 @@ def add_peak_spikes(
         raise ValueError("Spikes need a period of at least one step")
     periodic = read_records(spark, data_dir).withColumn("period", by_frequency(periods, F.col("freq")))
     spikes = ("kind", "ramp", "centres", "height", "inverted", "spiked_values")
-    return with_peak_spikes(periodic, Draws(seed, "series_id"), upright).select("series_id", "n_values", "period", "peak", *spikes)
+    spiked = with_peak_spikes(periodic, Draws(seed, "series_id"), upright)
+    return spiked.select("series_id", "n_values", "period", "peak", *spikes)
 
 
 def mixup_series(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -187,7 +188,8 @@ def _train(spark: SparkSession, data_dir: str, settings: TrainingSettings, folde
 
     epochs = list(train_in_epochs(spark, histories, f"{folder}/progress", settings))
     epochs[-1].save(spark, f"{folder}/{MODEL_FILE}")
-    return Regression.load(spark, f"{folder}/{MODEL_FILE}"), validate(epochs, tiled_windows(histories(0, held_out=True)))
+    held_out = tiled_windows(histories(0, held_out=True))
+    return Regression.load(spark, f"{folder}/{MODEL_FILE}"), validate(epochs, held_out)
 
 
 def train_global_forecaster(spark: SparkSession, data_dir: str, settings_file: str | None = None) -> DataFrame:
@@ -227,7 +229,8 @@ def train_augmented_forecaster(spark: SparkSession, data_dir: str, settings_file
     scored = []
     for epoch, fitted in enumerate(train_in_epochs(spark, examples, f"{folder}/progress", settings), start=1):
         scores = series_scores(fitted.forecast(benchmark))
-        scored.append(materialize(scores.selectExpr(f"{epoch} AS epoch", "series_id", "dataset", "forecast AS yhat", *METRICS)))
+        kept = scores.selectExpr(f"{epoch} AS epoch", "series_id", "dataset", "forecast AS yhat", *METRICS)
+        scored.append(materialize(kept))
         write_csv(mean_scores(scored[-1], ["epoch", "dataset"]), folder, f"benchmark_scores_epoch_{epoch}")
     fitted.save(spark, f"{folder}/{MODEL_FILE}")
     return reduce(DataFrame.union, scored)

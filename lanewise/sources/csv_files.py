@@ -41,7 +41,9 @@ def read_header(spark: SparkSession, path: str) -> Header:
     raise ValueError(f"{path} is empty")
 
 
-def read_csv(spark: SparkSession, path: str, types: StructType | None = None, required: Sequence[str] = ()) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, types: StructType | None = None, required: Sequence[str] = ()
+) -> DataFrame:
     """Read a CSV file with its columns in file order, typed by ``types`` and otherwise as text.
 
     A large file is read by many tasks, unless its quoted cells hold line breaks.

@@ -46,7 +46,9 @@ class TrainingSettings:
         return {name: value for name, value in asdict(self).items() if name not in ("output_dir", "version", "epochs")}
 
 
-def load_settings(spark: SparkSession, path: str | None, defaults: TrainingSettings = TrainingSettings()) -> TrainingSettings:
+def load_settings(
+    spark: SparkSession, path: str | None, defaults: TrainingSettings = TrainingSettings()
+) -> TrainingSettings:
     """Read a settings file, in which an unknown name is an error; what it leaves out comes from ``defaults``."""
     if path is None:
         return defaults

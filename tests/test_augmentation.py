@@ -262,7 +262,8 @@ def test_a_long_recipe_is_one_series_however_it_is_chunked(spark, monkeypatch, t
 
 def test_augmented_windows_cover_every_value_in_full_batches(spark):
     lengths = {n: 40 + 37 * n for n in range(60)}
-    recipes = make_frame(spark, TABLES["series_recipes"], [recipe(n, "daily", size, "sum") for n, size in lengths.items()])
+    rows = [recipe(n, "daily", size, "sum") for n, size in lengths.items()]
+    recipes = make_frame(spark, TABLES["series_recipes"], rows)
     records = materialize(recipe_records(recipes))
     originals, covered = dict(rows_of(records, "recipe_id", "target_values")), defaultdict(set)
     windows = augmented_windows(records, "recipe_id", Augmentation(0, 0, 0, 0, 0), seed=1).collect()
@@ -278,7 +279,7 @@ def test_augmented_windows_cover_every_value_in_full_batches(spark):
 @pytest.mark.parametrize("upright", ["multiply", "add"])
 def test_peak_spikes(spark, data_dir, series, upright):
     rows = training.add_peak_spikes(spark, data_dir, upright=upright).collect()
-    frequencies = dict(zip(*pq.read_table(f"{data_dir}/series_records.parquet").select(["series_id", "freq"]).to_pydict().values()))
+    frequencies = dict(rows_of(read_table(spark, data_dir, "series_records"), "series_id", "freq"))
     periods = {key: training.PEAK_PERIODS.get(freq, math.inf) for key, freq in frequencies.items()}
     assert sorted(row.series_id for row in rows) == sorted(key for key in periods if periods[key] < len(series[key]))
     for row in rows:
@@ -291,6 +292,7 @@ def test_peak_spikes(spark, data_dir, series, upright):
             for place in range(max(centre - row.ramp + 1, 0), min(centre + row.ramp, len(values))):
                 mask[place] = 1 + row.height * (row.ramp - abs(place - centre))
         mask = np.roll(mask, row.peak - period) * (-1 if row.inverted else 1)
-        assert_values(row.spiked_values, values + mask + 1 if row.inverted == (upright == "multiply") else values * mask)
+        is_added = row.inverted == (upright == "multiply")
+        assert_values(row.spiked_values, values + mask + 1 if is_added else values * mask)
     assert_odds([row.kind for row in rows], augment.PEAK_SPIKE_KINDS)
     assert_odds([range_of(row.height, augment.SPIKE_HEIGHTS) for row in rows], augment.SPIKE_HEIGHTS)

@@ -15,7 +15,7 @@ from lanewise.sources import files
 from lanewise.sources.schemas import TABLES
 from lanewise.streaming import jobs
 from lanewise.streaming.arrivals import read_arrivals, start_merging
-from tests.support import TINY_SPLITS, task_count_of, arrow_table, assert_matches_sql, rows_of, write_tables
+from tests.support import TINY_SPLITS, arrow_table, assert_matches_sql, rows_of, task_count_of, write_tables
 
 WEEK = [date(2018, 7, 30) + timedelta(weeks=n) for n in range(12)]
 
@@ -117,8 +117,8 @@ def test_csv_deliveries_are_read_too(spark, tmp_path):
     assert rows_of(stats) == [(1, "04_31", WEEK[0], WEEK[0], 1, 1.5, 1.0)]
 
 
-@pytest.mark.parametrize(("file_format", "cell", "is_split"), [("csv", "04_31", True), ("multi_line_csv", "04\n31", False)])
-def test_a_csv_delivery_is_split_unless_it_is_declared_multi_line(spark, tmp_path, configure, file_format, cell, is_split):
+@pytest.mark.parametrize(("file_format", "cell"), [("csv", "04_31"), ("multi_line_csv", "04\n31")])
+def test_a_csv_delivery_is_split_unless_it_is_declared_multi_line(spark, tmp_path, configure, file_format, cell):
     configure(TINY_SPLITS)
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox/large.csv").write_text("network_id,unique_id,ds,y,total_items\n" + f'1,"{cell}",,1,1\n' * 999)
@@ -129,7 +129,7 @@ def test_a_csv_delivery_is_split_unless_it_is_declared_multi_line(spark, tmp_pat
 
     stream = read_arrivals(spark, str(tmp_path / "inbox"), "route_panel", file_format)
     start_merging(stream, inspect, str(tmp_path), every=None).awaitTermination()
-    assert seen == [([(cell, 999)], is_split)]
+    assert seen == [([(cell, 999)], file_format == "csv")]
 
 
 def test_a_repeated_or_interrupted_merge_counts_no_line_twice(spark, stop_once, tmp_path):

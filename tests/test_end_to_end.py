@@ -109,7 +109,8 @@ def test_single_csv_files_are_read_by_several_tasks(spark, shop, tmp_path, confi
         scans.clear()
         job(spark, *map(str, arguments))
         assert min(task_count_of(frame) for frame in scans if frame.inputFiles()[0].endswith(f"{table}.csv")) > 1
-    assert read_written_csv(tmp_path / "clean/order_reviews.csv") == [{"review_id": "r1", "review_comment_message": "two\nlines"}]
+    [review] = read_written_csv(tmp_path / "clean/order_reviews.csv")
+    assert review == {"review_id": "r1", "review_comment_message": "two\nlines"}
 
 
 def test_regions_and_the_panel_are_written_in_order(spark, shop, tmp_path):

@@ -143,8 +143,12 @@ def test_every_hub_limit_is_solved(spark, networks, problems):
 
 @pytest.mark.parametrize(
     ("budget", "statuses"),
-    [(SearchBudget(), {"optimal"}), (SearchBudget(max_rounds=3, sets_per_round=1), {"optimal", "feasible"})],
-    ids=["ample", "tight"],
+    [
+        (SearchBudget(), {"optimal"}),
+        (SearchBudget(max_rounds=3, sets_per_round=1), {"optimal"}),
+        (SearchBudget(max_rounds=1), {"optimal", "feasible"}),
+    ],
+    ids=["ample", "tight", "one round"],
 )
 def test_budgeted_bounds_enclose_the_optimum(spark, networks, problems, optima, budget, statuses):
     plans = by_month(hubs.plan_hubs_budgeted(spark, networks, budget=budget))
@@ -210,7 +214,8 @@ def test_both_solvers_are_compared_in_one_file(spark, networks, optima, tmp_path
 
 
 def test_each_scenario_is_solved_under_its_own_settings(spark, networks, problems, tmp_path):
-    found = {row[:3]: row[3:] for row in rows_of(hubs.plan_hub_scenarios(spark, networks, str(tmp_path)), *SCENARIO_COSTS)}
+    plans = hubs.plan_hub_scenarios(spark, networks, str(tmp_path))
+    found = {row[:3]: row[3:] for row in rows_of(plans, *SCENARIO_COSTS)}
     expected = {}
     for (name, own), (month, problem) in product(hubs.SCENARIOS.items(), problems.items()):
         capacity = max(own.least_capacity, math.ceil(problem.demand.sum() / own.max_hubs * own.slack * 1000) / 1000)
@@ -218,7 +223,8 @@ def test_each_scenario_is_solved_under_its_own_settings(spark, networks, problem
         least = brute_force.least_total_cost(problem.demand.values, costs, fixed, capacity, own.max_hubs)
         expected[name, *month] = (capacity, about(least))
     assert found == expected
-    written = {(row["scenario"], row["rate"], row["max_hubs"]) for row in read_written_csv(tmp_path / "scenario_plans.csv")}
+    records = read_written_csv(tmp_path / "scenario_plans.csv")
+    written = {(row["scenario"], row["rate"], row["max_hubs"]) for row in records}
     assert written > {("cheap_freight", "2.0", "4"), ("three_hubs", "6.0", "3")} and len(written) == 4
 
     alone = hubs.plan_hubs(spark, networks, planning=Planning(opening_cost=5000, least_capacity=50))
@@ -236,7 +242,9 @@ def test_a_wrong_forecast_is_priced_against_hindsight(spark, tmp_path):
         geolocation=[(1, "11000", "0", "0"), (2, "12000", "0", str(math.degrees(100 / 6371)))],
         route_panel=[(size, route, day, size * y) for size in (1, 2) for route, y in actual for day in weeks_back(32)],
         forecast_paths=[
-            (size, route, name, "test", 0, [y] * 4) for size in (1, 2) for name, own in lanes.items() for route, y in own
+            (size, route, name, "test", 0, [y] * 4)
+            for size, name in product((1, 2), lanes)
+            for route, y in lanes[name]
         ],
     )
     found = {row[:2]: (row[4], row[2:4] + row[5:]) for row in rows_of(hubs.backtest_hub_plans(spark, folder))}
@@ -257,7 +265,8 @@ def lopsided(spark):
     costs = 6 * np.linalg.norm(places[:24, None] - places, axis=2)
     wanted = [(1, 1, f"{end:02}", volume) for end, volume in enumerate(demand.tolist())]
     lanes = [(1, f"{site:02}", f"{end:02}", float(cost), 500.0) for (site, end), cost in np.ndenumerate(costs)]
-    problem = planning_problems(with_capacity(monthly_totals(make_frame(spark, DEMAND, wanted))), make_frame(spark, LANES, lanes))
+    months = with_capacity(monthly_totals(make_frame(spark, DEMAND, wanted)))
+    problem = planning_problems(months, make_frame(spark, LANES, lanes))
     sets = costs[list(combinations(range(24), 4))]
     limits = np.full(len(sets), problem.first().capacity), np.full(len(sets), np.inf)
     return problem, 2000 + (cheapest_flows(np.tile(demand, (len(sets), 1)), sets, *limits) * sets).sum(axis=(1, 2))

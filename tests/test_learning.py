@@ -185,11 +185,13 @@ def test_a_change_anywhere_in_a_history_reaches_the_fit(spark):
     changed = {str(place): np.where(np.arange(2048) == place, 40, values) for place in (-1, 0, 302, 700, 1400, 2047)}
     rows = [(0, name, None, "daily", 24, datetime(2020, 1, 1), series.tolist()) for name, series in changed.items()]
     weights = fit_per_group(make_frame(spark, TABLES["series_records"], rows), "dataset").collect()
-    assert len({tuple(row.weights) for row in weights}) == len(changed) and np.isfinite([row.weights for row in weights]).all()
+    assert len({tuple(row.weights) for row in weights}) == len(changed)
+    assert np.isfinite([row.weights for row in weights]).all()
 
 
 def test_fitted_weights_do_not_depend_on_chunking(spark, tmp_path, monkeypatch):
-    folder = write_tables(tmp_path, series_recipes=[recipe(n, "daily", 250, "product", linear=0.01, w=0.3) for n in range(4)])
+    recipes = [recipe(n, "daily", 250, "product", linear=0.01, w=0.3) for n in range(4)]
+    folder = write_tables(tmp_path, series_recipes=recipes)
     for version in ("whole", "chunked"):
         (tmp_path / "run.json").write_text(json.dumps({"output_dir": str(tmp_path), "version": version, "epochs": 1}))
         training.training_validation(spark, folder, str(tmp_path / "run.json"))
@@ -210,7 +212,8 @@ def test_augmented_training_scores_each_epoch_and_resumes(spark, data_dir, tmp_p
 
     first, resumed = train("full", epochs=1), train("full", epochs=2)
     assert same_rows(first, resumed.where("epoch = 1")) and error_ratio(resumed.where("epoch = 2")) < 0.7
-    means = {row["dataset"]: float(row["mae"]) for row in read_written_csv(tmp_path / "full/benchmark_scores_epoch_2.csv")}
+    written = read_written_csv(tmp_path / "full/benchmark_scores_epoch_2.csv")
+    means = {row["dataset"]: float(row["mae"]) for row in written}
     assert means == pytest.approx(dict(rows_of(resumed.where("epoch = 2").groupBy("dataset").avg("mae"))))
     assert len(list(tmp_path.glob("full/progress/*/model.json"))) == 2 and (tmp_path / "full/model.json").exists()
 

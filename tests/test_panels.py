@@ -172,8 +172,9 @@ def test_unusable_panel_files_are_rejected(spark, tmp_path):
     ids=["hours", "integers", "signed decimals", "nanoseconds", "labels"],
 )
 def test_any_panel_splits_in_time_order_with_its_cells_unchanged(spark, tmp_path, times):
-    rows = [{"unique_id": "a", "ds": time, "y": f"{-place}e0", "total_items": "1.0"} for place, time in enumerate(times)]
-    (tmp_path / "in.csv").write_text("\n".join([",".join(rows[0]), *(",".join(row.values()) for row in reversed(rows))]))
+    rows = [{"unique_id": "a", "ds": time, "y": f"{-n}e0", "total_items": "1.0"} for n, time in enumerate(times)]
+    lines = [",".join(rows[0]), *(",".join(row.values()) for row in reversed(rows))]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
     panels.split_panel_by_position(spark, str(tmp_path / "in.csv"), f"{tmp_path}/out")
     written = [read_written_csv(tmp_path / f"out_{name}.csv") for name in ("train", "val", "test")]
     assert written == [rows[:10], rows[10:11], rows[11:]]

@@ -106,13 +106,14 @@ def test_a_hot_dataset_and_a_hot_network_are_spread_in_stores(spark, configure,
 def test_the_lines_of_an_id_that_a_lookup_repeats_are_spread(spark, configure, monkeypatch):
     configure(NO_HELP_FROM_SPARK)
     monkeypatch.setattr(ordering, "CHUNK_ROWS", 500)
+    order, customer, seller, product = (f"id DIV 99999 AS {n}_id" for n in ("order", "customer", "seller", "product"))
     shop = shop_of(
         spark,
-        order_items=(2, "5 AS freight_value", "0 AS order_id", "0 AS seller_id", "0 AS product_id"),
-        shop_orders=(3, "0 AS order_id", "0 AS customer_id"),
-        shop_customers=(1, "0 AS customer_id", "31000 AS customer_zip_code_prefix"),
-        sellers=(20_000, "0 AS seller_id", "4000 AS seller_zip_code_prefix"),
-        products=(1, "0 AS product_id"),
+        order_items=(2, "5 AS freight_value", order, seller, product),
+        shop_orders=(3, order, customer),
+        shop_customers=(1, customer, "31000 AS customer_zip_code_prefix"),
+        sellers=(20_000, seller, "4000 AS seller_zip_code_prefix"),
+        products=(1, product),
     )
     centres = make_frame(spark, "region_id string, lat double, lng double", [("04", 0.0, 0.0), ("31", 0.0, 1.0)])
     lines, share = rows_and_largest_task_share(line_rates(shop, centres))

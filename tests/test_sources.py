@@ -6,7 +6,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from lanewise.operators.regions import region_centres
 from lanewise.runtime import intermediates, materialize, materialized, run_together, shared_folder

@@ -39,14 +39,15 @@ def folder(tmp_path_factory):
             (1, "set", None, "daily", 3, datetime(2020, 1, 1), [7.0, 2.0, 4.0, 9.0]),
             (2, "set", None, "daily", 3, datetime(2020, 2, 1), [5.0, math.nan]),
         ],
-        run_scores=[(n, name, "multipoint", dataset, "512_8", False, mase) for n, (name, dataset, mase) in enumerate(runs)],
+        run_scores=[(n, name, "multipoint", data, "512_8", False, mase) for n, (name, data, mase) in enumerate(runs)],
         series_recipes=[(1, "monthly", datetime(2021, 1, 31), 3, "sum", None, scale, {"linear": 1.0}, {}, [wave])],
     )
 
 
 def test_cleaning_merges_spellings_and_repeats_before_the_panel_is_built(spark, folder):
     box, crate, their_median = 0.5, 1.5, 1.0
-    assert rows_of(orders.cleaned_weekly_panel(spark, folder)) == [("04_31", date(2018, 1, 1), box + crate + their_median, 2)]
+    panel = rows_of(orders.cleaned_weekly_panel(spark, folder))
+    assert panel == [("04_31", date(2018, 1, 1), box + crate + their_median, 2)]
 
 
 def test_a_line_pays_per_kilometre_and_cubic_metre(spark, folder):
@@ -90,7 +91,8 @@ def test_gaps_are_banded_and_ordered_worst_first(spark, folder):
 
 def test_melting_keeps_partly_scored_datasets(spark, folder):
     both = [(dataset, name, mase) for dataset, pair in SCORES.items() for name, mase in zip(("alder", "birch"), pair)]
-    assert rows_of(rankings.melt_scores(spark, folder), "dataset", "model_name", "mase") == sorted([("alone", "alder", 9), *both])
+    melted = rows_of(rankings.melt_scores(spark, folder), "dataset", "model_name", "mase")
+    assert melted == sorted([("alone", "alder", 9), *both])
 
 
 def test_a_recipe_follows_month_ends_with_its_trend_and_season(spark, folder):
