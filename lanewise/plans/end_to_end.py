@@ -21,7 +21,7 @@ from lanewise.operators.freight import line_rates, typical_rate
 from lanewise.operators.hub_inputs import Planning
 from lanewise.operators.order_lines import CUTOFF, LineLookups
 from lanewise.operators.panel import SPLITS, SplitRule, pack_splits, route_windows
-from lanewise.operators.shop import read_as_written
+from lanewise.operators.shop import Shop, read_as_written
 from lanewise.plans.hubs import plans_for
 from lanewise.plans.orders import read_shop, write_mappings, write_panel, write_regions
 from lanewise.plans.panels import read_panel, read_splits, write_splits
@@ -32,7 +32,7 @@ from lanewise.sources.files import make_way
 from lanewise.sources.schemas import REGIONS
 from lanewise.sources.settings import has_settings, keep_settings
 from lanewise.sources.sinks import write_csv
-from lanewise.sources.tables import read_table
+from lanewise.sources.tables import parsed_once, read_table
 
 __all__ = ["orders_to_hub_plan", "orders_to_splits"]
 
@@ -114,27 +114,28 @@ def orders_to_hub_plan(
     """
     folder = output_folder(spark, processed_dir)
 
-    def forecast_demand() -> DataFrame:
-        splits = orders_to_splits(spark, raw_dir, folder, resume, cutoff, rule)
-        windows = route_windows(pack_splits(splits), FUTURE_WEEKS)
-        # The shop is planned as a single network.
-        future = materialize(future_rows(forecaster(windows)).withColumn("network_id", F.lit(0)))
-        write_csv(future.drop("network_id"), folder, "future_forecast")
-        return future.withColumnRenamed("week_idx", "step")
+    def forecast_demand(shop_dir: str) -> None:
+        splits = orders_to_splits(spark, shop_dir, folder, resume, cutoff, rule)
+        write_csv(future_rows(forecaster(route_windows(pack_splits(splits), FUTURE_WEEKS))), folder, "future_forecast")
 
-    def write_rate() -> None:
-        rates = line_rates(read_shop(spark, raw_dir).as_written(), read_csv(spark, f"{folder}/regions.csv", REGIONS))
+    def write_rate(shop_dir: str) -> None:
+        rates = line_rates(read_shop(spark, shop_dir).as_written(), read_csv(spark, f"{folder}/regions.csv", REGIONS))
         write_csv(typical_rate(rates), folder, "freight_rate")
 
-    def price_distance() -> float:
+    def price_distance(shop_dir: str) -> float:
         regions = _Stage(["regions"], partial(write_regions, spark, raw_dir, folder), {})
         if planning.rate is not None:
             _run_stages(spark, folder, resume, regions)
             return float(planning.rate)
-        _run_stages(spark, folder, resume, regions, _Stage(["freight_rate"], write_rate, {}))
+        _run_stages(spark, folder, resume, regions, _Stage(["freight_rate"], partial(write_rate, shop_dir), {}))
         return float(read_csv(spark, f"{folder}/freight_rate.csv").first().rate)
 
-    routes, rate = run_together(spark, forecast_demand, price_distance)
+    with intermediates():
+        shop_dir = raw_dir if resume else parsed_once(spark, raw_dir, Shop._fields)
+        _, rate = run_together(spark, partial(forecast_demand, shop_dir), partial(price_distance, shop_dir))
+    # The shop is planned as a single network. Storing its id keeps Spark from folding the joins on it away.
+    future = read_csv(spark, f"{folder}/future_forecast.csv")
+    routes = materialize(future.selectExpr("0 AS network_id", "unique_id", "int(week_idx) AS step", "double(yhat)"))
     found = plans_for(routes, read_csv(spark, f"{folder}/regions.csv", REGIONS), replace(planning, rate=rate))
     plans = materialize(found.drop("network_id", "max_hubs", "n_priced").withColumn("rate", F.lit(rate)))
     write_csv(plans, folder, "hub_plans", order_by=["month_idx"])

@@ -23,7 +23,7 @@ from lanewise.operators.ordering import repeat_rows, sample_rows
 from lanewise.operators.regions import region_centres, region_mapping, region_nodes
 from lanewise.operators.shop import Shop, read_as_written
 from lanewise.plans.cleaning import PARTY_TABLES
-from lanewise.runtime import materialize, output_folder, run_together
+from lanewise.runtime import materialize, materialize_result, output_folder, run_together
 from lanewise.sources.sinks import write_csv
 from lanewise.sources.tables import read_table
 
@@ -150,16 +150,16 @@ def trimmed_freight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freight_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the typical freight rate: the exact median of all lines but the extreme twentieths."""
-    return typical_rate(_rates(spark, data_dir))
+    return materialize_result(lambda: typical_rate(_rates(spark, data_dir)))
 
 
 def freight_rate_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate the freight rate and its trimming limits from one sketch, within ``rank_error``."""
-    return approximate_rate(_rates(spark, data_dir), rank_error)
+    return materialize_result(lambda: approximate_rate(_rates(spark, data_dir), rank_error))
 
 
 def freight_line_sample(spark: SparkSession, data_dir: str, size: int = 200_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a repeatable, uniform sample of priced order lines for closer study."""
     # Distance and rate follow from these columns, but their last digits vary with the order of sums.
     identity = (*_LINE_COLUMNS, "freight_value", "item_volume_m3")
-    return sample_rows(line_freight_rates(spark, data_dir), size, identity, seed)
+    return materialize_result(lambda: sample_rows(line_freight_rates(spark, data_dir), size, identity, seed))

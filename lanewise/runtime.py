@@ -7,9 +7,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
+from functools import cache, partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -49,21 +49,26 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return folder
 
 
-def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``frame`` once into a shared Parquet table and read it back.
-
-    Unlike a cache, the table outlives lost executors, so everything downstream sees the same rows.
-    It is removed when the enclosing ``intermediates`` block ends, or else with the application.
-    """
-    spark = frame.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a shared folder that lasts as long as the enclosing ``intermediates`` block, or else the application."""
     folder = shared_folder(spark, "intermediate")
     system, path = files.locate(spark, folder)
+    system.mkdirs(path)
     if cleanup := _cleanup.get(None):
         cleanup.callback(system.delete, path, True)
-    frame.write.parquet(folder, partitionBy=list(partition_by))
-    if not cleanup:
+    else:
         system.deleteOnExit(path)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return folder
+
+
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in a ``scratch_folder``, and read it back.
+
+    Unlike a cache, the table outlives lost executors, so everything downstream sees the same rows.
+    """
+    path = f"{scratch_folder(frame.sparkSession)}/table"
+    frame.write.parquet(path, partitionBy=list(partition_by))
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
@@ -78,13 +83,23 @@ def intermediates() -> Iterator[ExitStack]:
 
 
 @contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` one table for the length of a block, which may make others that outlast it."""
+def _built(build: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+    """The result of ``build`` for the length of a block, after which the tables behind it are removed."""
     with intermediates() as cleanup:
-        stored = materialize(frame)
-        own_cleanup = cleanup.pop_all()
-    with own_cleanup:
-        yield stored
+        frame, postponed = build(), cleanup.pop_all()
+    with postponed:
+        yield frame
+
+
+def materialized(frame: DataFrame) -> AbstractContextManager[DataFrame]:
+    """``materialize`` one table for the length of a block, which may make others that outlast it."""
+    return _built(partial(materialize, frame))
+
+
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the small result of ``build``, and remove the large tables that it stored on the way."""
+    with _built(build) as frame:
+        return materialize(frame)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

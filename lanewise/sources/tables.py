@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lanewise.runtime import run_together, scratch_folder
 from lanewise.sources import files
 from lanewise.sources.csv_files import read_csv
 from lanewise.sources.schemas import LINE_NUMBER, TABLES
@@ -36,6 +39,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return spread_if_small(table, path) if spread else table
 
 
+def parsed_once(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A data folder for a job that scans these tables many times: a Parquet copy if all are CSV, else the same."""
+    if any(files.exists(spark, f"{data_dir}/{name}.parquet") for name in names):
+        return data_dir
+    folder = scratch_folder(spark)
+
+    def convert(name: str) -> None:
+        read_table(spark, data_dir, name).write.parquet(f"{folder}/{name}.parquet")
+
+    run_together(spark, *(partial(convert, name) for name in names))
+    return folder
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read the declared columns. One that the files lack is an error, where Spark would read it as null."""
     table = spark.read.schema(schema).parquet(path)
