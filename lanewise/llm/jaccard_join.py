@@ -9,6 +9,7 @@ large bucket is cut into blocks, and each pair of blocks is a tile that any task
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby, islice
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ from lanewise.llm.components import connect
 from lanewise.llm.minhash import Banding
 from lanewise.llm.texts import over_texts
 from lanewise.operators.joins import Lookup, join_lookups
-from lanewise.runtime import materialize, materialized, task_count
+from lanewise.runtime import materialize, materialize_result, task_count
 
 BLOCK_TEXTS = 400
 BLOCK_BYTES = 1 << 22
@@ -117,22 +118,28 @@ def _verify(tile: pa.RecordBatch, banding: Banding) -> np.ndarray:
     return np.column_stack([nodes, n_links, nodes[_least_connected(linked)]])[n_links > 0]
 
 
-def _classify(docs: DataFrame, key: str, text: str, banding: Banding, block_texts: int) -> _Classes:
+def _link(texts: DataFrame, signatures: DataFrame, banding: Banding, block_texts: int) -> DataFrame:
+    """Per distinct text: its least ``id``, its ``digest``, the ``root`` of its class and a copy's ``n_links``."""
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (_verify(tile, banding) for tile in _runs(batches, "tile"))
         while some := list(islice(found, _TILES_PER_BATCH)):
             yield pa.record_batch(list(np.concatenate(some).T), names=["node", "n_links", "root"])
 
+    folded = signatures.groupBy("digest", "n_bytes", "bands").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    nodes = materialize(folded.withColumn("node", F.monotonically_increasing_id()))
+    tiles = _tiles(texts, nodes, block_texts)
+    links = materialize(tiles.mapInArrow(verify, "node bigint, n_links bigint, root bigint"))
+    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    rooted = nodes.join(connect(links.where("root < node")), "node", "left").join(counts, "node", "left")
+    n_links = "copies - 1 + coalesce(n_links, 0) AS n_links"
+    return rooted.selectExpr("id", "digest", "coalesce(root, node) AS root", n_links)
+
+
+def _classify(docs: DataFrame, key: str, text: str, banding: Banding, block_texts: int) -> _Classes:
     texts = docs.select(F.col(key).alias("id"), _digest(text).alias("digest"), F.col(text).alias("text"))
     rows = materialize(_signatures(texts, banding))
-    folded = rows.groupBy("digest", "n_bytes", "bands").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    with materialized(folded.withColumn("node", F.monotonically_increasing_id())) as nodes:
-        found = _tiles(texts, nodes, block_texts).mapInArrow(verify, "node bigint, n_links bigint, root bigint")
-        with materialized(found) as links:
-            counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-            rooted = nodes.join(connect(links.where("root < node")), "node", "left").join(counts, "node", "left")
-            n_links = "copies - 1 + coalesce(n_links, 0) AS n_links"
-            rooted = materialize(rooted.selectExpr("id", "digest", "coalesce(root, node) AS root", n_links))
+    rooted = materialize_result(partial(_link, texts, rows, banding, block_texts))
     firsts = rooted.groupBy("root").agg(F.min(F.struct(F.isnull("id"), "id", "digest")).alias("first"))
     return _Classes(rows.select("id", "digest"), join_lookups(rooted.drop("id"), Lookup(firsts, ["root"])))
 

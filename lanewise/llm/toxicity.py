@@ -26,7 +26,6 @@ from lanewise.runtime import materialized, task_count
 TOXIC_FROM = 0.5
 
 _STEM_BYTES = range(4, 9)
-_MAX_CANDIDATES = 20_000
 # A term enters the lexicon if it raises the log-likelihood of the labels by this much beyond what
 # the others explain, or if it is in so many toxic examples, and so rarely in clean ones, that it is no accident.
 _LEAST_GAIN = 4.0
@@ -56,7 +55,7 @@ def _hits(texts: Texts, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[places >= 0], places[places >= 0]
 
 
-def _candidates(examples: DataFrame) -> np.ndarray:
+def _candidates(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The terms that occur in several toxic examples, and at least as often in those as in others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,10 +67,10 @@ def _candidates(examples: DataFrame) -> np.ndarray:
                     terms, n_texts = np.unique(terms[once], return_counts=True)
                     yield pa.record_batch({"term": terms, "n_toxic": n_texts * is_toxic, "n_all": n_texts})
 
-    partial = examples.mapInArrow(count, "term bigint, n_toxic bigint, n_all bigint")
-    counts = partial.groupBy("term").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_all").alias("n_all"))
+    per_slice = examples.mapInArrow(count, "term bigint, n_toxic bigint, n_all bigint")
+    counts = per_slice.groupBy("term").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_all").alias("n_all"))
     likely = counts.where("n_toxic >= 2 AND 2 * n_toxic >= n_all")
-    best = likely.orderBy(F.expr("pow(n_toxic, 3) / pow(n_all, 2)").desc(), "term").limit(_MAX_CANDIDATES)
+    best = likely.orderBy(F.expr("pow(n_toxic, 3) / pow(n_all, 2)").desc(), "term").limit(max_terms)
     return np.array([row.term for row in best.collect()], np.int64)
 
 
@@ -90,8 +89,9 @@ def _occurrence_table(examples: DataFrame, candidates: np.ndarray) -> pa.Table:
     table = described.select("ticket", "toxic", "about.*").toArrow().sort_by("ticket")
     bands = table["bands"].combine_chunks()
     rows = bands.value_parent_indices().to_numpy()
-    _, first, same = np.unique(bands.flatten().to_numpy() ^ table["toxic"].to_numpy()[rows], True, True)
-    return table.filter(np.bincount(rows, rows[first][same] < rows, len(table)) == 0)
+    buckets = np.unique_all(bands.flatten().to_numpy() ^ table["toxic"].to_numpy()[rows])
+    first_in_bucket = rows[buckets.indices][buckets.inverse_indices]
+    return table.filter(np.bincount(rows, first_in_bucket < rows, len(table)) == 0)
 
 
 def _fit_noisy_or(table: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
@@ -103,7 +103,7 @@ def _fit_noisy_or(table: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
     toxic, found = table["toxic"].to_numpy(), table["found"].combine_chunks()
     rows = found.value_parent_indices().to_numpy()
     terms, counts = (field.to_numpy() for field in found.flatten().flatten())
-    # Every term is taken to have occurred once more in a clean text, so that few sightings give little strength.
+    # Half a sighting in a clean text is added for every term, so that few sightings give little strength.
     in_clean = np.bincount(terms, counts * ~toxic[rows], n_terms) + 0.5
     rows, terms, counts = (values[toxic[rows]] for values in (rows, terms, counts))
     by_term = np.split(np.argsort(terms, kind="stable"), bounds_of(np.bincount(terms, minlength=n_terms))[1:-1])
@@ -164,12 +164,14 @@ class ToxicityModel:
         text: str = "text",
         label: str = "toxic",
         max_examples: int = 20_000,
+        max_terms: int = 20_000,
         seed: int = DEFAULT_SEED,
     ) -> ToxicityModel:
         """Fit the character model on all texts, and the lexicon on a random ``max_examples`` labelled ones at most.
 
-        Copies of a text are one example, which is toxic if any is. Null labels and keys teach
-        nothing. Without toxic examples the lexicon is empty and every text scores near 0.
+        The lexicon is chosen from the ``max_terms`` likeliest terms. Copies of a text are one example,
+        which is toxic if any is. Null labels and keys teach nothing. Without toxic examples the
+        lexicon is empty and every text scores near 0.
         """
         restorer = Restorer.fit(docs, text)
         texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -179,7 +181,7 @@ class ToxicityModel:
         words = over_texts(lambda part: restorer.restored_words(part).array, "text", "binary")
         restored = distinct.repartition(task_count(chosen)).select(F.xxhash64("text"), "toxic", words)
         with materialized(restored.toDF("ticket", "toxic", "words")) as examples:
-            candidates = _candidates(examples)
+            candidates = _candidates(examples, max_terms)
             hazards, leak = _fit_noisy_or(_occurrence_table(examples, candidates), len(candidates))
         return cls(restorer, candidates[hazards > 0], hazards[hazards > 0], leak)
 
