@@ -93,7 +93,8 @@ def test_single_csv_files_are_read_by_several_tasks(spark, shop, tmp_path, confi
     configure({**TINY_SPLITS, "spark.sql.files.maxPartitionBytes": "10000"})
     (raw := tmp_path / "raw").mkdir()
     for name in Shop._fields:
-        pyarrow.csv.write_csv(pq.read_table(f"{shop}/{name}.parquet"), raw / f"{name}.csv")
+        first_items = [("order_item_id", "=", "0")] if name == "order_items" else None
+        pyarrow.csv.write_csv(pq.read_table(f"{shop}/{name}.parquet", filters=first_items), raw / f"{name}.csv")
     (raw / "order_reviews.csv").write_text("review_id,review_comment_message\n" + 'r1,"two\nlines"\n' * 2000)
     panel = (f"{network},04_31,{day},1" for network, day in product(range(20), weeks_back(50)))
     (raw / "route_panel.csv").write_text("\n".join(["network_id,unique_id,ds,y", *panel]))

@@ -150,9 +150,9 @@ def test_route_forecasts_are_not_negative_and_can_be_dated_on_sundays(spark):
 def test_styles_are_compared_on_each_dataset(spark, tmp_path):
     folder = write_tables(tmp_path, series_records=[record(1, [0, 0, 0, 8, 2, 2], 2)])
     errors = dict(rows_of(benchmarks.compare_prediction_styles(spark, folder), "pred_style", "mae"))
-    # Only the last of four members loses a point. It then predicts 0 without the 8, or else 8 / 3.
-    [[lost]] = benchmarks.dropout_ensemble(spark, folder).first().dropped[3:]
-    ensemble = (2 if lost == 3 else 2 / 3) / 4
+    # Two of four members are exact. The others lose a point, and predict 0 without the 8 or else 8 / 3.
+    lost = benchmarks.dropout_ensemble(spark, folder).first().dropped[2:]
+    ensemble = abs(sum((0 if place == 3 else 8 / 3) - 2 for [place] in lost)) / 4
     assert errors == pytest.approx({"multipoint": 0, "direct": 0, "auto_regressive": 0.25, "ensemble": ensemble})
 
 
