@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.context_mixing import ContextMixer
+from lanewise.llm.counting import commonest
 from lanewise.llm.texts import Texts, bounds_of, group_sums, over_texts, slices, struct_of
 from lanewise.runtime import materialize
 
@@ -66,8 +67,8 @@ def score_language(
     the unigram model ``n_tokens`` (words and one end), ``n_known``, ``train_tokens`` and
     ``unigram_log10_probability``, with half a count added to every token.
 
-    The ``n_frequent`` commonest words are looked up in the tasks, and all others by a join, in which
-    no word is then common. That bound changes the plan but not the result. A null or empty text is
+    Up to ``n_frequent`` common words are looked up in the tasks, and all others by a join, in which
+    no word is then hot. That bound changes the plan but not the result. A null or empty text is
     its end token, and repeated rows each count and each come back.
     """
     rows = docs.select(key, text, training.eqNullSafe(True)).toDF("key", "text", "trained_on")
@@ -76,7 +77,7 @@ def score_language(
     vocabulary = materialize(word_counts(learned_from))
     n_words, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     log_total = math.log10(n_words + n_ends + _PSEUDO_COUNT * (n_distinct + bool(n_ends) + 1))
-    frequent = vocabulary.where(F.col("count") >= _least_frequent_count(vocabulary, n_frequent)).toArrow()
+    frequent = commonest(vocabulary, n_frequent).toArrow()
 
     measured = rows.select(
         F.monotonically_increasing_id().alias("row"),
@@ -104,9 +105,3 @@ def score_language(
         F.lit(n_words + n_ends).cast("bigint").alias("train_tokens"),
         (log_counts + math.log10(n_ends + _PSEUDO_COUNT) - n_tokens * log_total).alias("unigram_log10_probability"),
     )
-
-
-def _least_frequent_count(vocabulary: DataFrame, n_frequent: int) -> int:
-    """The least power of two that at most ``n_frequent`` words' counts reach."""
-    by_bits = vocabulary.groupBy(F.length(F.bin("count"))).count().collect()
-    return next(1 << bits for bits in range(63) if sum(n for length, n in by_bits if length > bits) <= n_frequent)
