@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.draws import DEFAULT_SEED, Draws
-from lanewise.runtime import materialized, with_computed
+from lanewise.functions.draws import DEFAULT_SEED
+from lanewise.llm.counting import commonest
+from lanewise.operators.ordering import sample_rows
+from lanewise.runtime import intermediates, materialize, materialized, with_computed
 
 FINDING_COLUMNS = ("path", "before", "value", "after")
 SECRET_FROM = 0.5
@@ -28,7 +30,7 @@ CODE_WORDS = tuple(
 )
 
 _SECRET_NAMES = "pass|password|passwd|passphrase|pwd|secret|token|key|auth|credentials?"
-_CANDIDATE = "|".join(
+_SHAPES = "|".join(
     (
         # What is assigned to a name such as "password".
         rf"""[:=](?<=(?i:{_SECRET_NAMES})["']? {{0,3}}[:=]) {{0,3}}["']?[^\s"',;]{{6,}}+""",
@@ -40,6 +42,8 @@ _CANDIDATE = "|".join(
         r"(?<![\w+/-])(?=[\w+/-]{16})(?!(?:[A-Z]?[a-z]++|[0-9]++)(?![\w+/-]))[\w+/-]++(?:={1,2}+(?![\w\"']))?",
     )
 )
+# One quick look ahead rules out most places before any shape is tried.
+_CANDIDATE = rf"(?=[:=]|[\w+/-]{{10}})(?:{_SHAPES})"
 _LEAD = r"""^[:=] {0,3}["']?"""
 _CONTEXT_CHARS = 40
 _NEIGHBOURS = 2
@@ -47,7 +51,7 @@ _GRAM = 4
 # A word is a cue if it stands by this many labelled findings, and they agree this much.
 _LEAST_CUE_COUNT, _LEAST_CUE_SHARE, _MAX_CUES = 5, 0.8, 500
 
-_CHARACTER_CLASSES = {"lower": "[a-z]", "upper": "[A-Z]", "digit": "[0-9]", "sign": "[^A-Za-z0-9]", "hex": "[0-9A-Fa-f]"}
+_CHARACTER_CLASSES = {"lower": "[a-z]", "upper": "[A-Z]", "digit": "[0-9]", "sign": r"[\W_]", "hex": "[0-9A-Fa-f]"}
 _TRANSITIONS = {
     "letter_digit": "[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])",
     "case_change": "[a-z](?=[A-Z])|[A-Z](?=[a-z])",
@@ -59,29 +63,30 @@ _TRANSITIONS = {
 def propose_findings(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """One row per candidate: ``key``, its ``start`` and ``end`` in code points, and the ``FINDING_COLUMNS``.
 
-    A null or empty text has none, a null path reads as empty, and repeated rows each have their own.
+    Nothing is shuffled. A null or empty text has no candidates, a null path reads as empty, and
+    repeated rows each have their own.
     """
-    rows = docs.select(F.monotonically_increasing_id(), key, F.coalesce(path, F.lit("")), text)
-    rows = with_computed(rows.toDF("row", "key", "path", "text"), found=F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
+    rows = docs.select(key, F.coalesce(path, F.lit("")), text).toDF("key", "path", "text")
+    rows = with_computed(rows, found=F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
     rows = with_computed(rows.where("size(found) > 0"), gaps=F.split("text", _CANDIDATE))
-    around = "posexplode(arrays_zip(gaps, found, slice(gaps, 2, size(found)))) AS (place, around)"
-    matches = rows.selectExpr("row", "key", "path", around).where("around.found IS NOT NULL").selectExpr(
-        "* EXCEPT (around)",
-        "around.found",
-        "length(around.gaps) + length(around.found) AS advance",
-        f"right(around.gaps, {_CONTEXT_CHARS}) AS before",
-        f"left(around.`2`, {_CONTEXT_CHARS}) AS after",
+    # A match ends after all gaps and matches so far. Adding with a doubling stride sums those in n log n steps.
+    ends = """aggregate(
+        transform(sequence(0, int(log2(size(found)))), power -> shiftleft(1, power)),
+        transform(found, (match, n) -> bigint(length(gaps[n]) + length(match))),
+        (sums, stride) -> transform(sums, (own, n) -> own + if(n < stride, 0, sums[n - stride])))"""
+    surroundings = f"right(gaps[n], {_CONTEXT_CHARS}) AS before, left(gaps[n + 1], {_CONTEXT_CHARS}) AS after"
+    matches = with_computed(rows, ends=F.expr(ends)).selectExpr(
+        "key", "path", f"inline(transform(found, (match, n) -> struct(match AS match, ends[n] AS end, {surroundings})))"
     )
-    end = F.sum("advance").over(Window.partitionBy("row").orderBy("place"))
-    placed = matches.withColumns({"value": F.regexp_replace("found", _LEAD, ""), "end": end})
+    placed = matches.withColumn("value", F.regexp_replace("match", _LEAD, ""))
     return placed.select(F.col("key").alias(key), F.expr("end - length(value) AS start"), "end", *FINDING_COLUMNS)
 
 
-def common_words(docs: DataFrame, text: str = "text", n_words: int = 2_000) -> list[str]:
+def common_words(docs: DataFrame, text: str = "text", max_words: int = 3_000) -> list[str]:
     """A dictionary for the corpus: its commonest lower-case words of four letters or more."""
     words = docs.select(F.explode(F.split(text, " ")).alias("word")).where(F.octet_length("word").between(_GRAM, 20))
-    counts = words.groupBy("word").count().where(F.col("word").rlike(r"\A[a-z]+\z"))
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(n_words).collect()]
+    with materialized(words.groupBy("word").count().where(F.col("word").rlike(r"\A[a-z]+\z"))) as counts:
+        return [row.word for row in commonest(counts, max_words).collect()]
 
 
 def _words(text: str) -> Column:
@@ -98,7 +103,8 @@ def _word_lists() -> dict[str, Column]:
 
 def _learn_cues(labelled: DataFrame) -> dict[tuple[str, bool], list[str]]:
     """The words that speak for or against a secret, by where they stand."""
-    lists = F.array(*(F.struct(F.lit(side).alias("side"), words.alias("words")) for side, words in _word_lists().items()))
+    sides = _word_lists().items()
+    lists = F.array(*(F.struct(F.lit(side).alias("side"), words.alias("words")) for side, words in sides))
     sightings = labelled.select("label", F.inline(lists)).select("label", "side", F.explode("words").alias("word"))
     counts = sightings.groupBy("side", "word").agg(F.count("*").alias("count"), F.avg("label").alias("share"))
     telling = counts.where(f"count >= {_LEAST_CUE_COUNT} AND greatest(share, 1 - share) >= {_LEAST_CUE_SHARE}")
@@ -118,13 +124,14 @@ def _features(dictionary: Sequence[str], cues: dict[tuple[str, bool], list[str]]
     def count_among(values: Column, members: list[str]) -> Column:
         return F.size(F.filter(values, lambda item: item.isin(members)))
 
-    shares = {name: F.regexp_count(value, F.lit(part)) / length for name, part in (_CHARACTER_CLASSES | _TRANSITIONS).items()}
+    patterns = _CHARACTER_CLASSES | _TRANSITIONS
+    shares = {name: F.regexp_count(value, F.lit(pattern)) / length for name, pattern in patterns.items()}
     return {
         "length": length,
         **shares,
         "dictionary_coverage": count_among(grams, known) / length,
         "named_as_secret": F.regexp_count(F.array_join(words["before"], " "), F.lit(_SECRET_NAMES)),
-        **{f"{side}_{'for' if sign else 'against'}": count_among(words[side], own) for (side, sign), own in cues.items()},
+        **{f"{side}_cues_{sign:d}": count_among(words[side], own) for (side, sign), own in cues.items()},
     }
 
 
@@ -162,14 +169,16 @@ class SecretForest:
         positive, and every finding stands.
         """
         rows = labelled.select(*FINDING_COLUMNS, F.col(label).cast("double").alias("label")).dropna(subset="label")
-        ticket = Draws(seed, *rows.columns).ticket("secrets")
-        with materialized(rows.distinct().orderBy(ticket).limit(max_examples)) as examples:
+        with intermediates():
+            examples = materialize(sample_rows(materialize(rows.distinct()), max_examples, seed=seed))
             features = _features(dictionary, _learn_cues(examples))
             if examples.select("label").distinct().count() < 2:
                 return cls(features, ["1"])
-            with materialized(examples.withColumns(features).select("label", *features)) as table:
-                vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
-                forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed).fit(vectors)
+            # The bounded sample is stored in one fixed order, since the forest's own draws follow that order.
+            measured = examples.withColumns(features).select("label", *features)
+            table = materialize(measured.repartition(1).sortWithinPartitions(*measured.columns))
+            vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
+            forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed).fit(vectors)
         described = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees)
         return cls(features, [_tree_as_sql(lines, list(features)) for lines in described])
 
