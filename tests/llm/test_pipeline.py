@@ -3,11 +3,12 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lanewise.llm import queries
-from tests.llm.corpus import ODD_DOCS, prose, words_of
+from tests.llm.corpus import ODD_DOCS, by_id, documents, prose, words_of
 from tests.llm.folders import write_corpus
 from tests.support import rows_of
 
@@ -33,5 +34,19 @@ def test_the_packed_text_is_clean_distinct_redacted_and_mixed(spark, tmp_path):
     assert {doc_id for doc_id, _ in ids} >= {n for n in texts if n % 3 == 2 and n % 10}
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_odd_rows_and_extra_columns(spark, tmp_path, name, stage):
+    rows = [(doc_id, text, "one source") for doc_id, text, _ in ODD_DOCS]
+    docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "bigint(NULL) AS n_chars")
+    result = stage(spark, docs, write_corpus(tmp_path))
+    if name == "packing":
+        assert rows_of(result.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
+        return
+    blank_copies = {(9002, "", "one source"), (9003, ODD_DOCS[2][1], "one source")}
+    expected = set(rows) - blank_copies if name == "near_duplicates" else rows
+    assert tuple(result.columns) == corpus_pipeline.DOCUMENT_COLUMNS
+    assert rows_of(result, "doc_id", "text", "source") == sorted(expected, key=by_id)
+
+
 def test_an_empty_corpus_packs_into_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
