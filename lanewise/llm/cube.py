@@ -62,6 +62,7 @@ def land(odds: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np
     odds, units = odds.copy(), undecided(odds)
     roundings = np.array(list(product((0.0, 1.0), repeat=len(units))))
     misses = roundings - odds[units]
+    # An exponential race gives each rounding the chance that independent draws would give it.
     lots = random.exponential(size=len(misses)) / (1 - np.abs(misses)).prod(axis=1)
     costs = (np.abs(total).round(6) for total in (misses.sum(axis=1), misses @ sizes[units]))
     odds[units] = roundings[np.lexsort((lots, *costs))[0]]

@@ -31,6 +31,9 @@ LOOK_ALIKES = {
 _ONLY_WITHIN_WORDS = "!|+#*"
 _SEPARATORS = ".-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 
+# How many look-alikes and gaps may lie between one of them and a real letter.
+_LETTER_REACH = 6
+
 # The channel: what a reading other than the literal one costs, in nats.
 _SUBSTITUTION_COST = 1.0
 _LONG_REPEAT_COST, _DOUBLE_COST = 0.5, 7.0
@@ -148,7 +151,7 @@ class Restorer:
         points = _code_points(texts)
         symbols = self.symbols.take(points, mode="clip")
         # No word has four equal letters in a row, so three are enough to decode.
-        repeats = (points == _before(points)) & (symbols - 1 < _OTHER_LETTER)
+        repeats = (points == _before(points)) & (symbols > _SPACE) & (symbols <= _OTHER_LETTER)
         needed = ~(repeats & _before(repeats) & _before(repeats, 2))
         points, symbols = points[needed], symbols[needed]
         lattice = self._lattice(points, symbols)
@@ -157,7 +160,7 @@ class Restorer:
 
     def _lattice(self, points: np.ndarray, symbols: np.ndarray) -> _Lattice:
         """The readings wherever there is a choice, and for as long after it as the model remembers."""
-        is_letter, alike = symbols - 1 < 26, _among(points, LOOK_ALIKES)
+        is_letter, alike = (symbols > _SPACE) & (symbols < _OTHER_LETTER), _among(points, LOOK_ALIKES)
         is_separator = _among(points, _SEPARATORS)
         wordlike = (is_letter | alike) & ~is_separator
         between = _before(wordlike) & _after(wordlike)
@@ -168,26 +171,26 @@ class Restorer:
 
         # A look-alike is read as a letter only near a real one, which leaves numbers and other scripts alone.
         joined, letter_before, letter_after = alike | spaced_out, is_letter, is_letter
-        for _ in range(6):
+        for _ in range(_LETTER_REACH):
             letter_before = letter_before | (joined & _before(letter_before))
             letter_after = letter_after | (joined & _after(letter_after))
         near_letter = letter_before | letter_after
         disguised = alike & (letter_after | (letter_before & ~_among(points, _ONLY_WITHIN_WORDS)))
         repeated = (points == _before(points)) & (is_letter | disguised)
-        droppable = {
-            _SPLIT_WORD_COST: is_separator & between & (_before(is_letter) | _after(is_letter)),
-            _DOUBLE_COST: repeated,
-            _LONG_REPEAT_COST: repeated & (_before(repeated) | _after(repeated)),
-            _SPACED_OUT_COST: spaced_out & near_letter,
-        }
-        choice = np.logical_or.reduce([disguised, *droppable.values()])
+        droppable = (
+            (is_separator & between & (_before(is_letter) | _after(is_letter)), _SPLIT_WORD_COST),
+            (repeated, _DOUBLE_COST),
+            (repeated & (_before(repeated) | _after(repeated)), _LONG_REPEAT_COST),
+            (spaced_out & near_letter, _SPACED_OUT_COST),
+        )
+        choice = np.logical_or.reduce([disguised, *(marks for marks, _ in droppable)])
         places = np.flatnonzero(np.logical_or.reduce([_before(choice, back) for back in range(_CONTEXT + 1)]))
 
         letters = self._letters[points[places] * disguised[places]]
         readings = np.column_stack([points[places], np.full(len(places), _NOTHING, np.int32), letters])
         costs = np.full(readings.shape, np.inf, np.float32)
         costs[:, 0], costs[:, 2:][letters > 0] = 0, _SUBSTITUTION_COST
-        for cost, marks in droppable.items():
+        for marks, cost in droppable:
             costs[marks[places], 1] = cost
         possible = np.isfinite(costs)
         return _Lattice(places, bounds_of(possible.sum(axis=1)), readings[possible], costs[possible])

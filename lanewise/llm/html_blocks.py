@@ -101,7 +101,8 @@ class _BlockReader(HTMLParser):
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and not self._innermost(_UNSEEN if self._open[-1].unseen else ()):
+        is_embedded = self._open[-1].unseen and self._innermost(_UNSEEN)
+        if tag in _BLOCKS and not is_embedded:
             self.end_block()
             self._close(self._innermost(("p",)))
             if tag in _ENDS_SIBLING:
@@ -125,6 +126,7 @@ class _BlockReader(HTMLParser):
         depth = self._innermost(_HEADINGS if tag in _HEADINGS else (tag,))
         element = self._open[depth]
         if depth and tag not in _BLOCKS and not element.unseen and element.path is not self._open[-1].path:
+            # An inline element that ends inside a later block leaves that block open.
             self._depths[tag].pop()
         else:
             self._close(depth)

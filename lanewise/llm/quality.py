@@ -14,7 +14,7 @@ from lanewise.functions.draws import DEFAULT_SEED
 from lanewise.llm.isolation_forest import IsolationForest
 from lanewise.llm.texts import Spans, Texts, group_sums, over_texts, scramble, struct_of
 from lanewise.operators.ordering import sample_rows
-from lanewise.runtime import materialize
+from lanewise.runtime import intermediates, materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -168,7 +168,8 @@ class QualityModel:
         verdicts = labels.groupBy(key).agg((F.min(label) > 0).alias("good")).dropna()
         labelled = statistics.where("NOT base_failed").join(verdicts, key)
         good = labelled.where("good").select(F.col(key).alias("key"), _shares().alias("shares"))
-        chosen = sample_rows(good, n_trees * tree_rows, seed=seed).collect()
+        with intermediates():
+            chosen = sample_rows(good, n_trees * tree_rows, seed=seed).collect()
         rows = np.array(sorted(row.shares for row in chosen)).reshape(-1, len(_SHARES))
         forest = IsolationForest.grow(rows, n_trees, tree_rows, _RESOLUTION, seed)
         return cls(forest, _calibrate(labelled, forest))

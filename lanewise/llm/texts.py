@@ -85,7 +85,7 @@ class Texts:
 
     def is_space(self) -> np.ndarray:
         """Which bytes are ASCII white space."""
-        return (self.data == 32) | (self.data - 9 < 5)
+        return (self.data == 32) | ((self.data >= 9) & (self.data <= 13))
 
     def runs(self, inside: np.ndarray) -> Spans:
         """The longest runs of bytes marked ``inside`` that stay within one text."""
