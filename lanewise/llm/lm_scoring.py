@@ -17,7 +17,7 @@ from lanewise.llm.texts import Texts, bounds_of, group_sums, over_texts, slices,
 from lanewise.runtime import materialize
 
 _PSEUDO_COUNT = 0.5
-_SLICE_BYTES = 1 << 23
+_SLICE_BYTES = 1 << 22
 
 
 def _lower_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
