@@ -176,7 +176,8 @@ class HubSearch:
     def _grow_sets(self, shards: DataFrame, promising: str = "true") -> DataFrame:
         """Each shard's sets with enough capacity, grown site by site for as long as they are ``promising``.
 
-        Every cost that the ``sites`` carry is added up over the set under its own name.
+        In that condition ``{last}`` stands for the set's last site. Every cost that the ``sites``
+        carry is added up over the set under its own name.
         """
         costs = [name for name in shards.schema["sites"].dataType.elementType.names if name.endswith("_cost")]
         firsts = shards.selectExpr("*", "explode(sequence(0, size(sites) - 1)) AS site_1")
