@@ -109,8 +109,13 @@ class Mix:
             raise ValueError(f"block_docs must be at least {2 * _HANDED_ON}")
 
     def plan(self, docs: DataFrame, key: str = "doc_id") -> DataFrame:
-        """Per document: ``key``, its ``size`` in words, its source's ``source_size`` and ``target``, and ``copies``."""
-        return self._draw(docs, F.col(key)).select(F.col("key").alias(key), "size", "source_size", "target", "copies")
+        """Per row: ``key``, its ``size`` in words, its source's ``source_size`` and ``target``, and ``copies``.
+
+        Equal rows all come back, and share their document's copies as evenly as possible.
+        """
+        rows = repeat_rows(self._draw(docs, F.col(key)), "n_rows", "row_no", spread_by=["identity"])
+        share = F.expr("(copies + row_no) DIV n_rows AS copies")
+        return rows.select(F.col("key").alias(key), "size", "source_size", "target", share)
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: every document, unchanged, as many times as the plan takes it."""

@@ -44,6 +44,12 @@ def test_targets_stop_at_three_times_a_source_and_the_rest_is_shared_again(spark
     assert queries.source_mix(spark, write_corpus(tmp_path)).isEmpty()
 
 
+def test_equal_rows_all_come_back_and_none_exceeds_the_limit(spark):
+    docs = documents(spark, [*[(1, "a b", "small")] * 4, *((n, "w " * 8, "large") for n in range(2, 6))])
+    plan = Mix({"small": 1, "large": 1}).plan(docs)
+    assert rows_of(plan.where("doc_id = 1"), "source_size", "target", "copies") == [(8, 20, n) for n in (2, 2, 3, 3)]
+
+
 def test_odd_rows_are_repeated_unchanged(spark):
     docs = documents(spark, [*ODD_DOCS, (1, "left out", "unlisted")])
     listed = documents(spark, ODD_DOCS * 2)
