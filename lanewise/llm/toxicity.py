@@ -170,14 +170,16 @@ class ToxicityModel:
         """Fit the character model on all texts, and the lexicon on a random ``max_examples`` labelled ones at most.
 
         The lexicon is chosen from the ``max_terms`` likeliest terms. Copies of a text are one example,
-        which is toxic if any is. Null labels and keys teach nothing. Without toxic examples the
-        lexicon is empty and every text scores near 0.
+        which is toxic if any is. Null labels and keys teach nothing, nor does a key with several
+        different texts. Without toxic examples the lexicon is empty and every text scores near 0.
         """
         restorer = Restorer.fit(docs, text)
         texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
         verdicts = labels.groupBy(F.col(key).alias("key")).agg((F.max(label) > 0).alias("toxic")).dropna()
         chosen = sample_rows(verdicts.join(texts, "key", "left_semi"), max_examples, seed=seed)
-        distinct = texts.join(F.broadcast(chosen), "key").groupBy("text").agg(F.max("toxic").alias("toxic"))
+        per_key = texts.join(F.broadcast(chosen), "key").groupBy("key", "toxic")
+        labelled = per_key.agg(F.expr("min(text) AS text"), F.expr("min(text) <=> max(text) AS is_sole"))
+        distinct = labelled.where("is_sole").groupBy("text").agg(F.max("toxic").alias("toxic"))
         words = over_texts(lambda part: restorer.restored_words(part).array, "text", "binary")
         restored = distinct.repartition(task_count(chosen)).select(F.xxhash64("text"), "toxic", words)
         with materialized(restored.toDF("ticket", "toxic", "words")) as examples:

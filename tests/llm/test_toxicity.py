@@ -82,6 +82,11 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, tmp_path):
     assert same_rows(scores, queries.toxicity_scores(spark, folder))
 
 
+def test_one_label_on_many_different_texts_teaches_nothing(spark):
+    docs = documents(spark, [(1, f"{prose(n)} idiot") for n in range(50)])
+    assert not len(toxicity.ToxicityModel.fit(docs, make_frame(spark, LABELS, [(1, 1)])).terms)
+
+
 def test_without_labels_nothing_is_dropped(spark):
     docs, labels = documents(spark, ODD_DOCS), make_frame(spark, LABELS, [])
     assert same_rows(toxicity.drop_toxic(docs, labels), docs)
