@@ -4,6 +4,10 @@ Copies of a text are folded into one node first. Nodes that share a band hash me
 where they are compared on their full n-gram sets. A pair counts only in the first band that it
 shares, and never becomes a row: a bucket returns a link count and one spanning edge per node. A
 large bucket is cut into blocks, and each pair of blocks is a tile that any task can take.
+
+A crowd of near copies would still need a quadratic number of tiles. So the nodes of large buckets
+are first compared with one central node each. Those close to it form its core, within which no pair
+needs comparing: Jaccard distance obeys the triangle inequality.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.components import connect
@@ -45,38 +49,96 @@ def _signatures(texts: DataFrame, banding: Banding) -> DataFrame:
     return texts.select("id", "digest", F.expr("coalesce(octet_length(text), 0) AS n_bytes"), bands)
 
 
-def _memberships(nodes: DataFrame, block_texts: int) -> DataFrame:
-    """Per node that has company: its ``buckets``, each with its band and its number of blocks.
+def _with_text(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each node's text, from the row with its ``id``, so that the copies of a text do not meet in one task."""
+    row_key, keys = F.xxhash64("id", "digest"), ["row_key", "digest"]
+    wanted = nodes.withColumn("row_key", row_key).drop("id").hint("shuffle_hash")
+    return texts.withColumn("row_key", row_key).drop("id").join(wanted, keys).dropDuplicates(keys).drop(*keys)
+
+
+def _seats(nodes: DataFrame, block_texts: int) -> DataFrame:
+    """A row for each ``bucket`` in which a node has company. Its ``load`` is the part of a block that it takes up."""
+    load = F.expr(f"least(greatest(n_bytes, {max(1, BLOCK_BYTES // block_texts)}), {BLOCK_BYTES}) AS load")
+    placed = nodes.select("node", load, F.posexplode("bands").alias("band", "bucket"))
+    shared = placed.groupBy("bucket").count().where("count > 1").drop("count")
+    return materialize(join_lookups(placed, Lookup(shared, ["bucket"], "left_semi")))
+
+
+def _centres(seats: DataFrame, large: DataFrame) -> DataFrame:
+    """Per node of the ``large`` buckets, its ``centre``: the one of its bucket mates that has the most company."""
+    crowded = join_lookups(seats.select("node", "bucket"), Lookup(large, ["bucket"]))
+    ranked = crowded.withColumn("company", F.sum("load").over(Window.partitionBy("node")))
+    central = ranked.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("best"))
+    offered = join_lookups(seats.select("node", "bucket"), Lookup(central, ["bucket"]))
+    return materialize(offered.groupBy("node").agg(F.expr("max(best).node AS centre")))
+
+
+def _cores(texts: DataFrame, nodes: DataFrame, seats: DataFrame, banding: Banding, closeness: float) -> DataFrame:
+    """Per node of a large bucket, its ``copies`` and ``core``: its centre if that is as similar as ``closeness``.
+
+    Any other node names a core itself.
+    """
+    large = materialize(seats.groupBy("bucket").agg(F.sum("load").alias("load")).where(F.col("load") > BLOCK_BYTES))
+    if large.isEmpty():
+        return nodes.selectExpr("node", "copies", "node AS core").limit(0)
+    centres = _centres(seats, large)
+    crowd = materialize(_with_text(nodes.select("id", "digest", "node", "copies").join(centres, "node"), texts))
+    central = crowd.selectExpr("node AS centre", "text AS other").join(centres.select("centre").distinct(), "centre")
+    is_close = F.arrow_udf(banding.similarities, "double")("text", "other") >= closeness
+    core = F.when(is_close, F.col("centre")).otherwise(F.col("node")).alias("core")
+    return materialize(join_lookups(crowd, Lookup(central, ["centre"])).select("node", "copies", core))
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """Per node, the documents of the other nodes of its core, and the least node there."""
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    return join_lookups(cores, Lookup(totals, ["core"])).selectExpr("node", "total - copies AS n_links", "root")
+
+
+def _memberships(seats: DataFrame, cores: DataFrame) -> DataFrame:
+    """Per node with pairs left to compare: its ``core``, and its ``buckets`` with its band, block and partner blocks.
 
     Close texts share most bands. Of the buckets with the very same members only the first is kept.
+    A bucket's largest core fills its last, inner blocks, which need to meet only the outer ones.
     """
-    placed = nodes.select("node", "n_bytes", F.posexplode("bands").alias("band", "bucket"))
-    crowded = placed.groupBy("bucket").count().where("count > 1").drop("count")
-    shared = materialize(join_lookups(placed, Lookup(crowded, ["bucket"], "left_semi")))
-    n_blocks = f"int(least(count(*), ceil(greatest(count(*) / {block_texts}, sum(n_bytes) / {BLOCK_BYTES}))))"
-    buckets = shared.groupBy("bucket").agg(
+    seats = seats.join(cores.select("node", "core"), "node", "left")
+    parts = seats.groupBy("bucket", "core").agg(
         F.expr("min(band) AS band"),
         F.expr("min(node) AS least"),
         F.expr("bit_xor(xxhash64(node)) AS members"),
-        F.expr(f"{n_blocks} AS n_blocks"),
+        F.expr("sum(load) AS load"),
+    )
+    buckets = parts.groupBy("bucket").agg(
+        F.expr("min(band) AS band"),
+        F.expr("min(least) AS least"),
+        F.expr("bit_xor(members) AS members"),
+        F.expr("sum(load) AS load"),
+        F.expr("max(struct(nvl2(core, load, 0) AS load, core)) AS largest"),
+    )
+    distinct = buckets.groupBy("least", "members", "load", "largest").agg(F.min_by("bucket", "band").alias("bucket"))
+    layouts = distinct.where("load > largest.load").selectExpr(
+        "bucket",
+        "largest.core AS inner_core",
+        f"int(ceil(largest.load / {BLOCK_BYTES})) AS n_inner",
+        f"int(ceil((load - largest.load) / {BLOCK_BYTES})) AS n_outer",
     )
-    distinct = buckets.groupBy("least", "members", "n_blocks").agg(F.min_by("bucket", "band").alias("bucket"))
-    joined = join_lookups(shared.drop("n_bytes"), Lookup(distinct.select("bucket", "n_blocks"), ["bucket"]))
-    return joined.groupBy("node").agg(F.collect_list(F.struct("bucket", "band", "n_blocks")).alias("buckets"))
-
-
-def _tiles(texts: DataFrame, nodes: DataFrame, block_texts: int) -> DataFrame:
-    """Each node's text once for every tile of its buckets that its block takes part in, sorted by tile."""
-    row_key = F.xxhash64("id", "digest").alias("row_key")
-    members = nodes.join(_memberships(nodes, block_texts), "node")
-    wanted = members.select(row_key, "digest", "node", "copies", "bands", "buckets")
-    fetched = texts.select(row_key, "digest", "text").join(wanted.hint("shuffle_hash"), ["row_key", "digest"])
-    fetched = fetched.dropDuplicates(["row_key", "digest"])
-    blocks = fetched.selectExpr("node", "copies", "bands", "text", "inline(buckets)").selectExpr(
-        "*", "pmod(hash(node), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS partner"
+    block = "if(core = inner_core, n_outer + pmod(hash(node), n_inner), pmod(hash(node), n_outer)) AS block"
+    n_partners = "if(core = inner_core, n_outer, n_outer + n_inner) AS n_partners"
+    joined = join_lookups(seats.drop("load"), Lookup(layouts, ["bucket"]))
+    return joined.groupBy("node").agg(
+        F.expr("coalesce(min(core), node) AS core"),
+        F.expr(f"collect_list(struct(bucket, band, {block}, {n_partners})) AS buckets"),
+    )
+
+
+def _tiles(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member's text once for every tile of its buckets that its block takes part in, sorted by tile."""
+    fetched = _with_text(members.select("id", "digest", "node", "core", "copies", "bands", "buckets"), texts)
+    blocks = fetched.selectExpr("node", "core", "copies", "bands", "text", "inline(buckets)")
+    tiles = blocks.selectExpr("*", "explode(sequence(0, n_partners - 1)) AS partner").selectExpr(
+        "struct(bucket, least(block, partner) AS low, greatest(block, partner) AS high) AS tile",
+        *("block", "node", "core", "copies", "slice(bands, 1, band) AS earlier_bands", "text"),
     )
-    tile = "struct(bucket, least(block, partner) AS low, greatest(block, partner) AS high) AS tile"
-    tiles = blocks.selectExpr(tile, "block", "node", "copies", "slice(bands, 1, band) AS earlier_bands", "text")
     return tiles.repartition(task_count(texts), "tile").sortWithinPartitions("tile", "node")
 
 
@@ -105,9 +167,9 @@ def _least_connected(linked: np.ndarray) -> np.ndarray:
 
 def _verify(tile: pa.RecordBatch, banding: Banding) -> np.ndarray:
     """Rows of a linked node, the documents that it is linked to here, and the least node that it reaches."""
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+    nodes, cores, copies, blocks = (tile[name].to_numpy() for name in ("node", "core", "copies", "block"))
     own = tile["tile"][0].as_py()
-    open_pairs = nodes[:, None] != nodes if own["low"] == own["high"] else blocks[:, None] != blocks
+    open_pairs = (cores[:, None] != cores) & ((blocks[:, None] != blocks) | (own["low"] == own["high"]))
     for hashes in tile["earlier_bands"].flatten().to_numpy().reshape(len(nodes), -1).T:
         open_pairs &= hashes[:, None] != hashes
     involved = np.flatnonzero(open_pairs.any(axis=1))
@@ -118,8 +180,12 @@ def _verify(tile: pa.RecordBatch, banding: Banding) -> np.ndarray:
     return np.column_stack([nodes, n_links, nodes[_least_connected(linked)]])[n_links > 0]
 
 
-def _link(texts: DataFrame, signatures: DataFrame, banding: Banding, block_texts: int) -> DataFrame:
-    """Per distinct text: its least ``id``, its ``digest``, the ``root`` of its class and a copy's ``n_links``."""
+def _link(texts: DataFrame, signatures: DataFrame, banding: Banding, block_texts: int, closeness: float) -> DataFrame:
+    """Per distinct text: its least ``id``, its ``digest``, the ``root`` of its class and a copy's ``n_links``.
+
+    All nodes of a core count as linked. They are, if ``closeness`` is halfway from the threshold to 1.
+    At the threshold itself cores are larger and only joined by their centre: enough for the classes.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (_verify(tile, banding) for tile in _runs(batches, "tile"))
@@ -128,18 +194,21 @@ def _link(texts: DataFrame, signatures: DataFrame, banding: Banding, block_texts
 
     folded = signatures.groupBy("digest", "n_bytes", "bands").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     nodes = materialize(folded.withColumn("node", F.monotonically_increasing_id()))
-    tiles = _tiles(texts, nodes, block_texts)
-    links = materialize(tiles.mapInArrow(verify, "node bigint, n_links bigint, root bigint"))
+    seats = _seats(nodes, block_texts)
+    cores = _cores(texts, nodes, seats, banding, closeness)
+    tiles = _tiles(texts, nodes.join(_memberships(seats, cores), "node"))
+    verified = tiles.mapInArrow(verify, "node bigint, n_links bigint, root bigint")
+    links = materialize(verified.unionByName(_links_within(cores)))
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     rooted = nodes.join(connect(links.where("root < node")), "node", "left").join(counts, "node", "left")
     n_links = "copies - 1 + coalesce(n_links, 0) AS n_links"
     return rooted.selectExpr("id", "digest", "coalesce(root, node) AS root", n_links)
 
 
-def _classify(docs: DataFrame, key: str, text: str, banding: Banding, block_texts: int) -> _Classes:
+def _classify(docs: DataFrame, key: str, text: str, banding: Banding, block_texts: int, closeness: float) -> _Classes:
     texts = docs.select(F.col(key).alias("id"), _digest(text).alias("digest"), F.col(text).alias("text"))
     rows = materialize(_signatures(texts, banding))
-    rooted = materialize_result(partial(_link, texts, rows, banding, block_texts))
+    rooted = materialize_result(partial(_link, texts, rows, banding, block_texts, closeness))
     firsts = rooted.groupBy("root").agg(F.min(F.struct(F.isnull("id"), "id", "digest")).alias("first"))
     return _Classes(rows.select("id", "digest"), join_lookups(rooted.drop("id"), Lookup(firsts, ["root"])))
 
@@ -159,7 +228,7 @@ def near_duplicate_classes(
     and all come back; a class without any key has a null ``class_id``. ``block_texts`` sizes the
     tiles and does not change the result.
     """
-    rows, texts = _classify(docs, key, text, banding, block_texts)
+    rows, texts = _classify(docs, key, text, banding, block_texts, closeness=(1 + banding.threshold) / 2)
     joined = join_lookups(rows, Lookup(texts, ["digest"]))
     return joined.select(F.col("id").alias(key), F.col("first.id").alias("class_id"), "n_links")
 
@@ -172,7 +241,7 @@ def drop_near_duplicates(
     block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
     """Keep one row of each class of ``near_duplicate_classes``, unchanged: the one with the least key."""
-    texts = _classify(docs, key, text, banding, block_texts).texts
+    texts = _classify(docs, key, text, banding, block_texts, closeness=banding.threshold).texts
     firsts = texts.where("digest = first.digest").select(F.xxhash64("first.id", "digest").alias("row_key"), "digest")
     packed = docs.select(F.col(key).alias("id"), _digest(text).alias("digest"), F.struct("*").alias("row"))
     keyed = packed.select(F.xxhash64("id", "digest").alias("row_key"), "digest", "row")

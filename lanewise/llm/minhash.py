@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from lanewise.functions.draws import DEFAULT_SEED
-from lanewise.llm.texts import Texts, scramble
+from lanewise.llm.texts import Texts, scramble, slices
 
 _CELLS_AT_ONCE = 1 << 22
 
@@ -58,12 +58,21 @@ class Banding:
 
     def similar(self, texts: pa.Array) -> np.ndarray:
         """The square matrix of which texts reach the threshold on their full n-gram sets."""
-        grams, bounds = Texts(texts).ngrams(self.ngram_words)
-        sets = [np.unique_counts(own).values for own in np.split(grams, bounds[1:-1])]
+        sets = self._sets(Texts(texts))
         sizes = np.array([len(own) for own in sets])
         shared = _intersection_sizes(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets))
         return shared / (sizes[:, None] + sizes - shared) >= self.threshold
 
+    def similarities(self, ones: pa.Array, others: pa.Array) -> pa.Array:
+        """The exact Jaccard similarity of each text to the one at the same place among ``others``."""
+        sides = ((own for texts in slices(side) for own in self._sets(texts)) for side in (ones, others))
+        sizes = ((len(np.intersect1d(*pair, assume_unique=True)), sum(map(len, pair))) for pair in zip(*sides))
+        return pa.array([shared / (total - shared) for shared, total in sizes], pa.float64())
+
+    def _sets(self, texts: Texts) -> list[np.ndarray]:
+        grams, bounds = texts.ngrams(self.ngram_words)
+        return [np.unique_counts(own).values for own in np.split(grams, bounds[1:-1])]
+
 
 def _intersection_sizes(members: np.ndarray, owners: np.ndarray, n_sets: int) -> np.ndarray:
     """How many members each two different sets share, as products of slabs of their incidence matrix."""

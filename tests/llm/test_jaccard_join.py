@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from lanewise.llm import queries
+from lanewise.llm import jaccard_join, queries
 from lanewise.llm.components import connect
 from lanewise.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from lanewise.llm.minhash import Banding
@@ -51,13 +51,30 @@ def test_classes_and_link_counts_are_those_of_all_pairs(spark, expected, block_t
     assert found == sorted(((row[0], first[0], n_links) for row, first, n_links in expected), key=by_id)
 
 
-def test_the_first_row_of_each_class_stays_unchanged(spark, expected):
+@pytest.mark.parametrize("block_texts", [3, 400])
+def test_the_first_row_of_each_class_stays_unchanged(spark, expected, block_texts):
     docs = documents(spark, planted_rows())
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, block_texts=block_texts)
     firsts = sorted({first for _, first, _ in expected}, key=lambda row: (by_id(row), row[1]))
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text", "source") == firsts
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    original, make_tiles, n_compared = prose(3, 300), jaccard_join._tiles, []
+
+    def counted_tiles(*frames):
+        tiles = make_tiles(*frames)
+        n_compared.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    # The last text is linked to all others, but too far from any to share their core.
+    texts = [*(edited(original, seed, 1) for seed in range(1000)), f"{original} {prose(4, 45)}"]
+    found = near_duplicate_classes(documents(spark, numbered(texts)), block_texts=20)
+    assert rows_of(found) == [(doc_id, 0, 1000) for doc_id in range(1001)]
+    assert 0 < n_compared[0] <= Banding().shape[0] * len(texts)
+
+
 def test_an_empty_table_has_no_classes(spark, tmp_path):
     assert queries.near_duplicates(spark, write_corpus(tmp_path)).isEmpty()
 
