@@ -32,6 +32,7 @@ from lanewise.operators.windows import (
     contexts_as_records,
     cut_windows,
     forecast_steps,
+    recent_records,
 )
 from lanewise.plans.features import read_records
 from lanewise.runtime import materialize, output_folder, run_together, task_count
@@ -159,7 +160,7 @@ def benchmark_datasets(
         )
 
     store = DatasetStore(spark, f"{output_folder(spark, output_dir)}/{name}/{style}/{scaler}/context_{context_limit}")
-    store.fill(read_records(spark, data_dir), write)
+    store.fill(recent_records(read_records(spark, data_dir), context_limit), write)
     return store.read("scores", DATASET_SCORES).drop("model_name", "pred_style", "run_key")
 
 
@@ -174,19 +175,19 @@ def context_horizon_sweep(
     lengths: Sequence[int] = SWEEP_LENGTHS,
 ) -> DataFrame:
     """Score a model by context length and horizon on every dataset; a restart skips swept datasets."""
-    predict = styled(model, style, scaler)
+    predict, context_limit = styled(model, style, scaler), max(CONTEXT_LIMIT, *lengths)
 
     def write(records: DataFrame, folder: str) -> None:
         # Ranges keep a dataset's series together, so that its sums shrink before they are shuffled,
         # and still split a dominant dataset.
-        windows = complete_windows(records, max(CONTEXT_LIMIT, *lengths))
+        windows = complete_windows(records, context_limit)
         means = sweep_scores(windows.repartitionByRange(task_count(records), "dataset", "series_id"), predict, lengths)
         keyed = means.selectExpr("*", "concat(context_len, '_', horizon) AS run_key")
         folder_per_value(keyed, "dataset").parquet(f"{folder}/scores")
 
     run = f"{_name_of(model, model_name)}/{style}/{scaler}/sweep_{zlib.crc32(str(sorted(lengths)).encode()):08x}"
     store = DatasetStore(spark, f"{output_folder(spark, output_dir)}/{run}")
-    store.fill(read_records(spark, data_dir, spread=False), write)
+    store.fill(recent_records(read_records(spark, data_dir, spread=False), context_limit), write)
     return store.read("scores", SWEEP_SCORES).drop("run_key")
 
 

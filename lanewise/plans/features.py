@@ -127,8 +127,8 @@ def store_benchmark_series(
     """
 
     def write(records: DataFrame, folder: str) -> None:
-        folder_per_value(recent_records(records, context_limit), "dataset").parquet(f"{folder}/series")
+        folder_per_value(records, "dataset").parquet(f"{folder}/series")
 
     store = DatasetStore(spark, output_folder(spark, store_dir))
-    store.fill(read_records(spark, data_dir, spread=False), write)
+    store.fill(recent_records(read_records(spark, data_dir, spread=False), context_limit), write)
     return recent_points(store.read("series", STORED_RECORDS)).select("series_id", "dataset", "pos", "ts", "y")

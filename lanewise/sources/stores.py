@@ -157,6 +157,7 @@ class DatasetStore:
         """Have ``write(records, folder)`` store its tables for all datasets that are still absent.
 
         Many datasets are dealt into waves that complete one after another, so a stop loses only one.
+        Dealing stores the records once, so cut them to what ``write`` needs beforehand.
         """
         pending = self.pending(records)
         n_waves = min(math.ceil(pending.select("dataset").distinct().count() / self.datasets_per_wave), self.most_waves)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold on a cluster."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from lanewise.operators.joins import Lookup, join_lookups
 from lanewise.operators.order_lines import LineLookups, route_lines, weekly_volumes
 from lanewise.operators.shop import Shop
 from lanewise.plans import benchmarks, cleaning, features, hubs, orders, panels, rankings, routes, training
+from lanewise.sources import stores
 from lanewise.sources.csv_files import conform
 from lanewise.sources.schemas import TABLES
 from lanewise.sources.stores import DatasetStore, KeyedTable
-from tests.support import assert_close, make_frame, rows_of, run_side_by_side
+from tests.support import assert_close, make_frame, rows_of, run_side_by_side, write_tables
 
 WITHOUT_PYTHON = (
     cleaning.clean_orders,
@@ -156,3 +158,22 @@ def test_numbered_rows_rest_on_shared_files_and_not_on_executor_memory(spark, da
     sources = training.mix_sources(spark, data_dir).inputFiles()
     assert sources and all(spark.conf.get("spark.checkpoint.dir") in path for path in sources)
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+@pytest.mark.parametrize(
+    "storing", [features.store_benchmark_series, benchmarks.benchmark_datasets, benchmarks.context_horizon_sweep]
+)
+def test_waves_are_dealt_from_cut_series_and_change_no_result(spark, tmp_path, monkeypatch, storing):
+    values = [float(step % 11) for step in range(3000)]
+    records = [(n, f"set {n}", "item", "daily", 2, datetime(2010, 1, 1), values) for n in range(2)]
+    folder, materialize, longest = write_tables(tmp_path, series_records=records), stores.materialize, []
+    at_once = storing(spark, folder).toArrow()
+
+    def measured(frame, partition_by):
+        longest.append(frame.selectExpr("max(size(target_values))").first()[0])
+        return materialize(frame, partition_by)
+
+    monkeypatch.setattr(stores, "materialize", measured)
+    monkeypatch.setattr(DatasetStore, "datasets_per_wave", 1)
+    assert_close(storing(spark, folder).toArrow(), at_once)
+    assert longest == [512 + 2]
