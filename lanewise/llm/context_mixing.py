@@ -1,7 +1,7 @@
 """A language model by online logistic context mixing (Mahoney, "Adaptive weighing of context models", 2005).
 
 A text is a run of bytes and an end mark, and each of those a few binary decisions. For every
-decision, several hashed contexts look up the odds that they had in the training corpus. A mixer
+decision, several contexts look up the odds that exactly they had in the training corpus. A mixer
 adds up their logits with the weight set that a gate selects, and an adaptive probability map
 refines the result. Mixer and map learn online as a text is read, and start afresh for the next, so
 that a score depends on the text and the corpus but not on partitioning.
@@ -10,22 +10,27 @@ that a score depends on the text and the corpus but not on partitioning.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lanewise.llm.context_counts import REQUESTS, Counts, CountTable, requests_for
 from lanewise.llm.counting import count_over
-from lanewise.llm.texts import Texts, bounds_of, group_sums, over_texts, scramble, struct_of
+from lanewise.llm.texts import Texts, bounds_of, group_sums, slices
 
 # The contexts are these numbers of preceding bytes, and the word so far, up to eight bytes of it.
 _ORDERS = (2, 4)
 _WINDOW = 8
 _LAST_BYTES = np.array([(1 << 64) - (1 << 64 - 8 * count) for count in range(_WINDOW + 1)], np.uint64)
-_HASH_FACTORS = scramble(np.arange(len(_ORDERS) + 1)) | 1
 # A byte that UTF-8 never uses. It ends a text and is the context of its first byte.
 _END = 0xFF
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -43,6 +48,8 @@ _STEP_SIZE, _INERTIA = 0.08, 200.0
 # Contexts are looked up in runs of this many bytes, whose working arrays fit a processor's cache.
 _RUN_BYTES = 1 << 13
 _SCORE_SLICE_BYTES = 1 << 19
+# Texts fetch the counts of their rare contexts together, in chunks of about this size.
+_CHUNK_BYTES = 1 << 22
 
 
 def _huffman_paths(counts: tuple[int, ...]) -> list[list[int]]:
@@ -84,6 +91,16 @@ class _Code(NamedTuple):
         shift = self.starts.take(pairs) + lengths - lengths.cumsum()
         return place, self.branches.take(shift.take(place) + np.arange(len(place))).astype(np.intp)
 
+    def widths(self, counts: Counts) -> np.ndarray:
+        """The cells that each context takes: one per node up to the last that it has passed, and a blank one."""
+        pairs = _pairs_of(counts)
+        last_nodes = self.branches[self.starts[pairs] + self.lengths[pairs] - 1] >> 1
+        return np.maximum.reduceat(last_nodes, counts.bounds[:-1]) + 2
+
+
+def _pairs_of(counts: Counts) -> np.ndarray:
+    return (counts.contexts >> 56 << 8).astype(np.intp) | counts.symbols
+
 
 class _Stream:
     """Texts end to end, with A to Z in lower case and an end mark after each. No context reaches past a mark."""
@@ -107,12 +124,18 @@ class _Stream:
             reach += still_open
         return reach
 
-    def buckets(self, part: slice, table_bits: int) -> list[np.ndarray]:
-        """Per context, the slot of each byte's first branch."""
+    def runs(self) -> Iterator[slice]:
+        return (slice(first, first + _RUN_BYTES) for first in range(0, len(self.pairs), _RUN_BYTES))
+
+    def contexts(self, part: slice) -> Iterator[np.ndarray]:
+        """Per kind of context, each byte's key: the bytes of the context themselves, the latest one highest.
+
+        An order stands in the lowest byte. No word has that key, as a word does not reach past the zeros above it.
+        """
         windows = self._windows[part] & _LAST_BYTES.take(self._in_text[part])
-        masks = [*_LAST_BYTES[list(_ORDERS)], _LAST_BYTES.take(self._in_word[part])]
-        contexts = ((windows & mask).byteswap() for mask in masks)
-        return [(own * factor >> 65 - table_bits << 1).view(np.int64) for own, factor in zip(contexts, _HASH_FACTORS)]
+        for order in _ORDERS:
+            yield windows & _LAST_BYTES[order] | np.uint64(order)
+        yield windows & _LAST_BYTES.take(self._in_word[part])
 
 
 class _Learner:
@@ -130,66 +153,152 @@ class _Learner:
 
 
 @dataclass(frozen=True)
-class ContextMixer:
-    """Per slot, a branch under a hashed context: its ``logits``, and the ``gates`` for how well it is known."""
+class _Odds:
+    """Each of ``contexts`` has its one of ``widths`` many ``cells``: by node, a gate and the logit of a 1 in two bytes.
+
+    Contexts are found by their whole key, so one that is absent has even odds and the lowest gate.
+    """
 
     code: _Code
-    logits: np.ndarray
-    gates: np.ndarray
+    contexts: np.ndarray
+    widths: np.ndarray
+    cells: np.ndarray
+
+    @classmethod
+    def from_counts(cls, code: _Code, counts: Counts) -> _Odds:
+        bounds, widths, pairs = counts.bounds, code.widths(counts), _pairs_of(counts)
+        starts = bounds_of(widths)
+        cells, own_starts = np.zeros(starts[-1], np.int16), starts[:-1].repeat(np.diff(bounds))
+        for first in range(0, len(widths), _RUN_BYTES):
+            part = slice(bounds[first], bounds[min(first + _RUN_BYTES, len(widths))])
+            place, branches = code.decisions(pairs[part])
+            slots, weights = (own_starts[part] - starts[first])[place] + (branches >> 1), counts.counts[part][place]
+            totals = np.bincount(slots, weights)
+            seen = np.flatnonzero(totals > 0)
+            totals, ones = totals[seen], np.bincount(slots, weights * (branches & 1))[seen]
+            logits = np.log((ones + _PRIOR_COUNT) / (totals - ones + _PRIOR_COUNT)) / _LOGIT_UNIT
+            logits = logits.round().clip(-127, 127).astype(np.int8)
+            cells[starts[first] + seen] = np.digitize(totals, _GATE_COUNTS) << 8 | logits.view(np.uint8)
+        return cls(code, counts.contexts[bounds[:-1]], widths, cells)
+
+    def with_counts(self, rows: pa.Table) -> _Odds:
+        """These odds, and those of the further contexts whose counts are in ``rows``."""
+        if not len(rows):
+            return self
+        both = self, _Odds.from_counts(self.code, Counts.from_rows(rows))
+        return _Odds(self.code, *map(np.concatenate, zip(*((own.contexts, own.widths, own.cells) for own in both))))
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.contexts)
+
+    @cached_property
+    def _spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each context's first and last cell, and the cells. A blank one at the end serves absent contexts."""
+        bounds = bounds_of(np.append(self.widths, 1))
+        return bounds[:-1], bounds[1:] - 1, np.append(self.cells, np.int16(0))
+
+    def absent(self, texts: pa.Array) -> np.ndarray:
+        """The distinct contexts of ``texts`` that are not among these."""
+        found = [np.empty(0, np.uint64)]
+        for part in slices(texts, _SCORE_SLICE_BYTES):
+            found += [pd.unique(own[self._index.get_indexer(own) < 0]) for own in _Stream(part).contexts(slice(None))]
+        return np.sort(pd.unique(np.concatenate(found)))
+
+    def bits(self, texts: Texts) -> np.ndarray:
+        parts = slices(texts.array, _SCORE_SLICE_BYTES)
+        return np.concatenate([_mix(*self.predictions(_Stream(part))) for part in parts])
+
+    def predictions(self, stream: _Stream) -> tuple[np.ndarray, np.ndarray]:
+        """Per decision, each context's logit for the branch taken and then the gate; and the bounds of the texts."""
+        bounds = bounds_of(group_sums(self.code.lengths.astype(np.uint8)[stream.pairs], stream.bounds))
+        predictions, done = np.zeros((len(_ORDERS) + 2, bounds[-1] + _BLOCK), np.int8), 0
+        firsts, lasts, cells = self._spans
+        places = [self._index.get_indexer(own) for own in stream.contexts(slice(None))]
+        for part in stream.runs():
+            place, branches = self.code.decisions(stream.pairs[part])
+            nodes, signs = branches >> 1, 2 * (branches.astype(np.int8) & 1) - 1
+            filled = predictions[:, done : done + len(place)]
+            for row, own in zip(filled, places):
+                slots = firsts.take(own[part]).take(place, mode="wrap")
+                slots += nodes
+                np.minimum(slots, lasts.take(own[part]).take(place, mode="wrap"), out=slots)
+                found = cells.take(slots, mode="wrap")
+                np.multiply(found.astype(np.int8), signs, out=row)
+            filled[-1] = found >> 8
+            done += len(place)
+        return predictions, bounds
+
+
+@dataclass(frozen=True)
+class ContextMixer:
+    """The ``table`` of all counts, and the odds of its ``frequent`` contexts, which may be all (``is_whole``)."""
+
+    table: CountTable
+    frequent: _Odds
+    is_whole: bool
 
     @classmethod
     def fit(cls, docs: DataFrame, text: str = "text", table_bits: int = 23) -> ContextMixer:
-        """Count every decision of all whole texts in ``2 ** table_bits`` slots.
+        """Count every byte of all whole texts under each of its contexts.
 
-        Without any text, all bytes start out equally likely.
+        The commonest contexts go to every task in at most ``2 ** table_bits`` cells, and all others are
+        fetched by a join. That bound changes the plan but not the result. Without any text, all bytes
+        start out equally likely.
         """
 
         def count_pairs(texts: Texts, table: np.ndarray) -> None:
             table += np.bincount(_Stream(texts).pairs, minlength=len(table))
 
-        def count_branches(texts: Texts, table: np.ndarray) -> None:
+        def count_contexts(texts: Texts) -> list[Counts]:
             stream = _Stream(texts)
-            for buckets in stream.buckets(slice(None), table_bits):
-                events, counts = np.unique_counts(buckets << 16 | stream.pairs)
-                place, branches = code.decisions(events & 0xFFFF)
-                np.add.at(table, (events >> 16).take(place) ^ branches, counts.take(place))
-
-        code = _Code.from_counts(count_over(docs.select(text), count_pairs, 1 << 16))
-        counts = count_over(docs.select(text), count_branches, 1 << table_bits).astype(np.float32).reshape(-1, 2)
-        gates = np.digitize(counts.sum(axis=1), _GATE_COUNTS).astype(np.int8)
-        logits = np.log((counts[:, 1] + _PRIOR_COUNT) / (counts[:, 0] + _PRIOR_COUNT)) / _LOGIT_UNIT
-        logits = logits.round().clip(-127, 127).astype(np.int8)
-        return cls(code, np.column_stack([-logits, logits]).ravel(), gates.repeat(2))
-
-    def cost(self, text: str | Column) -> Column:
-        """A struct of the ``bits`` that each whole text and its end mark take, and the ``bits_per_byte``.
-
-        A null or empty text costs its end mark, and repeated rows cost the same.
-        """
+            return [Counts.of(own, stream.pairs.astype(np.uint8)) for own in stream.contexts(slice(None))]
 
-        def measure(texts: Texts) -> pa.Array:
-            bits = self.bits(texts)
-            return struct_of(bits=bits, bits_per_byte=bits / (np.diff(texts.offsets) + 1))
-
-        return over_texts(measure, text, "struct<bits: double, bits_per_byte: double>", _SCORE_SLICE_BYTES)
+        pair_counts = count_over(docs.select(text), count_pairs, 1 << 16)
+        code = _Code.from_counts(pair_counts)
+        table = CountTable.gather(docs.select(text), int(pair_counts.sum()), count_contexts, code.widths)
+        frequent, is_whole = table.commonest(1 << table_bits)
+        return cls(table, _Odds.from_counts(code, frequent), is_whole)
 
     def bits(self, texts: Texts) -> np.ndarray:
-        return _mix(*self._predictions(_Stream(texts)))
-
-    def _predictions(self, stream: _Stream) -> tuple[np.ndarray, np.ndarray]:
-        """Per decision, each context's logit for the branch taken and then the gate; and the bounds of the texts."""
-        bounds = bounds_of(group_sums(self.code.lengths.astype(np.uint8)[stream.pairs], stream.bounds))
-        tables = [self.logits] * len(_HASH_FACTORS) + [self.gates]
-        predictions, done = np.zeros((len(tables), bounds[-1] + _BLOCK), np.int8), 0
-        for first in range(0, len(stream.pairs), _RUN_BYTES):
-            part = slice(first, first + _RUN_BYTES)
-            place, branches = self.code.decisions(stream.pairs[part])
-            buckets = stream.buckets(part, table_bits=len(self.logits).bit_length() - 1)
-            slots = [own.take(place) ^ branches for own in buckets]
-            for row, table, own in zip(predictions, tables, [*slots, slots[-1]]):
-                table.take(own, out=row[done : done + len(place)], mode="wrap")
-            done += len(place)
-        return predictions, bounds
+        """The bits that each of a few texts at hand takes with its end mark. Frames are for ``measure``."""
+        odds = self.frequent
+        if not self.is_whole:
+            requests = requests_for(odds.absent(texts.array), 0, self.table.n_shards)
+            fetched = self.table.fetch(self.table.shards.sparkSession.createDataFrame(requests, REQUESTS), 1)
+            odds = odds.with_counts(fetched.toArrow())
+        return odds.bits(texts)
+
+    def measure(
+        self, docs: DataFrame, describe: Callable[[Texts, np.ndarray], pa.StructArray], fields: str
+    ) -> DataFrame:
+        """Replace each row's ``text`` by the ``fields`` that ``describe`` makes of texts and their ``bits``.
+
+        A null or empty text costs its end mark. Repeated rows are measured once, and each comes back.
+        """
+        spark, n_shards, kept = docs.sparkSession, self.table.n_shards, docs.drop("text").columns
+        frequent = spark.sparkContext.broadcast(self.frequent)
+
+        def ask(key: tuple, rows: pa.Table) -> pa.Table:
+            return requests_for(frequent.value.absent(rows["text"].combine_chunks()), key[0].as_py(), n_shards)
+
+        def score(rows: pa.Table, fetched: pa.Table) -> pa.Table:
+            odds = frequent.value.with_counts(fetched)
+            texts = Texts(rows["text"].combine_chunks())
+            about = describe(texts, odds.bits(texts))
+            return pa.table([*rows.select([*kept, "copies"]).columns, *about.flatten()], schema.names)
+
+        # Every row counts for some bytes, so that chunks of empty texts are bounded too.
+        [n_bytes] = docs.selectExpr("coalesce(sum(octet_length(text)), 0) + 64 * count(*)").first()
+        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_chunks = max(n_tasks, 1 + n_bytes // _CHUNK_BYTES)
+        dealt = docs.withColumn("chunk", F.pmod(F.xxhash64(*docs.columns), F.lit(n_chunks)))
+        chunks = dealt.repartition(n_tasks, "chunk").groupBy(*dealt.columns).agg(F.count("*").alias("copies"))
+        requests = chunks.where(F.lit(not self.is_whole)).groupBy("chunk").applyInArrow(ask, REQUESTS)
+        fetched = self.table.fetch(requests, 0 if self.is_whole else 1 + n_bytes // _CHUNK_BYTES)
+        schema = StructType([*chunks.select(*kept, "copies").schema, *StructType.fromDDL(fields)])
+        scored = chunks.groupBy("chunk").cogroup(fetched.groupBy("chunk")).applyInArrow(score, schema)
+        return scored.withColumn("copies", F.expr("explode(sequence(1L, copies))")).drop("copies")
 
 
 def _mix(predictions: np.ndarray, bounds: np.ndarray) -> np.ndarray:

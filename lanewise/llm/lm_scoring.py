@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.context_mixing import ContextMixer
 from lanewise.llm.counting import commonest
-from lanewise.llm.texts import Texts, bounds_of, group_sums, over_texts, slices, struct_of
+from lanewise.llm.texts import Texts, bounds_of, group_sums, slices, struct_of
 from lanewise.runtime import materialize
 
 _PSEUDO_COUNT = 0.5
 _SLICE_BYTES = 1 << 22
+_MEASURES = "bits double, bits_per_byte double, n_words bigint, log_counts double, rare array<binary>"
 
 
 def _lower_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
@@ -40,22 +41,24 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _split_by_frequency(text: str, frequent: pa.Table) -> Column:
-    """A text's number of words, the summed log counts of its frequent ones, and the list of the others."""
+def _measures(frequent: pa.Table) -> Callable[[Texts, np.ndarray], pa.StructArray]:
+    """A text's bits, its number of words, the summed log counts of its frequent ones, and the list of the others."""
     lexicon = frequent["word"].cast(pa.large_binary())
     log_counts = np.log10(frequent["count"].to_numpy() + _PSEUDO_COUNT)
 
-    def split(texts: Texts) -> pa.Array:
+    def describe(texts: Texts, bits: np.ndarray) -> pa.StructArray:
         words, bounds = _lower_words(texts)
         places = pc.index_in(words, lexicon).fill_null(-1).to_numpy()
         rare = words.filter(places < 0).cast(pa.binary())
         return struct_of(
+            bits=bits,
+            bits_per_byte=bits / (np.diff(texts.offsets) + 1),
             n_words=np.diff(bounds),
             log_counts=group_sums(np.append(log_counts, 0)[places], bounds, np.float64),
             rare=pa.ListArray.from_arrays(bounds_of(group_sums(places < 0, bounds)), rare),
         )
 
-    return over_texts(split, text, "struct<n_words: bigint, log_counts: double, rare: array<binary>>", _SLICE_BYTES)
+    return describe
 
 
 def score_language(
@@ -79,14 +82,8 @@ def score_language(
     log_total = math.log10(n_words + n_ends + _PSEUDO_COUNT * (n_distinct + bool(n_ends) + 1))
     frequent = commonest(vocabulary, n_frequent).toArrow()
 
-    measured = rows.select(
-        F.monotonically_increasing_id().alias("row"),
-        "key",
-        "trained_on",
-        mixer.cost("text").alias("cost"),
-        _split_by_frequency("text", frequent).alias("words"),
-    )
-    measured = materialize(measured.select("row", "key", "trained_on", "cost.*", "words.*"))
+    measured = mixer.measure(rows, _measures(frequent), _MEASURES)
+    measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
     # Decimals add up exactly, so a score does not depend on the order in which a text's words arrive.
     gain = F.log10(1 + F.col("count") / _PSEUDO_COUNT).cast("decimal(18, 15)")
     known = measured.select("row", F.explode("rare").alias("word")).join(vocabulary.hint("shuffle_hash"), "word")

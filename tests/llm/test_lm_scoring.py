@@ -7,10 +7,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.llm import context_mixing, queries
+from lanewise.llm import context_counts, context_mixing, queries
 from lanewise.llm.context_mixing import ContextMixer
 from lanewise.llm.lm_scoring import score_language
-from lanewise.llm.texts import Texts
+from lanewise.llm.texts import Texts, struct_of
 from tests.llm.corpus import ODD_DOCS, by_id, documents, numbered, prose, words_of
 from tests.llm.folders import write_corpus
 from tests.support import rows_of
@@ -49,6 +49,32 @@ def test_a_score_depends_on_no_other_text(mixer):
     assert bits_of(mixer, *texts).tolist() == [bits_of(mixer, text.upper())[0] for text in texts]
 
 
+def test_scores_are_the_same_however_few_contexts_the_tasks_hold(spark, mixer, monkeypatch):
+    monkeypatch.setattr(context_counts, "_SHARD_BYTES", 1 << 17)
+    monkeypatch.setattr(context_mixing, "_CHUNK_BYTES", 1 << 10)
+    small = ContextMixer.fit(documents(spark, numbered([prose(seed, 300) for seed in range(200)])), table_bits=10)
+    texts = [*(prose(seed, 300) for seed in range(195, 205)), prose(1)[::-1], "中文", "", None]
+    expected = bits_of(mixer, *texts).tolist()
+    assert bits_of(small, *texts).tolist() == expected
+    assert mixer.is_whole and not small.is_whole and len(small.frequent.cells) <= 1 << 10
+    docs = documents(spark, numbered(texts) * 2).select("doc_id", "text")
+    measured = small.measure(docs, lambda _, bits: struct_of(bits=bits), "bits double")
+    assert rows_of(measured) == sorted([*enumerate(expected)] * 2)
+
+
+def test_every_context_has_its_own_counts_and_an_unseen_one_has_none(mixer):
+    def decisions(texts):
+        stream = context_mixing._Stream(Texts(pa.array(texts)))
+        place, branches = mixer.frequent.code.decisions(stream.pairs)
+        return stream, [list(zip(own[place].tolist(), branches.tolist())) for own in stream.contexts(slice(None))]
+
+    _, trained = decisions([prose(seed, 300) for seed in range(200)])
+    stream, asked = decisions([prose(999), prose(999)[::-1], "中文"])
+    for logits, counts, own in zip(mixer.frequent.predictions(stream)[0], map(Counter, trained), asked):
+        odds = [(counts[context, branch] + 0.3) / (counts[context, branch ^ 1] + 0.3) for context, branch in own]
+        assert logits[: len(own)].tolist() == [max(-127, min(127, round(12 * math.log(one)))) for one in odds]
+
+
 @pytest.mark.parametrize("n_frequent", [20, 500_000])
 def test_unigram_figures_are_exact_whichever_words_are_joined(spark, n_frequent):
     rows = [*numbered([f"{prose(seed)} Only{seed} ÉÉ éé".title() for seed in range(40)]), *ODD_DOCS]
