@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.texts import Texts, bounds_of, group_sums, ranges, scramble, slices
+from lanewise.llm.texts import Texts, group_sums, ranges, scramble, slices
 from lanewise.runtime import materialize
 
 # A shard holds the counts of about this much training text.
@@ -29,17 +29,32 @@ REQUESTS = "shard bigint, contexts binary, chunk bigint"
 
 def _run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins, followed by the number of values."""
-    return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1], [True]])).clip(max=len(values))
+    return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1], [True]]))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """An array's length, and its bytes compressed place by place, as neighbours mostly agree in their high ones."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    return len(values).to_bytes(4) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The packed arrays of a column end to end, and the length of each."""
+    cells = column.to_pylist()
+    lengths = np.array([int.from_bytes(cell[:4]) for cell in cells], np.int64)
+    values = np.empty((lengths.sum(), np.dtype(dtype).itemsize), np.uint8)
+    for cell, own in zip(cells, np.split(values, lengths.cumsum())):
+        own.T[:] = np.frombuffer(pa.decompress(cell[4:], own.size, "zstd"), np.uint8).reshape(own.T.shape)
+    return values.view(dtype).ravel(), lengths
 
 
 def _dealt(name: str, owners: np.ndarray, **arrays: np.ndarray) -> pa.Table:
-    """One row per owner, with its share of each array as bytes."""
+    """One row per owner, with its share of each array packed."""
     order = np.argsort(owners.astype(np.min_scalar_type(owners.max(initial=0))), kind="stable")
     bounds = _run_bounds(owners[order])
     columns = {name: owners[order[bounds[:-1]]].astype(np.int64)}
     for column, values in arrays.items():
-        buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values[order])]
-        columns[column] = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+        columns[column] = pa.array([_packed(own) for own in np.split(values[order], bounds)[1:-1]], pa.binary())
     return pa.table(columns)
 
 
@@ -68,8 +83,7 @@ class Counts(NamedTuple):
 
     @classmethod
     def from_rows(cls, rows: pa.Table) -> Counts:
-        arrays = (Texts(rows[name].combine_chunks()).data.view(own) for name, own in zip(cls._fields, _TYPES))
-        return cls.summed(*arrays)
+        return cls.summed(*(_unpacked(rows[name], own)[0] for name, own in zip(cls._fields, _TYPES)))
 
     def to_rows(self, name: str, owners: np.ndarray | int) -> pa.Table:
         return _dealt(name, np.broadcast_to(owners, len(self.counts)), **self._asdict())
@@ -158,8 +172,8 @@ class CountTable(NamedTuple):
         """
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            known, lists = Counts.from_rows(shard), Texts(asked["contexts"].combine_chunks())
-            wanted, chunks = lists.data.view(np.uint64), asked["chunk"].to_numpy().repeat(np.diff(lists.offsets) // 8)
+            wanted, lengths = _unpacked(asked["contexts"], np.uint64)
+            known, chunks = Counts.from_rows(shard), asked["chunk"].to_numpy().repeat(lengths)
             bounds = known.bounds
             places = pd.Index(known.contexts[bounds[:-1]]).get_indexer(wanted)
             sizes = np.append(np.diff(bounds), 0)[places]

@@ -25,10 +25,10 @@ from pyspark.sql.types import StructType
 
 from lanewise.llm.context_counts import REQUESTS, Counts, CountTable, requests_for
 from lanewise.llm.counting import count_over
-from lanewise.llm.texts import Texts, bounds_of, group_sums, slices
+from lanewise.llm.texts import Texts, bounds_of, group_sums, scramble, slices
 
-# The contexts are these numbers of preceding bytes, and the word so far, up to eight bytes of it.
-_ORDERS = (2, 4)
+# The contexts are these numbers of preceding bytes, and the word so far or, after white space, the word before.
+_ORDERS = (1, 2, 3, 4)
 _WINDOW = 8
 _LAST_BYTES = np.array([(1 << 64) - (1 << 64 - 8 * count) for count in range(_WINDOW + 1)], np.uint64)
 # A byte that UTF-8 never uses. It ends a text and is the context of its first byte.
@@ -38,9 +38,11 @@ _PRIOR_COUNT = 0.3
 _LOGIT_UNIT = 1 / 12
 
 # The gate is how many of these counts the word context has reached. The better known, the more it weighs at first.
-_GATE_COUNTS = (8, 64)
-_STARTING_WEIGHTS = ((0.15, 0.65, 0.25), (0.05, 0.45, 0.55), (0.0, 0.2, 0.8))
-_MAP_CELLS = 12
+_GATE_COUNTS = (3, 15, 63, 255, 1023)
+_WORD_WEIGHTS = np.linspace(0.3, 0.7, len(_GATE_COUNTS) + 1)
+_ORDER_SHARES = np.square(_ORDERS) / np.square(_ORDERS).sum()
+_STARTING_WEIGHTS = np.column_stack([np.outer(1 - _WORD_WEIGHTS, _ORDER_SHARES), _WORD_WEIGHTS])
+_MAP_CELLS = 24
 # Mixer and map take one AdaGrad step after each block of this many decisions.
 _BLOCK = 512
 _STEP_SIZE, _INERTIA = 0.08, 200.0
@@ -112,7 +114,9 @@ class _Stream:
         self.pairs = padded[_WINDOW - 1 : -1].astype(np.uint16) << 8 | marked
         self._windows = np.ndarray(len(marked), "<u8", padded, strides=(1,))
         self._in_text = self._reach(padded != _END)
-        self._in_word = self._reach((padded != _END) & (padded > ord(" ")))
+        earlier, latest, places = padded[_WINDOW - 2 : -2], padded[_WINDOW - 1 : -1], np.arange(len(marked))
+        begins_word = (earlier <= ord(" ")) | (earlier == _END) | (latest == _END)
+        self._in_word = places + 1 - np.maximum.accumulate(places * begins_word)
 
     @staticmethod
     def _reach(passable: np.ndarray) -> np.ndarray:
@@ -128,14 +132,20 @@ class _Stream:
         return (slice(first, first + _RUN_BYTES) for first in range(0, len(self.pairs), _RUN_BYTES))
 
     def contexts(self, part: slice) -> Iterator[np.ndarray]:
-        """Per kind of context, each byte's key: the bytes of the context themselves, the latest one highest.
-
-        An order stands in the lowest byte. No word has that key, as a word does not reach past the zeros above it.
-        """
+        """Per kind of context, each byte's key: the bytes of the context, the latest highest, and its kind lowest."""
         windows = self._windows[part] & _LAST_BYTES.take(self._in_text[part])
         for order in _ORDERS:
             yield windows & _LAST_BYTES[order] | np.uint64(order)
-        yield windows & _LAST_BYTES.take(self._in_word[part])
+        yield self._words()[part]
+
+    def _words(self) -> np.ndarray:
+        """The keys of the word contexts. That of a long one holds its latest byte and a 55-bit hash of all of it."""
+        keys = self._windows & _LAST_BYTES.take(self._in_word, mode="clip")
+        long = np.flatnonzero(self._in_word >= _WINDOW)
+        marks = scramble(keys[long] ^ scramble(self._in_word[long]))
+        sums, firsts = marks.cumsum(), np.arange(len(long)) - (self._in_word[long] - _WINDOW)
+        keys[long] = keys[long] & _LAST_BYTES[1] | (sums - sums[firsts] + marks[firsts]) >> 8 | 0x80
+        return keys
 
 
 class _Learner:
@@ -210,9 +220,9 @@ class _Odds:
         return np.concatenate([_mix(*self.predictions(_Stream(part))) for part in parts])
 
     def predictions(self, stream: _Stream) -> tuple[np.ndarray, np.ndarray]:
-        """Per decision, each context's logit for the branch taken and then the gate; and the bounds of the texts."""
+        """Per decision, each context's logit for the branch taken, its sign and the gate; and the texts' bounds."""
         bounds = bounds_of(group_sums(self.code.lengths.astype(np.uint8)[stream.pairs], stream.bounds))
-        predictions, done = np.zeros((len(_ORDERS) + 2, bounds[-1] + _BLOCK), np.int8), 0
+        predictions, done = np.zeros((len(_ORDERS) + 3, bounds[-1] + _BLOCK), np.int8), 0
         firsts, lasts, cells = self._spans
         places = [self._index.get_indexer(own) for own in stream.contexts(slice(None))]
         for part in stream.runs():
@@ -225,7 +235,7 @@ class _Odds:
                 np.minimum(slots, lasts.take(own[part]).take(place, mode="wrap"), out=slots)
                 found = cells.take(slots, mode="wrap")
                 np.multiply(found.astype(np.int8), signs, out=row)
-            filled[-1] = found >> 8
+            filled[-2], filled[-1] = signs, found >> 8
             done += len(place)
         return predictions, bounds
 
@@ -304,7 +314,7 @@ class ContextMixer:
 def _mix(predictions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The bits of each text. All are read side by side, longest first, and predict a block before learning from it.
 
-    Mixer and map treat both branches alike, so they can work on the logit of the branch that was taken.
+    The mixer treats both branches alike, so it can work on the logit of the branch that was taken.
     """
     order = np.argsort(-np.diff(bounds))
     starts, sizes = bounds[order], np.diff(bounds)[order]
@@ -318,11 +328,12 @@ def _mix(predictions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         block = blocks[starts[:n_open] + done]
         for row in range(n_full, n_open):
             block[row, :, sizes[row] - done :] = 0
-        inputs = block[:, :-1] * np.float32(_LOGIT_UNIT)
+        inputs = block[:, :-2] * np.float32(_LOGIT_UNIT)
         gated = (block[:, -1:] == all_gates).astype(np.float32)
 
         mixed = np.einsum("tgd,tgd->td", mixer.values[:n_open] @ inputs, gated)
-        side, cells = np.sign(mixed), np.minimum(np.abs(mixed), _MAP_CELLS - 1).astype(np.intp) + first_cells[:n_open]
+        side = block[:, -2].astype(np.float32)
+        cells = (side * mixed + _MAP_CELLS // 2).clip(0, _MAP_CELLS - 1).astype(np.intp) + first_cells[:n_open]
         odds_against = np.exp(np.minimum(-mixed - side * refiner.values.take(cells), 30))
         bits[:n_open] += np.log(1 + odds_against).sum(axis=1) / np.log(2)
 

@@ -75,6 +75,14 @@ def test_every_context_has_its_own_counts_and_an_unseen_one_has_none(mixer):
         assert logits[: len(own)].tolist() == [max(-127, min(127, round(12 * math.log(one)))) for one in odds]
 
 
+def test_the_previous_word_and_the_start_of_a_long_word_count(spark):
+    starts = [b"nation ", b"internationalisation"]
+    usual = [first + start + last for start in starts for first, last in ((b"a", b"x"), (b"b", b"y"))]
+    crossed = [first + start + last for start in starts for first, last in ((b"a", b"y"), (b"b", b"x"))]
+    mixer = ContextMixer.fit(documents(spark, numbered([text.decode() for text in usual] * 200)))
+    assert (bits_of(mixer, *crossed) > bits_of(mixer, *usual) + 3).all()
+
+
 @pytest.mark.parametrize("n_frequent", [20, 500_000])
 def test_unigram_figures_are_exact_whichever_words_are_joined(spark, n_frequent):
     rows = [*numbered([f"{prose(seed)} Only{seed} ÉÉ éé".title() for seed in range(40)]), *ODD_DOCS]
