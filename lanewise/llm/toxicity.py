@@ -55,6 +55,18 @@ def _hits(texts: Texts, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[places >= 0], places[places >= 0]
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """The examples that are no near copy of an earlier one with the same label."""
+    hashed = over_texts(_NEAR_COPIES.band_hashes, "words", "array<bigint>")
+    table = examples.select("ticket", "toxic", hashed.alias("bands")).toArrow().sort_by("ticket")
+    bands = table["bands"].combine_chunks()
+    rows = bands.value_parent_indices().to_numpy()
+    buckets = np.unique_all(bands.flatten().to_numpy() ^ table["toxic"].to_numpy()[rows])
+    first_in_bucket = rows[buckets.indices][buckets.inverse_indices]
+    copies = table.select(["ticket"]).filter(np.bincount(rows, first_in_bucket < rows, len(table)) > 0)
+    return examples.join(F.broadcast(examples.sparkSession.createDataFrame(copies)), "ticket", "left_anti")
+
+
 def _candidates(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The terms that occur in several toxic examples, and at least as often in those as in others."""
 
@@ -75,23 +87,16 @@ def _candidates(examples: DataFrame, max_terms: int) -> np.ndarray:
 
 
 def _occurrence_table(examples: DataFrame, candidates: np.ndarray) -> pa.Table:
-    """Per example that is no near copy of an earlier one: its label, and which candidates it holds how often."""
+    """Per example: its label, and which candidates it holds how often."""
 
     def describe(texts: Texts) -> pa.Array:
         rows, places = _hits(texts, candidates)
         pairs, counts = np.unique_counts(rows << 32 | places)
         bounds = bounds_of(np.bincount(pairs >> 32, minlength=len(texts)))
-        found = pa.ListArray.from_arrays(bounds, struct_of(term=pairs.astype(np.int32), count=counts.astype(np.int32)))
-        return struct_of(found=found, bands=_NEAR_COPIES.band_hashes(texts))
+        return pa.ListArray.from_arrays(bounds, struct_of(term=pairs.astype(np.int32), count=counts.astype(np.int32)))
 
-    fields = "struct<found: array<struct<term: int, count: int>>, bands: array<bigint>>"
-    described = examples.select("ticket", "toxic", over_texts(describe, "words", fields).alias("about"))
-    table = described.select("ticket", "toxic", "about.*").toArrow().sort_by("ticket")
-    bands = table["bands"].combine_chunks()
-    rows = bands.value_parent_indices().to_numpy()
-    buckets = np.unique_all(bands.flatten().to_numpy() ^ table["toxic"].to_numpy()[rows])
-    first_in_bucket = rows[buckets.indices][buckets.inverse_indices]
-    return table.filter(np.bincount(rows, first_in_bucket < rows, len(table)) == 0)
+    found = over_texts(describe, "words", "array<struct<term: int, count: int>>")
+    return examples.select("ticket", "toxic", found.alias("found")).toArrow().sort_by("ticket")
 
 
 def _fit_noisy_or(table: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
@@ -169,9 +174,9 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Fit the character model on all texts, and the lexicon on a random ``max_examples`` labelled ones at most.
 
-        The lexicon is chosen from the ``max_terms`` likeliest terms. Copies of a text are one example,
-        which is toxic if any is. Null labels and keys teach nothing, nor does a key with several
-        different texts. Without toxic examples the lexicon is empty and every text scores near 0.
+        The lexicon is chosen from the ``max_terms`` likeliest terms, ranked after near copies are folded. Copies of
+        a text are one example, which is toxic if any is. Null labels and keys teach nothing, nor does a key with
+        several different texts. Without toxic examples the lexicon is empty and every text scores near 0.
         """
         restorer = Restorer.fit(docs, text)
         texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -182,7 +187,8 @@ class ToxicityModel:
         distinct = labelled.where("is_sole").groupBy("text").agg(F.max("toxic").alias("toxic"))
         words = over_texts(lambda part: restorer.restored_words(part).array, "text", "binary")
         restored = distinct.repartition(task_count(chosen)).select(F.xxhash64("text"), "toxic", words)
-        with materialized(restored.toDF("ticket", "toxic", "words")) as examples:
+        with materialized(restored.toDF("ticket", "toxic", "words")) as stored:
+            examples = _without_near_copies(stored)
             candidates = _candidates(examples, max_terms)
             hazards, leak = _fit_noisy_or(_occurrence_table(examples, candidates), len(candidates))
         return cls(restorer, candidates[hazards > 0], hazards[hazards > 0], leak)

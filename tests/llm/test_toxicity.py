@@ -82,6 +82,16 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, tmp_path):
     assert same_rows(scores, queries.toxicity_scores(spark, folder))
 
 
+def test_a_crowd_of_near_copies_does_not_push_insults_out_of_the_lexicon(spark):
+    texts = [f"{prose(n)} {'idiot' * (n % 5 == 0)}" for n in range(100)]
+    peculiar = " ".join("zy" + "".join(letters) for letters in product("bcdfg", "aeiou", "klmnp", "aeiou"))
+    docs = documents(spark, numbered([*texts, *(f"{peculiar} {n}" for n in range(60))]))
+    labels = make_frame(spark, LABELS, [(n, int(n % 5 == 0 or n >= 100)) for n in range(160)])
+    model = toxicity.ToxicityModel.fit(docs, labels, max_terms=300)
+    insult, clean = column_of(spark, model.score("text"), ["anba idiot", "anba"])
+    assert insult > 0.9 and clean < 0.1
+
+
 def test_one_label_on_many_different_texts_teaches_nothing(spark):
     docs = documents(spark, [(1, f"{prose(n)} idiot") for n in range(50)])
     assert not len(toxicity.ToxicityModel.fit(docs, make_frame(spark, LABELS, [(1, 1)])).terms)
