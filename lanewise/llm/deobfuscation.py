@@ -49,8 +49,6 @@ _SMOOTHING = 20.0
 _LAST_LISTED = 0x1F000
 # Texts are joined by a lone surrogate, which no decoded text contains.
 _TEXT_END = "\ud800"
-# An unbroken stretch of choices is decoded in pieces of this length, which keeps the decoder's steps few.
-_PIECE_CHARS = 64
 _NOTHING = -1
 
 
@@ -196,15 +194,13 @@ class Restorer:
         return _Lattice(places, bounds_of(possible.sum(axis=1)), readings[possible], costs[possible])
 
     def _viterbi(self, lattice: _Lattice, symbols: np.ndarray) -> np.ndarray:
-        """The best reading at each place. All stretches of the lattice advance together, a character a step."""
+        """The best reading at each place. All stretches are decoded whole and side by side, a character a step."""
         places = lattice.places
-        stretch_starts = np.flatnonzero(np.diff(places, prepend=-1) > 1)
-        within = ranges(0, np.diff(stretch_starts, append=len(places)))
-        begins = np.append(within % _PIECE_CHARS == 0, True)
+        begins = np.append(np.diff(places, prepend=-1) > 1, True)
 
         at = np.flatnonzero(begins[:-1])
         state = sum(symbols[places[at] - 1 - back].astype(np.intp) << _SYMBOL_BITS * back for back in range(_CONTEXT))
-        cost, alive, steps = np.zeros(len(at), np.float32), np.arange(len(at)), []
+        cost, alive, steps = np.zeros(len(at)), np.arange(len(at)), []
         while len(alive):
             n_arcs = lattice.bounds[at[alive] + 1] - lattice.bounds[at[alive]]
             parent, arc = np.repeat(alive, n_arcs), ranges(lattice.bounds[at[alive]], n_arcs)

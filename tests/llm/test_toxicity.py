@@ -64,6 +64,32 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, text):
     assert restorer._viterbi(lattice, restorer.symbols[points]).tolist() == cheapest.tolist()
 
 
+def test_a_long_disguised_stretch_is_decoded_as_one_path(model):
+    # Made-up leetspeak, shifted so that an insult lies across every place of a long stretch.
+    texts = [f"{'b4 ' * n}{' '.join(['1d10t', 'l.0.s.3.r', '$tup1d', 'm0r0n'] * 6)}" for n in range(30)]
+    restorer = model.restorer
+    for text in texts:
+        points = deobfuscation._code_points(Texts(pa.array([text])))
+        lattice = restorer._lattice(points, restorer.symbols[points])
+        arcs = dict(zip(lattice.places.tolist(), map(slice, lattice.bounds, lattice.bounds[1:])))
+
+        def least_cost(chosen):
+            costs = {32**3 - 1: 0.0}
+            for place in range(3, len(points)):
+                own, earlier, costs = arcs.get(place), costs, {}
+                options = zip(lattice.readings[own], lattice.costs[own].tolist()) if own else [(points[place], 0)]
+                for (reading, extra), (state, cost) in product(options, earlier.items()):
+                    if reading >= 0:
+                        gram = 32 * state + int(restorer.symbols[reading])
+                        state, cost = gram % 32**3, cost + float(restorer.costs[gram])
+                    if chosen.get(place, reading) == reading:
+                        costs[state] = min(costs.get(state, np.inf), cost + extra)
+            return min(costs.values())
+
+        decoded = dict(zip(arcs, restorer._viterbi(lattice, restorer.symbols[points])))
+        assert least_cost(decoded) == pytest.approx(least_cost({}))
+
+
 def test_one_disguised_insult_is_found_anywhere_and_bystanders_are_not_blamed(spark, model):
     hidden = [f"{prose(1, 20_000)} {disguise}" for disguise in DISGUISES]
     assert min(column_of(spark, model.score("text"), hidden)) > 0.9
