@@ -7,7 +7,6 @@ from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewise.runtime import run_together, scratch_folder
@@ -31,11 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
         table = read_parquet(spark, path, schema)
     else:
         path = f"{data_dir}/{name}.csv"
-        table = read_csv(spark, path, schema)
-        if LINE_NUMBER in schema.names and LINE_NUMBER not in table.columns:
-            row = F.monotonically_increasing_id().alias("row")
-            file_order = F.struct("_metadata.file_path", "_metadata.file_block_start", row)
-            table = table.select(file_order.alias(LINE_NUMBER), "*")
+        table = read_csv(spark, path, schema, order_as=LINE_NUMBER if LINE_NUMBER in schema.names else None)
     return spread_if_small(table, path) if spread else table
 
 

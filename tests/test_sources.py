@@ -1,6 +1,7 @@
 """CSV files, sinks, settings and stores."""
 
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -45,6 +46,24 @@ def test_a_file_is_split_unless_its_cells_hold_line_breaks(spark, tmp_path, conf
     assert rows_of(broken.groupBy("note").count()) == [("a,b", 999), ("x\ny", 1)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_and_stray_quotes_are_read_by_many_tasks_as_by_one(spark, tmp_path, configure, line_end):
+    # Made-up cells, some with deliberately stray quotes, and one that is longer than several splits.
+    cells = ["a", "", '""', '"x\ny"', '"x\r\n\r\ny"', '5" disk', '"a,""\n""b"', '"\n"', '"a"b', " é ", '"\n\n,"', "#"]
+    rows = [",".join(own) for own in product(cells, repeat=3)]
+    rows[500:500] = ["", "short", "1,2,3,4", 'a,"' + 'long, ""line""\n' * 1000 + '",b']
+    path = tmp_path / "notes.csv"
+    lines = ['\N{BYTE ORDER MARK}"text",a note,file', *rows, ""]
+    path.write_bytes("\n".join(lines).encode())
+    whole = read_csv(spark, str(path)).collect()
+    path.write_bytes(line_end.join(lines).encode())
+    configure({**TINY_SPLITS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    split = read_csv(spark, str(path))
+    assert split.collect() == whole and len(whole) == len(rows) - 1
+    assert task_count_of(split) > 1
+    assert read_csv(spark, str(path), order_as="place").orderBy("place").drop("place").collect() == whole
+
+
 def test_a_very_wide_header_and_a_large_settings_file_are_read_whole(spark, tmp_path):
     names = tuple(f"a_rather_long_column_name_{n:06}" for n in range(3000))
     (tmp_path / "wide.csv").write_text(",".join(names) + "\n")
