@@ -4,22 +4,29 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm import jaccard_join, lm_scoring, main_text, packing, pii, quality, toxicity
+from lanewise.llm.language_id import LanguageClassifier
+from lanewise.llm.lexical_search import LexicalIndex
 from lanewise.llm.mixing import Mix
 from lanewise.llm.tables import read_corpus_table
+from lanewise.llm.whitening import Moments, Whitening, usable
 from lanewise.operators.ordering import number_rows
+from lanewise.runtime import materialize_result, materialized, with_computed
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 N_FOLDS = 5
 TOXICITY_TEST_FOLD, LANGUAGE_TEST_FOLD = 0, 1
+LANGUAGE_ID_FOLDS, LANGUAGE_ID_TEST_FOLD = 4, 2
+GRID_STEPS = 256
 
 
-def in_fold(fold: int) -> Column:
+def in_fold(fold: int, n_folds: int = N_FOLDS) -> Column:
     """Whether a document lies in one of the folds that keep evaluation apart from training; a null id in none."""
-    return (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(fold)
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
 def toxicity_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +119,47 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     plan = Mix(cycling_weights(docs)).plan(docs)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """Rank the documents that match each benchmark item best, to find where it may have leaked into the corpus."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    matches = materialize_result(lambda: LexicalIndex.build(docs).search(items, "item_id", k=k))
+    return matches.withColumnRenamed("query_id", "item_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, learning from the documents outside the held-out fold."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold(LANGUAGE_ID_TEST_FOLD, LANGUAGE_ID_FOLDS)
+    identified = LanguageClassifier.fit(docs.where(~held_out)).identify(docs)
+    predicted = F.col("language.lang").alias("lang_pred")
+    return identified.select("doc_id", held_out.alias("held_out"), predicted, "language.score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = 4) -> DataFrame:
+    """Put the embeddings on a grid and whiten them, with a row per usable embedding and component.
+
+    The ``n`` distinct grid points are fitted, so that copies do not bend the components. ``deviation``
+    is a point's squared distance from their mean times ``n`` squared: exact, or null beyond 64 bits.
+    ``identity_error`` says how far the fitted points' covariance, once whitened, is from the identity.
+    """
+    vectors = read_corpus_table(spark, data_dir, "embeddings").where(usable("embedding").isNotNull())
+    points = with_computed(vectors, point=F.expr(f"transform(embedding, entry -> floor({GRID_STEPS} * entry))"))
+    with materialized(points.select("point").distinct()) as distinct:
+        whitening = Whitening.fit(distinct, "point", n_components)
+        reached = Moments.of(whitening.apply(distinct, "point"), "whitened").covariance
+        sums = sorted(distinct.select(F.posexplode("point")).groupBy("pos").agg(F.try_sum("col")).collect())
+    count, totals = whitening.moments.count, F.lit([total for _, total in sums]).cast("array<bigint>")
+    gaps = f"zip_with(point, totals, (entry, total) -> try_subtract(try_multiply({count}L, nvl(entry, 0)), total))"
+    deviation = F.expr(f"aggregate({gaps}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap)))")
+    rows = whitening.apply(points.withColumn("totals", totals).withColumn("deviation", deviation), "point")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.lit(count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(float(np.abs(reached - np.eye(len(reached))).max(initial=0))).alias("identity_error"),
+    )
