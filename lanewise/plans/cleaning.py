@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.functions import cells
 from lanewise.operators.cleaning import (
     COPIES,
     clean_counting_copies,
@@ -18,7 +20,8 @@ from lanewise.operators.cleaning import (
 )
 from lanewise.operators.order_lines import DEFAULT_VOLUME_CM3, measured_volumes
 from lanewise.runtime import output_folder, run_together
-from lanewise.sources.csv_files import list_csv, read_csv
+from lanewise.sources.csv_files import SUFFIX, list_csv, read_csv, read_csv_cells
+from lanewise.sources.files import find_all_by_name
 from lanewise.sources.schemas import PRODUCT_MEASURES, SHOP_EXPORTS
 from lanewise.sources.sinks import write_csv, write_json
 from lanewise.sources.tables import read_table
@@ -30,6 +33,7 @@ __all__ = [
     "clean_orders",
     "clean_products",
     "clean_reviews",
+    "load_appended_exports",
     "missing_value_report",
     "normalize_archive",
     "product_medians_approx",
@@ -142,3 +146,20 @@ def normalize_archive(spark: SparkSession, input_dir: str, output_dir: str) -> D
     )
     path = write_json(report.orderBy("table_name"), output_dir, "quality_report")
     return spark.read.schema(report.schema).json(path).drop("top_missing_percent", "output")
+
+
+def load_appended_exports(
+    spark: SparkSession, root: str, table_names: Sequence[str] = ("geolocation", "order_reviews")
+) -> DataFrame:
+    """Find CSV exports by name below a folder, and list every record's cells under its number in the file.
+
+    Exports that were appended to on several systems mix their line endings; no record is lost or
+    split for that. Missing cells are null, and all others stay exactly as they were written.
+    """
+
+    def load(name: str, path: str) -> DataFrame:
+        present = F.transform("cells", lambda cell: F.when(~cell.isin(*cells.MISSING_TOKENS), cell))
+        return read_csv_cells(spark, path).select(F.lit(name).alias("table_name"), "record_no", present.alias("cells"))
+
+    paths = find_all_by_name(spark, root, [name + SUFFIX for name in table_names])
+    return reduce(DataFrame.union, run_together(spark, *(partial(load, *pair) for pair in zip(table_names, paths))))

@@ -1,19 +1,25 @@
-"""Headed UTF-8 CSV. A "file" may also be a folder of part files that share one header."""
+"""Headed UTF-8 CSV. A "file" may also be a folder of part files that share one header.
+
+Records may end in LF, CRLF or CR in any mix, and quoted cells may hold any of them. A file of any
+size is read by many tasks, and gives the same rows however it is divided among them.
+"""
 
 from __future__ import annotations
 
+import codecs
 import csv
 from collections import defaultdict
 from collections.abc import Sequence
-from enum import Enum, auto
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lanewise.sources import files
+from lanewise.sources.csv_records import Splitter, numbered_records
 
 SUFFIX = ".csv"
 # A quote inside a cell is doubled, and a backslash is an ordinary character.
@@ -23,21 +29,18 @@ READ_OPTIONS = {**DIALECT, "nullValue": "\uffff"}
 # A line that ends inside a quoted cell. Only a quote at the start of a cell opens one; any other is ordinary text.
 _QUOTED = '"(?:[^"]++|"")*+'
 _LEFT_OPEN = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
-
-
-class _Reading(Enum):
-    WHOLE_FILES = auto()
-    LINES = auto()
-    JOINED_LINES = auto()
+_PROBE_BYTES = 1 << 13
 
 
 class Header(NamedTuple):
+    """The ``columns`` of a CSV file, and the ``part`` file that they were read from."""
+
     columns: tuple[str, ...]
-    line_end: str
+    part: str
 
 
 def read_header(spark: SparkSession, path: str) -> Header:
-    """The column names and line ending of a CSV file, ignoring a byte-order mark."""
+    """The first record of a CSV file, ignoring a byte-order mark."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No such file: {path}")
     if files.is_folder(spark, path):
@@ -45,12 +48,20 @@ def read_header(spark: SparkSession, path: str) -> Header:
     else:
         parts = [path]
     for part in parts:
-        line = next(files.read_lines(spark, part), b"").removesuffix(b"\n").decode("utf-8-sig")
-        if line.strip():
-            return Header(tuple(next(csv.reader([line]))), "\r\n" if line.endswith("\r") else "\n")
+        if record := _first_record(spark, part):
+            return Header(tuple(next(csv.reader([record.decode()]))), part)
     raise ValueError(f"{path} is empty")
 
 
+def _first_record(spark: SparkSession, path: str, n_bytes: int = _PROBE_BYTES) -> bytes | None:
+    start = files.read_range(spark, path, 0, n_bytes)
+    is_whole = len(start) < n_bytes
+    records = Splitter().feed(np.frombuffer(start.removeprefix(codecs.BOM_UTF8) + b"\n" * is_whole, np.uint8))
+    if len(records):
+        return records[0].as_py()
+    return None if is_whole else _first_record(spark, path, 8 * n_bytes)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -60,97 +71,47 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file with its columns in file order, typed by ``types`` and otherwise as text.
 
-    A large file is read by many tasks, even if its quoted cells hold line breaks. If it lacks the column
-    ``order_as``, that is put first and sorts the rows as they stand in the file.
+    If it lacks the column ``order_as``, that is put first and numbers the records from 1 in file order.
     """
     header = read_header(spark, path)
     absent = [name for name in required if name not in header.columns]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    return _scan(spark, [path], header, _reading(spark, path), types, None if order_as in header.columns else order_as)
-
-
-def _reading(spark: SparkSession, path: str) -> _Reading:
-    """Whether a file is large enough to be split, and whether its lines must then be joined into records.
-
-    They need not unless some line leaves a quote open, which one distributed scan of its text shows.
-    """
-    settings = spark._jsparkSession.sessionState().conf()
-    least_split = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
-    if files.size_in_bytes(spark, path) <= least_split:
-        return _Reading.WHOLE_FILES
-    if files.is_folder(spark, path) and all(entry.n_bytes <= least_split for entry in files.walk(spark, path)):
-        return _Reading.WHOLE_FILES
-    is_plain = spark.read.text(path).where(F.col("value").contains('"') & F.col("value").rlike(_LEFT_OPEN)).isEmpty()
-    return _Reading.LINES if is_plain else _Reading.JOINED_LINES
-
+    return _scan(spark, [path], header, types, None if order_as in header.columns else order_as)
 
-def _records(spark: SparkSession, paths: list[str], line_end: str) -> DataFrame:
-    """The ``file``, the ``record`` number and the ``text`` of every record below a header, in file order.
 
-    A line either flips whether a quote is open, leaves that as it was, or settles it. So each split of a file is
-    worked out both for starting outside and inside a quote, and a pass over one row per split says which holds.
-    """
-    lines = spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-        F.col("value").rlike(_LEFT_OPEN).cast("int").alias("open_0"),
-        F.concat(F.lit('"'), "value").rlike(_LEFT_OPEN).cast("int").alias("open_1"),
-    )
-    in_split = Window.partitionBy("file", "split").orderBy("line")
-    in_file = Window.partitionBy("file").orderBy("split")
-    lines = _chained(lines, in_split)
-    is_filled = ~F.col("value").isin("", line_end[:-1])
-    lines = lines.withColumns({f"ends_{n}": ((F.col(f"open_{n}") == 0) & is_filled).cast("int") for n in (0, 1)})
-    splits = lines.groupBy("file", "split").agg(
-        *(F.max_by(f"open_{n}", "line").alias(f"open_{n}") for n in (0, 1)),
-        *(F.sum(f"ends_{n}").alias(f"ends_{n}") for n in (0, 1)),
-    )
-    ends = F.expr("if(starts_open = 1, ends_1, ends_0)")
-    splits = _chained(splits, in_file).withColumn("starts_open", F.lag("open_0", 1, 0).over(in_file))
-    splits = splits.select("file", "split", "starts_open", (F.sum(ends).over(in_file) - ends).alias("n_earlier"))
-    numbered = lines.join(splits.hint("shuffle_hash"), ["file", "split"])
-    numbered = numbered.where(is_filled | F.expr("if(starts_open = 1, open_1, open_0) = 1"))
-    numbered = numbered.withColumn("record", F.col("n_earlier") + F.sum(ends).over(in_split) - ends).where("record > 0")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"], "\n")
-    text = F.regexp_replace(text, r"\r\z", "") if line_end == "\r\n" else text
-    records = numbered.repartitionByRange("file", "record").groupBy("file", "record").agg(text.alias("text"))
-    return records.sortWithinPartitions("file", "record")
-
-
-def _chained(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Turn ``open_0`` and ``open_1``, the state that a step leaves from either state, into that of all steps so far."""
-    flipped = steps.withColumn("flips", F.sum(F.expr("int(open_0 > open_1)")).over(so_far))
-    settled = F.last(F.expr("if(open_0 = open_1, open_0 + flips, NULL)"), ignorenulls=True).over(so_far)
-    states = {f"open_{n}": F.expr(f"(coalesce(settled, {n}) + flips) % 2") for n in (0, 1)}
-    return flipped.withColumn("settled", settled).withColumns(states).drop("flips", "settled")
+def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Each record's ``record_no`` and its ``cells`` as text, one per column, whatever the header calls them."""
+    header = read_header(spark, path)
+    names = tuple(f"cell_{place}" for place in range(len(header.columns)))
+    rows = _scan(spark, [path], header._replace(columns=names), None, "record_no")
+    return rows.select("record_no", F.array(*names).alias("cells"))
 
 
 def _scan(
-    spark: SparkSession,
-    paths: list[str],
-    header: Header,
-    reading: _Reading,
-    types: StructType | None,
-    order_as: str | None = None,
+    spark: SparkSession, paths: list[str], header: Header, types: StructType | None, order_as: str | None = None
 ) -> DataFrame:
+    """Spark's own reader takes files whose lines are their records. Others are cut up first, for the same parser."""
     declared = {field.name: field.dataType for field in types or ()}
     schema = StructType([StructField(name, declared.get(name, StringType())) for name in header.columns])
-    if reading is _Reading.JOINED_LINES:
-        cells = F.from_csv("text", F.lit(schema.toDDL()), {**READ_OPTIONS, "header": False})
-        rows = _records(spark, paths, header.line_end).withColumn("cells", cells)
-        columns, place = "cells.*", ("file AS file_path", "0L AS file_block_start", "record AS row")
-    else:
-        reader = spark.read.schema(schema).options(**READ_OPTIONS)
-        if reading is _Reading.WHOLE_FILES:
-            # Naming the line ending stops the parser from rewriting line breaks inside quotes.
-            reader = reader.options(multiLine=True, lineSep=header.line_end)
-        rows, columns = reader.csv(paths), "*"
-        place = ("_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS row")
-    order = [F.struct(*map(F.expr, place)).alias(order_as)] if order_as else []
-    return rows.select(*order, columns)
+    if not order_as and _lines_are_records(spark, paths):
+        return spark.read.schema(schema).options(**READ_OPTIONS, recursiveFileLookup=True).csv(paths)
+    cells = F.from_csv("text", F.lit(schema.toDDL()), {**READ_OPTIONS, "header": False})
+    records = numbered_records(spark, paths, _usual_line_break(spark, header.part))
+    # As a generator the parse runs once per record, however many filters and columns use its cells.
+    return records.select(*([F.col("record_no").alias(order_as)] if order_as else []), F.inline(F.array(cells)))
+
+
+def _lines_are_records(spark: SparkSession, paths: list[str]) -> bool:
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    return lines.where(lines.value.contains('"') & lines.value.rlike(_LEFT_OPEN)).isEmpty()
+
+
+def _usual_line_break(spark: SparkSession, path: str) -> bytes:
+    """LF or CR, whichever turns up in more of a few stretches spread over a file."""
+    size = files.size_in_bytes(spark, path)
+    probes = [files.read_range(spark, path, start, _PROBE_BYTES) for start in range(0, size, _PROBE_BYTES + size // 4)]
+    return max((b"\n", b"\r"), key=lambda mark: sum(mark in probe for probe in probes))
 
 
 def list_csv(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -167,10 +128,11 @@ def list_csv(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read all of a folder's CSV files as one table; a column that a file lacks is null there."""
-    layouts = defaultdict(list)
-    for path in list_csv(spark, folder).values():
-        layouts[read_header(spark, path), _reading(spark, path)].append(path)
-    scans = (_scan(spark, paths, *layout, schema) for layout, paths in layouts.items())
+    headers = {path: read_header(spark, path) for path in list_csv(spark, folder).values()}
+    alike = defaultdict(list)
+    for path, header in headers.items():
+        alike[header.columns].append(path)
+    scans = (_scan(spark, paths, headers[paths[0]], schema) for paths in alike.values())
     return reduce(DataFrame.unionByName, (conform(scan, schema) for scan in scans))
 
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from datetime import datetime, timezone
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUPERSEDED_FOLDER = "_superseded"
-_READ_BYTES = 1 << 12
 
 _log = logging.getLogger(__name__)
 
@@ -81,12 +82,33 @@ def first_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``steps`` from ``root`` to each visible file below it. Spark lists a wide tree's folders in parallel."""
+    system, location = locate(spark, root)
+    if not system.isDirectory(location):
+        raise FileNotFoundError(f"No such folder: {root}")
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", root)
+    index = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal)
+    # A scan would leave out the empty files, so the names are taken from its index.
+    names = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(index._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    urls = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+    steps = "split(url_decode(replace(regexp_replace(value, '^[^/]*(//[^/]*)?/', ''), '+', '%2B')), '/')"
+    return urls.selectExpr(f"slice({steps}, {system.makeQualified(location).depth() + 1}, length(value)) AS steps")
+
+
+def find_all_by_name(spark: SparkSession, root: str, names: Sequence[str]) -> list[str]:
+    """For each name, the first file or folder of files below ``root``, in sorted order, that bears it."""
+    passed = list_files(spark, root).selectExpr("steps", "posexplode(steps) AS (place, name)")
+    matches = passed.where(F.col("name").isin(*names))
+    found = dict(matches.groupBy("name").agg(F.expr("min(slice(steps, 1, place + 1))")).collect())
+    if absent := [name for name in names if name not in found]:
+        raise FileNotFoundError(f"No {' and no '.join(absent)} below {root}")
+    return ["/".join([root.rstrip("/"), *found[name]]) for name in names]
+
+
 def find_by_name(spark: SparkSession, root: str, name: str) -> str:
-    """The first path below ``root``, in sorted order, whose last part is ``name``."""
-    for entry in walk(spark, root):
-        if entry.name == name:
-            return entry.path
-    raise FileNotFoundError(f"No {name} below {root}")
+    return find_all_by_name(spark, root, [name])[0]
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -96,16 +118,12 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
-def read_lines(spark: SparkSession, path: str) -> Iterator[bytes]:
-    """A file's lines with their endings, however long, read only as far as they are asked for."""
+def read_range(spark: SparkSession, path: str, offset: int, n_bytes: int) -> bytes:
+    """Some bytes of a file; fewer if it ends before."""
     system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
-        rest = b""
-        while more := bytes(stream.readNBytes(_READ_BYTES)):
-            *lines, rest = (rest + more).split(b"\n")
-            yield from (line + b"\n" for line in lines)
-        if rest:
-            yield rest
+        stream.seek(offset)
+        return bytes(stream.readNBytes(n_bytes))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
