@@ -8,6 +8,7 @@ raise the least such bound (Cornuéjols, Sridharan and Thizy, EJOR 50, 1991).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -26,20 +27,16 @@ _PLAN_EVERY, _MOVES = 30, 2
 _PADDING = 16
 _LANES_PER_SLICE = 1 << 17
 
-_RELAXATION = pa.struct(
-    {
-        "revenue": pa.float64(),
-        "net_costs": pa.list_(pa.float64()),
-        "least_bound": pa.float64(),
-        "first_sites": pa.list_(pa.int32()),
-        "first_transport": pa.float64(),
-        "first_fixed": pa.float64(),
-    }
-)
+_NUMBER, _NUMBERS = pa.float64(), pa.list_(pa.float64())
+_BOUND = {"prices": _NUMBERS, "net_costs": _NUMBERS, "revenue": _NUMBER, "least_bound": _NUMBER}
+_FIRST_PLAN = {"first_sites": pa.list_(pa.int32()), "first_transport": _NUMBER, "first_fixed": _NUMBER}
 
 
 class _Problems(NamedTuple):
-    """Problems along the first axis. ``costs`` is by site and destination, and a padding site costs infinity."""
+    """Problems along the first axis. ``costs`` is by site and destination, and a padding site costs infinity.
+
+    Every set must hold the first ``n_open`` sites.
+    """
 
     demand: np.ndarray
     costs: np.ndarray
@@ -47,6 +44,7 @@ class _Problems(NamedTuple):
     capacity: np.ndarray
     min_hubs: np.ndarray
     max_hubs: np.ndarray
+    n_open: np.ndarray
 
     def respond(self, prices: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sites' net costs, which sites have the least bound together, and the demand that those leave unmet."""
@@ -56,8 +54,9 @@ class _Problems(NamedTuple):
         wanted = np.take_along_axis(self.demand[:, None], order, axis=2) * (margins < 0)
         shipped = (self.capacity[:, None, None] - wanted.cumsum(axis=2) + wanted).clip(0, wanted)
         net_costs = self.fixed + (margins * shipped).sum(axis=2)
-        rank = net_costs.argsort(axis=1, kind="stable").argsort(axis=1)
-        chosen = (rank < self.min_hubs[:, None]) | ((rank < self.max_hubs[:, None]) & (net_costs < 0))
+        merit = np.where(np.arange(self.fixed.shape[1]) < self.n_open[:, None], -np.inf, net_costs)
+        rank = merit.argsort(axis=1, kind="stable").argsort(axis=1)
+        chosen = (rank < self.min_hubs[:, None]) | ((rank < self.max_hubs[:, None]) & (merit < 0))
         unmet = self.demand.copy()
         np.subtract.at(unmet, (np.nonzero(chosen)[0][:, None], order[chosen]), shipped[chosen])
         return net_costs, chosen, unmet
@@ -96,25 +95,45 @@ class _Problems(NamedTuple):
         return settled, totals
 
 
-def _relax(problems: _Problems) -> list[tuple]:
-    """Each problem's best bound and best plan, as the fields of ``_RELAXATION``."""
-    demand, (plan, plan_costs) = problems.demand, problems.settle(problems.greedy())
-    prices, direction = np.where(plan[..., None], problems.costs, np.inf).min(axis=1), 0
-    bound, revenue, best_net = np.full(len(demand), -np.inf), np.zeros(len(demand)), problems.fixed.copy()
-    for step, step_size in enumerate(_STEP_SIZES, start=1):
-        net_costs, chosen, unmet = problems.respond(prices)
-        paid = (demand * prices).sum(axis=1)
+class _Ascent:
+    """Subgradient steps from given prices. ``best`` holds the fields of ``_BOUND`` at the highest bound so far."""
+
+    def __init__(self, problems: _Problems, prices: np.ndarray) -> None:
+        self._problems, self._prices, self._direction = problems, prices, 0
+        self.best = prices.copy(), problems.fixed.copy(), np.zeros(len(prices)), np.full(len(prices), -np.inf)
+
+    def step(self, size: float, target: np.ndarray) -> np.ndarray:
+        """Go a share of the way to the bound ``target``, and return the sites that the prices had favoured."""
+        demand, (net_costs, chosen, unmet) = self._problems.demand, self._problems.respond(self._prices)
+        paid = (demand * self._prices).sum(axis=1)
         reached = paid + np.where(chosen, net_costs, 0).sum(axis=1)
-        higher = reached > bound
-        bound[higher], revenue[higher], best_net[higher] = reached[higher], paid[higher], net_costs[higher]
+        higher = reached > self.best[-1]
+        for kept, found in zip(self.best, (self._prices, net_costs, paid, reached)):
+            kept[higher] = found[higher]
+        self._direction = _MOMENTUM * self._direction + unmet / np.where(demand > 0, demand, 1)
+        norm = np.maximum((demand * self._direction**2).sum(axis=1), 1e-3 * demand.sum(axis=1))
+        self._prices = self._prices + self._direction * (size * (target - self.best[-1]) / norm)[:, None]
+        return chosen
+
+
+def _relax(problems: _Problems, table: pa.StructArray) -> Iterable[tuple]:
+    plan, plan_costs = problems.settle(problems.greedy())
+    ascent = _Ascent(problems, np.where(plan[..., None], problems.costs, np.inf).min(axis=1))
+    for step, step_size in enumerate(_STEP_SIZES, start=1):
+        chosen = ascent.step(step_size, plan_costs.sum(axis=1))
         if step % _PLAN_EVERY == 0:
             chosen, costs = problems.settle(chosen)
             cheaper = costs.sum(axis=1) < plan_costs.sum(axis=1)
             plan[cheaper], plan_costs[cheaper] = chosen[cheaper], costs[cheaper]
-        direction = _MOMENTUM * direction + unmet / np.where(demand > 0, demand, 1)
-        norm = np.maximum((demand * direction**2).sum(axis=1), 1e-3 * demand.sum(axis=1))
-        prices = prices + direction * (step_size * (plan_costs.sum(axis=1) - bound) / norm)[:, None]
-    return list(zip(revenue, best_net, bound, map(np.flatnonzero, plan), *plan_costs.T))
+    return zip(*ascent.best, map(np.flatnonzero, plan), *plan_costs.T)
+
+
+def _tighten(problems: _Problems, table: pa.StructArray) -> Iterable[tuple]:
+    prices = pc.list_slice(table.field("prices"), 0, problems.demand.shape[1], return_fixed_size_list=True)
+    ascent = _Ascent(problems, prices.flatten().fill_null(0).to_numpy().reshape(problems.demand.shape))
+    for step_size in _STEP_SIZES:
+        ascent.step(step_size, table.field("target").to_numpy())
+    return zip(*ascent.best)
 
 
 def _padded(table: pa.StructArray, n_sites: int, n_destinations: int) -> _Problems:
@@ -129,18 +148,29 @@ def _padded(table: pa.StructArray, n_sites: int, n_destinations: int) -> _Proble
     return _Problems(demand, costs, fixed, *(table.field(name).to_numpy() for name in _Problems._fields[3:]))
 
 
-@F.arrow_udf(from_arrow_type(_RELAXATION))
-def relaxation(problems: pa.Array) -> pa.Array:
-    """For structs of a solvable problem's ``demand``, ``sites``, ``capacity``, ``min_hubs`` and ``max_hubs``:
-
-    the ``revenue`` and the sites' ``net_costs``, which add up to a set's bound; the ``least_bound``
-    of any set; and the places and costs of the sites of the best plan that was met on the way.
-    """
-    sizes = np.column_stack([pc.list_value_length(problems.field(name)) for name in ("sites", "demand")])
-    shapes, found = -(-sizes // _PADDING) * _PADDING, [None] * len(problems)
+def _by_shape(solve: Callable[[_Problems, pa.StructArray], Iterable[tuple]], table: pa.StructArray) -> list[tuple]:
+    sizes = np.column_stack([pc.list_value_length(table.field(name)) for name in ("sites", "demand")])
+    shapes, found = -(-sizes // _PADDING) * _PADDING, [None] * len(table)
     for shape in np.unique(shapes, axis=0):
         alike = np.flatnonzero((shapes == shape).all(axis=1))
         for rows in np.array_split(alike, min(len(alike), 1 + len(alike) * shape.prod() // _LANES_PER_SLICE)):
-            for row, (revenue, net_costs, *rest) in zip(rows, _relax(_padded(problems.take(rows), *shape))):
-                found[row] = (revenue, net_costs[: sizes[row, 0]], *rest)
-    return pa.array(found, _RELAXATION)
+            own = table.take(rows)
+            for row, (prices, net_costs, *rest) in zip(rows, solve(_padded(own, *shape), own)):
+                found[row] = (prices[: sizes[row, 1]], net_costs[: sizes[row, 0]], *rest)
+    return found
+
+
+@F.arrow_udf(from_arrow_type(pa.struct(_BOUND | _FIRST_PLAN)))
+def relaxation(problems: pa.Array) -> pa.Array:
+    """For structs of a solvable problem's ``demand``, ``sites``, ``capacity``, hub limits and an ``n_open`` of 0:
+
+    the ``prices``; the ``revenue`` and the sites' ``net_costs``, which add up to a set's bound; the
+    ``least_bound`` of any set; and the places and costs of the sites of the best plan that was met on the way.
+    """
+    return pa.array(_by_shape(_relax, problems), pa.struct(_BOUND | _FIRST_PLAN))
+
+
+@F.arrow_udf(from_arrow_type(pa.struct(_BOUND)))
+def tightened_bound(problems: pa.Array) -> pa.Array:
+    """The bound of ``relaxation`` for any ``n_open``, stepping from the structs' ``prices`` towards their ``target``."""
+    return pa.array(_by_shape(_tighten, problems), pa.struct(_BOUND))

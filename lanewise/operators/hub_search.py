@@ -6,50 +6,28 @@ that remain are priced exactly, which proves the optimum.
 
 A problem is dealt out in as many *shards* as its sets call for, by their first two sites. One large
 problem is thus shared by many tasks, and its sets are listed once and priced where they arise.
+That takes a single pass, but only suits small sets. Larger ones, and searches under a budget, go
+through the rounds of ``hub_frontier``.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.operators.hub_frontier import ROUNDING, UNLIMITED, SearchBudget, search_in_rounds, with_first_plan
 from lanewise.operators.hub_inputs import problem_keys
-from lanewise.operators.hub_prices import relaxation
 from lanewise.operators.transport import least_transport_cost
-from lanewise.runtime import materialize, materialized, task_count, with_computed
+from lanewise.runtime import task_count, with_computed
 
+MOST_HUBS_IN_ONE_PASS = 4
 SETS_PER_SHARD = 5_000
 SETS_PER_TASK = 2_000_000
 # Adding up several destinations in one row saves most of the look-ups of their set's total.
 _DESTINATIONS_PER_ROW = 4
-# Bounds and costs are sums in different orders, so they may cross by this share.
-_ROUNDING = 1e-12
-# The shares of a problem's queue, each half the one before, at which a round can end.
-_QUEUE_SHARES = [2.0**-halvings for halvings in range(1, 25)]
-
-
-@dataclass(frozen=True)
-class SearchBudget:
-    """When a budgeted search stops.
-
-    The first round makes the first plan. The second prices about ``sets_per_round`` sets, and every
-    later one ``growth`` times as many. A last round that ends with a gap of over ``max_excess`` also
-    takes the sets that could close it that far; infinity makes the budget a hard one.
-    """
-
-    max_rounds: int = 100
-    stop_gap: float = 1.0
-    sets_per_round: int = 32
-    growth: float = 8.0
-    max_excess: float = 0.08
-
-    def __post_init__(self) -> None:
-        if min(self.max_rounds, self.sets_per_round, self.growth) < 1 or min(self.stop_gap, self.max_excess) < 0:
-            raise ValueError(f"Not a usable budget: {self}")
 
 
 class HubSearch:
@@ -86,6 +64,8 @@ class HubSearch:
 
     def optimal_plans(self) -> DataFrame:
         """The least-cost plan of every problem, or the status ``infeasible``, and the ``n_priced`` sets it took."""
+        if len(self._sites) > MOST_HUBS_IN_ONE_PASS:
+            return self._report(search_in_rounds(self._solvable, UNLIMITED), "n_priced")
         priced = self._priced(self._contenders(self._shards(self._opened())))
         best = priced.groupBy(*self._keys).agg(F.min("plan").alias("plan"), F.count("*").alias("n_priced"))
         return self._report(best.withColumn("status", F.lit("optimal")), "n_priced")
@@ -93,78 +73,18 @@ class HubSearch:
     def budgeted_plans(self, budget: SearchBudget = SearchBudget()) -> DataFrame:
         """The best plan within a budget, with proven ``lower_bounds`` and ``upper_bounds`` per round.
 
-        Each round prices a problem's sets up to a higher ``level`` of their bounds, which then limits
-        the optimum from below. A problem whose gap is closed takes no part in later rounds.
+        Of the ``n_listed`` partial sets that entered a problem's frontier, ``n_priced`` were taken up.
         """
-        is_open = f"plan.total_cost - element_at(lower_bounds, -1) > {budget.stop_gap}D"
-        opened = materialize(self._opened())
-        state = opened.selectExpr(
-            *self._keys,
-            "plan",
-            "double('-inf') AS level",
-            "0L AS n_priced",
-            "array(least(least_bound, plan.total_cost)) AS lower_bounds",
-            "array(plan.total_cost) AS upper_bounds",
-        )
-        shards = self._shards(opened.where(f"plan.total_cost - least_bound > {budget.stop_gap}D"))
-        contenders = self._contenders(shards).select(*self._keys, "shard", *self._sites, "fixed_cost", "lower_bound")
-        with materialized(contenders) as queue:
-            ladder = F.percentile_approx("lower_bound", _QUEUE_SHARES).alias("ladder")
-            state = state.join(queue.groupBy(*self._keys).agg(F.count("*").alias("n_sets"), ladder), self._keys, "left")
-            allowance, step = 0.0, float(budget.sets_per_round)
-            for round_no in range(min(2, budget.max_rounds), budget.max_rounds + 1):
-                if round_no > 1:
-                    allowance, step = allowance + step, step * budget.growth
-                level = _level_of(allowance)
-                if round_no == budget.max_rounds:
-                    level = f"greatest({level}, plan.total_cost / (1 + double('{budget.max_excess}')))"
-                due = state.selectExpr("*", f"if({is_open}, {level}, NULL) AS next_level")
-                state = materialize(self._next_round(due, queue, shards.drop("plan"), round_no))
-                if state.where(is_open).isEmpty():
-                    break
-        status = f"if({is_open}, 'feasible', 'optimal') AS status"
-        found = state.selectExpr("*", status, "size(lower_bounds) AS n_rounds")
-        return self._report(found, "n_priced", "n_rounds", "lower_bounds", "upper_bounds")
-
-    def _next_round(self, state: DataFrame, queue: DataFrame, shards: DataFrame, round_no: int) -> DataFrame:
-        """Price the queued sets of each problem that has a ``next_level``, and record its new bounds."""
-        active = shards.join(state.where("next_level IS NOT NULL"), self._keys)
-        # The shards are many times larger than their files suggest, so they must not be broadcast.
-        waiting = queue.join(active.hint("merge"), [*self._keys, "shard"])
-        due = waiting.where("lower_bound > level AND lower_bound <= least(next_level, plan.total_cost)")
-        found = self._priced(due).groupBy(*self._keys).agg(F.min("plan").alias("found"), F.count("*").alias("n_found"))
-        earlier = f"1, {round_no - 1}"
-        return state.join(found, self._keys, "left").withColumn("plan", F.least("plan", "found")).selectExpr(
-            *self._keys,
-            "plan",
-            "n_sets",
-            "ladder",
-            "coalesce(next_level, level) AS level",
-            "n_priced + coalesce(n_found, 0) AS n_priced",
-            f"""if(next_level IS NULL, lower_bounds, array_append(slice(lower_bounds, {earlier}),
-                least(greatest(element_at(lower_bounds, -1), next_level), plan.total_cost))) AS lower_bounds""",
-            f"""if(next_level IS NULL, upper_bounds, array_append(slice(upper_bounds, {earlier}), plan.total_cost))
-                AS upper_bounds""",
-        )
+        found = search_in_rounds(self._solvable, budget)
+        return self._report(found, "n_listed", "n_priced", "n_rounds", "lower_bounds", "upper_bounds")
 
     def _opened(self) -> DataFrame:
-        """The solvable problems with a first ``plan``, their bounds, and ``sites`` by ascending net cost."""
-        inputs = F.struct("demand", "sites", "capacity", "min_hubs", "max_hubs")
-        spread = self._solvable.repartition(task_count(self._problems), *self._keys)
-        return with_computed(
-            with_computed(spread, relaxed=relaxation(inputs)).select("*", "relaxed.*"),
-            least_bound=F.expr(f"least_bound - {_ROUNDING} * abs(revenue)"),
-            revenue=F.expr(f"revenue - {_ROUNDING} * abs(revenue)"),
-            plan=F.expr(
-                """struct(first_fixed + first_transport AS total_cost,
-                    transform(first_sites, n -> sites[n].site) AS hubs,
-                    first_transport AS transport_cost, first_fixed AS fixed_cost)"""
-            ),
-            sites=F.expr(
-                """sort_array(zip_with(net_costs, sites,
-                    (net_cost, own) -> struct(net_cost, own.site, own.fixed_cost, own.unit_costs)))"""
-            ),
-        ).select(*self._keys, "demand", "sites", "capacity", "min_hubs", "revenue", "least_bound", "plan")
+        """The solvable problems with a first ``plan``, the ``revenue``, and ``sites`` by ascending net cost."""
+        by_net_cost = """sort_array(zip_with(net_costs, sites,
+            (net_cost, own) -> struct(net_cost, own.site, own.fixed_cost, own.unit_costs)))"""
+        opened = with_computed(with_first_plan(self._solvable), sites=F.expr(by_net_cost))
+        revenue = f"revenue - {ROUNDING} * abs(revenue) AS revenue"
+        return opened.selectExpr(*self._keys, "demand", "sites", "capacity", "min_hubs", revenue, "plan")
 
     def _shards(self, problems: DataFrame) -> DataFrame:
         n_sets = "pow(size(sites), max_hubs) / factorial(least(max_hubs, 20))"
@@ -202,7 +122,7 @@ class HubSearch:
 
         Sites ascend by net cost, so none that could still join a set has less than its last one.
         """
-        ceiling = f"plan.total_cost * (1 + {_ROUNDING})"
+        ceiling = f"plan.total_cost * (1 + {ROUNDING})"
         n_more = "if(sites[{last}].net_cost < 0, max_hubs, greatest(min_hubs, n_hubs)) - n_hubs"
         sets = self._grow_sets(shards, f"revenue + net_cost + ({n_more}) * sites[{{last}}].net_cost <= {ceiling}")
         service = f"transform(demand, (volume, n) -> volume * {self._cheapest_lane('n')})"

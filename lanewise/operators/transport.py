@@ -1,14 +1,14 @@
-"""The cheapest split of demand over a few open hubs, solved for a whole Arrow batch at a time.
+"""The cheapest split of demand over open hubs, solved for a whole Arrow batch at a time.
 
 Every destination starts at its cheapest hub. Overload is then passed along the cheapest chain of
 hubs that ends in spare capacity. This is the successive shortest path method (Ahuja, Magnanti and
-Orlin, Network Flows, 1993, section 9.7) on a graph whose only nodes are the hubs.
+Orlin, Network Flows, 1993, section 9.7) on a graph whose only nodes are the hubs. Chains are found by
+Bellman-Ford, so the work is polynomial in the number of hubs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,6 @@ def cheapest_flows(demand: np.ndarray, costs: np.ndarray, capacity: np.ndarray,
     np.put_along_axis(flows, costs.argmin(axis=1)[:, None], demand[:, None], axis=1)
     if n_hubs == 1:
         return flows
-    # Every chain of distinct hubs, padded to one length by resting at its last hub.
-    orders = (chain for length in range(2, n_hubs + 1) for chain in permutations(range(n_hubs), length))
-    chains = np.array([chain + chain[-1:] * (n_hubs - len(chain)) for chain in orders])
     # A toll below the precision of the costs makes the shorter of two equal chains win.
     toll = 1e-15 * costs.max(axis=(1, 2))
     unsolved = np.arange(len(costs))
@@ -44,9 +41,8 @@ def cheapest_flows(demand: np.ndarray, costs: np.ndarray, capacity: np.ndarray,
         extra = cost[:, None] - np.where(flow > 0, cost, -np.inf)[:, :, None]
         handed = extra.argmin(axis=3)
         hop = np.take_along_axis(extra, handed[..., None], axis=3)[..., 0] + toll[unsolved, None, None]
-        hop[:, range(n_hubs), range(n_hubs)] = 0
-        price = hop[:, chains[:, :-1], chains[:, 1:]].sum(axis=2)
-        price[(surplus[:, chains[:, 0]] <= 0) | (surplus[:, chains[:, -1]] >= 0)] = np.inf
+        price, handed_by = _cheapest_chains(hop, surplus > 0)
+        price[surplus >= 0] = np.inf
 
         # Later chains are never cheaper, so this price bounds the cost of all remaining overload.
         rows = np.flatnonzero(np.isfinite(price.min(axis=1)))
@@ -56,17 +52,40 @@ def cheapest_flows(demand: np.ndarray, costs: np.ndarray, capacity: np.ndarray,
         flows[unsolved[rows[hopeless]]] = np.nan
         rows = rows[~hopeless]
 
-        unsolved, chain = unsolved[rows], chains[price[rows].argmin(axis=1)]
+        unsolved, chain = unsolved[rows], _traced_back(handed_by[rows], price[rows].argmin(axis=1))
         givers, takers = chain[:, :-1], chain[:, 1:]
         destinations = handed[rows[:, None], givers, takers]
         movable = np.where(givers != takers, flow[rows[:, None], givers, destinations], np.inf).min(axis=1)
         volume = np.minimum(movable, np.minimum(surplus[rows, chain[:, 0]], -surplus[rows, chain[:, -1]]))
         moved = volume[:, None] * (givers != takers)
-        flows[unsolved[:, None], givers, destinations] -= moved
+        np.subtract.at(flows, (unsolved[:, None], givers, destinations), moved)
         np.add.at(flows, (unsolved[:, None], takers, destinations), moved)
     return flows
 
 
+def _cheapest_chains(hop: np.ndarray, is_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The price of reaching each hub from any start, and the hub before it on that chain; a start's is itself."""
+    price, before = np.where(is_start, 0, np.inf), np.tile(np.arange(hop.shape[1]), (len(hop), 1))
+    for _ in range(hop.shape[1] - 1):
+        offers = price[:, :, None] + hop
+        best = offers.min(axis=1)
+        cheaper = (best < price) & ~is_start
+        if not cheaper.any():
+            break
+        price[cheaper], before[cheaper] = best[cheaper], offers.argmin(axis=1)[cheaper]
+    return price, before
+
+
+def _traced_back(before: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The chains from their starts to ``ends``, brought to one length by resting at the start."""
+    rows, chain = np.arange(len(ends)), [ends]
+    for _ in range(before.shape[1] - 1):
+        chain.insert(0, before[rows, chain[0]])
+        if (before[rows, chain[0]] == chain[0]).all():
+            break
+    return np.column_stack(chain)
+
+
 def _solve_by_shape(
     demand: pa.Array, unit_costs: pa.Array, capacity: pa.Array, ceiling: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

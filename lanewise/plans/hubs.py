@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
+from functools import partial
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lanewise.forecasting import Forecaster
 from lanewise.forecasting.training import learned_forecast
+from lanewise.functions.arrays import total
 from lanewise.functions.calendar import WEEKS_PER_MONTH
 from lanewise.functions.numbers import percent_gap
 from lanewise.operators.hub_flows import flows_by_destination, flows_by_lane, with_flows
@@ -32,7 +34,7 @@ from lanewise.operators.paths import point_forecasts
 from lanewise.operators.windows import route_steps
 from lanewise.plans.orders import read_centres
 from lanewise.plans.routes import FUTURE_WEEKS, outside_backtest, read_windows
-from lanewise.runtime import materialize, output_folder
+from lanewise.runtime import materialize, output_folder, run_together
 from lanewise.sources.sinks import write_csv
 from lanewise.sources.tables import read_table
 
@@ -50,6 +52,7 @@ __all__ = [
     "plan_hubs",
     "plan_hubs_budgeted",
     "shipping_cost_matrix",
+    "size_hub_network",
 ]
 
 PLANNING_MODEL = "primary"
@@ -210,12 +213,12 @@ def compare_plans(
     """
     search = HubSearch(read_problems(spark, data_dir, planning, model_name))
 
-    def timed(solver: str, found: DataFrame) -> DataFrame:
+    def timed(solver: str, solve: Callable[[], DataFrame]) -> DataFrame:
         started = time.perf_counter()
-        plans = materialize(found.select(*_MONTH, F.lit(solver).alias("solver"), *_PLAN))
+        plans = materialize(solve().select(*_MONTH, F.lit(solver).alias("solver"), *_PLAN))
         return plans.withColumn("seconds", F.lit(time.perf_counter() - started))
 
-    exact, budgeted = timed("exact", search.optimal_plans()), timed("budgeted", search.budgeted_plans(budget))
+    exact, budgeted = timed("exact", search.optimal_plans), timed("budgeted", partial(search.budgeted_plans, budget))
     optimum = exact.selectExpr(*_MONTH, "n_hubs AS exact_hubs", "total_cost AS exact_cost")
     both = exact.unionByName(budgeted).join(optimum, _MONTH)
     both = both.withColumn("gap_pct", percent_gap(F.col("total_cost"), F.col("exact_cost")))
@@ -236,6 +239,38 @@ def hub_limit_sweep(
     return plans.select(*_MONTH, "max_hubs", "capacity", "total_cost")
 
 
+def size_hub_network(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hub_limit: int | None = None,
+    planning: Planning = Planning(),
+    model_name: str = PLANNING_MODEL,
+) -> DataFrame:
+    """Find how many hubs each network should open if it may open any number, or up to ``hub_limit``; write the plans.
+
+    Hubs keep the size that ``planning`` gives them, and ``hub_volumes`` says what each ships.
+    ``four_hub_cost`` is the least cost under the limit of ``planning``, which is four unless changed.
+    """
+    if hub_limit is not None and hub_limit < 1:
+        raise ValueError("A plan needs at least one hub")
+    usual = read_problems(spark, data_dir, planning, model_name)
+    problems = usual.withColumn("max_hubs", F.least(F.size("sites"), F.lit(hub_limit)).cast("int"))
+    found, limited = run_together(
+        spark, *(lambda own=own: materialize(HubSearch(own).optimal_plans()) for own in (problems, usual))
+    )
+    served = with_flows(problems, found.selectExpr(*_MONTH, "opened_hubs AS hubs"))
+    sized = (
+        found.join(problems.selectExpr(*_MONTH, "size(sites) AS n_sites"), _MONTH)
+        .join(served.select(*_MONTH, F.transform("flows", total).alias("hub_volumes")), _MONTH, "left")
+        .join(limited.selectExpr(*_MONTH, "total_cost AS four_hub_cost"), _MONTH)
+    )
+    hubs, costs = ("opened_hubs", "hub_volumes", "n_hubs"), ("transport_cost", "fixed_cost", "total_cost")
+    plans = materialize(sized.select(*_MONTH, "n_sites", "capacity", "status", *hubs, *costs, "four_hub_cost"))
+    write_csv(plans, output_folder(spark, output_dir), "sized_hub_plans")
+    return plans
+
+
 def panel_to_hub_plan(
     spark: SparkSession,
     data_dir: str,

@@ -1,15 +1,17 @@
 """Hub planning against an exhaustive search with a different solver."""
 
 import math
+import time
 from collections import defaultdict
 from itertools import combinations, pairwise, product
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from lanewise.operators import hub_search
+from lanewise.operators import hub_frontier, hub_search
 from lanewise.operators.hub_flows import flows_by_lane, with_flows
 from lanewise.operators.hub_inputs import Planning, monthly_totals, planning_problems, with_capacity
 from lanewise.operators.hub_search import HubSearch, SearchBudget
@@ -85,7 +87,7 @@ def by_month(frame):
     return months
 
 
-@pytest.mark.parametrize("n_hubs", [1, 2, 3, 4, 5])
+@pytest.mark.parametrize("n_hubs", [1, 2, 3, 4, 5, 12])
 @pytest.mark.parametrize("kind", ["smooth", "tied", "unreachable", "no slack"])
 def test_flows_are_feasible_and_cheapest(n_hubs, kind):
     random = np.random.default_rng(n_hubs)
@@ -292,3 +294,47 @@ def test_a_tighter_budget_prices_fewer_sets(lopsided):
     assert (ample.status, ample.total_cost) == ("optimal", about(lopsided[1].min())) and ample.n_rounds > 2
     assert (tight.status, tight.n_rounds, content.n_rounds) == ("feasible", 2, 1)
     assert tight.lower_bounds[-1] <= ample.total_cost <= tight.total_cost
+    assert ample.n_listed > tight.n_listed >= content.n_listed
+
+
+def test_many_hubs_share_out_a_large_problem_in_well_under_a_second():
+    random = np.random.default_rng(12)
+    demand, costs = random.lognormal(0, 1.5, (1, 40)), 1000 * (random.random((1, 16, 40)) + random.random((1, 16, 1)))
+    capacity, started = demand.sum(axis=1) / 16 * 1.02, time.process_time()
+    flows = cheapest_flows(demand, costs, capacity, np.array([np.inf]))
+    assert time.process_time() - started < 0.5
+    assert (flows * costs).sum() == about(brute_force.transport_cost(demand[0], costs[0], capacity[0]))
+
+
+def test_a_budgeted_search_is_timed_from_its_first_round(spark, networks, tmp_path, monkeypatch):
+    clock, search = SimpleNamespace(now=0.0), hub_frontier._search
+
+    def slow_search(*arguments):
+        clock.now += 60
+        return search(*arguments)
+
+    monkeypatch.setattr(hubs, "time", SimpleNamespace(perf_counter=lambda: clock.now))
+    monkeypatch.setattr(hub_frontier, "_search", slow_search)
+    hubs.compare_plans(spark, networks, str(tmp_path), budget=SearchBudget(max_rounds=1, max_excess=math.inf))
+    written = read_written_csv(tmp_path / "plan_comparison.csv")
+    assert {(record["solver"], record["seconds"]) for record in written} == {("exact", "0.0"), ("budgeted", "60.0")}
+
+
+@pytest.mark.parametrize(("limit", "opening_cost"), [(None, 20.0), (5, 0.0)])
+def test_networks_are_sized_for_any_number_of_hubs(spark, networks, problems, tmp_path, limit, opening_cost):
+    plans = by_month(hubs.size_hub_network(spark, networks, str(tmp_path), limit, Planning(opening_cost=opening_cost)))
+    assert plans.keys() == problems.keys() and max(plan.n_hubs or 0 for [plan] in plans.values()) > 4
+    for month, [plan] in plans.items():
+        demand, costs = problems[month]
+        posed = demand.values, costs.values, np.full(len(costs), opening_cost), problems[month].capacity()
+        least = [about(brute_force.least_total_cost(*posed, most)) for most in (limit or len(costs), 4)]
+        assert [plan.n_sites, plan.capacity, plan.total_cost, plan.four_hub_cost] == [len(costs), posed[-1], *least]
+        if plan.status == "infeasible":
+            assert set(plan[5:]) == {None}
+            continue
+        served = brute_force.transport_cost(demand.values, costs.loc[plan.opened_hubs].values, plan.capacity)
+        assert (plan.status, plan.fixed_cost) == ("optimal", opening_cost * plan.n_hubs)
+        assert plan.transport_cost == pytest.approx(served) and plan.opened_hubs == sorted(set(plan.opened_hubs))
+        assert len(plan.hub_volumes) == plan.n_hubs and max(plan.hub_volumes) <= plan.capacity + 1e-9
+        assert sum(plan.hub_volumes) == pytest.approx(demand.sum())
+    assert len(read_written_csv(tmp_path / "sized_hub_plans.csv")) == len(problems)
