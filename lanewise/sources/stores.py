@@ -6,6 +6,7 @@ folders, so an interrupted write is invisible and a retry is safe. Each store ha
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 import re
@@ -14,9 +15,10 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import filterfalse, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +29,9 @@ from lanewise.sources.csv_files import conform
 from lanewise.sources.sinks import folder_column, folder_name
 
 DELIVERY_NUMBER = "delivery_no"
+# The keys of a table hash to this many slots, and each of its buckets is a range of them.
+N_SLOTS = 1 << 14
+_LAYOUT = "_buckets.json"
 
 _log = logging.getLogger(__name__)
 
@@ -66,13 +71,31 @@ def _read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> D
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
+class _Bucket(NamedTuple):
+    """The slots from ``start`` up to ``end``, the folders that hold their live versions, and the size of those."""
+
+    start: int = 0
+    end: int = N_SLOTS
+    segments: Sequence[str] = ()
+    n_bytes: int = 0
+
+    def divided(self, part_bytes: int) -> list[_Bucket]:
+        """Empty buckets for the same slots, enough to hold about ``part_bytes`` each."""
+        width = self.end - self.start
+        n_parts = min(max(round(self.n_bytes / part_bytes), 1), width)
+        return [_Bucket(*span) for span in pairwise(self.start + width * n // n_parts for n in range(n_parts + 1))]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, where an upsert writes only the changed rows.
 
-    The row with the greatest ``precedence`` is current: by default, the one delivered last. Every
-    ``snapshot_every``-th delivery holds the whole table, so a read never looks further back,
-    and the folders of older deliveries may be cleared away.
+    The row with the greatest ``precedence`` is current: by default, the one delivered last.
+
+    Rows lie in buckets by a hash of the keys, or of those in ``bucket_by``, and a look-up or a merge
+    touches only its own buckets. A bucket is compacted once it has ``snapshot_every`` segments, and
+    is divided when it grows well past ``bucket_bytes``. The latest delivery lists all live segments
+    in ``_buckets.json``; any others may be cleared away.
     """
 
     spark: SparkSession
@@ -80,8 +103,10 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     precedence: str = DELIVERY_NUMBER
+    bucket_by: Sequence[str] = ()
 
     snapshot_every = 16
+    bucket_bytes = 1 << 28
 
     def has(self, label: str) -> bool:
         return any(delivery.label == label for delivery in deliveries(self.spark, self.path))
@@ -91,9 +116,11 @@ class KeyedTable:
         return self.read_numbered().drop(DELIVERY_NUMBER)
 
     def read_numbered(self) -> DataFrame:
-        """The current rows, each with the ``delivery_no`` that wrote it."""
-        folders = self._live_folders()
-        return self._current(self._versions(folders)) if len(folders) > 1 else self._versions(folders)
+        """The current rows, each with the ``delivery_no`` that wrote it. Compact buckets are not shuffled."""
+        buckets = self._buckets()
+        compact = self._stored([bucket for bucket in buckets if len(bucket.segments) == 1])
+        changed = [bucket for bucket in buckets if len(bucket.segments) > 1]
+        return compact.union(self._current(self._stored(changed))) if changed else compact
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, whose columns are some or all of the keys."""
@@ -101,29 +128,68 @@ class KeyedTable:
 
     def versions_of(self, wanted: DataFrame) -> DataFrame:
         """All live versions of the rows of ``look_up``. A whole key has only a few, but a part of one may be hot."""
-        versions, lookup = self._versions(self._live_folders()), Lookup(wanted, wanted.columns, "left_semi")
+        buckets, types = self._buckets(), StructType.fromDDL(self.schema)
+        wanted = conform(wanted, StructType([types[name] for name in wanted.columns]))
+        if len(buckets) > 1 and set(self.bucket_by or self.keys) <= set(wanted.columns):
+            starts = {start for [start] in wanted.select(self._bucket_of(buckets)).distinct().collect()}
+            buckets = [bucket for bucket in buckets if bucket.start in starts]
+        versions, lookup = self._stored(buckets), Lookup(wanted, wanted.columns, "left_semi")
         return versions.join(*lookup) if set(wanted.columns) == set(self.keys) else join_lookups(versions, lookup)
 
     def delivered(self, label: str) -> DataFrame:
-        """The rows that the stored delivery ``label`` changed."""
+        """The rows that the stored delivery ``label`` brought."""
         delivery = next(found for found in deliveries(self.spark, self.path) if found.label == label)
-        return self._versions([delivery.folder]).where(f"{DELIVERY_NUMBER} = {delivery.number}").drop(DELIVERY_NUMBER)
+        return self._versions([f"{delivery.folder}/changes"]).drop(DELIVERY_NUMBER)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Store ``rows``, one per key, as the delivery ``label``; a known label changes nothing."""
         if self.has(label):
             return
         with new_delivery(self.spark, self.path, label) as delivery:
-            rows = conform(rows, StructType.fromDDL(self.schema))
-            rows = rows.withColumn(DELIVERY_NUMBER, F.lit(delivery.number))
-            if delivery.number % self.snapshot_every == 0:
-                rows = self._current(rows.unionByName(self._versions(self._live_folders())))
-            rows.write.parquet(delivery.folder)
-
-    def _live_folders(self) -> list[str]:
+            rows = conform(rows, StructType.fromDDL(self.schema)).withColumn(DELIVERY_NUMBER, F.lit(delivery.number))
+            buckets = self._written(rows, self._buckets(), f"{delivery.folder}/changes")
+            if due := list(filter(self._is_due, buckets)):
+                parts = [part for bucket in due for part in bucket.divided(self.bucket_bytes)]
+                compacted = self._written(self._current(self._stored(due)), parts, f"{delivery.folder}/compacted")
+                buckets = sorted([*filterfalse(self._is_due, buckets), *compacted])
+            files.write_bytes(self.spark, f"{delivery.folder}/{_LAYOUT}", json.dumps(buckets).encode())
+
+    def _is_due(self, bucket: _Bucket) -> bool:
+        is_overgrown = bucket.n_bytes > 2 * self.bucket_bytes and bucket.end - bucket.start > 1
+        return is_overgrown or len(bucket.segments) >= self.snapshot_every
+
+    def _buckets(self) -> list[_Bucket]:
+        """The latest layout. Without one, all deliveries so far are the segments of a single bucket."""
         done = deliveries(self.spark, self.path)
-        snapshot = len(done) - len(done) % self.snapshot_every
-        return [delivery.folder for delivery in done if delivery.number >= snapshot]
+        if done and files.exists(self.spark, layout := f"{done[-1].folder}/{_LAYOUT}"):
+            return [_Bucket(*fields) for fields in json.loads(files.read_bytes(self.spark, layout))]
+        return [_Bucket(segments=[delivery.folder.removeprefix(f"{self.path}/") for delivery in done])]
+
+    def _bucket_of(self, buckets: Sequence[_Bucket]) -> Column:
+        """The ``start`` of the one of some ascending buckets that each row belongs to."""
+        if len(buckets) == 1:
+            return F.lit(buckets[0].start)
+        starts = [0] * N_SLOTS
+        for start, end, *_ in buckets:
+            starts[start:end] = [start] * (end - start)
+        slot = F.pmod(F.xxhash64(*self.bucket_by or self.keys), F.lit(N_SLOTS)).cast("int")
+        return F.get(F.from_json(F.lit(json.dumps(starts)), "array<int>"), slot)
+
+    def _written(self, rows: DataFrame, buckets: Sequence[_Bucket], folder: str) -> list[_Bucket]:
+        """Write rows as a new segment of each bucket that has any, and return all the buckets as they then are."""
+        placed = rows.withColumn("by_slot", self._bucket_of(buckets))
+        gathered = placed.hint("rebalance", "by_slot") if len(buckets) > 1 else placed
+        gathered.write.parquet(folder, partitionBy="by_slot")
+        added = {int(entry.name.partition("=")[2]): entry.path for entry in files.children(self.spark, folder)}
+
+        def extended(bucket: _Bucket, segment: str) -> _Bucket:
+            n_bytes = bucket.n_bytes + files.size_in_bytes(self.spark, segment)
+            return bucket._replace(segments=[*bucket.segments, segment.removeprefix(f"{self.path}/")], n_bytes=n_bytes)
+
+        return [extended(bucket, added[bucket.start]) if bucket.start in added else bucket for bucket in buckets]
+
+    def _stored(self, buckets: Sequence[_Bucket]) -> DataFrame:
+        return self._versions([f"{self.path}/{segment}" for bucket in buckets for segment in bucket.segments])
 
     def _versions(self, folders: Sequence[str]) -> DataFrame:
         return _read_folders(self.spark, folders, f"{self.schema}, {DELIVERY_NUMBER} int")

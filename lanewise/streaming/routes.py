@@ -106,7 +106,7 @@ def keep_forecast_errors(
     State is kept only for forecast weeks, and only networks with a changed actual are scored again.
     """
     spark, week = volumes.sparkSession, [*_SERIES, "ds"]
-    actuals = KeyedTable(spark, f"{folder}/actuals", f"{_ROUTE}, ds date, y double", week)
+    actuals = KeyedTable(spark, f"{folder}/actuals", f"{_ROUTE}, ds date, y double", week, bucket_by=["network_id"])
     errors = forecast_errors_table(spark, folder)
 
     def merge(revised: DataFrame, label: str) -> None:
