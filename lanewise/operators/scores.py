@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -9,23 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.numbers import finite
+from lanewise.functions.ranges import studentised_range
 from lanewise.operators.ordering import number_rows
 from lanewise.operators.windows import CONTEXT_LIMIT
 from lanewise.sources.schemas import METRICS
 
 RUN_KEYS = ("model_name", "pred_style", "dataset", "run_key")
-# Critical values of the Nemenyi test at the 5% level, by number of models (Demsar, JMLR 2006).
-NEMENYI_5_PERCENT = {
-    2: 1.959964,
-    3: 2.343701,
-    4: 2.569032,
-    5: 2.727774,
-    6: 2.849705,
-    7: 2.94832,
-    8: 3.030879,
-    9: 3.10173,
-    10: 3.163684,
-}
 # The score gap above which each band starts, worst first; below them all a model is better.
 GAP_BANDS = {"Way Worse": 0.7, "Worse": 0.2, "Nearly Equal": -0.2}
 
@@ -120,11 +110,16 @@ def mean_ranks(ranks: DataFrame) -> DataFrame:
     )
 
 
-def rank_differences(ranks: DataFrame, models: Sequence[str]) -> DataFrame:
-    """The Nemenyi test on the ``mean_ranks`` of every two of the named models."""
+def nemenyi_value(n_models: int, alpha: float = 0.05) -> float:
+    """The critical value of the Nemenyi test (Demsar, JMLR 2006), to the six decimals of published tables."""
+    return round(studentised_range(1 - alpha, n_models) / math.sqrt(2), 6)
+
+
+def rank_differences(ranks: DataFrame, models: Sequence[str], alpha: float = 0.05) -> DataFrame:
+    """The Nemenyi test at level ``alpha`` on the ``mean_ranks`` of every two of the named models."""
     count = len(models)
-    if count not in NEMENYI_5_PERCENT:
-        raise ValueError(f"The test covers {min(NEMENYI_5_PERCENT)} to {max(NEMENYI_5_PERCENT)} models")
+    if count < 2:
+        raise ValueError("The test needs at least two models")
     pairs = F.lit([list(pair) for pair in combinations(sorted(models), 2)])
     summary = ranks.agg(
         F.expr("max(n_datasets) AS n_datasets"),
@@ -137,7 +132,7 @@ def rank_differences(ranks: DataFrame, models: Sequence[str]) -> DataFrame:
             "pair[0] AS model_a",
             "pair[1] AS model_b",
             "abs(ranks[model_a] - ranks[model_b]) AS rank_gap",
-            f"{NEMENYI_5_PERCENT[count]}D * sqrt({count * (count + 1)} / (6 * n_datasets)) AS critical_gap",
+            f"{nemenyi_value(count, alpha)}D * sqrt({count * (count + 1)} / (6 * n_datasets)) AS critical_gap",
             "rank_gap > critical_gap AS differs",
         )
     )

@@ -78,9 +78,11 @@ def rank_models(spark: SparkSession, results_dir: str, models: Sequence[str] = M
     return mean_ranks(_ranks(read_csv_folder(spark, results_dir, TABLES["run_scores"]), models))
 
 
-def critical_difference(spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS) -> DataFrame:
-    """Test which models differ in mean rank by more than chance would explain."""
-    return rank_differences(mean_ranks(dataset_ranks(spark, data_dir, models)), models)
+def critical_difference(
+    spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS, alpha: float = 0.05
+) -> DataFrame:
+    """Test which of any number of models differ in mean rank by more than chance would explain."""
+    return rank_differences(mean_ranks(dataset_ranks(spark, data_dir, models)), models, alpha)
 
 
 def score_summary(

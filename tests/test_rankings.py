@@ -2,8 +2,10 @@
 
 import math
 
+import numpy as np
 import pytest
 
+from lanewise.operators.scores import nemenyi_value
 from lanewise.plans import rankings
 from tests.support import rows_of, write_tables
 
@@ -37,7 +39,7 @@ def test_the_critical_gap_depends_on_the_number_of_models(spark, folder):
     critical = pytest.approx(1.959964 / math.sqrt(2))
     assert rows_of(rankings.critical_difference(spark, folder, ["b", "a"])) == [("a", "b", 0.5, critical, False)]
     assert rankings.critical_difference(spark, folder, ["a", "never run"]).isEmpty()
-    with pytest.raises(ValueError, match="2 to 10 models"):
+    with pytest.raises(ValueError, match="at least two models"):
         rankings.critical_difference(spark, folder, ["a"])
 
 
@@ -45,3 +47,21 @@ def test_datasets_can_be_chosen_or_left_out(spark, folder):
     assert rows_of(rankings.pending_runs(spark, folder, ["c"], ["multipoint"], ["y"])) == [("c", "multipoint", "z", 2)]
     summary = rankings.score_summary(spark, folder, only=["x", "y"], excluded=["x"])
     assert rows_of(summary, "model_name", "n_datasets", "mean_mase") == [("a", 1, 2), ("b", 1, 1)]
+
+
+def test_critical_values_are_the_published_ones():
+    # Nemenyi's values at 5% for 2 to 10 models, and the studentised range at 5% for 11 to 20 groups.
+    nemenyi = [1.959964, 2.343701, 2.569032, 2.727774, 2.849705, 2.94832, 3.030879, 3.10173, 3.163684]
+    ranges = [4.552, 4.622, 4.685, 4.743, 4.796, 4.845, 4.891, 4.934, 4.974, 5.012]
+    assert [nemenyi_value(count) for count in range(2, 11)] == pytest.approx(nemenyi, abs=1.1e-6)
+    assert [round(nemenyi_value(count) * math.sqrt(2), 3) for count in range(11, 21)] == ranges
+    spans = np.ptp(np.random.default_rng(0).normal(size=(20_000, 100)), axis=1)
+    assert np.mean(spans > nemenyi_value(100, alpha=0.1) * math.sqrt(2)) == pytest.approx(0.1, abs=0.01)
+
+
+def test_twelve_models_are_compared(spark, tmp_path):
+    models = [f"model {n:02}" for n in range(12)]
+    runs = [(n, models[n % 12], "multipoint", f"set {n // 12}", "512_8", False, n % 12) for n in range(120)]
+    pairs = rankings.critical_difference(spark, write_tables(tmp_path, run_scores=runs), models).collect()
+    assert len(pairs) == 66 and pairs[0].critical_gap == pytest.approx(3.268 * math.sqrt(12 * 13 / 60), 1e-4)
+    assert all(pair.differs == (pair.rank_gap >= 6) for pair in pairs)
