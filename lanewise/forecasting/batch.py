@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from lanewise.functions.calendar import MINUTES_PER_STEP, MONTHS_PER_STEP
 from lanewise.operators.scaling import EPSILON
@@ -21,7 +22,8 @@ class Batch(NamedTuple):
     """``history`` has one row per series, newest value last, and NaN wherever no value is known.
 
     The model is asked for ``steps``, which count from the last column. ``start`` holds the time
-    of each series' position 0, and ``last_position`` the position of its last column.
+    of each series' position 0, and ``last_position`` the position of its last column. Series with
+    uneven dates bring the ``times`` of all their positions.
     """
 
     history: np.ndarray
@@ -30,6 +32,7 @@ class Batch(NamedTuple):
     season: int
     start: np.ndarray
     last_position: np.ndarray
+    times: np.ndarray | None = None
 
     @property
     def ages(self) -> np.ndarray:
@@ -47,11 +50,14 @@ class Batch(NamedTuple):
     def cut(self, series: np.ndarray | slice, length: int) -> Batch:
         """Some of the series, each with only the last ``length`` columns of its history."""
         history, start, last_position = self.history[series, -length:], self.start[series], self.last_position[series]
-        return self._replace(history=history, start=start, last_position=last_position)
+        times = None if self.times is None else self.times[series]
+        return self._replace(history=history, start=start, last_position=last_position, times=times)
 
     def _dates(self, offsets: np.ndarray) -> np.ndarray:
         """Dates are made only for models that ask, since they would double what Spark has to send."""
         start, positions = self.start[:, None], self.last_position[:, None].astype(np.int64) + offsets
+        if self.times is not None:
+            return np.take_along_axis(self.times, positions.clip(min=0), axis=1)
         if self.freq in MINUTES_PER_STEP:
             return start + positions * np.timedelta64(MINUTES_PER_STEP[self.freq], "m")
         first_month, first_day = start.astype("datetime64[M]"), start.astype("datetime64[D]")
@@ -64,6 +70,11 @@ class Batch(NamedTuple):
 Model = Callable[[Batch], np.ndarray]
 
 
+def window_fields(windows: DataFrame) -> tuple[str, ...]:
+    """The ``WINDOW_FIELDS``, and the windows' own ``times`` if they have them."""
+    return (*WINDOW_FIELDS, "times") if "times" in windows.columns else WINDOW_FIELDS
+
+
 def batches_of(windows: pa.StructArray) -> Iterator[tuple[np.ndarray, Batch]]:
     """Sort windows into batches, and yield each with the rows that it came from.
 
@@ -81,7 +92,13 @@ def batches_of(windows: pa.StructArray) -> Iterator[tuple[np.ndarray, Batch]]:
             history = np.full((len(rows), width), np.nan)
             known = np.arange(width) >= width - lengths[rows, None]
             history[known] = contexts.take(rows).flatten().to_numpy(zero_copy_only=False)
-            yield rows, Batch(history, np.arange(1, horizon + 1), freq, int(season), starts[rows], last_positions[rows])
+            batch = Batch(history, np.arange(1, horizon + 1), freq, int(season), starts[rows], last_positions[rows])
+            if "times" in windows.type.names:
+                own = windows.field("times").take(rows)
+                padded = pc.list_slice(own, 0, width + horizon, return_fixed_size_list=True)
+                times = padded.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+                batch = batch._replace(times=times, last_position=lengths[rows] - 1)
+            yield rows, batch
 
 
 def scale_of(history: np.ndarray, scaler: str) -> tuple[np.ndarray | float, np.ndarray | float]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.forecasting import Forecaster
-from lanewise.forecasting.batch import Model
+from lanewise.forecasting.batch import Model, window_fields
 from lanewise.forecasting.scoring import forecast_of, model_forecaster, styled
 from lanewise.functions.arrays import mean, quantile_of_sorted
 from lanewise.functions.draws import DEFAULT_SEED, Draws
@@ -41,10 +41,10 @@ class DropoutEnsemble:
             raise ValueError("An ensemble needs a member, and each member must keep a value")
 
     def __call__(self, windows: DataFrame) -> DataFrame:
-        predict = styled(self.model, scaler=self.scaler)
+        predict, fields = styled(self.model, scaler=self.scaler), window_fields(windows)
         contexts = (_without(f"dropped[{member}]", "context_values") for member in range(self.members))
         thinned = with_computed(windows, dropped=F.array(*map(self._dropped_by, range(self.members))))
-        runs = with_computed(thinned, runs=F.array(*(forecast_of(predict, context) for context in contexts)))
+        runs = with_computed(thinned, runs=F.array(*(forecast_of(predict, context, fields) for context in contexts)))
         by_step = F.expr("transform(sequence(0, horizon - 1), step -> transform(runs, run -> run[step]))")
         combined = F.transform(by_step, mean if self.combine == "mean" else _median)
         return with_computed(runs, forecast=combined).drop("runs")

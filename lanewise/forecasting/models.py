@@ -41,15 +41,25 @@ def drift(batch: Batch) -> np.ndarray:
 
 def trend_line(batch: Batch) -> np.ndarray:
     """Continue the least-squares line through the known values; it is flat for a single one."""
-    known = ~np.isnan(batch.history)
+    return _line(batch.history, batch.ages, batch.steps)
+
+
+def dated_line(batch: Batch) -> np.ndarray:
+    """The ``trend_line`` against the dates, which differs where they are unevenly spaced."""
+    latest, day = batch.history_dates[:, -1:], np.timedelta64(1, "D")
+    return _line(batch.history, (batch.history_dates - latest) / day, (batch.target_dates - latest) / day)
+
+
+def _line(history: np.ndarray, places: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    known = ~np.isnan(history)
     count = known.sum(axis=1, keepdims=True)
-    values = np.where(known, batch.history, 0.0)
+    values = np.where(known, history, 0.0)
     level = values.sum(axis=1, keepdims=True) / count
-    middle = (known * batch.ages).sum(axis=1, keepdims=True) / count
-    distance = known * (batch.ages - middle)
+    middle = (known * places).sum(axis=1, keepdims=True) / count
+    distance = known * (places - middle)
     variation = (distance * distance).sum(axis=1, keepdims=True)
     slope = (distance * (values - level)).sum(axis=1, keepdims=True) / np.where(variation > 0, variation, 1)
-    return level + slope * (batch.steps - middle)
+    return level + slope * (targets - middle)
 
 
 def recent_mean(batch: Batch, length: int = 4) -> np.ndarray:
@@ -72,6 +82,12 @@ def last_season(batch: Batch) -> np.ndarray:
     return np.where(too_short | np.isnan(repeated), latest, repeated)
 
 
+def last_stretch(batch: Batch) -> np.ndarray:
+    """Repeat as many of the latest values as steps are asked for, so every answer depends on the horizon."""
+    lengths = np.minimum((~np.isnan(batch.history)).sum(axis=1, keepdims=True), len(batch.steps))
+    return np.take_along_axis(batch.history, (batch.steps - 1) % lengths - lengths, axis=1)
+
+
 def known_mean(values: np.ndarray) -> np.ndarray:
     """The mean of each row's known values as a column; 0 for a row without any."""
     count = (~np.isnan(values)).sum(axis=1, keepdims=True)

@@ -1,11 +1,12 @@
 """Run any model on every window, in parallel and without a shuffle.
 
 Only contexts cross to Python, as Arrow batches. The model is sent once per task, so one that loads
-its weights on first use does that once too.
+its weights on first use does that once too. A ``ColumnModel`` needs no Python at all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -15,22 +16,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from lanewise.forecasting import Forecaster
-from lanewise.forecasting.batch import WINDOW_FIELDS, Batch, Model, map_batches, scale_of
+from lanewise.forecasting.batch import WINDOW_FIELDS, Batch, Model, map_batches, scale_of, window_fields
+from lanewise.forecasting.expressions import ColumnModel
 from lanewise.operators.scaling import SCALERS
+from lanewise.operators.windows import step_time
 from lanewise.runtime import with_computed
 
 
-def model_forecaster(model: Model, style: str = "multipoint", scaler: str = "min_max") -> Forecaster:
+def model_forecaster(model: Model | ColumnModel, style: str = "multipoint", scaler: str = "min_max") -> Forecaster:
     """Make a forecaster of ``model``, run as ``styled`` describes."""
-    predict = styled(model, style, scaler)
+    _check_names(style, scaler)
 
-    def forecaster(windows: DataFrame) -> DataFrame:
-        return with_computed(windows, forecast=forecast_of(predict))
+    def in_python(windows: DataFrame) -> DataFrame:
+        return with_computed(windows, forecast=forecast_of(styled(model, style, scaler), fields=window_fields(windows)))
 
-    return forecaster
+    def in_the_jvm(windows: DataFrame) -> DataFrame:
+        times = F.transform(F.sequence(F.lit(1), "horizon"), lambda step: step_time(windows, step))
+        run = model.recursive if style == "auto_regressive" else model.direct
+        return with_computed(windows, forecast=run(F.col("context_values"), times, scaler))
 
+    return in_the_jvm if isinstance(model, ColumnModel) else in_python
 
-def forecast_of(predict: Model, context: Column | None = None) -> Column:
+
+def forecast_of(predict: Model, context: Column | None = None, fields: Sequence[str] = WINDOW_FIELDS) -> Column:
     """The forecast that a ``styled`` model makes for a window, or for another ``context`` in its place."""
 
     @F.arrow_udf(ArrayType(DoubleType()))
@@ -38,7 +46,7 @@ def forecast_of(predict: Model, context: Column | None = None) -> Column:
         return map_batches(windows, lambda batch, rows: predict(batch))
 
     values = F.col("context_values") if context is None else context
-    return forecast(F.struct(values.alias("context_values"), *WINDOW_FIELDS))
+    return forecast(F.struct(values.alias("context_values"), *fields))
 
 
 def styled(model: Model, style: str = "multipoint", scaler: str = "min_max") -> Model:
@@ -47,11 +55,15 @@ def styled(model: Model, style: str = "multipoint", scaler: str = "min_max") ->
     ``multipoint`` asks for the whole horizon at once and ``direct`` for one step at a time from the
     same history. ``auto_regressive`` asks for the next step, appends the answer and scales afresh.
     """
+    _check_names(style, scaler)
+    return partial(STYLES[style], _scaled(model, scaler))
+
+
+def _check_names(style: str, scaler: str) -> None:
     if style not in STYLES:
         raise ValueError(f"Unknown style {style!r}; choose from {', '.join(STYLES)}")
     if scaler not in SCALERS:
         raise ValueError(f"Unknown scaler {scaler!r}; choose from {', '.join(SCALERS)}")
-    return partial(STYLES[style], _scaled(model, scaler))
 
 
 def _scaled(model: Model, scaler: str) -> Model:

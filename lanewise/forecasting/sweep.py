@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 
 from lanewise.forecasting.batch import WINDOW_FIELDS, Batch, Model, batches_of, matrix
 from lanewise.forecasting.models import known_mean
+from lanewise.functions.arrays import tail
 from lanewise.operators.accuracy import LEAST_SCALE, LEAST_SMAPE_SUM
+from lanewise.runtime import task_count
 from lanewise.sources.schemas import METRICS
 
+LENGTHS_PER_BLOCK, HORIZONS_PER_BLOCK = 25, 16
+# From a batch and its actual values: some horizons, and the means of the ``_error_terms`` by series and horizon.
+_Scorer = Callable[[Batch, np.ndarray], tuple[np.ndarray, np.ndarray]]
 _SUMS = ("n_series", "n_scaled", *METRICS)
 _PARTIAL_SUMS = f"dataset string, context_len int, horizon int, {', '.join(f'{name} double' for name in _SUMS)}"
 
@@ -21,41 +26,93 @@ _PARTIAL_SUMS = f"dataset string, context_len int, horizon int, {', '.join(f'{na
 def sweep_scores(windows: DataFrame, predict: Model, lengths: Sequence[int]) -> DataFrame:
     """The ``accuracy.mean_scores`` per dataset, context length and horizon, over the windows that fill that length.
 
-    A window crosses to Python once and is cut there, and only sums by dataset come back.
+    The model forecasts once per length, and each horizon scores the first steps of that forecast.
     """
+    whole = windows.selectExpr("*", "0 AS length_block")
+
+    def score(batch: Batch, actual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return batch.steps, _error_terms(actual, predict(batch)).cumsum(axis=2) / batch.steps
+
+    return _mean_scores(whole, [sorted(set(lengths))], score)
+
+
+def reforecast_scores(windows: DataFrame, predict: Model, lengths: Sequence[int]) -> DataFrame:
+    """As ``sweep_scores``, but the model is asked anew for every horizon, with only that many target dates.
+
+    That work grows with the square of a window's horizon. So it is cut into blocks of context
+    lengths by blocks of horizons, each a row with just the values it needs, which any task can take.
+    """
+    ordered = sorted(set(lengths))
+    blocks = [ordered[first : first + LENGTHS_PER_BLOCK] for first in range(0, len(ordered), LENGTHS_PER_BLOCK)]
+    limits = ", ".join(f"struct({block[0]} AS shortest, {block[-1]} AS longest)" for block in blocks)
+    work = (
+        windows.selectExpr("*", f"posexplode(array({limits})) AS (length_block, lengths)")
+        .where("context_len >= lengths.shortest")
+        .selectExpr("*", f"explode(sequence(0, horizon - 1, {HORIZONS_PER_BLOCK})) AS n_earlier")
+        .withColumn("horizon", F.expr(f"least(horizon, n_earlier + {HORIZONS_PER_BLOCK})"))
+        .withColumns(
+            {
+                "holdout_values": F.expr("slice(holdout_values, 1, horizon)"),
+                "context_values": tail(F.col("context_values"), F.col("lengths.longest")),
+                "context_offset": F.expr("context_offset + greatest(context_len - lengths.longest, 0)"),
+            }
+        )
+    )
+
+    def score(batch: Batch, actual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        horizons = batch.steps[(len(batch.steps) - 1) // HORIZONS_PER_BLOCK * HORIZONS_PER_BLOCK :]
+        terms = (_error_terms(actual[:, :n], predict(batch._replace(steps=batch.steps[:n]))) for n in horizons)
+        return horizons, np.stack([own.mean(axis=2) for own in terms], axis=2)
+
+    # Ranges keep the rows of a block together, so that they share batches and sums, and still split a dominant one.
+    block = F.xxhash64("dataset", "length_block", "horizon")
+    return _mean_scores(work.repartitionByRange(2 * task_count(windows), block, "series_id"), blocks, score)
+
+
+def _mean_scores(work: DataFrame, length_blocks: Sequence[Sequence[int]], score: _Scorer) -> DataFrame:
+    """Score each row at the lengths of its ``length_block``. It crosses to Python once, and only sums come back."""
+
+    def sums_of(table: pa.StructArray, lengths: Sequence[int]) -> Iterator[pa.RecordBatch]:
+        available = table.field("context_len").to_numpy()
+        datasets = table.field("dataset").dictionary_encode(null_encoding="encode")
+        for rows, batch in batches_of(table):
+            actual, parts = matrix(table, "holdout_values", rows), []
+            for length in (length for length in lengths if length <= available[rows].max()):
+                able = available[rows] >= length
+                cut = batch.cut(able, length)
+                horizons, mean_terms = score(cut, actual[able])
+                present, places = np.unique_inverse(datasets.indices.to_numpy()[rows[able]])
+                sums = np.zeros((len(present), len(horizons), len(_SUMS)))
+                np.add.at(sums, places, _shares(cut, *mean_terms))
+                keys = np.meshgrid(present, length, horizons, indexing="ij")
+                parts.append(np.column_stack([*(key.ravel() for key in keys), sums.reshape(-1, len(_SUMS))]))
+            if parts:
+                columns = np.concatenate(parts).T
+                dataset, *sizes = columns[:3].astype(np.int32)
+                names = ["dataset", "context_len", "horizon", *_SUMS]
+                yield pa.record_batch([datasets.dictionary.take(dataset), *sizes, *columns[3:]], names=names)
 
     def add_up(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in map(pa.RecordBatch.to_struct_array, tables):
-            available = table.field("context_len").to_numpy()
-            datasets = table.field("dataset").dictionary_encode(null_encoding="encode")
-            for rows, batch in batches_of(table):
-                actual, parts = matrix(table, "holdout_values", rows), []
-                for length in {length for length in lengths if length <= available[rows].max()}:
-                    able = available[rows] >= length
-                    cut = batch.cut(able, length)
-                    present, places = np.unique_inverse(datasets.indices.to_numpy()[rows[able]])
-                    sums = np.zeros((len(present), len(batch.steps), len(_SUMS)))
-                    np.add.at(sums, places, _running_metrics(cut, actual[able], predict(cut)))
-                    keys = np.meshgrid(present, length, batch.steps, indexing="ij")
-                    parts.append(np.column_stack([*(key.ravel() for key in keys), sums.reshape(-1, len(_SUMS))]))
-                if parts:
-                    columns = np.concatenate(parts).T
-                    dataset, *sizes = columns[:3].astype(np.int32)
-                    names = ["dataset", "context_len", "horizon", *_SUMS]
-                    yield pa.record_batch([datasets.dictionary.take(dataset), *sizes, *columns[3:]], names=names)
-
-    inputs = windows.select("dataset", "context_len", "context_values", "holdout_values", *WINDOW_FIELDS)
+            numbers = table.field("length_block").to_numpy()
+            for number in np.unique(numbers):
+                yield from sums_of(table.filter(numbers == number), length_blocks[number])
+
+    inputs = work.select("dataset", "length_block", "context_len", "context_values", "holdout_values", *WINDOW_FIELDS)
     counts = {name: "n_scaled" if name == "mase" else "n_series" for name in METRICS}
     means = (F.expr(f"try_divide(sum({name}), sum({count})) AS {name}") for name, count in counts.items())
     grouped = inputs.mapInArrow(add_up, _PARTIAL_SUMS).groupBy("dataset", "context_len", "horizon")
     return grouped.agg(F.expr("bigint(sum(n_series)) AS n_series"), *means)
 
 
-def _running_metrics(batch: Batch, actual: np.ndarray, forecast: np.ndarray) -> np.ndarray:
-    """Each series' share in the ``_SUMS`` over the first steps of its forecast, for every number of steps."""
+def _error_terms(actual: np.ndarray, forecast: np.ndarray) -> np.ndarray:
+    """The absolute, the squared and the symmetric error, each by series and step."""
     error, size = np.abs(actual - forecast), np.abs(actual) + np.abs(forecast)
-    symmetric = error / np.where(size < LEAST_SMAPE_SUM, np.inf, size)
-    mae, mse, smape = (terms.cumsum(axis=1) / batch.steps for terms in (error, error * error, symmetric))
+    return np.stack([error, error * error, error / np.where(size < LEAST_SMAPE_SUM, np.inf, size)])
+
+
+def _shares(batch: Batch, mae: np.ndarray, mse: np.ndarray, smape: np.ndarray) -> np.ndarray:
+    """Each series' share in the ``_SUMS`` of each horizon."""
     scale = known_mean(np.abs(batch.history[:, batch.season :] - batch.history[:, : -batch.season]))
     is_scaled = scale >= LEAST_SCALE
     mase = mae / np.where(is_scaled, scale, np.inf)

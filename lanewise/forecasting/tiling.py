@@ -26,11 +26,11 @@ def tileable(histories: DataFrame) -> DataFrame:
     return with_season(placed).where("size(target_values) >= 2").withColumn("horizon", F.expr(_TILE_HORIZON))
 
 
-def tiled_windows(histories: DataFrame) -> DataFrame:
+def tiled_windows(histories: DataFrame, context_limit: int = CONTEXT_LIMIT) -> DataFrame:
     """The tiles without a missing value as a table of windows, on which a model can be scored."""
     tile_ends = "explode(sequence(size(target_values), 2 * horizon, -horizon)) AS tile_end"
     ends = tileable(histories).selectExpr("*", tile_ends)
-    skipped = f"greatest(tile_end - horizon - {CONTEXT_LIMIT}, 0)"
+    skipped = f"greatest(tile_end - horizon - {context_limit}, 0)"
     values = F.expr(f"slice(target_values, {skipped} + 1, tile_end - {skipped})")
     return complete_windows(with_computed(ends, target_values=values, first_pos=F.expr(f"first_pos + {skipped}")))
 

@@ -143,13 +143,27 @@ def split_rows(series: DataFrame) -> DataFrame:
     return weeks.selectExpr(*series_keys(series), f"{day} AS ds", "y", "split_name")
 
 
+def split_as_reported(panel: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
+    """Give the ``weekly_totals`` of all series a ``split_name`` by the dates of ``split_by_date``; no gap is filled."""
+    weeks_ago = f"datediff({_day(latest_date(panel))}, ds) / {DAYS_PER_WEEK}"
+    name = f"""CASE WHEN {weeks_ago} <= {rule.test_weeks - 1} THEN 'test'
+        WHEN {weeks_ago} <= {rule.test_weeks + rule.val_weeks - 1} THEN 'val' ELSE 'train' END"""
+    return weekly_totals(panel).selectExpr(*series_keys(panel), "ds", "y", f"{name} AS split_name")
+
+
 def pack_splits(splits: DataFrame) -> DataFrame:
-    """Pack the panel of ``split_rows`` into one row per series again."""
-    return splits.groupBy(*series_keys(splits)).agg(
+    """Pack a panel with a ``split_name`` into one row per series, whose ``dates`` may have gaps.
+
+    Invalid rows are left out, and those of one split and date are added up.
+    """
+    keys = series_keys(splits)
+    weekly = valid_rows(splits).groupBy(*keys, "split_name", "ds").agg(F.sum("y").alias("y"))
+    series = weekly.repartition(*keys).groupBy(*keys).agg(
         F.expr("min(ds) AS first_ds"),
-        F.expr("sort_array(collect_list(struct(split_name = 'test', ds, y))).y AS volumes"),
+        F.expr("sort_array(collect_list(struct(split_name = 'test', ds, y))) AS weeks"),
         *(F.expr(f"int(count_if(split_name = '{name}')) AS n_{name}") for name in SPLITS),
     )
+    return series.selectExpr("* EXCEPT (weeks)", "weeks.y AS volumes", "weeks.ds AS dates")
 
 
 def split_sizes(series: DataFrame) -> DataFrame:
@@ -199,10 +213,14 @@ def route_windows(series: DataFrame, future_weeks: int | None = None) -> DataFra
     """Turn ``dense_series`` into windows, the form that forecasters take.
 
     For a backtest the test weeks are the holdout. With ``future_weeks``, all weeks are context and
-    the horizon lies beyond the panel. A route's season is the four-week month.
+    the horizon lies beyond the panel. A route's season is the four-week month. The series of
+    ``pack_splits`` pass their own dates on.
     """
+    ahead = f"transform(sequence(1, {future_weeks}), week -> element_at(dates, -1) + {DAYS_PER_WEEK} * week)"
+    times = f"CAST({f'dates || {ahead}' if future_weeks else 'dates'} AS array<timestamp_ntz>) AS times"
     return series.selectExpr(
         *series_keys(series),
+        *([times] if "dates" in series.columns else []),
         "'weekly' AS freq",
         f"{WEEKS_PER_MONTH} AS season",
         f"{future_weeks or 'n_test'} AS horizon",

@@ -153,7 +153,8 @@ def recipe_points(recipes: DataFrame, seed: int = DEFAULT_SEED, whole: bool = Fa
     )
 
 
-def recipe_records(recipes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each recipe's whole noisy series packed into ``target_values``, in the task that made its points."""
+def recipe_records(recipes: DataFrame, seed: int = DEFAULT_SEED, noisy: bool = True) -> DataFrame:
+    """Each recipe's whole series packed into ``target_values``, in the task that made its points."""
     series = recipe_points(recipes, seed, whole=True).groupBy("recipe_id", "freq", "start_ts")
-    return series.agg(F.expr("sort_array(collect_list(struct(pos, y * noise AS value))).value AS target_values"))
+    point = f"struct(pos, {'y * noise' if noisy else 'y'} AS value)"
+    return series.agg(F.expr(f"sort_array(collect_list({point})).value AS target_values"))

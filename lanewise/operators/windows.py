@@ -8,6 +8,8 @@ three and these:
 - ``holdout_values``, the values to predict, where they are known;
 - ``season``, the number of steps in a season.
 
+A window of a series with uneven dates also has ``times``: those of its context and then of its horizon.
+
 Nothing here shuffles a series: each stays in its row, or is expanded where it lies.
 """
 
@@ -32,6 +34,13 @@ def time_of(position: Column) -> Column:
     return time_at(F.col("start_ts"), F.col("freq"), position)
 
 
+def step_time(windows: DataFrame, step: Column) -> Column:
+    """The time of a ``step`` in each of the windows, where step 0 is the last of the context."""
+    if "times" in windows.columns:
+        return F.try_element_at("times", F.col("context_len") + step)
+    return time_of(F.expr("context_offset + context_len - 1") + step)
+
+
 def _recent_length(context_limit: int) -> Column:
     return F.expr(f"int(least(size(target_values), {context_limit}L + horizon))")
 
@@ -154,7 +163,7 @@ def forecast_steps(forecasts: DataFrame) -> DataFrame:
     """One row per ``step`` of each window's ``forecast``, with ``ts``, ``y_true`` and ``yhat``."""
     pairs = forecasts.selectExpr("*", "posexplode(arrays_zip(holdout_values, forecast)) AS (place, pair)")
     steps = pairs.drop("context_values", "holdout_values", "forecast")
-    return steps.withColumn("ts", time_of(F.expr("context_offset + context_len + place"))).selectExpr(
+    return steps.withColumn("ts", step_time(forecasts, F.expr("place + 1"))).drop("times").selectExpr(
         "* EXCEPT (place, pair)", "place + 1 AS step", "pair.holdout_values AS y_true", "pair.forecast AS yhat"
     )
 

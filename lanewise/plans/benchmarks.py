@@ -2,26 +2,28 @@
 
 A ``model`` is any function of a ``lanewise.forecasting.batch.Batch``. One that takes a single
 series' history, history dates and target dates becomes a model through ``models.per_series``.
+The jobs that only forecast also take an ``expressions.ColumnModel``, which runs without Python.
 """
 
 from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.forecasting import Forecaster, models
+from lanewise.forecasting import Forecaster, expressions, models
 from lanewise.forecasting.baselines import seasonal_naive
 from lanewise.forecasting.batch import Model
 from lanewise.forecasting.ensemble import ENSEMBLE, DropoutEnsemble, in_style
+from lanewise.forecasting.expressions import ColumnModel
 from lanewise.forecasting.regression import fit_per_group, forecast_with_weights
 from lanewise.forecasting.scoring import STYLES, model_forecaster, styled
 from lanewise.forecasting.smoothing import exponential_smoothing
-from lanewise.forecasting.sweep import sweep_scores
+from lanewise.forecasting.sweep import reforecast_scores, sweep_scores
 from lanewise.functions.draws import DEFAULT_SEED
 from lanewise.operators.accuracy import mean_scores, series_scores
 from lanewise.operators.joins import Lookup, join_lookups
@@ -49,6 +51,7 @@ __all__ = [
     "dropout_ensemble",
     "local_model_forecast",
     "recursive_forecast",
+    "reforecast_horizons",
     "series_metrics",
 ]
 
@@ -80,21 +83,21 @@ def _name_of(model: Model, chosen: str | None) -> str:
 
 
 def batch_model_scoring(
-    spark: SparkSession, data_dir: str, model: Model = models.drift, scaler: str = "min_max"
+    spark: SparkSession, data_dir: str, model: Model | ColumnModel = models.drift, scaler: str = "min_max"
 ) -> DataFrame:
     """Apply a model to every series, predicting each whole horizon at once."""
     return _steps(spark, data_dir, model_forecaster(model, "multipoint", scaler))
 
 
 def direct_forecast(
-    spark: SparkSession, data_dir: str, model: Model = models.trend_line, scaler: str = "min_max"
+    spark: SparkSession, data_dir: str, model: Model | ColumnModel = expressions.TREND_LINE, scaler: str = "min_max"
 ) -> DataFrame:
     """Apply a single-date model to every series, predicting each date on its own from the same history."""
     return _steps(spark, data_dir, model_forecaster(model, "direct", scaler))
 
 
 def recursive_forecast(
-    spark: SparkSession, data_dir: str, model: Model = models.recent_mean, scaler: str = "min_max"
+    spark: SparkSession, data_dir: str, model: Model | ColumnModel = expressions.RECENT_MEAN, scaler: str = "min_max"
 ) -> DataFrame:
     """Apply a one-step model to every series, feeding each prediction back until the horizon is reached."""
     return _steps(spark, data_dir, model_forecaster(model, "auto_regressive", scaler))
@@ -175,18 +178,48 @@ def context_horizon_sweep(
     lengths: Sequence[int] = SWEEP_LENGTHS,
 ) -> DataFrame:
     """Score a model by context length and horizon on every dataset; a restart skips swept datasets."""
-    predict, context_limit = styled(model, style, scaler), max(CONTEXT_LIMIT, *lengths)
+    predict = styled(model, style, scaler)
 
-    def write(records: DataFrame, folder: str) -> None:
+    def score(windows: DataFrame) -> DataFrame:
         # Ranges keep a dataset's series together, so that its sums shrink before they are shuffled,
         # and still split a dominant dataset.
-        windows = complete_windows(records, context_limit)
-        means = sweep_scores(windows.repartitionByRange(task_count(records), "dataset", "series_id"), predict, lengths)
+        return sweep_scores(windows.repartitionByRange(task_count(windows), "dataset", "series_id"), predict, lengths)
+
+    run = f"{output_folder(spark, output_dir)}/{_name_of(model, model_name)}/{style}/{scaler}/sweep"
+    return _stored_sweep(spark, data_dir, run, lengths, score)
+
+
+def reforecast_horizons(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Model = models.last_stretch,
+    style: str = "multipoint",
+    model_name: str | None = None,
+    scaler: str = "none",
+    lengths: Sequence[int] = SWEEP_LENGTHS,
+) -> DataFrame:
+    """Score a model whose early steps change with the horizon, asking it anew for every context length and horizon.
+
+    The scores are stored by dataset, and a restart skips the datasets that are swept.
+    """
+    score = partial(reforecast_scores, predict=styled(model, style, scaler), lengths=lengths)
+    run = f"{output_folder(spark, output_dir)}/{_name_of(model, model_name)}/{style}/{scaler}/reforecast"
+    return _stored_sweep(spark, data_dir, run, lengths, score)
+
+
+def _stored_sweep(
+    spark: SparkSession, data_dir: str, run: str, lengths: Sequence[int], score: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store the ``score`` of the windows of every dataset that a run with these lengths lacks, and return all."""
+    context_limit = max(CONTEXT_LIMIT, *lengths)
+
+    def write(records: DataFrame, folder: str) -> None:
+        means = score(complete_windows(records, context_limit))
         keyed = means.selectExpr("*", "concat(context_len, '_', horizon) AS run_key")
         folder_per_value(keyed, "dataset").parquet(f"{folder}/scores")
 
-    run = f"{_name_of(model, model_name)}/{style}/{scaler}/sweep_{zlib.crc32(str(sorted(lengths)).encode()):08x}"
-    store = DatasetStore(spark, f"{output_folder(spark, output_dir)}/{run}")
+    store = DatasetStore(spark, f"{run}_{zlib.crc32(str(sorted(lengths)).encode()):08x}")
     store.fill(recent_records(read_records(spark, data_dir, spread=False), context_limit), write)
     return store.read("scores", SWEEP_SCORES).drop("run_key")
 

@@ -62,3 +62,24 @@ WITH cuts AS (
     FROM steps WINDOW so_far AS (PARTITION BY series_id, context_len ORDER BY step)
 )
 SELECT dataset, context_len, horizon, {_MEANS} FROM scores GROUP BY dataset, context_len, horizon"""
+
+REFORECAST_HORIZONS = f"""
+WITH cuts AS (
+    SELECT series_id, context_len, {_SCALE} AS scale
+    FROM (
+        SELECT series_id, m, context_len, seen[-context_len:] AS seen
+        FROM (SELECT *, (4 + 508 * unnest(range(50)) // 49)::INT AS context_len FROM ({_CONTEXTS}))
+        WHERE len(seen) >= context_len
+    )
+), targets AS MATERIALIZED ({_TARGETS}), steps AS (
+    SELECT cuts.*, asked.step AS horizon, own.dataset, own.y_true, least(asked.step, context_len) AS stretch,
+        own.pos - own.step + 1 - stretch + (own.step - 1) % stretch AS pos
+    FROM cuts JOIN targets AS asked USING (series_id) JOIN targets AS own USING (series_id)
+    WHERE own.step <= asked.step
+), scores AS (
+    SELECT dataset, context_len, horizon, avg(abs(y_true - yhat)) AS mae, sqrt(avg((y_true - yhat) ** 2)) AS rmse,
+        avg({_SMAPE_TERM}) AS smape, if(scale >= 1e-10, mae / scale, NULL) AS mase
+    FROM steps JOIN (SELECT series_id, pos, y AS yhat FROM ({WINDOW_POINTS})) USING (series_id, pos)
+    GROUP BY series_id, dataset, context_len, horizon, scale
+)
+SELECT dataset, context_len, horizon, {_MEANS} FROM scores GROUP BY dataset, context_len, horizon"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from lanewise.operators.panel import (
     route_activity,
     series_keys,
     sort_keys,
+    split_as_reported,
     split_by_position,
     split_rows,
     split_sizes,
@@ -26,13 +27,14 @@ from lanewise.operators.panel import (
 from lanewise.operators.windows import windows_of_panel
 from lanewise.runtime import materialize, output_folder, run_together
 from lanewise.sources.csv_files import read_csv
-from lanewise.sources.files import find_by_name
+from lanewise.sources.files import find_all_by_name, find_by_name
 from lanewise.sources.schemas import TABLES
 from lanewise.sources.sinks import write_csv
 from lanewise.sources.tables import read_table
 
 __all__ = [
     "build_dense_splits",
+    "build_sparse_splits",
     "load_panel",
     "multivariate_windows",
     "route_stats",
@@ -70,25 +72,31 @@ def _one_split(splits: DataFrame, name: str) -> DataFrame:
     return splits.where(F.col("split_name") == name).drop("split_name")
 
 
+def _split_writers(splits: DataFrame, folder: str) -> list[Callable[[], str]]:
+    order = [*series_keys(splits), "ds"]
+    return [partial(write_csv, _one_split(splits, name), folder, name, order) for name in SPLITS]
+
+
 def write_splits(panel: DataFrame, folder: str, rule: SplitRule = SplitRule()) -> DataFrame:
     """Write ``train.csv``, ``val.csv``, ``test.csv`` and ``split_stats.csv``, and return the splits."""
     series = checked_series(panel, rule)
     splits = split_rows(series)
-    order = [*series_keys(splits), "ds"]
-    writes = (partial(write_csv, _one_split(splits, name), folder, name, order) for name in SPLITS)
-    run_together(panel.sparkSession, *writes, partial(write_csv, split_sizes(series), folder, "split_stats"))
+    sizes = partial(write_csv, split_sizes(series), folder, "split_stats")
+    run_together(panel.sparkSession, *_split_writers(splits, folder), sizes)
     return splits
 
 
 def read_splits(spark: SparkSession, folder: str, search: bool = False) -> DataFrame:
     """The three files of ``write_splits`` as one table again. With ``search`` they may lie anywhere below."""
 
-    def read_split(name: str) -> DataFrame:
-        path = find_by_name(spark, folder, f"{name}.csv") if search else f"{folder}/{name}.csv"
+    def read_split(name: str, path: str) -> DataFrame:
         rows = read_csv(spark, path, TABLES["route_panel"], _PANEL_COLUMNS)
         return rows.select(*series_keys(rows), "ds", "y", F.lit(name).alias("split_name"))
 
-    return reduce(DataFrame.unionByName, map(read_split, SPLITS))
+    names = [f"{name}.csv" for name in SPLITS]
+    paths = find_all_by_name(spark, folder, names) if search else [f"{folder}/{name}" for name in names]
+    splits = run_together(spark, *(partial(read_split, *split) for split in zip(SPLITS, paths)))
+    return reduce(DataFrame.unionByName, splits)
 
 
 def load_panel(spark: SparkSession, root: str, file_name: str = "route_panel.csv") -> DataFrame:
@@ -126,6 +134,16 @@ def build_dense_splits(
     return write_splits(read_table(spark, data_dir, "route_panel"), output_folder(spark, output_dir), rule)
 
 
+def build_sparse_splits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, val_weeks: int = 4, test_weeks: int = 4
+) -> DataFrame:
+    """Write train, validation and test sets of all routes as they were reported, without filling their gaps."""
+    rule = SplitRule(val_weeks=val_weeks, test_weeks=test_weeks)
+    splits = materialize(split_as_reported(read_table(spark, data_dir, "route_panel"), rule))
+    run_together(spark, *_split_writers(splits, output_folder(spark, output_dir)))
+    return splits
+
+
 def split_panel_by_position(
     spark: SparkSession,
     input_file: str,

@@ -48,3 +48,8 @@ FROM (
     WHERE unique_id IS NOT NULL AND ds IS NOT NULL AND isfinite(y) AND y >= 0 GROUP BY ALL
 )
 GROUP BY network_id, unique_id HAVING count(*) > 4"""
+
+SPARSE_SPLITS = f"""
+SELECT network_id, unique_id, ds, y,
+    if(ds >= max(ds) OVER () - 21, 'test', if(ds >= max(ds) OVER () - 49, 'val', 'train')) AS split_name
+FROM ({WEEKLY_TOTALS})"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lanewise.forecasting import Forecaster
 from lanewise.forecasting.baselines import SEASONAL_NAIVE, line, seasonal_naive
 from lanewise.forecasting.batch import Model
-from lanewise.forecasting.models import trend_line
+from lanewise.forecasting.models import dated_line, trend_line
 from lanewise.forecasting.scoring import model_forecaster
 from lanewise.forecasting.training import learned_forecast
 from lanewise.functions.geo import origin_of
@@ -36,6 +36,7 @@ from lanewise.sources.sinks import write_csv
 from lanewise.sources.tables import read_table
 
 __all__ = [
+    "backtest_sparse_routes",
     "forecast_kpis",
     "forecast_routes_backtest",
     "forecast_routes_future",
@@ -192,6 +193,30 @@ def _by_model(forecasters: Mapping[str, Forecaster], windows: DataFrame) -> Data
     return reduce(DataFrame.unionByName, runs)
 
 
+def _split_windows(spark: SparkSession, splits_dir: str) -> DataFrame:
+    """A dated window for each route that has both a history and test rows in the split files below a folder."""
+    series = pack_splits(read_splits(spark, splits_dir, search=True))
+    return route_windows(series.where("n_train + n_val > 0 AND n_test > 0"))
+
+
+def backtest_sparse_routes(
+    spark: SparkSession,
+    splits_dir: str,
+    output_dir: str | None = None,
+    model: Model = dated_line,
+    model_name: str = "dated_line",
+    scaler: str = "none",
+) -> DataFrame:
+    """Backtest your own model on split files with missing weeks, and write its predictions under their true dates.
+
+    The model gets each route's train and val rows with their own dates, and predicts all its test dates at once.
+    """
+    steps = route_steps(model_forecaster(model, scaler=scaler)(_split_windows(spark, splits_dir)))
+    backtest = materialize(steps.select(*series_keys(steps), "ds", "step", "y_true", "yhat"))
+    write_csv(backtest, output_folder(spark, output_dir), f"{model_name}_predictions")
+    return backtest
+
+
 def splits_to_accuracy_report(
     spark: SparkSession,
     splits_dir: str,
@@ -199,8 +224,7 @@ def splits_to_accuracy_report(
     forecasters: Mapping[str, Forecaster] = BASELINES,
 ) -> DataFrame:
     """Backtest forecasters on written train, val and test files, and report their accuracy overall and by origin."""
-    series = pack_splits(read_splits(spark, splits_dir, search=True)).where("n_train + n_val > 0 AND n_test > 0")
-    windows, folder = materialize(route_windows(series)), output_folder(spark, output_dir)
+    windows, folder = materialize(_split_windows(spark, splits_dir)), output_folder(spark, output_dir)
     if windows.isEmpty():
         raise ValueError(f"No route in {splits_dir} has both a history and test weeks")
     steps = route_steps(_by_model(forecasters, windows))
@@ -224,7 +248,10 @@ def rolling_route_backtest(
     """Replay the route forecast from every past month, to show how far each planning month can be trusted.
 
     All cut-offs are forecast at once, so a forecaster must not learn from one window for another.
+    The library's learned one would, and is refused.
     """
+    if learned_forecast in forecasters.values():
+        raise ValueError("learned_forecast would see each cut-off's future in the contexts of the later ones")
     series = materialize(dense_series(read_table(spark, data_dir, "route_panel")))
     groups = ["network_id", "model_name", "month_idx"]
     figures = key_figures(month_totals(_by_model(forecasters, rolling_windows(series, weeks))), groups, totals=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lanewise.plans.panels_sql import DENSE_SPLITS
+from lanewise.plans.panels_sql import DENSE_SPLITS, SPARSE_SPLITS
 
 _HISTORY = f"SELECT * FROM ({DENSE_SPLITS}) WHERE split_name != 'test'"
 _ACTUALS = f"""
@@ -132,3 +132,12 @@ SELECT network_id, model_name, month_idx, count(*) AS n, sum(a) AS total_y_true,
     100 * avg(abs(a - f)) / if(avg(a) = 0, 1e-5, avg(a)) AS mae_pct,
     100 * sqrt(avg((a - f) ** 2)) / if(avg(a) = 0, 1e-5, avg(a)) AS rmse_pct
 FROM blocks GROUP BY network_id, model_name, month_idx"""
+
+SPARSE_ROUTE_BACKTEST = f"""
+WITH weeks AS MATERIALIZED (SELECT *, ds - DATE '2018-01-01' AS day FROM ({SPARSE_SPLITS})), lines AS (
+    SELECT network_id, unique_id, avg(y) AS level, avg(day) AS middle, if(count(*) > 1, regr_slope(y, day), 0) AS slope
+    FROM weeks WHERE split_name != 'test' GROUP BY ALL
+)
+SELECT network_id, unique_id, ds, row_number() OVER (PARTITION BY network_id, unique_id ORDER BY ds)::INT AS step,
+    y AS y_true, greatest(level + slope * (day - middle), 0) AS yhat
+FROM weeks JOIN lines USING (network_id, unique_id) WHERE split_name = 'test'"""

@@ -9,6 +9,8 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.forecasting.baselines import seasonal_naive
+from lanewise.forecasting.boosting import BoostedForecaster, Boosting
 from lanewise.forecasting.regression import Regression
 from lanewise.forecasting.tiling import tiled_windows
 from lanewise.forecasting.training import train_in_epochs, validate
@@ -25,6 +27,7 @@ from lanewise.operators.augment import (
     with_spikes,
 )
 from lanewise.operators.batches import (
+    CONTEXT_LENGTHS,
     HORIZON_LENGTHS,
     Augmentation,
     BatchMix,
@@ -35,10 +38,10 @@ from lanewise.operators.batches import (
     trainable,
 )
 from lanewise.operators.recipes import recipe_points, recipe_records, trend_and_season
-from lanewise.operators.windows import complete_windows, forecast_steps
+from lanewise.operators.windows import complete_windows, cut_windows, forecast_steps
 from lanewise.plans.features import read_records
 from lanewise.plans.routes import backtest_rows, read_windows
-from lanewise.runtime import materialize, output_folder, run_together
+from lanewise.runtime import materialize, output_folder, run_together, with_computed
 from lanewise.sources.schemas import METRICS
 from lanewise.sources.settings import TrainingSettings, load_settings
 from lanewise.sources.sinks import write_csv, write_parquet
@@ -55,13 +58,14 @@ __all__ = [
     "mixup_series",
     "recipe_components",
     "train_augmented_forecaster",
+    "train_calendar_forecaster",
     "train_global_forecaster",
     "training_examples",
     "training_validation",
     "zero_shot_route_forecast",
 ]
 
-MODEL_FILE = "model.json"
+MODEL_FILE, TREES_FOLDER = "model.json", "boosted_trees"
 # The steps after which a peak recurs.
 PEAK_PERIODS = MappingProxyType({"minute": 60, "hourly": 24, "daily": 7, "weekly": 52, "monthly": 12, "quarterly": 4})
 
@@ -236,6 +240,36 @@ def train_augmented_forecaster(spark: SparkSession, data_dir: str, settings_file
     return reduce(DataFrame.union, scored)
 
 
+def train_calendar_forecaster(spark: SparkSession, data_dir: str, settings_file: str | None = None) -> DataFrame:
+    """Train boosted trees on the history and the dates of noiseless recipe series, and forecast their held-out ends.
+
+    The trees learn from all values before those ends. They are saved, and the reloaded model forecasts.
+    Beside it go its errors, in units of each context's spread, and those of repeating the last season.
+    """
+    settings = load_settings(spark, settings_file)
+    folder, (least_context, most_context) = _version_folder(spark, settings), CONTEXT_LENGTHS
+    series = trainable(recipe_records(read_table(spark, data_dir, "series_recipes"), noisy=False))
+    horizon = F.least(F.lit(HORIZON_LENGTHS[1]), F.size("target_values") - least_context)
+    corpus = materialize(series.withColumn("horizon", horizon))
+    if corpus.isEmpty():
+        raise ValueError(f"No recipe in {data_dir} makes a series to train on")
+    histories = corpus.withColumn("target_values", F.expr("slice(target_values, 1, size(target_values) - horizon)"))
+    how = Boosting(**settings.boosting or {}), settings.scaler, settings.loss, settings.seed
+    BoostedForecaster.fit(tiled_windows(histories, most_context), *how).save(spark, f"{folder}/{TREES_FOLDER}")
+
+    ends = with_computed(seasonal_naive(cut_windows(corpus, most_context)), forecast=F.col("forecast"))
+    steps = BoostedForecaster.load(spark, f"{folder}/{TREES_FOLDER}").forecast_steps(ends)
+    kept = ("recipe_id", "step", "ts", "y_true", "yhat")
+    steps = materialize(steps.selectExpr(*kept, "freq", "spread", "forecast[step - 1] AS seasonal"))
+    errors = steps.rollup("freq").agg(
+        F.expr("count_if(step = 1) AS n_series"),
+        F.expr("avg(pow((y_true - yhat) / spread, 2)) AS scaled_mse"),
+        F.expr("avg(pow((y_true - seasonal) / spread, 2)) AS seasonal_scaled_mse"),
+    )
+    write_csv(errors.fillna({"freq": "all"}), folder, "target_errors", order_by=["freq"])
+    return steps.select(*kept)
+
+
 def training_validation(spark: SparkSession, data_dir: str, settings_file: str | None = None) -> DataFrame:
     """Report each epoch's errors on held-out recipes, training only the epochs that aren't saved yet."""
     settings = load_settings(spark, settings_file)

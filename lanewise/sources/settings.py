@@ -25,7 +25,7 @@ class TrainingSettings:
     """Where a corpus and its model go, as ``<output_dir>/<version>``, and how the model is trained.
 
     ``augmentation`` holds entries of ``lanewise.operators.batches.Augmentation``, for the job that
-    trains on augmented series.
+    trains on augmented series, and ``boosting`` those of ``lanewise.forecasting.boosting.Boosting``.
     """
 
     output_dir: str | None = None
@@ -36,6 +36,7 @@ class TrainingSettings:
     scaler: str = "min_max"
     validation_share: float = 0.1
     augmentation: dict[str, float] | None = None
+    boosting: dict[str, float] | None = None
 
     def __post_init__(self) -> None:
         if self.epochs < 1 or not 0 <= self.validation_share < 1:
@@ -43,7 +44,8 @@ class TrainingSettings:
 
     def shaping_the_model(self) -> dict[str, Any]:
         """The settings that saved epochs depend on."""
-        return {name: value for name, value in asdict(self).items() if name not in ("output_dir", "version", "epochs")}
+        unrelated = ("output_dir", "version", "epochs", "boosting")
+        return {name: value for name, value in asdict(self).items() if name not in unrelated}
 
 
 def load_settings(

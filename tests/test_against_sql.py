@@ -44,6 +44,7 @@ STATED = {
     orders.freight_rate: orders_sql.FREIGHT_RATE,
     panels.route_stats: panels_sql.ROUTE_STATS,
     panels.build_dense_splits: panels_sql.DENSE_SPLITS,
+    panels.build_sparse_splits: panels_sql.SPARSE_SPLITS,
     panels.split_stats: panels_sql.SPLIT_STATS,
     panels.multivariate_windows: panels_sql.MULTIVARIATE_WINDOWS,
     routes.seasonal_naive_backtest: routes_sql.SEASONAL_NAIVE_BACKTEST,
@@ -78,6 +79,7 @@ STATED = {
     benchmarks.series_metrics: benchmarks_sql.SERIES_METRICS,
     benchmarks.benchmark_datasets: benchmarks_sql.DATASET_BENCHMARK,
     benchmarks.context_horizon_sweep: benchmarks_sql.CONTEXT_HORIZON_SWEEP,
+    benchmarks.reforecast_horizons: benchmarks_sql.REFORECAST_HORIZONS,
     rankings.pending_runs: rankings_sql.PENDING_RUNS,
     rankings.leaderboard: rankings_sql.LEADERBOARD,
     rankings.melt_scores: rankings_sql.LATEST_SCORES,

@@ -30,8 +30,10 @@ WITHOUT_PYTHON = (
     rankings.critical_difference,
     training.recipe_components,
     training.mixup_series,
+    benchmarks.direct_forecast,
+    benchmarks.recursive_forecast,
 )
-WITH_ONE_PASS_THROUGH_PYTHON = (benchmarks.recursive_forecast, benchmarks.dropout_ensemble, hubs.allocate_demand)
+WITH_ONE_PASS_THROUGH_PYTHON = (benchmarks.batch_model_scoring, benchmarks.dropout_ensemble, hubs.allocate_demand)
 NO_HELP_FROM_SPARK = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "false",
