@@ -196,20 +196,25 @@ def into_small_groups(series: DataFrame, key: str, draws: Draws) -> DataFrame:
     )
 
 
-def with_mixes(series: DataFrame, groups: Sequence[str], key: str, draws: Draws) -> DataFrame:
+def with_mixes(
+    series: DataFrame, groups: Sequence[str], key: str, draws: Draws, keep_length: bool = False
+) -> DataFrame:
     """Add ``mixed_values``: each series' own random convex mix of the ``members`` of its small group.
 
-    The members are aligned at their ends and cut to the shortest.
+    The members are aligned at their ends and cut to the shortest. With ``keep_length`` a series
+    loses no value: members that start later than it does are held at their first value until then.
     """
     group = f"OVER (PARTITION BY {', '.join(groups)})"
     gathered = with_computed(
         series,
         originals=F.expr(f"sort_array(collect_list(struct({key} AS member, target_values AS series)) {group})"),
-        shortest=F.expr(f"min(size(target_values)) {group}"),
+        n_mixed=F.size("target_values") if keep_length else F.expr(f"min(size(target_values)) {group}"),
     )
     shares = F.transform(F.col("originals.member"), lambda member: draws.at(member).unit("weight"))
     drawn = with_computed(gathered, members=F.col("originals.member"), weights=shares)
     weighted = with_computed(drawn, weights=F.transform("weights", lambda share: share / total(F.col("weights"))))
-    mixed = """aggregate(sequence(0, size(members) - 1), array_repeat(0D, shortest), (mix, n) -> zip_with(
-        mix, slice(originals[n].series, -shortest, shortest), (so_far, value) -> so_far + weights[n] * value))"""
-    return weighted.selectExpr("* EXCEPT (originals, shortest)", f"{mixed} AS mixed_values")
+    member = "originals[n].series"
+    aligned = f"slice(array_repeat({member}[0], n_mixed - size({member})) || {member}, -n_mixed, n_mixed)"
+    mixed = f"""aggregate(sequence(0, size(members) - 1), array_repeat(0D, n_mixed),
+        (mix, n) -> zip_with(mix, {aligned}, (so_far, value) -> so_far + weights[n] * value))"""
+    return weighted.selectExpr("* EXCEPT (originals, n_mixed)", f"{mixed} AS mixed_values")

@@ -223,7 +223,7 @@ def _augmented(dealt: DataFrame, settings: Augmentation, for_batch: Draws, for_s
         return with_computed(frame, target_values=F.expr(values)).select(*columns)
 
     grouped = flagged.selectExpr("*", "if(is_mixed, 0, slot) AS group_no")
-    mixes = with_mixes(grouped, ["batch_no", "group_no"], "slot", for_series)
+    mixes = with_mixes(grouped, ["batch_no", "group_no"], "slot", for_series, keep_length=True)
     mixed = adopt(mixes, "if(is_mixed, mixed_values, target_values)")
     shifted = adopt(with_level_shifts(mixed, for_series), "if(is_shifted, shifted_values, target_values)")
     return adopt(

@@ -275,6 +275,12 @@ def test_augmented_windows_cover_every_value_in_full_batches(spark):
     assert sorted(Counter(row.batch_no for row in windows).values())[1:] == [64] * ((len(windows) - 1) // 64)
     assert {row.task for row in windows} == {0, 1}
 
+    def spans(rows):
+        return sorted((row.recipe_id, row.context_offset, row.context_len + row.horizon) for row in rows)
+
+    mixed = augmented_windows(records, "recipe_id", Augmentation(mixup_odds=1), seed=1, batch_size=4).collect()
+    assert spans(mixed) == spans(windows) and sum(row.is_mixed for row in mixed) > len(mixed) / 2
+
 
 @pytest.mark.parametrize("upright", ["multiply", "add"])
 def test_peak_spikes(spark, data_dir, series, upright):
