@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -50,6 +51,8 @@ _LAST_LISTED = 0x1F000
 # Texts are joined by a lone surrogate, which no decoded text contains.
 _TEXT_END = "\ud800"
 _NOTHING = -1
+# A long stretch of choices is decoded in pieces of this length, each after a run-up through the piece before.
+_PIECE_CHARS, _RUN_UP_SHARE = 256, 1 / 8
 
 
 def _symbol(character: str) -> int:
@@ -100,6 +103,23 @@ class _Lattice(NamedTuple):
     costs: np.ndarray
 
 
+class _Paths(NamedTuple):
+    """The cheapest path of a ``piece`` into each ``state``, and the path that it continues (``origin``)."""
+
+    piece: np.ndarray
+    state: np.ndarray
+    cost: np.ndarray
+    origin: np.ndarray
+
+    def take(self, which: np.ndarray) -> _Paths:
+        return _Paths(*(field[which] for field in self))
+
+    @property
+    def extra_cost(self) -> np.ndarray:
+        """What each path costs more than the first of its piece."""
+        return self.cost - self.cost[self.piece.searchsorted(self.piece)]
+
+
 @dataclass(frozen=True)
 class Restorer:
     """A character model: the ``symbols`` of all code points, and the ``costs`` of each symbol after each three."""
@@ -193,34 +213,72 @@ class Restorer:
         possible = np.isfinite(costs)
         return _Lattice(places, bounds_of(possible.sum(axis=1)), readings[possible], costs[possible])
 
-    def _viterbi(self, lattice: _Lattice, symbols: np.ndarray) -> np.ndarray:
-        """The best reading at each place. All stretches are decoded whole and side by side, a character a step."""
-        places = lattice.places
-        begins = np.append(np.diff(places, prepend=-1) > 1, True)
-
-        at = np.flatnonzero(begins[:-1])
-        state = sum(symbols[places[at] - 1 - back].astype(np.intp) << _SYMBOL_BITS * back for back in range(_CONTEXT))
-        cost, alive, steps = np.zeros(len(at)), np.arange(len(at)), []
-        while len(alive):
+    def _viterbi(self, lattice: _Lattice, symbols: np.ndarray, piece_chars: int = _PIECE_CHARS) -> np.ndarray:
+        """The best reading at each place. All pieces of all stretches are decoded side by side, a character a step.
+
+        The model soon forgets where a path began. So a run-up usually enters a piece with just the
+        states and cost differences with which the piece before it ends, and then the pieces join into
+        the exact best path. If they do not, longer pieces are tried, and in the end whole stretches.
+        """
+        places, numbers = lattice.places, np.arange(len(lattice.places))
+        depths = numbers - np.maximum.accumulate(numbers * (np.diff(places, prepend=-1) > 1))
+        firsts = np.flatnonzero(depths % piece_chars == 0)
+        continues, pieces = np.append(depths[firsts] > 0, False), np.arange(len(firsts))
+        starts = firsts - int(piece_chars * _RUN_UP_SHARE) * continues[:-1]
+        state = sum(symbols[places[starts] - 1 - n].astype(np.intp) << _SYMBOL_BITS * n for n in range(_CONTEXT))
+        entered, _ = self._advance(lattice, _Paths(pieces, state, np.zeros(len(pieces)), pieces), starts, firsts)
+        entered = entered._replace(origin=np.arange(len(entered.piece)))
+        left, trace_back = self._advance(lattice, entered, firsts, np.append(firsts[1:], len(places)))
+
+        handed_on, taken_up = np.flatnonzero(continues[left.piece + 1]), np.flatnonzero(continues[entered.piece])
+        before, after = left.take(handed_on), entered.take(taken_up)
+        if not (np.array_equal(before.state, after.state) and np.allclose(before.extra_cost, after.extra_cost, 0)):
+            return self._viterbi(lattice, symbols, 4 * piece_chars)
+        winners, same_path = _cheapest_per(left.piece, left.cost), dict(zip(taken_up.tolist(), handed_on.tolist()))
+        for piece in np.flatnonzero(continues)[::-1]:
+            winners[piece - 1] = same_path[left.origin[winners[piece]]]
+        return trace_back(winners)
+
+    def _advance(
+        self, lattice: _Lattice, paths: _Paths, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[_Paths, Callable[[np.ndarray], np.ndarray]]:
+        """The paths at their pieces' ``ends``, by piece and state, and a function that gives the readings of some."""
+        steps, finished, reading, parent = [], [], None, None
+        while True:
+            at = starts[paths.piece] + len(steps)
+            alive, ended = np.flatnonzero(at < ends[paths.piece]), np.flatnonzero(at == ends[paths.piece])
+            steps.append((reading, parent, ended))
+            finished.append(paths.take(ended))
+            if not len(alive):
+                break
             n_arcs = lattice.bounds[at[alive] + 1] - lattice.bounds[at[alive]]
             parent, arc = np.repeat(alive, n_arcs), ranges(lattice.bounds[at[alive]], n_arcs)
             reading = lattice.readings[arc]
-            gram = state[parent] << _SYMBOL_BITS | self.symbols.take(reading, mode="clip")
-            state = np.where(reading == _NOTHING, state[parent], gram % _N_STATES)
-            cost = cost[parent] + lattice.costs[arc] + self.costs[gram] * (reading != _NOTHING)
-            best = _cheapest_per(at[parent] * _N_STATES + state, cost)
-            at, state, cost = at[parent[best]] + 1, state[best], cost[best]
-            alive, ended = np.flatnonzero(~begins[at]), np.flatnonzero(begins[at])
-            steps.append((at - 1, reading[best], parent[best], ended[_cheapest_per(at[ended], cost[ended])]))
-
-        chosen, path = np.empty(len(places), np.int32), np.empty(0, np.intp)
-        for at, reading, parent, winners in reversed(steps):
-            path = np.concatenate([path, winners])
-            chosen[at[path]], path = reading[path], parent[path]
-        return chosen
+            gram = paths.state[parent] << _SYMBOL_BITS | self.symbols.take(reading, mode="clip")
+            state = np.where(reading == _NOTHING, paths.state[parent], gram % _N_STATES)
+            cost = paths.cost[parent] + lattice.costs[arc] + self.costs[gram] * (reading != _NOTHING)
+            best = _cheapest_per(paths.piece[parent] * _N_STATES + state, cost)
+            reading, parent = reading[best], parent[best].astype(np.int32)
+            paths = _Paths(paths.piece[parent], state[best], cost[best], paths.origin[parent])
+        by_step = _Paths(*map(np.concatenate, zip(*finished)))
+        order = np.argsort(by_step.piece, kind="stable")
+
+        def trace_back(winners: np.ndarray) -> np.ndarray:
+            has_won = np.isin(np.arange(len(order)), order[winners])
+            chosen, path, at = np.empty(len(lattice.places), np.int32), np.empty(0, np.intp), np.empty(0, np.intp)
+            bounds = bounds_of([len(own.piece) for own in finished])
+            for step in range(len(steps) - 1, 0, -1):
+                (reading, parent, ended), won = steps[step], has_won[bounds[step] : bounds[step + 1]]
+                path, at = np.append(path, ended[won]), np.append(at, ends[finished[step].piece[won]]) - 1
+                chosen[at], path = reading[path], parent[path]
+            return chosen
+
+        return by_step.take(order), trace_back
 
 
 def _cheapest_per(groups: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The index of the least cost in each group, the first of equals."""
-    order = np.lexsort((costs, groups))
-    return order[np.diff(groups[order], prepend=-1) > 0]
+    order = np.argsort(groups, kind="stable")
+    starts, ordered = np.flatnonzero(np.diff(groups[order], prepend=-1)), costs[order]
+    least = np.flatnonzero(ordered == np.minimum.reduceat(ordered, starts).repeat(np.diff(starts, append=len(order))))
+    return order[least[least.searchsorted(starts)]]

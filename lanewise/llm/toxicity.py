@@ -67,8 +67,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(examples.sparkSession.createDataFrame(copies)), "ticket", "left_anti")
 
 
-def _candidates(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that occur in several toxic examples, and at least as often in those as in others."""
+def _candidates(examples: DataFrame) -> np.ndarray:
+    """All terms that occur in several toxic examples, and at least as often in those as in others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,8 +82,8 @@ def _candidates(examples: DataFrame, max_terms: int) -> np.ndarray:
     per_slice = examples.mapInArrow(count, "term bigint, n_toxic bigint, n_all bigint")
     counts = per_slice.groupBy("term").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_all").alias("n_all"))
     likely = counts.where("n_toxic >= 2 AND 2 * n_toxic >= n_all")
-    best = likely.orderBy(F.expr("pow(n_toxic, 3) / pow(n_all, 2)").desc(), "term").limit(max_terms)
-    return np.array([row.term for row in best.collect()], np.int64)
+    ranked = likely.selectExpr("term", "pow(n_toxic, 3) / pow(n_all, 2) AS promise").toArrow()
+    return ranked.sort_by([("promise", "descending"), ("term", "ascending")])["term"].to_numpy()
 
 
 def _occurrence_table(examples: DataFrame, candidates: np.ndarray) -> pa.Table:
@@ -169,12 +169,11 @@ class ToxicityModel:
         text: str = "text",
         label: str = "toxic",
         max_examples: int = 20_000,
-        max_terms: int = 20_000,
         seed: int = DEFAULT_SEED,
     ) -> ToxicityModel:
         """Fit the character model on all texts, and the lexicon on a random ``max_examples`` labelled ones at most.
 
-        The lexicon is chosen from the ``max_terms`` likeliest terms, ranked after near copies are folded. Copies of
+        Near copies are folded first, and every term of the remaining examples can enter the lexicon. Copies of
         a text are one example, which is toxic if any is. Null labels and keys teach nothing, nor does a key with
         several different texts. Without toxic examples the lexicon is empty and every text scores near 0.
         """
@@ -189,7 +188,7 @@ class ToxicityModel:
         restored = distinct.repartition(task_count(chosen)).select(F.xxhash64("text"), "toxic", words)
         with materialized(restored.toDF("ticket", "toxic", "words")) as stored:
             examples = _without_near_copies(stored)
-            candidates = _candidates(examples, max_terms)
+            candidates = _candidates(examples)
             hazards, leak = _fit_noisy_or(_occurrence_table(examples, candidates), len(candidates))
         return cls(restorer, candidates[hazards > 0], hazards[hazards > 0], leak)
 
@@ -199,7 +198,10 @@ class ToxicityModel:
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Fit a ``ToxicityModel`` and add ``toxicity``. It depends on the text alone, so repeated rows score alike."""
+    """Fit a ``ToxicityModel`` and add or replace ``toxicity``; other columns stay, and an empty table stays empty.
+
+    The score depends on the text alone, so repeated rows score alike.
+    """
     return docs.withColumn("toxicity", ToxicityModel.fit(docs, labels, key, text).score(text))
 
 

@@ -86,8 +86,17 @@ def test_a_long_disguised_stretch_is_decoded_as_one_path(model):
                         costs[state] = min(costs.get(state, np.inf), cost + extra)
             return min(costs.values())
 
-        decoded = dict(zip(arcs, restorer._viterbi(lattice, restorer.symbols[points])))
-        assert least_cost(decoded) == pytest.approx(least_cost({}))
+        for piece_chars in (5, 64, 256):
+            decoded = dict(zip(arcs, restorer._viterbi(lattice, restorer.symbols[points], piece_chars)))
+            assert least_cost(decoded) == pytest.approx(least_cost({}))
+
+
+def test_a_megabyte_of_disguises_takes_no_more_steps_than_a_line(model, monkeypatch):
+    steps, cheapest_per = [], deobfuscation._cheapest_per
+    monkeypatch.setattr(deobfuscation, "_cheapest_per", lambda *arrays: steps.append(0) or cheapest_per(*arrays))
+    # Made-up leetspeak without a break.
+    [restored] = model.restorer.restored_words(Texts(pa.array(["m0r0n 1d10t " * 90_000]))).strings()
+    assert restored == "moron idiot " * 90_000 and len(steps) < 400
 
 
 def test_one_disguised_insult_is_found_anywhere_and_bystanders_are_not_blamed(spark, model):
@@ -113,11 +122,21 @@ def test_a_crowd_of_near_copies_does_not_push_insults_out_of_the_lexicon(spark):
     peculiar = " ".join("zy" + "".join(letters) for letters in product("bcdfg", "aeiou", "klmnp", "aeiou"))
     docs = documents(spark, numbered([*texts, *(f"{peculiar} {n}" for n in range(60))]))
     labels = make_frame(spark, LABELS, [(n, int(n % 5 == 0 or n >= 100)) for n in range(160)])
-    model = toxicity.ToxicityModel.fit(docs, labels, max_terms=300)
+    model = toxicity.ToxicityModel.fit(docs, labels)
     insult, clean = column_of(spark, model.score("text"), ["anba idiot", "anba"])
     assert insult > 0.9 and clean < 0.1
 
 
+def test_an_insult_counts_however_many_terms_look_likelier(spark):
+    jargon = list(map("".join, product("bcdfg", "aeiou", "klmnp", "aeiou", "rstvw", "aeiou", "xz")))
+    halves = np.random.default_rng(0).random((12, len(jargon))) < 0.5
+    texts = [" ".join(np.extract(half, jargon)) for half in halves]
+    texts += [prose(n) + " idiot" * (n < 3) for n in range(150)]
+    labels = make_frame(spark, LABELS, [(n, int(n < 15)) for n in range(len(texts))])
+    model = toxicity.ToxicityModel.fit(documents(spark, numbered(texts)), labels)
+    assert (halves.sum(axis=0) > 3).sum() > 25_000 and column_of(spark, model.score("text"), ["an idiot"])[0] > 0.5
+
+
 def test_one_label_on_many_different_texts_teaches_nothing(spark):
     docs = documents(spark, [(1, f"{prose(n)} idiot") for n in range(50)])
     assert not len(toxicity.ToxicityModel.fit(docs, make_frame(spark, LABELS, [(1, 1)])).terms)
