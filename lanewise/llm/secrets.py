@@ -7,7 +7,7 @@ labelled findings and then written out as ``CASE`` expressions, so no Python run
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.draws import DEFAULT_SEED
-from lanewise.llm.counting import commonest
 from lanewise.operators.ordering import sample_rows
 from lanewise.runtime import intermediates, materialize, materialized, with_computed
 
@@ -30,12 +29,13 @@ CODE_WORDS = tuple(
 )
 
 _SECRET_NAMES = "pass|password|passwd|passphrase|pwd|secret|token|key|auth|credentials?"
+_ASSIGNS = r"""["']?+[ \t]*+(?::=|=>|[:=])[ \t]*+["']?+"""
 _SHAPES = "|".join(
     (
+        # The password in a URL, after any user name or none.
+        r"://[^\s:@/]*+:[^\s@/]{4,}+(?=@)",
         # What is assigned to a name such as "password".
-        rf"""[:=](?<=(?i:{_SECRET_NAMES})["']? {{0,3}}[:=]) {{0,3}}["']?[^\s"',;]{{6,}}+""",
-        # The password in a URL.
-        r":(?<=://\w{1,32}:)[^\s:@/]{4,}+(?=@)",
+        rf"""(?<=(?i:{_SECRET_NAMES})){_ASSIGNS}[^\s"',;]{{6,}}+""",
         # A JSON web token.
         r"(?<![\w-])eyJ[\w-]++\.[\w-]++\.[\w-]++",
         # Any long token that is not just a word or a number.
@@ -43,13 +43,16 @@ _SHAPES = "|".join(
     )
 )
 # One quick look ahead rules out most places before any shape is tried.
-_CANDIDATE = rf"(?=[:=]|[\w+/-]{{10}})(?:{_SHAPES})"
-_LEAD = r"""^[:=] {0,3}["']?"""
+_CANDIDATE = rf"(?=[:=]|[\w+/-]{{10}}|(?<![ \t]){_ASSIGNS})(?:{_SHAPES})"
+_LEAD = rf"^(?:://[^:]*+:|{_ASSIGNS})"
 _CONTEXT_CHARS = 40
 _NEIGHBOURS = 2
 _GRAM = 4
+_GRAMS = f"(?=([a-z]{{{_GRAM}}}))"
 # A word is a cue if it stands by this many labelled findings, and they agree this much.
-_LEAST_CUE_COUNT, _LEAST_CUE_SHARE, _MAX_CUES = 5, 0.8, 500
+_LEAST_CUE_COUNT, _LEAST_CUE_SHARE = 5, 0.8
+# A word is ordinary if it recurs and makes up this share of all words.
+ORDINARY_SHARE = 1e-5
 
 _CHARACTER_CLASSES = {"lower": "[a-z]", "upper": "[A-Z]", "digit": "[0-9]", "sign": r"[\W_]", "hex": "[0-9A-Fa-f]"}
 _TRANSITIONS = {
@@ -82,11 +85,15 @@ def propose_findings(docs: DataFrame, key: str = "doc_id", text: str = "text", p
     return placed.select(F.col("key").alias(key), F.expr("end - length(value) AS start"), "end", *FINDING_COLUMNS)
 
 
-def common_words(docs: DataFrame, text: str = "text", max_words: int = 3_000) -> list[str]:
-    """A dictionary for the corpus: its commonest lower-case words of four letters or more."""
-    words = docs.select(F.explode(F.split(text, " ")).alias("word")).where(F.octet_length("word").between(_GRAM, 20))
+def common_words(docs: DataFrame, text: str = "text", least_share: float = ORDINARY_SHARE) -> list[str]:
+    """A dictionary for the corpus: all lower-case words of four letters or more that recur and have ``least_share``.
+
+    That share also bounds how many there can be, whatever the size of the corpus.
+    """
+    words = docs.select(F.explode(F.split(text, " ")).alias("word")).where(F.octet_length("word") >= _GRAM)
     with materialized(words.groupBy("word").count().where(F.col("word").rlike(r"\A[a-z]+\z"))) as counts:
-        return [row.word for row in commonest(counts, max_words).collect()]
+        least = max(2, least_share * counts.selectExpr("coalesce(sum(count), 0)").first()[0])
+        return [row.word for row in counts.where(F.col("count") >= least).collect()]
 
 
 def _words(text: str) -> Column:
@@ -102,23 +109,35 @@ def _word_lists() -> dict[str, Column]:
 
 
 def _learn_cues(labelled: DataFrame) -> dict[tuple[str, bool], list[str]]:
-    """The words that speak for or against a secret, by where they stand."""
+    """All words of the examples that speak for or against a secret, by where they stand."""
     sides = _word_lists().items()
     lists = F.array(*(F.struct(F.lit(side).alias("side"), words.alias("words")) for side, words in sides))
     sightings = labelled.select("label", F.inline(lists)).select("label", "side", F.explode("words").alias("word"))
     counts = sightings.groupBy("side", "word").agg(F.count("*").alias("count"), F.avg("label").alias("share"))
     telling = counts.where(f"count >= {_LEAST_CUE_COUNT} AND greatest(share, 1 - share) >= {_LEAST_CUE_SHARE}")
     cues = {(side, is_secret): [] for side in _word_lists() for is_secret in (True, False)}
-    for cue in telling.orderBy(F.desc("count"), "side", "word").limit(_MAX_CUES).collect():
+    for cue in sorted(telling.collect()):
         cues[cue.side, cue.share > 0.5].append(cue.word)
     return cues
 
 
+def _count_known_grams(value: Column, dictionary: Iterable[str]) -> Column:
+    """How many runs of four letters in a value occur in the dictionary, by a table with a bit for every such run."""
+    table = bytearray(36**_GRAM // 8)
+    for number in {int(gram, 36) for word in dictionary for gram in re.findall(_GRAMS, word)}:
+        table[number // 8] |= 1 << number % 8
+
+    def is_known(number: Column) -> Column:
+        byte = F.conv(F.hex(F.substring(F.lit(bytes(table)), F.shiftright(number, 3) + 1, 1)), 16, 10).cast("int")
+        return F.getbit(byte, number % 8) == 1
+
+    grams = F.regexp_extract_all(F.lower(value), F.lit(_GRAMS), 1)
+    return F.size(F.filter(F.transform(grams, lambda gram: F.conv(gram, 36, 10).cast("int")), is_known))
+
+
 def _features(dictionary: Sequence[str], cues: dict[tuple[str, bool], list[str]]) -> dict[str, Column]:
     value = F.coalesce("value", F.lit(""))
     length = F.greatest(F.length(value), F.lit(1))
-    known = sorted({word[start : start + _GRAM] for word in dictionary for start in range(len(word) - _GRAM + 1)})
-    grams = F.regexp_extract_all(F.lower(value), F.lit(f"(?=([a-z]{{{_GRAM}}}))"), 1)
     words = _word_lists()
 
     def count_among(values: Column, members: list[str]) -> Column:
@@ -129,7 +148,7 @@ def _features(dictionary: Sequence[str], cues: dict[tuple[str, bool], list[str]]
     return {
         "length": length,
         **shares,
-        "dictionary_coverage": count_among(grams, known) / length,
+        "dictionary_coverage": _count_known_grams(value, dictionary) / length,
         "named_as_secret": F.regexp_count(F.array_join(words["before"], " "), F.lit(_SECRET_NAMES)),
         **{f"{side}_cues_{sign:d}": count_among(words[side], own) for (side, sign), own in cues.items()},
     }
@@ -197,6 +216,7 @@ def scan_secrets(
     """Every candidate of ``propose_findings`` with the verdict of a forest fitted on ``labelled`` findings.
 
     The result is safe to store: of a value it holds only its place and its SHA-256 ``digest``.
+    Other columns are ignored, whatever their names, and an empty table has no findings.
     """
     forest = SecretForest.fit(labelled, [*CODE_WORDS, *common_words(docs, text)])
     judged = forest.judge(propose_findings(docs, key, text, path))
