@@ -67,3 +67,11 @@ def land(odds: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np
     costs = (np.abs(total).round(6) for total in (misses.sum(axis=1), misses @ sizes[units]))
     odds[units] = roundings[np.lexsort((lots, *costs))[0]]
     return odds
+
+
+def fly_on_size_alone(odds: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Give up the number of units, so that one of the last two can be decided with the total size still exact."""
+    odds, units = odds.copy(), undecided(odds)
+    if len(units) == N_CONSTRAINTS:
+        odds[units] = _move(odds[None, units], sizes[None, units[::-1]] * (1.0, -1.0), random)
+    return odds

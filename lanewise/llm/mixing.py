@@ -3,7 +3,8 @@
 A source whose target is 1.4 times its size gives every document once, and once more with probability
 0.4. The cube method draws those extra copies so that the source meets both its expected words and
 its expected documents. A source flies in blocks of bounded size, whose few undecided documents meet
-in ever fewer blocks; only the last two of the whole source are rounded.
+in ever fewer blocks; only the last two of the whole source are rounded. Where that would miss the
+target by too much, as in a source of a few long documents, one of them is taken in part.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from lanewise.runtime import materialize
 
 # How many undecided documents a block hands on. Enough of them let the last flight settle the large ones first.
 _HANDED_ON = 64
-_UNITS = "source_key binary, ticket bigint, identity binary, size bigint, n_blocks bigint, odds double"
+_UNITS = "source_key binary, ticket bigint, identity binary, size bigint, n_blocks bigint, leeway double, odds double"
 
 Weights = DataFrame | Mapping[str | None, float]
 
@@ -69,20 +70,23 @@ def _fly(block: pa.Table) -> pa.Table:
     random = np.random.default_rng([int(tickets.view(np.uint64).sum()), n_blocks])
     odds = cube.fast_flight(odds, sizes, random, _HANDED_ON)
     if n_blocks == 1:
-        odds = cube.land(cube.final_flight(odds, sizes, random), sizes, random)
+        odds = cube.final_flight(odds, sizes, random)
+        rounded = cube.land(odds, sizes, random)
+        is_near = abs((rounded - odds) @ sizes) <= block["leeway"][0].as_py()
+        odds = rounded if is_near else cube.fly_on_size_alone(odds, sizes, random)
     return block.drop_columns(["block", "odds"]).append_column("odds", [odds]).filter(odds > 0)
 
 
 def _draw_extras(units: DataFrame, most_blocks: int, block_docs: int) -> DataFrame:
-    """The ``identity`` of every unit that the cube method takes."""
-    merging, taken = block_docs // _HANDED_ON, units.select("identity").limit(0)
+    """The ``identity`` of every unit that the cube method takes, and as its ``odds`` the share of it taken."""
+    merging, taken = block_docs // _HANDED_ON, units.limit(0)
     while True:
         blocks = units.withColumn("block", F.pmod("ticket", "n_blocks")).groupBy("source_key", "block")
         flown = blocks.applyInArrow(_fly, _UNITS)
         if most_blocks <= 1:
-            return taken.union(flown.select("identity"))
+            return taken.union(flown).select("identity", "odds")
         flown, most_blocks = materialize(flown), -(-most_blocks // merging)
-        taken = taken.union(flown.where("odds = 1").select("identity"))
+        taken = taken.union(flown.where("odds = 1"))
         units = flown.where("odds < 1").withColumn("n_blocks", F.ceil(F.col("n_blocks") / merging))
 
 
@@ -94,6 +98,9 @@ class Mix:
     like any other, and an unlisted source weighs nothing. A null text has no words, and a source
     without words gives no documents. Rows that are equal in every column are one document, which
     may be taken that many times as often. The same rows and settings always give the same mix.
+
+    A source takes one document in part if whole ones would miss its target by over the share
+    ``tolerance``. Columns of any name pass through, and an empty table gives an empty mix.
     """
 
     weights: Weights
@@ -103,26 +110,32 @@ class Mix:
     source: str = "source"
     seed: int = DEFAULT_SEED
     block_docs: int = 4096
+    tolerance: float = 0.01
 
     def __post_init__(self) -> None:
         if self.block_docs < 2 * _HANDED_ON:
             raise ValueError(f"block_docs must be at least {2 * _HANDED_ON}")
 
     def plan(self, docs: DataFrame, key: str = "doc_id") -> DataFrame:
-        """Per row: ``key``, its ``size`` in words, its source's ``source_size`` and ``target``, and ``copies``.
+        """Per row: ``key``, its ``size`` in words, its source's ``source_size`` and ``target``, and what is taken.
 
-        Equal rows all come back, and share their document's copies as evenly as possible.
+        That is a number of whole ``copies``, and the ``part`` of a further one in words. Equal rows all
+        come back, and share their document's copies as evenly as possible.
         """
         rows = repeat_rows(self._draw(docs, F.col(key)), "n_rows", "row_no", spread_by=["identity"])
-        share = F.expr("(copies + row_no) DIV n_rows AS copies")
-        return rows.select(F.col("key").alias(key), "size", "source_size", "target", share)
+        shares = map(F.expr, ("(copies + row_no) DIV n_rows AS copies", "if(row_no = 0, part, 0) AS part"))
+        return rows.select(F.col("key").alias(key), "size", "source_size", "target", *shares)
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: every document, unchanged, as many times as the plan takes it."""
-        copies = self._draw(docs, F.lit(0)).where("copies > 0").select("identity", "copies")
+        """The mixed corpus: every document as many times as the plan takes it. Only a part's text is changed."""
+        drawn = self._draw(docs, F.lit(0)).selectExpr("identity", "part", "copies + int(part > 0) AS n_taken")
         rows = docs.select(self._identity(docs), F.struct("*").alias("row"))
-        taken = rows.join(copies.hint("shuffle_hash"), "identity").dropDuplicates(["identity"])
-        return repeat_rows(taken, "copies", "copy_no").select("row.*")
+        taken = rows.join(drawn.where("n_taken > 0").hint("shuffle_hash"), "identity").dropDuplicates(["identity"])
+        whole = F.col("row")[self.text]
+        first_words = F.regexp_substr(whole, F.format_string(r"\A(?:\s*+\S++){%d}+", "part"))
+        text = F.when(F.expr("part > 0 AND copy_no = 0"), first_words).otherwise(whole)
+        copies = repeat_rows(taken, "n_taken", "copy_no")
+        return copies.select(F.col("row").withField(f"`{self.text}`", text).alias("row")).select("row.*")
 
     def _identity(self, docs: DataFrame) -> Column:
         others = (docs[f"`{name}`"] for name in docs.columns if name != self.text)
@@ -135,11 +148,12 @@ class Mix:
         sources = _targets(sizes, self.weights, self.budget, self.max_repeats).selectExpr(
             "*",
             f"ceil(n_docs / {self.block_docs}) AS n_blocks",
+            f"greatest(double('{self.tolerance}') * target, 0.5D) AS leeway",
             f"least(coalesce(try_divide(target, source_size), 0), {self.max_repeats}) AS rate",
         )
         rated = join_lookups(sizes, Lookup(sources, ["source_key"])).withColumn("due", F.expr("rate * n_rows"))
         ticket = Draws(self.seed, "identity").ticket("mix").alias("ticket")
-        units = rated.select("source_key", ticket, "identity", "size", "n_blocks", (F.col("due") % 1).alias("odds"))
+        units = rated.select("source_key", ticket, "identity", "size", "n_blocks", "leeway", F.expr("due % 1 AS odds"))
         extras = _draw_extras(units.where("odds > 0"), sources.agg(F.max("n_blocks")).first()[0] or 1, self.block_docs)
-        drawn = rated.join(extras.withColumn("extra", F.lit(1)), "identity", "left")
-        return drawn.withColumn("copies", F.expr("floor(due) + coalesce(extra, 0)"))
+        drawn = rated.join(extras, "identity", "left").fillna(0, ["odds"])
+        return drawn.selectExpr("*", "floor(due) + floor(odds) AS copies", "bigint(round(size * (odds % 1))) AS part")

@@ -118,7 +118,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words a mix of the sources, weighted 1, 2 and 3 in turn, takes of every document."""
     docs = read_corpus_table(spark, data_dir, "documents")
     plan = Mix(cycling_weights(docs)).plan(docs)
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies + part AS taken", "copies")
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:

@@ -1,11 +1,13 @@
 """Balanced sampling: fair to every unit, and close to both totals in every draw."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from lanewise.llm import cube, queries
 from lanewise.llm.mixing import Mix
-from tests.llm.corpus import ODD_DOCS, documents
+from tests.llm.corpus import ODD_DOCS, documents, words_of
 from tests.llm.folders import write_corpus
 from tests.support import rows_of, same_rows
 
@@ -56,3 +58,30 @@ def test_odd_rows_are_repeated_unchanged(spark):
     assert same_rows(Mix({"odd": 1, None: 1}, budget=5, max_repeats=2).apply(docs), listed)
     with pytest.raises(ValueError, match="negative"):
         Mix({"odd": -1}).plan(docs)
+
+
+def plain_targets(sizes, weights):
+    """Share out all words by weight, stopping one overfull source at a time."""
+    targets, left = {}, sum(sizes.values())
+    while sharing := sizes.keys() - targets.keys():
+        shares = {name: left * weights[name] / sum(map(weights.get, sharing)) for name in sharing}
+        overfull = next((name for name in sharing if shares[name] > 3 * sizes[name]), None)
+        if overfull is None:
+            return targets | shares
+        targets[overfull], left = 3 * sizes[overfull], left - 3 * sizes[overfull]
+
+
+def test_sources_of_a_few_long_documents_meet_their_targets_too(spark):
+    lengths = np.random.default_rng(4).lognormal(5, 1.6, 40).astype(int) + 1
+    rows = [(n, "\t" + "é\xa0é \n" * size, f"source {n % 14}") for n, size in enumerate([*lengths, 60_001])]
+    weights, sizes = {f"source {n}": 1 + n % 3 for n in range(14)}, Counter()
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    mix, by_source, by_document = Mix(weights, budget=1), Counter(), Counter()
+    for row in mix.apply(documents(spark, rows)).collect():
+        assert rows[row.doc_id][1].startswith(row.text) and row.size == "theirs"
+        by_source[row.source] += len(words_of(row.text))
+        by_document[row.doc_id] += len(words_of(row.text))
+    plan = mix.plan(documents(spark, rows)).collect()
+    assert by_source == pytest.approx(plain_targets(sizes, weights), rel=0.01) and any(row.part for row in plan)
+    assert all(by_document[row.doc_id] == row.size * row.copies + row.part <= 3 * row.size for row in plan)
