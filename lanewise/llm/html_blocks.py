@@ -12,8 +12,8 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _UNSEEN = set(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_TEXT_BLOCKS = _HEADINGS | set(
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_TEXT_BLOCKS = HEADINGS | set(
     "address blockquote caption dd details dl dt figcaption figure hgroup hr li ol p pre summary table tbody td "
     "tfoot th thead tr ul".split()
 )
@@ -37,6 +37,8 @@ _FURNITURE_WORDS = set(
     "pagination popup promo recommended related replies reply respond share sharing side sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# The id of an article's own section or heading mostly repeats its title, so there only these words count.
+_INTERRUPTING_WORDS = set("ad ads advert adverts advertisement commentlist comments disqus replies respond".split())
 _ARTICLE_WORDS = set("article entry post story".split())
 # A class such as "has-sidebar" or "tag-social" describes the element rather than naming it.
 _DESCRIBING_WORDS = set("category has no tag with without".split())
@@ -45,10 +47,14 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class TagPath:
-    """The block elements from the root down to one of them. Equal paths of a page are one object."""
+    """The block elements from the root down to one of them. Equal paths of a page are one object.
+
+    ``n_elements`` counts the page's elements that have this path.
+    """
 
     def __init__(self, parent: TagPath | None = None, tag: str = "", names: frozenset[str] = frozenset()) -> None:
-        self.parent, self.tag = parent, tag
+        self.parent, self.tag, self.n_elements = parent, tag, 0
+        self.in_article_tag = tag == "article" or bool(parent and parent.in_article_tag)
         self.depth = parent.depth + 1 if parent else 0
         self.is_layout = tag not in _TEXT_BLOCKS
         self.in_article = bool(parent and parent.in_article) or not _ARTICLE_WORDS.isdisjoint(names | {tag})
@@ -58,13 +64,14 @@ class TagPath:
         # An article's own header holds its title, which belongs to it, among bylines and dates, which do not.
         heads_main = marks == {"header"} and (parent.in_main or self.in_article)
         self.in_main_header = heads_main or bool(parent and parent.in_main_header)
-        if self.in_main_header and tag in _HEADINGS:
+        if self.in_main_header and tag in HEADINGS:
             self.furniture, self.in_main_header = self.furniture - 1, False
         self._children: dict[tuple, TagPath] = {}
 
     def child(self, tag: str, names: frozenset[str]) -> TagPath:
         if (tag, names) not in self._children:
             self._children[tag, names] = TagPath(self, tag, names)
+        self._children[tag, names].n_elements += 1
         return self._children[tag, names]
 
 
@@ -82,9 +89,9 @@ class _Element(NamedTuple):
     unseen: bool
 
 
-def _names(attributes: dict[str, str | None]) -> frozenset[str]:
-    """The words of an element's classes, id and role."""
-    labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
+def _names(*attributes: str | None) -> frozenset[str]:
+    """The words of some attributes, such as an element's classes."""
+    labels = " ".join(filter(None, attributes)).split()
     split = ([word.lower() for word in _NAME_WORD.findall(label)] for label in labels)
     return frozenset(word for words in split if _DESCRIBING_WORDS.isdisjoint(words) for word in words)
 
@@ -113,7 +120,11 @@ class _BlockReader(HTMLParser):
         attributes = dict(attrs)
         if tag in _VOID or tag in ("html", "head", "body") or (tag == "a" and "href" not in attributes):
             return
-        parent, names = self._open[-1], _names(attributes) if attrs else frozenset()
+        parent, names = self._open[-1], frozenset()
+        if attrs:
+            anchor, is_titled = _names(attributes.get("id")), tag == "section" or tag in HEADINGS
+            names = _names(attributes.get("class"), attributes.get("role"))
+            names |= anchor & _INTERRUPTING_WORDS if is_titled and parent.path.in_article else anchor
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         inline_furniture = tag not in _BLOCKS and parent.path.is_layout and not names.isdisjoint(_FURNITURE_WORDS)
         unseen = parent.unseen or tag in _UNSEEN or hidden or inline_furniture
@@ -123,7 +134,7 @@ class _BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "p" and not self._open[-1].unseen:
             self.end_block()
-        depth = self._innermost(_HEADINGS if tag in _HEADINGS else (tag,))
+        depth = self._innermost(HEADINGS if tag in HEADINGS else (tag,))
         element = self._open[depth]
         if depth and tag not in _BLOCKS and not element.unseen and element.path is not self._open[-1].path:
             # An inline element that ends inside a later block leaves that block open.

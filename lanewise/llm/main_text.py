@@ -3,15 +3,18 @@
 An article's blocks share a few tag paths, and those carry long, punctuated text. Each path's totals
 and per-block ratios of text and punctuation are smoothed over neighbouring blocks, which lifts the
 headings and lists among the paragraphs, fused into one value and held against a threshold.
+Markup only weighs a path's evidence; whether a block is kept is always decided by the threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lanewise.llm.html_blocks import Block, TagPath, read_blocks
+from lanewise.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
 from lanewise.llm.texts import Texts, over_texts
 
 _PUNCTUATION = ".,;:!?。，、；：！？؟،।"
@@ -19,8 +22,14 @@ _PUNCTUATION = ".,;:!?。，、；：！？؟،।"
 _KERNEL = np.exp(-0.5 * (np.arange(1, 4) / 3.0) ** 2).tolist()
 # What is left of a neighbour's evidence for each layout element left or entered on the way from it.
 _LEAVING, _ENTERING, _WITHIN_ARTICLE = 0.25, 0.65, 0.85
-# What is left of a path's own evidence outside the page's marked main part, and within each marked piece of furniture.
-_OUTSIDE_MAIN, _IN_FURNITURE = 0.2, 1e-3
+# What is left of a path's own evidence outside the page's marked main part, and outside an article element
+# that holds both the title and a body.
+_OUTSIDE_MAIN, _OUTSIDE_ARTICLE = 0.2, 0.1
+# What is left of it in a list of links, in marked furniture or in a thread of posts.
+_SUSPECTED = 0.005
+# A post's byline, such as a name or a date, is shorter than this.
+_BYLINE_CHARS = 40
+_POST_TAGS, _BYLINE_TAGS = {"article", "div", "li"}, {"article", "div", "footer", "header", "p"}
 _SMOOTHING_PASSES = 6
 _MOSTLY_LINKS = 0.75
 _FARTHEST_STEPS = 16
@@ -73,18 +82,44 @@ def _smoothed(features: np.ndarray, blocks: list[Block], place: dict[TagPath, in
     return smoothed
 
 
-def _trust(paths: list[TagPath], chars: np.ndarray, link_share: np.ndarray) -> np.ndarray:
-    """How far the markup lets each path's own evidence count; 0 for lists of links and for furniture.
+def _ancestors(path: TagPath) -> Iterator[TagPath]:
+    for _ in range(_FARTHEST_STEPS):
+        yield path
+        if not (path := path.parent):
+            return
+
+
+def _in_thread(paths: list[TagPath], chars_per_block: np.ndarray) -> np.ndarray:
+    """Which paths lie in posts: like wrappers that follow the body of a page, each with a byline beside its text."""
+    bylined, with_text, has_body = set(), set(), False
+    for path, size in zip(paths, chars_per_block):
+        wrappers = [own for own in _ancestors(path) if own.n_elements > 1 and own.tag in _POST_TAGS]
+        if size >= _BYLINE_CHARS and path.tag not in HEADINGS:
+            with_text.update(wrappers if has_body else ())
+            has_body = has_body or not (wrappers or path.furniture)
+        elif path.tag in _BYLINE_TAGS:
+            bylined.update(own for own in wrappers if own.n_elements == path.n_elements)
+    posts = bylined & with_text
+    return np.array([bool(posts) and not posts.isdisjoint(_ancestors(path)) for path in paths])
+
+
+def _suspicion(paths: list[TagPath], features: np.ndarray, link_share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which paths are suspected of being no content, and how far the markup lets each one's own evidence count.
 
     Furniture is excused where it wraps the article too, as a form or a layout around a whole page does.
     """
     furniture = np.array([path.furniture for path in paths])
-    in_main, is_title = np.array([(path.in_main, path.tag == "h1") for path in paths]).T
-    trust = ((link_share < _MOSTLY_LINKS) | (is_title & in_main)) * np.where(in_main, 1.0, _OUTSIDE_MAIN)
+    marks = [(path.in_main, path.in_article_tag, path.tag == "h1", path.tag in HEADINGS) for path in paths]
+    in_main, in_article, is_title, is_heading = np.array(marks).T
+    is_links = (link_share >= _MOSTLY_LINKS) & ~(is_title & in_main)
+    trust = np.where(in_main | ~in_main.any(), 1.0, _OUTSIDE_MAIN)
     around_title = min(furniture[is_title & in_main], default=0)
-    best = (chars * trust * _IN_FURNITURE ** np.maximum(furniture - around_title, 0)).argmax()
+    best = (features[:, 0] * trust * ~is_links * _SUSPECTED ** np.maximum(furniture - around_title, 0)).argmax()
     is_wrapped = in_main[best] or is_title[furniture == furniture[best]].any()
-    return trust * (furniture <= (furniture[best] if is_wrapped else 0))
+    suspected = is_links | (furniture > (furniture[best] if is_wrapped else 0)) | _in_thread(paths, features[:, 1])
+    if all((in_article & part & ~suspected).any() for part in (is_title, ~is_heading)):
+        trust[~in_article] *= _OUTSIDE_ARTICLE
+    return suspected, np.where(suspected, _SUSPECTED * trust, trust)
 
 
 def _main_text(html: str, threshold: float) -> str:
@@ -93,19 +128,20 @@ def _main_text(html: str, threshold: float) -> str:
         return ""
     place = {path: index for index, path in enumerate(dict.fromkeys(block.path for block in blocks))}
     features, link_share = _path_features(blocks, place)
-    trust = _trust(list(place), features[:, 0], link_share)
-    blocks = [block for block in blocks if trust[place[block.path]]]
-    fused = _smoothed(features * trust[:, None], blocks, place).prod(axis=1) ** 0.25
-    selected = fused >= threshold * fused.max()
+    suspected, trust = _suspicion(list(place), features, link_share)
+    # Suspected paths borrow nothing from their neighbours, and the best of a page counts for at least one character.
+    neighbours = [block for block in blocks if not suspected[place[block.path]]]
+    fused = _smoothed(features * trust[:, None], neighbours, place).prod(axis=1) ** 0.25
+    selected = fused >= threshold * max(fused.max(), 1)
     return "\n".join(block.text for block in blocks if selected[place[block.path]])
 
 
 def with_main_text(pages: DataFrame, html: str = "html", threshold: float = 0.35) -> DataFrame:
-    """Add ``text``: the blocks whose path reaches ``threshold`` times the page's best, one per line.
+    """Add or replace ``text``: the blocks whose path reaches ``threshold`` times the page's best, one per line.
 
-    Pages are read whole and one by one, without a shuffle, so repeated rows get equal texts. Null
-    or empty markup, and a page of nothing but links and furniture, give an empty text. Paths that
-    tie are kept or dropped together.
+    Pages are read whole and one by one, without a shuffle, so repeated rows get equal texts and an
+    empty table stays empty. Null or empty markup, and a page of only links and a little furniture,
+    give an empty text. Paths that tie are kept or dropped together.
     """
 
     def extract(texts: Texts) -> pa.Array:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from lanewise.llm import queries
+from lanewise.llm import html_blocks, main_text, queries
 from lanewise.llm.html_blocks import read_blocks
 from lanewise.llm.main_text import with_main_text
 from tests.llm.corpus import documents, prose
@@ -14,6 +14,7 @@ from tests.support import data_folder, rows_of
 
 A, B, C, OTHER, LONGER = (prose(seed, size) for seed, size in enumerate((60, 45, 70, 14, 300)))
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8))
+POSTS = "".join(f"<div class=cc><b>Reader {n}</b><p>{C}</div>" for n in range(5))
 PAGES = {
     "semantic tags": (
         f"""<header><h1>Site</h1><p>{OTHER}</header><nav><ul>{LINKS}</ul></nav><main><article>
@@ -56,6 +57,25 @@ PAGES = {
         f"<div class=ad>{LONGER}</div><article><h1>Hi</h1><p>Hi</article><footer>{LONGER}</footer>",
         ["Hi", "Hi"],
     ),
+    "sections named like furniture": (
+        f"""<article><h1>Title</h1><p>{A}<section id=side-effects><h2>Side effects</h2><p>{B}</section>
+        <h2 id=related-work>Related work</h2><p>{C}<section id=discussion><p>{OTHER}</section>
+        <section id=comments><p>{A}</section></article>""",
+        ["Title", A, "Side effects", B, "Related work", C, OTHER],
+    ),
+    "unnamed comments after the article": (
+        f"<main><article><h1>Title</h1><p>{A}<p>{B}</article><div class=kommentare><p>{C}<p>{B}<p>{A}</div></main>",
+        ["Title", A, B],
+    ),
+    "unnamed comments with bylines": (
+        f"""<div class=aa><h1>Title</h1><p>{A}<p>{B}<div class=bb>
+        {POSTS}</div></div>""",
+        ["Title", A, B],
+    ),
+    "like wrappers that are the article": (
+        f"<h1>Title</h1><div class=part><p>One.<p class=text>{A}</div><div class=part><p>Two.<p class=text>{B}</div>",
+        ["Title", "One.", A, "Two.", B],
+    ),
     "only furniture": (f"<nav><ul>{LINKS}</ul></nav><footer><p>{A}</footer>", []),
     "no markup": ("just text", ["just text"]),
     "very long": (f"<p>{A}" * 20_000, [A] * 20_000),
@@ -91,12 +111,34 @@ def test_markup_is_read_as_a_browser_shows_it(markup, blocks):
     assert [block.text for block in read_blocks(markup)] == blocks
 
 
-def test_every_sample_page_gives_its_article(spark):
-    def article(page):
-        blocks = re.split("</?p>|</?h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        texts = (html.unescape(re.sub("<.*?>", "", block)) for block in blocks)
-        return "\n".join(" ".join(text.split()) for text in texts if text.strip())
+def article(page):
+    blocks = re.split("</?p>|</?h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    texts = (html.unescape(re.sub("<.*?>", "", block)) for block in blocks)
+    return "\n".join(" ".join(text.split()) for text in texts if text.strip())
+
 
+def test_every_sample_page_gives_its_article(spark):
     pages = sample_table("pages").itertuples()
     expected = [(page.Index, page.url, text := article(page.html), len(text)) for page in pages]
     assert rows_of(queries.page_texts(spark, data_folder("sf0.01"))) == sorted(expected)
+
+
+def test_the_threshold_decides_on_the_sample_pages_and_needs_no_names(monkeypatch):
+    pages = list(sample_table("pages").html)
+    assert all(len(main_text._main_text(page, 0).splitlines()) == len(read_blocks(page)) for page in pages)
+    monkeypatch.setattr(html_blocks, "_FURNITURE_WORDS", set())
+    assert [main_text._main_text(page, 0.35) for page in pages] == list(map(article, pages))
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.35, 0.6, 0.9])
+def test_far_apart_paths_are_chosen_by_their_plain_ratios(threshold):
+    columns = [[prose(10 * n + block, 5 + 9 * n) for block in range(1 + n % 3)] for n in range(9)]
+    named = zip("bcdefghij", columns)
+    page = "".join(f"<div class={name}><div><p>{'<p>'.join(own)}</div></div>" for name, own in named)
+
+    def fused(blocks):
+        chars, marks = sum(map(len, blocks)), sum(block.count(".") for block in blocks)
+        return (chars * chars / len(blocks) * (1 + marks) * (1 + marks / len(blocks))) ** 0.25
+
+    chosen = [block for own in columns if fused(own) >= threshold * max(map(fused, columns)) for block in own]
+    assert main_text._main_text(page, threshold).splitlines() == chosen
