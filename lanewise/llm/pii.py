@@ -174,9 +174,9 @@ def with_pii_spans(
     threshold: float = DEFAULT_THRESHOLD,
     recognizers: Sequence[Recognizer] = RECOGNIZERS,
 ) -> DataFrame:
-    """Add ``pii``: the spans that score at least ``threshold``, by recognizer and then by start.
+    """Add or replace ``pii``: the spans that score at least ``threshold``, by recognizer and then by start.
 
-    Spans of different kinds may overlap.
+    Spans of different kinds may overlap. Other columns stay as they are, and an empty table stays empty.
     """
 
     def find(texts: Texts) -> pa.Array:

@@ -94,7 +94,7 @@ def test_keys_of_any_sortable_type_break_ties(spark):
 
 
 @pytest.mark.parametrize(
-    "tables", [{"documents": [(1, "word")]}, {"benchmark": [(1, "word")]}, {"documents": [(1, "?")], "benchmark": [(1,)]}]
+    "tables", [{"documents": [(1, "a")]}, {"benchmark": [(1, "a")]}, {"documents": [(1, "?")], "benchmark": [(1,)]}]
 )
 def test_nothing_to_search_or_to_ask_finds_nothing(spark, tmp_path, tables):
     found = queries.benchmark_matches(spark, write_corpus(tmp_path, **tables))

@@ -73,7 +73,8 @@ def assert_report_is_plain_whitening(found, rows, n_components):
     by_component = {name: column.to_numpy().reshape(n_components, -1) for name, column in table.items()}
     assert (by_component["vec_id"] == [vec_id for vec_id, _ in rows]).all() and set(table.n) == {len(fitted)}
     assert by_component["component"][:, 0].tolist() == list(range(1, n_components + 1))
-    assert (by_component["deviation"] == np.square(len(fitted) * np.array(points) - fitted.sum(axis=0)).sum(axis=1)).all()
+    gaps = len(fitted) * np.array(points) - fitted.sum(axis=0)
+    assert (by_component["deviation"] == np.square(gaps).sum(axis=1)).all()
     whitened = by_component["whitened"].T
     np.testing.assert_allclose(whitened * np.sign((whitened * expected).sum(axis=0)), expected, atol=1e-9)
     np.testing.assert_allclose(by_component["explained"][:, 0], values[:n_components] / values.sum())
