@@ -22,6 +22,10 @@ from lanewise.sources.files import make_way
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _recounted(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.expr("bigint(coalesce(length(text), 0))"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels finds toxic. Repeated rows stay or go together."""
     return toxicity.drop_toxic(docs.select(*DOCUMENT_COLUMNS), queries.toxicity_training_labels(spark, sf_dir))
@@ -34,13 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders in every row, and count ``n_chars`` anew. A null text stays null."""
-    redacted = pii.redact_pii(docs.select(*DOCUMENT_COLUMNS))
-    return redacted.withColumn("n_chars", F.expr("bigint(coalesce(length(text), 0))"))
+    return _recounted(pii.redact_pii(docs.select(*DOCUMENT_COLUMNS)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row up to three times, so that the sources meet their weights. Repeats keep their ``doc_id``."""
-    return Mix(queries.cycling_weights(docs)).apply(docs.select(*DOCUMENT_COLUMNS))
+    return _recounted(Mix(queries.cycling_weights(docs)).apply(docs.select(*DOCUMENT_COLUMNS)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
