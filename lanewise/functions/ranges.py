@@ -11,7 +11,7 @@ _GRID = [point * _SPACING for point in range(-160, 161)]
 
 
 def range_probability(width: float, count: int) -> float:
-    """The probability that ``count`` values span at most ``width``: one is the least, and all others lie within reach."""
+    """The probability that ``count`` values span at most ``width``: one is the least, the others within reach."""
     within = (_NORMAL.pdf(least) * (_NORMAL.cdf(least + width) - _NORMAL.cdf(least)) ** (count - 1) for least in _GRID)
     return count * _SPACING * sum(within)
 

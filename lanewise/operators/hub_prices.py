@@ -172,5 +172,5 @@ def relaxation(problems: pa.Array) -> pa.Array:
 
 @F.arrow_udf(from_arrow_type(pa.struct(_BOUND)))
 def tightened_bound(problems: pa.Array) -> pa.Array:
-    """The bound of ``relaxation`` for any ``n_open``, stepping from the structs' ``prices`` towards their ``target``."""
+    """The bound of ``relaxation`` for any ``n_open``, stepping from given ``prices`` towards a ``target``."""
     return pa.array(_by_shape(_tighten, problems), pa.struct(_BOUND))

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from lanewise.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _log = logging.getLogger(__name__)
 _cleanup: ContextVar[ExitStack] = ContextVar("cleanup")
@@ -103,17 +102,6 @@ def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
         return materialize(frame)
 
 
-@contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """A block whose queries free their shuffle files as each ends, instead of at some later garbage collection."""
-    earlier = spark.conf.get(_FREE_SHUFFLES_SETTING)
-    spark.conf.set(_FREE_SHUFFLES_SETTING, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES_SETTING, earlier)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -42,8 +42,8 @@ def test_sparse_routes_match_sql(spark, data_dir, tmp_path):
 def test_missing_weeks_leave_the_other_dates_true(spark, tmp_path):
     folder = write_splits(
         tmp_path,
-        train=[("04_31", 4, 3), ("04_31", 1, 1), ("04_31", 4, 1), ("05_31", 2, 7), ("06_31", 1, 1), ("04_31", 2, "NaN")],
-        val=[],
+        train=[("04_31", 4, 3), ("04_31", 1, 1), ("04_31", 4, 1), ("05_31", 2, 7), ("04_31", 2, "NaN")],
+        val=[("06_31", 5, 1)],
         test=[("04_31", 9, 0), ("04_31", 6, 5), ("05_31", 8, 2), ("07_31", 6, 1)],
     )
     expected = [("04_31", week(6), 1, 5, 6), ("04_31", week(9), 2, 0, 9), ("05_31", week(8), 1, 2, 7)]
