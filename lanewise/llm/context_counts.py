@@ -1,185 +1,165 @@
-"""How often each byte follows each context: exact counts, in a Spark table that grows with the corpus.
+"""Exact counts of all events in a corpus, and their way back as odds to the chunks of text that hold them.
 
-The table is cut into shards by a hash of the context. Rows carry whole arrays, so that Spark moves
-one row where it would otherwise move thousands.
+Every chunk sends its events, with its own counts, to the shards that own their contexts. A shard
+adds them up and answers each event with its odds in the whole corpus. There are as many shards as
+chunks, so the model grows with the corpus, and none of it is collected or broadcast.
+
+Beyond ``FAN_OUT`` chunks the events pass through relays, which add them up on the way there and deal
+the answers out on the way back (the sparse all-reduce of Zhao and Canny, ICPP 2014). No stop hears
+from or writes to more than ``FAN_OUT`` others. So no context is hot, and rows grow only with the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from lanewise.llm.texts import Texts, group_sums, ranges, scramble, slices
-from lanewise.runtime import materialize
-
-# A shard holds the counts of about this much training text.
-_SHARD_BYTES = 1 << 22
-# A task adds up its counts and passes them on whenever it holds this many.
-_HELD_COUNTS = 1 << 20
-_TYPES = (np.uint64, np.uint8, np.int64)
-_ARRAYS = "contexts binary, symbols binary, counts binary"
-REQUESTS = "shard bigint, contexts binary, chunk bigint"
-
-
-def _run_bounds(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins, followed by the number of values."""
-    return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1], [True]]))
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """An array's length, and its bytes compressed place by place, as neighbours mostly agree in their high ones."""
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
-    return len(values).to_bytes(4) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The packed arrays of a column end to end, and the length of each."""
-    cells = column.to_pylist()
-    lengths = np.array([int.from_bytes(cell[:4]) for cell in cells], np.int64)
-    values = np.empty((lengths.sum(), np.dtype(dtype).itemsize), np.uint8)
-    for cell, own in zip(cells, np.split(values, lengths.cumsum())):
-        own.T[:] = np.frombuffer(pa.decompress(cell[4:], own.size, "zstd"), np.uint8).reshape(own.T.shape)
-    return values.view(dtype).ravel(), lengths
-
-
-def _dealt(name: str, owners: np.ndarray, **arrays: np.ndarray) -> pa.Table:
-    """One row per owner, with its share of each array packed."""
-    order = np.argsort(owners.astype(np.min_scalar_type(owners.max(initial=0))), kind="stable")
-    bounds = _run_bounds(owners[order])
-    columns = {name: owners[order[bounds[:-1]]].astype(np.int64)}
-    for column, values in arrays.items():
-        columns[column] = pa.array([_packed(own) for own in np.split(values[order], bounds)[1:-1]], pa.binary())
-    return pa.table(columns)
-
-
-class Counts(NamedTuple):
-    """Each of ``symbols`` followed its one of ``contexts`` as often as ``counts`` says. Contexts ascend."""
-
-    contexts: np.ndarray
-    symbols: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, contexts: np.ndarray, symbols: np.ndarray) -> Counts:
-        ids, distinct = pd.factorize(contexts, sort=True, size_hint=1 << 16)
-        events, counts = np.unique(ids << 8 | symbols, return_counts=True)
-        return cls(distinct[events >> 8], events.astype(np.uint8), counts)
-
-    @classmethod
-    def summed(cls, contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> Counts:
-        order = np.argsort(contexts, kind="stable")
-        bounds = _run_bounds(contexts[order])
-        events = np.repeat(np.arange(len(bounds) - 1) << 8, np.diff(bounds)) | symbols[order]
-        by_event = np.argsort(events, kind="stable")
-        order, bounds = order[by_event], _run_bounds(events[by_event])
-        firsts = order[bounds[:-1]]
-        return cls(contexts[firsts], symbols[firsts], group_sums(counts[order], bounds))
-
-    @classmethod
-    def from_rows(cls, rows: pa.Table) -> Counts:
-        return cls.summed(*(_unpacked(rows[name], own)[0] for name, own in zip(cls._fields, _TYPES)))
-
-    def to_rows(self, name: str, owners: np.ndarray | int) -> pa.Table:
-        return _dealt(name, np.broadcast_to(owners, len(self.counts)), **self._asdict())
-
-    def take(self, which: np.ndarray) -> Counts:
-        return Counts(*(array[which] for array in self))
+from pyspark.sql import DataFrame, GroupedData
+
+from lanewise.llm.bit_code import BitCode
+from lanewise.llm.bundles import pack, unpack
+from lanewise.llm.byte_contexts import ORDERS, Events, run_bounds
+from lanewise.llm.texts import GOLDEN, bounds_of, ranges
+
+FAN_OUT = 1024
+LOGIT_UNIT = 1 / 12
+# A decision's gate is how many of these counts its word context has reached.
+GATE_COUNTS = (3, 15, 63, 255, 1023)
+REQUESTS = "stop int, sender int, events binary"
+_REPLIES = "stop int, sender int, cells binary, word_counts binary"
+_PRIOR_COUNT = 0.3
+_EVENT_TYPES = (np.uint64, np.uint8, np.int64)
+
+
+class Odds(NamedTuple):
+    """What a corpus says about some events. Those that end a word have that word's count among ``word_counts``.
+
+    Event ``e`` has one of ``cells`` for each of its ``lengths[e]`` decisions, from ``starts[e]``. The low
+    byte is the logit of the branch taken. Under a word context the high byte is the gate plus 1, negated for branch 0.
+    """
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    cells: np.ndarray
+    word_counts: np.ndarray
+
+    def cells_of(self, events: np.ndarray) -> np.ndarray:
+        return self.cells.take(ranges(self.starts.take(events), self.lengths.take(events)))
+
+
+class _Inbox:
+    """The requests that have reached a stop, added up into distinct ``events`` in an order that a retry repeats."""
+
+    def __init__(self, requests: pa.Table) -> None:
+        self._requests = requests.sort_by("sender")
+        self.stop = requests["stop"][0].as_py()
+        (contexts, symbols, counts), self._bounds = unpack(self._requests["events"], _EVENT_TYPES)
+        context_ids, contexts = pd.factorize(contexts, size_hint=1 << 16)
+        self._asked, keys = pd.factorize(context_ids << 8 | symbols, size_hint=1 << 16)
+        self._context_ids, totals = keys >> 8, np.zeros(len(keys), np.int64)
+        np.add.at(totals, self._asked, counts)
+        self.events = Events(contexts[self._context_ids], keys.astype(np.uint8), totals)
+
+    def odds(self, code: BitCode) -> Odds:
+        """The odds of the events, if these are all that their contexts have."""
+        events, lengths = self.events, code.lengths.take(self.events.pairs)
+        bounds, branches = bounds_of(lengths), code.branches_of(events.pairs).astype(np.int64)
+        # Each context gets a slot for both branches of every node up to the last that it passes.
+        widths = np.zeros(len(lengths), np.int64)
+        np.maximum.at(widths, self._context_ids, (branches[bounds[1:] - 1] | 1) + 1)
+        slots = bounds_of(widths)[self._context_ids].repeat(lengths) + branches
+        seen = np.bincount(slots, events.counts.repeat(lengths), widths.sum())
+        taken, other = seen[slots], seen[slots ^ 1]
+        logits = (np.log((taken + _PRIOR_COUNT) / (other + _PRIOR_COUNT)) / LOGIT_UNIT).round().clip(-127, 127)
+        gates = (np.digitize(taken + other, GATE_COUNTS) + 1) * (2 * (branches & 1) - 1)
+        gates *= np.isin(events.contexts.astype(np.uint8), ORDERS, invert=True).repeat(lengths)
+        cells = np.column_stack([logits, gates]).astype(np.int8).view(np.uint16).ravel()
+        word_counts = np.bincount(self._context_ids, events.counts * events.end_words)[self._context_ids]
+        return Odds(bounds[:-1], lengths, cells, word_counts.astype(np.int64) * events.end_words)
+
+    def replies(self, odds: Odds) -> pa.Table:
+        """For each sender, the odds of its events in the order in which it named them."""
+        asked = np.split(self._asked, self._bounds[1:-1])
+        return pa.table(
+            {
+                "stop": self._requests["sender"],
+                "sender": self._requests["stop"],
+                "cells": [pack(odds.cells_of(own)) for own in asked],
+                "word_counts": [pack(odds.word_counts.take(own)) for own in asked],
+            }
+        )
+
+
+@dataclass(frozen=True)
+class CountExchange:
+    """The way between ``n_chunks`` chunks of text, numbered from 0, and as many shards."""
+
+    n_chunks: int
+    code: BitCode
+
+    def at_stops(self, rows: DataFrame, n_stops: int | None = None) -> GroupedData:
+        """Rows grouped by their ``stop``, each stop in a task of its own."""
+        return rows.repartitionById(n_stops or self.n_chunks, "stop").groupBy("stop")
+
+    def ask(self, sender: int, events: Events, leg: int = 0) -> pa.Table:
+        """The rows of ``REQUESTS`` by which a chunk reports its events and asks for their odds."""
+        span, (groups, shares) = self._spans[leg], self._dealt(events, leg)
+        return pa.table(
+            {
+                "stop": pa.array(groups * span + sender % span, pa.int32()),
+                "sender": pa.array([sender] * len(groups), pa.int32()),
+                "events": [pack(*(field.take(share) for field in events)) for share in shares],
+            }
+        )
+
+    def answer(self, requests: DataFrame, leg: int = 0) -> DataFrame:
+        """The replies to all rows of ``ask``. The ``stop`` of each is the sender that it is for."""
+        span = self._spans[leg]
+        n_stops = math.ceil(self.n_chunks / span) * span
+        arrived = self.at_stops(requests, n_stops)
+
+        def reply(rows: pa.Table) -> pa.Table:
+            inbox = _Inbox(rows)
+            return inbox.replies(inbox.odds(self.code))
+
+        def pass_on(rows: pa.Table) -> pa.Table:
+            inbox = _Inbox(rows)
+            return self.ask(inbox.stop, inbox.events, leg + 1)
+
+        def pass_back(rows: pa.Table, replies: pa.Table) -> pa.Table:
+            inbox = _Inbox(rows)
+            return inbox.replies(self.read(inbox.events, replies, leg + 1))
+
+        if span == 1:
+            return arrived.applyInArrow(reply, _REPLIES)
+        answered = self.answer(arrived.applyInArrow(pass_on, REQUESTS), leg + 1)
+        return arrived.cogroup(self.at_stops(answered, n_stops)).applyInArrow(pass_back, _REPLIES)
+
+    def read(self, events: Events, replies: pa.Table, leg: int = 0) -> Odds:
+        """The odds of the events that a sender has asked for, from all its replies."""
+        order, replies = np.concatenate(self._dealt(events, leg)[1]), replies.sort_by("sender")
+        [cells], _ = unpack(replies["cells"], [np.uint16])
+        lengths, starts, word_counts = self.code.lengths.take(events.pairs), np.empty_like(order), np.empty_like(order)
+        starts[order] = bounds_of(lengths.take(order))[:-1]
+        [word_counts[order]], _ = unpack(replies["word_counts"], [np.int64])
+        return Odds(starts, lengths, cells, word_counts)
 
     @property
-    def bounds(self) -> np.ndarray:
-        """The bounds of each context's entries."""
-        return _run_bounds(self.contexts)
-
-
-def _shard_of(contexts: np.ndarray, n_shards: int) -> np.ndarray:
-    return scramble(contexts) % np.uint64(n_shards)
-
-
-def requests_for(contexts: np.ndarray, chunk: int, n_shards: int) -> pa.Table:
-    """The rows of ``REQUESTS`` by which a chunk of texts asks for the counts of distinct ``contexts``."""
-    rows = _dealt("shard", _shard_of(contexts, n_shards), contexts=contexts)
-    return rows.append_column("chunk", pa.array(np.full(len(rows), chunk, np.int64)))
-
-
-class CountTable(NamedTuple):
-    """The stored ``shards``, a row each. Their ``room[n]`` is what the contexts with a count of ``n`` bits take."""
-
-    shards: DataFrame
-    n_shards: int
-
-    @classmethod
-    def gather(
-        cls,
-        texts: DataFrame,
-        n_bytes: int,
-        count: Callable[[Texts], list[Counts]],
-        room: Callable[[Counts], np.ndarray],
-    ) -> CountTable:
-        """Add up what ``count`` finds in a one-column frame of texts. ``room`` gives the size of each context."""
-        n_shards = 1 + n_bytes // _SHARD_BYTES
-
-        def passed_on(held: list[Counts]) -> list[pa.RecordBatch]:
-            total = Counts.summed(*map(np.concatenate, zip(*held)))
-            held.clear()
-            return total.to_rows("shard", _shard_of(total.contexts, n_shards)).to_batches()
-
-        def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = []
-            for batch in batches:
-                for part in slices(batch.column(0)):
-                    held += count(part)
-                    if sum(len(own.counts) for own in held) >= _HELD_COUNTS:
-                        held = [Counts.summed(*map(np.concatenate, zip(*held)))]
-                        if 4 * len(held[0].counts) >= 3 * _HELD_COUNTS:
-                            yield from passed_on(held)
-            if held:
-                yield from passed_on(held)
-
-        def add_up(key: tuple, rows: pa.Table) -> pa.Table:
-            total = Counts.from_rows(rows)
-            _, n_bits = np.frexp(group_sums(total.counts, total.bounds))
-            by_bits = np.bincount(n_bits, room(total)).astype(np.int64)
-            return total.to_rows("shard", key[0].as_py()).append_column("room", pa.array([by_bits]))
-
-        partial = texts.mapInArrow(count_partition, f"shard bigint, {_ARRAYS}")
-        shards = partial.groupBy("shard").applyInArrow(add_up, f"shard bigint, {_ARRAYS}, room array<bigint>")
-        return cls(materialize(shards), n_shards)
-
-    def commonest(self, limit: int) -> tuple[Counts, bool]:
-        """The counts of the commonest contexts that take at most ``limit`` room, and whether those are all."""
-        by_bits = self.shards.select(F.posexplode("room")).groupBy("pos").sum("col").collect()
-        bits = next(bits for bits in range(64) if sum(room for length, room in by_bits if length > bits) <= limit)
-
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in range(len(batch)):
-                    own = Counts.from_rows(pa.table(batch.slice(row, 1)))
-                    common = group_sums(own.counts, own.bounds) >= 1 << bits
-                    yield from own.take(common.repeat(np.diff(own.bounds))).to_rows("shard", 0).to_batches()
-
-        return Counts.from_rows(self.shards.mapInArrow(choose, f"shard bigint, {_ARRAYS}").toArrow()), bits == 0
-
-    def fetch(self, requests: DataFrame, n_chunks: int) -> DataFrame:
-        """Join ``REQUESTS`` to their shards: rows of a ``chunk`` and counts that it asked for.
-
-        A chunk asks for a context once, so no context is hot. Where chunks far outnumber shards, they ask in waves.
-        """
-
-        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            wanted, lengths = _unpacked(asked["contexts"], np.uint64)
-            known, chunks = Counts.from_rows(shard), asked["chunk"].to_numpy().repeat(lengths)
-            bounds = known.bounds
-            places = pd.Index(known.contexts[bounds[:-1]]).get_indexer(wanted)
-            sizes = np.append(np.diff(bounds), 0)[places]
-            return known.take(ranges(bounds[places], sizes)).to_rows("chunk", chunks.repeat(sizes))
-
-        n_waves = 1 + n_chunks // (2 * self.n_shards)
-        asked = requests.withColumn("wave", F.col("chunk") % n_waves).groupBy("shard", "wave")
-        shards = self.shards.withColumn("wave", F.expr(f"explode(sequence(0L, {n_waves - 1}L))"))
-        return asked.cogroup(shards.groupBy("shard", "wave")).applyInArrow(answer, f"chunk bigint, {_ARRAYS}")
+    def _spans(self) -> list[int]:
+        """How many shards one stop serves, on each leg of the way."""
+        n_legs = next(n_legs for n_legs in count(1) if FAN_OUT**n_legs >= self.n_chunks)
+        radix = next(radix for radix in count(1) if radix**n_legs >= self.n_chunks)
+        return [radix**n_later for n_later in reversed(range(n_legs))]
+
+    def _dealt(self, events: Events, leg: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The groups of shards that events are bound for on a leg, ascending, and the events of each."""
+        shards = ((events.contexts ^ events.contexts >> 32) * GOLDEN >> 32) * np.uint64(self.n_chunks) >> 32
+        groups = shards.astype(np.int32) // self._spans[leg]
+        order = np.argsort((groups - groups.min()).astype(np.uint16), kind="stable")
+        firsts = run_bounds(groups.take(order))[:-1]
+        return groups[order[firsts]], np.split(order, firsts[1:])

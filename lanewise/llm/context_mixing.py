@@ -1,7 +1,7 @@
 """A language model by online logistic context mixing (Mahoney, "Adaptive weighing of context models", 2005).
 
 A text is a run of bytes and an end mark, and each of those a few binary decisions. For every
-decision, several contexts look up the odds that exactly they had in the training corpus. A mixer
+decision, several contexts give the odds that exactly they had in the training corpus. A mixer
 adds up their logits with the weight set that a gate selects, and an adaptive probability map
 refines the result. Mixer and map learn online as a text is read, and start afresh for the next, so
 that a score depends on the text and the corpus but not on partitioning.
@@ -9,336 +9,102 @@ that a score depends on the text and the corpus but not on partitioning.
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
-
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from lanewise.llm.context_counts import REQUESTS, Counts, CountTable, requests_for
-from lanewise.llm.counting import count_over
-from lanewise.llm.texts import Texts, bounds_of, group_sums, scramble, slices
 
-# The contexts are these numbers of preceding bytes, and the word so far or, after white space, the word before.
-_ORDERS = (1, 2, 3, 4)
-_WINDOW = 8
-_LAST_BYTES = np.array([(1 << 64) - (1 << 64 - 8 * count) for count in range(_WINDOW + 1)], np.uint64)
-# A byte that UTF-8 never uses. It ends a text and is the context of its first byte.
-_END = 0xFF
-_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-_PRIOR_COUNT = 0.3
-_LOGIT_UNIT = 1 / 12
+from lanewise.llm.byte_contexts import ORDERS, Pieces
+from lanewise.llm.context_counts import GATE_COUNTS, LOGIT_UNIT, Odds
+from lanewise.llm.texts import bounds_of, ranges
 
-# The gate is how many of these counts the word context has reached. The better known, the more it weighs at first.
-_GATE_COUNTS = (3, 15, 63, 255, 1023)
-_WORD_WEIGHTS = np.linspace(0.3, 0.7, len(_GATE_COUNTS) + 1)
-_ORDER_SHARES = np.square(_ORDERS) / np.square(_ORDERS).sum()
+# The better a word context is known, the more it weighs at first.
+_WORD_WEIGHTS = np.linspace(0.3, 0.7, len(GATE_COUNTS) + 1)
+_ORDER_SHARES = np.square(ORDERS) / np.square(ORDERS).sum()
 _STARTING_WEIGHTS = np.column_stack([np.outer(1 - _WORD_WEIGHTS, _ORDER_SHARES), _WORD_WEIGHTS])
+_N_GATES, _N_PREDICTORS = _STARTING_WEIGHTS.shape
 _MAP_CELLS = 24
 # Mixer and map take one AdaGrad step after each block of this many decisions.
 _BLOCK = 512
 _STEP_SIZE, _INERTIA = 0.08, 200.0
+# So many texts are read side by side, and so many events looked up at once, that the arrays fit a processor's cache.
+_GROUP_TEXTS, _RUN_EVENTS = 16, 1 << 13
 
-# Contexts are looked up in runs of this many bytes, whose working arrays fit a processor's cache.
-_RUN_BYTES = 1 << 13
-_SCORE_SLICE_BYTES = 1 << 19
-# Texts fetch the counts of their rare contexts together, in chunks of about this size.
-_CHUNK_BYTES = 1 << 22
-
-
-def _huffman_paths(counts: tuple[int, ...]) -> list[list[int]]:
-    """Per byte, the branches from the root of a Huffman tree to it, each as ``2 * node + bit``."""
-    floor = 1 + sum(counts) // (1 << 16)
-    trees = sorted((count + floor, [byte]) for byte, count in enumerate(counts))
-    paths = [[] for _ in trees]
-    while len(trees) > 1:
-        pair = heapq.heappop(trees), heapq.heappop(trees)
-        for bit, (_, members) in enumerate(pair):
-            for byte in members:
-                paths[byte].insert(0, 2 * len(trees) + bit)
-        heapq.heappush(trees, (pair[0][0] + pair[1][0], pair[0][1] + pair[1][1]))
-    return paths
-
-
-class _Code(NamedTuple):
-    """How bytes become decisions: by a Huffman code for each preceding byte, which takes about three instead of eight.
-
-    The ``pair`` of a byte and the one before it is the ``lengths[pair]`` branches from ``starts[pair]``.
-    """
-
-    starts: np.ndarray
-    lengths: np.ndarray
-    branches: np.ndarray
-
-    @classmethod
-    def from_counts(cls, pair_counts: np.ndarray) -> _Code:
-        rows = list(map(tuple, pair_counts.reshape(256, 256).tolist()))
-        trees = {row: _huffman_paths(row) for row in set(rows)}
-        paths = [path for row in rows for path in trees[row]]
-        lengths = np.array([len(path) for path in paths])
-        return cls(bounds_of(lengths)[:-1], lengths, np.concatenate(paths).astype(np.int16))
-
-    def decisions(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each decision: the place of its byte among ``pairs``, and the branch that it takes."""
-        lengths = self.lengths.take(pairs)
-        place = np.repeat(np.arange(len(pairs)), lengths)
-        shift = self.starts.take(pairs) + lengths - lengths.cumsum()
-        return place, self.branches.take(shift.take(place) + np.arange(len(place))).astype(np.intp)
-
-    def widths(self, counts: Counts) -> np.ndarray:
-        """The cells that each context takes: one per node up to the last that it has passed, and a blank one."""
-        pairs = _pairs_of(counts)
-        last_nodes = self.branches[self.starts[pairs] + self.lengths[pairs] - 1] >> 1
-        return np.maximum.reduceat(last_nodes, counts.bounds[:-1]) + 2
-
-
-def _pairs_of(counts: Counts) -> np.ndarray:
-    return (counts.contexts >> 56 << 8).astype(np.intp) | counts.symbols
-
-
-class _Stream:
-    """Texts end to end, with A to Z in lower case and an end mark after each. No context reaches past a mark."""
-
-    def __init__(self, texts: Texts) -> None:
-        marked = np.insert(_LOWER_CASE.take(texts.data), texts.offsets[1:], _END)
-        padded = np.concatenate([np.full(_WINDOW, _END, np.uint8), marked])
-        self.bounds = texts.offsets + np.arange(len(texts.offsets))
-        self.pairs = padded[_WINDOW - 1 : -1].astype(np.uint16) << 8 | marked
-        self._windows = np.ndarray(len(marked), "<u8", padded, strides=(1,))
-        self._in_text = self._reach(padded != _END)
-        earlier, latest, places = padded[_WINDOW - 2 : -2], padded[_WINDOW - 1 : -1], np.arange(len(marked))
-        begins_word = (earlier <= ord(" ")) | (earlier == _END) | (latest == _END)
-        self._in_word = places + 1 - np.maximum.accumulate(places * begins_word)
-
-    @staticmethod
-    def _reach(passable: np.ndarray) -> np.ndarray:
-        """How many bytes lie before each one up to the nearest impassable byte, that one included."""
-        reach = np.ones(len(passable) - _WINDOW, np.uint8)
-        still_open = np.ones(len(reach), bool)
-        for back in range(1, _WINDOW):
-            still_open &= passable[_WINDOW - back : -back]
-            reach += still_open
-        return reach
-
-    def runs(self) -> Iterator[slice]:
-        return (slice(first, first + _RUN_BYTES) for first in range(0, len(self.pairs), _RUN_BYTES))
-
-    def contexts(self, part: slice) -> Iterator[np.ndarray]:
-        """Per kind of context, each byte's key: the bytes of the context, the latest highest, and its kind lowest."""
-        windows = self._windows[part] & _LAST_BYTES.take(self._in_text[part])
-        for order in _ORDERS:
-            yield windows & _LAST_BYTES[order] | np.uint64(order)
-        yield self._words()[part]
-
-    def _words(self) -> np.ndarray:
-        """The keys of the word contexts. That of a long one holds its latest byte and a 55-bit hash of all of it."""
-        keys = self._windows & _LAST_BYTES.take(self._in_word, mode="clip")
-        long = np.flatnonzero(self._in_word >= _WINDOW)
-        marks = scramble(keys[long] ^ scramble(self._in_word[long]))
-        sums, firsts = marks.cumsum(), np.arange(len(long)) - (self._in_word[long] - _WINDOW)
-        keys[long] = keys[long] & _LAST_BYTES[1] | (sums - sums[firsts] + marks[firsts]) >> 8 | 0x80
-        return keys
-
-
-class _Learner:
-    """Parameters for each text, which AdaGrad moves up the gradient of that text's log-likelihood."""
 
-    def __init__(self, start: tuple | np.ndarray, n_texts: int) -> None:
-        self.values = np.repeat(np.array(start, np.float32)[None], n_texts, axis=0)
-        self._squares = np.full_like(self.values, _INERTIA)
+class _Predictions:
+    """For each decision of each distinct piece: the logit of every order, or both bytes of the word's cell."""
 
-    def learn(self, gradients: np.ndarray) -> None:
-        """Take a step for the first texts, as many as there are gradients."""
-        squares = self._squares[: len(gradients)]
-        squares += gradients * gradients
-        self.values[: len(gradients)] += _STEP_SIZE * gradients / np.sqrt(squares)
+    def __init__(self, odds: Odds, pieces: Pieces) -> None:
+        kind = np.uint16 if len(pieces.events) == 1 else np.uint8
+        runs = np.array_split(pieces.events, 1 + pieces.events.shape[1] // _RUN_EVENTS, axis=1)
+        table = np.concatenate([np.column_stack([odds.cells_of(row).astype(kind) for row in run]) for run in runs])
+        bounds = bounds_of(odds.lengths.take(pieces.events[0]))[pieces.bounds]
+        self._pieces, self._table = pieces, table.view(f"u{table[0].nbytes}").ravel()
+        self._spans = np.column_stack([bounds[:-1], np.diff(bounds)]).astype(np.min_scalar_type(-len(table) - 1))
 
+    def _spans_of(self, text: int) -> np.ndarray:
+        return self._spans.take(self._pieces.ids[slice(*self._pieces.text_bounds[text : text + 2])], axis=0).T
 
-@dataclass(frozen=True)
-class _Odds:
-    """Each of ``contexts`` has its one of ``widths`` many ``cells``: by node, a gate and the logit of a 1 in two bytes.
+    def count_decisions(self, text: int) -> int:
+        return self._spans_of(text)[1].sum()
 
-    Contexts are found by their whole key, so one that is absent has even odds and the lowest gate.
-    """
-
-    code: _Code
-    contexts: np.ndarray
-    widths: np.ndarray
-    cells: np.ndarray
-
-    @classmethod
-    def from_counts(cls, code: _Code, counts: Counts) -> _Odds:
-        bounds, widths, pairs = counts.bounds, code.widths(counts), _pairs_of(counts)
-        starts = bounds_of(widths)
-        cells, own_starts = np.zeros(starts[-1], np.int16), starts[:-1].repeat(np.diff(bounds))
-        for first in range(0, len(widths), _RUN_BYTES):
-            part = slice(bounds[first], bounds[min(first + _RUN_BYTES, len(widths))])
-            place, branches = code.decisions(pairs[part])
-            slots, weights = (own_starts[part] - starts[first])[place] + (branches >> 1), counts.counts[part][place]
-            totals = np.bincount(slots, weights)
-            seen = np.flatnonzero(totals > 0)
-            totals, ones = totals[seen], np.bincount(slots, weights * (branches & 1))[seen]
-            logits = np.log((ones + _PRIOR_COUNT) / (totals - ones + _PRIOR_COUNT)) / _LOGIT_UNIT
-            logits = logits.round().clip(-127, 127).astype(np.int8)
-            cells[starts[first] + seen] = np.digitize(totals, _GATE_COUNTS) << 8 | logits.view(np.uint8)
-        return cls(code, counts.contexts[bounds[:-1]], widths, cells)
-
-    def with_counts(self, rows: pa.Table) -> _Odds:
-        """These odds, and those of the further contexts whose counts are in ``rows``."""
-        if not len(rows):
-            return self
-        both = self, _Odds.from_counts(self.code, Counts.from_rows(rows))
-        return _Odds(self.code, *map(np.concatenate, zip(*((own.contexts, own.widths, own.cells) for own in both))))
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.contexts)
-
-    @cached_property
-    def _spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each context's first and last cell, and the cells. A blank one at the end serves absent contexts."""
-        bounds = bounds_of(np.append(self.widths, 1))
-        return bounds[:-1], bounds[1:] - 1, np.append(self.cells, np.int16(0))
-
-    def absent(self, texts: pa.Array) -> np.ndarray:
-        """The distinct contexts of ``texts`` that are not among these."""
-        found = [np.empty(0, np.uint64)]
-        for part in slices(texts, _SCORE_SLICE_BYTES):
-            found += [pd.unique(own[self._index.get_indexer(own) < 0]) for own in _Stream(part).contexts(slice(None))]
-        return np.sort(pd.unique(np.concatenate(found)))
-
-    def bits(self, texts: Texts) -> np.ndarray:
-        parts = slices(texts.array, _SCORE_SLICE_BYTES)
-        return np.concatenate([_mix(*self.predictions(_Stream(part))) for part in parts])
-
-    def predictions(self, stream: _Stream) -> tuple[np.ndarray, np.ndarray]:
-        """Per decision, each context's logit for the branch taken, its sign and the gate; and the texts' bounds."""
-        bounds = bounds_of(group_sums(self.code.lengths.astype(np.uint8)[stream.pairs], stream.bounds))
-        predictions, done = np.zeros((len(_ORDERS) + 3, bounds[-1] + _BLOCK), np.int8), 0
-        firsts, lasts, cells = self._spans
-        places = [self._index.get_indexer(own) for own in stream.contexts(slice(None))]
-        for part in stream.runs():
-            place, branches = self.code.decisions(stream.pairs[part])
-            nodes, signs = branches >> 1, 2 * (branches.astype(np.int8) & 1) - 1
-            filled = predictions[:, done : done + len(place)]
-            for row, own in zip(filled, places):
-                slots = firsts.take(own[part]).take(place, mode="wrap")
-                slots += nodes
-                np.minimum(slots, lasts.take(own[part]).take(place, mode="wrap"), out=slots)
-                found = cells.take(slots, mode="wrap")
-                np.multiply(found.astype(np.int8), signs, out=row)
-            filled[-2], filled[-1] = signs, found >> 8
-            done += len(place)
-        return predictions, bounds
-
-
-@dataclass(frozen=True)
-class ContextMixer:
-    """The ``table`` of all counts, and the odds of its ``frequent`` contexts, which may be all (``is_whole``)."""
-
-    table: CountTable
-    frequent: _Odds
-    is_whole: bool
+    def fill(self, text: int, rows: np.ndarray) -> None:
+        """Write a column for each decision of a text."""
+        found = self._table.take(ranges(*self._spans_of(text)), mode="wrap").view(np.int8)
+        for number, row in enumerate(rows):
+            row[:] = found[number :: len(rows)]
 
-    @classmethod
-    def fit(cls, docs: DataFrame, text: str = "text", table_bits: int = 23) -> ContextMixer:
-        """Count every byte of all whole texts under each of its contexts.
 
-        The commonest contexts go to every task in at most ``2 ** table_bits`` cells, and all others are
-        fetched by a join. That bound changes the plan but not the result. Without any text, all bytes
-        start out equally likely.
-        """
-
-        def count_pairs(texts: Texts, table: np.ndarray) -> None:
-            table += np.bincount(_Stream(texts).pairs, minlength=len(table))
-
-        def count_contexts(texts: Texts) -> list[Counts]:
-            stream = _Stream(texts)
-            return [Counts.of(own, stream.pairs.astype(np.uint8)) for own in stream.contexts(slice(None))]
-
-        pair_counts = count_over(docs.select(text), count_pairs, 1 << 16)
-        code = _Code.from_counts(pair_counts)
-        table = CountTable.gather(docs.select(text), int(pair_counts.sum()), count_contexts, code.widths)
-        frequent, is_whole = table.commonest(1 << table_bits)
-        return cls(table, _Odds.from_counts(code, frequent), is_whole)
-
-    def bits(self, texts: Texts) -> np.ndarray:
-        """The bits that each of a few texts at hand takes with its end mark. Frames are for ``measure``."""
-        odds = self.frequent
-        if not self.is_whole:
-            requests = requests_for(odds.absent(texts.array), 0, self.table.n_shards)
-            fetched = self.table.fetch(self.table.shards.sparkSession.createDataFrame(requests, REQUESTS), 1)
-            odds = odds.with_counts(fetched.toArrow())
-        return odds.bits(texts)
-
-    def measure(
-        self, docs: DataFrame, describe: Callable[[Texts, np.ndarray], pa.StructArray], fields: str
-    ) -> DataFrame:
-        """Replace each row's ``text`` by the ``fields`` that ``describe`` makes of texts and their ``bits``.
-
-        A null or empty text costs its end mark. Repeated rows are measured once, and each comes back.
-        """
-        spark, n_shards, kept = docs.sparkSession, self.table.n_shards, docs.drop("text").columns
-        frequent = spark.sparkContext.broadcast(self.frequent)
-
-        def ask(key: tuple, rows: pa.Table) -> pa.Table:
-            return requests_for(frequent.value.absent(rows["text"].combine_chunks()), key[0].as_py(), n_shards)
-
-        def score(rows: pa.Table, fetched: pa.Table) -> pa.Table:
-            odds = frequent.value.with_counts(fetched)
-            texts = Texts(rows["text"].combine_chunks())
-            about = describe(texts, odds.bits(texts))
-            return pa.table([*rows.select([*kept, "copies"]).columns, *about.flatten()], schema.names)
-
-        # Every row counts for some bytes, so that chunks of empty texts are bounded too.
-        [n_bytes] = docs.selectExpr("coalesce(sum(octet_length(text)), 0) + 64 * count(*)").first()
-        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_chunks = max(n_tasks, 1 + n_bytes // _CHUNK_BYTES)
-        dealt = docs.withColumn("chunk", F.pmod(F.xxhash64(*docs.columns), F.lit(n_chunks)))
-        chunks = dealt.repartition(n_tasks, "chunk").groupBy(*dealt.columns).agg(F.count("*").alias("copies"))
-        requests = chunks.where(F.lit(not self.is_whole)).groupBy("chunk").applyInArrow(ask, REQUESTS)
-        fetched = self.table.fetch(requests, 0 if self.is_whole else 1 + n_bytes // _CHUNK_BYTES)
-        schema = StructType([*chunks.select(*kept, "copies").schema, *StructType.fromDDL(fields)])
-        scored = chunks.groupBy("chunk").cogroup(fetched.groupBy("chunk")).applyInArrow(score, schema)
-        return scored.withColumn("copies", F.expr("explode(sequence(1L, copies))")).drop("copies")
+def bits_of_texts(odds: Odds, order_pieces: Pieces, word_pieces: Pieces) -> np.ndarray:
+    """The bits that each text takes with its end mark. It is quickest if the texts are in order of length."""
+    by_orders, by_word = _Predictions(odds, order_pieces), _Predictions(odds, word_pieces)
+    n_texts, bits = len(order_pieces.text_bounds) - 1, []
+    for first in range(0, n_texts, _GROUP_TEXTS):
+        group = range(n_texts)[first : first + _GROUP_TEXTS]
+        bounds = bounds_of(list(map(by_word.count_decisions, group)))
+        predictions = np.zeros((_N_PREDICTORS + 1, bounds[-1] + _BLOCK), np.int8)
+        for text, own in zip(group, np.split(predictions, bounds[1:], axis=1)):
+            by_orders.fill(text, own[: len(ORDERS)])
+            by_word.fill(text, own[len(ORDERS) :])
+        bits.append(_mix(predictions, bounds))
+    return np.concatenate(bits)
 
 
 def _mix(predictions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The bits of each text. All are read side by side, longest first, and predict a block before learning from it.
 
-    The mixer treats both branches alike, so it can work on the logit of the branch that was taken.
+    A text's parameters are the mixer's weights and then the map's cells. The mixer treats both
+    branches alike, so it can work on the logit of the branch that was taken.
     """
     order = np.argsort(-np.diff(bounds))
-    starts, sizes = bounds[order], np.diff(bounds)[order]
-    blocks = sliding_window_view(predictions, _BLOCK, axis=1).transpose(1, 0, 2)
-    all_gates = np.arange(len(_STARTING_WEIGHTS), dtype=np.int8)[:, None]
-    first_cells = _MAP_CELLS * np.arange(len(order))[:, None]
-    mixer, refiner = _Learner(_STARTING_WEIGHTS, len(order)), _Learner(np.zeros(_MAP_CELLS), len(order))
-    bits = np.zeros(len(order))
+    starts, sizes = bounds[order, None] + predictions.shape[1] * np.arange(len(predictions)), np.diff(bounds)[order]
+    blocks, gates = sliding_window_view(predictions.ravel(), _BLOCK), np.arange(1, _N_GATES + 1, dtype=np.int8)[:, None]
+    parameters = np.tile(np.append(_STARTING_WEIGHTS, np.zeros(_MAP_CELLS)).astype(np.float32), (len(order), 1))
+    squares, bits, n_weights = np.full_like(parameters, _INERTIA), np.zeros(len(order)), _STARTING_WEIGHTS.size
+    middle_cells = (parameters.shape[1] * np.arange(len(order)) + n_weights + _MAP_CELLS // 2).astype(np.float32)
+    open_sizes = sizes.tolist()
     for done in range(0, sizes[0], _BLOCK):
-        n_open, n_full = np.count_nonzero(sizes > done), np.count_nonzero(sizes >= done + _BLOCK)
-        block = blocks[starts[:n_open] + done]
-        for row in range(n_full, n_open):
-            block[row, :, sizes[row] - done :] = 0
-        inputs = block[:, :-2] * np.float32(_LOGIT_UNIT)
-        gated = (block[:, -1:] == all_gates).astype(np.float32)
-
-        mixed = np.einsum("tgd,tgd->td", mixer.values[:n_open] @ inputs, gated)
-        side = block[:, -2].astype(np.float32)
-        cells = (side * mixed + _MAP_CELLS // 2).clip(0, _MAP_CELLS - 1).astype(np.intp) + first_cells[:n_open]
-        odds_against = np.exp(np.minimum(-mixed - side * refiner.values.take(cells), 30))
-        bits[:n_open] += np.log(1 + odds_against).sum(axis=1) / np.log(2)
-
-        error = odds_against / (1 + odds_against)
-        mixer.learn((gated * error[:, None]) @ inputs.transpose(0, 2, 1))
-        refiner.learn(np.bincount(cells.ravel(), (side * error).ravel(), n_open * _MAP_CELLS).reshape(n_open, -1))
+        open_sizes = [size for size in open_sizes if size > done]
+        n_open = len(open_sizes)
+        block, own = blocks[starts[:n_open] + done], parameters[:n_open]
+        for row, size in enumerate(open_sizes):
+            if size < done + _BLOCK:
+                block[row, :, size - done :] = 0
+        inputs, side = block[:, :-1].astype(np.float32), np.sign(block[:, -1]).astype(np.float32)
+        gated = (np.abs(block[:, -1:]) == gates).astype(np.float32)
+
+        weights = own[:, :n_weights].reshape(-1, _N_GATES, _N_PREDICTORS) * LOGIT_UNIT
+        mixed = np.einsum("tgd,tgd->td", weights @ inputs, gated)
+        levels = np.floor(side * mixed).clip(-_MAP_CELLS // 2, _MAP_CELLS // 2 - 1)
+        cells = (levels + middle_cells[:n_open, None]).astype(np.intp)
+        mixed += side * own.take(cells, mode="wrap")
+        odds_against = np.exp(-mixed.clip(-30, 30))
+        surprise = 1 + odds_against
+        bits[:n_open] += np.log2(surprise).sum(axis=1)
+
+        error = odds_against / surprise
+        gated *= error[:, None]
+        gradients = np.bincount(cells.ravel(), (side * error).ravel(), own.size).astype(np.float32).reshape(own.shape)
+        gradients[:, :n_weights] = (gated @ inputs.mT).reshape(n_open, -1) * LOGIT_UNIT
+        squares[:n_open] += gradients * gradients
+        own += _STEP_SIZE * gradients / np.sqrt(squares[:n_open])
     # Each blank decision that filled up a text's last block has cost exactly one bit.
     return (bits - -sizes % _BLOCK)[np.argsort(order)]

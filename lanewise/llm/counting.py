@@ -1,4 +1,4 @@
-"""Counts over all texts of a corpus, of which only a bounded part is ever collected."""
+"""Counts over all texts of a corpus, in a table of fixed size."""
 
 from __future__ import annotations
 
@@ -17,16 +17,6 @@ _TASKS_PER_SUM = 1024
 _BLOCKS = "block bigint, counts binary"
 
 
-def commonest(counts: DataFrame, limit: int) -> DataFrame:
-    """The rows of a stored table whose ``count`` reaches the least power of two that at most ``limit`` rows reach.
-
-    Unlike a sort with a limit, this does not send every task's best rows to one place.
-    """
-    by_bits = counts.groupBy(F.length(F.bin("count"))).count().collect()
-    bits = next(bits for bits in range(63) if sum(n_rows for length, n_rows in by_bits if length > bits) <= limit)
-    return counts.where(F.col("count") >= 1 << bits)
-
-
 def count_over(
     texts: DataFrame, count: Callable[[Texts, np.ndarray], None], n_cells: int, slice_bytes: int = SLICE_BYTES
 ) -> np.ndarray:

@@ -1,68 +1,90 @@
-"""Score documents under the context-mixing model, with an exact word-unigram model as its yardstick."""
+"""Score documents under the context-mixing model, with a word-unigram model as its yardstick.
+
+The texts are dealt into chunks. One pass over those reports their events to ``context_counts``, and a
+second scores them with the odds that come back. The counts of whole words come back the same way.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from lanewise.llm.context_mixing import ContextMixer
-from lanewise.llm.counting import commonest
-from lanewise.llm.texts import Texts, bounds_of, group_sums, slices, struct_of
+from pyspark.sql.types import StructType
+
+from lanewise.llm.bit_code import BitCode
+from lanewise.llm.byte_contexts import Events, Pieces, byte_pairs, count_events, spell_out
+from lanewise.llm.context_counts import REQUESTS, CountExchange, Odds
+from lanewise.llm.context_mixing import bits_of_texts
+from lanewise.llm.counting import count_over
+from lanewise.llm.texts import Texts, group_sums
+from lanewise.operators.ordering import repeat_rows
 from lanewise.runtime import materialize
 
+CHUNK_BYTES = 10 << 20
 _PSEUDO_COUNT = 0.5
-_SLICE_BYTES = 1 << 22
-_MEASURES = "bits double, bits_per_byte double, n_words bigint, log_counts double, rare array<binary>"
+# Every row counts for some bytes, so that chunks of empty texts are bounded too.
+_ROW_BYTES = 64
+_MEASURES = "bits double, n_bytes bigint, n_words bigint, n_known bigint, log_counts double, novelty double"
+
+
+def fit_code(texts: DataFrame) -> BitCode:
+    """The code that suits all of a one-column frame of texts. Without any, all bytes take eight decisions."""
+
+    def count_pairs(part: Texts, table: np.ndarray) -> None:
+        table += np.bincount(byte_pairs(part), minlength=len(table))
 
+    return BitCode.from_counts(count_over(texts, count_pairs, 1 << 16))
 
-def _lower_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
-    """All words with A to Z in lower case, and the bounds of each text's share of them."""
-    lower = Texts(pc.ascii_lower(texts.array.view(pa.large_string())))
-    words = lower.words()
-    return lower.contents(words), words.bounds
 
+def _word_figures(events: Events, odds: Odds, pieces: Pieces) -> list[np.ndarray]:
+    """Per text: its words, the known ones, their summed log counts, and the sum of one over their counts."""
+    last_events = pieces.events[0, pieces.bounds[1:] - 1]
+    is_word = events.end_words[last_events] & (np.diff(pieces.bounds) > 0)
+    counts = odds.word_counts[last_events] * is_word
+    figures = (is_word, counts > 0, np.log10(counts + _PSEUDO_COUNT) * is_word, (counts > 0) / counts.clip(min=1))
+    rests, bounds = pieces.ids[1::2].astype(np.intp), pieces.text_bounds // 2
+    return [group_sums(own.take(rests), bounds, np.result_type(own, np.int64)) for own in figures]
 
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """How often each ``word``, as bytes with A to Z in lower case, occurs in all texts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in slices(batch.column(0), _SLICE_BYTES):
-                words, counts = _lower_words(texts)[0].value_counts().flatten()
-                yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
+def _in_order(rows: pa.Table) -> tuple[pa.Table, Texts]:
+    """A chunk's rows and their texts by length and then by text, so that every pass over it sees the same events."""
+    keys = pa.table({"length": pc.binary_length(rows["text"]), "text": rows["text"]})
+    rows = rows.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+    return rows.drop_columns("text"), Texts(rows["text"].combine_chunks())
 
-    partial = docs.select(text).mapInArrow(count, "word binary, count bigint")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
+def _measure(rows: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Replace each distinct row's ``text`` by its number of ``copies`` and the ``_MEASURES``."""
+    [n_bytes] = rows.selectExpr(f"coalesce(sum(octet_length(text)), 0) + {_ROW_BYTES} * count(*)").first()
+    n_chunks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / chunk_bytes))
+    exchange = CountExchange(n_chunks, fit_code(rows.where("trained_on").select("text")))
 
-def _measures(frequent: pa.Table) -> Callable[[Texts, np.ndarray], pa.StructArray]:
-    """A text's bits, its number of words, the summed log counts of its frequent ones, and the list of the others."""
-    lexicon = frequent["word"].cast(pa.large_binary())
-    log_counts = np.log10(frequent["count"].to_numpy() + _PSEUDO_COUNT)
+    def report(chunk: pa.Table) -> pa.Table:
+        chunk, texts = _in_order(chunk)
+        weights = chunk["copies"].to_numpy() * chunk["trained_on"].to_numpy()
+        return exchange.ask(chunk["stop"][0].as_py(), count_events(texts, weights))
 
-    def describe(texts: Texts, bits: np.ndarray) -> pa.StructArray:
-        words, bounds = _lower_words(texts)
-        places = pc.index_in(words, lexicon).fill_null(-1).to_numpy()
-        rare = words.filter(places < 0).cast(pa.binary())
-        return struct_of(
-            bits=bits,
-            bits_per_byte=bits / (np.diff(texts.offsets) + 1),
-            n_words=np.diff(bounds),
-            log_counts=group_sums(np.append(log_counts, 0)[places], bounds, np.float64),
-            rare=pa.ListArray.from_arrays(bounds_of(group_sums(places < 0, bounds)), rare),
-        )
+    def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
+        chunk, texts = _in_order(chunk)
+        events, order_pieces, word_pieces = spell_out(texts)
+        odds = exchange.read(events, replies)
+        bits, words = bits_of_texts(odds, order_pieces, word_pieces), _word_figures(events, odds, word_pieces)
+        return pa.table([*chunk.columns, bits, np.diff(texts.offsets), *words], schema.names)
 
-    return describe
+    dealt = rows.withColumn("stop", F.pmod(F.hash(*rows.columns), F.lit(n_chunks))).repartitionById(n_chunks, "stop")
+    distinct = dealt.groupBy(*dealt.columns).agg(F.count("*").alias("copies"))
+    schema = StructType([*distinct.drop("text").schema, *StructType.fromDDL(_MEASURES)])
+    chunks = distinct.groupBy("stop")
+    replies = exchange.answer(chunks.applyInArrow(report, REQUESTS))
+    return chunks.cogroup(exchange.at_stops(replies)).applyInArrow(score, schema)
 
 
 def score_language(
-    docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", n_frequent: int = 500_000
+    docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Learn both models from all rows for which ``training`` is true, and score every row.
 
@@ -70,35 +92,24 @@ def score_language(
     the unigram model ``n_tokens`` (words and one end), ``n_known``, ``train_tokens`` and
     ``unigram_log10_probability``, with half a count added to every token.
 
-    Up to ``n_frequent`` common words are looked up in the tasks, and all others by a join, in which
-    no word is then hot. That bound changes the plan but not the result. A null or empty text is
-    its end token, and repeated rows each count and each come back.
+    A task holds about ``chunk_bytes`` of whole texts, which changes no score. A null or empty text is
+    its end token, repeated rows each count and each come back, other columns are ignored whatever
+    their names, and an empty table gives no rows.
     """
-    rows = docs.select(key, text, training.eqNullSafe(True)).toDF("key", "text", "trained_on")
-    learned_from = rows.where("trained_on")
-    mixer, n_ends = ContextMixer.fit(learned_from), learned_from.count()
-    vocabulary = materialize(word_counts(learned_from))
-    n_words, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    rows = docs.select(key, F.coalesce(text, F.lit("")), training.eqNullSafe(True)).toDF("key", "text", "trained_on")
+    measured = materialize(_measure(rows, chunk_bytes))
+    # The occurrences of a word add up to a novelty of 1, so the total is the number of distinct words.
+    totals = (f"coalesce(sum(copies * {figure}), 0)" for figure in ("1", "n_words", "novelty"))
+    n_ends, n_words, n_distinct = map(round, measured.where("trained_on").selectExpr(*totals).first())
     log_total = math.log10(n_words + n_ends + _PSEUDO_COUNT * (n_distinct + bool(n_ends) + 1))
-    frequent = commonest(vocabulary, n_frequent).toArrow()
-
-    measured = mixer.measure(rows, _measures(frequent), _MEASURES)
-    measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
-    # Decimals add up exactly, so a score does not depend on the order in which a text's words arrive.
-    gain = F.log10(1 + F.col("count") / _PSEUDO_COUNT).cast("decimal(18, 15)")
-    known = measured.select("row", F.explode("rare").alias("word")).join(vocabulary.hint("shuffle_hash"), "word")
-    rare = known.groupBy("row").agg(F.count("*").alias("n_rare_known"), F.sum(gain).cast("double").alias("gain"))
-    joined = measured.withColumn("n_rare", F.size("rare")).join(rare, "row", "left").fillna(0, rare.columns[1:])
-
-    n_tokens = F.col("n_words") + 1
-    log_counts = F.col("log_counts") + F.col("n_rare") * math.log10(_PSEUDO_COUNT) + F.col("gain")
-    return joined.select(
+    n_tokens, log_counts = F.col("n_words") + 1, F.col("log_counts") + math.log10(n_ends + _PSEUDO_COUNT)
+    return repeat_rows(measured, "copies", "copy_no").select(
         F.col("key").alias(key),
         "trained_on",
         (F.col("bits") * -math.log10(2)).alias("log10_probability"),
-        "bits_per_byte",
+        F.expr("bits / (n_bytes + 1) AS bits_per_byte"),
         n_tokens.alias("n_tokens"),
-        (F.expr("n_words - n_rare + n_rare_known") + int(n_ends > 0)).alias("n_known"),
+        (F.col("n_known") + int(n_ends > 0)).alias("n_known"),
         F.lit(n_words + n_ends).cast("bigint").alias("train_tokens"),
-        (log_counts + math.log10(n_ends + _PSEUDO_COUNT) - n_tokens * log_total).alias("unigram_log10_probability"),
+        (log_counts - n_tokens * log_total).alias("unigram_log10_probability"),
     )

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers: the finaliser of SplitMix64."""
-    values = values.astype(np.uint64, copy=False) + _GOLDEN
+    values = values.astype(np.uint64, copy=False) + GOLDEN
     values ^= values >> 30
     values *= np.uint64(0xBF58476D1CE4E5B9)
     values ^= values >> 27
@@ -115,7 +115,7 @@ class Texts:
         """A 64-bit hash of each byte range, whatever its length, read eight bytes at a time."""
         eights = np.ndarray(len(self.data) + 1, "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
         lengths = ends - starts
-        hashes = scramble(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _GOLDEN
+        hashes = scramble(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * GOLDEN
         long = np.flatnonzero(lengths > 8)
         n_more = (lengths[long] - 1) // 8
         span, skip = np.repeat(long, n_more), 8 * ranges(1, n_more)

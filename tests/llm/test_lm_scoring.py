@@ -1,90 +1,126 @@
 """The context-mixing model as a probability distribution, and the unigram model against plain counting."""
 
 import math
+import re
 from collections import Counter
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.llm import context_counts, context_mixing, queries
-from lanewise.llm.context_mixing import ContextMixer
-from lanewise.llm.lm_scoring import score_language
-from lanewise.llm.texts import Texts, struct_of
+from lanewise.llm import byte_contexts, context_counts, context_mixing, queries
+from lanewise.llm.bit_code import BitCode
+from lanewise.llm.lm_scoring import CHUNK_BYTES, score_language
+from lanewise.llm.texts import Texts
 from tests.llm.corpus import ODD_DOCS, by_id, documents, numbered, prose, words_of
 from tests.llm.folders import write_corpus
 from tests.support import rows_of
 
+CORPUS = [prose(seed, 300) for seed in range(200)]
 
-@pytest.fixture(scope="module")
-def mixer(spark):
-    return ContextMixer.fit(documents(spark, numbered([prose(seed, 300) for seed in range(200)])), table_bits=20)
 
+@cache
+def code_of(*corpus):
+    return BitCode.from_counts(np.bincount(byte_contexts.byte_pairs(Texts(pa.array(corpus))), minlength=1 << 16))
 
-def bits_of(mixer, *texts):
-    return mixer.bits(Texts(pa.array(texts, pa.binary())))
 
+def bits_of(corpus, *texts):
+    """The bits of some texts under the model of a corpus, with all of them in one chunk and without Spark."""
+    chunk, exchange = Texts(pa.array([*texts, *corpus], pa.binary())), context_counts.CountExchange(1, code_of(*corpus))
+    weights = np.repeat([0, 1], [len(texts), len(corpus)])
+    shard = context_counts._Inbox(exchange.ask(0, byte_contexts.count_events(chunk, weights)))
+    events, *pieces = byte_contexts.spell_out(chunk)
+    odds = exchange.read(events, shard.replies(shard.odds(exchange.code)))
+    return context_mixing.bits_of_texts(odds, *pieces)[: len(texts)]
 
-def test_text_like_the_corpus_is_cheapest(mixer):
+
+def test_text_like_the_corpus_is_cheapest():
     unseen = prose(999, 300)
-    usual, backwards, foreign = bits_of(mixer, unseen, unseen[::-1], unseen.encode().hex()[: len(unseen)]) / len(unseen)
+    usual, backwards, foreign = bits_of(CORPUS, unseen, unseen[::-1], unseen.encode().hex()[: len(unseen)]) / len(unseen)
     assert usual < 2.2 and 2 * usual < min(backwards, foreign)
 
 
-def test_the_probabilities_of_all_texts_add_up_to_one(spark):
-    mixer = ContextMixer.fit(documents(spark, numbered(["", "a", "b", "ab"] * 3000)), table_bits=20)
+def test_the_probabilities_of_all_texts_add_up_to_one():
+    corpus = ["", "a", "b", "ab"] * 3000
     short = [b"", *(bytes([one]) for one in range(255)), *(b"a" + bytes([other]) for other in range(255))]
-    assert 0.98 < (2 ** -bits_of(mixer, *{text.lower() for text in short})).sum() < 1.0001
+    assert 0.98 < (2 ** -bits_of(corpus, *{text.lower() for text in short})).sum() < 1.0001
 
 
-def test_online_learning_pays_off_within_a_text(mixer, monkeypatch):
+def test_online_learning_pays_off_within_a_text(monkeypatch):
     strange = prose(1, 2000)[::-1]
-    adapted = bits_of(mixer, strange)
+    adapted = bits_of(CORPUS, strange)
     monkeypatch.setattr(context_mixing, "_STEP_SIZE", 0.0)
-    assert adapted < 0.8 * bits_of(mixer, strange)
+    assert adapted < 0.8 * bits_of(CORPUS, strange)
 
 
-def test_a_score_depends_on_no_other_text(mixer):
+def test_a_score_depends_on_no_other_text():
     texts = [prose(seed, 7 * seed**2) for seed in range(20)]
-    assert bits_of(mixer, *texts).tolist() == [bits_of(mixer, text.upper())[0] for text in texts]
-
-
-def test_scores_are_the_same_however_few_contexts_the_tasks_hold(spark, mixer, monkeypatch):
-    monkeypatch.setattr(context_counts, "_SHARD_BYTES", 1 << 17)
-    monkeypatch.setattr(context_mixing, "_CHUNK_BYTES", 1 << 10)
-    small = ContextMixer.fit(documents(spark, numbered([prose(seed, 300) for seed in range(200)])), table_bits=10)
-    texts = [*(prose(seed, 300) for seed in range(195, 205)), prose(1)[::-1], "中文", "", None]
-    expected = bits_of(mixer, *texts).tolist()
-    assert bits_of(small, *texts).tolist() == expected
-    assert mixer.is_whole and not small.is_whole and len(small.frequent.cells) <= 1 << 10
-    docs = documents(spark, numbered(texts) * 2).select("doc_id", "text")
-    measured = small.measure(docs, lambda _, bits: struct_of(bits=bits), "bits double")
-    assert rows_of(measured) == sorted([*enumerate(expected)] * 2)
-
-
-def test_every_context_has_its_own_counts_and_an_unseen_one_has_none(mixer):
-    def decisions(texts):
-        stream = context_mixing._Stream(Texts(pa.array(texts)))
-        place, branches = mixer.frequent.code.decisions(stream.pairs)
-        return stream, [list(zip(own[place].tolist(), branches.tolist())) for own in stream.contexts(slice(None))]
-
-    _, trained = decisions([prose(seed, 300) for seed in range(200)])
-    stream, asked = decisions([prose(999), prose(999)[::-1], "中文"])
-    for logits, counts, own in zip(mixer.frequent.predictions(stream)[0], map(Counter, trained), asked):
-        odds = [(counts[context, branch] + 0.3) / (counts[context, branch ^ 1] + 0.3) for context, branch in own]
-        assert logits[: len(own)].tolist() == [max(-127, min(127, round(12 * math.log(one)))) for one in odds]
-
-
-def test_the_previous_word_and_the_start_of_a_long_word_count(spark):
+    assert bits_of(CORPUS, *texts).tolist() == [bits_of(CORPUS, text.upper())[0] for text in texts]
+
+
+def test_scores_are_the_same_through_relays_and_rows_grow_only_with_the_chunks(spark, monkeypatch):
+    monkeypatch.setattr(context_counts, "FAN_OUT", 3)
+    texts = [*CORPUS, *(prose(seed, 300) for seed in range(195, 205)), prose(1)[::-1], "中文", "", None]
+    docs = documents(spark, numbered(texts) + numbered(texts)[200:])
+    scores = score_language(docs, F.col("doc_id") < 200, chunk_bytes=25_000).where("NOT trained_on")
+    expected = enumerate((bits_of(CORPUS, *texts[200:]) * -math.log10(2)).tolist(), start=200)
+    assert rows_of(scores, "doc_id", "log10_probability") == sorted([*expected] * 2)
+    events = byte_contexts.count_events(Texts(pa.array(CORPUS)), np.ones(len(CORPUS), int))
+    assert len(context_counts.CountExchange(1_000_000, code_of(*CORPUS)).ask(7, events)) <= 3
+
+
+def plain_decisions(code, text):
+    """The five contexts and the branch of every decision of a text, byte by byte."""
+    data = b"\xff" + text.encode().lower() + b"\xff"
+    for place in range(1, len(data)):
+        word = re.search(rb"[^\s\xff]*.\Z", data[max(place - 99, 0) : place], re.DOTALL)[0]
+        contexts = [*((order, data[max(place - order, 0) : place]) for order in (1, 2, 3, 4)), ("word", word)]
+        pair = 256 * data[place - 1] + data[place]
+        yield from ((contexts, branch) for branch in code.branches[code.starts[pair] :][: code.lengths[pair]].tolist())
+
+
+def plain_bits(counts, decisions):
+    """Mix, refine and learn one decision at a time. The mixer's weights and the map's cells are one vector."""
+    values = np.append(context_mixing._STARTING_WEIGHTS, np.zeros(24))
+    squares, gradient, bits = np.full(len(values), 200.0), np.zeros(len(values)), 0.0
+    for done, (contexts, branch) in enumerate(decisions, start=1):
+        seen = [(counts[context, branch | 1], counts[context, branch & ~1]) for context in contexts]
+        logits = np.clip([round(12 * math.log((ones + 0.3) / (zeros + 0.3))) for ones, zeros in seen], -127, 127) / 12
+        gate = sum(sum(seen[-1]) >= count for count in (3, 15, 63, 255, 1023))
+        weights = slice(5 * gate, 5 * gate + 5)
+        mixed = values[weights] @ logits
+        cell = 30 + int(min(max(mixed + 12, 0), 23))
+        error = branch % 2 - 1 / (1 + math.exp(-mixed - values[cell]))
+        bits -= math.log2(1 - abs(error))
+        gradient[weights] += error * logits
+        gradient[cell] += error
+        if done % 512 == 0:
+            squares += gradient**2
+            values, gradient = values + 0.08 * gradient / np.sqrt(squares), 0 * gradient
+    return bits
+
+
+def test_scores_equal_those_of_a_plain_model_that_goes_bit_by_bit():
+    corpus = [*CORPUS[:60], *["internationalise internationally \0an"] * 3]
+    code = code_of(*corpus)
+    trained = (decision for text in corpus for decision in plain_decisions(code, text))
+    counts = Counter((context, branch) for contexts, branch in trained for context in contexts)
+    texts = [prose(999, 400), prose(999)[::-1].title(), "中文 \n\tan  anba", "internationalism \0an", "a", ""]
+    expected = [plain_bits(counts, plain_decisions(code, text)) for text in texts]
+    assert bits_of(corpus, *texts) == pytest.approx(expected, rel=1e-4)
+
+
+def test_the_previous_word_and_the_start_of_a_long_word_count():
     starts = [b"nation ", b"internationalisation"]
     usual = [first + start + last for start in starts for first, last in ((b"a", b"x"), (b"b", b"y"))]
     crossed = [first + start + last for start in starts for first, last in ((b"a", b"y"), (b"b", b"x"))]
-    mixer = ContextMixer.fit(documents(spark, numbered([text.decode() for text in usual] * 200)))
-    assert (bits_of(mixer, *crossed) > bits_of(mixer, *usual) + 3).all()
+    assert (bits_of(usual * 200, *crossed) > bits_of(usual * 200, *usual) + 3).all()
 
 
-@pytest.mark.parametrize("n_frequent", [20, 500_000])
-def test_unigram_figures_are_exact_whichever_words_are_joined(spark, n_frequent):
+@pytest.mark.parametrize("chunk_bytes", [100_000, CHUNK_BYTES])
+def test_unigram_figures_are_exact_however_the_texts_are_dealt_out(spark, chunk_bytes):
     rows = [*numbered([f"{prose(seed)} Only{seed} ÉÉ éé".title() for seed in range(40)]), *ODD_DOCS]
     tokens = [[word.encode().lower() for word in words_of(text)] + [None] for _, text, _ in rows]
     learns = [doc_id is not None and doc_id % 4 > 0 for doc_id, _, _ in rows]
@@ -95,7 +131,7 @@ def test_unigram_figures_are_exact_whichever_words_are_joined(spark, n_frequent)
         + (pytest.approx(math.fsum(math.log10((counts[token] + 0.5) / total) for token in own), rel=1e-11),)
         for row, is_used, own in zip(rows, learns, tokens)
     ]
-    scores = score_language(documents(spark, rows), F.col("doc_id") % 4 > 0, n_frequent=n_frequent)
+    scores = score_language(documents(spark, rows), F.col("doc_id") % 4 > 0, chunk_bytes=chunk_bytes)
     assert rows_of(scores.drop("log10_probability", "bits_per_byte")) == sorted(expected, key=by_id)
     assert scores.where("log10_probability < 0 AND bits_per_byte BETWEEN 0 AND 50").count() == len(rows)
 
