@@ -245,6 +245,7 @@ def train_calendar_forecaster(spark: SparkSession, data_dir: str, settings_file:
 
     The trees learn from all values before those ends. They are saved, and the reloaded model forecasts.
     Beside it go its errors, in units of each context's spread, and those of repeating the last season.
+    Without a series that is long enough, nothing is trained or forecast.
     """
     settings = load_settings(spark, settings_file)
     folder, (least_context, most_context) = _version_folder(spark, settings), CONTEXT_LENGTHS
@@ -252,7 +253,7 @@ def train_calendar_forecaster(spark: SparkSession, data_dir: str, settings_file:
     horizon = F.least(F.lit(HORIZON_LENGTHS[1]), F.size("target_values") - least_context)
     corpus = materialize(series.withColumn("horizon", horizon))
     if corpus.isEmpty():
-        raise ValueError(f"No recipe in {data_dir} makes a series to train on")
+        return corpus.selectExpr("recipe_id", "horizon AS step", "start_ts AS ts", "0D AS y_true", "0D AS yhat")
     histories = corpus.withColumn("target_values", F.expr("slice(target_values, 1, size(target_values) - horizon)"))
     how = Boosting(**settings.boosting or {}), settings.scaler, settings.loss, settings.seed
     BoostedForecaster.fit(tiled_windows(histories, most_context), *how).save(spark, f"{folder}/{TREES_FOLDER}")
