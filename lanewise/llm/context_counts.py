@@ -30,10 +30,9 @@ FAN_OUT = 1024
 LOGIT_UNIT = 1 / 12
 # A decision's gate is how many of these counts its word context has reached.
 GATE_COUNTS = (3, 15, 63, 255, 1023)
-REQUESTS = "stop int, sender int, events binary"
+REQUESTS = "stop int, sender int, contexts binary, events binary"
 _REPLIES = "stop int, sender int, cells binary, word_counts binary"
 _PRIOR_COUNT = 0.3
-_EVENT_TYPES = (np.uint64, np.uint8, np.int64)
 
 
 class Odds(NamedTuple):
@@ -52,15 +51,23 @@ class Odds(NamedTuple):
         return self.cells.take(ranges(self.starts.take(events), self.lengths.take(events)))
 
 
+def _packed(contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Each run of one context as its step from the run before and its length; and the symbols with their counts."""
+    bounds = run_bounds(contexts)
+    return pack(np.diff(contexts[bounds[:-1]], prepend=np.uint64(0)), np.diff(bounds)), pack(symbols, counts)
+
+
 class _Inbox:
     """The requests that have reached a stop, added up into distinct ``events`` in an order that a retry repeats."""
 
     def __init__(self, requests: pa.Table) -> None:
         self._requests = requests.sort_by("sender")
         self.stop = requests["stop"][0].as_py()
-        (contexts, symbols, counts), self._bounds = unpack(self._requests["events"], _EVENT_TYPES)
-        context_ids, contexts = pd.factorize(contexts, size_hint=1 << 16)
-        self._asked, keys = pd.factorize(context_ids << 8 | symbols, size_hint=1 << 16)
+        (steps, n_events), firsts = unpack(self._requests["contexts"], [np.uint64, np.int64])
+        (symbols, counts), self._bounds = unpack(self._requests["events"], [np.uint8, np.int64])
+        named = np.concatenate([own.cumsum() for own in np.split(steps, firsts[1:-1])])
+        context_ids, contexts = pd.factorize(named, size_hint=1 << 16)
+        self._asked, keys = pd.factorize(context_ids.repeat(n_events) << 8 | symbols, size_hint=1 << 16)
         self._context_ids, totals = keys >> 8, np.zeros(len(keys), np.int64)
         np.add.at(totals, self._asked, counts)
         self.events = Events(contexts[self._context_ids], keys.astype(np.uint8), totals)
@@ -109,13 +116,9 @@ class CountExchange:
     def ask(self, sender: int, events: Events, leg: int = 0) -> pa.Table:
         """The rows of ``REQUESTS`` by which a chunk reports its events and asks for their odds."""
         span, (groups, shares) = self._spans[leg], self._dealt(events, leg)
-        return pa.table(
-            {
-                "stop": pa.array(groups * span + sender % span, pa.int32()),
-                "sender": pa.array([sender] * len(groups), pa.int32()),
-                "events": [pack(*(field.take(share) for field in events)) for share in shares],
-            }
-        )
+        contexts, followers = zip(*(_packed(*(field.take(share) for field in events)) for share in shares))
+        stops, senders = (pa.array(own, pa.int32()) for own in (groups * span + sender % span, [sender] * len(groups)))
+        return pa.table({"stop": stops, "sender": senders, "contexts": contexts, "events": followers})
 
     def answer(self, requests: DataFrame, leg: int = 0) -> DataFrame:
         """The replies to all rows of ``ask``. The ``stop`` of each is the sender that it is for."""
@@ -157,9 +160,15 @@ class CountExchange:
         return [radix**n_later for n_later in reversed(range(n_legs))]
 
     def _dealt(self, events: Events, leg: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The groups of shards that events are bound for on a leg, ascending, and the events of each."""
+        """The groups of shards that events are bound for on a leg, ascending, and the events of each.
+
+        One sort of a group, a context's high bits and a place also brings like contexts together, to pack well.
+        """
         shards = ((events.contexts ^ events.contexts >> 32) * GOLDEN >> 32) * np.uint64(self.n_chunks) >> 32
-        groups = shards.astype(np.int32) // self._spans[leg]
-        order = np.argsort((groups - groups.min()).astype(np.uint16), kind="stable")
-        firsts = run_bounds(groups.take(order))[:-1]
-        return groups[order[firsts]], np.split(order, firsts[1:])
+        groups, group_bits = shards // self._spans[leg], FAN_OUT.bit_length()
+        least, places = groups.min(), np.uint64((1 << len(groups).bit_length()) - 1)
+        keys = (groups - least) << 64 - group_bits | events.contexts >> group_bits & ~places
+        keys |= np.arange(len(keys), dtype=np.uint64)
+        keys.sort()
+        order, firsts = (keys & places).view(np.int64), run_bounds(keys >> 64 - group_bits)[:-1]
+        return groups[order[firsts]].astype(np.int64), np.split(order, firsts[1:])
