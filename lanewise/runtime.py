@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -12,7 +13,7 @@ from contextvars import ContextVar, copy_context
 from functools import cache, partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lanewise.sources import files
@@ -102,6 +103,21 @@ def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
         return materialize(frame)
 
 
+class _WithItsCode:
+    """Pickles as a value together with this package's classes, which Spark would only name."""
+
+    def __init__(self, value: Any) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def for_all_tasks(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a value of bounded size, which tasks can read even where this package is not installed."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lanewise.runtime import for_all_tasks
+
 # A record that runs on for longer than this has a quote that was never closed.
 LONGEST_RECORD_BYTES = 1 << 28
 # Under the wrong guess a whole range can look like one unfinished record, so long ones are sent only on demand.
@@ -104,7 +106,7 @@ def numbered_records(spark: SparkSession, paths: Sequence[str], line_break: byte
     starts, lacking = _chain(_summaries(lines, line_break))
     if lacking:
         starts, _ = _chain(_summaries(lines, line_break, lacking))
-    shared = spark.sparkContext.broadcast(starts)
+    shared = for_all_tasks(spark, starts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, runs in _by_range(batches, line_break):
