@@ -20,7 +20,7 @@ from lanewise.functions.draws import DEFAULT_SEED
 from lanewise.llm.matrices import summed_matrix
 from lanewise.llm.string_kernel import LONGEST_ORDER, GramTable, LandmarkKernel
 from lanewise.llm.texts import Texts, over_texts, struct_of
-from lanewise.runtime import materialized, task_count
+from lanewise.runtime import for_all_tasks, materialized, task_count
 
 UNDETERMINED = "und"
 # More distinct labels than this are taken for a wrong column, and refused.
@@ -78,7 +78,7 @@ class LanguageClassifier:
         with materialized(_examples(rows, counts, max(model.max_examples // len(counts), 1))) as examples:
             landmarks = _landmarks(examples, max(model.n_landmarks // len(counts), 1), model.landmark_chars)
             kernel, size = LandmarkKernel.of(landmarks, model.max_order), len(landmarks)
-            shared = docs.sparkSession.sparkContext.broadcast(kernel)
+            shared = for_all_tasks(docs.sparkSession, kernel)
 
             def products(batch: pa.RecordBatch) -> np.ndarray:
                 likeness = shared.value(batch["text"])
@@ -100,7 +100,7 @@ class LanguageClassifier:
         ``UNDETERMINED`` with score 0, as is every text if nothing was learned.
         """
         names = pa.array([*self.languages, UNDETERMINED])
-        table = docs.sparkSession.sparkContext.broadcast(self.table)
+        table = for_all_tasks(docs.sparkSession, self.table)
 
         def classify(texts: Texts) -> pa.Array:
             values = table.value(texts.array) if table.value else np.zeros((len(texts), 1))

@@ -23,7 +23,7 @@ from lanewise.llm.maxscore import best_documents
 from lanewise.llm.postings import Bm25, PostingLists
 from lanewise.llm.texts import Texts, bounds_of, over_texts
 from lanewise.operators.ordering import running_total
-from lanewise.runtime import materialize, scratch_folder
+from lanewise.runtime import for_all_tasks, materialize, scratch_folder
 
 # A shard indexes about this much text, and a block of queries holds about this much.
 _SHARD_BYTES = 1 << 24
@@ -99,8 +99,8 @@ class LexicalIndex:
         folder, schema = scratch_folder(spark), self._hit_schema(rows)
         for [number] in blocks.select("block").distinct().collect():
             block = _QueryBlock.of(blocks.where(F.col("block") == number).toArrow())
-            asked = spark.sparkContext.broadcast(block)
-            heaps = self._heaps(asked, self._weights(asked), k, schema)
+            asked = for_all_tasks(spark, block)
+            heaps = self._heaps(asked, self._weights(asked, len(block.vocabulary)), k, schema)
             _merged(heaps, k).select(*schema.names).write.parquet(f"{folder}/{number}")
             asked.destroy()
         found = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
@@ -115,11 +115,11 @@ class LexicalIndex:
         }
         return StructType([StructField(*field) for field in kinds.items()])
 
-    def _weights(self, asked: Broadcast[_QueryBlock]) -> np.ndarray:
+    def _weights(self, asked: Broadcast[_QueryBlock], n_terms: int) -> np.ndarray:
         """The weight of each of a block's terms, from its number of documents in all shards."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(len(asked.value.vocabulary), np.int64)
+            totals = np.zeros(n_terms, np.int64)
             for shard in _each_row(batches):
                 numbers = postings.find_terms(shard, asked.value.vocabulary)
                 totals += postings.stored_array(shard, "doc_counts")[numbers] * (numbers >= 0)
@@ -127,7 +127,7 @@ class LexicalIndex:
 
         partial = self.shards.select(*postings.VOCABULARY_COLUMNS).mapInArrow(count, "term bigint, n_docs bigint")
         terms, n_docs = partial.groupBy("term").sum("n_docs").toArrow().columns
-        weights = np.zeros(len(asked.value.vocabulary), np.int64)
+        weights = np.zeros(n_terms, np.int64)
         weights[terms.to_numpy()] = [self.scoring.weight(count) for count in n_docs.to_pylist()]
         return weights
 

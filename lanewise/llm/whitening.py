@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.arrays import all_finite
 from lanewise.llm.eigen import leading_eigenpairs
 from lanewise.llm.matrices import summed_matrix
+from lanewise.runtime import for_all_tasks
 
 # A variance below this share of the total is rounding error, which whitening must not magnify.
 _LEAST_SHARE = 1e-14
@@ -90,7 +91,7 @@ class Whitening:
     def apply(self, rows: DataFrame, vector: str = "embedding", output: str = "whitened") -> DataFrame:
         """Add or replace ``output``: a value per component, or null where the vector is not ``usable``."""
         scaled = self.components.T / np.sqrt(self.variances)
-        projection = rows.sparkSession.sparkContext.broadcast((self.moments.mean, scaled))
+        projection = for_all_tasks(rows.sparkSession, (self.moments.mean, scaled))
 
         def project(vectors: pa.Array) -> pa.Array:
             mean, axes = projection.value
