@@ -129,13 +129,13 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: every document as many times as the plan takes it. Only a part's text is changed."""
         drawn = self._draw(docs, F.lit(0)).selectExpr("identity", "part", "copies + int(part > 0) AS n_taken")
-        rows = docs.select(self._identity(docs), F.struct("*").alias("row"))
+        names = {name: f"column_{place}" for place, name in enumerate(docs.columns)}
+        rows, whole = docs.select(self._identity(docs), "*").toDF("identity", *names.values()), names[self.text]
         taken = rows.join(drawn.where("n_taken > 0").hint("shuffle_hash"), "identity").dropDuplicates(["identity"])
-        whole = F.col("row")[self.text]
         first_words = F.regexp_substr(whole, F.format_string(r"\A(?:\s*+\S++){%d}+", "part"))
-        text = F.when(F.expr("part > 0 AND copy_no = 0"), first_words).otherwise(whole)
-        copies = repeat_rows(taken, "n_taken", "copy_no")
-        return copies.select(F.col("row").withField(f"`{self.text}`", text).alias("row")).select("row.*")
+        text = F.when(F.expr("part > 0 AND copy_no = 0"), first_words).otherwise(F.col(whole))
+        copies = repeat_rows(taken, "n_taken", "copy_no").withColumn(whole, text)
+        return copies.select(*names.values()).toDF(*names)
 
     def _identity(self, docs: DataFrame) -> Column:
         others = (docs[f"`{name}`"] for name in docs.columns if name != self.text)
