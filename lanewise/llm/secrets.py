@@ -43,7 +43,7 @@ _SHAPES = "|".join(
     )
 )
 # One quick look ahead rules out most places before any shape is tried.
-_CANDIDATE = rf"(?=[:=]|[\w+/-]{{10}}|(?<![ \t]){_ASSIGNS})(?:{_SHAPES})"
+_CANDIDATE = rf"""(?=[:=]|["' \t][ \t:=]|[\w+/-]{{10}})(?:{_SHAPES})"""
 _LEAD = rf"^(?:://[^:]*+:|{_ASSIGNS})"
 _CONTEXT_CHARS = 40
 _NEIGHBOURS = 2
