@@ -163,7 +163,7 @@ def pack_splits(splits: DataFrame) -> DataFrame:
         F.expr("sort_array(collect_list(struct(split_name = 'test', ds, y))) AS weeks"),
         *(F.expr(f"int(count_if(split_name = '{name}')) AS n_{name}") for name in SPLITS),
     )
-    return series.selectExpr("* EXCEPT (weeks)", "weeks.y AS volumes", "weeks.ds AS dates")
+    return series.selectExpr(*keys, "first_ds", "weeks.y AS volumes", "n_train", "n_val", "n_test", "weeks.ds AS dates")
 
 
 def split_sizes(series: DataFrame) -> DataFrame:

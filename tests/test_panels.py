@@ -35,7 +35,7 @@ def test_gaps_are_filled_up_to_the_last_week_of_any_route(spark):
     series = dense_series(panel_of(spark, rows), replace(ANY_ROUTE, val_weeks=1, test_weeks=1))
     expected = zip(["a"] * 4, weeks_back(4), [2, 0, 3, 0], ["train", "train", "val", "test"])
     assert rows_of(split_rows(series).drop("network_id")) == list(expected)
-    assert rows_of(pack_splits(split_rows(series))) == rows_of(series)
+    assert rows_of(pack_splits(split_rows(series))) == [(*row, list(weeks_back(4))) for row in rows_of(series)]
 
 
 ROWS = st.lists(
