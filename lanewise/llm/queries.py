@@ -143,6 +143,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int =
     The ``n`` distinct grid points are fitted, so that copies do not bend the components. ``deviation``
     is a point's squared distance from their mean times ``n`` squared: exact, or null beyond 64 bits.
     ``identity_error`` says how far the fitted points' covariance, once whitened, is from the identity.
+    Repeated rows each come back, short vectors are filled up with zeros, and directions without
+    variance have no component, so an empty table or one of equal points gives no rows.
     """
     vectors = read_corpus_table(spark, data_dir, "embeddings").where(usable("embedding").isNotNull())
     points = with_computed(vectors, point=F.expr(f"transform(embedding, entry -> floor({GRID_STEPS} * entry))"))

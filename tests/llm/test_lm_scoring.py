@@ -38,7 +38,8 @@ def bits_of(corpus, *texts):
 
 def test_text_like_the_corpus_is_cheapest():
     unseen = prose(999, 300)
-    usual, backwards, foreign = bits_of(CORPUS, unseen, unseen[::-1], unseen.encode().hex()[: len(unseen)]) / len(unseen)
+    texts = unseen, unseen[::-1], unseen.encode().hex()[: len(unseen)]
+    usual, backwards, foreign = bits_of(CORPUS, *texts) / len(unseen)
     assert usual < 2.2 and 2 * usual < min(backwards, foreign)
 
 
