@@ -5,6 +5,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from lanewise.llm import quality, queries
 from lanewise.llm.isolation_forest import IsolationForest
@@ -62,3 +64,31 @@ def test_outliers_have_short_paths_even_along_a_constant_feature():
 
 def test_an_empty_table_gives_no_verdicts(spark, tmp_path):
     assert queries.quality_verdicts(spark, write_corpus(tmp_path)).isEmpty()
+
+
+def test_anomalies_equal_those_of_walking_each_tree_row_by_row():
+    draw = np.random.default_rng(6)
+    forest, rows = IsolationForest.grow(draw.normal(size=(200, 3)), 7, 32, 0.1, seed=1), 2 * draw.normal(size=(40, 3))
+
+    def depth(tree, node, row):
+        at = tree, node
+        if forest.rest[at] >= 0:
+            return forest.rest[at]
+        value, span = row[forest.feature[at]], (forest.low[at], forest.high[at])
+        stays = (np.ptp(span) + 0.1) / (np.ptp([*span, value]) + 0.1)
+        return 1 + stays * depth(tree, 2 * node + int(value > forest.cut[at]), row)
+
+    expected = [2 ** -(np.mean([depth(tree, 1, row) for tree in range(7)]) / forest.usual_depth) for row in rows]
+    assert forest.anomaly(rows) == pytest.approx(expected)
+
+
+def test_no_threshold_misjudges_fewer_labelled_rows(spark, monkeypatch):
+    draw = random.Random(7)
+    rows = [(round(draw.gauss(0.45 if good else 0.6, 0.06), 2) + 0.005, good) for good in [True, True, False] * 100]
+    monkeypatch.setattr(quality, "_anomaly", lambda forest: F.col("anomaly"))
+
+    def errors(threshold):
+        return sum((anomaly < threshold) != good for anomaly, good in rows)
+
+    chosen = quality._calibrate(make_frame(spark, "anomaly double, good boolean", rows), None)
+    assert errors(chosen) == min(errors(anomaly) for anomaly, _ in rows) > 0
