@@ -2,11 +2,13 @@
 
 A row holds what ``lags`` says about the scaled history, and the cyclic encoding of the step's date.
 The trees can therefore learn an effect of the calendar from some series and apply it to others that
-have never seen that date. MLlib fits them over all rows, and scores in the JVM.
+have never seen that date. They are fitted over all rows, by MLlib while those are few enough to cache
+and by ``trees`` beyond that. MLlib scores in the JVM.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +20,11 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.forecasting.batch import Batch, map_batches, scale_of, window_fields
+from lanewise.forecasting.batch import Batch, batches_of, map_batches, matrix, scale_of, window_fields
 from lanewise.forecasting.lags import HISTORY_FEATURES, history_features
+from lanewise.forecasting.trees import BLOCKS, Boosting, Split, bin_edges, boosted_trees, code_type, packed
 from lanewise.functions.draws import DEFAULT_SEED
-from lanewise.functions.encodings import CYCLES, cyclic_encoding
+from lanewise.functions.encodings import CYCLES, cyclic_encoding, wave_table
 from lanewise.operators.scaling import with_scale
 from lanewise.operators.windows import step_time
 from lanewise.runtime import materialize, materialized, with_computed
@@ -32,17 +35,10 @@ CALENDAR_FEATURES = tuple(
 )
 FEATURES = (*HISTORY_FEATURES, *CALENDAR_FEATURES)
 _LOSSES = {"mse": "squared", "mae": "absolute"}
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """How many trees are grown, how deep, on how many bins per feature, and how far each corrects those before."""
-
-    n_trees: int = 16
-    max_depth: int = 6
-    n_bins: int = 64
-    least_leaf_rows: int = 20
-    learning_rate: float = 0.15
+# Up to here, MLlib's cache of the rows fits even a small heap.
+_MOST_CACHED_ROWS = 500_000
+# As in MLlib, the edges of the bins are placed by about this many rows, or the square of the bins if that is more.
+_EDGE_ROWS = 10_000
 
 
 def _step_rows(windows: DataFrame, scaler: str) -> DataFrame:
@@ -72,6 +68,81 @@ def _step_rows(windows: DataFrame, scaler: str) -> DataFrame:
     )
 
 
+def _cycle_values(batch: Batch) -> list[np.ndarray]:
+    """The value that ``cyclic_encoding`` encodes for each of the ``CYCLES``, by series and step."""
+    times = batch._replace(steps=np.append(0, batch.steps)).target_dates
+    minutes, days, months = (times.astype(f"datetime64[{unit}]") for unit in "mDM")
+    years = months.astype(np.int64) // 12
+    fields = {
+        "cal_minute": minutes.astype(np.int64) % 60,
+        "cal_hour": minutes.astype(np.int64) // 60 % 24,
+        "year_age": (years[:, :1] - years).clip(0, CYCLES["year_age"][0]),
+        "cal_month": months.astype(np.int64) % 12 + 1,
+        "cal_day": (days - months).astype(np.int64) + 1,
+        "day_of_week": (days.astype(np.int64) + 3) % 7 + 1,
+    }
+    return [fields[name][:, 1:] for name in CYCLES]
+
+
+def _examples(table: pa.RecordBatch, scaler: str) -> Iterator[tuple[np.ndarray, np.ndarray, list, np.ndarray]]:
+    """For each batch of windows: its rows, and by row and step its history features, cycle values and labels."""
+    windows = table.to_struct_array()
+    for rows, batch in batches_of(windows):
+        center, spread = scale_of(batch.history, scaler)
+        lags = history_features(batch._replace(history=(batch.history - center) / spread))
+        anchor, unit = center + spread * lags[..., 0], spread * lags[..., 1]
+        labels = np.arcsinh((matrix(windows, "holdout_values", rows) - anchor) / unit)
+        if not (np.isfinite(labels).all() and np.isfinite(lags).all()):
+            raise ValueError("Trees cannot learn from missing or infinite values")
+        yield rows, lags, _cycle_values(batch), labels
+
+
+def _edges(windows: DataFrame, n_rows: int, scaler: str, n_bins: int, seed: int) -> list[np.ndarray]:
+    """The edges of each feature's bins, placed by steps that are all drawn with the same chance."""
+    stride, waves = max(n_rows / max(_EDGE_ROWS, n_bins**2), 1.0), _wave_tables()
+
+    def draw(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables:
+            for rows, lags, cycles, _ in _examples(table, scaler):
+                drawn = (table["first_drawn"].to_numpy()[rows, None] - np.arange(lags.shape[1])) % stride < 1
+                values = np.hstack([lags[drawn], *(wave[own[drawn]] for wave, own in zip(waves, cycles))])
+                yield pa.record_batch(list(values.T), FEATURES)
+
+    reached = windows.withColumn("first_drawn", F.rand(seed) * stride).where("first_drawn < horizon")
+    sample = reached.mapInArrow(draw, ", ".join(f"{name} double" for name in FEATURES)).toArrow()
+    return [bin_edges(values.to_numpy(), n_bins) for values in sample]
+
+
+def _wave_tables() -> list[np.ndarray]:
+    return [np.array(wave_table(*cycle)) for cycle in CYCLES.values()]
+
+
+def _coded_blocks(windows: DataFrame, scaler: str, edges: Sequence[np.ndarray], n_codes: int) -> DataFrame:
+    """Every step's label and codes: the bin of each history feature, and then the value of each cycle."""
+
+    def encode(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables:
+            codes, labels = [], []
+            for _, lags, cycles, own_labels in _examples(table, scaler):
+                bins = [np.searchsorted(edges[n], lags[..., n]) for n in range(len(HISTORY_FEATURES))]
+                codes.append(np.stack([own.astype(code_type(n_codes)).ravel() for own in bins + cycles]))
+                labels.append(own_labels.ravel())
+            yield from packed(np.hstack(codes), np.concatenate(labels))
+
+    return windows.mapInArrow(encode, BLOCKS)
+
+
+def _splits(edges: Sequence[np.ndarray], n_codes: int) -> list[Split]:
+    """A split at every edge. All sines and cosines of a cycle follow from its value, so they share one input."""
+    inputs = [np.append(own, np.inf)[:, None] for own in edges[: len(HISTORY_FEATURES)]] + _wave_tables()
+    features = [(number, values) for number, table in enumerate(inputs) for values in table.T]
+    return [
+        Split(feature, edge, number, np.pad(values <= edge, (0, n_codes - len(values))))
+        for feature, (number, values) in enumerate(features)
+        for edge in edges[feature].tolist()
+    ]
+
+
 @dataclass(frozen=True)
 class BoostedForecaster:
     """A fitted ``pipeline``, and the ``scaler`` of the histories that it learned from."""
@@ -91,6 +162,15 @@ class BoostedForecaster:
         """Learn from every holdout step of complete windows."""
         if loss not in _LOSSES:
             raise ValueError(f"Unknown loss {loss!r}; choose from {', '.join(_LOSSES)}")
+        assembler = VectorAssembler(inputCols=["lags", "calendar"], outputCol="features")
+        scalable = with_scale(windows, scaler).select("context_values", "holdout_values", *window_fields(windows))
+        n_rows = scalable.agg(F.sum("horizon")).first()[0] or 0
+        if n_rows > _MOST_CACHED_ROWS:
+            edges = _edges(scalable, n_rows, scaler, int(boosting.n_bins), seed)
+            n_codes = max(int(boosting.n_bins), *(period + 1 for period, _ in CYCLES.values()))
+            blocks = _coded_blocks(scalable, scaler, edges, n_codes)
+            fitted = boosted_trees(blocks, _splits(edges, n_codes), len(FEATURES), n_codes, boosting, loss)
+            return cls(PipelineModel([assembler, fitted]), scaler)
         trees = GBTRegressor(
             maxIter=boosting.n_trees,
             maxDepth=boosting.max_depth,
@@ -100,11 +180,10 @@ class BoostedForecaster:
             lossType=_LOSSES[loss],
             seed=seed,
         )
-        stages = [VectorAssembler(inputCols=["lags", "calendar"], outputCol="features"), trees]
         # The inverse sinh keeps a few wild steps from outweighing all others.
         label = "asinh((y_true - anchor) / unit) AS label"
         with materialized(_step_rows(windows, scaler).selectExpr("lags", "calendar", label)) as examples:
-            return cls(Pipeline(stages=stages).fit(examples), scaler)
+            return cls(Pipeline(stages=[assembler, trees]).fit(examples), scaler)
 
     def forecast_steps(self, windows: DataFrame) -> DataFrame:
         """A row per window and ``step``, with ``ts``, ``y_true``, ``yhat`` and the ``spread`` of the context."""

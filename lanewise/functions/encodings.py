@@ -32,13 +32,16 @@ def cyclic_encoding(time: Column, latest_year: Column, sub_day: bool = True) ->
     return F.concat(*(F.get(_waves(*CYCLES[name]), fields[name]) for name in CYCLES if name in fields))
 
 
-def _waves(period: int, octaves: int) -> Column:
-    """A constant table of the sines, then the cosines, of every value from 0 to ``period``."""
-    table = [
+def wave_table(period: int, octaves: int) -> list[list[float]]:
+    """The sines, then the cosines, of every value from 0 to ``period``."""
+    return [
         [wave(math.pi / period * 2**octave * (value - 1)) for wave in (math.sin, math.cos) for octave in range(octaves)]
         for value in range(period + 1)
     ]
-    return F.from_json(F.lit(json.dumps(table)), "array<array<double>>")
+
+
+def _waves(period: int, octaves: int) -> Column:
+    return F.from_json(F.lit(json.dumps(wave_table(period, octaves))), "array<array<double>>")
 
 
 def position_encoding(position: Column, width: int = 36, base: float = 10_000.0) -> Column:

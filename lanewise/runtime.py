@@ -62,13 +62,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = (), **options: Any) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in a ``scratch_folder``, and read it back.
 
     Unlike a cache, the table outlives lost executors, so everything downstream sees the same rows.
+    ``options`` go to the Parquet writer.
     """
     path = f"{scratch_folder(frame.sparkSession)}/table"
-    frame.write.parquet(path, partitionBy=list(partition_by))
+    frame.write.options(**options).parquet(path, partitionBy=list(partition_by))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -92,9 +93,9 @@ def _built(build: Callable[[], DataFrame]) -> Iterator[DataFrame]:
         yield frame
 
 
-def materialized(frame: DataFrame) -> AbstractContextManager[DataFrame]:
+def materialized(frame: DataFrame, **options: Any) -> AbstractContextManager[DataFrame]:
     """``materialize`` one table for the length of a block, which may make others that outlast it."""
-    return _built(partial(materialize, frame))
+    return _built(partial(materialize, frame, **options))
 
 
 def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:

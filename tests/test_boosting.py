@@ -1,12 +1,15 @@
 """The boosted forecaster: its accuracy, what it learns from the calendar, and what it must not see."""
 
 import json
+import tempfile
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from lanewise.forecasting import boosting, trees
 from lanewise.forecasting.boosting import CALENDAR_FEATURES, BoostedForecaster, Boosting
 from lanewise.forecasting.regression import Regression
 from lanewise.forecasting.tiling import tiled_windows
@@ -67,3 +70,47 @@ def test_trees_learn_a_month_end_rush_that_the_ridge_misses(spark, tmp_path):
     blind = windows.withColumn("holdout_values", F.expr("array_repeat(-1D, horizon)"))
     kept = ("series_id", "step", "yhat")
     assert same_rows(reloaded.forecast_steps(blind).select(*kept), fitted.forecast_steps(windows).select(*kept))
+
+
+def dated_windows(spark):
+    """Made-up series of every frequency, with a month-end rush in the daily ones."""
+    random, records = np.random.default_rng(5), []
+    for n in range(90):
+        freq = ("daily", "minute", "daily", "hourly", "daily", "weekly", "monthly", "quarterly", "yearly")[n % 9]
+        start = datetime(1965, 1, 31) + timedelta(days=97 * n, minutes=137 * n)
+        rush = [4 * (freq == "daily") * ((start + timedelta(days=step)).day > 24) for step in range(48)]
+        records.append((n, "shops", "item", freq, 12, start, (rush + random.normal(0, 1, 48).cumsum() / 3).tolist()))
+    return materialize(tiled_windows(make_frame(spark, TABLES["series_records"], records)).coalesce(2))
+
+
+@pytest.mark.parametrize(("loss", "loss_type", "n_bins"), [("mse", "squared", 300), ("mae", "absolute", 16)])
+def test_trees_from_packed_examples_are_those_that_mllib_grows(spark, monkeypatch, loss, loss_type, n_bins):
+    monkeypatch.setattr(boosting, "_MOST_CACHED_ROWS", 0)
+    windows = dated_windows(spark)
+    fitted = BoostedForecaster.fit(windows, Boosting(n_trees=3, max_depth=3, n_bins=n_bins), loss=loss)
+    scored = fitted.pipeline.transform(boosting._step_rows(windows, "min_max"))
+    rows = materialize(scored.selectExpr("features", "prediction AS own", "asinh((y_true - anchor) / unit) AS label"))
+    plain = GBTRegressor(
+        maxIter=3, maxDepth=3, maxBins=n_bins, minInstancesPerNode=20, stepSize=0.15, lossType=loss_type
+    ).fit(rows)
+    assert plain.transform(rows).selectExpr("max(abs(own - prediction))").first()[0] < 1e-9
+    assert sum(map(fitted.importances.get, CALENDAR_FEATURES)) > 0
+
+
+def test_every_step_is_learned_from_in_a_few_bytes_that_are_removed_afterwards(spark, tmp_path, monkeypatch):
+    windows, grow, seen = dated_windows(spark), trees._grow, []
+
+    def watched_grow(blocks, *how):
+        tree = grow(blocks, *how)
+        n_bytes = blocks.selectExpr("sum(length(codes) + length(residuals))").first()[0]
+        seen.append((tree[0].count, n_bytes, len(list(tmp_path.iterdir()))))
+        return tree
+
+    monkeypatch.setattr("lanewise.runtime.shared_folder", lambda spark, label: tempfile.mkdtemp(dir=tmp_path))
+    monkeypatch.setattr(trees, "_grow", watched_grow)
+    monkeypatch.setattr(trees, "ROWS_PER_BLOCK", 500)
+    monkeypatch.setattr(boosting, "_MOST_CACHED_ROWS", 1000)
+    monkeypatch.setattr(boosting, "_EDGE_ROWS", 200)
+    BoostedForecaster.fit(windows, Boosting(n_trees=2, max_depth=2, n_bins=8))
+    n_steps = 90 * 36
+    assert seen == [(n_steps, 31 * n_steps, 1)] * 2 and not list(tmp_path.iterdir())
