@@ -16,13 +16,16 @@ from lanewise.sources.schemas import LINE_NUMBER, TABLES
 
 # Below this many bytes per core, Spark scans a table with fewer than half of the cores.
 _SMALL_BYTES_PER_CORE = 2 << 20
+# A row of these tables is a whole series, which makes hundreds of times the work of a plain row.
+_PACKED_TABLES = ("series_records",)
+PACKED_BYTES_PER_TASK = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one of the known tables with its declared schema, preferring Parquet to CSV.
 
     Jobs that do much work per row ask for ``spread``: a small table is then dealt out over all
-    cores. A large one already scans in parallel and is never shuffled.
+    cores. A large one already scans in parallel and is not shuffled, unless it holds packed series.
     """
     schema = TABLES[name]
     path = f"{data_dir}/{name}.parquet"
@@ -31,7 +34,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     else:
         path = f"{data_dir}/{name}.csv"
         table = read_csv(spark, path, schema, order_as=LINE_NUMBER if LINE_NUMBER in schema.names else None)
-    return spread_if_small(table, path) if spread else table
+    if not spread:
+        return table
+    return _spread_by_size(table, path) if name in _PACKED_TABLES else spread_if_small(table, path)
 
 
 def parsed_once(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
@@ -70,6 +75,16 @@ def _stored_columns(spark: SparkSession, path: str) -> list[str]:
     return names + [folder.partition("=")[0] for folder in first.split("/")[:-1] if "=" in folder]
 
 
+def _spread_by_size(table: DataFrame, path: str) -> DataFrame:
+    """Deal the table read from ``path`` out over tasks of bounded size, equally many for each core.
+
+    A scan cannot divide a row group, so it may leave most of even a large table to one task.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks_per_core = -(-files.size_in_bytes(table.sparkSession, path) // (cores * PACKED_BYTES_PER_TASK))
+    return table.repartition(cores * max(tasks_per_core, 1))
+
+
 def spread_if_small(table: DataFrame, path: str) -> DataFrame:
     """Deal the table read from ``path`` out over all cores, unless it is large enough to scan on them."""
     cores = table.sparkSession.sparkContext.defaultParallelism

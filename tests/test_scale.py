@@ -12,7 +12,7 @@ from lanewise.operators.joins import Lookup, join_lookups
 from lanewise.operators.order_lines import LineLookups, route_lines, weekly_volumes
 from lanewise.operators.shop import Shop
 from lanewise.plans import benchmarks, cleaning, features, hubs, orders, panels, rankings, routes, training
-from lanewise.sources import stores
+from lanewise.sources import files, stores
 from lanewise.sources.csv_files import conform
 from lanewise.sources.schemas import TABLES
 from lanewise.sources.stores import DatasetStore, KeyedTable
@@ -179,3 +179,16 @@ def test_waves_are_dealt_from_cut_series_and_change_no_result(spark, tmp_path, m
     monkeypatch.setattr(DatasetStore, "datasets_per_wave", 1)
     assert_close(storing(spark, folder).toArrow(), at_once)
     assert longest == [512 + 2]
+
+
+@pytest.mark.parametrize("job", [features.position_features, benchmarks.direct_forecast], ids=lambda job: job.__name__)
+def test_a_large_row_group_of_series_is_dealt_into_tasks_of_bounded_size(spark, tmp_path, monkeypatch, job):
+    cores = spark.sparkContext.defaultParallelism
+    records = [(n, "set", "item", "daily", 2, datetime(2010, 1, 1), [n / 7, 1.0, 4.0, 2.0]) for n in range(30 * cores)]
+    folder = write_tables(tmp_path, series_records=records)
+    as_small, n_bytes = job(spark, folder).toArrow(), files.size_in_bytes(spark, f"{folder}/series_records.parquet")
+    monkeypatch.setattr("lanewise.sources.tables._SMALL_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("lanewise.sources.tables.PACKED_BYTES_PER_TASK", n_bytes // (3 * cores))
+    as_large, share = rows_and_largest_task_share(job(spark, folder))
+    assert share < 0.4 / cores
+    assert_close(as_large, as_small)
