@@ -54,7 +54,7 @@ class ColumnModel:
 
         def under(scale: Column) -> Column:
             seen = tail(history, self.memory) if self.memory else history
-            summary = self.summarise(F.transform(seen, lambda value: (value - scale.center) / scale.spread))
+            summary = _given(F.transform(seen, lambda value: (value - scale.center) / scale.spread), self.summarise)
             scaled = _given(summary, lambda known: F.transform(times, lambda time, n: self.predict(known, n + 1, time)))
             return F.transform(scaled, lambda value: value * scale.spread + scale.center)
 
