Skip price steps that cannot change a plan in size_hub_network

Symptom: size_hub_network spent 45% of its CPU in the Python code that bounds the cost of hub sets.
Evidence: Price steps sorted the lanes of padding sites, took all 60 steps on branches already ruled out, and solved flows again for hubs that had not moved.
Fix: Rank lanes for real sites only, stop a branch once its bound passes the best plan, and solve flows again only after a move. Plans are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 796 -> 674 s, shuffle 0.33 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1872 -> 1343 s, shuffle 2.28 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 902 -> 665 s, shuffle 0.36 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -124,9 +124,9 @@ def _advanced(
     copies = due.select(*keys, "task").distinct().join(inputs, keys)
     due, copies = (table.repartition(n_tasks, *keys, "task") for table in (due, copies))
     posed = due.join(copies.hint("merge"), [*keys, "task"])
-    # Aiming as far past the best plan as the bound now falls short lets the steps cross it.
-    branch = """struct(demand, transform(places, place -> sites[place]) AS sites, capacity, min_hubs, max_hubs, n_open,
-        prices, 2 * plan.total_cost - lower_bound AS target)"""
+    # Aiming as far past the best plan as the bound now falls short lets the steps cross it, which ends the branch.
+    branch = f"""struct(demand, transform(places, place -> sites[place]) AS sites, capacity, min_hubs, max_hubs, n_open,
+        prices, 2 * plan.total_cost - lower_bound AS target, plan.total_cost * (1 + {ROUNDING}) AS enough)"""
     bounded = with_computed(posed, bound=tightened_bound(F.expr(branch))).drop("prices").select("*", "bound.*")
     waiting = hopeful.where("lower_bound > level").select(*keys, *_BRANCH)
     return _divided(bounded, keys).unionByName(waiting, allowMissingColumns=True)

@@ -46,20 +46,27 @@ class _Problems(NamedTuple):
     max_hubs: np.ndarray
     n_open: np.ndarray
 
+    def only(self, rows: np.ndarray) -> _Problems:
+        return _Problems(*(field[rows] for field in self))
+
     def respond(self, prices: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sites' net costs, which sites have the least bound together, and the demand that those leave unmet."""
-        margins = self.costs - prices[:, None]
-        order = margins.argsort(axis=2)
-        margins = np.take_along_axis(margins, order, axis=2)
-        wanted = np.take_along_axis(self.demand[:, None], order, axis=2) * (margins < 0)
-        shipped = (self.capacity[:, None, None] - wanted.cumsum(axis=2) + wanted).clip(0, wanted)
-        net_costs = self.fixed + (margins * shipped).sum(axis=2)
+        # Lanes are ranked in one row per real site, so that the padding sites cost nothing.
+        is_site = self.fixed < np.inf
+        owner = np.nonzero(is_site)[0]
+        margins = self.costs[is_site] - prices[owner]
+        served = margins.argsort(axis=1) + owner[:, None] * self.demand.shape[1]
+        margins.sort(axis=1)
+        wanted = self.demand.take(served) * (margins < 0)
+        shipped = (self.capacity[owner, None] - wanted.cumsum(axis=1) + wanted).clip(0, wanted)
+        net_costs = self.fixed.copy()
+        net_costs[is_site] += (margins * shipped).sum(axis=1)
         merit = np.where(np.arange(self.fixed.shape[1]) < self.n_open[:, None], -np.inf, net_costs)
         rank = merit.argsort(axis=1, kind="stable").argsort(axis=1)
         chosen = (rank < self.min_hubs[:, None]) | ((rank < self.max_hubs[:, None]) & (merit < 0))
-        unmet = self.demand.copy()
-        np.subtract.at(unmet, (np.nonzero(chosen)[0][:, None], order[chosen]), shipped[chosen])
-        return net_costs, chosen, unmet
+        unmet, ships = self.demand.flatten(), chosen[is_site]
+        np.subtract.at(unmet, served[ships].ravel(), shipped[ships].ravel())
+        return net_costs, chosen, unmet.reshape(self.demand.shape)
 
     def greedy(self) -> np.ndarray:
         """Open sites one by one, each time that which would save most if there were no capacity."""
@@ -74,6 +81,11 @@ class _Problems(NamedTuple):
             nearest[opens] = np.minimum(nearest, self.costs[rows, site])[opens]
         return chosen
 
+    def flows_from(self, hubs: np.ndarray) -> np.ndarray:
+        """The cheapest flows from the sites at the places ``hubs``, of which each problem has equally many."""
+        costs = self.costs[np.arange(len(hubs))[:, None], hubs]
+        return cheapest_flows(self.demand, costs, self.capacity, np.full(len(hubs), np.inf))
+
     def settle(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Improve a set per problem by moving each hub to the cheapest site for its flows, a few times over.
 
@@ -81,14 +93,18 @@ class _Problems(NamedTuple):
         """
         settled, totals, sizes = np.zeros_like(chosen), np.empty((len(chosen), 2)), chosen.sum(axis=1)
         for size in np.unique(sizes):
-            own = _Problems(*(field[sizes == size] for field in self))
+            own = self.only(sizes == size)
             rows, hubs = np.arange(len(own.demand))[:, None], np.nonzero(chosen[sizes == size])[1].reshape(-1, size)
-            for moves_left in range(_MOVES, -1, -1):
-                flows = cheapest_flows(own.demand, own.costs[rows, hubs], own.capacity, np.full(len(hubs), np.inf))
-                offers = flows @ own.costs.mT + own.fixed[:, None]
-                for hub in range(size if moves_left else 0):
+            flows = own.flows_from(hubs)
+            for _ in range(_MOVES):
+                offers, before = flows @ own.costs.mT + own.fixed[:, None], hubs.copy()
+                for hub in range(size):
                     offers[rows, hub, np.delete(hubs, hub, axis=1)] = np.inf
                     hubs[:, hub] = offers[:, hub].argmin(axis=1)
+                moved = (hubs != before).any(axis=1)
+                if not moved.any():
+                    break
+                flows[moved] = own.only(moved).flows_from(hubs[moved])
             settled[np.flatnonzero(sizes == size)[:, None], hubs] = True
             transport = (flows * own.costs[rows, hubs]).sum(axis=(1, 2))
             totals[sizes == size] = np.column_stack([transport, own.fixed[rows, hubs].sum(axis=1)])
@@ -96,10 +112,14 @@ class _Problems(NamedTuple):
 
 
 class _Ascent:
-    """Subgradient steps from given prices. ``best`` holds the fields of ``_BOUND`` at the highest bound so far."""
+    """Subgradient steps from given prices. ``best`` holds the fields of ``_BOUND`` at the highest bound so far.
+
+    Only the problems at the places ``going`` still take steps.
+    """
 
     def __init__(self, problems: _Problems, prices: np.ndarray) -> None:
-        self._problems, self._prices, self._direction = problems, prices, 0
+        self._problems, self._prices, self._direction = problems, prices, np.zeros_like(prices)
+        self.going = np.arange(len(prices))
         self.best = prices.copy(), problems.fixed.copy(), np.zeros(len(prices)), np.full(len(prices), -np.inf)
 
     def step(self, size: float, target: np.ndarray) -> np.ndarray:
@@ -107,32 +127,46 @@ class _Ascent:
         demand, (net_costs, chosen, unmet) = self._problems.demand, self._problems.respond(self._prices)
         paid = (demand * self._prices).sum(axis=1)
         reached = paid + np.where(chosen, net_costs, 0).sum(axis=1)
-        higher = reached > self.best[-1]
+        higher = reached > self.best[-1][self.going]
         for kept, found in zip(self.best, (self._prices, net_costs, paid, reached)):
-            kept[higher] = found[higher]
+            kept[self.going[higher]] = found[higher]
         self._direction = _MOMENTUM * self._direction + unmet / np.where(demand > 0, demand, 1)
         norm = np.maximum((demand * self._direction**2).sum(axis=1), 1e-3 * demand.sum(axis=1))
-        self._prices = self._prices + self._direction * (size * (target - self.best[-1]) / norm)[:, None]
+        self._prices = self._prices + self._direction * (size * (target - self.best[-1])[self.going] / norm)[:, None]
         return chosen
 
+    def stop_above(self, limit: np.ndarray) -> None:
+        """Take no further steps on the problems whose bound has passed their ``limit``."""
+        stays = ~(self.best[-1] > limit)[self.going]
+        if not stays.all():
+            self._problems, self.going = self._problems.only(stays), self.going[stays]
+            self._prices, self._direction = self._prices[stays], self._direction[stays]
+
 
 def _relax(problems: _Problems, table: pa.StructArray) -> Iterable[tuple]:
-    plan, plan_costs = problems.settle(problems.greedy())
+    tried = problems.greedy()
+    plan, plan_costs = problems.settle(tried)
     ascent = _Ascent(problems, np.where(plan[..., None], problems.costs, np.inf).min(axis=1))
     for step, step_size in enumerate(_STEP_SIZES, start=1):
         chosen = ascent.step(step_size, plan_costs.sum(axis=1))
         if step % _PLAN_EVERY == 0:
-            chosen, costs = problems.settle(chosen)
-            cheaper = costs.sum(axis=1) < plan_costs.sum(axis=1)
-            plan[cheaper], plan_costs[cheaper] = chosen[cheaper], costs[cheaper]
+            # The set that was tried last would only lead to the same plan again.
+            new, tried = np.flatnonzero((chosen != tried).any(axis=1)), chosen
+            settled, costs = problems.only(new).settle(chosen[new])
+            cheaper = costs.sum(axis=1) < plan_costs[new].sum(axis=1)
+            plan[new[cheaper]], plan_costs[new[cheaper]] = settled[cheaper], costs[cheaper]
     return zip(*ascent.best, map(np.flatnonzero, plan), *plan_costs.T)
 
 
 def _tighten(problems: _Problems, table: pa.StructArray) -> Iterable[tuple]:
     prices = pc.list_slice(table.field("prices"), 0, problems.demand.shape[1], return_fixed_size_list=True)
     ascent = _Ascent(problems, prices.flatten().fill_null(0).to_numpy().reshape(problems.demand.shape))
+    target, enough = (table.field(name).to_numpy() for name in ("target", "enough"))
     for step_size in _STEP_SIZES:
-        ascent.step(step_size, table.field("target").to_numpy())
+        ascent.step(step_size, target)
+        ascent.stop_above(enough)
+        if not ascent.going.size:
+            break
     return zip(*ascent.best)
 
 
@@ -172,5 +206,8 @@ def relaxation(problems: pa.Array) -> pa.Array:
 
 @F.arrow_udf(from_arrow_type(pa.struct(_BOUND)))
 def tightened_bound(problems: pa.Array) -> pa.Array:
-    """The bound of ``relaxation`` for any ``n_open``, stepping from given ``prices`` towards a ``target``."""
+    """The bound of ``relaxation`` for any ``n_open``, stepping from given ``prices`` towards a ``target``.
+
+    A problem's steps end as soon as its bound is above ``enough``.
+    """
     return pa.array(_by_shape(_tighten, problems), pa.struct(_BOUND))
