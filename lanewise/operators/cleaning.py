@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions import cells
 from lanewise.operators.quantiles import medians
-from lanewise.runtime import with_computed
+from lanewise.runtime import kept_on_disk, with_computed
 from lanewise.sources.schemas import LINE_NUMBER, ORDER_TIMES, PRODUCT_MEASURES
 
 NUMBER_COLUMNS = (
@@ -57,7 +57,11 @@ def normalize_cells(table: DataFrame) -> DataFrame:
 
 def fill_with_medians(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace nulls with their column's exact median, or with 0 in a column without values."""
-    return table.fillna(medians(table, columns, default=0.0)) if columns else table
+    if not columns:
+        return table
+    # The medians scan the table at least twice before it is filled.
+    kept = kept_on_disk(table)
+    return kept.fillna(medians(kept, columns, default=0.0))
 
 
 def count_copies(table: DataFrame, name: str = COPIES) -> DataFrame:

@@ -19,7 +19,7 @@ from lanewise.operators.cleaning import (
     quality_figures,
 )
 from lanewise.operators.order_lines import DEFAULT_VOLUME_CM3, measured_volumes
-from lanewise.runtime import output_folder, run_together
+from lanewise.runtime import intermediates, output_folder, run_together
 from lanewise.sources.csv_files import SUFFIX, list_csv, read_csv, read_csv_cells
 from lanewise.sources.files import find_all_by_name
 from lanewise.sources.schemas import PRODUCT_MEASURES, SHOP_EXPORTS
@@ -124,8 +124,9 @@ def normalize_archive(spark: SparkSession, input_dir: str, output_dir: str) -> D
     def clean_file(name: str, path: str) -> dict:
         table = read_csv(spark, path, SHOP_EXPORTS.get(name))
         written = Observation()
-        cleaned = clean_counting_copies(table).observe(written, *quality_figures(table.columns))
-        output = write_csv(cleaned.drop(COPIES), output_dir, name)
+        with intermediates():
+            cleaned = clean_counting_copies(table).observe(written, *quality_figures(table.columns))
+            output = write_csv(cleaned.drop(COPIES), output_dir, name)
         return {"table_name": name, **written.get, "output": output}
 
     output_dir = output_folder(spark, output_dir)

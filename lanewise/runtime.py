@@ -13,7 +13,7 @@ from contextvars import ContextVar, copy_context
 from functools import cache, partial
 from typing import Any
 
-from pyspark import Broadcast, cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lanewise.sources import files
@@ -84,6 +84,17 @@ def intermediates() -> Iterator[ExitStack]:
             _cleanup.reset(token)
 
 
+def kept_on_disk(frame: DataFrame) -> DataFrame:
+    """Keep the rows of the first scan of ``frame`` for later ones, until the enclosing ``intermediates`` block ends.
+
+    They lie on the executors' disks, and a lost part is computed again, so ``frame`` must be repeatable.
+    Outside such a block nothing would release them, and so nothing is kept.
+    """
+    if cleanup := _cleanup.get(None):
+        cleanup.callback(frame.persist(StorageLevel.DISK_ONLY).unpersist)
+    return frame
+
+
 @contextmanager
 def _built(build: Callable[[], DataFrame]) -> Iterator[DataFrame]:
     """The result of ``build`` for the length of a block, after which the tables behind it are removed."""
