Let late search rounds of size_hub_network cost only what is left to search

Symptom: Every round of the hub search cost about the same, even with two branches left.
Evidence: On 0.02 GB each round shuffled and sorted all 3,304 problems (2.2 MB) and started Python in 12 tasks; pricing the last three rounds took 5.3 s of task time.
Fix: Up to 10,000 branches, their keys are broadcast and the problems are only scanned. Up to 256, Spark sizes the tasks by their bytes. Plans are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 796 -> 674 s, shuffle 0.33 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1872 -> 1343 s, shuffle 2.28 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 902 -> 665 s, shuffle 0.36 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -28,6 +28,8 @@ from lanewise.runtime import materialize, materialize_result, task_count, with_c
 # Bounds and costs are sums in different orders, so they may cross by this share.
 ROUNDING = 1e-12
 BRANCHES_PER_TASK = 10_000
+# Up to so many branches, their keys are broadcast; and so few are not worth starting Python on every core.
+MOST_BROADCAST_BRANCHES, FEW_BRANCHES = 10_000, 256
 # The shares of a problem's frontier, each half the one before, at which a round can end.
 _FRONTIER_SHARES = [2.0**-halvings for halvings in range(1, 25)]
 _BRANCH = ("lower_bound", "places", "n_open", "prices")
@@ -89,8 +91,7 @@ def _search(problems: DataFrame, budget: SearchBudget) -> DataFrame:
         standings.append(standing.withColumn("round_no", F.lit(round_no)))
         if not seen.get["n_waiting"]:
             return _outcome(reduce(DataFrame.union, standings), keys, budget.stop_gap)
-        n_tasks = max(task_count(problems), seen.get["n_waiting"] // BRANCHES_PER_TASK)
-        frontier = _advanced(frontier, standing, problems, keys, n_tasks)
+        frontier = _advanced(frontier, standing, problems, keys, seen.get["n_waiting"])
         round_no, allowance = min(round_no + 1, budget.max_rounds), min(allowance * budget.growth, 1e18)
 
 
@@ -113,16 +114,18 @@ def _level_of(allowance: float) -> str:
 
 
 def _advanced(
-    frontier: DataFrame, standing: DataFrame, problems: DataFrame, keys: list[str], n_tasks: int
+    frontier: DataFrame, standing: DataFrame, problems: DataFrame, keys: list[str], n_waiting: int
 ) -> DataFrame:
     """The next frontier: branches up to their problem's ``level`` are divided, and those without hope are dropped."""
+    n_tasks = max(task_count(problems), n_waiting // BRANCHES_PER_TASK)
     searched = standing.where("level IS NOT NULL").select(*keys, "plan", "level")
     hopeful = frontier.select(*keys, *_BRANCH).join(searched, keys).where(f"lower_bound < {_CEILING}")
     # Each task gets one copy of the problems whose branches it holds. Their files understate their size in memory.
     due = hopeful.where("lower_bound <= level").selectExpr("*", f"pmod(hash(*), {n_tasks}) AS task")
-    inputs = problems.select(*keys, "demand", "sites", "capacity", "min_hubs").hint("merge")
-    copies = due.select(*keys, "task").distinct().join(inputs, keys)
-    due, copies = (table.repartition(n_tasks, *keys, "task") for table in (due, copies))
+    wanted = due.select(*keys, "task").distinct().hint("broadcast" if n_waiting <= MOST_BROADCAST_BRANCHES else "merge")
+    copies = wanted.join(problems.select(*keys, "demand", "sites", "capacity", "min_hubs"), keys)
+    if n_waiting > FEW_BRANCHES:
+        due, copies = (table.repartition(n_tasks, *keys, "task") for table in (due, copies))
     posed = due.join(copies.hint("merge"), [*keys, "task"])
     # Aiming as far past the best plan as the bound now falls short lets the steps cross it, which ends the branch.
     branch = f"""struct(demand, transform(places, place -> sites[place]) AS sites, capacity, min_hubs, max_hubs, n_open,

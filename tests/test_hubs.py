@@ -297,6 +297,26 @@ def test_a_tighter_budget_prices_fewer_sets(lopsided):
     assert ample.n_listed > tight.n_listed >= content.n_listed
 
 
+def test_a_small_round_neither_sorts_all_problems_nor_runs_on_every_core(lopsided, monkeypatch):
+    search, advanced, plans = HubSearch(lopsided[0]), hub_frontier._advanced, []
+
+    def recorded(*arguments):
+        frontier = advanced(*arguments)
+        plans.append(frontier._jdf.queryExecution().executedPlan().toString())
+        return frontier
+
+    def outcome_and_plan_shape():
+        found = search.budgeted_plans(SearchBudget(max_rounds=2, max_excess=math.inf)).first()
+        return found, (plans[-1].count("SortMergeJoin"), "REPARTITION_BY_NUM" in plans[-1])
+
+    monkeypatch.setattr(hub_frontier, "_advanced", recorded)
+    as_small, shape = outcome_and_plan_shape()
+    assert shape == (1, False)
+    monkeypatch.setattr(hub_frontier, "MOST_BROADCAST_BRANCHES", 0)
+    monkeypatch.setattr(hub_frontier, "FEW_BRANCHES", 0)
+    assert outcome_and_plan_shape() == (as_small, (2, True))
+
+
 def test_many_hubs_share_out_a_large_problem_in_well_under_a_second():
     random = np.random.default_rng(12)
     demand, costs = random.lognormal(0, 1.5, (1, 40)), 1000 * (random.random((1, 16, 40)) + random.random((1, 16, 1)))
