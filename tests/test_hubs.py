@@ -358,3 +358,16 @@ def test_networks_are_sized_for_any_number_of_hubs(spark, networks, problems, tm
         assert len(plan.hub_volumes) == plan.n_hubs and max(plan.hub_volumes) <= plan.capacity + 1e-9
         assert sum(plan.hub_volumes) == pytest.approx(demand.sum())
     assert len(read_written_csv(tmp_path / "sized_hub_plans.csv")) == len(problems)
+
+
+def test_networks_with_odd_paths_are_sized(spark, tmp_path):
+    # Made-up paths: a repeated one, one with a gap, one without a route, and a network that cannot be served.
+    routes = [(1, "11_11", [1.0]), (1, "11_11", [1.0]), (1, "12_11", [None]), (1, None, [9.0]), (2, "11_11", [90.0])]
+    paths = [(network, route, "primary", "future", 0, values) for network, route, values in routes]
+    folder = write_tables(tmp_path, geolocation=[(1, "11000", "0", "0")], forecast_paths=paths)
+    columns = ("network_id", "n_sites", "status", "opened_hubs", "hub_volumes", "total_cost", "four_hub_cost")
+    assert rows_of(hubs.size_hub_network(spark, folder), *columns) == [
+        (1, 2, "optimal", ["11"], [1.0], 500, 500),
+        (2, 1, "infeasible", None, None, None, None),
+    ]
+    assert hubs.size_hub_network(spark, folder, model_name="a model without forecasts").isEmpty()
